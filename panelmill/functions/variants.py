@@ -1,0 +1,25 @@
+"""Typed access to parsed JSON. A node of an unexpected shape gives null, never an error."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from panelmill.functions.expressions import column
+
+
+def node(document: Column | str, path: str, data_type: str = "variant") -> Column:
+    """The value at a JSON path. Field names are case-sensitive."""
+    return F.try_variant_get(column(document), path, data_type)
+
+
+def as_list(value: Column | str, record_type: str, lone_object: bool = True) -> Column:
+    """A JSON list as an array of structs. With `lone_object`, a bare object counts as a list of one."""
+    records = node(value, "$", f"array<{record_type}>")
+    if not lone_object:
+        return records
+    record = node(value, "$", record_type)
+    return F.coalesce(records, F.when(record.isNotNull(), F.array(record)))
+
+
+def whole_number(value: Column | str) -> Column:
+    """A JSON number without a fraction, as an int. Text keeps its quotes on the way and so gives null."""
+    return F.to_json(column(value)).try_cast("int")
