@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import quoted
@@ -12,6 +12,13 @@ from panelmill.functions.expressions import quoted
 _MOMENTS = "a int, b int, n bigint, mean_a double, mean_b double, saa double, sbb double, sab double"
 
 
+def correlation(x: str, y: str) -> Column:
+    """An aggregate: Pearson's ``correlation`` of two columns without gaps, null if either is constant."""
+    x, y = quoted(x), quoted(y)
+    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return F.expr(f"if(min({x}) < max({x}) AND min({y}) < max({y}), {ratio}, NULL) AS correlation")
+
+
 def pairwise_correlations(df: DataFrame, columns: Sequence[str], min_rows: int = 3) -> DataFrame:
     """Pearson's correlation of every two columns, each over the rows in which both are finite.
 
@@ -31,8 +38,8 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str], min_rows: int =
             for x, y in ("aa", "bb", "ab")
         ],
     )
-    correlation = "if(saa > 0 AND sbb > 0, greatest(-1D, least(1D, sab / sqrt(saa) / sqrt(sbb))), NULL)"
-    return pooled.where(f"n_pairs >= {min_rows}").selectExpr("a", "b", "n_pairs", f"{correlation} AS correlation")
+    ratio = "if(saa > 0 AND sbb > 0, greatest(-1D, least(1D, sab / sqrt(saa) / sqrt(sbb))), NULL)"
+    return pooled.where(f"n_pairs >= {min_rows}").selectExpr("a", "b", "n_pairs", f"{ratio} AS correlation")
 
 
 def _moments_of_partition(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

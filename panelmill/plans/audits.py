@@ -73,6 +73,21 @@ def source_alignment(spark: SparkSession, input_dir: str, year: int = Scope.year
     )
 
 
+def country_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spellings in the feed that the dimension lacks although it knows their code: records that joins by name lose.
+
+    ``listed_name`` is the dimension's name for the code, the first by code point if it has ``n_listed_names``.
+    """
+    sources = Sources(LandedTables(spark, input_dir))
+    records = sources.tables.read("wb_observations").selectExpr("country.value AS country_name", "country.id AS iso2code")
+    spellings = filter_not_null(records, *records.columns).groupBy(*records.columns).agg(F.expr("count(*) AS n_rows"))
+    listed = sources.countries.frame.groupBy("iso2code").agg(
+        F.expr("min(country_name) AS listed_name"), F.expr("count(*) AS n_listed_names")
+    )
+    variants = spellings.join(sources.countries.hinted, "country_name", "left_anti").join(listed, "iso2code")
+    return variants.selectExpr("country_name AS spelling", "iso2code", "listed_name", "n_listed_names", "n_rows")
+
+
 def indicator_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many real countries, and what share of them, report each survey indicator in each wave."""
     sources = Sources(LandedTables(spark, input_dir))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from panelmill.operators import joins
 from panelmill.operators.columns import rename_columns
+from panelmill.operators.filters import filter_not_null
+from panelmill.operators.latest import latest_per_key
 from panelmill.operators.reshape import pivot_sum
 from panelmill.plans.conform import Sources
 from panelmill.runtime.scratch import new_folder
-from panelmill.settings import Scope
+from panelmill.settings import SUPPLY, SURVEY, Scope
 from panelmill.sources import csv_exports, paged, sdmx
 from panelmill.sources.tables import LandedTables
 from panelmill.storage.csv_files import csv_scan, csv_sink
@@ -73,6 +75,27 @@ def csv_panel_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     return csv_exports.panel_cells(LandedTables(spark, input_dir).read("csv_exports"))
 
 
+def csv_history_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cached CSV panels in the form of the fact table, which they extend to earlier years.
+
+    A file's name starts with its source. Survey files name their countries and supply files give their codes.
+    Of a cell's fields the last counts: by file, then line, then column.
+    """
+    sources = Sources(LandedTables(spark, input_dir))
+    files = sources.tables.read("csv_exports")
+
+    def latest_cells(source: str, key: str) -> DataFrame:
+        cells = csv_exports.panel_cells(files.where(F.col("file_name").startswith(f"{source}_")))
+        cells = filter_not_null(cells, "entity", "year").withColumnRenamed("entity", key)
+        return latest_per_key(cells, [key, "year", "indicator"], csv_exports.FIELD_ORDER).withColumn("source", F.lit(source))
+
+    countries = sources.countries.hinted
+    survey = joins.restrict_to_dimension(latest_cells(SURVEY, "country_name"), countries, "country_name")
+    supply = joins.translate_key(latest_cells(SUPPLY, "iso2code"), countries, "iso2code", "country_name")
+    facts = filter_not_null(joins.append_batches([survey, supply]), "value")
+    return facts.select("country_name", "year", "source", "indicator", "value")
+
+
 def csv_type_inference(spark: SparkSession, input_dir: str) -> DataFrame:
     """The type of every column of the cached CSV files, judged by all of its values."""
     return csv_exports.column_types(LandedTables(spark, input_dir).read("csv_exports"))

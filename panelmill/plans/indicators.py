@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelmill.charts.density import ROUGH_TERMS, group_density
 from panelmill.functions.expressions import literal
 from panelmill.models.evaluation import regression_metrics
-from panelmill.operators.correlation import pairwise_correlations
+from panelmill.operators.correlation import correlation, pairwise_correlations
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.quantiles import MEDIAN, summarize
 from panelmill.operators.ranking import number_within_groups
@@ -55,8 +55,7 @@ def indicator_gdp_screen(spark: SparkSession, input_dir: str) -> DataFrame:
     sources = Sources(LandedTables(spark, input_dir))
     others = current_values(_feed(spark, input_dir).where(F.col("indicator_id") != sources.scope.gdp_indicator_id))
     label = sources.gdp().where("gdp_per_capita > 0").selectExpr("country_name", "year", "ln(gdp_per_capita) AS y")
-    x_varies, y_varies = "min(value) < max(value)", "min(y) < max(y)"
-    correlation = "try_divide(covar_pop(y, value), stddev_pop(value) * stddev_pop(y))"
+    x_varies = "min(value) < max(value)"
     lines = (
         others.join(label, ["country_name", "year"])
         .groupBy("indicator_id", "year")
@@ -64,7 +63,7 @@ def indicator_gdp_screen(spark: SparkSession, input_dir: str) -> DataFrame:
             F.expr("count(*) AS n_pairs"),
             F.expr(f"if({x_varies}, regr_slope(y, value), NULL) AS slope"),
             F.expr(f"if({x_varies}, regr_intercept(y, value), NULL) AS intercept"),
-            F.expr(f"if({x_varies} AND {y_varies}, {correlation}, NULL) AS correlation"),
+            correlation("value", "y"),
         )
     )
     return lines.where(f"n_pairs >= {MIN_PAIRS}")

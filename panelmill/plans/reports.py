@@ -39,6 +39,11 @@ def feature_summary(spark: SparkSession, input_dir: str, output_dir: str | None
     return Study(spark, input_dir, output_dir).feature_summary()
 
 
+def feature_imputation_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How much of each feature was filled in rather than reported, and how many countries have no log of it."""
+    return Study(spark, input_dir, output_dir).feature_imputation_report()
+
+
 def income_group_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each income group's count, mean and exact median of every indicator, beside the overall median."""
     return Study(spark, input_dir, output_dir).income_group_profile()
@@ -64,6 +69,11 @@ def pair_points(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return Study(spark, input_dir, output_dir).pair_points()
 
 
+def feature_correlations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The correlation in each panel of the pair plot, to spot features that say the same thing."""
+    return Study(spark, input_dir, output_dir).feature_correlations()
+
+
 def income_group_density(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The density curves on the pair plot's diagonal, per variable and income group."""
     return Study(spark, input_dir, output_dir).income_group_density()
@@ -89,6 +99,11 @@ def holdout_report(spark: SparkSession, input_dir: str, output_dir: str | None =
     return Study(spark, input_dir, output_dir).holdout_report()
 
 
+def holdout_errors_by_income_group(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each model's unrounded test errors per income group, null included, to show whom it serves worst."""
+    return Study(spark, input_dir, output_dir).holdout_errors_by_income_group()
+
+
 def holdout_coefficients(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The linear model's coefficient for each theme, and its intercept, from the training countries."""
     return Study(spark, input_dir, output_dir).holdout_coefficients()

@@ -1,6 +1,7 @@
 """The study: from the stored cross-section to features, chart tables and model reports."""
 
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,9 +12,11 @@ from panelmill.charts.calibration import bootstrap_band, calibration_line
 from panelmill.charts.density import group_density
 from panelmill.charts.maps import choropleth_values
 from panelmill.charts.pairs import pair_points
-from panelmill.models.evaluation import Model, cross_validate, cv_report, error_report, fit_predict
+from panelmill.functions.expressions import literal, quoted
+from panelmill.models.evaluation import Model, cross_validate, cv_report, error_report, fit_predict, regression_metrics
 from panelmill.models.linear import linear_regression
 from panelmill.models.pca import pca_project
+from panelmill.operators.correlation import correlation
 from panelmill.operators.features import LABEL, exploration_features, feature_matrix
 from panelmill.operators.filters import filter_not_equal, filter_not_null
 from panelmill.operators.joins import attach_geometry, enrich, merge_sources
@@ -29,7 +32,7 @@ from panelmill.runtime.frames import local_frame
 from panelmill.runtime.threads import computed_once, run_together
 from panelmill.settings import GDP_PER_CAPITA, Method, Scope
 from panelmill.sources.tables import LandedTables
-from panelmill.storage.tables import StoredTable, materialize
+from panelmill.storage.tables import PanelFiles, StoredTable, materialize
 
 # What a full run stores. Each is the result of the `Study` method of that name.
 OUTPUTS = (
@@ -86,21 +89,25 @@ class Study:
 
     # The cross-section and the features
 
+    @computed_once
+    def _cross_section(self) -> PanelFiles:
+        return self.loader.load().files()
+
     @computed_once
     def countries(self) -> Panel:
         """The cross-section with each country's id and income group.
 
         The analysis makes many passes over few columns, so it reads a Parquet copy kept beside the CSV files.
         """
-        stage = self.loader.load()
+        stage = self._cross_section
 
         def with_attributes() -> DataFrame:
             dimension = self.loader.sources.countries.hinted
-            return enrich(stage.read().frame, dimension, "country_name", ["country_id", "income_group"])
+            return enrich(stage.panel().frame, dimension, "country_name", ["country_id", "income_group"])
 
-        basis = [stage.location(), self.tables.signature("wb_countries")]
+        basis = [stage.location, self.tables.signature("wb_countries")]
         copy = materialize(self.spark, f"{self.loader.folder}/stages/clean_columnar", with_attributes, basis)
-        return Panel(copy, stage.indicators())
+        return Panel(copy, stage.indicators)
 
     @property
     def candidates(self) -> Panel:
@@ -109,13 +116,18 @@ class Study:
 
     @computed_once
     def _ranked_members(self) -> Lookup:
-        return Lookup(rank_by_median(indicator_statistics(self.candidates), self.method.themes))
+        statistics = indicator_statistics(self.candidates)
+        return Lookup(rank_by_median(statistics, self.method.themes), themes=F.collect_set("theme"))
 
     @computed_once
     def _winners(self) -> list[Row]:
-        winners = self._ranked_members.frame.where("median_rank = 1").collect()
-        require_members(self.method.themes, {winner.theme for winner in winners})
-        return winners
+        """Exact medians take several passes, so the winners are stored with the cross-section they came from."""
+        basis = [self._cross_section.location, [asdict(theme) for theme in self.method.themes]]
+        return materialize(self.spark, f"{self.loader.folder}/stages/winners", self._pick_winners, basis).collect()
+
+    def _pick_winners(self) -> DataFrame:
+        require_members(self.method.themes, self._ranked_members.measures["themes"])
+        return self._ranked_members.frame.where("median_rank = 1")
 
     @computed_once
     def features(self) -> DataFrame:
@@ -126,9 +138,7 @@ class Study:
         return self.countries.cells().select("country_name", "source", "indicator", "value")
 
     def theme_winners(self) -> DataFrame:
-        winners = self._ranked_members.frame.where("median_rank = 1")
-        require_members(self.method.themes, {winner.theme for winner in self._winners})
-        return winners.select("theme", "theme_no", "source", "indicator", "median_value", "n_values")
+        return self._pick_winners().select("theme", "theme_no", "source", "indicator", "median_value", "n_values")
 
     def theme_feature_matrix(self) -> DataFrame:
         return self.features.select("country_name", *self.method.features, LABEL)
@@ -142,6 +152,21 @@ class Study:
         titled = self.features.select(*self.method.features, LABEL).toDF(*titles)
         return describe_columns(titled).withColumnRenamed("column_name", "variable").drop("n_missing")
 
+    def feature_imputation_report(self) -> DataFrame:
+        themes = self.method.themes
+        undefined = ", ".join(f"count_if({quoted(theme.feature)} IS NULL)" for theme in themes)
+        counts = self.features.selectExpr("count(*) AS n_countries", f"array({undefined}) AS undefined")
+        winners = [winner.asDict() for winner in self._winners]
+        listed = literal(winners, "array<struct<theme:string, theme_no:int, indicator:string, n_values:bigint, mean_value:double>>")
+        return counts.select("*", F.inline(listed)).selectExpr(
+            "theme",
+            "indicator",
+            "n_countries",
+            "n_countries - n_values AS n_filled",
+            "mean_value AS filled_with",
+            "undefined[theme_no - 1] AS n_undefined",
+        )
+
     def income_group_profile(self) -> DataFrame:
         values = self.countries.values()
         groups, overall = run_together(
@@ -190,6 +215,9 @@ class Study:
         points = pair_points(table, table.columns[2:], keep=["country_name", "income_group"])
         return points.select("country_name", "x_var", "y_var", "x", "y", "income_group")
 
+    def feature_correlations(self) -> DataFrame:
+        return self.pair_points().groupBy("x_var", "y_var").agg(F.expr("count(*) AS n_countries"), correlation("x", "y"))
+
     def income_group_density(self) -> DataFrame:
         values = unpivot_values(self.exploration_table(), ["country_name", "income_group"], name="variable")
         curves = group_density(values, ["variable", "income_group"])
@@ -237,6 +265,10 @@ class Study:
     def holdout_report(self) -> DataFrame:
         return error_report(self._predictions, self.method.digits)
 
+    def holdout_errors_by_income_group(self) -> DataFrame:
+        metrics = regression_metrics(self._predictions, ["model", "income_group"])
+        return metrics.withColumnRenamed("n_rows", "n_test")
+
     def holdout_coefficients(self) -> DataFrame:
         model = linear_regression(self._training, self.method.features, LABEL)
         titles = {theme.feature: theme.name for theme in self.method.themes}

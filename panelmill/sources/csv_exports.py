@@ -12,6 +12,8 @@ from panelmill.functions.numbers import INTEGER_PATTERN, parse_decimal, parse_ye
 from panelmill.functions.text import csv_fields, csv_unquote
 from panelmill.runtime.frames import spread
 
+FIELD_ORDER = ("file_id", "line_no", "column_no")
+
 # From narrowest to widest. A column has the widest type of any of its fields.
 COLUMN_TYPES = ["empty", "integer", "double", "string"]
 

@@ -1,7 +1,7 @@
 """Tables that are written whole: Parquet for results, header CSV for wide panels."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -30,8 +30,25 @@ class StoredTable(Versions):
         return project_columns(self.spark.read.schema(schema).parquet(self.data_path(note["data"][0])), schema.names)
 
 
+@dataclass(frozen=True)
+class PanelFiles:
+    """One version of a `StoredPanel`. Later writes don't affect it."""
+
+    spark: SparkSession
+    location: str
+    schema: StructType
+    indicators: dict[str, Indicator]
+
+    def panel(self) -> Panel:
+        titles = [self.indicators[name].name if name in self.indicators else name for name in self.schema.names]
+        rows = csv_scan_by_position(self.spark, self.location, self.schema, titles)
+        # CSV can't tell empty text from null, and ids are never null.
+        text_ids = [field.name for field in self.schema if isinstance(field.dataType, StringType)]
+        return Panel(rows.fillna("", text_ids), self.indicators)
+
+
 class StoredPanel(Versions):
-    """A wide panel as CSV files whose headers carry the indicators' own names. Its id columns are never null."""
+    """A wide panel as CSV files whose headers carry the indicators' own names. A write replaces the whole panel."""
 
     def write(self, panel: Panel, basis: object = None) -> None:
         name = self.new_data_name()
@@ -39,25 +56,13 @@ class StoredPanel(Versions):
         indicators = {column: asdict(indicator) for column, indicator in panel.indicators.items()}
         self.publish([name], basis, schema=panel.frame.schema.jsonValue(), indicators=indicators)
 
-    def location(self) -> str:
-        """The folder with the current files, for other tools to read."""
-        return self.data_path(self.required()["data"][0])
-
-    def indicators(self) -> dict[str, Indicator]:
-        """The indicator columns, without a look at the files."""
-        return _indicators(self.required())
-
-    def read(self) -> Panel:
+    def files(self) -> PanelFiles:
         note = self.required()
-        schema, indicators = StructType.fromJson(note["schema"]), _indicators(note)
-        titles = [indicators[column].name if column in indicators else column for column in schema.names]
-        rows = csv_scan_by_position(self.spark, self.data_path(note["data"][0]), schema, titles)
-        text_ids = [field.name for field in schema if isinstance(field.dataType, StringType)]
-        return Panel(rows.fillna("", text_ids), indicators)
-
+        indicators = {column: Indicator(**fields) for column, fields in note["indicators"].items()}
+        return PanelFiles(self.spark, self.data_path(note["data"][0]), StructType.fromJson(note["schema"]), indicators)
 
-def _indicators(note: dict) -> dict[str, Indicator]:
-    return {column: Indicator(**fields) for column, fields in note["indicators"].items()}
+    def read(self) -> Panel:
+        return self.files().panel()
 
 
 def materialize(
