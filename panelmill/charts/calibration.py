@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelmill.charts.grid import with_grid
 from panelmill.functions.expressions import quoted
 from panelmill.operators.lookup import Lookup
-from panelmill.runtime.frames import spread
+from panelmill.runtime.frames import deal_out
 
 # The normal quantile and the tail shares of a 95% band.
 _Z_95 = "1.96D"
@@ -81,7 +81,7 @@ def bootstrap_band(
         "prediction - intercept - slope * actual AS residual",
     )
     drawn = (
-        spread(rows, "row_hash")
+        deal_out(rows, "row_hash")
         .selectExpr("*", f"explode(sequence(1, {n_resamples})) AS resample_no")
         .withColumn("random", F.xxhash64("row_hash", "resample_no"))
         .withColumn("draws", F.expr(_poisson_draws("random")))

@@ -19,13 +19,14 @@ from panelmill.charts.grid import with_grid
 from panelmill.functions.expressions import column, double_sql, quoted
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.lookup import Lookup
+from panelmill.runtime.frames import deal_out
 
-# With this many terms the rest of the series is lost in rounding, even where the kernel is about to underflow.
-EXACT_TERMS = 24
-# With this many, each kernel is off by less than 0.15% of its peak.
+# With this many terms the rest of the series is lost in rounding wherever a kernel exceeds 1e-20 of its peak.
+EXACT_TERMS = 13
+# With this many, each kernel is off by less than 0.04% of its peak.
 ROUGH_TERMS = 2
 
-_BINS_PER_BANDWIDTH = 8
+_BINS_PER_BANDWIDTH = 16
 # Beyond this many bandwidths the kernel is zero in double precision.
 _REACH = 39
 # A curve extends this many bandwidths beyond its values.
@@ -73,10 +74,12 @@ def _bins(values: DataFrame, n_points: int, n_terms: int) -> DataFrame:
         f"(last_x - first_x) / {n_points - 1} / bandwidth AS step",
         "(value - first_x) / bandwidth AS z",
     ).withColumn("centre", F.expr(f"rint(z * {_BINS_PER_BANDWIDTH}) / {_BINS_PER_BANDWIDTH}"))
-    offsets = scaled.selectExpr("curve_no", "step", "centre", "z - centre AS d")
-    # Written as running products, each term shares all but one multiplication with the term before it.
+    offsets = scaled.selectExpr("*", "z - centre AS d").selectExpr(
+        "*", "exp(-d * d / 2) AS weight", "d * d * d * d AS d4"
+    )
     coefficients = [
-        F.expr(f"sum(exp(-0.5D * d * d){' * d' * k}) / {double_sql(math.factorial(k))} AS c{k}") for k in range(n_terms)
+        F.expr(f"sum(weight{' * d4' * (k // 4)}{' * d' * (k % 4)}) / {math.factorial(k)}D AS c{k}")
+        for k in range(n_terms)
     ]
     return offsets.groupBy("curve_no", "step", "centre").agg(*coefficients)
 
@@ -89,7 +92,8 @@ def _kernel_sums(bins: DataFrame, n_points: int, n_terms: int) -> DataFrame:
     for k in reversed(range(n_terms - 1)):
         series = f"(c{k} + t * {series})"
     return (
-        bins.selectExpr("*", f"explode(sequence({first}, {last})) AS grid_no")
+        deal_out(bins, "curve_no", "centre")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS grid_no")
         .withColumn("t", F.expr("grid_no * step - centre"))
         .groupBy("curve_no", "grid_no")
         .agg(F.expr(f"sum(exp(-t * t / 2) * greatest({series}, 0D)) AS kernel_sum"))

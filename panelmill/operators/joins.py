@@ -38,10 +38,15 @@ def label_codes(facts: DataFrame, codelist: DataFrame) -> DataFrame:
 
 
 def restrict_to_dimension(
-    df: DataFrame, dimension: DataFrame, on: str | Sequence[str], skewed: bool = False
+    df: DataFrame, dimension: DataFrame, on: str | Sequence[str], skewed: bool = False, listed_once: bool = False
 ) -> DataFrame:
-    """Keep the rows whose key the dimension lists. A key listed twice doesn't double them."""
-    return _join(df, project_columns(dimension, _keys(on)), _keys(on), "left_semi", skewed)
+    """Keep the rows whose key the dimension lists. `listed_once` saves the step that removes repeated keys.
+
+    This is an inner join because Spark moves a semi join ahead of an aggregation, which would shuffle the raw
+    rows of a hot key instead of their sum.
+    """
+    keys = project_columns(dimension, _keys(on))
+    return project_columns(_join(df, keys if listed_once else keys.distinct(), _keys(on), "inner", skewed), df.columns)
 
 
 def translate_key(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import literal
-from panelmill.operators.filters import count_present
+from panelmill.operators.filters import count_present, filter_not_null
 from panelmill.operators.joins import align_columns, append_batches, enrich
+from panelmill.operators.lookup import Lookup
 from panelmill.plans.conform import Sources
 from panelmill.runtime.scratch import new_folder, pin, pin_and_measure
 from panelmill.runtime.threads import run_together
@@ -73,6 +74,11 @@ def source_alignment(spark: SparkSession, input_dir: str, year: int = Scope.year
     )
 
 
+def _flag_countries(df: DataFrame, countries: Lookup) -> DataFrame:
+    """Add ``is_country``: true for a name of the dimension, otherwise null."""
+    return enrich(df, countries.hinted.withColumn("is_country", F.lit(True)), "country_name", ["is_country"])
+
+
 def country_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     """Spellings in the feed that the dimension lacks although it knows their code: records that joins by name lose.
 
@@ -84,7 +90,7 @@ def country_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     listed = sources.countries.frame.groupBy("iso2code").agg(
         F.expr("min(country_name) AS listed_name"), F.expr("count(*) AS n_listed_names")
     )
-    variants = spellings.join(sources.countries.hinted, "country_name", "left_anti").join(listed, "iso2code")
+    variants = _flag_countries(spellings, sources.countries).where("is_country IS NULL").join(listed, "iso2code")
     return variants.selectExpr("country_name AS spelling", "iso2code", "listed_name", "n_listed_names", "n_rows")
 
 
@@ -92,7 +98,7 @@ def indicator_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many real countries, and what share of them, report each survey indicator in each wave."""
     sources = Sources(LandedTables(spark, input_dir))
     cells, countries = run_together(spark, sources.survey_cells, lambda: sources.countries)
-    flagged = enrich(cells, countries.hinted.withColumn("is_country", F.lit(True)), "country_name", ["is_country"])
+    flagged = _flag_countries(cells, countries)
     # A year has four digits, which bounds the list of waves.
     reported, measures = pin_and_measure(
         flagged.groupBy("indicator", "year").agg(F.count("is_country").alias("n_countries")), waves=F.collect_set("year")

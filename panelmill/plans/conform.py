@@ -83,8 +83,8 @@ class Sources:
         year = self.scope.year
         survey, supply, countries = run_together(
             self.tables.spark,
-            lambda: self.survey_panel(year).pinned(),
-            lambda: self.supply_panel((year, year)).pinned(),
+            lambda: self.survey_panel(year),
+            lambda: self.supply_panel((year, year)),
             lambda: self.countries,
         )
         return clean_panel(survey, supply, countries.hinted, self.gdp(year), year)
@@ -103,8 +103,9 @@ class Sources:
             self.tables.spark, self.survey_cells, self.supply_panel, lambda: self.countries
         )
         named = append_batches([survey.withColumn("source", F.lit(SURVEY)), _label_panel(self.gdp()).cells()])
+        by_name = restrict_to_dimension(named, countries.hinted, "country_name", listed_once=True)
         by_code = _by_country_name(supply, countries.hinted).cells()
-        facts = append_batches([restrict_to_dimension(named, countries.hinted, "country_name"), by_code])
+        facts = append_batches([by_name, by_code])
         return facts.select("country_name", "year", "source", "indicator", "value")
 
     def _supply_patterns(self) -> list[str]:
@@ -114,10 +115,9 @@ class Sources:
 def clean_panel(survey: Panel, supply: Panel, countries: DataFrame, gdp: DataFrame, year: int) -> Panel:
     """One year's cross-section: a row per country that has a value in each of the three sources.
 
-    Survey columns that no country of the dimension fills in that year are dropped, which takes one pass over
-    the panel. Supply columns all stay.
+    Survey columns that no country of the dimension fills in that year are dropped. Supply columns all stay.
     """
-    surveyed = _of_countries(_in_year(survey, year), countries)
+    surveyed = _of_countries(_in_year(survey, year), countries).pinned()
     pruned = surveyed.with_frame(drop_empty_columns(surveyed.frame, among=list(surveyed.indicators)))
     supplied = _by_country_name(_in_year(supply, year), countries)
     return _side_by_side(pruned, supplied, filter_period(gdp, "year", year).drop("year"), ["country_name"])
@@ -130,7 +130,7 @@ def _in_year(panel: Panel, year: int) -> Panel:
 def _of_countries(survey: Panel, countries: DataFrame) -> Panel:
     """Without groupings of countries, unknown names and rows whose cells were all withdrawn."""
     filled = drop_sparse_rows(survey.frame, 1, among=list(survey.indicators))
-    return survey.with_frame(restrict_to_dimension(filled, countries, "country_name"))
+    return survey.with_frame(restrict_to_dimension(filled, countries, "country_name", listed_once=True))
 
 
 def _by_country_name(supply: Panel, countries: DataFrame) -> Panel:

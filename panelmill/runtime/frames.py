@@ -30,3 +30,13 @@ def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *unique_key)
+
+
+def deal_out(df: DataFrame, *unique_key: str) -> DataFrame:
+    """Shuffle rows evenly ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give so few bytes to very few tasks.
+    """
+    spark = df.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n_tasks, *unique_key)

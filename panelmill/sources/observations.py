@@ -56,9 +56,8 @@ def wb_indicator_cells(observations: DataFrame, catalog: Lookup, year: int | Non
 
 def wb_indicator_panel(observations: DataFrame, catalog: Lookup, source: str, year: int | None = None) -> Panel:
     """`wb_indicator_cells` with a row per country and year, and a column per name in catalog order."""
-    first_seen = catalog.frame.groupBy("indicator").agg(F.min("first_seen").alias("first_seen"))
-    listed = collect_at_most(first_seen, MAX_COLUMNS, "indicators for one wide panel")
-    names = [row.indicator for row in sorted(listed, key=lambda row: row.first_seen)]
+    listed = collect_at_most(catalog.frame, MAX_COLUMNS, "indicators for one wide panel")
+    names = list(dict.fromkeys(row.indicator for row in sorted(listed, key=lambda row: row.first_seen)))
     columns = indicator_columns(source, names)
 
     places = catalog.select("indicator_id", place_in(names, "indicator").alias("place"))

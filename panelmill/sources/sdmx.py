@@ -139,18 +139,19 @@ def sdmx_panel(
 ) -> Panel:
     """A row per listed area and year, and a column per description that a pattern finds, in sorted order.
 
-    Codes that share a description add up, and so do repeated observations. Areas are checked only after
-    summing, when an area has one row per year however often it was delivered.
+    `codelist` and `areas` are one list each of `sdmx_codelist`. Codes that share a description add up, and so
+    do repeated observations. Areas are checked only after summing, when an area has one row per year however
+    often it was delivered.
     """
     found = Lookup(search_any(codelist, "description", patterns).select("code", "description"))
-    listed = collect_at_most(found.frame.select("description").distinct(), MAX_COLUMNS, "indicators for one wide panel")
-    names = sorted(row.description for row in listed)
+    listed = collect_at_most(found.frame, MAX_COLUMNS, "indicators for one wide panel")
+    names = sorted({row.description for row in listed})
     columns = indicator_columns(source, names)
 
     places = found.select("code", place_in(names, "description").alias("place"))
     rows = places.join(sdmx_slice(observations, years=years).select("area", "year", "code", "value"), ["code"])
     wide = pivot_sum(rows, ["area", "year"], "place", "value", dict(enumerate(columns)))
-    return Panel(restrict_to_dimension(wide, areas.selectExpr("code AS area"), "area"), columns)
+    return Panel(restrict_to_dimension(wide, areas.selectExpr("code AS area"), "area", listed_once=True), columns)
 
 
 def latest_observations(observations: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from panelmill.runtime.frames import local_frame
 from panelmill.runtime.session import build_session
+from tests.made_up import land_everything
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +26,22 @@ def spark():
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def made_up_dir(spark, tmp_path_factory) -> Path:
+    """Landed tables that are small and awkward. Tests must not add to them."""
+    return land_everything(tmp_path_factory.mktemp("landed"))
+
+
+@pytest.fixture
+def frame(spark):
+    """Builds a frame from rows and a schema."""
+    return partial(local_frame, spark)
+
+
+@pytest.fixture(params=[{}, AS_IF_HUGE], ids=["small", "as_if_huge"])
+def any_scale(request, spark):
+    """Runs a test once on the paths for small tables and once on those for huge ones."""
+    with settings(spark, request.param):
+        yield
