@@ -3,7 +3,8 @@
 import re
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from panelmill.functions.expressions import column, quoted
@@ -37,6 +38,14 @@ def flatten_struct(df: DataFrame, name: str, prefix: str = "") -> DataFrame:
     return df.select(*map(column, df.columns[:place]), *fields, *map(column, df.columns[place + 1 :]))
 
 
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that must be computed only once per row.
+
+    Spark copies a column's expression into every later filter on it. It doesn't do so across a generator.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def columns_of_type(df: DataFrame, data_type: type[DataType]) -> list[str]:
     """The names of the columns of a type or family of types, in table order."""
     return [field.name for field in df.schema if isinstance(field.dataType, data_type)]

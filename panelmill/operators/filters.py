@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from panelmill.functions.expressions import column, quoted
 from panelmill.functions.text import matches_any
-from panelmill.operators.columns import project_columns
+from panelmill.operators.columns import project_columns, with_costly_column
 
 
 def _is_present_sql(df: DataFrame, name: str) -> str:
@@ -55,10 +55,10 @@ def search_any(df: DataFrame, name: str, patterns: Sequence[str]) -> DataFrame:
 
 def drop_sparse_rows(df: DataFrame, min_present: int, among: Sequence[str] | None = None) -> DataFrame:
     """Keep rows with at least `min_present` present cells among the given columns, by default all."""
-    is_kept = count_present(df, df.columns if among is None else among) >= min_present
-    # Not a filter: the optimizer restates a filter for every combination of its columns that a later step
-    # renames or casts, which on a wide panel never ends.
-    return df.withColumn("_kept", F.explode(F.when(is_kept, F.expr("array(true)")))).drop("_kept")
+    # A filter on the cells themselves would be restated by the optimizer for every combination of them that
+    # another step renames or casts, which on a wide panel never ends.
+    counted = with_costly_column(df, "_present", count_present(df, df.columns if among is None else among))
+    return counted.where(f"_present >= {min_present}").drop("_present")
 
 
 def count_present_by_column(df: DataFrame, names: Sequence[str]) -> dict[str, int]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelmill.functions.expressions import literal
 from panelmill.functions.numbers import INTEGER_PATTERN, parse_decimal, parse_year
 from panelmill.functions.text import csv_fields, csv_unquote
+from panelmill.operators.columns import with_costly_column
 from panelmill.runtime.frames import spread
 
 FIELD_ORDER = ("file_id", "line_no", "column_no")
@@ -19,23 +20,22 @@ COLUMN_TYPES = ["empty", "integer", "double", "string"]
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """A row per line with the file's ``titles`` and the line's still quoted ``fields``, null if it is rejected."""
+    """A row per header or accepted line: its ``line_no``, its still quoted ``fields`` and the file's ``titles``."""
     bodies = spread(files.select("file_id", "body").where("body != ''"), "file_id")
-    split = bodies.select("file_id", F.split("body", r"\r?\n").alias("lines"))
-    titled = split.withColumn("titles", F.transform(csv_fields(F.col("lines")[0]), lambda title: csv_unquote(title)))
-    lines = titled.selectExpr("file_id", "titles", "posexplode_outer(lines) AS (place, line)")
-    is_accepted = "place = 0 OR (line != '' AND size(fields) = size(titles))"
-    return lines.withColumn("fields", csv_fields("line")).selectExpr(
-        "file_id", "titles", "place + 1 AS line_no", f"if({is_accepted}, fields, NULL) AS fields"
+    split = with_costly_column(bodies, "lines", F.split("body", r"\r?\n"))
+    titled = with_costly_column(split, "titles", F.transform(csv_fields(F.col("lines")[0]), csv_unquote))
+    lines = titled.selectExpr("file_id", "titles", "posexplode(lines) AS (place, line)")
+    return (
+        with_costly_column(lines.where("place = 0 OR line != ''"), "fields", csv_fields("line"))
+        .where("array_size(fields) = array_size(titles)")
+        .selectExpr("file_id", "titles", "place + 1 AS line_no", "fields")
     )
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    """A row per field of the accepted lines, with its ``column_no``, ``title`` and ``text``."""
-    # Exploding the bare column would make Spark test it for emptiness first, and so split each line twice.
-    fields = lines.selectExpr("*", "posexplode(coalesce(fields, array())) AS (place, field)")
-    return fields.withColumns(
-        {"column_no": F.expr("place + 1"), "title": F.expr("titles[place]"), "text": csv_unquote("field")}
+    """A row per field, with its ``column_no``, ``title`` and ``text``."""
+    return lines.selectExpr("*", "posexplode(fields) AS (place, field)").withColumns(
+        {"column_no": F.expr("place + 1"), "title": F.expr("get(titles, place)"), "text": csv_unquote("field")}
     )
 
 

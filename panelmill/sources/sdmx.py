@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.numbers import is_year, parse_decimal
 from panelmill.functions.variants import as_list, node
+from panelmill.operators.columns import with_costly_column
 from panelmill.operators.filters import filter_not_null, search_any
 from panelmill.operators.joins import append_batches, restrict_to_dimension
 from panelmill.operators.latest import latest_per_key, version_sql
@@ -54,17 +55,18 @@ def sdmx_codelist(*response_tables: DataFrame, list_id: str | None = None) -> Da
     responses = append_batches([table.withColumn("table_no", F.lit(no)) for no, table in enumerate(response_tables)])
     parsed = parse_bodies(responses, CODE_RECORDS, list_node="$.Structure.CodeLists.CodeList['@id']")
     records = (
-        parsed.withColumn("list_id", node("list_node", "$", "string"))
+        with_costly_column(parsed, "list_id", node("list_node", "$", "string"))
         .select("*", F.posexplode(CODE_RECORDS.records(CODE_RECORD)).alias("record_no", "record"))
         .selectExpr(
-            # Taking the list's id by way of the record keeps filters on it from parsing the body a second time.
-            "if(record.`@value` IS NOT NULL, list_id, NULL) AS list_id",
+            "list_id",
             "record.`@value` AS code",
             "record.Description.`#text` AS description",
             "struct(table_no, payload_id, record_no) AS position",
         )
     )
-    wanted = filter_not_null(records, "list_id") if list_id is None else records.where(F.col("list_id") == list_id)
+    wanted = filter_not_null(records, "list_id", "code")
+    if list_id is not None:
+        wanted = wanted.where(F.col("list_id") == list_id)
     return wanted.groupBy("list_id", "code").agg(
         F.expr("max_by(description, position) AS description"), F.expr("min(position) AS first_seen")
     )

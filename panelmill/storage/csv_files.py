@@ -8,8 +8,13 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from panelmill.functions.expressions import literal, quoted
 
-# RFC 4180 quoting. By default Spark would escape with backslashes and trim blanks when writing.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 quoting. By default Spark would escape with backslashes, trim blanks and lose quoted NUL characters.
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 
 # A file whose fields may span lines is read by one task, so files are kept to roughly a hundred megabytes.

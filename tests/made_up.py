@@ -125,7 +125,8 @@ def _observations(rng: random.Random, wealth: dict[str, float]) -> list[tuple]:
                     cells += [("s.twin", name, year, value)] * (indicator == "s.account")
             cells += [("s.void", name, year, None), ("constant", name, year, 0.1)]
     revisions = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 55.5]
-    cells += [(*cell[:3], rng.choice(revisions)) for cell in rng.sample(cells, 300) if cell[0] not in ("s.account", "s.twin")]
+    revised = [cell for cell in rng.sample(cells, 300) if cell[0] not in ("s.account", "s.twin", "s.void")]
+    cells += [(*cell[:3], rng.choice(revisions)) for cell in revised]
     cells += [("s.account", "Land 1", date, 1.0) for date in ("2017Q1", "2017.0", "2017\n", " 2017", "٢٠١٧", "", None)]
     cells += [(None, "Land 1", "2017", 1.0), ("s.account", None, "2017", 1.0), ("", "Land 1", "0001", 5e-324)]
     rows = [

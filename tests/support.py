@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.operators.lookup import ROWS_PER_TASK_SETTING
@@ -73,3 +74,20 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
 
 def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def direct_density(values: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Bandwidth, grid and density, from every value's kernel at every grid point."""
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    x = np.linspace(values.min() - 3 * bandwidth, values.max() + 3 * bandwidth, 200)
+    kernels = np.exp(-(((x[:, None] - values) / bandwidth) ** 2) / 2) / math.sqrt(2 * math.pi)
+    return bandwidth, x, kernels.mean(axis=1) / bandwidth
+
+
+def ideal_band(actual: np.ndarray, prediction: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The limits of the 95% band from very many resamples of exactly the original size."""
+    drawn = np.random.default_rng(0).integers(len(actual), size=(20_000, len(actual)))
+    mean_x, mean_y = actual[drawn].mean(axis=1, keepdims=True), prediction[drawn].mean(axis=1, keepdims=True)
+    dx = actual[drawn] - mean_x
+    slope = (dx * prediction[drawn]).sum(axis=1, keepdims=True) / (dx * dx).sum(axis=1, keepdims=True)
+    return np.quantile(mean_y + slope * (x - mean_x), [0.025, 0.975], axis=0)
