@@ -1,18 +1,21 @@
 """Means and covariances: all that least squares, ridge and PCA need to know about any number of rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import column, quoted
+from panelmill.runtime.frames import collect_at_most
 
 # A term that varies by less than this share of its size varies only by rounding.
 CONSTANT_TOLERANCE = 1e-13
 
+MAX_COLLECTED_GROUPS = 1000
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -25,8 +28,13 @@ class Moments:
     covariance: np.ndarray
 
     @classmethod
-    def from_row(cls, row: Row) -> "Moments":
-        return cls(row.n, *(np.array(row[name], dtype=float) for name in ("mean", "low", "high", "covariance")))
+    def from_ring(cls, terms: Sequence[Row]) -> "Moments":
+        covariance = np.empty((len(terms), len(terms)))
+        for term in terms:
+            partners = (term.place + np.arange(len(term.ahead))) % len(terms)
+            covariance[term.place, partners] = covariance[partners, term.place] = term.ahead
+        mean, low, high = (np.array([term[name] for term in terms]) for name in ("mean", "low", "high"))
+        return cls(terms[0].n, mean, low, high, covariance)
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together."""
@@ -43,48 +51,50 @@ class Moments:
         return self.high - self.low > CONSTANT_TOLERANCE * np.maximum(abs(self.low), abs(self.high))
 
 
-def moment_table(df: DataFrame, terms: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """A row per group with the fields of `Moments` as arrays, from one pass. `terms` are SQL expressions.
+def _ring(df: DataFrame, terms: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The one pass over the rows: a struct ``_term`` per group and term. `terms` are SQL expressions.
 
     One aggregate per pair of terms would be hundreds of columns, too many for Spark to compile. So the terms
-    are set in a ring, and each is aggregated as a row of its own against the half of the ring that follows
-    it. A null, NaN or infinite term is an error, since dropping it would bias some covariances and not others.
+    are set in a ring, and each is aggregated as a row of its own against the half of the ring ``ahead`` of it.
+    A null, NaN or infinite term is an error, since dropping it would bias some covariances and not others.
     """
-    size, reach = len(terms), len(terms) // 2
-    keys = list(map(column, by))
+    size = len(terms)
     values = ", ".join(f"coalesce(double({term}), double('nan'))" for term in terms)
-    ring = df.selectExpr(*map(quoted, by), f"array({values}) AS _terms").selectExpr(
-        "*", "posexplode_outer(_terms) AS (_place, _term)"
-    )
-    ahead = ", ".join(f"covar_pop(_term, _terms[(_place + {step}) % {size}])" for step in range(reach + 1))
-    per_term = ring.groupBy(*keys, "_place").agg(
-        F.expr(
-            f"""struct(_place, count(*) AS n, avg(_term) AS mean, min(_term) AS low, max(_term) AS high,
-                array({ahead}) AS ahead) AS _moments"""
-        )
+    stacked = df.selectExpr(*map(quoted, by), f"array({values}) AS _values").selectExpr(
+        "*", "posexplode_outer(_values) AS (_place, _value)"
     )
-    gathered = per_term.groupBy(*keys).agg(F.expr("sort_array(collect_list(_moments)) AS _ring"))
-    entry = f"""if(pmod(j - i, {size}) <= {reach},
-        _ring[i].ahead[pmod(j - i, {size})], _ring[j].ahead[pmod(i - j, {size})])"""
+    ahead = ", ".join(f"covar_pop(_value, get(_values, (_place + {step}) % {size}))" for step in range(size // 2 + 1))
+    error = "raise_error('Model inputs must be finite; drop or fill missing values first')"
+    term = f"""struct(
+        _place AS place, if(abs(avg(_value)) < double('inf'), count(*), {error}) AS n,
+        avg(_value) AS mean, min(_value) AS low, max(_value) AS high, array({ahead}) AS ahead)"""
+    return stacked.groupBy(*map(column, by), "_place").agg(F.expr(f"{term} AS _term")).drop("_place")
+
+
+def moments_by(df: DataFrame, terms: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
+    """The moments of each of a handful of groups, such as folds. For many groups, use `moment_table`."""
+    rings = defaultdict(list)
+    for *key, term in collect_at_most(_ring(df, terms, by), MAX_COLLECTED_GROUPS * len(terms), "moments to collect"):
+        rings[tuple(key)].append(term)
+    return {key: Moments.from_ring(sorted(ring)) for key, ring in rings.items()}
+
+
+def moments_of(df: DataFrame, terms: Sequence[str]) -> Moments | None:
+    """The moments of all rows, None if there are none."""
+    return moments_by(df, terms, []).get(())
+
+
+def moment_table(df: DataFrame, terms: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """A row per group with the fields of `Moments` as arrays. Nothing is collected."""
+    size = len(terms)
+    rings = _ring(df, terms, by).groupBy(*map(column, by)).agg(F.expr("sort_array(collect_list(_term)) AS _ring"))
+    entry = f"coalesce(get(_ring[i].ahead, pmod(j - i, {size})), get(_ring[j].ahead, pmod(i - j, {size})))"
     places = f"sequence(0, {size - 1})"
-    checked_count = """if(forall(_ring.mean, mean -> abs(mean) < double('inf')),
-        _ring[0].n, raise_error('Model inputs must be finite; drop or fill missing values first'))"""
-    return gathered.where("size(_ring) > 0").selectExpr(
+    return rings.where("size(_ring) > 0").selectExpr(
         *map(quoted, by),
-        f"{checked_count} AS n",
+        "_ring[0].n AS n",
         "_ring.mean",
         "_ring.low",
         "_ring.high",
         f"transform({places}, i -> transform({places}, j -> {entry})) AS covariance",
     )
-
-
-def moments_of(df: DataFrame, terms: Sequence[str]) -> Moments | None:
-    """The moments of all rows, None if there are none."""
-    rows = moment_table(df, terms).collect()
-    return Moments.from_row(rows[0]) if rows else None
-
-
-def moments_by_fold(df: DataFrame, terms: Sequence[str], fold: str = "fold") -> dict[Any, Moments]:
-    """The moments of each of a handful of folds."""
-    return {row[fold]: Moments.from_row(row) for row in moment_table(df, terms, [fold]).collect()}

@@ -10,7 +10,7 @@ stay where they are and only counts are shuffled:
 3. A last pass counts the distinct values inside the spans, which places every needed rank exactly.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,10 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 _BUCKET = "coalesce(bigint(signum(value) * (ln(abs(value)) + 746) * 32), if(value IS NULL, -1000000, 0))"
 _SLICES = 1024
 
+_SPAN = ("_group", "bucket", "low", "high", "n", "n_below", "n_values")
+_TOTALS = ("n_missing", "mean_value", "std_value", "min_value", "max_value")
 _OVER_GROUP = "OVER (PARTITION BY _group)"
-_EARLIER_ROWS = "ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_UP_TO_HERE = "ORDER BY low ROWS UNBOUNDED PRECEDING"
 
 
 def summarize(
@@ -49,32 +51,50 @@ def summarize(
     values = df.select(group.alias("_group"), finite(column(value).cast("double")).alias("value"))
     values = values.selectExpr("*", f"{_BUCKET} AS bucket")
     limit = rows_per_task(df.sparkSession)
-
-    spans = _buckets(values)
-    while True:
-        needed = Lookup(
-            spans.where(_holds_needed_rank(quantiles.values())), largest=F.expr("max(if(low < high, n, 0))")
+    is_needed = " OR ".join(["n_values = 0", *map(_is_next_to, quantiles.values())])
+
+    def needed(spans: DataFrame) -> Lookup:
+        return Lookup(spans.where(is_needed), largest=F.expr("coalesce(max(if(low < high, n, 0)), 0)"))
+
+    spans = needed(_buckets(values))
+    while spans.measures["largest"] > limit:
+        spans = needed(_cut(values, spans, limit))
+
+    # A quantile's position lies on one value or between two, which are then the only ones next to it.
+    neighbours = [
+        F.expr(f"{side}(if({_is_next_to(share)}, low, NULL)) AS {side}_{number}")
+        for number, share in enumerate(quantiles.values())
+        for side in ("min", "max")
+    ]
+    return (
+        _cut(values, spans, limit)
+        .groupBy("_group", "n_values", *_TOTALS)
+        .agg(*neighbours)
+        .selectExpr(
+            *[f"_group.{quoted(name)}" for name in by],
+            "n_missing",
+            "n_values",
+            "mean_value",
+            "std_value",
+            "min_value",
+            *[
+                f"{_interpolated(share, f'min_{number}', f'max_{number}')} AS {quoted(name)}"
+                for number, (name, share) in enumerate(quantiles.items())
+            ],
+            "max_value",
         )
-        spans = _cut(values, needed, limit)
-        if (needed.measures["largest"] or 0) <= limit:
-            break
-
-    picked = spans.groupBy("_group", "totals").agg(
-        *[F.expr(f"{_quantile(share)} AS {quoted(name)}") for name, share in quantiles.items()]
-    )
-    return picked.selectExpr(
-        *[f"_group.{quoted(name)}" for name in by],
-        *[f"totals.{name}" for name in ("n_missing", "n_values", "mean_value", "std_value", "min_value")],
-        *map(quoted, quantiles),
-        "totals.max_value",
     )
 
 
 def _buckets(values: DataFrame) -> DataFrame:
-    """A span per bucket. Each carries its group's ``totals``, merged from the buckets to save a pass."""
+    """A span per bucket: ``low``, ``high``, its ``n`` values and the ``n_below`` it.
+
+    Each carries its group's totals, merged from the buckets to save a pass. The missing values have a bucket
+    too, which stands in for a group that has no others.
+    """
     counted = values.groupBy("_group", "bucket").agg(
         F.expr("count(value) AS n"),
-        F.expr("count_if(value IS NULL) AS n_null"),
+        F.expr("count(*) AS n_rows"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
         F.expr("sum(value) AS total"),
@@ -82,53 +102,51 @@ def _buckets(values: DataFrame) -> DataFrame:
     )
     with_group = counted.selectExpr(
         "*",
-        f"coalesce(sum(n) OVER (PARTITION BY _group {_EARLIER_ROWS}), 0) AS n_below",
-        f"sum(n_null) {_OVER_GROUP} AS n_missing",
+        f"sum(n) OVER (PARTITION BY _group {_UP_TO_HERE}) - n AS n_below",
+        f"sum(n_rows - n) {_OVER_GROUP} AS n_missing",
         f"sum(n) {_OVER_GROUP} AS n_values",
         f"min(low) {_OVER_GROUP} AS min_value",
         f"max(high) {_OVER_GROUP} AS max_value",
-        f"try_divide(sum(total) {_OVER_GROUP}, sum(n) {_OVER_GROUP}) AS mean",
+        f"sum(total) {_OVER_GROUP} AS grand_total",
+    )
+    mean = "try_divide(grand_total, n_values)"
+    squares = f"sum(n * (variance + pow(try_divide(total, n) - {mean}, 2))) {_OVER_GROUP}"
+    return with_group.selectExpr(
+        *_SPAN,
+        "n_missing",
+        "min_value",
+        "max_value",
+        f"if(min_value = max_value, min_value, {mean}) AS mean_value",
+        f"sqrt(try_divide(if(min_value = max_value, 0, {squares}), n_values - 1)) AS std_value",
     )
-    squares = f"sum(n * (variance + pow(try_divide(total, n) - mean, 2))) {_OVER_GROUP}"
-    totals = f"""struct(
-        n_missing, n_values, min_value, max_value,
-        if(min_value = max_value, min_value, mean) AS mean_value,
-        sqrt(try_divide(if(min_value = max_value, 0, {squares}), n_values - 1)) AS std_value)"""
-    return with_group.selectExpr("_group", "bucket", f"{totals} AS totals", "low", "high", "n", "n_below")
 
 
 def _cut(values: DataFrame, spans: Lookup, limit: int) -> DataFrame:
     """Narrower spans: single values where a span holds at most `limit` rows, equal slices elsewhere."""
-    inside = spans.join(values, ["_group", "bucket"]).where("value IS NULL OR value BETWEEN low AND high")
-    part = f"if(n <= {limit} OR low = high, value, floor((value - low) / (high - low) * {_SLICES}))"
-    parts = inside.groupBy("_group", "bucket", "totals", "n_below", F.expr(part)).agg(
-        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(value) AS n")
+    inside = spans.join(values, ["_group", "bucket"]).where("value IS NULL OR value >= low AND value <= high")
+    part = f"if(n <= {limit} OR low = high, value, rint((value - low) / (high - low) * {_SLICES}))"
+    parts = inside.groupBy("_group", "bucket", "n_values", "n_below", F.expr(part)).agg(
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+        F.expr("count(value) AS n"),
+        *[F.expr(f"first({name}) AS {name}") for name in _TOTALS],
     )
-    n_below = f"n_below + coalesce(sum(n) OVER (PARTITION BY _group, n_below {_EARLIER_ROWS}), 0)"
+    n_below = F.expr(f"n_below + sum(n) OVER (PARTITION BY _group, n_below {_UP_TO_HERE}) - n")
     # A group has at most two spans per quantile, so one shuffle can serve this window and what follows it.
-    return parts.repartition("_group").selectExpr(
-        "_group", "bucket", "totals", "low", "high", "n", f"{n_below} AS n_below"
-    )
+    return parts.repartition("_group").withColumn("n_below", n_below)
 
 
 def _position(share: float) -> str:
     if not 0 <= share <= 1:
         raise ValueError(f"A quantile lies between 0 and 1, not at {share}")
-    return f"({double_sql(share)} * (totals.n_values - 1))"
-
-
-def _holds(rank: str) -> str:
-    return f"({rank} >= n_below AND {rank} < n_below + n)"
+    return f"({double_sql(share)} * (n_values - 1D))"
 
 
-def _holds_needed_rank(shares: Collection[float]) -> str:
-    """A group without values keeps its bucket of nulls, and with it its row in the result."""
-    ranks = [f"{side}({_position(share)})" for share in shares for side in ("floor", "ceil")]
-    return " OR ".join(["totals.n_values = 0", *map(_holds, ranks)])
+def _is_next_to(share: float) -> str:
+    """Whether a span holds the rank just below or just above a quantile's position."""
+    return f"({_position(share)} > n_below - 1D AND {_position(share)} < n_below + double(n))"
 
 
-def _quantile(share: float) -> str:
-    position = _position(share)
-    below, above = (f"max(if({_holds(f'{side}({position})')}, low, NULL))" for side in ("floor", "ceil"))
-    weight = f"({position} - floor({position}))"
+def _interpolated(share: float, below: str, above: str) -> str:
+    weight = f"({_position(share)} % 1D)"
     return f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import column, literal, quoted
 from panelmill.operators.lookup import Lookup
-from panelmill.runtime.scratch import pin
+from panelmill.runtime.scratch import pin_and_measure
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits, below the partition number.
 _ROW_BITS = 33
@@ -22,9 +22,13 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "row_n
     each range adds the sizes of the ranges before it to its own count. Only one count per range is
     collected. `order` should tell all rows apart, which also lets the ranges cut through a hot leading key.
     """
-    ordered = pin(df.orderBy(*map(column, order)).withColumn(name, F.monotonically_increasing_id()))
-    range_no = F.shiftright(column(name), _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(range_no).count().collect())
+    range_no = F.expr(f"int(shiftright({quoted(name)}, {_ROW_BITS}))")
+    ordered, measures = pin_and_measure(
+        df.orderBy(*map(column, order)).withColumn(name, F.monotonically_increasing_id()),
+        n_rows=F.count("*"),
+        last_range=F.max(range_no),
+    )
+    sizes = dict(ordered.groupBy(range_no).count().collect()) if measures["last_range"] else {0: measures["n_rows"]}
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
     place = literal(starts, "array<bigint>")[range_no] + column(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return ordered.withColumn(name, place), sum(sizes.values())

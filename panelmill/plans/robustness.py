@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelmill.models.grouped import regress_by_group
 from panelmill.models.linear import Design, LeastSquares
-from panelmill.models.moments import Moments, moment_table
+from panelmill.models.moments import moments_by
 from panelmill.operators.features import LABEL, feature_matrix_by_group
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.panel import Panel
@@ -86,8 +86,7 @@ def leak_free_scores(countries: Panel, method: Method) -> DataFrame:
 
     rows = _modelled(panel.with_frame(trials), winners, method, "held_out")
     design = Design.around(rows, method.features, degree=1)
-    sides = moment_table(rows, [*design.terms(), LABEL], ["held_out", "is_test"]).collect()
-    moments = {(side.held_out, side.is_test): Moments.from_row(side) for side in sides}
+    moments = moments_by(rows, [*design.terms(), LABEL], ["held_out", "is_test"])
     scores = []
     for fold in range(method.n_folds):
         train, test = moments.get((fold, False)), moments.get((fold, True))

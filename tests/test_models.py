@@ -12,7 +12,7 @@ from panelmill.models import evaluation, linear
 from panelmill.models.descent import gradient_descent
 from panelmill.models.grouped import regress_by_group
 from panelmill.models.linear import LeastSquares
-from panelmill.models.moments import moments_by_fold, moments_of
+from panelmill.models.moments import moments_by, moments_of
 from panelmill.models.pca import fit_pca, pca_project
 from tests.support import NAN, assert_rows
 
@@ -52,8 +52,8 @@ def predictions(model, rows) -> list[float]:
 @pytest.mark.parametrize("n_terms", [1, 2, 3, 4])
 def test_the_moments_of_folds_add_up_to_those_of_all_rows(table, n_terms):
     values = np.c_[X, Y][:, :n_terms]
-    folds = moments_by_fold(table(), [*FEATURES, "y"][:n_terms])
-    pooled = folds[0] + folds[1] + folds[2]
+    first, second, third = moments_by(table(), [*FEATURES, "y"][:n_terms], ["fold"]).values()
+    pooled = first + second + third
     assert pooled.n == 90
     np.testing.assert_allclose(pooled.mean, values.mean(axis=0))
     np.testing.assert_allclose(pooled.covariance, np.atleast_2d(np.cov(values.T, ddof=0)))
