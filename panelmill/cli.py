@@ -47,6 +47,9 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the panels and the cross-section, or go on with a load that stopped."""
     loader = Loader(LandedTables(spark, options.input_dir), options.output_dir, _scope(options))
+    for stage, path in (("survey", options.survey_csv), ("supply", options.supply_csv)):
+        if path:
+            loader.adopt(stage, path)
     loader.load()
     _show("stages", loader.report())
 
@@ -87,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
         commands[run].set_defaults(run=run)
     for run in (_study, _load, _refresh):
         commands[run].add_argument("--year", type=int, default=Scope.year, help="the year of the cross-section")
-        commands[run].add_argument("--survey-name", type=str.lower, default=Scope.survey_name, help="the dataset's name")
+        commands[run].add_argument("--survey-name", type=str.lower, default=Scope.survey_name, help="the dataset")
+    commands[_load].add_argument("--survey-csv", help="an existing wide panel by country name, to use as it is")
+    commands[_load].add_argument("--supply-csv", help="an existing wide panel by area code, to use as it is")
     commands[_study].add_argument("--test-size", type=float, default=Method.test_size, help="the held-out share")
     commands[_study].add_argument("--seed", type=int, default=Method.seed, help="the seed of the hold-out split")
     commands[_study].add_argument("--folds", type=int, default=Method.n_folds, help="the number of folds")

@@ -1,6 +1,5 @@
 """Text search and the fields of CSV lines."""
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,13 +12,6 @@ _FIELD_PATTERN = r'\G("(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),'
 _QUOTED_PATTERN = r'\A"((?:[^"]++|"")*+)"'
 
 
-def lower_case(text: Column | str) -> Column:
-    """``lower``, except that ASCII text doesn't make every JVM spend seconds loading Unicode tables."""
-    text = column(text)
-    lowered_ascii = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(text) == F.length(text), lowered_ascii).otherwise(F.lower(text))
-
-
 def matches_any(text: Column | str, patterns: Sequence[str]) -> Column:
     """Whether any of the regular expressions occurs in the text, ignoring case."""
     if not patterns:

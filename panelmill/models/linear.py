@@ -16,7 +16,8 @@ from panelmill.runtime.frames import local_frame
 COLLINEAR_TOLERANCE = 1e-13
 
 INTERCEPT = "intercept"
-_STORED_MODEL = "features array<string>, origin array<double>, degree int, weights array<double>, intercept double, n_rows bigint"
+_STORED_MODEL = """
+    features array<string>, origin array<double>, degree int, weights array<double>, intercept double, n_rows bigint"""
 
 
 @dataclass(frozen=True)

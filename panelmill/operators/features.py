@@ -106,7 +106,7 @@ def feature_matrix_by_group(
 
     Rows of a group that lacks a winner for some theme are left out.
     """
-    choice = f"struct(theme_no, source, indicator, mean_value, contains(indicator, '{SHARE_SIGN}') AS is_share)"
+    choice = f"struct(theme_no, mean_value, contains(indicator, '{SHARE_SIGN}') AS is_share)"
     places = literal([[item.source, item.name] for item in panel.indicators.values()], "array<array<string>>")
     place = F.array_position(places, F.array("source", "indicator")).cast("int") - 1
     recipes = winners.groupBy(*by).agg(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from panelmill.functions.expressions import column, quoted
+from panelmill.runtime.frames import shuffle_width
 from panelmill.runtime.scratch import pin, pin_and_measure
 
 ROWS_PER_TASK_SETTING = "spark.panelmill.rowsPerTask"
@@ -18,6 +19,7 @@ DEFAULT_ROWS_PER_TASK = 200_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 
+_MIN_HOT_ROWS = 100
 _BYTES_PER_FIELD = 16
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -94,8 +96,11 @@ def salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
     if how not in _SALTABLE_JOINS:
         raise ValueError(f"A salted join must be one of {_SALTABLE_JOINS}, not {how!r}")
     on = list(on)
-    limit = rows_per_task(facts.sparkSession)
-    drawn = pin(facts.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())))
+    spark = facts.sparkSession
+    draw = F.xxhash64(F.monotonically_increasing_id())
+    drawn, measures = pin_and_measure(facts.withColumn("_draw", draw), n_rows=F.count("*"))
+    # A key is frequent if it would fill a quarter of an average task, or is too much for any task.
+    limit = min(max(measures["n_rows"] // (4 * shuffle_width(spark)), _MIN_HOT_ROWS), rows_per_task(spark))
     frequent = drawn.groupBy(*map(column, on)).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
     hot_keys = frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
     salts = F.broadcast(

@@ -53,9 +53,9 @@ def in_any_theme(name: str, themes: Sequence[Theme]) -> Column:
     return column(name).rlike("|".join(f"(?:{theme.regex})" for theme in themes))
 
 
-def themed(panel: Panel, themes: Sequence[Theme]) -> Panel:
-    """The panel without the indicators that belong to no theme."""
-    return panel.only(lambda indicator: any(re.search(theme.regex, indicator.name) for theme in themes))
+def themed(panel: Panel, themes: Sequence[Theme], label: Indicator | None = None) -> Panel:
+    """The panel with only those indicators that may stand for a theme. The label never does."""
+    return panel.only(lambda item: item != label and any(re.search(theme.regex, item.name) for theme in themes))
 
 
 def indicator_statistics(panel: Panel, by: Sequence[str] = ()) -> DataFrame:

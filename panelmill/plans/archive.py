@@ -89,7 +89,9 @@ def kfold_assign(spark: SparkSession, input_dir: str, n_folds: int = 5) -> DataF
     """Every row's place by country, year and id, and the consecutive fold that it falls in."""
     keys = ["country_name", "obs_year", "row_id"]
     rows = read_archive(spark, input_dir).select(*keys)
-    return sampling.kfold_assign(rows, [F.asc_nulls_last(key) for key in keys], n_folds).select("row_id", "row_no", "fold")
+    return sampling.kfold_assign(
+        rows, [F.asc_nulls_last(key) for key in keys], n_folds
+    ).select("row_id", "row_no", "fold")
 
 
 def standardize_features(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmill.models.descent import gradient_descent
 from panelmill.models.evaluation import fold_scores
 from panelmill.models.grouped import coefficient_rows, regress_by_group
-from panelmill.models.linear import LeastSquares, model_from_frame, model_to_frame, polynomial_regression, with_prediction
+from panelmill.models.linear import (
+    LeastSquares,
+    model_from_frame,
+    model_to_frame,
+    polynomial_regression,
+    with_prediction,
+)
 from panelmill.models.pca import fit_pca
 from panelmill.operators.features import LABEL
 from panelmill.operators.filters import filter_not_null
@@ -54,7 +60,9 @@ def ridge_penalty_search(
 ) -> DataFrame:
     """The cross-validated error of the ridge regression for each penalty. Of equals, the smaller is best."""
     folds = kfold_assign(_usable_rows(spark, input_dir).select("row_id", *FEATURES, LABEL), ["row_id"], n_folds)
-    scores = fold_scores(folds, {str(alpha): LeastSquares(alpha=alpha) for alpha in penalties}, FEATURES, LABEL, n_folds)
+    scores = fold_scores(
+        folds, {str(alpha): LeastSquares(alpha=alpha) for alpha in penalties}, FEATURES, LABEL, n_folds
+    )
     errors = {
         alpha: fmean(-score.neg_mse for score in scores if score.model == str(alpha))
         for alpha in (penalties if scores else ())

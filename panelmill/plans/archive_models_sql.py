@@ -39,6 +39,7 @@ RIDGE_PENALTY_SEARCH = f"""{_USABLE}, trials AS (
         fold <> fit % 5 AS is_train, features AS terms, actual
     FROM trials
 ), {LEAST_SQUARES}
-SELECT (fit // 5 + 1)::INT AS penalty_no, alpha, avg(mse) AS cv_mse, row_number() OVER (ORDER BY avg(mse), alpha) = 1 AS is_best
+SELECT (fit // 5 + 1)::INT AS penalty_no, alpha, avg(mse) AS cv_mse,
+    row_number() OVER (ORDER BY avg(mse), alpha) = 1 AS is_best
 FROM scores JOIN (SELECT DISTINCT fit, alpha FROM design) USING (fit)
 WHERE NOT is_train GROUP BY 1, 2 HAVING count(*) = 5"""

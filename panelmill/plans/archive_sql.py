@@ -34,11 +34,11 @@ FROM panel_archive
 WHERE isfinite(value)"""
 
 _PRUNED_CELLS = {"country_name": "country_name", "obs_year": "obs_year"} | {name: finite(name) for name in _ALL_SHARES}
+_KEPT_NAMES = [f"CASE WHEN count({cell}) OVER () > 0 THEN '{name}' END" for name, cell in _PRUNED_CELLS.items()]
 
 PANEL_PRUNE = f"""
 SELECT row_id, country_name, {" + ".join(f"({cell} IS NOT NULL)::INT" for cell in _PRUNED_CELLS.values())} AS n_present,
-    concat_ws(',', {", ".join(f"CASE WHEN count({cell}) OVER () > 0 THEN '{name}' END" for name, cell in _PRUNED_CELLS.items())})
-        AS kept_columns
+    concat_ws(',', {", ".join(_KEPT_NAMES)}) AS kept_columns
 FROM panel_archive WHERE obs_year = 2010 AND n_present >= 3"""
 
 DESCRIBE_COLUMNS = " UNION ALL ".join(

@@ -37,7 +37,9 @@ def response_validation(spark: SparkSession, input_dir: str, output_dir: str | N
     ]
     # Pinned without the bodies that are fine, so that each body is parsed once and the bulk is never copied.
     verdicts = pin(append_batches(judged).withColumn("body", F.expr("if(status = 'ok', NULL, body)")))
-    unusable = verdicts.where("status != 'ok'").select("table_name", "payload_id", "fetched_at", "request", "body", "status")
+    unusable = verdicts.where("status != 'ok'").select(
+        "table_name", "payload_id", "fetched_at", "request", "body", "status"
+    )
     StoredTable(spark, f"{output_dir or new_folder(spark, 'validation')}/quarantine").write(unusable)
     return verdicts.select("table_name", "payload_id", "status", "n_records")
 
@@ -85,7 +87,9 @@ def country_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     ``listed_name`` is the dimension's name for the code, the first by code point if it has ``n_listed_names``.
     """
     sources = Sources(LandedTables(spark, input_dir))
-    records = sources.tables.read("wb_observations").selectExpr("country.value AS country_name", "country.id AS iso2code")
+    records = sources.tables.read("wb_observations").selectExpr(
+        "country.value AS country_name", "country.id AS iso2code"
+    )
     spellings = filter_not_null(records, *records.columns).groupBy(*records.columns).agg(F.expr("count(*) AS n_rows"))
     listed = sources.countries.frame.groupBy("iso2code").agg(
         F.expr("min(country_name) AS listed_name"), F.expr("count(*) AS n_listed_names")
@@ -101,7 +105,9 @@ def indicator_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     flagged = _flag_countries(cells, countries)
     # A year has four digits, which bounds the list of waves.
     reported, measures = pin_and_measure(
-        flagged.groupBy("indicator", "year").agg(F.count("is_country").alias("n_countries")), waves=F.collect_set("year")
+        flagged.groupBy("indicator", "year").agg(
+            F.count("is_country").alias("n_countries")
+        ), waves=F.collect_set("year")
     )
     expected = sources.indicator_names.frame.select("indicator").distinct()
     expected = expected.withColumn("year", F.explode(literal(sorted(measures["waves"]), "array<int>")))

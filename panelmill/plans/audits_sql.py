@@ -52,7 +52,9 @@ SOURCE_ALIGNMENT = f"""{SOURCES}, surveyed AS (
 ), supplied AS (
     SELECT area AS iso2code, count(*) AS n_supplied FROM supply_cells WHERE year = 2017 GROUP BY ALL
 ), spellings AS (
-    SELECT country_name FROM countries UNION SELECT country_name FROM surveyed UNION SELECT country_name FROM gdp_snapshot
+    SELECT country_name FROM countries
+    UNION SELECT country_name FROM surveyed
+    UNION SELECT country_name FROM gdp_snapshot
 )
 SELECT country_name, capital IS NOT NULL AS in_dimension, coalesce(n_surveyed, 0)::INT AS n_survey_cells,
     coalesce(n_supplied, 0)::INT AS n_supply_cells, gdp_per_capita,
@@ -70,6 +72,7 @@ FROM spellings JOIN countries USING (iso2code) GROUP BY ALL"""
 INDICATOR_COVERAGE = f"""{SOURCES}, expected AS (
     SELECT DISTINCT indicator, unnest((SELECT list(DISTINCT year) FROM survey_cells)) AS year FROM survey_catalog
 )
-SELECT indicator, year, count(value) AS n_countries, count(value) / nullif((SELECT count(*) FROM countries), 0) AS coverage
+SELECT indicator, year, count(value) AS n_countries,
+    count(value) / nullif((SELECT count(*) FROM countries), 0) AS coverage
 FROM expected LEFT JOIN (FROM survey_cells SEMI JOIN countries USING (country_name)) USING (indicator, year)
 GROUP BY indicator, year"""

@@ -11,6 +11,7 @@ from panelmill.operators.joins import append_batches, merge_sources, restrict_to
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import Panel
 from panelmill.operators.ranking import number_rows
+from panelmill.runtime.scratch import pin
 from panelmill.runtime.threads import computed_once, run_together
 from panelmill.settings import GDP, GDP_PER_CAPITA, SUPPLY, SURVEY, Scope
 from panelmill.sources import observations, paged, sdmx
@@ -94,8 +95,9 @@ class Sources:
         survey, supply, countries = run_together(
             self.tables.spark, self.survey_panel, self.supply_panel, lambda: self.countries
         )
-        surveyed = _of_countries(survey, countries.hinted)
-        return _side_by_side(surveyed, _by_country_name(supply, countries.hinted), self.gdp(), ["country_name", "year"])
+        # The supply side gets its names from the dimension, so joining it leaves only real countries.
+        supplied = _by_country_name(supply, countries.hinted)
+        return _side_by_side(_with_values(survey), supplied, self.gdp(), ["country_name", "year"])
 
     def facts(self) -> DataFrame:
         """The cells of all sources and years for the countries of the dimension, in long form."""
@@ -117,9 +119,10 @@ def clean_panel(survey: Panel, supply: Panel, countries: DataFrame, gdp: DataFra
 
     Survey columns that no country of the dimension fills in that year are dropped. Supply columns all stay.
     """
-    surveyed = _of_countries(_in_year(survey, year), countries).pinned()
-    pruned = surveyed.with_frame(drop_empty_columns(surveyed.frame, among=list(surveyed.indicators)))
-    supplied = _by_country_name(_in_year(supply, year), countries)
+    surveyed = _with_values(_in_year(survey, year)).frame
+    surveyed = pin(restrict_to_dimension(surveyed, countries, "country_name", listed_once=True))
+    pruned = survey.with_frame(drop_empty_columns(surveyed, among=list(survey.indicators)))
+    supplied = _by_country_name(_with_values(_in_year(supply, year)), countries)
     return _side_by_side(pruned, supplied, filter_period(gdp, "year", year).drop("year"), ["country_name"])
 
 
@@ -127,10 +130,9 @@ def _in_year(panel: Panel, year: int) -> Panel:
     return panel.with_frame(filter_period(panel.frame, "year", year).drop("year"))
 
 
-def _of_countries(survey: Panel, countries: DataFrame) -> Panel:
-    """Without groupings of countries, unknown names and rows whose cells were all withdrawn."""
-    filled = drop_sparse_rows(survey.frame, 1, among=list(survey.indicators))
-    return survey.with_frame(restrict_to_dimension(filled, countries, "country_name", listed_once=True))
+def _with_values(panel: Panel) -> Panel:
+    """Without the rows whose cells are all empty."""
+    return panel.with_frame(drop_sparse_rows(panel.frame, 1, among=list(panel.indicators)))
 
 
 def _by_country_name(supply: Panel, countries: DataFrame) -> Panel:

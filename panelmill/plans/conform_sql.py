@@ -93,10 +93,12 @@ country_records AS (
 ), found_codes AS (
     FROM supply_codes WHERE {_HAS_PHRASE}
 ), supply_areas AS (
-    SELECT code AS area, min(place) AS place FROM code_records WHERE table_no = 1 AND list_id = 'CL_AREA_FAS' GROUP BY code
+    SELECT code AS area, min(place) AS place
+    FROM code_records WHERE table_no = 1 AND list_id = 'CL_AREA_FAS' GROUP BY code
 ), delivered AS (
     SELECT payload_id, record_no AS series_no, obs_no, record ->> '@FREQ' AS freq, record ->> '@REF_AREA' AS area,
-        record ->> '@INDICATOR' AS code, obs ->> '@TIME_PERIOD' AS time_period, {decimal("obs ->> '@OBS_VALUE'")} AS value
+        record ->> '@INDICATOR' AS code, obs ->> '@TIME_PERIOD' AS time_period,
+        {decimal("obs ->> '@OBS_VALUE'")} AS value
     FROM (
         SELECT payload_id, record_no, record, generate_subscripts(listed, 1)::INT - 1 AS obs_no, unnest(listed) AS obs
         FROM (
@@ -129,7 +131,8 @@ country_records AS (
 ), gdp_snapshot AS (
     SELECT country_name, gdp_per_capita FROM gdp_cells WHERE year = 2017
 ), facts AS (
-    SELECT country_name, year, 'survey' AS source, indicator, value FROM survey_cells JOIN countries USING (country_name)
+    SELECT country_name, year, 'survey' AS source, indicator, value
+    FROM survey_cells JOIN countries USING (country_name)
     UNION ALL
     SELECT country_name, year, 'supply', indicator, value FROM supply_cells JOIN countries ON area = iso2code
     UNION ALL

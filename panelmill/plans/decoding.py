@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.operators import joins
-from panelmill.operators.columns import rename_columns
+from panelmill.operators.columns import flatten_struct, rename_columns
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.latest import latest_per_key
 from panelmill.operators.reshape import pivot_sum
@@ -54,7 +54,9 @@ def sdmx_labelled_slice(
 ) -> DataFrame:
     """The annual observations of some income groups, codes and years, with country names and descriptions."""
     sources = Sources(LandedTables(spark, input_dir))
-    countries = paged.wb_countries(sources.tables.read("wb_countries")).where(F.col("income_group").isin(*income_groups))
+    countries = paged.wb_countries(sources.tables.read("wb_countries")).where(
+        F.col("income_group").isin(*income_groups)
+    )
     rows = sdmx.sdmx_slice(sdmx_observations(spark, input_dir), codes=F.col("code").endswith(code_suffix), years=years)
     named = joins.translate_key(
         rows.drop("freq", "time_period"), countries, "area", "country_name", listed_as="iso2code", skewed=True
@@ -87,7 +89,9 @@ def csv_history_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     def latest_cells(source: str, key: str) -> DataFrame:
         cells = csv_exports.panel_cells(files.where(F.col("file_name").startswith(f"{source}_")))
         cells = filter_not_null(cells, "entity", "year").withColumnRenamed("entity", key)
-        return latest_per_key(cells, [key, "year", "indicator"], csv_exports.FIELD_ORDER).withColumn("source", F.lit(source))
+        return latest_per_key(
+            cells, [key, "year", "indicator"], csv_exports.FIELD_ORDER
+        ).withColumn("source", F.lit(source))
 
     countries = sources.countries.hinted
     survey = joins.restrict_to_dimension(latest_cells(SURVEY, "country_name"), countries, "country_name")
@@ -104,10 +108,8 @@ def csv_type_inference(spark: SparkSession, input_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all observation records to a new folder of CSV files, and return them as read back from it."""
     folder = output_dir or new_folder(spark, "records")
-    records = LandedTables(spark, input_dir).read("wb_observations").selectExpr(
-        "record_id", "indicator_id", "country.id AS country_code", "country.value AS country_name", "obs_date", "obs_value"
-    )
-    titled = rename_columns(records, {"obs_value": EXPORT_VALUE_TITLE})
+    records = flatten_struct(LandedTables(spark, input_dir).read("wb_observations").drop("fetched_at"), "country")
+    titled = rename_columns(records, {"id": "country_code", "value": "country_name", "obs_value": EXPORT_VALUE_TITLE})
     csv_sink(titled, folder)
     return rename_columns(csv_scan(spark, folder, titled.schema, line_end="\n"), {EXPORT_VALUE_TITLE: "obs_value"})
 

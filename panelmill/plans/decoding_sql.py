@@ -55,7 +55,8 @@ CSV_HISTORY_FACTS = f"""{SOURCES}, last_fields AS (
     QUALIFY row_number() OVER (
         PARTITION BY source, entity, year, indicator ORDER BY file_id DESC, line_no DESC, column_no DESC) = 1
 ), entities AS (
-    SELECT country_name, unnest(['survey', 'supply']) AS source, unnest([country_name, iso2code]) AS entity FROM countries
+    SELECT country_name, unnest(['survey', 'supply']) AS source, unnest([country_name, iso2code]) AS entity
+    FROM countries
 )
 SELECT country_name, year, source, indicator, value
 FROM last_fields JOIN entities USING (source, entity) WHERE year IS NOT NULL AND value IS NOT NULL"""

@@ -7,7 +7,8 @@ SELECT *, row_number() OVER (PARTITION BY year ORDER BY median_value DESC, indic
 FROM (SELECT indicator_id, year, {summary("value")} FROM current_values GROUP BY ALL)"""
 
 CARRY_FORWARD_METRICS = f"""{SOURCES}, pairs AS (
-    SELECT indicator_id, value AS actual, lag(value) OVER (PARTITION BY indicator_id, country_name ORDER BY year) - value AS miss
+    SELECT indicator_id, value AS actual,
+        lag(value) OVER (PARTITION BY indicator_id, country_name ORDER BY year) - value AS miss
     FROM current_values QUALIFY year = 2017 AND miss IS NOT NULL
 )
 SELECT indicator_id, count(*) AS n_pairs, avg(abs(miss)) AS mae, avg(miss * miss) AS mse, sqrt(mse) AS rmse,

@@ -3,7 +3,6 @@
 import hashlib
 import json
 from collections.abc import Callable
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,19 @@ from panelmill.runtime.threads import run_together
 from panelmill.settings import Scope
 from panelmill.sources import paged
 from panelmill.sources.tables import LandedTables
+from panelmill.storage.csv_files import csv_panel
 from panelmill.storage.tables import StoredPanel
 
-STAGES = ("survey", "supply", "clean")
+# Each stage, and the parts of the scope that its content depends on.
+_SUPPLY_SCOPE = ("supply_years", "supply_phrases", "indicator_list", "area_list")
+STAGES = {
+    "survey": ("survey_name",),
+    "supply": _SUPPLY_SCOPE,
+    "clean": ("survey_name", *_SUPPLY_SCOPE, "year", "gdp_indicator_id"),
+}
+# What the two source panels call their entities.
+PANEL_ENTITIES = {"survey": "country_name", "supply": "area"}
+
 REQUEST_BATCHES = 25
 
 
@@ -30,13 +39,14 @@ class Loader:
 
     Attributes:
         stages: The stored panels by name.
+        bases: What each stage must have been built for to be reused.
         actions: What this loader did about each stage: ``built``, ``reused`` or, if unneeded, ``skipped``.
     """
 
     def __init__(self, tables: LandedTables, folder: str | None = None, scope: Scope = Scope()):
         self.sources = Sources(tables, scope)
         self.folder = str(folder or _default_folder(tables))
-        self.basis = asdict(scope)
+        self.bases = {name: {part: getattr(scope, part) for part in parts} for name, parts in STAGES.items()}
         self.stages = {name: StoredPanel(tables.spark, f"{self.folder}/stages/{name}") for name in STAGES}
         self.actions = dict.fromkeys(STAGES, "skipped")
 
@@ -53,13 +63,20 @@ class Loader:
         """Make sure that the cross-section is stored. If it is, the other two stages aren't needed."""
         return self._stored("clean", self._build_cross_section)
 
+    def adopt(self, name: str, csv_path: str) -> None:
+        """Take wide CSV files made elsewhere as the ``survey`` or ``supply`` stage, in place of the landed figures."""
+        if self.stages["clean"].is_complete(self.bases["clean"]):
+            raise ValueError(f"{self.folder} already has a cross-section, which wouldn't use the adopted panel")
+        panel = csv_panel(self.sources.tables.spark, csv_path, PANEL_ENTITIES[name], source=name)
+        self.stages[name].write(panel, self.bases[name])
+
     def report(self) -> DataFrame:
         """The ``action`` taken about each ``stage`` that is stored, and its number of non-empty cells."""
-        counts = [
-            stage.read().values().selectExpr(f"'{name}' AS stage", f"'{self.actions[name]}' AS action", "count(*) AS n_cells")
-            for name, stage in self.stages.items()
-            if stage.is_complete(self.basis)
-        ]
+        counts = []
+        for name, stage in self.stages.items():
+            if stage.is_complete(self.bases[name]):
+                described = [F.lit(name).alias("stage"), F.lit(self.actions[name]).alias("action")]
+                counts.append(stage.read().values().select(*described, F.count("*").alias("n_cells")))
         return append_batches(counts)
 
     def _build_cross_section(self) -> Panel:
@@ -71,8 +88,8 @@ class Loader:
 
     def _stored(self, name: str, build: Callable[[], Panel]) -> StoredPanel:
         stage = self.stages[name]
-        if not stage.is_complete(self.basis):
-            stage.write(build(), self.basis)
+        if not stage.is_complete(self.bases[name]):
+            stage.write(build(), self.bases[name])
             self.actions[name] = "built"
         elif self.actions[name] == "skipped":
             self.actions[name] = "reused"

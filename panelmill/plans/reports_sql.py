@@ -24,8 +24,11 @@ themes AS (
     SELECT unnest({_THEME_NAMES}) AS theme, unnest(range(1, 7))::INT AS theme_no
 ), members AS (
     SELECT *, row_number() OVER (
-        PARTITION BY trial, theme ORDER BY median_value DESC, source = 'supply', first_ordinal, indicator)::INT AS median_rank
-    FROM (SELECT trial, source, indicator, {summary("value")} FROM trial_cells WHERE is_learned AND source <> 'gdp' GROUP BY ALL)
+        PARTITION BY trial, theme ORDER BY median_value DESC, source = 'supply', first_ordinal, indicator
+    )::INT AS median_rank
+    FROM (
+        SELECT trial, source, indicator, {summary("value")}
+        FROM trial_cells WHERE is_learned AND source <> 'gdp' GROUP BY ALL)
     JOIN themes ON contains(indicator, theme)
     LEFT JOIN (SELECT 'survey' AS source, indicator, min(ordinal) AS first_ordinal FROM survey_catalog GROUP BY ALL)
         USING (source, indicator)
@@ -60,10 +63,13 @@ _STUDY = f"""{SOURCES}, trial_cells AS (
     FROM feature_matrix JOIN countries USING (country_name)
 ), feature_summary AS (
     SELECT variable, {summary("value")}
-    FROM (SELECT unnest({[*_THEME_NAMES, "gdppercap"]}) AS variable, unnest(features || [log_gdp]) AS value FROM trial_features)
+    FROM (
+        SELECT unnest({[*_THEME_NAMES, "gdppercap"]}) AS variable, unnest(features || [log_gdp]) AS value
+        FROM trial_features)
     GROUP BY variable
 ), map_cells AS (
-    SELECT shape_id, map_name, country_name, value, CASE WHEN map_name = 'account' THEN value ELSE {log("value")} END AS f
+    SELECT shape_id, map_name, country_name, value,
+        CASE WHEN map_name = 'account' THEN value ELSE {log("value")} END AS f
     FROM (
         SELECT shape_id, iso_a3, unnest({_MAPS}, recursive := true)
         FROM country_shapes WHERE continent IS DISTINCT FROM 'Antarctica')
@@ -103,7 +109,9 @@ _STUDY = f"""{SOURCES}, trial_cells AS (
     FROM density_grid JOIN grouped_values USING (variable, income_group)
     GROUP BY variable, income_group, grid_no, x, bandwidth
 ), split AS (
-    SELECT *, row_number() OVER (ORDER BY md5('10:' || country_name), country_name) <= (count(*) OVER () + 4) // 5 AS is_test,
+    SELECT *,
+        row_number() OVER (ORDER BY md5('10:' || country_name), country_name) <= (count(*) OVER () + 4) // 5
+            AS is_test,
         (ntile(5) OVER (ORDER BY country_name) - 1)::INT AS fold
     FROM modelled
 )"""
@@ -164,8 +172,8 @@ FROM trial_features JOIN winners USING (trial) LEFT JOIN cross_section USING (co
 GROUP BY theme, indicator"""
 
 INCOME_GROUP_PROFILE = f"""{SOURCES}
-SELECT source, indicator, income_group, count(*) AS n_countries, avg(value) AS mean_value, median(value) AS median_value,
-    overall_median
+SELECT source, indicator, income_group, count(*) AS n_countries, avg(value) AS mean_value,
+    median(value) AS median_value, overall_median
 FROM (SELECT *, median(value) OVER (PARTITION BY source, indicator) AS overall_median FROM cross_section)
 JOIN countries USING (country_name) WHERE income_group IS NOT NULL GROUP BY ALL"""
 

@@ -22,17 +22,14 @@ from panelmill.settings import GDP_PER_CAPITA, Method
 from panelmill.sources.tables import LandedTables
 
 
-def _candidates(panel: Panel, method: Method) -> Panel:
-    return themed(panel.only(lambda indicator: indicator != GDP_PER_CAPITA), method.themes)
-
-
 def _candidates_and_label(panel: Panel, method: Method) -> Panel:
-    wanted = {GDP_PER_CAPITA, *_candidates(panel, method).indicators.values()}
+    wanted = {GDP_PER_CAPITA, *themed(panel, method.themes).indicators.values()}
     return panel.only(wanted.__contains__)
 
 
 def _winners(panel: Panel, method: Method, by: str) -> DataFrame:
-    return pin(top_indicator_per_theme(indicator_statistics(_candidates(panel, method), [by]), method.themes, [by]))
+    statistics = indicator_statistics(themed(panel, method.themes, label=GDP_PER_CAPITA), [by])
+    return pin(top_indicator_per_theme(statistics, method.themes, [by]))
 
 
 def _modelled(panel: Panel, winners: DataFrame, method: Method, by: str) -> DataFrame:

@@ -5,7 +5,8 @@ from panelmill.plans.conform_sql import SOURCES
 from panelmill.plans.reports_sql import FEATURE_STEPS
 
 _FIT_PER_TRIAL = f"""{FEATURE_STEPS}, design AS (
-    SELECT trial AS fit, 0 AS alpha, country_name AS row_key, is_learned AS is_train, features AS terms, log_gdp AS actual
+    SELECT trial AS fit, 0 AS alpha, country_name AS row_key, is_learned AS is_train,
+        features AS terms, log_gdp AS actual
     FROM modelled
 ), {LEAST_SQUARES}"""
 

@@ -22,7 +22,7 @@ from panelmill.operators.filters import filter_not_equal, filter_not_null
 from panelmill.operators.joins import attach_geometry, enrich, merge_sources
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import Panel, name_ordinals
-from panelmill.operators.quantiles import MEDIAN, summarize
+from panelmill.operators.quantiles import MEDIAN, QUARTILES, summarize
 from panelmill.operators.reshape import unpivot_values
 from panelmill.operators.sampling import holdout_split, kfold_assign
 from panelmill.operators.statistics import describe_columns, group_median
@@ -109,14 +109,13 @@ class Study:
         copy = materialize(self.spark, f"{self.loader.folder}/stages/clean_columnar", with_attributes, basis)
         return Panel(copy, stage.indicators)
 
-    @property
-    def candidates(self) -> Panel:
-        """The indicators that may stand for a theme. The label never does."""
-        return themed(self.countries.only(lambda indicator: indicator != GDP_PER_CAPITA), self.method.themes)
+    @computed_once
+    def _candidates(self) -> Panel:
+        return themed(self.countries, self.method.themes, label=GDP_PER_CAPITA)
 
     @computed_once
     def _ranked_members(self) -> Lookup:
-        statistics = indicator_statistics(self.candidates)
+        statistics = indicator_statistics(self._candidates)
         return Lookup(rank_by_median(statistics, self.method.themes), themes=F.collect_set("theme"))
 
     @computed_once
@@ -135,29 +134,37 @@ class Study:
         return feature_matrix(self.countries, self.method.themes, self._winners, GDP_PER_CAPITA)
 
     def clean_cross_section(self) -> DataFrame:
+        """The non-empty cells of the cross-section."""
         return self.countries.cells().select("country_name", "source", "indicator", "value")
 
     def theme_winners(self) -> DataFrame:
+        """Each theme's member with the highest median. Ties go to the earlier column of the cross-section."""
         return self._pick_winners().select("theme", "theme_no", "source", "indicator", "median_value", "n_values")
 
     def theme_feature_matrix(self) -> DataFrame:
+        """The model input: `features` without the attributes."""
         return self.features.select("country_name", *self.method.features, LABEL)
 
     def exploration_table(self) -> DataFrame:
+        """Name and income group, followed by the variables of the exploratory charts."""
         shown = self.features.select("country_name", "income_group", *self.method.features, LABEL)
         return exploration_features(shown, self.method.themes)
 
     def feature_summary(self) -> DataFrame:
+        """Summary statistics of each feature, under its theme's name, and of the label."""
         titles = [*(theme.name for theme in self.method.themes), LABEL_TITLE]
         titled = self.features.select(*self.method.features, LABEL).toDF(*titles)
         return describe_columns(titled).withColumnRenamed("column_name", "variable").drop("n_missing")
 
     def feature_imputation_report(self) -> DataFrame:
+        """Per theme, how many countries got the mean, and how many have no feature for want of a log."""
         themes = self.method.themes
         undefined = ", ".join(f"count_if({quoted(theme.feature)} IS NULL)" for theme in themes)
         counts = self.features.selectExpr("count(*) AS n_countries", f"array({undefined}) AS undefined")
         winners = [winner.asDict() for winner in self._winners]
-        listed = literal(winners, "array<struct<theme:string, theme_no:int, indicator:string, n_values:bigint, mean_value:double>>")
+        listed = literal(
+            winners, "array<struct<theme:string, theme_no:int, indicator:string, n_values:bigint, mean_value:double>>"
+        )
         return counts.select("*", F.inline(listed)).selectExpr(
             "theme",
             "indicator",
@@ -168,6 +175,7 @@ class Study:
         )
 
     def income_group_profile(self) -> DataFrame:
+        """Each group's count, mean and median per indicator. The overall median includes ungrouped countries."""
         values = self.countries.values()
         groups, overall = run_together(
             self.spark,
@@ -175,14 +183,14 @@ class Study:
             lambda: group_median(values, ["ordinal"]).withColumnRenamed("median_value", "overall_median"),
         )
         profile = name_ordinals(merge_sources([groups, overall], "ordinal"), self.countries.indicators.values())
-        return profile.selectExpr(
-            "source", "indicator", "income_group", "n_values AS n_countries", "mean_value", "median_value", "overall_median"
+        return profile.withColumnRenamed("n_values", "n_countries").select(
+            "source", "indicator", "income_group", "n_countries", "mean_value", "median_value", "overall_median"
         )
 
     # Chart tables
 
     def world_map_values(self) -> DataFrame:
-        """Also stores the ``maps`` output."""
+        """Store the ``maps`` and return them without geometry. Of countries that share an id, the first is shown."""
         maps = self.method.maps
         values = [self.countries.value_of(indicator).alias(name) for name, indicator in maps.items()]
         first_by_name = self.countries.frame.groupBy(F.expr("country_id AS iso_a3")).agg(
@@ -200,30 +208,36 @@ class Study:
         return stored.read().select("shape_id", "map_name", "country_name", "value", "is_missing", "colour_position")
 
     def theme_box_stats(self) -> DataFrame:
-        boxes = box_stats(self.candidates.values(), self._ranked_members, ["ordinal"])
-        return boxes.select(
-            "theme", "source", "indicator", "n_values", "q1", "median_value", "q3",
-            "whisker_low", "whisker_high", "n_outliers", "median_rank", "log_axis",
-        )
+        """A box per theme and member."""
+        boxes = box_stats(self._candidates.values(), self._ranked_members, ["ordinal"])
+        drawn = [*QUARTILES, "whisker_low", "whisker_high", "n_outliers"]
+        return boxes.select("theme", "source", "indicator", "n_values", *drawn, "median_rank", "log_axis")
 
     def theme_strip_points(self) -> DataFrame:
-        points = strip_points(self.candidates.values(), self._ranked_members, ["ordinal"])
+        """A point per theme, member and country."""
+        points = strip_points(self._candidates.values(), self._ranked_members, ["ordinal"])
         return points.select("theme", "source", "indicator", "country_name", "value", "median_rank", "is_outlier")
 
     def pair_points(self) -> DataFrame:
+        """A point per country and pair of variables."""
         table = self.exploration_table()
         points = pair_points(table, table.columns[2:], keep=["country_name", "income_group"])
         return points.select("country_name", "x_var", "y_var", "x", "y", "income_group")
 
     def feature_correlations(self) -> DataFrame:
-        return self.pair_points().groupBy("x_var", "y_var").agg(F.expr("count(*) AS n_countries"), correlation("x", "y"))
+        """The correlation of the `pair_points` of each pair."""
+        return self.pair_points().groupBy("x_var", "y_var").agg(
+            F.expr("count(*) AS n_countries"), correlation("x", "y")
+        )
 
     def income_group_density(self) -> DataFrame:
+        """A density curve per variable and income group."""
         values = unpivot_values(self.exploration_table(), ["country_name", "income_group"], name="variable")
         curves = group_density(values, ["variable", "income_group"])
         return curves.select("variable", "income_group", "grid_no", "x", "density", "bandwidth")
 
     def pca_by_income_group(self) -> DataFrame:
+        """The training countries' scores on their own two leading components."""
         return pca_project(self._training, self.method.features).select("country_name", "income_group", "pca1", "pca2")
 
     # Models
@@ -257,19 +271,24 @@ class Study:
         return cross_validate(self._folds, models, self.method.features, LABEL, self.method.n_folds)
 
     def holdout_split(self) -> DataFrame:
+        """Which of the countries with complete features are held out."""
         return self._split.select("country_name", "is_test")
 
     def holdout_predictions(self) -> DataFrame:
+        """Each model's prediction for each held-out country."""
         return self._predictions.drop("income_group")
 
     def holdout_report(self) -> DataFrame:
+        """Each model's errors on the held-out countries."""
         return error_report(self._predictions, self.method.digits)
 
     def holdout_errors_by_income_group(self) -> DataFrame:
+        """The same errors per income group, unrounded and with R²."""
         metrics = regression_metrics(self._predictions, ["model", "income_group"])
         return metrics.withColumnRenamed("n_rows", "n_test")
 
     def holdout_coefficients(self) -> DataFrame:
+        """The unpenalised linear fit on the training countries."""
         model = linear_regression(self._training, self.method.features, LABEL)
         titles = {theme.feature: theme.name for theme in self.method.themes}
         weights = model.coefficients() if model else {}
@@ -277,15 +296,19 @@ class Study:
         return local_frame(self.spark, rows, "variable string, coefficient double, n_train bigint")
 
     def holdout_calibration(self) -> DataFrame:
+        """Each model's line of predicted against actual values, with a band from its standard errors."""
         return calibration_line(self._predictions)
 
     def bootstrap_calibration_band(self) -> DataFrame:
+        """The same lines with a band from resampling."""
         return bootstrap_band(self._predictions, "country_name", seed=self.method.seed)
 
     def cross_validation_folds(self) -> DataFrame:
+        """Each model's scores on consecutive folds of the countries in order of name."""
         return self._cross_validate(self.method.models)
 
     def cross_validation_report(self) -> DataFrame:
+        """Each model's mean fold scores."""
         return cv_report(self.cross_validation_folds(), self.method.digits).withColumnRenamed("n_rows", "n_countries")
 
     def compare_models(self, custom: Mapping[str, Model]) -> DataFrame:

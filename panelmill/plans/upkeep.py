@@ -66,7 +66,7 @@ def refresh_cross_section(loader: Loader, tables: LandedTables) -> DataFrame:
     )
     changes, measures = pin_and_measure(changed_cells(old, new), n_changes=F.count("*"))
     if measures["n_changes"] or list(old.indicators.values()) != list(new.indicators.values()):
-        loader.stages["clean"].write(apply_changes(old, new, changes), loader.basis)
+        loader.stages["clean"].write(apply_changes(old, new, changes), loader.bases["clean"])
     return changes
 
 

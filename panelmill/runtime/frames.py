@@ -37,6 +37,9 @@ def deal_out(df: DataFrame, *unique_key: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would give so few bytes to very few tasks.
     """
-    spark = df.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n_tasks, *unique_key)
+    return df.repartition(shuffle_width(df.sparkSession), *unique_key)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.text import lower_case
 from panelmill.functions.variants import whole_number
 from panelmill.operators.columns import flatten_struct, project_columns, rename_columns
 from panelmill.operators.filters import filter_non_empty, filter_not_null
@@ -46,7 +45,7 @@ def wb_records(responses: DataFrame, record_type: str) -> DataFrame:
 
 def wb_source_lookup(responses: DataFrame, names: Sequence[str], missing: str | None = "") -> DataFrame:
     """The ``source_id`` for each ``name``: that of the last dataset whose lower-cased name equals it."""
-    sources = wb_records(responses, SOURCE_RECORD).withColumn("name", lower_case("name"))
+    sources = wb_records(responses, SOURCE_RECORD).withColumn("name", F.lower("name"))
     position = F.expr(version_sql(RECORD_ORDER))
     matches = [
         F.struct(

@@ -29,7 +29,8 @@ SERIES_RECORD = "struct<`@FREQ`: string, `@REF_AREA`: string, `@INDICATOR`: stri
 OBSERVATION_RECORD = "struct<`@TIME_PERIOD`: string, `@OBS_VALUE`: string>"
 
 ANNUAL = "A"
-OBSERVATION_KEY = ("freq", "area", "code", "time_period")
+# The most varied column leads, since Spark settles most comparisons of a sort by the first column alone.
+OBSERVATION_KEY = ("area", "code", "time_period", "freq")
 DELIVERY_ORDER = ("payload_id", "series_no", "obs_no")
 
 # A set of codes: a list, a condition, or a table with a column of the same name.
@@ -67,9 +68,10 @@ def sdmx_codelist(*response_tables: DataFrame, list_id: str | None = None) -> Da
     wanted = filter_not_null(records, "list_id", "code")
     if list_id is not None:
         wanted = wanted.where(F.col("list_id") == list_id)
-    return wanted.groupBy("list_id", "code").agg(
+    codes = wanted.groupBy("code", "list_id").agg(
         F.expr("max_by(description, position) AS description"), F.expr("min(position) AS first_seen")
     )
+    return codes.select("list_id", "code", "description", "first_seen")
 
 
 def number_codes(codelist: DataFrame) -> DataFrame:
@@ -97,14 +99,10 @@ def sdmx_observations(responses: DataFrame, keep_singletons: bool = True) -> Dat
     observations = series.select(
         "*", F.posexplode(as_list("listed", OBSERVATION_RECORD, keep_singletons)).alias("obs_no", "obs")
     )
-    return observations.where("obs.`@OBS_VALUE` IS NOT NULL").select(
-        *DELIVERY_ORDER,
-        "freq",
-        "area",
-        "code",
-        F.expr("obs.`@TIME_PERIOD` AS time_period"),
-        parse_decimal(F.col("obs.`@OBS_VALUE`")).alias("value"),
+    as_text = observations.selectExpr(
+        *DELIVERY_ORDER, "freq", "area", "code", "obs.`@TIME_PERIOD` AS time_period", "obs.`@OBS_VALUE` AS text"
     )
+    return with_costly_column(as_text.where("text IS NOT NULL"), "value", parse_decimal("text")).drop("text")
 
 
 def sdmx_slice(
@@ -151,7 +149,9 @@ def sdmx_panel(
     columns = indicator_columns(source, names)
 
     places = found.select("code", place_in(names, "description").alias("place"))
-    rows = places.join(sdmx_slice(observations, years=years).select("area", "year", "code", "value"), ["code"])
+    # As a filter, the codes rule out a series before its observations are decoded.
+    wanted = sdmx_slice(observations, codes=[row.code for row in listed], years=years)
+    rows = places.join(wanted.select("area", "year", "code", "value"), ["code"])
     wide = pivot_sum(rows, ["area", "year"], "place", "value", dict(enumerate(columns)))
     return Panel(restrict_to_dimension(wide, areas.selectExpr("code AS area"), "area", listed_once=True), columns)
 
@@ -168,7 +168,7 @@ def repeated_observations(observations: DataFrame) -> DataFrame:
         .groupBy(*OBSERVATION_KEY, "value")
         .agg(F.expr("count(*) AS n"), F.expr(f"max({version_sql(DELIVERY_ORDER)}) AS last_delivery"))
     )
-    per_observation = per_value.groupBy(*OBSERVATION_KEY).agg(
+    per_observation = per_value.groupBy("freq", "area", "code", "time_period").agg(
         F.expr("sum(n) AS n_deliveries"),
         F.expr("count(*) AS n_distinct"),
         F.expr("sum(n * value) AS summed_value"),

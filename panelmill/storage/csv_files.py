@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from panelmill.functions.expressions import literal, quoted
+from panelmill.functions.numbers import parse_decimal, parse_year
+from panelmill.operators.filters import filter_not_null
+from panelmill.operators.panel import Panel, indicator_columns
 
 # RFC 4180 quoting. By default Spark would escape with backslashes, trim blanks and lose quoted NUL characters.
 _DIALECT = {
@@ -47,9 +50,26 @@ def csv_scan(
     With a schema, every file's header is checked against it. Without one, types are inferred from all rows
     in an extra pass. Line ends are detected per file unless `line_end` gives them; `csv_sink` writes ``\\n``.
     """
-    reader = spark.read.options(**_READ_OPTIONS)
-    rows = reader.csv(str(path), schema, header=True, enforceSchema=False, inferSchema=schema is None, lineSep=line_end)
-    return _without_non_finite(rows)
+    reader = spark.read.options(**_READ_OPTIONS, header=True, enforceSchema=False)
+    return _without_non_finite(reader.csv(str(path), schema, inferSchema=schema is None, lineSep=line_end))
+
+
+def csv_panel(spark: SparkSession, path: str, entity: str, source: str) -> Panel:
+    """Read a wide panel that another tool wrote, as files with one header and a row per entity and year.
+
+    The columns are an optional row index with an empty title, the entity, the year and the indicators. Rows
+    without an entity or a four-digit year are left out, and cells that aren't numbers are empty.
+    """
+    text = spark.read.options(**_READ_OPTIONS).csv(str(path))
+    titles = text.first().asDict()
+    entity_column, year_column, *cells = text.columns if titles[text.columns[0]] else text.columns[1:]
+    indicators = indicator_columns(source, [titles[cell] or "" for cell in cells])
+    rows = text.select(
+        F.col(entity_column).alias(entity),
+        parse_year(year_column).alias("year"),
+        *[parse_decimal(cell).alias(name) for cell, name in zip(cells, indicators, strict=True)],
+    )
+    return Panel(filter_not_null(rows, entity, "year"), indicators)
 
 
 def csv_scan_by_position(spark: SparkSession, path: str, schema: StructType, titles: Sequence[str]) -> DataFrame:
@@ -58,7 +78,8 @@ def csv_scan_by_position(spark: SparkSession, path: str, schema: StructType, tit
     Spark checks headers only against column names, so here they are read as rows and recognised by their text.
     """
     names = list(map(quoted, schema.names))
-    text = spark.read.options(**_READ_OPTIONS).csv(str(path), ", ".join(f"{name} string" for name in names), lineSep="\n")
+    as_text = ", ".join(f"{name} string" for name in names)
+    text = spark.read.options(**_READ_OPTIONS).csv(str(path), as_text, lineSep="\n")
     header = literal([title or None for title in titles], "array<string>")
     is_header = F.col(names[0]).eqNullSafe(header[0]) & F.expr(f"array({', '.join(names)})").eqNullSafe(header)
     casts = [f"cast({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema]

@@ -41,8 +41,9 @@ class KeyedTable(Versions):
 
         The range of each column reaches the Parquet scan. If `wanted` is small, the table isn't shuffled.
         """
-        bounds = {f"{side}_{name}": F.expr(f"{side}({quoted(name)})") for name in wanted.columns for side in ("min", "max")}
-        probe = Lookup(wanted, **bounds)
+        lows = {f"min_{name}": F.min(column(name)) for name in wanted.columns}
+        highs = {f"max_{name}": F.max(column(name)) for name in wanted.columns}
+        probe = Lookup(wanted, **lows, **highs)
         rows = self.read()
         for name in wanted.columns:
             rows = rows.where(column(name).between(probe.measures[f"min_{name}"], probe.measures[f"max_{name}"]))
@@ -116,8 +117,8 @@ class KeyedTable(Versions):
         return rows.to(self._schema).withColumn("_deleted", F.lit(is_deleted))
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
-        """Sorted files let Parquet's statistics skip the keys that a later merge doesn't touch."""
+        """Sorting by the first key lets Parquet's statistics skip what a later merge doesn't touch."""
         name, written = self.new_data_name(), Observation()
-        ordered = rows.sortWithinPartitions(*map(column, self.keys))
+        ordered = rows.sortWithinPartitions(column(self.keys[0]))
         ordered.observe(written, F.count("*").alias("n_rows")).write.parquet(self.data_path(name))
         return name, written.get["n_rows"]

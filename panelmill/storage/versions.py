@@ -11,6 +11,7 @@ one writer at a time.
 """
 
 import json
+import threading
 import uuid
 from bisect import bisect_left
 
@@ -18,6 +19,8 @@ from pyspark.sql import SparkSession
 
 from panelmill.storage.folders import Folder
 
+_publishing = threading.Lock()
+
 
 class Versions:
     """The numbered notes of one stored table."""
@@ -64,7 +67,8 @@ class Versions:
     def publish(self, data: list[str], basis: object = None, **details: object) -> None:
         """Make the named data folders the table's content."""
         note = json.dumps({"data": data, "basis": basis, **details}, indent=1)
-        self._notes.create_text(f"{self.latest_number() + 1}.json", note)
+        with _publishing:
+            self._notes.create_text(f"{self.latest_number() + 1}.json", note)
 
     def unused_data(self) -> list[str]:
         """Paths of superseded and half-written data, which may be removed while no job is running."""

@@ -25,7 +25,8 @@ STREAM_MODEL_SCORING = f"""
 WITH RECURSIVE filled AS (
     SELECT row_id, obs_year, {N_GAPS} AS n_gaps, {filled_features("obs_year < 2010")} FROM panel_archive
 ), design AS (
-    SELECT 0 AS fit, 0 AS alpha, row_id AS row_key, coalesce(obs_year < 2010 AND log_gdp IS NOT NULL, false) AS is_train,
+    SELECT 0 AS fit, 0 AS alpha, row_id AS row_key,
+        coalesce(obs_year < 2010 AND log_gdp IS NOT NULL, false) AS is_train,
         [{", ".join(FEATURES)}] AS terms, log_gdp AS actual
     FROM filled WHERE list_count(terms) = 6
 ), {LEAST_SQUARES}

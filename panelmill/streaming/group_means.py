@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.lookup import Lookup
 from panelmill.runtime.scratch import new_folder, pin
-from panelmill.sources.observations import CELL_SCHEMA, current_cells, yearly_records
+from panelmill.sources.observations import CELL, CELL_SCHEMA, current_cells, yearly_records
 from panelmill.sources.paged import wb_countries
 from panelmill.sources.tables import LandedTables
 from panelmill.storage.keyed import KeyedTable
@@ -25,17 +25,16 @@ def update_means(observations: DataFrame, income_groups: DataFrame, folder: str)
     """Merge one batch into the stored cells, then work out again the means of the series that it touched.
 
     Subtracting revised values from running sums would let rounding errors, and so the order of arrival, into
-    the result.
+    the result. Cells are stored with their income group, so working a mean out again is a scan without a join.
     """
     spark = observations.sparkSession
-    cells = KeyedTable(spark, f"{folder}/cells", CELL_SCHEMA, [*_SERIES, "country_name"])
+    cells = KeyedTable(spark, f"{folder}/cells", f"{CELL_SCHEMA}, income_group string", CELL)
     records = yearly_records(observations)
-    cells.merge(current_cells(records), ["record_id"])
+    cells.merge(current_cells(records).join(income_groups, "country_name"), ["record_id"])
 
     touched = pin(records.select(*_SERIES).distinct())
     means = (
         filter_not_null(cells.matching(touched), "value")
-        .join(income_groups, "country_name")
         .groupBy(*_SERIES, "income_group")
         .agg(F.expr("count(*) AS n_countries"), F.expr("avg(value) AS mean_value"))
     )
@@ -45,14 +44,16 @@ def update_means(observations: DataFrame, income_groups: DataFrame, folder: str)
 def start_income_group_means(
     observations: DataFrame, countries: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """`countries` is read once and stays fixed while the query runs."""
+    """`countries` is a fixed lookup. To regroup the countries, start over in a new folder."""
     groups = Lookup(filter_not_null(countries.select("country_name", "income_group"), "income_group")).hinted
-    return start(observations.writeStream.foreachBatch(lambda batch, _: update_means(batch, groups, folder)), folder, every)
+    writer = observations.writeStream.foreachBatch(lambda batch, _: update_means(batch, groups, folder))
+    return start(writer, folder, every)
 
 
 def stream_income_group_means(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the count and mean of the current cells per indicator, year and income group as records stream in."""
     tables = LandedTables(spark, input_dir)
     folder = f"{output_dir or new_folder(spark, 'stream')}/group_means"
-    finish(start_income_group_means(tables.stream("wb_observations"), wb_countries(tables.read("wb_countries")), folder))
+    countries = wb_countries(tables.read("wb_countries"))
+    finish(start_income_group_means(tables.stream("wb_observations"), countries, folder))
     return means_table(spark, folder).read()

@@ -41,6 +41,8 @@ def stream_model_scoring(spark: SparkSession, input_dir: str, output_dir: str |
     """Fit and store a scorer on the earlier years, then score every row. A restart keeps the stored scorer."""
     tables = LandedTables(spark, input_dir)
     folder = f"{output_dir or new_folder(spark, 'stream')}/scoring"
-    scorer = materialize(spark, f"{folder}/scorer", lambda: fit_scorer(tables.read("panel_archive").where(is_training_row())))
+    scorer = materialize(
+        spark, f"{folder}/scorer", lambda: fit_scorer(tables.read("panel_archive").where(is_training_row()))
+    )
     finish(start_model_scoring(tables.stream("panel_archive"), scorer, folder))
     return spark.read.schema(_SCHEMA).parquet(f"{folder}/predictions")

@@ -71,13 +71,18 @@ def lone(items: list) -> list | dict:
 
 
 def code_list(list_id: str | None, codes: dict[str | None, str | None]) -> str:
-    records = [{"@value": code} | ({} if text is None else {"Description": {"#text": text}}) for code, text in codes.items()]
+    records = [
+        {"@value": code} | ({} if text is None else {"Description": {"#text": text}}) for code, text in codes.items()
+    ]
     return json.dumps({"Structure": {"CodeLists": {"CodeList": {"@id": list_id, "Code": lone(records)}}}})
 
 
 def series(area: str | None, code: str | None, values: dict[str, object], freq: str = "A") -> dict:
     observations = [
-        {"@TIME_PERIOD": period, "@OBS_VALUE": None if value is None else str(value)} for period, value in values.items()
+        {
+            "@TIME_PERIOD": period,
+            "@OBS_VALUE": None if value is None else str(value),
+        } for period, value in values.items()
     ]
     return {"@FREQ": freq, "@REF_AREA": area, "@INDICATOR": code, "Obs": lone(observations)}
 
@@ -101,7 +106,13 @@ def _responses(bodies: list[str]) -> list[tuple]:
 def _country_pages(rng: random.Random) -> list[str]:
     groups = ["Lowest income band", "Lower income band", "Top income band", "", None]
     countries = [
-        {"id": f"X{code}", "iso2Code": code, "name": name, "capitalCity": " ", "incomeLevel": {"value": rng.choice(groups)}}
+        {
+            "id": f"X{code}",
+            "iso2Code": code,
+            "name": name,
+            "capitalCity": " ",
+            "incomeLevel": {"value": rng.choice(groups)},
+        }
         for name, code in zip(NAMES, CODES, strict=True)
     ]
     countries[30] |= {"id": "XC31", "iso2Code": "C31"}
@@ -149,7 +160,10 @@ def _data_sets(rng: random.Random, wealth: dict[str, float]) -> list[str]:
         years = rng.choice([["2017"], ["2014", "2016", "2017", "2018", "2017-Q1"], ["2014", "2017"]])
         bodies.append(data_set(*[series(area, code, {year: figure(name) for year in years}) for code in SUPPLY_CODES]))
     odd = [series(None, "ATM_CNT", {"2017": 1}), series("C5", None, {"2017": 1}), {"@FREQ": "A"}, None]
-    odd += [series("C5", "ATM_CNT", {"2017": 1}, freq="Q"), *[series(area, "NEW_CNT", {"2015": 3}) for area in CODES[:9]]]
+    odd += [
+        series("C5", "ATM_CNT", {"2017": 1}, freq="Q"),
+        *[series(area, "NEW_CNT", {"2015": 3}) for area in CODES[:9]],
+    ]
     return [*bodies, bodies[3], data_set(series("C4", "LOAN_AMT", {"2017": 12.5})), data_set(*odd)]
 
 
@@ -164,13 +178,23 @@ def _archive(rng: random.Random, wealth: dict[str, float]) -> list[tuple]:
             levels = [cell(math.exp(5 + wealth[name] + rng.gauss(0, 0.5))) for _ in range(5)]
             group = rng.choices(["Low", "High", "Rare", None], [10, 10, 1, 1])[0]
             cheques = None if year == 2010 else 3.0
-            rows.append((3 * len(rows), None if rng.random() < 0.05 else name, year, group, *shares, None, cheques, *levels))
+            rows.append(
+                (3 * len(rows), None if rng.random() < 0.05 else name, year, group, *shares, None, cheques, *levels)
+            )
     return [*rows, (-1, "Land 1", 2010, "Low", *[None] * 12), (-2, None, 2010, None, *[None] * 6, 1.0, *[None] * 5)]
 
 
 CSV_FILES = [
-    (1, "survey_1.csv", 'country,date,"Share, ""a"" (%)",b\nNA,2004,1.5,n/a\n\n"Isle ""B"", Rep.",2006.0,,-3\n,2005,"",+.5\n'),
-    (2, "supply_2.csv", ',Country,Year,atms\r\n0,NA,2004,7\r\n1,C1,2004\r\n2,C1,2005,1,2\r\n3,C2,2005,"8\r\n4,NA,2004,9'),
+    (
+        1,
+        "survey_1.csv",
+        'country,date,"Share, ""a"" (%)",b\nNA,2004,1.5,n/a\n\n"Isle ""B"", Rep.",2006.0,,-3\n,2005,"",+.5\n',
+    ),
+    (
+        2,
+        "supply_2.csv",
+        ',Country,Year,atms\r\n0,NA,2004,7\r\n1,C1,2004\r\n2,C1,2005,1,2\r\n3,C2,2005,"8\r\n4,NA,2004,9',
+    ),
     (3, "survey_3.csv", "country,date,only header\n"),
     (4, "survey_4.csv", None),
     (5, "survey_5.csv", ""),
@@ -182,7 +206,11 @@ CSV_FILES = [
 def land_everything(folder: Path) -> Path:
     rng = random.Random(7)
     wealth = {name: rng.gauss(0, 1) for name in NAMES}
-    datasets = [("1", "HOUSEHOLD FINANCE SURVEY"), ("2", "Household Finance Survey"), ("3", "Household Finance Survey ")]
+    datasets = [
+        ("1", "HOUSEHOLD FINANCE SURVEY"),
+        ("2", "Household Finance Survey"),
+        ("3", "Household Finance Survey "),
+    ]
     indicators = [{"id": key, "name": name, "source": {"id": "2"}} for key, name in SURVEY_INDICATORS.items()]
     indicators = [indicators[3] | {"name": "Working title"}, *indicators, indicators[0] | {"name": None}]
     indicators.append({"id": "unlisted", "name": "Account of another dataset (%)", "source": {"id": "1"}})
@@ -199,7 +227,9 @@ def land_everything(folder: Path) -> Path:
             code_list(Scope.area_list, {CODES[-1]: "Listed in the wrong table"}),
             code_list(None, {"X": "No list"}),
         ],
-        "sdmx_areas": [code_list(Scope.area_list, dict.fromkeys(codes, "An area")) for codes in (CODES[40:-1], CODES[:45])],
+        "sdmx_areas": [
+            code_list(Scope.area_list, dict.fromkeys(codes, "An area")) for codes in (CODES[40:-1], CODES[:45])
+        ],
         "sdmx_data": _data_sets(rng, wealth),
     }
     for table, bodies in responses.items():
@@ -209,7 +239,11 @@ def land_everything(folder: Path) -> Path:
         land(folder, "wb_observations", observations[part::3])
     shape_codes = [f"X{code}" for code in CODES[5:]] + ["XC31", "-99", "-99", None]
     continents = ["Asia", "Asia", "Europe", "Antarctica", "antarctica", None]
-    land(folder, "country_shapes", [(n, code, "Land 1", rng.choice(continents), rng.randbytes(9)) for n, code in enumerate(shape_codes)])
+    land(
+        folder,
+        "country_shapes",
+        [(n, code, "Land 1", rng.choice(continents), rng.randbytes(9)) for n, code in enumerate(shape_codes)],
+    )
     land(folder, "panel_archive", _archive(rng, wealth))
     land(folder, "csv_exports", CSV_FILES)
     return folder

@@ -15,14 +15,20 @@ from tests.support import NAN, assert_rows, direct_density, ideal_band
 
 
 def test_whiskers_end_at_the_last_values_within_the_fences(frame):
-    rows = [("Level", v) for v in (1.0, 2.0, 3.0, 4.0, 5.0, 100.0)] + [("Share %", v) for v in (0.0, 1.0, 2.0, 3.0, 6.0)]
+    rows = [
+        ("Level", v) for v in (1.0, 2.0, 3.0, 4.0, 5.0, 100.0)
+    ] + [("Share %", v) for v in (0.0, 1.0, 2.0, 3.0, 6.0)]
     values = frame(rows, "indicator string, value double")
     themes = [Theme("Level", "level"), Theme("All", "all", pattern=".")]
     ranked = Lookup(rank_by_median(summarize(values, ["indicator"]), themes, tie_break="indicator"))
     boxes = box_stats(values, ranked, ["indicator"])
     assert_rows(
         boxes.select("theme", "indicator", "whisker_low", "whisker_high", "n_outliers", "median_rank", "log_axis"),
-        [("Level", "Level", 1.0, 5.0, 1, 1, True), ("All", "Level", 1.0, 5.0, 1, 1, False), ("All", "Share %", 0.0, 6.0, 0, 2, False)],
+        [
+            ("Level", "Level", 1.0, 5.0, 1, 1, True),
+            ("All", "Level", 1.0, 5.0, 1, 1, False),
+            ("All", "Share %", 0.0, 6.0, 0, 2, False),
+        ],
     )
     outliers = strip_points(values, ranked, ["indicator"]).where("is_outlier")
     assert_rows(outliers.select("theme", "value"), [("Level", 100.0), ("All", 100.0)])
@@ -43,7 +49,10 @@ def test_colours_follow_each_maps_own_scale(frame):
 
 
 def test_pairs_need_both_values_and_the_top_of_the_scale_is_in_the_last_bin(frame):
-    table = frame([("g", 100.0, 4.9, NAN), ("g", 99.0, 0.0, 101.0), (None, 1.0, None, 1.0)], "hue string, x double, y double, z double")
+    table = frame(
+        [("g", 100.0, 4.9, NAN), ("g", 99.0, 0.0, 101.0), (None, 1.0, None, 1.0)],
+        "hue string, x double, y double, z double",
+    )
     assert_rows(pair_points(table.where("hue IS NULL"), ["x", "y", "z"]), [("x", "z", 1.0, 1.0)])
     assert_rows(pair_grid(table, ["x", "y", "z"], "hue"), [("x", "y", "g", 19, 0, 2)])
 
@@ -51,7 +60,11 @@ def test_pairs_need_both_values_and_the_top_of_the_scale_is_in_the_last_bin(fram
 @pytest.fixture
 def samples() -> dict:
     rng = np.random.default_rng(2)
-    return {"bell": rng.normal(size=400), "two": np.array([1.0, 2.0]), "outlier": np.r_[np.full(900, 3.0), rng.random(99), 1e4]}
+    return {
+        "bell": rng.normal(size=400),
+        "two": np.array([1.0, 2.0]),
+        "outlier": np.r_[np.full(900, 3.0), rng.random(99), 1e4],
+    }
 
 
 def curves_of(frame, samples, **options) -> dict:

@@ -32,11 +32,15 @@ def panel(frame) -> Panel:
 def test_ties_go_to_the_earlier_indicator_and_one_may_be_in_two_themes(frame):
     rows = [(1, "Account Machines (all)", 5.0), (0, "Z Account", 5.0), (2, "No account", 9.0), (3, "Machines all", 9.0)]
     ranked = rank_by_median(frame(rows, "ordinal int, indicator string, median_value double"), THEMES)
-    assert_rows(ranked.select("theme_no", "ordinal", "median_rank", "n_members"), [(1, 0, 1, 2), (1, 1, 2, 2), (2, 1, 1, 1)])
+    assert_rows(
+        ranked.select("theme_no", "ordinal", "median_rank", "n_members"), [(1, 0, 1, 2), (1, 1, 2, 2), (2, 1, 1, 1)]
+    )
 
 
 def test_a_theme_may_have_a_pattern_of_its_own(frame):
-    statistics = frame([(0, "Account", 1.0), (1, "No account", 2.0)], "ordinal int, indicator string, median_value double")
+    statistics = frame(
+        [(0, "Account", 1.0), (1, "No account", 2.0)], "ordinal int, indicator string, median_value double"
+    )
     winners = top_indicator_per_theme(statistics, [Theme("Any", "any", pattern="[Aa]ccount$")])
     assert_rows(winners.select("theme", "indicator"), [("Any", "No account")])
 
@@ -62,7 +66,9 @@ def test_charts_log_a_level_a_second_time_unless_told_not_to(frame):
 
 
 def test_imputing_keeps_the_mean_and_shares_are_not_logged(frame):
-    table = frame([(1.0, 1.0, None), (100.0, 3.0, NAN), (NAN, None, None)], "level double, `share. (%)` double, empty double")
+    table = frame(
+        [(1.0, 1.0, None), (100.0, 3.0, NAN), (NAN, None, None)], "level double, `share. (%)` double, empty double"
+    )
     filled = features.impute_mean(table, table.columns)
     expected = [(0.0, 1.0, None), (math.log(100), 3.0, None), (math.log(50.5), 2.0, None)]
     assert_rows(features.log_levels(filled, table.columns), expected)

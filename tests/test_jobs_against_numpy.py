@@ -39,7 +39,9 @@ def allowed_range(values: pd.Series, share: float) -> tuple[float, float]:
 
 def leading_components(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     _, singular, vectors = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)
-    return np.array([vector * np.sign(vector[abs(vector).argmax()]) for vector in vectors[:2]]), singular**2 / (len(x) - 1)
+    return np.array(
+        [vector * np.sign(vector[abs(vector).argmax()]) for vector in vectors[:2]]
+    ), singular**2 / (len(x) - 1)
 
 
 def test_pca_by_income_group(spark, folder):
@@ -80,7 +82,9 @@ def test_gradient_descent_regression(spark, folder):
 def test_bootstrap_calibration_band(spark, folder):
     bands = reports.bootstrap_calibration_band(spark, folder).toPandas()
     line = ["model", "grid_no", "x", "fitted"]
-    assert_rows(bands[line].values.tolist(), stated(reports_sql.HOLDOUT_CALIBRATION, folder)[line].values.tolist(), 1e-7)
+    assert_rows(
+        bands[line].values.tolist(), stated(reports_sql.HOLDOUT_CALIBRATION, folder)[line].values.tolist(), 1e-7
+    )
     for model, rows in stated(reports_sql.HOLDOUT_PREDICTIONS, folder).sort_values("country_name").groupby("model"):
         band = bands[bands.model == model]
         low, high = ideal_band(rows.actual.to_numpy(), rows.prediction.to_numpy(), band.x.to_numpy())

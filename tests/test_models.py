@@ -72,7 +72,9 @@ def test_an_exact_plane_is_recovered(table):
 
 def test_ridge_and_polynomial_fits_match_numpy(table):
     rows = table()
-    ridge, cubic = linear.ridge_regression(rows, FEATURES, "y", 0.7), linear.polynomial_regression(rows, FEATURES, "y", 3)
+    ridge, cubic = linear.ridge_regression(
+        rows, FEATURES, "y", 0.7
+    ), linear.polynomial_regression(rows, FEATURES, "y", 3)
     np.testing.assert_allclose(predictions(ridge, rows), numpy_predictions(X, Y, X, LeastSquares(alpha=0.7)))
     np.testing.assert_allclose(predictions(cubic, rows), numpy_predictions(X, Y, X, LeastSquares(degree=3)))
 
@@ -125,7 +127,9 @@ def test_cross_validation_refits_every_model_on_the_other_folds(table):
             held_out = FOLDS == fold
             mse = np.mean((numpy_predictions(X[~held_out], Y[~held_out], X[held_out], model) - Y[held_out]) ** 2)
             expected.append((name, fold, 30, -mse, 1 - mse / Y[held_out].var()))
-    assert_rows(evaluation.cross_validate(table(), models | {"estimator": LinearRegression()}, FEATURES, "y", 3), expected)
+    assert_rows(
+        evaluation.cross_validate(table(), models | {"estimator": LinearRegression()}, FEATURES, "y", 3), expected
+    )
     assert_rows(evaluation.cross_validate(table(), models, FEATURES, "y", 5), [])
 
 
@@ -172,7 +176,9 @@ def test_the_descent_stops_when_the_minimum_is_zero(table, label):
 
 def test_component_scores_are_centred_and_signed(frame):
     scores = pca_project(frame([(1.0, -1.0), (2.0, -2.0), (3.0, -3.0)], "a double, b double"), ["a", "b"])
-    assert_rows(scores.select("a", "pca1", "pca2"), [(1.0, -math.sqrt(2), 0.0), (2.0, 0.0, 0.0), (3.0, math.sqrt(2), 0.0)])
+    assert_rows(
+        scores.select("a", "pca1", "pca2"), [(1.0, -math.sqrt(2), 0.0), (2.0, 0.0, 0.0), (3.0, math.sqrt(2), 0.0)]
+    )
 
 
 def test_components_of_equal_or_no_rows_explain_nothing(frame):

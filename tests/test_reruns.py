@@ -63,6 +63,22 @@ def test_the_stored_panels_have_a_column_per_indicator(spark, made_up_dir):
     assert clean == ["country_name", *with_values, *supply[2:], "GDP per Capita"]
 
 
+def test_panels_from_elsewhere_take_the_place_of_the_landed_figures(spark, made_up_dir, tmp_path):
+    survey, supply, output = tmp_path / "survey.csv", tmp_path / "supply.csv", tmp_path / "study"
+    survey.write_text(
+        'country,date,"Club, a (%)","club, a (%)",Empty\nNA,2017,1.5,2,\nNA,2014,3,4,5\nLand 2,2017,6,,\n'
+    )
+    supply.write_bytes(b",Country,Year,Machines\r\n0,NA,2017,7\r\n1,C18,2017,n/a\r\n")
+    cli.main(["load", str(made_up_dir), str(output), "--survey-csv", str(survey), "--supply-csv", str(supply)])
+    loader = Loader(LandedTables(spark, made_up_dir), output)
+    assert_rows(
+        loader.cross_section().cells().where("source != 'gdp'"),
+        [("NA", "survey", "Club, a (%)", 1.5), ("NA", "survey", "club, a (%)", 2.0), ("NA", "supply", "Machines", 7.0)],
+    )
+    with pytest.raises(ValueError, match="already has a cross-section"):
+        loader.adopt("survey", survey)
+
+
 def test_the_default_folder_changes_with_the_landed_files(spark, made_up_dir, tmp_path):
     tables = LandedTables(spark, shutil.copytree(made_up_dir, tmp_path / "landed"))
     before = Loader(tables).folder
@@ -88,7 +104,9 @@ def test_a_second_full_run_stores_the_same_tables(spark, made_up_dir, tmp_path,
             assert_matches_sql(study.output(name).read(), statements[name.upper()], made_up_dir)
 
     maps = study.output("maps")
-    assert {path.name for path in Path(maps.location()).glob("map_name=*")} == {f"map_name={n}" for n in study.method.maps}
+    assert {
+        path.name for path in Path(maps.location()).glob("map_name=*")
+    } == {f"map_name={n}" for n in study.method.maps}
     shown = "SELECT shape_id, geometry_wkb FROM country_shapes WHERE continent IS DISTINCT FROM 'Antarctica'"
     assert_matches_sql(maps.read().select("shape_id", "geometry_wkb").distinct(), shown, made_up_dir)
 
@@ -128,13 +146,17 @@ def test_a_refresh_reaches_the_study_and_a_repeat_changes_nothing(spark, made_up
 def test_merging_the_same_records_again_changes_nothing(spark, made_up_dir, tmp_path):
     upkeep.observation_upsert(spark, made_up_dir, tmp_path)
     stored = upkeep.cell_table(spark, tmp_path).current()
-    assert_matches_sql(upkeep.observation_upsert(spark, made_up_dir, tmp_path), upkeep_sql.OBSERVATION_UPSERT, made_up_dir)
+    assert_matches_sql(
+        upkeep.observation_upsert(spark, made_up_dir, tmp_path), upkeep_sql.OBSERVATION_UPSERT, made_up_dir
+    )
     assert upkeep.cell_table(spark, tmp_path).current() == stored
 
 
 def test_the_fact_table_has_a_folder_per_year_and_a_rerun_replaces_it(spark, made_up_dir, tmp_path):
     cli.main(["facts", str(made_up_dir), str(tmp_path)])
-    assert_matches_sql(upkeep.unified_fact_table(spark, made_up_dir, tmp_path), upkeep_sql.UNIFIED_FACT_TABLE, made_up_dir)
+    assert_matches_sql(
+        upkeep.unified_fact_table(spark, made_up_dir, tmp_path), upkeep_sql.UNIFIED_FACT_TABLE, made_up_dir
+    )
     years = Path(StoredTable(spark, tmp_path / "facts").location()).glob("year=*")
     assert {path.name for path in years} == {f"year={year}" for year in (2011, 2014, 2016, 2017, 2018)}
 
@@ -142,7 +164,10 @@ def test_the_fact_table_has_a_folder_per_year_and_a_rerun_replaces_it(spark, mad
 def test_unusable_responses_are_set_aside_with_their_bodies(spark, made_up_dir, tmp_path):
     verdicts = audits.response_validation(spark, made_up_dir, tmp_path)
     quarantine = StoredTable(spark, tmp_path / "quarantine").read()
-    assert_rows(quarantine.select("table_name", "payload_id", "status"), verdicts.where("status != 'ok'").drop("n_records").collect())
+    assert_rows(
+        quarantine.select("table_name", "payload_id", "status"),
+        verdicts.where("status != 'ok'").drop("n_records").collect(),
+    )
     landed = LandedTables(spark, made_up_dir).read("sdmx_data")
     assert quarantine.where("table_name = 'sdmx_data'").select(landed.columns).exceptAll(landed).isEmpty()
 

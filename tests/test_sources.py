@@ -12,7 +12,9 @@ from tests.support import assert_rows
 @pytest.fixture
 def responses(frame):
     def build(*bodies, request="listing"):
-        return frame([(n, request, body) for n, body in enumerate(bodies)], "payload_id bigint, request string, body string")
+        return frame(
+            [(n, request, body) for n, body in enumerate(bodies)], "payload_id bigint, request string, body string"
+        )
 
     return build
 
@@ -20,8 +22,12 @@ def responses(frame):
 def test_only_whole_strict_json_is_usable(responses):
     good = page([{"id": "1"}, None, 3])
     statuses = {None: ("missing", 0), good: ("ok", 3), f" {good}\n": ("ok", 3)}
-    statuses |= dict.fromkeys(["", " ", "<html>", good[:-1], good + "]", good + ",1", "[{}, [{'a': 1}]]", "[{}, [NaN]]"], ("malformed", 0))
-    statuses |= dict.fromkeys(["null", "7", "{}", '[{"message": "x"}]', page(None), page([]), '[{}, "[1]"]', '[{}, {"a": 1}]'], ("empty", 0))
+    statuses |= dict.fromkeys(
+        ["", " ", "<html>", good[:-1], good + "]", good + ",1", "[{}, [{'a': 1}]]", "[{}, [NaN]]"], ("malformed", 0)
+    )
+    statuses |= dict.fromkeys(
+        ["null", "7", "{}", '[{"message": "x"}]', page(None), page([]), '[{}, "[1]"]', '[{}, {"a": 1}]'], ("empty", 0)
+    )
     judged = classify_responses(responses(*statuses), paged.PAGE_RECORDS)
     assert_rows(judged.select("body", "status", "n_records"), [(body, *verdict) for body, verdict in statuses.items()])
 
@@ -32,7 +38,9 @@ def test_record_fields_are_case_sensitive_and_unescaped(responses):
 
 
 def test_the_last_dataset_of_a_name_wins_and_only_the_catalog_is_lowered(responses):
-    listed = responses(page([{"id": "1", "name": "Survey"}]), page([{"id": "2", "name": "SURVEY"}, {"id": "3", "name": "survey "}]))
+    listed = responses(
+        page([{"id": "1", "name": "Survey"}]), page([{"id": "2", "name": "SURVEY"}, {"id": "3", "name": "survey "}])
+    )
     assert_rows(paged.wb_source_lookup(listed, ["survey", "Survey"]), [("survey", "2"), ("Survey", "")])
 
 
@@ -62,7 +70,9 @@ def test_codes_keep_their_first_place_and_take_their_last_description(responses)
 
 def test_lone_series_and_observations_count_unless_told_otherwise(responses):
     listed = series("NA", "X", {"2016": None, "2017": "1.5", "2018": "n/a"})
-    landed = responses(data_set({"@FREQ": "A"}, listed), data_set(series("NA", "X", {"2017": 2})), '{"CompactData": {}}')
+    landed = responses(
+        data_set({"@FREQ": "A"}, listed), data_set(series("NA", "X", {"2017": 2})), '{"CompactData": {}}'
+    )
     from_lists = [(0, 1, 1, "A", "NA", "X", "2017", 1.5), (0, 1, 2, "A", "NA", "X", "2018", None)]
     assert_rows(sdmx.sdmx_observations(landed), [*from_lists, (1, 0, 0, "A", "NA", "X", "2017", 2.0)])
     assert_rows(sdmx.sdmx_observations(landed, keep_singletons=False), from_lists)
@@ -70,7 +80,12 @@ def test_lone_series_and_observations_count_unless_told_otherwise(responses):
 
 def test_a_slice_takes_its_sets_as_lists_conditions_or_tables(responses, frame):
     periods = {"2016": 1, "2017": 2, "2018": 3, "2017-Q1": 4}
-    body = data_set(series("NA", "X", periods), series("NA", "Y", periods), series("ZZ", "X", periods), series("NA", "X", {"2017-Q2": 5}, "Q"))
+    body = data_set(
+        series("NA", "X", periods),
+        series("NA", "Y", periods),
+        series("ZZ", "X", periods),
+        series("NA", "X", {"2017-Q2": 5}, "Q"),
+    )
     observations = sdmx.sdmx_observations(responses(body))
     for areas in (["NA"], F.col("area") < "Z", frame([("NA",), ("NA",)], "area string")):
         sliced = sdmx.sdmx_slice(observations, areas=areas, codes=["X"], years=(2017, 2018))
@@ -79,13 +94,25 @@ def test_a_slice_takes_its_sets_as_lists_conditions_or_tables(responses, frame):
 
 
 def test_csv_lines_are_read_by_their_own_header(frame):
-    body = ',c,y,"a, ""b""",n\r\n0,NA,2004,1.5,7\r\n\r\n1,"x, y",2004.0,..,\r\n2,short\r\n3,z,2005,1,"open\r\n4,,2006,"",-8'
+    body = ',c,y,"a, ""b""",n\r\n0,NA,2004,1.5,7\r\n\r\n1,"x, y",2004.0,..,\r\n'
+    body += '2,short\r\n3,z,2005,1,"open\r\n4,,2006,"",-8'
     files = frame([(1, body), (2, None)], "file_id bigint, body string")
     assert_rows(
         csv_exports.panel_cells(files).drop("file_id"),
-        [(2, 4, "NA", 2004, 'a, "b"', 1.5), (2, 5, "NA", 2004, "n", 7.0), (4, 4, "x, y", None, 'a, "b"', None), (7, 5, None, 2006, "n", -8.0)],
+        [
+            (2, 4, "NA", 2004, 'a, "b"', 1.5),
+            (2, 5, "NA", 2004, "n", 7.0),
+            (4, 4, "x, y", None, 'a, "b"', None),
+            (7, 5, None, 2006, "n", -8.0),
+        ],
     )
     assert_rows(
         csv_exports.column_types(files).drop("file_id"),
-        [(1, "", 3, 0, "integer"), (2, "c", 2, 1, "string"), (3, "y", 3, 0, "double"), (4, 'a, "b"', 2, 1, "string"), (5, "n", 2, 1, "integer")],
+        [
+            (1, "", 3, 0, "integer"),
+            (2, "c", 2, 1, "string"),
+            (3, "y", 3, 0, "double"),
+            (4, 'a, "b"', 2, 1, "string"),
+            (5, "n", 2, 1, "integer"),
+        ],
     )

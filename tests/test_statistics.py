@@ -80,12 +80,16 @@ def test_rows_are_numbered_across_ranges_that_cut_through_a_hot_key(spark, frame
 def test_each_group_is_numbered_from_one(spark, frame, any_scale):
     rows = [(key, n) for key, size in (("hot", 90), ("cold", 2), (None, 8)) for n in range(size)]
     with settings(spark, MANY_RANGES):
-        assert_rows(number_within_groups(frame(rows, "key string, n int"), ["key"], ["n"]), [(k, n, n + 1) for k, n in rows])
+        assert_rows(
+            number_within_groups(frame(rows, "key string, n int"), ["key"], ["n"]), [(k, n, n + 1) for k, n in rows]
+        )
 
 
 @pytest.mark.parametrize(("n_rows", "n_tiles"), [(12, 5), (10, 5), (3, 5), (1, 1), (101, 25)])
 def test_tiles_are_balanced_with_the_larger_first(spark, n_rows, n_tiles):
-    expected = [(int(n), number) for number, part in enumerate(np.array_split(range(1, n_rows + 1), n_tiles)) for n in part]
+    expected = [
+        (int(n), number) for number, part in enumerate(np.array_split(range(1, n_rows + 1), n_tiles)) for n in part
+    ]
     assert_rows(spark.range(1, n_rows + 1).select("id", tile("id", n_rows, n_tiles)), expected)
 
 

@@ -16,7 +16,26 @@ from panelmill.storage.versions import Versions
 from tests.support import INF, NAN, assert_rows
 
 # Made-up text from the characters that CSV readers and writers tend to trip over.
-AWKWARD = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "\0", "\x85", " ", "﻿", "é", "\U0001d538", "NA", "null"]
+AWKWARD = [
+    ",",
+    '"',
+    "\n",
+    "\r",
+    "\r\n",
+    " ",
+    "\t",
+    "\\",
+    "#",
+    "'",
+    "\0",
+    "\x85",
+    " ",
+    "﻿",
+    "é",
+    "\U0001d538",
+    "NA",
+    "null",
+]
 
 
 def awkward_texts() -> list[str]:

@@ -45,11 +45,21 @@ def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(spark, made_u
 
 
 def test_a_late_response_adds_cells_but_overwrites_nothing(spark, tmp_path):
-    land(tmp_path, "sdmx_data", [(9, EARLY, "r", data_set(series("NA", "X", {"2017": 1}), series("NA", "X", {"2017": 2})))])
-    query = sdmx_ingest.start_sdmx_ingest(LandedTables(spark, tmp_path).stream("sdmx_data"), tmp_path / "out", "1 second")
+    land(
+        tmp_path,
+        "sdmx_data",
+        [(9, EARLY, "r", data_set(series("NA", "X", {"2017": 1}), series("NA", "X", {"2017": 2})))],
+    )
+    query = sdmx_ingest.start_sdmx_ingest(
+        LandedTables(spark, tmp_path).stream("sdmx_data"), tmp_path / "out", "1 second"
+    )
     try:
         query.processAllAvailable()
-        land(tmp_path, "sdmx_data", [(3, LATE, "r", data_set(series("NA", "X", {"2016": 7, "2017": 8}))), (4, LATE, "r", "{")])
+        land(
+            tmp_path,
+            "sdmx_data",
+            [(3, LATE, "r", data_set(series("NA", "X", {"2016": 7, "2017": 8}))), (4, LATE, "r", "{")],
+        )
         query.processAllAvailable()
     finally:
         query.stop()
@@ -58,7 +68,9 @@ def test_a_late_response_adds_cells_but_overwrites_nothing(spark, tmp_path):
 
 
 def test_means_follow_revisions_and_a_withdrawal_is_not_undone_by_an_older_record(spark, tmp_path):
-    countries = [{"name": name, "capitalCity": "X", "incomeLevel": {"value": group}} for name, group in ("aL", "bL", "cH")]
+    countries = [
+        {"name": name, "capitalCity": "X", "incomeLevel": {"value": group}} for name, group in ("aL", "bL", "cH")
+    ]
     land(tmp_path, "wb_countries", [(1, EARLY, "r", page(countries))])
 
     def means_after(*records):
@@ -74,7 +86,9 @@ def test_means_follow_revisions_and_a_withdrawal_is_not_undone_by_an_older_recor
 def test_days_are_counted_in_utc(spark, tmp_path):
     land(tmp_path, "wb_observations", [record(1, "i", "a", "2017", 1.0, LATE)] * 2)
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert_rows(daily_stats.stream_daily_indicator_stats(spark, tmp_path), [(date(2020, 2, 20), "i", 1, 0, 1.0, 1.0)])
+        assert_rows(
+            daily_stats.stream_daily_indicator_stats(spark, tmp_path), [(date(2020, 2, 20), "i", 1, 0, 1.0, 1.0)]
+        )
 
 
 def test_scoring_resumes_with_the_stored_model_and_scores_each_row_once(spark, made_up_dir, tmp_path):

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from panelmill.functions.numbers import parse_decimal, parse_year
-from panelmill.functions.text import lower_case
 from panelmill.operators import columns, filters, joins
 from panelmill.operators.changes import apply_changes, changed_cells
 from panelmill.operators.latest import latest_per_key
-from panelmill.operators.lookup import ROWS_PER_TASK_SETTING, Lookup, broadcast_limit, salted_join
+from panelmill.operators.lookup import Lookup, broadcast_limit, salted_join
 from panelmill.operators.panel import Indicator, Panel, indicator_columns
 from panelmill.operators.reshape import pivot_sum, unpivot_values
 from panelmill.runtime.frames import collect_at_most
@@ -29,11 +28,6 @@ def test_only_four_ascii_digits_are_a_year(frame):
     assert_rows(frame([(text,) for text in years], "text string").select("text", parse_year("text")), years.items())
 
 
-def test_lower_case_covers_all_of_unicode(frame):
-    texts = frame([("AbZ 1",), ("ÉTÉ",), (None,)], "text string")
-    assert_rows(texts.select(lower_case("text")), [("abz 1",), ("été",), (None,)])
-
-
 def test_columns_are_kept_dropped_and_renamed_by_name_or_position(frame):
     table = frame([(1, 2, 3)], "A int, `b.c` int, `d``e` int")
     assert columns.project_columns(table, keep=[-1, "b.c"]).first() == (3, 2)
@@ -43,7 +37,10 @@ def test_columns_are_kept_dropped_and_renamed_by_name_or_position(frame):
 
 
 def test_a_struct_is_flattened_in_place(frame):
-    table = frame([("x", {"id": "B1", "#text": "Low"}, 1), ("y", None, 2)], "id string, band struct<id:string, `#text`:string>, n int")
+    table = frame(
+        [("x", {"id": "B1", "#text": "Low"}, 1), ("y", None, 2)],
+        "id string, band struct<id:string, `#text`:string>, n int",
+    )
     flat = columns.flatten_struct(table, "band", prefix="band_")
     assert flat.columns == ["id", "band_id", "band_#text", "n"]
     assert_rows(flat, [("x", "B1", "Low", 1), ("y", None, None, 2)])
@@ -56,7 +53,9 @@ def test_selection_by_pattern_is_case_sensitive(frame):
 
 
 def test_row_filters_treat_null_and_blank_text_as_documented(frame):
-    table = frame([("X",), ("",), (None,), (" ",), ("Automated Teller Machines",), ("2017",), ("2017Q1",)], "text string")
+    table = frame(
+        [("X",), ("",), (None,), (" ",), ("Automated Teller Machines",), ("2017",), ("2017Q1",)], "text string"
+    )
     assert filters.filter_non_empty(table, "text").count() == 5
     assert filters.filter_not_null(table, "text").count() == 6
     assert {row.text for row in table.exceptAll(filters.filter_not_equal(table, "text", "X")).collect()} == {"X"}
@@ -96,7 +95,9 @@ def test_clashing_column_names_are_refused(frame):
 
 
 def test_batches_are_appended_by_name_with_repeats(frame):
-    assert_rows(joins.append_batches([frame([(1, 2)], "a int, b int"), frame([(2, 1)], "b int, a int")]), [(1, 2), (1, 2)])
+    assert_rows(
+        joins.append_batches([frame([(1, 2)], "a int, b int"), frame([(2, 1)], "b int, a int")]), [(1, 2), (1, 2)]
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -110,8 +111,8 @@ def test_a_salted_join_equals_the_plain_join(spark, frame, how):
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_salted_join_splits_even_identical_rows_of_a_hot_key(spark, hot_key):
     facts = spark.range(9000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
-    as_on_a_cluster = {ROWS_PER_TASK_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, AS_IF_HUGE | as_on_a_cluster):
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, shuffled):
         joined = salted_join(facts, spark.range(9000).toDF("key"), ["key"], "left")
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 9000
@@ -134,7 +135,14 @@ def test_the_latest_row_wins_even_without_a_value(frame):
 
 
 def test_a_pivot_adds_repeats_as_numbers_and_sorts_its_columns(frame):
-    rows = [("a", "y.2", "1"), ("a", "y.2", "2"), ("b", "x", "5"), ("a", None, "7"), (None, "x", "7"), ("c", "x", "n/a")]
+    rows = [
+        ("a", "y.2", "1"),
+        ("a", "y.2", "2"),
+        ("b", "x", "5"),
+        ("a", None, "7"),
+        (None, "x", "7"),
+        ("c", "x", "n/a"),
+    ]
     wide = pivot_sum(frame(rows, "area string, title string, value string"), ["area"], "title", "value")
     assert wide.columns == ["area", "x", "y.2"]
     assert_rows(wide, [("a", None, 3.0), ("b", 5.0, None)])
@@ -155,9 +163,14 @@ def test_too_many_columns_are_an_error_and_not_a_shorter_result(spark):
 
 def test_changes_follow_indicators_across_different_column_layouts(frame):
     schema = "name string, s_0 double, s_1 double"
-    old = Panel(frame([("same", 1.0, None), ("gone", 2.0, None), ("edited", 3.0, 4.0)], schema), indicator_columns("s", ["a", "b"]))
+    old = Panel(
+        frame([("same", 1.0, None), ("gone", 2.0, None), ("edited", 3.0, 4.0)], schema),
+        indicator_columns("s", ["a", "b"]),
+    )
     new = Panel(
-        frame([("same", None, 1.0 + 1e-12), ("edited", 5.0, 3.5), ("new", None, 6.0)], schema), indicator_columns("s", ["c", "a"])
+        frame(
+            [("same", None, 1.0 + 1e-12), ("edited", 5.0, 3.5), ("new", None, 6.0)], schema
+        ), indicator_columns("s", ["c", "a"])
     )
     changes = changed_cells(old, new)
     assert_rows(
