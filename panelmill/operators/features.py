@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import column, literal, quoted
 from panelmill.functions.numbers import finite, finite_log
+from panelmill.operators.columns import with_costly_column
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import SHARE_SIGN, Indicator, Panel
@@ -114,14 +115,14 @@ def feature_matrix_by_group(
     )
     rows = Lookup(recipes.where(f"size(_recipe) = {len(themes)}")).join(panel.frame, by)
 
-    cells = f"array({', '.join(map(quoted, panel.indicators))})"
-    ids = list(map(quoted, panel.id_columns))
-    rows = rows.withColumns({"_cells": F.expr(cells), LABEL: finite_log(panel.value_of(label))})
-    features = []
-    for number, theme in enumerate(themes):
-        filled = f"coalesce(_cells[_recipe[{number}].place], _recipe[{number}].mean_value)"
-        features.append(f"if(_recipe[{number}].is_share, {filled}, ln({filled})) AS {quoted(theme.feature)}")
-    return rows.selectExpr(*ids, *features, LABEL)
+    rows = with_costly_column(rows, "_cells", F.expr(f"array({', '.join(map(quoted, panel.indicators))})"))
+    filled = "coalesce(_cells[winner.place], winner.mean_value)"
+    prepared = F.expr(f"transform(_recipe, winner -> if(winner.is_share, {filled}, ln({filled})))")
+    return with_costly_column(rows, "_features", prepared).select(
+        *map(column, panel.id_columns),
+        *[F.col("_features")[place].alias(theme.feature) for place, theme in enumerate(themes)],
+        finite_log(panel.value_of(label)).alias(LABEL),
+    )
 
 
 def exploration_features(features: DataFrame, themes: Sequence[Theme], relog: bool = True) -> DataFrame:

@@ -11,20 +11,22 @@ from panelmill.functions.expressions import column, quoted
 from panelmill.functions.text import matches_any
 from panelmill.operators.columns import project_columns, with_costly_column
 
+_INFINITY = "double('inf')"
 
-def _is_present_sql(df: DataFrame, name: str) -> str:
-    if isinstance(df.schema[name].dataType, DoubleType | FloatType):
-        return f"({quoted(name)} IS NOT NULL AND abs({quoted(name)}) < double('inf'))"
-    return f"({quoted(name)} IS NOT NULL)"
+
+def _is_float(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, DoubleType | FloatType)
+
+
+def _cells_sql(df: DataFrame, names: Sequence[str]) -> str:
+    """An array with a finite number for each present cell. A loop over it stays small however wide the table."""
+    cells = [quoted(name) if _is_float(df, name) else f"nvl2({quoted(name)}, 0D, NULL)" for name in names]
+    return f"cast(array({', '.join(cells)}) AS array<double>)"
 
 
 def count_present(df: DataFrame, names: Sequence[str]) -> Column:
     """How many of a row's named cells are neither null, NaN nor infinite. Empty text is present."""
-    counts = [f"int({_is_present_sql(df, name)})" for name in names] or ["0"]
-    # Adding in pairs keeps the expression shallow enough for panels with thousands of columns.
-    while len(counts) > 1:
-        counts = [f"({' + '.join(counts[start : start + 2])})" for start in range(0, len(counts), 2)]
-    return F.expr(counts[0])
+    return F.expr(f"size(filter({_cells_sql(df, names)}, cell -> abs(cell) < {_INFINITY}))")
 
 
 def filter_non_empty(df: DataFrame, name: str) -> DataFrame:
@@ -34,7 +36,9 @@ def filter_non_empty(df: DataFrame, name: str) -> DataFrame:
 
 def filter_not_null(df: DataFrame, *names: str) -> DataFrame:
     """Keep rows in which all named cells are present."""
-    return df.where(" AND ".join(_is_present_sql(df, name) for name in names) or "true")
+    conditions = [f"{quoted(name)} IS NOT NULL" for name in names]
+    conditions += [f"abs({quoted(name)}) < {_INFINITY}" for name in names if _is_float(df, name)]
+    return df.where(" AND ".join(conditions) or "true")
 
 
 def filter_not_equal(df: DataFrame, name: str, value: Any) -> DataFrame:
@@ -63,8 +67,9 @@ def drop_sparse_rows(df: DataFrame, min_present: int, among: Sequence[str] | Non
 
 def count_present_by_column(df: DataFrame, names: Sequence[str]) -> dict[str, int]:
     """The number of present cells of each named column, from one pass over the frame."""
-    counts = ", ".join(f"count_if({_is_present_sql(df, name)})" for name in names)
-    return dict(zip(names, df.agg(F.expr(f"array({counts})")).first()[0], strict=True))
+    cells = df.selectExpr(f"posexplode({_cells_sql(df, names)}) AS (place, cell)")
+    counts = dict(cells.where(f"abs(cell) < {_INFINITY}").groupBy("place").count().collect())
+    return {name: counts.get(place, 0) for place, name in enumerate(names)}
 
 
 def drop_empty_columns(df: DataFrame, min_present: int = 1, among: Sequence[str] | None = None) -> DataFrame:

@@ -17,9 +17,9 @@ DEFAULT_ROWS_PER_TASK = 200_000
 
 # A key outside the most frequent ten thousand holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4096
 
 _MIN_HOT_ROWS = 100
+_PIECES_PER_TASK = 16
 _BYTES_PER_FIELD = 16
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -99,13 +99,12 @@ def salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
     spark = facts.sparkSession
     draw = F.xxhash64(F.monotonically_increasing_id())
     drawn, measures = pin_and_measure(facts.withColumn("_draw", draw), n_rows=F.count("*"))
-    # A key is frequent if it would fill a quarter of an average task, or is too much for any task.
-    limit = min(max(measures["n_rows"] // (4 * shuffle_width(spark)), _MIN_HOT_ROWS), rows_per_task(spark))
+    # Pieces go to tasks by hash, so they must be much smaller than an average task for the tasks to even out.
+    piece = measures["n_rows"] // (_PIECES_PER_TASK * shuffle_width(spark))
+    limit = min(max(piece, _MIN_HOT_ROWS), rows_per_task(spark))
     frequent = drawn.groupBy(*map(column, on)).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
     hot_keys = frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    salts = F.broadcast(
-        pin(hot_keys.selectExpr(*map(quoted, on), f"least(ceil(_rows / {limit}), {MAX_SALTS}) AS _salts"))
-    )
+    salts = F.broadcast(pin(hot_keys.selectExpr(*map(quoted, on), f"ceil(_rows / {limit}) AS _salts")))
     # Null keys match nothing, so such rows may go anywhere.
     has_null_key = " OR ".join(f"{quoted(key)} IS NULL" for key in on)
     salted_facts = drawn.join(salts, on, "left").selectExpr(

@@ -62,8 +62,7 @@ def pruned_panel(archive: DataFrame, year: int, min_present: int = 3) -> DataFra
 def panel_prune(spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = LAST_YEAR) -> DataFrame:
     """Store the `pruned_panel` as ``pruned``, and report each kept row's cells and the kept columns."""
     table = StoredTable(spark, f"{output_dir or new_folder(spark, 'prune')}/pruned")
-    table.write(pruned_panel(read_archive(spark, input_dir), year))
-    pruned = table.read()
+    pruned = table.write(pruned_panel(read_archive(spark, input_dir), year))
     kept = pruned.columns[1:]
     return pruned.select(
         "row_id",

@@ -17,7 +17,7 @@ from panelmill.settings import Scope
 from panelmill.sources import paged
 from panelmill.sources.tables import LandedTables
 from panelmill.storage.csv_files import csv_panel
-from panelmill.storage.tables import StoredPanel
+from panelmill.storage.tables import PanelFiles, StoredPanel
 
 # Each stage, and the parts of the scope that its content depends on.
 _SUPPLY_SCOPE = ("supply_years", "supply_phrases", "indicator_list", "area_list")
@@ -51,21 +51,25 @@ class Loader:
         self.actions = dict.fromkeys(STAGES, "skipped")
 
     def survey_panel(self) -> Panel:
-        return self._stored("survey", self.sources.survey_panel).read()
+        return self._stored("survey", self.sources.survey_panel).panel()
 
     def supply_panel(self) -> Panel:
-        return self._stored("supply", lambda: self.sources.supply_panel(self.sources.scope.supply_years)).read()
+        return self._stored("supply", lambda: self.sources.supply_panel(self.sources.scope.supply_years)).panel()
 
     def cross_section(self) -> Panel:
-        return self.load().read()
+        return self.load().panel()
 
-    def load(self) -> StoredPanel:
+    def load(self) -> PanelFiles:
         """Make sure that the cross-section is stored. If it is, the other two stages aren't needed."""
         return self._stored("clean", self._build_cross_section)
 
+    def find(self, name: str) -> PanelFiles | None:
+        """A stage's files, if it is completely stored for this scope."""
+        return self.stages[name].find(self.bases[name])
+
     def adopt(self, name: str, csv_path: str) -> None:
         """Take wide CSV files made elsewhere as the ``survey`` or ``supply`` stage, in place of the landed figures."""
-        if self.stages["clean"].is_complete(self.bases["clean"]):
+        if self.find("clean"):
             raise ValueError(f"{self.folder} already has a cross-section, which wouldn't use the adopted panel")
         panel = csv_panel(self.sources.tables.spark, csv_path, PANEL_ENTITIES[name], source=name)
         self.stages[name].write(panel, self.bases[name])
@@ -73,10 +77,10 @@ class Loader:
     def report(self) -> DataFrame:
         """The ``action`` taken about each ``stage`` that is stored, and its number of non-empty cells."""
         counts = []
-        for name, stage in self.stages.items():
-            if stage.is_complete(self.bases[name]):
+        for name in STAGES:
+            if files := self.find(name):
                 described = [F.lit(name).alias("stage"), F.lit(self.actions[name]).alias("action")]
-                counts.append(stage.read().values().select(*described, F.count("*").alias("n_cells")))
+                counts.append(files.panel().values().select(*described, F.count("*").alias("n_cells")))
         return append_batches(counts)
 
     def _build_cross_section(self) -> Panel:
@@ -86,14 +90,14 @@ class Loader:
         year = self.sources.scope.year
         return clean_panel(survey, supply, countries.hinted, self.sources.gdp(year), year)
 
-    def _stored(self, name: str, build: Callable[[], Panel]) -> StoredPanel:
-        stage = self.stages[name]
-        if not stage.is_complete(self.bases[name]):
-            stage.write(build(), self.bases[name])
+    def _stored(self, name: str, build: Callable[[], Panel]) -> PanelFiles:
+        files = self.find(name)
+        if files is None:
+            files = self.stages[name].write(build(), self.bases[name])
             self.actions[name] = "built"
         elif self.actions[name] == "skipped":
             self.actions[name] = "reused"
-        return stage
+        return files
 
 
 def _default_folder(tables: LandedTables) -> str:

@@ -83,15 +83,13 @@ class Study:
         return StoredTable(self.spark, f"{self.loader.folder}/outputs/{name}")
 
     def _store(self, name: str) -> int:
-        table = self.output(name)
-        table.write(getattr(self, name)())
-        return table.read().count()
+        return self.output(name).write(getattr(self, name)()).count()
 
     # The cross-section and the features
 
     @computed_once
     def _cross_section(self) -> PanelFiles:
-        return self.loader.load().files()
+        return self.loader.load()
 
     @computed_once
     def countries(self) -> Panel:
@@ -203,9 +201,8 @@ class Study:
             list(maps),
             logarithmic=[name for name, indicator in maps.items() if not indicator.is_share],
         )
-        stored = self.output("maps")
-        stored.write(coloured, partition_by=["map_name"])
-        return stored.read().select("shape_id", "map_name", "country_name", "value", "is_missing", "colour_position")
+        stored = self.output("maps").write(coloured, partition_by=["map_name"])
+        return stored.select("shape_id", "map_name", "country_name", "value", "is_missing", "colour_position")
 
     def theme_box_stats(self) -> DataFrame:
         """A box per theme and member."""

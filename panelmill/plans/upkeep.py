@@ -23,8 +23,7 @@ FIRST_CROSS_SECTION_CUTOFF = datetime(2020, 2, 15, tzinfo=UTC)
 def unified_fact_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store survey, supply side and GDP as one long table ``facts``, with a folder per year, and return it."""
     table = StoredTable(spark, f"{output_dir or new_folder(spark, 'facts')}/facts")
-    table.write(Sources(LandedTables(spark, input_dir)).facts(), partition_by=["year"])
-    return table.read()
+    return table.write(Sources(LandedTables(spark, input_dir)).facts(), partition_by=["year"])
 
 
 def cell_table(spark: SparkSession, folder: str) -> KeyedTable:

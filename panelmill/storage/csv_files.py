@@ -1,13 +1,11 @@
 """Folders of CSV files with headers, written and read so that text and numbers come back exactly."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, StructType
 
-from panelmill.functions.expressions import literal, quoted
-from panelmill.functions.numbers import parse_decimal, parse_year
+from panelmill.functions.numbers import finite, parse_decimal, parse_year
+from panelmill.operators.columns import columns_of_type
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.panel import Panel, indicator_columns
 
@@ -24,34 +22,24 @@ _READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 _CELLS_PER_FILE = 10_000_000
 
 
-def _without_non_finite(df: DataFrame) -> DataFrame:
-    """Works by position, since titles may repeat."""
-    cells = [
-        f"if(abs(c{place}) < double('inf'), c{place}, NULL)"
-        if isinstance(field.dataType, DoubleType | FloatType)
-        else f"c{place}"
-        for place, field in enumerate(df.schema)
-    ]
-    return df.toDF(*[f"c{place}" for place in range(len(cells))]).selectExpr(*cells).toDF(*df.columns)
-
-
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header. NaN and infinities are left empty."""
+    """Write a new folder of CSV files, each with a header. Null is an empty field."""
     rows_per_file = max(1, _CELLS_PER_FILE // len(df.columns))
-    writer = _without_non_finite(df).write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer = df.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
     writer.csv(str(path), header=True, lineSep="\n")
 
 
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str | None = None
 ) -> DataFrame:
-    """Read CSV files with headers. Only an empty field is missing text, so the code ``NA`` survives.
+    """Read CSV files with headers. Empty fields and non-finite numbers are null; the code ``NA`` is text.
 
     With a schema, every file's header is checked against it. Without one, types are inferred from all rows
     in an extra pass. Line ends are detected per file unless `line_end` gives them; `csv_sink` writes ``\\n``.
     """
     reader = spark.read.options(**_READ_OPTIONS, header=True, enforceSchema=False)
-    return _without_non_finite(reader.csv(str(path), schema, inferSchema=schema is None, lineSep=line_end))
+    rows = reader.csv(str(path), schema, inferSchema=schema is None, lineSep=line_end)
+    return rows.withColumns({name: finite(name) for name in columns_of_type(rows, DoubleType)})
 
 
 def csv_panel(spark: SparkSession, path: str, entity: str, source: str) -> Panel:
@@ -72,15 +60,9 @@ def csv_panel(spark: SparkSession, path: str, entity: str, source: str) -> Panel
     return Panel(filter_not_null(rows, entity, "year"), indicators)
 
 
-def csv_scan_by_position(spark: SparkSession, path: str, schema: StructType, titles: Sequence[str]) -> DataFrame:
-    """Read what `csv_sink` wrote under `titles` that Spark can't tell apart, naming the columns by `schema`.
+def csv_scan_by_position(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what `csv_sink` wrote under titles that Spark can't tell apart, naming the columns by `schema`.
 
-    Spark checks headers only against column names, so here they are read as rows and recognised by their text.
+    Spark logs a warning that the header differs from the schema, which is as intended here.
     """
-    names = list(map(quoted, schema.names))
-    as_text = ", ".join(f"{name} string" for name in names)
-    text = spark.read.options(**_READ_OPTIONS).csv(str(path), as_text, lineSep="\n")
-    header = literal([title or None for title in titles], "array<string>")
-    is_header = F.col(names[0]).eqNullSafe(header[0]) & F.expr(f"array({', '.join(names)})").eqNullSafe(header)
-    casts = [f"cast({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema]
-    return text.where(~is_header).selectExpr(*casts).toDF(*schema.names)
+    return spark.read.options(**_READ_OPTIONS).csv(str(path), schema, header=True, lineSep="\n")

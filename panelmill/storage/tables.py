@@ -13,21 +13,31 @@ from panelmill.storage.versions import Versions
 
 
 class StoredTable(Versions):
-    """A Parquet table. A write replaces the whole table."""
+    """A Parquet table. A frame that was read from it keeps its version, whatever is written later."""
 
-    def write(self, df: DataFrame, basis: object = None, partition_by: Sequence[str] = ()) -> None:
+    def write(self, df: DataFrame, basis: object = None, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the whole table, and return the rows as read back."""
         name = self.new_data_name()
         df.write.parquet(self.data_path(name), partitionBy=list(partition_by) or None)
-        self.publish([name], basis, schema=df.schema.jsonValue())
+        return self._rows(self.publish([name], basis, schema=df.schema.jsonValue()))
+
+    def read(self) -> DataFrame:
+        return self._rows(self.required())
+
+    def find(self, basis: object = None) -> DataFrame | None:
+        """The rows, if they are complete and were made from this basis."""
+        note = self.current_for(basis)
+        return note and self._rows(note)
 
     def location(self) -> str:
         """The folder with the current files, for other tools to read."""
         return self.data_path(self.required()["data"][0])
 
-    def read(self) -> DataFrame:
-        note = self.required()
+    def _rows(self, note: dict) -> DataFrame:
         schema = StructType.fromJson(note["schema"])
-        return project_columns(self.spark.read.schema(schema).parquet(self.data_path(note["data"][0])), schema.names)
+        rows = self.spark.read.schema(schema).parquet(self.data_path(note["data"][0]))
+        # Spark moves the columns of partition folders to the end.
+        return rows if rows.columns == schema.names else project_columns(rows, schema.names)
 
 
 @dataclass(frozen=True)
@@ -40,40 +50,37 @@ class PanelFiles:
     indicators: dict[str, Indicator]
 
     def panel(self) -> Panel:
-        titles = [self.indicators[name].name if name in self.indicators else name for name in self.schema.names]
-        rows = csv_scan_by_position(self.spark, self.location, self.schema, titles)
+        rows = csv_scan_by_position(self.spark, self.location, self.schema)
         # CSV can't tell empty text from null, and ids are never null.
         text_ids = [field.name for field in self.schema if isinstance(field.dataType, StringType)]
         return Panel(rows.fillna("", text_ids), self.indicators)
 
 
 class StoredPanel(Versions):
-    """A wide panel as CSV files whose headers carry the indicators' own names. A write replaces the whole panel."""
+    """A wide panel as CSV files whose headers carry the indicators' own names."""
 
-    def write(self, panel: Panel, basis: object = None) -> None:
+    def write(self, panel: Panel, basis: object = None) -> PanelFiles:
+        """Replace the whole panel."""
         name = self.new_data_name()
         csv_sink(panel.titled(), self.data_path(name))
         indicators = {column: asdict(indicator) for column, indicator in panel.indicators.items()}
-        self.publish([name], basis, schema=panel.frame.schema.jsonValue(), indicators=indicators)
+        return self._files(self.publish([name], basis, schema=panel.frame.schema.jsonValue(), indicators=indicators))
 
     def files(self) -> PanelFiles:
-        note = self.required()
+        return self._files(self.required())
+
+    def find(self, basis: object = None) -> PanelFiles | None:
+        """The files, if they are complete and were made from this basis."""
+        note = self.current_for(basis)
+        return note and self._files(note)
+
+    def _files(self, note: dict) -> PanelFiles:
         indicators = {column: Indicator(**fields) for column, fields in note["indicators"].items()}
         return PanelFiles(self.spark, self.data_path(note["data"][0]), StructType.fromJson(note["schema"]), indicators)
 
-    def read(self) -> Panel:
-        return self.files().panel()
-
 
-def materialize(
-    spark: SparkSession,
-    path: str,
-    build: Callable[[], DataFrame],
-    basis: object = None,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
+def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], basis: object = None) -> DataFrame:
     """Read the table at `path`, first building and storing it unless it is complete for this `basis`."""
     table = StoredTable(spark, path)
-    if not table.is_complete(basis):
-        table.write(build(), basis, partition_by)
-    return table.read()
+    stored = table.find(basis)
+    return table.write(build(), basis) if stored is None else stored

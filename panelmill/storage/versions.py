@@ -52,10 +52,10 @@ class Versions:
             raise FileNotFoundError(f"No complete table is stored at {self.path}")
         return note
 
-    def is_complete(self, basis: object = None) -> bool:
-        """Whether a write has finished that was made from `basis`, a JSON value such as the settings."""
+    def current_for(self, basis: object) -> dict | None:
+        """The latest note, if its data was made from `basis`: any JSON value, such as the job's settings."""
         note = self.current()
-        return note is not None and note["basis"] == json.loads(json.dumps(basis))
+        return note if note and note["basis"] == json.loads(json.dumps(basis)) else None
 
     def data_path(self, name: str) -> str:
         return f"{self.path}/data/{name}"
@@ -64,11 +64,12 @@ class Versions:
     def new_data_name() -> str:
         return uuid.uuid4().hex
 
-    def publish(self, data: list[str], basis: object = None, **details: object) -> None:
-        """Make the named data folders the table's content."""
-        note = json.dumps({"data": data, "basis": basis, **details}, indent=1)
+    def publish(self, data: list[str], basis: object = None, **details: object) -> dict:
+        """Make the named data folders the table's content, and return the note that says so."""
+        note = {"data": data, "basis": basis, **details}
         with _publishing:
-            self._notes.create_text(f"{self.latest_number() + 1}.json", note)
+            self._notes.create_text(f"{self.latest_number() + 1}.json", json.dumps(note, indent=1))
+        return note
 
     def unused_data(self) -> list[str]:
         """Paths of superseded and half-written data, which may be removed while no job is running."""

@@ -16,7 +16,7 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+ExitOnOutOfMemoryError",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:+ExitOnOutOfMemoryError",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session("panelmill-tests", settings)

@@ -1,5 +1,7 @@
 """Every job with an exact result gives what its SQL statement gives."""
 
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+
 import pytest
 
 from panelmill.plans import (
@@ -51,6 +53,12 @@ NEED_THEME_WINNERS = {*vars(reports), "leak_free_cross_validation"} - {
     "theme_box_stats",
     "theme_strip_points",
 }
+CASES = [
+    (tables, name)
+    for tables in ("awkward", "sample", "empty")
+    for name in JOBS
+    if tables != "empty" or name not in NEED_THEME_WINNERS
+]
 
 
 def check(spark, name, folder):
@@ -59,26 +67,25 @@ def check(spark, name, folder):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def outcomes(request, spark, made_up_dir, data_dir, tmp_path_factory) -> dict[tuple, Future]:
+    """The selected cases, run side by side. On tables this small a job spends its time planning, on one core."""
+    folders = {"awkward": made_up_dir, "sample": data_dir / "sf0.001", "empty": tmp_path_factory.mktemp("empty")}
     for table in SCHEMAS:
-        land(folder, table, [])
-    return folder
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables(spark, made_up_dir, name):
-    check(spark, name, made_up_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir / "sf0.001")
+        land(folders["empty"], table, [])
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        wait(
+            [
+                pool.submit(reports.theme_feature_matrix, spark, folders[kind])
+                for kind in {c["tables"] for c in selected}
+            ]
+        )
+        return {(c["tables"], c["name"]): pool.submit(check, spark, c["name"], folders[c["tables"]]) for c in selected}
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_THEME_WINNERS])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job(outcomes, tables, name):
+    outcomes[tables, name].result()
 
 
 @pytest.mark.parametrize("name", ["sdmx_labelled_slice", "attach_geometry", "unified_fact_table", "theme_box_stats"])

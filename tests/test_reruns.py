@@ -68,7 +68,7 @@ def test_panels_from_elsewhere_take_the_place_of_the_landed_figures(spark, made_
     survey.write_text(
         'country,date,"Club, a (%)","club, a (%)",Empty\nNA,2017,1.5,2,\nNA,2014,3,4,5\nLand 2,2017,6,,\n'
     )
-    supply.write_bytes(b",Country,Year,Machines\r\n0,NA,2017,7\r\n1,C18,2017,n/a\r\n")
+    supply.write_bytes(b",Country,Year,Machines\r\n0,C2,2017,7\r\n1,C18,2017,n/a\r\n")
     cli.main(["load", str(made_up_dir), str(output), "--survey-csv", str(survey), "--supply-csv", str(supply)])
     loader = Loader(LandedTables(spark, made_up_dir), output)
     assert_rows(

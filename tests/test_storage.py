@@ -71,7 +71,7 @@ def test_a_stored_panel_keeps_titles_that_spark_cannot_tell_apart(spark, frame,
     table = frame(rows, "name string, " + ", ".join(f"s_{n} double" for n in range(5)))
     stored = StoredPanel(spark, tmp_path)
     stored.write(Panel(table.repartition(3), indicator_columns("s", titles)))
-    assert_rows(stored.read().frame, rows, tolerance=0)
+    assert_rows(stored.files().panel().frame, rows, tolerance=0)
     for file in Path(stored.files().location).glob("*.csv"):
         with file.open(newline="") as lines:
             assert next(csv.reader(lines)) == ["name", *titles]
@@ -110,7 +110,7 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     for number in range(20):
         assert versions.latest_number() == number
         versions.publish([], basis=number)
-        assert versions.is_complete(number)
+        assert versions.current_for(number)
 
 
 def test_a_keyed_table_follows_a_dictionary_through_merges_and_compactions(spark, frame, tmp_path, monkeypatch):
