@@ -5,16 +5,16 @@ Records are ordered by ``payload_id``, then by their place in the body; a later
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.variants import whole_number
-from panelmill.operators.columns import flatten_struct, project_columns, rename_columns
+from panelmill.functions.json_text import as_whole_number, node
+from panelmill.operators.columns import flatten_struct, project_columns, rename_columns, with_costly_column
 from panelmill.operators.filters import filter_non_empty, filter_not_null
 from panelmill.operators.latest import latest_per_key, version_sql
 from panelmill.operators.ranking import joined_in_order
 from panelmill.runtime.scratch import pin
-from panelmill.sources.responses import RecordPath, parse_bodies
+from panelmill.sources.responses import RecordPath, count_records, decode_records
 
 PAGE_RECORDS = RecordPath("$[1]", lone_object=False)
 RECORD_ORDER = ("payload_id", "record_no")
@@ -36,10 +36,13 @@ _COUNTRY_COLUMNS = {
 _PAGES_PER_BLOCK = 4096
 
 
+def _meta_number(name: str) -> Column:
+    return as_whole_number(node("body", f"$[0].{name}"))
+
+
 def wb_records(responses: DataFrame, record_type: str) -> DataFrame:
     """A row per record of every readable page: ``payload_id``, ``record_no``, ``page_no`` and its fields."""
-    pages = parse_bodies(responses, PAGE_RECORDS, page="$[0].page").withColumn("page_no", whole_number("page"))
-    records = pages.select("*", F.posexplode(PAGE_RECORDS.records(record_type)).alias("record_no", "record"))
+    records = decode_records(responses, PAGE_RECORDS, record_type, page_no=_meta_number("page"))
     return records.select("payload_id", "record_no", "page_no", "record.*")
 
 
@@ -87,13 +90,9 @@ def missing_pages(responses: DataFrame) -> DataFrame:
     A response is good if it has records and whole numbers for ``page`` and ``pages``. Pages are checked in
     blocks, so that no task holds all page numbers of a very long listing.
     """
-    parsed = parse_bodies(responses, PAGE_RECORDS, page="$[0].page", pages="$[0].pages")
-    numbered = parsed.select(
-        "request",
-        whole_number("page").alias("page"),
-        whole_number("pages").alias("pages"),
-        PAGE_RECORDS.count().alias("n_records"),
-    )
+    numbered = count_records(responses, PAGE_RECORDS)
+    for name in ("page", "pages"):
+        numbered = with_costly_column(numbered, name, _meta_number(name))
     is_good = "n_records > 0 AND page IS NOT NULL AND pages IS NOT NULL"
     good = numbered.selectExpr("request", f"if({is_good}, page, NULL) AS page", f"if({is_good}, pages, NULL) AS pages")
     blocks = pin(

@@ -5,11 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.variants import as_list, node
-
-# Spark stops reading after the first JSON value and ignores what follows. A body is therefore parsed as the
-# first element of a list, and is whole only if this marker comes out as the second.
-_END_MARKER = "end of the landed body"
+from panelmill.functions.json_text import as_list, is_json, list_size, node
+from panelmill.operators.columns import with_costly_column
 
 
 @dataclass(frozen=True)
@@ -19,38 +16,30 @@ class RecordPath:
     path: str
     lone_object: bool
 
-    def records(self, record_type: str) -> Column:
-        """The records of a row of `parse_bodies`, null if it has none."""
-        return as_list("records", record_type, self.lone_object)
 
-    def count(self) -> Column:
-        """The number of records of a row of `parse_bodies`, whatever their fields."""
-        return F.coalesce(F.array_size(self.records("struct<>")), F.lit(0))
+def decode_records(responses: DataFrame, location: RecordPath, record_type: str, **per_response: Column) -> DataFrame:
+    """A row per ``record`` of each readable body, with its ``record_no``, from 0, in place of the body.
 
+    `per_response` names further columns to take from the body, once per response and not once per record.
+    """
+    for name, value in {**per_response, "_listed": node("body", location.path)}.items():
+        responses = with_costly_column(responses, name, value)
+    records = F.posexplode(as_list("_listed", record_type, location.lone_object)).alias("record_no", "record")
+    return responses.select("*", records).drop("body", "_listed")
 
-def parse_bodies(responses: DataFrame, location: RecordPath, **other_paths: str) -> DataFrame:
-    """Parse each body once. Adds ``is_json``, ``records`` and a column for each of the other JSON paths.
 
-    The nodes are variants, and null unless the whole body is strict JSON: a body that starts well and is
-    cut short gives nothing. An object that repeats a key has no defined meaning and doesn't count as JSON.
-    """
-    wrapped = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARKER}"]'))
-    parsed = responses.withColumn("_parsed", F.try_parse_json(wrapped))
-    is_json = node("_parsed", "$[1]", "string").eqNullSafe(_END_MARKER)
-    nodes = {
-        name: F.when(is_json, node("_parsed", "$[0]" + path.removeprefix("$")))
-        for name, path in {"records": location.path, **other_paths}.items()
-    }
-    return parsed.withColumns({"is_json": is_json, **nodes}).drop("_parsed")
+def count_records(responses: DataFrame, location: RecordPath) -> DataFrame:
+    """Add ``n_records``, whatever the records' fields. An unreadable body has none."""
+    listed = with_costly_column(responses, "_listed", node("body", location.path))
+    return listed.withColumn("n_records", list_size("_listed", location.lone_object)).drop("_listed")
 
 
 def classify_responses(responses: DataFrame, location: RecordPath) -> DataFrame:
-    """Add ``n_records`` and a ``status``: ``missing``, ``malformed``, ``empty`` or ``ok``."""
-    status = """CASE
-        WHEN body IS NULL THEN 'missing'
-        WHEN NOT is_json THEN 'malformed'
-        WHEN n_records = 0 THEN 'empty'
-        ELSE 'ok'
-    END"""
-    counted = parse_bodies(responses, location).withColumn("n_records", location.count())
-    return counted.withColumn("status", F.expr(status)).drop("is_json", "records")
+    """Add ``n_records`` and a ``status``: ``ok``, ``missing``, ``empty`` or ``malformed``."""
+    status = (
+        F.when(F.col("n_records") > 0, "ok")
+        .when(F.col("body").isNull(), "missing")
+        .when(is_json("body"), "empty")
+        .otherwise("malformed")
+    )
+    return count_records(responses, location).withColumn("status", status)

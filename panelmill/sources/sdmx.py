@@ -5,8 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmill.functions.json_text import as_list, as_text, node
 from panelmill.functions.numbers import is_year, parse_decimal
-from panelmill.functions.variants import as_list, node
 from panelmill.operators.columns import with_costly_column
 from panelmill.operators.filters import filter_not_null, search_any
 from panelmill.operators.joins import append_batches, restrict_to_dimension
@@ -16,7 +16,7 @@ from panelmill.operators.panel import Panel, indicator_columns
 from panelmill.operators.ranking import number_within_groups
 from panelmill.operators.reshape import MAX_COLUMNS, pivot_sum, place_in
 from panelmill.runtime.frames import collect_at_most, spread
-from panelmill.sources.responses import RecordPath, parse_bodies
+from panelmill.sources.responses import RecordPath, decode_records
 
 DIMENSION_RECORDS = RecordPath("$.Structure.KeyFamilies.KeyFamily.Components.Dimension", lone_object=True)
 CODE_RECORDS = RecordPath("$.Structure.CodeLists.CodeList.Code", lone_object=True)
@@ -25,7 +25,7 @@ SERIES_RECORDS = RecordPath("$.CompactData.DataSet.Series", lone_object=True)
 # Records under the field names that the service uses.
 DIMENSION_RECORD = "struct<`@conceptRef`: string, `@codelist`: string>"
 CODE_RECORD = "struct<`@value`: string, Description: struct<`#text`: string>>"
-SERIES_RECORD = "struct<`@FREQ`: string, `@REF_AREA`: string, `@INDICATOR`: string, Obs: variant>"
+SERIES_RECORD = "struct<`@FREQ`: string, `@REF_AREA`: string, `@INDICATOR`: string, Obs: string>"
 OBSERVATION_RECORD = "struct<`@TIME_PERIOD`: string, `@OBS_VALUE`: string>"
 
 ANNUAL = "A"
@@ -39,12 +39,14 @@ CodeSet = Collection[str] | Column | DataFrame
 
 def sdmx_dimensions(responses: DataFrame) -> DataFrame:
     """A row per dimension of every structure response, numbered in key order from 0."""
-    parsed = parse_bodies(responses, DIMENSION_RECORDS, dataset="$.Structure.KeyFamilies.KeyFamily['@id']")
-    dimensions = parsed.withColumn("dataset_id", node("dataset", "$", "string")).select(
-        "*", F.posexplode(DIMENSION_RECORDS.records(DIMENSION_RECORD)).alias("dimension_no", "record")
-    )
+    dataset_id = as_text(node("body", "$.Structure.KeyFamilies.KeyFamily['@id']"))
+    dimensions = decode_records(responses, DIMENSION_RECORDS, DIMENSION_RECORD, dataset_id=dataset_id)
     return dimensions.selectExpr(
-        "payload_id", "dimension_no", "dataset_id", "record.`@conceptRef` AS concept", "record.`@codelist` AS list_id"
+        "payload_id",
+        "record_no AS dimension_no",
+        "dataset_id",
+        "record.`@conceptRef` AS concept",
+        "record.`@codelist` AS list_id",
     )
 
 
@@ -54,16 +56,12 @@ def sdmx_codelist(*response_tables: DataFrame, list_id: str | None = None) -> Da
     Records are ordered by table, then ``payload_id``, then their place in the body.
     """
     responses = append_batches([table.withColumn("table_no", F.lit(no)) for no, table in enumerate(response_tables)])
-    parsed = parse_bodies(responses, CODE_RECORDS, list_node="$.Structure.CodeLists.CodeList['@id']")
-    records = (
-        with_costly_column(parsed, "list_id", node("list_node", "$", "string"))
-        .select("*", F.posexplode(CODE_RECORDS.records(CODE_RECORD)).alias("record_no", "record"))
-        .selectExpr(
-            "list_id",
-            "record.`@value` AS code",
-            "record.Description.`#text` AS description",
-            "struct(table_no, payload_id, record_no) AS position",
-        )
+    own_list = as_text(node("body", "$.Structure.CodeLists.CodeList['@id']"))
+    records = decode_records(responses, CODE_RECORDS, CODE_RECORD, list_id=own_list).selectExpr(
+        "list_id",
+        "record.`@value` AS code",
+        "record.Description.`#text` AS description",
+        "struct(table_no, payload_id, record_no) AS position",
     )
     wanted = filter_not_null(records, "list_id", "code")
     if list_id is not None:
@@ -85,16 +83,14 @@ def sdmx_observations(responses: DataFrame, keep_singletons: bool = True) -> Dat
     ``value`` is null if the text isn't a plain decimal number. Repeats are kept. Without `keep_singletons`,
     a series whose only observation comes as a lone object is skipped.
     """
-    parsed = parse_bodies(spread(responses.select("payload_id", "body"), "payload_id"), SERIES_RECORDS)
-    series = parsed.select(
-        "payload_id", F.posexplode(SERIES_RECORDS.records(SERIES_RECORD)).alias("series_no", "series")
-    ).selectExpr(
+    bodies = spread(responses.select("payload_id", "body"), "payload_id")
+    series = decode_records(bodies, SERIES_RECORDS, SERIES_RECORD).selectExpr(
         "payload_id",
-        "series_no",
-        "series.`@FREQ` AS freq",
-        "series.`@REF_AREA` AS area",
-        "series.`@INDICATOR` AS code",
-        "series.Obs AS listed",
+        "record_no AS series_no",
+        "record.`@FREQ` AS freq",
+        "record.`@REF_AREA` AS area",
+        "record.`@INDICATOR` AS code",
+        "record.Obs AS listed",
     )
     observations = series.select(
         "*", F.posexplode(as_list("listed", OBSERVATION_RECORD, keep_singletons)).alias("obs_no", "obs")

@@ -9,6 +9,9 @@ from panelmill.runtime.session import build_session
 from tests.made_up import land_everything
 from tests.support import AS_IF_HUGE, settings
 
+# Cluster nodes often have a plain ASCII locale, and no result may depend on it.
+JVM_OPTIONS = "-Dfile.encoding=US-ASCII -XX:+UseParallelGC -Xms2g -XX:+ExitOnOutOfMemoryError"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,7 +19,7 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:+ExitOnOutOfMemoryError",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session("panelmill-tests", settings)

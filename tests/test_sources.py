@@ -21,7 +21,8 @@ def responses(frame):
 
 def test_only_whole_strict_json_is_usable(responses):
     good = page([{"id": "1"}, None, 3])
-    statuses = {None: ("missing", 0), good: ("ok", 3), f" {good}\n": ("ok", 3)}
+    statuses = {None: ("missing", 0), good: ("ok", 3), f" {good}\n": ("ok", 3), '[{"a": 1, "a": 2}, [1]]': ("ok", 1)}
+    statuses |= dict.fromkeys([good + ',"a":1', '[{}, ["raw\ttab"]]', "[{}, [1,]]"], ("malformed", 0))
     statuses |= dict.fromkeys(
         ["", " ", "<html>", good[:-1], good + "]", good + ",1", "[{}, [{'a': 1}]]", "[{}, [NaN]]"], ("malformed", 0)
     )
