@@ -31,9 +31,10 @@ def is_json(text: Column | str) -> Column:
 def node(document: Column | str, path: str) -> Column:
     """The JSON text at a path. A document that starts well but is cut short or broken gives null."""
     document = column(document)
-    # Below a wildcard, a string keeps its quotes and so can't pass for a number or a list.
-    found = F.get_json_object(_in_list(document), "$[*]" + path.removeprefix("$"))
-    return F.when(_reads_to_the_end(document), found)
+    # Below a wildcard, a string keeps its quotes and so can't pass for a number or a list. That way fails on
+    # half a surrogate pair, which shouldn't cost a whole response, so the plain way is tried after it.
+    attempts = [F.get_json_object(_in_list(document), root + path.removeprefix("$")) for root in ("$[*]", "$[0]")]
+    return F.when(_reads_to_the_end(document), F.coalesce(*attempts))
 
 
 def as_text(value: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""A Parquet table with one row per key that takes upserts and deletes."""
+"""Parquet tables with one row per key that take upserts."""
 
 from collections.abc import Sequence
 
@@ -15,14 +15,31 @@ from panelmill.runtime.frames import local_frame
 from panelmill.runtime.scratch import pin
 from panelmill.storage.versions import Versions
 
-MAX_CHANGE_SETS = 8
+
+class Touched:
+    """The keys, or groups of keys, that a batch concerns: the `on` columns of its rows, pinned."""
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        lows = {f"min_{name}": F.min(column(name)) for name in on}
+        highs = {f"max_{name}": F.max(column(name)) for name in on}
+        self.on = list(on)
+        self.rows = Lookup(rows, **lows, **highs)
+
+    def within(self, stored: DataFrame) -> DataFrame:
+        """The stored rows concerned. The keys' ranges reach the scan, and a small batch shuffles nothing."""
+        bounds = self.rows.measures
+        for name in self.on:
+            stored = stored.where(column(name).between(bounds[f"min_{name}"], bounds[f"max_{name}"]))
+        return project_columns(stored.join(self.rows.hinted, self.on, "left_semi"), stored.columns)
 
 
 class KeyedTable(Versions):
-    """A base snapshot followed by change sets, so that a merge writes only the rows that it changes.
+    """A base snapshot followed by change sets, of which the later wins, so that a merge writes only its own rows.
 
-    The base is rewritten once the changes have grown as large as it is, which keeps the cost of rewriting in
-    proportion to the rows merged. Keys are never null. Every operation can be repeated without effect.
+    A set is folded together with all later ones once they have grown as large as it is. Both the number of sets
+    and the number of times that a row is rewritten stay logarithmic in the size of the table.
+
+    Keys are never null. Repeating an operation leaves the same rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -36,40 +53,6 @@ class KeyedTable(Versions):
         data = list(self._sizes())
         return self._rows_of(data) if data else local_frame(self.spark, [], self._schema_text)
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with some row of `wanted` in all of its columns, which must be keys.
-
-        The range of each column reaches the Parquet scan. If `wanted` is small, the table isn't shuffled.
-        """
-        lows = {f"min_{name}": F.min(column(name)) for name in wanted.columns}
-        highs = {f"max_{name}": F.max(column(name)) for name in wanted.columns}
-        probe = Lookup(wanted, **lows, **highs)
-        rows = self.read()
-        for name in wanted.columns:
-            rows = rows.where(column(name).between(probe.measures[f"min_{name}"], probe.measures[f"max_{name}"]))
-        return project_columns(rows.join(probe.hinted, wanted.columns, "left_semi"), self._schema.names)
-
-    def newer_rows(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Those of `rows`, one per key, that come later in `order` than the stored row, with ``is_new_key``."""
-        if not self._sizes():
-            return rows.withColumn("is_new_key", F.lit(True))
-        rows = pin(rows)
-        stored = self.matching(project_columns(rows, self.keys))
-        stored = stored.selectExpr(*map(quoted, self.keys), f"{version_sql(order)} AS _stored")
-        newer = rows.join(stored, self.keys, "left").where(f"_stored IS NULL OR _stored < {version_sql(order)}")
-        return newer.withColumn("is_new_key", F.col("_stored").isNull()).drop("_stored")
-
-    def merge(self, rows: DataFrame, order: Sequence[str]) -> int:
-        """Upsert the `newer_rows`, so that the order in which rows arrive doesn't matter."""
-        return self.apply(self.newer_rows(rows, order))
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> int:
-        """Make `rows` the only rows of the `groups`, a table of some of the key columns."""
-        if not self._sizes():
-            return self.apply(rows)
-        rows = pin(rows)
-        return self.apply(rows, deletes=self.matching(groups).join(rows, self.keys, "left_anti"))
-
     def apply(self, upserts: DataFrame, deletes: DataFrame | None = None) -> int:
         """Store and delete rows, at most one per key, in one step. Returns their number; none change nothing."""
         changes = self._flagged(upserts, is_deleted=False)
@@ -82,43 +65,83 @@ class KeyedTable(Versions):
             self.publish(list(sizes), n_rows=list(sizes.values()))
         return n_changes
 
+    def newer_rows(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Those of `rows`, one per key, that come later in `order` than the stored row, with ``is_new_key``."""
+        if not self._sizes():
+            return rows.withColumn("is_new_key", F.lit(True))
+        batch = Touched(rows, self.keys)
+        stored = batch.within(self.read()).selectExpr(*map(quoted, self.keys), f"{version_sql(order)} AS _stored")
+        return (
+            batch.rows.frame.join(stored, self.keys, "left")
+            .where(f"_stored IS NULL OR _stored < {version_sql(order)}")
+            .withColumn("is_new_key", F.col("_stored").isNull())
+            .drop("_stored")
+        )
+
+    def replace_groups(self, groups: Touched, rows: DataFrame) -> int:
+        """Make `rows` the only rows of the groups."""
+        if not self._sizes():
+            return self.apply(rows)
+        rows = pin(rows)
+        return self.apply(rows, deletes=groups.within(self.read()).join(rows, self.keys, "left_anti"))
+
     def _sizes(self) -> dict[str, int]:
         """The number of rows of the base and of each change set, oldest first."""
         note = self.current()
         return dict(zip(note["data"], note["n_rows"], strict=True)) if note else {}
 
     def _compacted(self, sizes: dict[str, int]) -> dict[str, int]:
-        base, *change_sets = sizes
-        if change_sets and sum(sizes[name] for name in change_sets) >= sizes[base]:
-            return dict([self._write(self._flagged(self._rows_of(list(sizes)), is_deleted=False))])
-        if len(change_sets) > MAX_CHANGE_SETS:
-            return dict([(base, sizes[base]), self._write(self._latest_changes(change_sets))])
-        return sizes
+        data, counts = list(sizes), list(sizes.values())
+        outgrown = next((no for no in range(len(data) - 1) if sum(counts[no + 1 :]) >= counts[no]), None)
+        if outgrown is None:
+            return sizes
+        # Deletions have to be remembered until they reach the base.
+        rows = self._folded(data[outgrown:]) if outgrown else self._flagged(self._rows_of(data), is_deleted=False)
+        return dict([*list(sizes.items())[:outgrown], self._write(rows)])
 
     def _rows_of(self, data: list[str]) -> DataFrame:
         base, *change_sets = data
-        rows = self._scan(base)
-        if change_sets:
-            changes = self._latest_changes(change_sets)
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(changes)
+        rows = self._changed(self._scan(base), change_sets) if change_sets else self._scan(base)
         return project_columns(rows.where("NOT _deleted"), self._schema.names)
 
-    def _latest_changes(self, change_sets: list[str]) -> DataFrame:
+    def _changed(self, base: DataFrame, change_sets: list[str]) -> DataFrame:
+        return base.join(self._scan(*change_sets), self.keys, "left_anti").unionByName(self._folded(change_sets))
+
+    def _folded(self, change_sets: list[str]) -> DataFrame:
         if len(change_sets) == 1:
             return self._scan(change_sets[0])
-        numbered = [self._scan(name).withColumn("_set_no", F.lit(number)) for number, name in enumerate(change_sets)]
+        numbered = [self._scan(name).withColumn("_set_no", F.lit(no)) for no, name in enumerate(change_sets)]
         return latest_per_key(append_batches(numbered), self.keys, ["_set_no"]).drop("_set_no")
 
-    def _scan(self, name: str) -> DataFrame:
+    def _scan(self, *names: str) -> DataFrame:
         schema = StructType([*self._schema, StructField("_deleted", BooleanType())])
-        return self.spark.read.schema(schema).parquet(self.data_path(name))
+        return self.spark.read.schema(schema).parquet(*map(self.data_path, names))
 
     def _flagged(self, rows: DataFrame, is_deleted: bool) -> DataFrame:
         return rows.to(self._schema).withColumn("_deleted", F.lit(is_deleted))
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
-        """Sorting by the first key lets Parquet's statistics skip what a later merge doesn't touch."""
+        """Sorting by the first key lets Parquet's statistics skip what a later batch doesn't touch."""
         name, written = self.new_data_name(), Observation()
         ordered = rows.sortWithinPartitions(column(self.keys[0]))
         ordered.observe(written, F.count("*").alias("n_rows")).write.parquet(self.data_path(name))
         return name, written.get["n_rows"]
+
+
+class NewestWinsTable(KeyedTable):
+    """A table in which a key's row is the last in `order`, whenever it was stored.
+
+    Rows can therefore be upserted in any order and any number of times, without a look at the stored ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]):
+        super().__init__(spark, path, schema, keys)
+        self.order = list(order)
+
+    def _changed(self, base: DataFrame, change_sets: list[str]) -> DataFrame:
+        changes = self._scan(*change_sets)
+        contested = base.join(changes, self.keys, "left_semi").unionByName(changes)
+        return base.join(changes, self.keys, "left_anti").unionByName(latest_per_key(contested, self.keys, self.order))
+
+    def _folded(self, change_sets: list[str]) -> DataFrame:
+        return latest_per_key(self._scan(*change_sets), self.keys, self.order)

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.functions.numbers import finite
 from panelmill.operators.filters import filter_not_null
-from panelmill.operators.latest import latest_per_key
-from panelmill.runtime.scratch import new_folder, pin
+from panelmill.runtime.scratch import new_folder
 from panelmill.sources.tables import LandedTables
-from panelmill.storage.keyed import KeyedTable
+from panelmill.storage.keyed import KeyedTable, Touched
 from panelmill.streaming.control import finish, start
 
 _GROUP = ["fetch_day", "indicator_id"]
@@ -25,19 +24,19 @@ def stats_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def update_stats(observations: DataFrame, folder: str) -> None:
-    """Store one batch's unseen records, then work out again the days and indicators that it touched.
+    """Upsert one batch's records by their ids, then work out again the days and indicators that it touched.
 
-    A resent record repeats its whole row, day included, so only the batch's own days are searched for it.
+    A resent record repeats its whole row, day included, so only the batch's own days are read back.
     """
     spark = observations.sparkSession
     seen = KeyedTable(spark, f"{folder}/records", _RECORD_SCHEMA, [*_GROUP, "record_id"])
     records = filter_not_null(observations, "indicator_id").select(
         F.expr(f"{_UTC_DAY} AS fetch_day"), "indicator_id", "record_id", finite("obs_value").alias("value")
     )
-    seen.merge(latest_per_key(records, seen.keys, ["record_id"]), ["record_id"])
+    seen.apply(records.distinct())
 
-    touched = pin(records.select(*_GROUP).distinct())
-    stats = seen.matching(touched).groupBy(*_GROUP).agg(
+    touched = Touched(records.select(*_GROUP).distinct(), _GROUP)
+    stats = touched.within(seen.read()).groupBy(*_GROUP).agg(
         F.expr("count(*) AS n_records"),
         F.expr("count_if(value IS NULL) AS n_missing"),
         F.expr("min(value) AS min_value"),

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.lookup import Lookup
-from panelmill.runtime.scratch import new_folder, pin
+from panelmill.runtime.scratch import new_folder
 from panelmill.sources.observations import CELL, CELL_SCHEMA, current_cells, yearly_records
 from panelmill.sources.paged import wb_countries
 from panelmill.sources.tables import LandedTables
-from panelmill.storage.keyed import KeyedTable
+from panelmill.storage.keyed import KeyedTable, NewestWinsTable, Touched
 from panelmill.streaming.control import finish, start
 
 _SERIES = ["indicator_id", "year"]
@@ -25,16 +25,16 @@ def update_means(observations: DataFrame, income_groups: DataFrame, folder: str)
     """Merge one batch into the stored cells, then work out again the means of the series that it touched.
 
     Subtracting revised values from running sums would let rounding errors, and so the order of arrival, into
-    the result. Cells are stored with their income group, so working a mean out again is a scan without a join.
+    the result. Cells are stored with their income group, so working a mean out again needs no join to the countries.
     """
     spark = observations.sparkSession
-    cells = KeyedTable(spark, f"{folder}/cells", f"{CELL_SCHEMA}, income_group string", CELL)
+    cells = NewestWinsTable(spark, f"{folder}/cells", f"{CELL_SCHEMA}, income_group string", CELL, ["record_id"])
     records = yearly_records(observations)
-    cells.merge(current_cells(records).join(income_groups, "country_name"), ["record_id"])
+    cells.apply(current_cells(records).join(income_groups, "country_name"))
 
-    touched = pin(records.select(*_SERIES).distinct())
+    touched = Touched(records.select(*_SERIES).distinct(), _SERIES)
     means = (
-        filter_not_null(cells.matching(touched), "value")
+        filter_not_null(touched.within(cells.read()), "value")
         .groupBy(*_SERIES, "income_group")
         .agg(F.expr("count(*) AS n_countries"), F.expr("avg(value) AS mean_value"))
     )

@@ -6,20 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 from panelmill.runtime.scratch import new_folder
 from panelmill.sources.sdmx import DELIVERY_ORDER, OBSERVATION_KEY, latest_observations, sdmx_observations
 from panelmill.sources.tables import LandedTables
-from panelmill.storage.keyed import KeyedTable
+from panelmill.storage.keyed import NewestWinsTable
 from panelmill.streaming.control import finish, start
 
 _SCHEMA = "freq string, area string, code string, time_period string, value double, payload_id bigint"
 
 
-def observation_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/observations", _SCHEMA, OBSERVATION_KEY)
+def observation_table(spark: SparkSession, folder: str) -> NewestWinsTable:
+    return NewestWinsTable(spark, f"{folder}/observations", _SCHEMA, OBSERVATION_KEY, order=["payload_id"])
 
 
 def ingest_responses(responses: DataFrame, folder: str) -> None:
     """Upsert one batch. A response lies within one batch, so between batches ``payload_id`` alone decides."""
     latest = latest_observations(sdmx_observations(responses)).drop(*DELIVERY_ORDER[1:])
-    observation_table(responses.sparkSession, folder).merge(latest, ["payload_id"])
+    observation_table(responses.sparkSession, folder).apply(latest)
 
 
 def start_sdmx_ingest(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -38,6 +38,11 @@ def test_record_fields_are_case_sensitive_and_unescaped(responses):
     assert_rows(records, [(0, 0, 4, 'Zoë "Z"', None), (0, 1, 4, None, "")])
 
 
+def test_half_a_surrogate_pair_does_not_cost_the_page(responses):
+    landed = responses(page([{"id": "1", "name": "cut \ud83d"}, {"id": "2"}]))
+    assert_rows(paged.wb_records(landed, paged.SOURCE_RECORD).select("id"), [("1",), ("2",)])
+
+
 def test_the_last_dataset_of_a_name_wins_and_only_the_catalog_is_lowered(responses):
     listed = responses(
         page([{"id": "1", "name": "Survey"}]), page([{"id": "2", "name": "SURVEY"}, {"id": "3", "name": "survey "}])

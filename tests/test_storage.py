@@ -8,9 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from panelmill.operators.panel import Panel, indicator_columns
-from panelmill.storage import keyed
 from panelmill.storage.csv_files import csv_scan, csv_sink
-from panelmill.storage.keyed import KeyedTable
+from panelmill.storage.keyed import KeyedTable, NewestWinsTable, Touched
 from panelmill.storage.tables import StoredPanel, StoredTable, materialize
 from panelmill.storage.versions import Versions
 from tests.support import INF, NAN, assert_rows
@@ -113,8 +112,7 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
         assert versions.current_for(number)
 
 
-def test_a_keyed_table_follows_a_dictionary_through_merges_and_compactions(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_CHANGE_SETS", 2)
+def test_a_keyed_table_follows_a_dictionary_through_merges_and_compactions(spark, frame, tmp_path):
     schema = "key int, version int, value double"
     table, rng = KeyedTable(spark, tmp_path, schema, ["key"]), random.Random(3)
     expected = {key: (key, 50, 0.0) for key in range(12)}
@@ -124,19 +122,32 @@ def test_a_keyed_table_follows_a_dictionary_through_merges_and_compactions(spark
         keys = rng.sample(range(size + 12), size)
         offered = [(key, rng.randrange(100), rng.choice([None, rng.random()])) for key in keys]
         newer = {row[0]: row for row in offered if row[0] not in expected or expected[row[0]][1] < row[1]}
-        assert table.merge(frame(offered, schema), ["version"]) == len(newer)
+        assert table.apply(table.newer_rows(frame(offered, schema), ["version"])) == len(newer)
         expected |= newer
         deleted = expected.pop(rng.choice(sorted(expected)))
         table.apply(frame([], schema), deletes=frame([deleted], schema))
         assert_rows(table.read(), expected.values())
+        sizes = table.current()["n_rows"]
+        assert all(size > sum(sizes[place + 1 :]) for place, size in enumerate(sizes))
         shapes.append(table.current()["data"])
-    assert max(map(len, shapes)) <= 3
+    assert max(map(len, shapes)) >= 3
     assert len({data[0] for data in shapes}) > 1
 
 
+def test_the_newest_row_wins_whatever_the_order_of_the_upserts(spark, frame, tmp_path):
+    schema = "key int, version int, value double"
+    table, rng = NewestWinsTable(spark, tmp_path, schema, ["key"], ["version"]), random.Random(4)
+    versions, offered = iter(rng.sample(range(1000), 100)), []
+    for size in (20, 4, 4, 4, 4, 20, 4):
+        batch = [(key, next(versions), rng.choice([None, rng.random()])) for key in rng.sample(range(24), size)]
+        table.apply(frame(batch, schema))
+        offered += batch
+        assert_rows(table.read(), {row[0]: row for row in sorted(offered, key=lambda row: row[1])}.values())
+
+
 def test_replacing_groups_removes_their_other_rows_and_no_others(spark, frame, tmp_path, any_scale):
     schema = "kind string, key int, value int"
     table = KeyedTable(spark, tmp_path, schema, ["kind", "key"])
     table.apply(frame([("a", 1, 1), ("a", 2, 2), ("b", 1, 3), ("c", 1, 4)], schema))
-    table.replace_groups(frame([("a",), ("c",)], "kind string"), frame([("a", 2, 9)], schema))
+    table.replace_groups(Touched(frame([("a",), ("c",)], "kind string"), ["kind"]), frame([("a", 2, 9)], schema))
     assert_rows(table.read(), [("a", 2, 9), ("b", 1, 3)])
