@@ -1,7 +1,7 @@
 """Conforming tables to shared keys. Keys match exactly, and null keys never match.
 
-``skewed=True`` says that one key may hold a large part of the first table, as in a raw feed. Tables with
-one row per cell have no such key and get a plain join.
+``skewed=True`` says that one key may hold a large part of the first table, as in a raw feed. A panel has
+at most a row per year and catalog entry for each key, and gets a plain join.
 """
 
 from collections.abc import Sequence

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from panelmill.functions.expressions import column, quoted
+from panelmill.functions.expressions import column, double_sql, quoted
 from panelmill.runtime.frames import shuffle_width
 from panelmill.runtime.scratch import pin, pin_and_measure
 
@@ -96,15 +96,9 @@ def salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
     if how not in _SALTABLE_JOINS:
         raise ValueError(f"A salted join must be one of {_SALTABLE_JOINS}, not {how!r}")
     on = list(on)
-    spark = facts.sparkSession
     draw = F.xxhash64(F.monotonically_increasing_id())
     drawn, measures = pin_and_measure(facts.withColumn("_draw", draw), n_rows=F.count("*"))
-    # Pieces go to tasks by hash, so they must be much smaller than an average task for the tasks to even out.
-    piece = measures["n_rows"] // (_PIECES_PER_TASK * shuffle_width(spark))
-    limit = min(max(piece, _MIN_HOT_ROWS), rows_per_task(spark))
-    frequent = drawn.groupBy(*map(column, on)).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
-    hot_keys = frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    salts = F.broadcast(pin(hot_keys.selectExpr(*map(quoted, on), f"ceil(_rows / {limit}) AS _salts")))
+    salts = F.broadcast(_frequent_keys(drawn, on, measures["n_rows"]))
     # Null keys match nothing, so such rows may go anywhere.
     has_null_key = " OR ".join(f"{quoted(key)} IS NULL" for key in on)
     salted_facts = drawn.join(salts, on, "left").selectExpr(
@@ -114,3 +108,17 @@ def salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
         *map(quoted, dimension.columns), "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
     )
     return salted_facts.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _frequent_keys(facts: DataFrame, on: list[str], n_rows: int) -> DataFrame:
+    """At most `MAX_HOT_KEYS` keys, with the number of ``_salts`` that cuts each into pieces of a fair size.
+
+    The sizes are estimates. They decide only how the work is divided, never which rows are joined.
+    """
+    spark = facts.sparkSession
+    # Pieces go to tasks by hash, so they must be much smaller than an average task for the tasks to even out.
+    piece = min(max(n_rows // (_PIECES_PER_TASK * shuffle_width(spark)), _MIN_HOT_ROWS), rows_per_task(spark))
+    share = min(_MIN_HOT_ROWS / piece, 1.0)
+    pieces = F.expr(f"ceil(count(*) / {double_sql(share * piece)}) AS _salts")
+    estimates = facts.sample(share, seed=0).groupBy(*map(column, on)).agg(pieces)
+    return pin(estimates.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))

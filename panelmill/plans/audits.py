@@ -64,7 +64,8 @@ def source_alignment(spark: SparkSession, input_dir: str, year: int = Scope.year
     supplied = supply.frame.select(
         F.expr("area AS iso2code"), count_present(supply.frame, list(supply.indicators)).alias("n_supply_cells")
     )
-    listed = enrich(countries.frame, supplied, "iso2code", ["n_supply_cells"]).withColumn("in_dimension", F.lit(True))
+    listed = countries.frame.selectExpr("country_name", "iso2code", "true AS in_dimension")
+    listed = enrich(listed, supplied, "iso2code", ["n_supply_cells"], skewed=True)
     aligned = align_columns([listed, surveyed, sources.gdp(year)], "country_name")
     return aligned.fillna({"in_dimension": False, "n_survey_cells": 0, "n_supply_cells": 0}).selectExpr(
         "country_name",
@@ -94,7 +95,8 @@ def country_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     listed = sources.countries.frame.groupBy("iso2code").agg(
         F.expr("min(country_name) AS listed_name"), F.expr("count(*) AS n_listed_names")
     )
-    variants = _flag_countries(spellings, sources.countries).where("is_country IS NULL").join(listed, "iso2code")
+    unlisted = _flag_countries(spellings, sources.countries).where("is_country IS NULL")
+    variants = Lookup(listed).join(unlisted, ["iso2code"])
     return variants.selectExpr("country_name AS spelling", "iso2code", "listed_name", "n_listed_names", "n_rows")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators.filters import drop_empty_columns, drop_sparse_rows, filter_not_null, filter_period, search_any
-from panelmill.operators.joins import append_batches, merge_sources, restrict_to_dimension, translate_key
+from panelmill.operators.joins import append_batches, merge_sources, restrict_to_dimension
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import Panel
 from panelmill.operators.ranking import number_rows
@@ -51,9 +51,11 @@ class Sources:
         return Lookup(self.catalog().drop("source_id"))
 
     def survey_cells(self, year: int | None = None) -> DataFrame:
+        """The survey's current cells of one year or all, in long form, groupings of countries included."""
         return observations.wb_indicator_cells(self.tables.read("wb_observations"), self.indicator_names, year)
 
     def survey_panel(self, year: int | None = None) -> Panel:
+        """The same cells with a row per country and year."""
         return observations.wb_indicator_panel(self.tables.read("wb_observations"), self.indicator_names, SURVEY, year)
 
     def gdp(self, year: int | None = None) -> DataFrame:
@@ -63,9 +65,11 @@ class Sources:
         return snapshot.withColumnRenamed("value", "gdp_per_capita")
 
     def supply_codes(self) -> DataFrame:
+        """The code list of all supply-side indicators."""
         return sdmx.sdmx_codelist(self.tables.read("sdmx_codes"), list_id=self.scope.indicator_list)
 
     def supply_areas(self) -> DataFrame:
+        """The code list of the reporting areas."""
         return sdmx.sdmx_codelist(self.tables.read("sdmx_areas"), list_id=self.scope.area_list)
 
     def supply_indicators(self) -> DataFrame:
@@ -74,6 +78,7 @@ class Sources:
         return search_any(numbered, "description", self._supply_patterns()).select("code", "description", "ordinal")
 
     def supply_panel(self, years: tuple[int, int] | None = None) -> Panel:
+        """The `supply_indicators` with a row per listed area and year, for a range of years or all."""
         delivered = sdmx.sdmx_observations(self.tables.read("sdmx_data"))
         return sdmx.sdmx_panel(
             delivered, self.supply_codes(), self.supply_areas(), self._supply_patterns(), SUPPLY, years
@@ -92,23 +97,20 @@ class Sources:
 
     def yearly_cross_sections(self) -> Panel:
         """A row for each country and year that all three sources cover."""
-        survey, supply, countries = run_together(
-            self.tables.spark, self.survey_panel, self.supply_panel, lambda: self.countries
-        )
-        # The supply side gets its names from the dimension, so joining it leaves only real countries.
-        supplied = _by_country_name(supply, countries.hinted)
-        return _side_by_side(_with_values(survey), supplied, self.gdp(), ["country_name", "year"])
+        survey, supply = run_together(self.tables.spark, self.survey_panel, self._supply_by_name)
+        # The supply side has its names from the dimension, so joining it leaves only real countries.
+        return _side_by_side(_with_values(survey), supply, self.gdp(), ["country_name", "year"])
 
     def facts(self) -> DataFrame:
         """The cells of all sources and years for the countries of the dimension, in long form."""
-        survey, supply, countries = run_together(
-            self.tables.spark, self.survey_cells, self.supply_panel, lambda: self.countries
-        )
+        survey, supply = run_together(self.tables.spark, self.survey_cells, self._supply_by_name)
         named = append_batches([survey.withColumn("source", F.lit(SURVEY)), _label_panel(self.gdp()).cells()])
-        by_name = restrict_to_dimension(named, countries.hinted, "country_name", listed_once=True)
-        by_code = _by_country_name(supply, countries.hinted).cells()
-        facts = append_batches([by_name, by_code])
-        return facts.select("country_name", "year", "source", "indicator", "value")
+        listed = restrict_to_dimension(named, self.countries.hinted, "country_name", listed_once=True)
+        return append_batches([listed, supply.cells()]).select("country_name", "year", "source", "indicator", "value")
+
+    def _supply_by_name(self) -> Panel:
+        supply, countries = run_together(self.tables.spark, self.supply_panel, lambda: self.countries)
+        return _by_country_name(supply, countries.frame)
 
     def _supply_patterns(self) -> list[str]:
         return [re.escape(phrase) for phrase in self.scope.supply_phrases]
@@ -136,7 +138,9 @@ def _with_values(panel: Panel) -> Panel:
 
 
 def _by_country_name(supply: Panel, countries: DataFrame) -> Panel:
-    return supply.with_frame(translate_key(supply.frame, countries, "area", "country_name", listed_as="iso2code"))
+    """The panel has few rows per code, but any number of names may share one, so the names are the skewed side."""
+    names = countries.selectExpr("iso2code AS area", "country_name")
+    return supply.with_frame(Lookup(supply.frame).join(names, ["area"]).drop("area"))
 
 
 def _label_panel(gdp: DataFrame) -> Panel:

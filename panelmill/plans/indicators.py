@@ -8,6 +8,7 @@ from panelmill.functions.expressions import literal
 from panelmill.models.evaluation import regression_metrics
 from panelmill.operators.correlation import correlation, pairwise_correlations
 from panelmill.operators.filters import filter_not_null
+from panelmill.operators.lookup import Lookup
 from panelmill.operators.quantiles import MEDIAN, summarize
 from panelmill.operators.ranking import number_within_groups
 from panelmill.operators.sampling import sample_per_group
@@ -56,8 +57,9 @@ def indicator_gdp_screen(spark: SparkSession, input_dir: str) -> DataFrame:
     others = current_values(_feed(spark, input_dir).where(F.col("indicator_id") != sources.scope.gdp_indicator_id))
     label = sources.gdp().where("gdp_per_capita > 0").selectExpr("country_name", "year", "ln(gdp_per_capita) AS y")
     x_varies = "min(value) < max(value)"
+    # Repeats have collapsed by now, so a country has one cell per indicator and year and needs no salt.
     lines = (
-        others.join(label, ["country_name", "year"])
+        others.join(Lookup(label).hinted, ["country_name", "year"])
         .groupBy("indicator_id", "year")
         .agg(
             F.expr("count(*) AS n_pairs"),

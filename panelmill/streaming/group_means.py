@@ -21,7 +21,7 @@ def means_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/means", _SCHEMA, [*_SERIES, "income_group"])
 
 
-def update_means(observations: DataFrame, income_groups: DataFrame, folder: str) -> None:
+def update_means(observations: DataFrame, income_groups: Lookup, folder: str) -> None:
     """Merge one batch into the stored cells, then work out again the means of the series that it touched.
 
     Subtracting revised values from running sums would let rounding errors, and so the order of arrival, into
@@ -30,7 +30,8 @@ def update_means(observations: DataFrame, income_groups: DataFrame, folder: str)
     spark = observations.sparkSession
     cells = NewestWinsTable(spark, f"{folder}/cells", f"{CELL_SCHEMA}, income_group string", CELL, ["record_id"])
     records = yearly_records(observations)
-    cells.apply(current_cells(records).join(income_groups, "country_name"))
+    # Joining after the repeats have collapsed keeps a country with very many records out of the join.
+    cells.apply(current_cells(records).join(income_groups.hinted, "country_name"))
 
     touched = Touched(records.select(*_SERIES).distinct(), _SERIES)
     means = (
@@ -45,7 +46,7 @@ def start_income_group_means(
     observations: DataFrame, countries: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """`countries` is a fixed lookup. To regroup the countries, start over in a new folder."""
-    groups = Lookup(filter_not_null(countries.select("country_name", "income_group"), "income_group")).hinted
+    groups = Lookup(filter_not_null(countries.select("country_name", "income_group"), "income_group"))
     writer = observations.writeStream.foreachBatch(lambda batch, _: update_means(batch, groups, folder))
     return start(writer, folder, every)
 

@@ -110,13 +110,13 @@ def test_a_salted_join_equals_the_plain_join(spark, frame, how):
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_salted_join_splits_even_identical_rows_of_a_hot_key(spark, hot_key):
-    facts = spark.range(9000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    facts = spark.range(90_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, shuffled):
-        joined = salted_join(facts, spark.range(9000).toDF("key"), ["key"], "left")
+        joined = salted_join(facts, spark.range(90_000).toDF("key"), ["key"], "left")
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 9000
-    assert max(sizes) < 9000 / 5
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 90_000 / 5
 
 
 def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark):
