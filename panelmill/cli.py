@@ -41,7 +41,8 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     study = Study(spark, options.input_dir, options.output_dir, _scope(options), method)
     _show("stored outputs", study.run())
     for name in PRINTED_OUTPUTS:
-        _show(name, study.output(name).read())
+        report = study.output(name).read()
+        _show(name, report.orderBy(report.columns[0]))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
