@@ -7,8 +7,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from panelmill.operators.lookup import salted_join
+from panelmill.operators.ranking import number_rows
 from panelmill.runtime.scratch import new_folder, pin, shared_folder
 from panelmill.runtime.threads import computed_once, run_together
+from tests.support import AS_IF_HUGE, assert_rows, settings
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
@@ -37,6 +40,18 @@ def test_pinned_rows_and_new_folders_lie_in_the_shared_folder(spark):
     assert set(checkpoints.iterdir()) - before and pinned.count() == 5
 
 
+def test_results_survive_the_loss_of_all_shuffle_output(spark):
+    rows = spark.range(600).selectExpr("id", "if(id % 3 = 0, 0, id % 7) AS key")
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered, _ = number_rows(rows, ["key", "id"])
+        joined = salted_join(numbered, spark.range(7).toDF("key"), ["key"])
+        before = joined.collect()
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_rows(joined, before)
+    assert sorted(row.row_no for row in before) == list(range(1, 601))
+
+
 def test_jobs_that_run_together_share_one_computation_and_the_callers_properties(spark):
     class Slow:
         calls = 0
