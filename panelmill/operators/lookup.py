@@ -1,4 +1,4 @@
-"""Joining a large table to a smaller one whose size is unknown, when one key may hold much of the large one."""
+"""Joining a large table to a smaller one whose size is unknown, when one key may hold much of either."""
 
 import copy
 import re
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from panelmill.functions.expressions import column, double_sql, quoted
+from panelmill.functions.expressions import column, quoted
 from panelmill.runtime.frames import shuffle_width
 from panelmill.runtime.scratch import pin, pin_and_measure
 
@@ -18,9 +18,11 @@ DEFAULT_ROWS_PER_TASK = 200_000
 # A key outside the most frequent ten thousand holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
-_MIN_HOT_ROWS = 100
+_SAMPLED_PER_TASK = 2000
+_MIN_SAMPLED = 3
 _PIECES_PER_TASK = 16
 _BYTES_PER_FIELD = 16
+_PIECE_COLUMNS = ("_salts", "_parts")
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -80,45 +82,78 @@ class Lookup:
         smaller.frame = frame
         return smaller
 
-    def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``facts.join(self)``: by broadcast if these rows fit, otherwise with the hot keys salted."""
+    def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner", row_key: str | None = None) -> DataFrame:
+        """``facts.join(self)``: by broadcast if these rows fit, otherwise as a `salted_join`."""
         if self.is_small:
             return facts.join(self.hinted, list(on), how)
-        return salted_join(facts, self.frame, on, how)
+        return salted_join(facts, self.frame, on, how, row_key)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", row_key: str | None = None
+) -> DataFrame:
     """An equi-join that deals the rows of each frequent key out over as many tasks as the key needs.
 
-    Only the dimension rows of frequent keys are copied. The facts are pinned with their draws, so that they
-    are computed once and a retried task deals them out exactly as the lost one did.
+    A key that is frequent on one side is cut into pieces there, and its rows on the other side are copied to
+    each piece. Without frequent keys this is a plain join.
+
+    A retried task must deal its facts out exactly as the lost one did. `row_key` names a column that mostly
+    differs between the facts of a key, and so can decide their pieces. Without one the facts are pinned.
     """
     if how not in _SALTABLE_JOINS:
         raise ValueError(f"A salted join must be one of {_SALTABLE_JOINS}, not {how!r}")
     on = list(on)
-    draw = F.xxhash64(F.monotonically_increasing_id())
-    drawn, measures = pin_and_measure(facts.withColumn("_draw", draw), n_rows=F.count("*"))
-    salts = F.broadcast(_frequent_keys(drawn, on, measures["n_rows"]))
+    if how in ("left_semi", "left_anti"):
+        dimension = dimension.select(*map(column, on)).distinct()
+    frequent = _frequent_keys(facts, dimension, on)
+    if frequent is None:
+        return facts.join(dimension, on, how)
+
+    drawn = facts.withColumn("_draw", F.xxhash64(column(row_key) if row_key else F.monotonically_increasing_id()))
     # Null keys match nothing, so such rows may go anywhere.
     has_null_key = " OR ".join(f"{quoted(key)} IS NULL" for key in on)
-    salted_facts = drawn.join(salts, on, "left").selectExpr(
-        *map(quoted, facts.columns), f"if({has_null_key}, _draw, pmod(_draw, coalesce(_salts, 1))) AS _salt"
+    left = (drawn if row_key else pin(drawn)).join(F.broadcast(frequent), on, "left").selectExpr(
+        *map(quoted, facts.columns),
+        f"if({has_null_key}, _draw, pmod(_draw, coalesce(_salts, 1))) AS _salt",
+        "explode(sequence(0L, coalesce(_parts, 1) - 1)) AS _part",
+        "coalesce(_parts > 1, false) AS _is_copy",
     )
-    copies = dimension.join(salts, on, "left").selectExpr(
-        *map(quoted, dimension.columns), "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
+    dimension_columns = [quoted(name) for name in dimension.columns]
+    right = dimension.join(F.broadcast(frequent), on, "left").selectExpr(
+        *dimension_columns,
+        "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt",
+        f"if(_parts > 1, pmod(xxhash64(string(struct({', '.join(dimension_columns)}))), _parts), 0) AS _part",
+        "true AS _is_match",
     )
-    return salted_facts.join(copies, [*on, "_salt"], how).drop("_salt")
+    joined = left.join(right, [*on, "_salt", "_part"], how)
+    if how == "left":
+        # A copied fact has its matches in some part, though perhaps not in each.
+        joined = joined.where("_is_match OR NOT _is_copy")
+    return joined.drop("_salt", "_part", "_is_copy", "_is_match")
 
 
-def _frequent_keys(facts: DataFrame, on: list[str], n_rows: int) -> DataFrame:
-    """At most `MAX_HOT_KEYS` keys, with the number of ``_salts`` that cuts each into pieces of a fair size.
+def _frequent_keys(facts: DataFrame, dimension: DataFrame, on: list[str]) -> DataFrame | None:
+    """At most `MAX_HOT_KEYS` keys, with the ``_salts`` that their facts need and the ``_parts`` for the dimension.
 
-    The sizes are estimates. They decide only how the work is divided, never which rows are joined.
+    The numbers come from a sample of the key columns. They decide only how the work is divided, never which
+    rows are joined.
     """
     spark = facts.sparkSession
+    share = min(_SAMPLED_PER_TASK / rows_per_task(spark), 1.0)
+    keys = [column(name) for name in on]
+    both = facts.select(*keys, F.lit(True).alias("_is_fact")).union(dimension.select(*keys, F.lit(False)))
+    counts, sampled = pin_and_measure(
+        both.sample(share, seed=0)
+        .groupBy(*keys)
+        .agg(F.expr("count_if(_is_fact) AS _salts"), F.expr("count_if(NOT _is_fact) AS _parts")),
+        n_rows=F.expr("coalesce(sum(_salts + _parts), 0)"),
+        largest=F.expr("coalesce(max(greatest(_salts, _parts)), 0)"),
+    )
     # Pieces go to tasks by hash, so they must be much smaller than an average task for the tasks to even out.
-    piece = min(max(n_rows // (_PIECES_PER_TASK * shuffle_width(spark)), _MIN_HOT_ROWS), rows_per_task(spark))
-    share = min(_MIN_HOT_ROWS / piece, 1.0)
-    pieces = F.expr(f"ceil(count(*) / {double_sql(share * piece)}) AS _salts")
-    estimates = facts.sample(share, seed=0).groupBy(*map(column, on)).agg(pieces)
-    return pin(estimates.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+    even_piece = max(sampled["n_rows"] // (_PIECES_PER_TASK * shuffle_width(spark)), _MIN_SAMPLED)
+    piece = min(even_piece, share * rows_per_task(spark))
+    if sampled["largest"] <= piece:
+        return None
+    pieces = counts.withColumns({name: F.greatest(F.ceil(F.col(name) / piece), F.lit(1)) for name in _PIECE_COLUMNS})
+    n_pieces = F.greatest(*_PIECE_COLUMNS)
+    return pin(pieces.where(n_pieces > 1).orderBy(n_pieces.desc()).limit(MAX_HOT_KEYS))
