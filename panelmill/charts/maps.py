@@ -1,6 +1,6 @@
 """Choropleth maps."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,28 +9,40 @@ from panelmill.functions.expressions import column
 from panelmill.functions.numbers import finite
 from panelmill.operators.statistics import value_range
 
+Range = tuple[float | None, float | None]
+
+
+def _on_scale(name: str, logarithmic: Collection[str]) -> Column:
+    return F.log(finite(name)) if name in logarithmic else finite(name)
+
+
+def map_ranges(values: DataFrame, maps: Sequence[str], logarithmic: Collection[str] = ()) -> dict[str, Range]:
+    """The least and greatest value of each map on its scale."""
+    return value_range(values.select(*[_on_scale(name, logarithmic).alias(name) for name in maps]), maps)
+
 
 def choropleth_values(
-    geo: DataFrame, maps: Sequence[str], logarithmic: Collection[str] = (), bounds_from: str | None = None
+    geo: DataFrame,
+    maps: Sequence[str],
+    logarithmic: Collection[str] = (),
+    bounds_from: str | None = None,
+    ranges: Mapping[str, Range] | None = None,
 ) -> DataFrame:
     """A row per shape and map: ``map_name``, ``value``, ``is_missing`` and a ``colour_position`` from 0 to 1.
 
     `geo` has a row per shape and a column of values per map; its other columns are carried along. Each map
     is scaled to its own range, except that `bounds_from` may name a logarithmic map whose range all
-    logarithmic maps share. The position is null without a value on the scale, or if the range is one point.
+    logarithmic maps share, unclipped. The position is null without a value on the scale, or if the range is one
+    point. Passing `map_ranges` from a table without geometry saves computing `geo` twice.
     """
     if bounds_from is not None and bounds_from not in logarithmic:
         raise ValueError(f"Shared bounds must come from a logarithmic map, not from {bounds_from!r}")
-
-    def on_scale(name: str) -> Column:
-        return F.log(finite(name)) if name in logarithmic else finite(name)
-
-    ranges = value_range(geo.select(*[on_scale(name).alias(name) for name in maps]), maps)
+    ranges = ranges or map_ranges(geo, maps, logarithmic)
 
     def cell(name: str) -> Column:
         low, high = ranges[bounds_from if bounds_from and name in logarithmic else name]
         has_range = low is not None and low < high
-        position = (on_scale(name) - low) / (high - low) if has_range else F.lit(None).cast("double")
+        position = (_on_scale(name, logarithmic) - low) / (high - low) if has_range else F.lit(None).cast("double")
         return F.struct(
             F.lit(name).alias("map_name"),
             finite(name).alias("value"),

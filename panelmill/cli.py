@@ -5,10 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelmill.plans.adoption import cached_panel_adoption
 from panelmill.plans.audits import response_validation
+from panelmill.plans.datasets import load_datasets
+from panelmill.plans.history import observation_history
 from panelmill.plans.loads import Loader
+from panelmill.plans.recovery import missing_gdp_estimates, reconciled_cross_section
+from panelmill.plans.refresh import refresh_cross_section
 from panelmill.plans.study import Study
-from panelmill.plans.upkeep import refresh_cross_section, unified_fact_table
+from panelmill.plans.upkeep import unified_fact_table
 from panelmill.runtime.session import build_session
 from panelmill.settings import Method, Scope
 from panelmill.sources.tables import LandedTables
@@ -18,6 +23,12 @@ from panelmill.streaming.scoring import stream_model_scoring
 from panelmill.streaming.sdmx_ingest import stream_sdmx_ingest
 
 PRINTED_OUTPUTS = ("feature_summary", "cross_validation_report", "holdout_report", "holdout_coefficients")
+TABLES = {
+    "adoption": cached_panel_adoption,
+    "reconciled": reconciled_cross_section,
+    "estimates": missing_gdp_estimates,
+    "history": observation_history,
+}
 STREAMS = {
     "sdmx": stream_sdmx_ingest,
     "means": stream_income_group_means,
@@ -32,13 +43,18 @@ def _show(title: str, table: DataFrame) -> None:
 
 
 def _scope(options: argparse.Namespace) -> Scope:
-    return Scope(options.year, options.survey_name, supply_years=(options.year, options.year + 1))
+    years = (options.year, options.year + 1)
+    return Scope(options.year, options.survey_name, supply_years=years, supply_dataset=options.supply_dataset)
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the whole study, store its tables and print its reports."""
-    method = Method(test_size=options.test_size, seed=options.seed, n_folds=options.folds)
+    method = Method(
+        test_size=options.test_size, seed=options.seed, n_folds=options.folds, shared_map_scale=options.shared_scale
+    )
     study = Study(spark, options.input_dir, options.output_dir, _scope(options), method)
+    if options.clean_csv:
+        study.loader.adopt("clean", options.clean_csv)
     _show("stored outputs", study.run())
     for name in PRINTED_OUTPUTS:
         report = study.output(name).read()
@@ -74,6 +90,19 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     _show("responses", verdicts.groupBy("table_name", "status").count().orderBy("table_name", "status"))
 
 
+def _datasets(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store each SDMX dataset on its own, checked against its structure."""
+    tables = LandedTables(spark, options.input_dir)
+    cells = load_datasets(tables.read("sdmx_data"), tables, options.output_dir)
+    _show("stored cells", cells.groupBy("dataset_id").count().orderBy("dataset_id"))
+
+
+def _store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store one further table: the adopted caches, the reconciled countries, GDP estimates or the history."""
+    table = TABLES[options.job](spark, options.input_dir, options.output_dir)
+    print(f"{table.count():,} rows stored")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Let a streaming job take in the files that have landed since its last run."""
     table = STREAMS[options.job](spark, options.input_dir, options.output_dir)
@@ -84,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelmill", description="Indicator panel analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for run in (_study, _load, _refresh, _facts, _validate, _stream):
+    for run in (_study, _load, _refresh, _facts, _validate, _datasets, _store, _stream):
         commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         commands[run].add_argument("input_dir", help="the folder of the landed tables")
         commands[run].add_argument("output_dir", help="the folder for stored tables")
@@ -92,11 +121,15 @@ def _parser() -> argparse.ArgumentParser:
     for run in (_study, _load, _refresh):
         commands[run].add_argument("--year", type=int, default=Scope.year, help="the year of the cross-section")
         commands[run].add_argument("--survey-name", type=str.lower, default=Scope.survey_name, help="the dataset")
+        commands[run].add_argument("--supply-dataset", help="the SDMX dataset to use, if several have landed")
     commands[_load].add_argument("--survey-csv", help="an existing wide panel by country name, to use as it is")
     commands[_load].add_argument("--supply-csv", help="an existing wide panel by area code, to use as it is")
     commands[_study].add_argument("--test-size", type=float, default=Method.test_size, help="the held-out share")
     commands[_study].add_argument("--seed", type=int, default=Method.seed, help="the seed of the hold-out split")
     commands[_study].add_argument("--folds", type=int, default=Method.n_folds, help="the number of folds")
+    commands[_study].add_argument("--clean-csv", help="an existing cross-section, to study as it is")
+    commands[_study].add_argument("--shared-scale", metavar="MAP", help="the map whose log scale the others share")
+    commands[_store].add_argument("--job", choices=TABLES, required=True)
     commands[_stream].add_argument("--job", choices=STREAMS, required=True)
     return parser
 

@@ -9,6 +9,8 @@ from panelmill.functions.expressions import column
 
 # One field and its closing comma, starting where the last match ended. Only a leading quote opens a field.
 _FIELD_PATTERN = r'\G("(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),'
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)\r?|[^,\n]*+)'
+_RECORD_PATTERN = rf"\G({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\n|\z)"
 _QUOTED_PATTERN = r'\A"((?:[^"]++|"")*+)"'
 
 
@@ -19,6 +21,11 @@ def matches_any(text: Column | str, patterns: Sequence[str]) -> Column:
     return column(text).rlike("(?iu)" + "|".join(f"(?:{pattern})" for pattern in patterns))
 
 
+def csv_records(body: Column | str) -> Column:
+    """The records of a CSV file. A line feed ends one unless it lies in a properly closed quoted field."""
+    return F.regexp_extract_all(column(body), F.lit(_RECORD_PATTERN), 1)
+
+
 def csv_fields(line: Column | str) -> Column:
     """The fields of one CSV line, still quoted. Null if a quote stays open.
 
@@ -29,6 +36,13 @@ def csv_fields(line: Column | str) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(F.array_join(fields, ",") == line, fields)
 
 
+def csv_quote(value: Column | str) -> Column:
+    """A value as a field, in quotes if it is empty or has a comma, a quote or a line end."""
+    text = column(value).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'\A\z|[,"\r\n]'), quoted).otherwise(text)
+
+
 def csv_unquote(field: Column | str) -> Column:
     """The text of a field from `csv_fields`."""
     field = column(field)

@@ -9,13 +9,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import column, quoted
-from panelmill.runtime.frames import collect_at_most
 
 # A term that varies by less than this share of its size varies only by rounding.
 CONSTANT_TOLERANCE = 1e-13
 
-MAX_COLLECTED_GROUPS = 1000
-
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -72,9 +69,9 @@ def _ring(df: DataFrame, terms: Sequence[str], by: Sequence[str]) -> DataFrame:
 
 
 def moments_by(df: DataFrame, terms: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
-    """The moments of each of a handful of groups, such as folds. For many groups, use `moment_table`."""
+    """The moments of groups whose number the caller has set, such as folds. For others, use `moment_table`."""
     rings = defaultdict(list)
-    for *key, term in collect_at_most(_ring(df, terms, by), MAX_COLLECTED_GROUPS * len(terms), "moments to collect"):
+    for *key, term in _ring(df, terms, by).collect():
         rings[tuple(key)].append(term)
     return {key: Moments.from_ring(sorted(ring)) for key, ring in rings.items()}
 

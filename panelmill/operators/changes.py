@@ -1,15 +1,14 @@
-"""Comparing two editions of a panel, and carrying the differences over."""
+"""Comparing two editions of a panel, and carrying differences over."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import double_sql, quoted
 from panelmill.operators.columns import project_columns
-from panelmill.operators.panel import Indicator, Panel, name_ordinals
-
-
-def _values_sql(panel: Panel, indicators: list[Indicator]) -> list[str]:
-    names = {indicator: quoted(name) for name, indicator in panel.indicators.items()}
-    return [names.get(indicator, "double(NULL)") for indicator in indicators]
+from panelmill.operators.lookup import Lookup
+from panelmill.operators.panel import CELLS, Indicator, Panel, name_ordinals
 
 
 def changed_cells(old: Panel, new: Panel, tolerance: float = 1e-9) -> DataFrame:
@@ -19,13 +18,12 @@ def changed_cells(old: Panel, new: Panel, tolerance: float = 1e-9) -> DataFrame:
     `tolerance` of the larger are equal, since sums of floats depend on the order of their terms.
     The editions are joined row by row, and only then taken apart into cells.
     """
-    ids = list(map(quoted, new.id_columns))
-    indicators = list(dict.fromkeys([*old.indicators.values(), *new.indicators.values()]))
-    before = old.frame.selectExpr(*ids, f"array({', '.join(_values_sql(old, indicators))}) AS _old")
-    after = new.frame.selectExpr(*ids, f"array({', '.join(_values_sql(new, indicators))}) AS _new")
+    indicators = list(dict.fromkeys(old.indicators + new.indicators))
+    before = old.arranged(indicators).frame.withColumnRenamed(CELLS, "_old")
+    after = new.arranged(indicators).frame.withColumnRenamed(CELLS, "_new")
     rows = before.join(after, new.id_columns, "full").where("NOT (_old <=> _new)")
     cells = rows.selectExpr("*", f"explode(sequence(0, {len(indicators) - 1})) AS ordinal").selectExpr(
-        *ids, "ordinal", "_old[ordinal] AS old_value", "_new[ordinal] AS new_value"
+        *map(quoted, new.id_columns), "ordinal", "get(_old, ordinal) AS old_value", "get(_new, ordinal) AS new_value"
     )
     change_type = f"""CASE
         WHEN old_value IS NULL AND new_value IS NOT NULL THEN 'inserted'
@@ -44,8 +42,22 @@ def apply_changes(old: Panel, new: Panel, changes: DataFrame) -> Panel:
     All other rows keep their values bit for bit.
     """
     ids = new.id_columns
-    changed = project_columns(changes, ids).distinct()
-    kept = old.frame.join(changed, ids, "left_anti")
-    kept = kept.selectExpr(*map(quoted, ids), *_values_sql(old, list(new.indicators.values())))
-    replaced = new.frame.join(changed, ids, "left_semi")
-    return new.with_frame(kept.toDF(*ids, *new.indicators).unionByName(replaced))
+    changed = Lookup(project_columns(changes, ids).distinct()).hinted
+    kept = old.arranged(new.indicators).frame.join(changed, ids, "left_anti")
+    return new.with_frame(kept.unionByName(new.frame.join(changed, ids, "left_semi")))
+
+
+def merge_cells(panel: Panel, cells: DataFrame, indicators: Sequence[Indicator], add: bool) -> Panel:
+    """The panel, in the given columns, with some cells in long form merged in. Only their rows are taken apart.
+
+    With `add`, a value adds to the one that is there. Otherwise it replaces it, and null empties the cell.
+    """
+    ids = panel.id_columns
+    touched = Lookup(project_columns(cells, ids).distinct()).hinted
+    earlier = panel.with_frame(panel.frame.join(touched, ids, "left_semi")).cells()
+    both = earlier.withColumn("is_new", F.lit(False)).unionByName(cells.withColumn("is_new", F.lit(True)))
+    value = F.sum("value") if add else F.max_by("value", "is_new")
+    merged = Panel.from_cells(
+        both.groupBy(*map(quoted, ids), "source", "indicator").agg(value.alias("value")), indicators
+    )
+    return merged.with_frame(panel.arranged(indicators).frame.join(touched, ids, "left_anti").unionByName(merged.frame))

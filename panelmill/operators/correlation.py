@@ -1,15 +1,24 @@
 """Correlations between the columns of a wide table with gaps."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.expressions import quoted
+from panelmill.functions.expressions import column, quoted
+from panelmill.runtime.workers import ship_package
 
-_MOMENTS = "a int, b int, n bigint, mean_a double, mean_b double, saa double, sbb double, sab double"
+BLOCK_COLUMNS = 256
+
+# The moments of a pair of columns are its count, two means, two sums of squares and the sum of products.
+_N_MOMENTS = 6
+_ROWS_AT_ONCE = 2048
+# A sum of squares that is less than this share of what it was subtracted from has lost too many digits.
+_CANCELLED = 1e-4
 
 
 def correlation(x: str, y: str) -> Column:
@@ -19,63 +28,102 @@ def correlation(x: str, y: str) -> Column:
     return F.expr(f"if(min({x}) < max({x}) AND min({y}) < max({y}), {ratio}, NULL) AS correlation")
 
 
-def pairwise_correlations(df: DataFrame, columns: Sequence[str], min_rows: int = 3) -> DataFrame:
-    """Pearson's correlation of every two columns, each over the rows in which both are finite.
+def pairwise_correlations(
+    df: DataFrame, cells: Column | str, min_rows: int = 3, block: int = BLOCK_COLUMNS
+) -> DataFrame:
+    """Pearson's correlation of every two places of equally long arrays, each over the rows in which both are finite.
 
-    Returns the columns' places ``a`` < ``b``, ``n_pairs`` and ``correlation``, which is null if either column
-    is constant over those rows. No row is ever expanded into its pairs of cells: each task folds its rows
-    into one set of centred moments per pair of columns, and only these are shuffled.
+    Returns the places ``a`` < ``b``, ``n_pairs`` and ``correlation``, which is null if either is constant over those
+    rows. A task works through one pair of blocks of places at a time, so its memory depends on `block` alone. Only
+    the tasks' moments are shuffled.
     """
-    numbers = df.selectExpr(*[f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)])
-    moments = numbers.mapInArrow(_moments_of_partition(len(columns)), _MOMENTS)
-    pair = "OVER (PARTITION BY a, b)"
-    # Measured from the least of the tasks' means, the means of a constant column are exactly zero.
-    shifted = moments.selectExpr("*", f"mean_a - min(mean_a) {pair} AS da", f"mean_b - min(mean_b) {pair} AS db")
-    pooled = shifted.groupBy("a", "b").agg(
-        F.expr("sum(n) AS n_pairs"),
-        *[
-            F.expr(f"sum(s{x}{y} + n * d{x} * d{y}) - sum(n * d{x}) * sum(n * d{y}) / sum(n) AS s{x}{y}")
-            for x, y in ("aa", "bb", "ab")
-        ],
+    ship_package(df.sparkSession)
+    rows = df.select(F.explode(F.array(column(cells).cast("array<double>"))).alias("cells")).where("size(cells) > 1")
+    lefts = rows.selectExpr("cells", f"explode(sequence(0, size(cells) - 1, {block})) AS a")
+    filled = lefts.withColumn("x", F.expr(f"slice(cells, a + 1, {block})")).where("array_max(x) IS NOT NULL")
+    tiles = filled.selectExpr("*", f"explode(sequence(a, size(cells) - 1, {block})) AS b").selectExpr(
+        "a", "b", "x", f"slice(cells, b + 1, {block}) AS y"
     )
+    ordered = tiles.where("array_max(y) IS NOT NULL").sortWithinPartitions("a", "b")
+    parts = ordered.mapInArrow(_moments_of_task, "a int, b int, moments binary")
+    pooled = parts.repartition("a", "b").sortWithinPartitions("a", "b")
     ratio = "if(saa > 0 AND sbb > 0, greatest(-1D, least(1D, sab / sqrt(saa) / sqrt(sbb))), NULL)"
-    return pooled.where(f"n_pairs >= {min_rows}").selectExpr("a", "b", "n_pairs", f"{ratio} AS correlation")
-
-
-def _moments_of_partition(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. Its helpers are nested so that it runs on executors without this package."""
-
-    def centre(values, present, count):
-        """Column means and deviations. Starting from a member of each column keeps constants exact."""
-        origin = np.where(count > 0, np.take_along_axis(values, present.argmax(axis=0)[None], axis=0)[0], 0)
-        offsets = (values - origin) * present
-        shift = offsets.sum(axis=0) / np.maximum(count, 1)
-        return origin + shift, (offsets - shift) * present
-
-    def fold(batches):
-        n = np.zeros((width, width), dtype=np.int64)
-        mean_a, mean_b, saa, sbb, sab = np.zeros((5, width, width))
-        for batch in batches if width > 1 else ():
-            table = np.column_stack([values.to_numpy(zero_copy_only=False) for values in batch.columns])
-            filled = np.isfinite(table)
-            table[~filled] = 0
-            for a in np.flatnonzero(filled[:, :-1].any(axis=0)):
-                rows, pairs = filled[:, a], np.s_[a, a + 1 :]
-                both = filled[rows, a + 1 :]
-                count = both.sum(axis=0)
-                centre_a, x = centre(np.broadcast_to(table[rows, a, None], both.shape), both, count)
-                centre_b, y = centre(table[rows, a + 1 :], both, count)
-                step_a, step_b = centre_a - mean_a[pairs], centre_b - mean_b[pairs]
-                share = count / np.maximum(n[pairs] + count, 1)
-                saa[pairs] += np.einsum("ij,ij->j", x, x) + step_a * step_a * n[pairs] * share
-                sbb[pairs] += np.einsum("ij,ij->j", y, y) + step_b * step_b * n[pairs] * share
-                sab[pairs] += np.einsum("ij,ij->j", x, y) + step_a * step_b * n[pairs] * share
-                mean_a[pairs] += step_a * share
-                mean_b[pairs] += step_b * share
-                n[pairs] += count
-        a, b = np.nonzero(n)
-        totals = {"n": n, "mean_a": mean_a, "mean_b": mean_b, "saa": saa, "sbb": sbb, "sab": sab}
-        places = {"a": a.astype(np.int32), "b": b.astype(np.int32)}
-        yield pa.RecordBatch.from_pydict(places | {name: total[a, b] for name, total in totals.items()})
-
-    return fold
+    return (
+        pooled.mapInArrow(_pooled_moments, "a int, b int, n double, saa double, sbb double, sab double")
+        .where(f"a < b AND n >= {max(min_rows, 1)}")
+        .selectExpr("a", "b", "bigint(n) AS n_pairs", f"{ratio} AS correlation")
+    )
+
+
+def _moments_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per place ``a`` and block from place ``b``."""
+
+    def runs() -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        for batch in batches:
+            a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
+            changes = np.flatnonzero((np.diff(a) != 0) | (np.diff(b) != 0)) + 1
+            starts = np.union1d(changes, np.arange(0, len(a), _ROWS_AT_ONCE)).tolist()
+            for start, stop in zip(starts, [*starts[1:], len(a)]):
+                x, y = (batch[side][start:stop].flatten().to_numpy(zero_copy_only=False) for side in "xy")
+                yield (a[start], b[start]), _moments(x.reshape(stop - start, -1), y.reshape(stop - start, -1))
+
+    for (a, b), moments in _folded(runs()):
+        places = a + np.arange(moments.shape[1], dtype=np.int32)
+        packed = [own.tobytes() for own in moments.swapaxes(0, 1)]
+        yield pa.record_batch({"a": places, "b": np.full_like(places, b), "moments": packed})
+
+
+def _pooled_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per pair of places."""
+    parts = (
+        ((row["a"], row["b"]), np.frombuffer(row["moments"]).reshape(_N_MOMENTS, -1))
+        for batch in batches
+        for row in batch.to_pylist()
+    )
+    for (a, b), (n, _, _, saa, sbb, sab) in _folded(parts):
+        places = b + np.arange(len(n), dtype=np.int32)
+        yield pa.record_batch({"a": np.full_like(places, a), "b": places, "n": n, "saa": saa, "sbb": sbb, "sab": sab})
+
+
+def _folded(parts: Iterator[tuple[tuple, np.ndarray]]) -> Iterator[tuple[tuple, np.ndarray]]:
+    for key, own in groupby(parts, lambda part: part[0]):
+        yield key, reduce(_combined, (moments for _, moments in own))
+
+
+def _combined(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The moments of both sets of rows together. A constant column's sum of squares stays exactly zero."""
+    share, (step_a, step_b) = other[0] / np.maximum(one[0] + other[0], 1), other[1:3] - one[1:3]
+    total = one + other
+    total[1:3] = one[1:3] + np.array([step_a, step_b]) * share
+    total[3:] += np.array([step_a * step_a, step_b * step_b, step_a * step_b]) * (one[0] * share)
+    return total
+
+
+def _moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The moments of each column of `x` with each of `y`, from matrix products.
+
+    Where a column hardly varies over the rows that it shares with another, the products cancel, and that pair is
+    summed directly.
+    """
+    has_x, has_y = np.isfinite(x), np.isfinite(y)
+    (centre_x, dx), (centre_y, dy) = _centred(x, has_x), _centred(y, has_y)
+    ones_x, ones_y = has_x.astype(float), has_y.astype(float)
+    n, squares_a, squares_b = ones_x.T @ ones_y, (dx * dx).T @ ones_y, ones_x.T @ (dy * dy)
+    off_a, off_b = dx.T @ ones_y / np.maximum(n, 1), ones_x.T @ dy / np.maximum(n, 1)
+    saa, sbb, sab = squares_a - n * off_a * off_a, squares_b - n * off_b * off_b, dx.T @ dy - n * off_a * off_b
+    moments = np.array([n, centre_x[:, None] + off_a, centre_y + off_b, saa, sbb, sab]) * (n > 0)
+    is_unsure = (n > 0) & ((saa <= _CANCELLED * squares_a) | (sbb <= _CANCELLED * squares_b))
+    for a in np.flatnonzero(is_unsure.any(axis=1)):
+        shared = np.ix_(has_x[:, a], is_unsure[a])
+        (mean_a, u), (mean_b, v) = _centred(x[has_x[:, a], a, None], has_y[shared]), _centred(y[shared], has_y[shared])
+        moments[1:, a, is_unsure[a]] = mean_a, mean_b, (u * u).sum(axis=0), (v * v).sum(axis=0), (u * v).sum(axis=0)
+    return moments
+
+
+def _centred(values: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Column means and deviations, zero where absent. Starting from a member of each column keeps constants exact."""
+    values = np.where(present, values, 0)
+    origin = np.take_along_axis(values, present.argmax(axis=0)[None], axis=0)[0]
+    offsets = (values - origin) * present
+    shift = offsets.sum(axis=0) / np.maximum(present.sum(axis=0), 1)
+    return origin + shift, (offsets - shift) * present

@@ -15,7 +15,7 @@ from panelmill.functions.numbers import finite, finite_log
 from panelmill.operators.columns import with_costly_column
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.lookup import Lookup
-from panelmill.operators.panel import SHARE_SIGN, Indicator, Panel
+from panelmill.operators.panel import CELLS, SHARE_SIGN, Indicator, Panel
 from panelmill.operators.themes import Theme
 
 LABEL = "log_gdp"
@@ -108,14 +108,14 @@ def feature_matrix_by_group(
     Rows of a group that lacks a winner for some theme are left out.
     """
     choice = f"struct(theme_no, mean_value, contains(indicator, '{SHARE_SIGN}') AS is_share)"
-    places = literal([[item.source, item.name] for item in panel.indicators.values()], "array<array<string>>")
+    places = literal([[item.source, item.name] for item in panel.indicators], "array<array<string>>")
     place = F.array_position(places, F.array("source", "indicator")).cast("int") - 1
     recipes = winners.groupBy(*by).agg(
         F.sort_array(F.collect_list(F.expr(choice).withField("place", place))).alias("_recipe")
     )
     rows = Lookup(recipes.where(f"size(_recipe) = {len(themes)}")).join(panel.frame, by)
 
-    rows = with_costly_column(rows, "_cells", F.expr(f"array({', '.join(map(quoted, panel.indicators))})"))
+    rows = with_costly_column(rows, "_cells", F.col(CELLS))
     filled = "coalesce(_cells[winner.place], winner.mean_value)"
     prepared = F.expr(f"transform(_recipe, winner -> if(winner.is_share, {filled}, ln({filled})))")
     return with_costly_column(rows, "_features", prepared).select(

@@ -1,6 +1,6 @@
 """Conforming tables to shared keys. Keys match exactly, and null keys never match.
 
-``skewed=True`` says that one key may hold a large part of the first table, as in a raw feed. A panel has
+``skewed=True`` says that one key may hold a large part of either table, as in a raw feed. A panel has
 at most a row per year and catalog entry for each key, and gets a plain join.
 """
 
@@ -18,11 +18,13 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _join(left: DataFrame, right: DataFrame, on: list[str], how: str, skewed: bool = False) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, skewed: bool = False, row_key: str | None = None
+) -> DataFrame:
     clashes = sorted(set(left.columns).intersection(right.columns).difference(on))
     if clashes:
         raise ValueError(f"Both sides of the join have the columns {clashes}; rename them first")
-    return Lookup(right).join(left, on, how) if skewed else left.join(right, on, how)
+    return Lookup(right).join(left, on, how, row_key) if skewed else left.join(right, on, how)
 
 
 def enrich(
@@ -76,12 +78,13 @@ def align_columns(frames: Sequence[DataFrame], on: str | Sequence[str]) -> DataF
     return reduce(lambda left, right: _join(left, right, _keys(on), "full"), frames)
 
 
-def attach_geometry(shapes: DataFrame, df: DataFrame, on: str) -> DataFrame:
+def attach_geometry(shapes: DataFrame, df: DataFrame, on: str, shape_id: str | None = None) -> DataFrame:
     """Give every map shape the matching rows of `df`, or nulls. Geometry is carried along untouched.
 
-    Maps file their unassigned shapes under one placeholder code, so the join expects a hot key.
+    Maps file their unassigned shapes under one placeholder code, so the join expects a hot key. Naming the shapes'
+    unique `shape_id` lets it split that key without first storing a copy of the geometry.
     """
-    return _join(shapes, df, [on], "left", skewed=True)
+    return _join(shapes, df, [on], "left", skewed=True, row_key=shape_id)
 
 
 def append_batches(frames: Sequence[DataFrame]) -> DataFrame:

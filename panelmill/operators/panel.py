@@ -1,18 +1,22 @@
 """A wide table together with what its columns mean."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.expressions import column, literal, quoted
-from panelmill.operators.columns import project_columns, rename_columns
+from panelmill.functions.expressions import column, let, literal, quoted
+from panelmill.operators.columns import project_columns, with_costly_column
+from panelmill.operators.joins import merge_sources
+from panelmill.runtime.frames import local_frame
 from panelmill.runtime.scratch import pin
 
 # An indicator whose name holds this sign is a share. All others are levels, which are read on a log scale.
 SHARE_SIGN = "%"
 
+CELLS = "cells"
+
 
 @dataclass(frozen=True)
 class Indicator:
@@ -28,59 +32,117 @@ class Indicator:
 
 @dataclass(frozen=True)
 class Panel:
-    """Rows of entities, or of entities and periods, with a double column per indicator.
+    """Rows of entities, or of entities and periods, with a value for each of some indicators.
 
-    Indicator names make poor column names: Spark ignores case, and two sources may use the same name.
-    The frame therefore has plain column names, and `indicators` maps them to their meaning, in panel order.
-    An indicator's place in that order, from 0, is its ``ordinal``.
+    The values of a row are one array, `CELLS`, so plans are as small for ten thousand indicators as for ten, and
+    names that Spark couldn't tell apart as columns stay apart. An indicator's place in the array and in
+    `indicators`, from 0, is its ``ordinal``.
     """
 
     frame: DataFrame
-    indicators: Mapping[str, Indicator]
+    indicators: tuple[Indicator, ...]
+
+    @classmethod
+    def from_columns(cls, wide: DataFrame, indicators: Sequence[Indicator]) -> "Panel":
+        """From a table whose last columns hold the indicators, as doubles."""
+        names = list(map(quoted, wide.columns))
+        ids, values = names[: len(names) - len(indicators)], names[len(names) - len(indicators) :]
+        packed = f"explode(array(cast(array({', '.join(values)}) AS array<double>))) AS {CELLS}"
+        return cls(wide.selectExpr(*ids, packed), tuple(indicators))
+
+    @classmethod
+    def from_values(cls, values: DataFrame, indicators: Sequence[Indicator]) -> "Panel":
+        """The reverse of `values`. A row has at most one value per ordinal, so no group outgrows the row."""
+        ids = [name for name in values.columns if name not in ("ordinal", "value")]
+        listed = values.groupBy(*map(column, ids)).agg(F.expr("collect_list(struct(ordinal, value)) AS _listed"))
+        end = F.expr(f"named_struct('ordinal', {len(indicators)}, 'value', double(NULL))")
+
+        def with_gaps(cells: Column) -> Column:
+            def padded(cell: Column, at: Column) -> Column:
+                gap = cell["ordinal"] - F.coalesce(F.get(cells, at - 1)["ordinal"] + 1, F.lit(0))
+                return F.array_append(F.array_repeat(F.expr("double(NULL)"), gap), cell["value"])
+
+            return F.slice(F.flatten(F.transform(cells, padded)), 1, len(indicators))
+
+        dense = let(F.sort_array(F.array_append("_listed", end)), with_gaps)
+        return cls(with_costly_column(listed, CELLS, dense).drop("_listed"), tuple(indicators))
+
+    @classmethod
+    def from_cells(cls, cells: DataFrame, indicators: Sequence[Indicator]) -> "Panel":
+        """The reverse of `cells`. Cells of other indicators are left out."""
+        header = [(item.source, item.name, ordinal) for ordinal, item in enumerate(indicators)]
+        ordinals = local_frame(cells.sparkSession, header, "source string, indicator string, ordinal int")
+        return cls.from_values(cells.join(ordinals, ["source", "indicator"]).drop("source", "indicator"), indicators)
 
     @property
     def id_columns(self) -> list[str]:
         """The columns that identify or describe a row."""
-        return [name for name in self.frame.columns if name not in self.indicators]
+        return [name for name in self.frame.columns if name != CELLS]
 
     def with_frame(self, frame: DataFrame) -> "Panel":
-        """A panel over a frame derived from this one, with those indicators that it still has."""
-        remaining = set(frame.columns)
-        return Panel(frame, {name: item for name, item in self.indicators.items() if name in remaining})
+        """The same indicators over a frame derived from this one."""
+        return Panel(frame, self.indicators)
 
     def pinned(self) -> "Panel":
         """The same panel, computed once, for plans that read it several times."""
         return self.with_frame(pin(self.frame))
 
+    def with_values(self) -> "Panel":
+        """Without the rows whose cells are all empty."""
+        return self.with_frame(self.frame.where(F.array_max(CELLS).isNotNull()))
+
+    def without_empty_indicators(self) -> "Panel":
+        """Without the indicators that no row has a value for. This takes a pass over the rows."""
+        filled = sorted(row.ordinal for row in self.values().select("ordinal").distinct().collect())
+        return self._picked(filled, [self.indicators[ordinal] for ordinal in filled])
+
     def only(self, is_wanted: Callable[[Indicator], bool]) -> "Panel":
         """The same rows with fewer indicators."""
-        unwanted = [name for name, indicator in self.indicators.items() if not is_wanted(indicator)]
-        return self.with_frame(project_columns(self.frame, drop=unwanted))
+        wanted = [ordinal for ordinal, indicator in enumerate(self.indicators) if is_wanted(indicator)]
+        return self._picked(wanted, [self.indicators[ordinal] for ordinal in wanted])
+
+    def arranged(self, indicators: Sequence[Indicator]) -> "Panel":
+        """The same rows with exactly these indicators. Those that the panel lacks are empty."""
+        ordinals = {indicator: ordinal for ordinal, indicator in enumerate(self.indicators)}
+        return self._picked([ordinals.get(indicator) for indicator in indicators], indicators)
+
+    def beside(self, other: "Panel", on: Sequence[str]) -> "Panel":
+        """The rows whose key both panels have, with this one's indicators and then the other's."""
+        merged = merge_sources([self.frame, other.frame.withColumnRenamed(CELLS, "_more")], on)
+        return Panel(
+            merged.withColumn(CELLS, F.concat(CELLS, "_more")).drop("_more"), self.indicators + other.indicators
+        )
 
     def value_of(self, wanted: Indicator) -> Column:
-        """An indicator's column, or nulls if the panel lacks it."""
-        name = next((name for name, indicator in self.indicators.items() if indicator == wanted), None)
-        return F.lit(None).cast("double") if name is None else column(name)
+        """An indicator's values, or nulls if the panel lacks it."""
+        return F.get(CELLS, self.indicators.index(wanted)) if wanted in self.indicators else F.expr("double(NULL)")
 
     def titled(self) -> DataFrame:
-        """The frame with indicator names as column titles, for export."""
-        return rename_columns(self.frame, {name: item.name for name, item in self.indicators.items()})
+        """A column per indicator, under its own name, for export."""
+        values = ", ".join(f"get({CELLS}, {ordinal})" for ordinal in range(len(self.indicators)))
+        wide = self.frame.selectExpr(*map(quoted, self.id_columns), f"struct({values}) AS {CELLS}")
+        titles = [*self.id_columns, *(indicator.name for indicator in self.indicators)]
+        return wide.selectExpr(*map(quoted, self.id_columns), f"{CELLS}.*").toDF(*titles)
 
     def values(self) -> DataFrame:
         """A row per non-empty cell: the id columns, ``ordinal`` and ``value``."""
-        cells = f"cast(array({', '.join(map(quoted, self.indicators))}) AS array<double>)"
-        stacked = self.frame.selectExpr(*map(quoted, self.id_columns), f"posexplode({cells}) AS (ordinal, value)")
+        stacked = self.frame.selectExpr(*map(quoted, self.id_columns), f"posexplode_outer({CELLS}) AS (ordinal, value)")
         return stacked.where("value IS NOT NULL")
 
     def cells(self) -> DataFrame:
         """The panel in long form: the id columns, ``source``, ``indicator`` and ``value``."""
-        named = name_ordinals(self.values(), self.indicators.values())
+        named = name_ordinals(self.values(), self.indicators)
         return project_columns(named, [*self.id_columns, "source", "indicator", "value"])
 
+    def _picked(self, ordinals: list[int | None], indicators: Sequence[Indicator]) -> "Panel":
+        if ordinals == list(range(len(self.indicators))):
+            return self
+        cells = let(F.col(CELLS), lambda old: F.transform(literal(ordinals, "array<int>"), lambda at: F.get(old, at)))
+        return Panel(self.frame.withColumn(CELLS, cells), tuple(indicators))
+
 
-def indicator_columns(source: str, names: list[str]) -> dict[str, Indicator]:
-    """Plain column names for the indicators of one source, in the given order."""
-    return {f"{source}_{place}": Indicator(source, name) for place, name in enumerate(names)}
+def indicators_of(source: str, names: Iterable[str]) -> tuple[Indicator, ...]:
+    return tuple(Indicator(source, name) for name in names)
 
 
 def name_ordinals(df: DataFrame, indicators: Iterable[Indicator]) -> DataFrame:
@@ -89,5 +151,5 @@ def name_ordinals(df: DataFrame, indicators: Iterable[Indicator]) -> DataFrame:
     Grouping by the number and naming the groups afterwards keeps long names out of shuffles.
     """
     listed = literal(list(map(asdict, indicators)), "array<struct<source:string, name:string>>")
-    indicator = listed[F.col("ordinal")]
+    indicator = F.get(listed, "ordinal")
     return df.withColumns({"source": indicator["source"], "indicator": indicator["name"]})

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from panelmill.functions.expressions import column, literal, quoted
 from panelmill.functions.numbers import is_finite
 from panelmill.operators.filters import filter_not_null
-from panelmill.runtime.frames import collect_at_most
-
-# Spark's own default bound on a pivot. Wider data belongs in long form, which has no such bound.
-MAX_COLUMNS = 10_000
 
 # Up to this width, a conditional sum per column is cheaper than the second shuffle of a pivot.
 _NARROW_PIVOT = 32
@@ -47,7 +43,7 @@ def pivot_sum(
     rows = df.select(*map(column, [*index, key]), column(value).try_cast("double").alias(value))
     rows = filter_not_null(rows, *index, key, value)
     if columns is None:
-        found = collect_at_most(rows.select(column(key)).distinct(), MAX_COLUMNS, f"values of {key} to pivot")
+        found = rows.select(column(key)).distinct().collect()
         columns = {label: str(label) for label in sorted(row[0] for row in found)}
     rows = rows.where(column(key).isin(list(columns)))
     if 0 < len(columns) <= _NARROW_PIVOT:

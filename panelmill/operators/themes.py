@@ -60,7 +60,7 @@ def themed(panel: Panel, themes: Sequence[Theme], label: Indicator | None = None
 
 def indicator_statistics(panel: Panel, by: Sequence[str] = ()) -> DataFrame:
     """`summarize` every indicator that has values, with its ``ordinal``, ``source`` and name."""
-    return name_ordinals(summarize(panel.values(), [*by, "ordinal"]), panel.indicators.values())
+    return name_ordinals(summarize(panel.values(), [*by, "ordinal"]), panel.indicators)
 
 
 def theme_members(statistics: DataFrame, themes: Sequence[Theme]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import literal
-from panelmill.operators.filters import count_present, filter_not_null
+from panelmill.operators.filters import filter_not_null
 from panelmill.operators.joins import align_columns, append_batches, enrich
 from panelmill.operators.lookup import Lookup
 from panelmill.plans.conform import Sources
@@ -49,6 +49,11 @@ def missing_country_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     return paged.missing_pages(LandedTables(spark, input_dir).read("wb_countries"))
 
 
+def missing_country_page_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The country pages to fetch again as ``request``, ``first_page`` and ``last_page``, however many they are."""
+    return paged.missing_page_ranges(LandedTables(spark, input_dir).read("wb_countries"))
+
+
 def supply_repeat_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The supply-side observations that were delivered more than once, and so inflate the summed panel."""
     return sdmx.repeated_observations(sdmx.sdmx_observations(LandedTables(spark, input_dir).read("sdmx_data")))
@@ -58,12 +63,10 @@ def source_alignment(spark: SparkSession, input_dir: str, year: int = Scope.year
     """The sources side by side for every spelling of a country name, and whether it makes it into the study."""
     sources = Sources(LandedTables(spark, input_dir))
     survey, supply, countries = run_together(
-        spark, lambda: sources.survey_cells(year), lambda: sources.supply_panel((year, year)), lambda: sources.countries
+        spark, lambda: sources.survey_cells(year), lambda: sources.supply_cells((year, year)), lambda: sources.countries
     )
     surveyed = survey.groupBy("country_name").agg(F.expr("int(count(*)) AS n_survey_cells"))
-    supplied = supply.frame.select(
-        F.expr("area AS iso2code"), count_present(supply.frame, list(supply.indicators)).alias("n_supply_cells")
-    )
+    supplied = supply.groupBy(F.expr("area AS iso2code")).agg(F.expr("int(count(*)) AS n_supply_cells"))
     listed = countries.frame.selectExpr("country_name", "iso2code", "true AS in_dimension")
     listed = enrich(listed, supplied, "iso2code", ["n_supply_cells"], skewed=True)
     aligned = align_columns([listed, surveyed, sources.gdp(year)], "country_name")

@@ -41,6 +41,15 @@ SELECT request, n_responses, n_good, pages_announced, len(landed)::INT AS pages_
     n_good > 0 AND missing_pages = '' AS is_complete
 FROM listings"""
 
+MISSING_COUNTRY_PAGE_RANGES = f"""
+SELECT request, min(page) AS first_page, max(page) AS last_page
+FROM (
+    SELECT *, page - row_number() OVER (PARTITION BY request ORDER BY page) AS run
+    FROM (
+        SELECT request, unnest(string_split(nullif(missing_pages, ''), ','))::INT AS page
+        FROM ({MISSING_COUNTRY_PAGES})))
+GROUP BY request, run"""
+
 SUPPLY_REPEAT_AUDIT = f"""{SOURCES}
 SELECT freq, area, code, time_period, count(*) AS n_deliveries, count(DISTINCT value) AS n_distinct,
     sum(value) AS summed_value, arg_max(value, (payload_id, series_no, obs_no)) AS latest_value

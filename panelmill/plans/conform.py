@@ -1,39 +1,34 @@
 """The study's sources, decoded and brought onto common keys. Nothing here is stored."""
 
 import re
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.operators.filters import drop_empty_columns, drop_sparse_rows, filter_not_null, filter_period, search_any
-from panelmill.operators.joins import append_batches, merge_sources, restrict_to_dimension
+from panelmill.operators.filters import filter_not_null, filter_period, search_any
+from panelmill.operators.joins import append_batches, restrict_to_dimension
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import Panel
 from panelmill.operators.ranking import number_rows
-from panelmill.runtime.scratch import pin
 from panelmill.runtime.threads import computed_once, run_together
-from panelmill.settings import GDP, GDP_PER_CAPITA, SUPPLY, SURVEY, Scope
+from panelmill.settings import GDP_PER_CAPITA, SUPPLY, SURVEY, Scope
 from panelmill.sources import observations, paged, sdmx
 from panelmill.sources.tables import LandedTables
 
-SOURCE_TABLES = (
-    "wb_sources",
-    "wb_indicators",
-    "wb_observations",
-    "wb_countries",
-    "sdmx_codes",
-    "sdmx_areas",
-    "sdmx_data",
-)
-
 
 class Sources:
-    """Dimensions, catalogs and panels of one set of landed tables. A table is read only when it is asked for."""
+    """Dimensions, catalogs and panels of one set of landed tables. A table is read only when it is asked for.
+
+    `records` takes the place of the landed observation records, for example after their names were mended.
+    """
 
-    def __init__(self, tables: LandedTables, scope: Scope = Scope()):
+    def __init__(self, tables: LandedTables, scope: Scope = Scope(), records: DataFrame | None = None):
         self.tables = tables
         self.scope = scope
+        self._records = records
+
+    def records(self) -> DataFrame:
+        return self.tables.read("wb_observations") if self._records is None else self._records
 
     @computed_once
     def countries(self) -> Lookup:
@@ -52,16 +47,15 @@ class Sources:
 
     def survey_cells(self, year: int | None = None) -> DataFrame:
         """The survey's current cells of one year or all, in long form, groupings of countries included."""
-        return observations.wb_indicator_cells(self.tables.read("wb_observations"), self.indicator_names, year)
+        return observations.wb_indicator_cells(self.records(), self.indicator_names, year)
 
     def survey_panel(self, year: int | None = None) -> Panel:
         """The same cells with a row per country and year."""
-        return observations.wb_indicator_panel(self.tables.read("wb_observations"), self.indicator_names, SURVEY, year)
+        return observations.wb_indicator_panel(self.records(), self.indicator_names, SURVEY, year)
 
     def gdp(self, year: int | None = None) -> DataFrame:
         """``country_name``, ``year`` and ``gdp_per_capita``, which is null where it was withdrawn."""
-        feed = self.tables.read("wb_observations")
-        snapshot = observations.wb_indicator_snapshot(feed, self.scope.gdp_indicator_id, year)
+        snapshot = observations.wb_indicator_snapshot(self.records(), self.scope.gdp_indicator_id, year)
         return snapshot.withColumnRenamed("value", "gdp_per_capita")
 
     def supply_codes(self) -> DataFrame:
@@ -75,14 +69,20 @@ class Sources:
     def supply_indicators(self) -> DataFrame:
         """The codes that the scope's phrases find, with their ``ordinal`` in the whole list."""
         numbered, _ = number_rows(self.supply_codes(), ["first_seen"], "ordinal")
-        return search_any(numbered, "description", self._supply_patterns()).select("code", "description", "ordinal")
+        return self._searched(numbered).select("code", "description", "ordinal")
+
+    @computed_once
+    def found_codes(self) -> Lookup:
+        """``code`` and ``description`` of the `supply_indicators`."""
+        return Lookup(self._searched(self.supply_codes()).select("code", "description"))
+
+    def supply_cells(self, years: tuple[int, int] | None = None, responses: DataFrame | None = None) -> DataFrame:
+        """The `supply_indicators` per listed area and year in long form, from some responses or all."""
+        return sdmx.sdmx_cells(self._delivered(responses), self.found_codes, self.supply_areas(), years)
 
     def supply_panel(self, years: tuple[int, int] | None = None) -> Panel:
-        """The `supply_indicators` with a row per listed area and year, for a range of years or all."""
-        delivered = sdmx.sdmx_observations(self.tables.read("sdmx_data"))
-        return sdmx.sdmx_panel(
-            delivered, self.supply_codes(), self.supply_areas(), self._supply_patterns(), SUPPLY, years
-        )
+        """The same cells with a row per area and year."""
+        return sdmx.sdmx_panel(self._delivered(), self.found_codes, self.supply_areas(), SUPPLY, years)
 
     def cross_section(self) -> Panel:
         """`clean_panel` for the scope's year, straight from the landed tables."""
@@ -93,62 +93,63 @@ class Sources:
             lambda: self.supply_panel((year, year)),
             lambda: self.countries,
         )
-        return clean_panel(survey, supply, countries.hinted, self.gdp(year), year)
-
-    def yearly_cross_sections(self) -> Panel:
-        """A row for each country and year that all three sources cover."""
-        survey, supply = run_together(self.tables.spark, self.survey_panel, self._supply_by_name)
-        # The supply side has its names from the dimension, so joining it leaves only real countries.
-        return _side_by_side(_with_values(survey), supply, self.gdp(), ["country_name", "year"])
+        return clean_panel(survey, supply, countries, self.gdp(year), year)
 
     def facts(self) -> DataFrame:
         """The cells of all sources and years for the countries of the dimension, in long form."""
-        survey, supply = run_together(self.tables.spark, self.survey_cells, self._supply_by_name)
+        survey, supply, countries = run_together(
+            self.tables.spark, self.survey_cells, self.supply_cells, lambda: self.countries
+        )
         named = append_batches([survey.withColumn("source", F.lit(SURVEY)), _label_panel(self.gdp()).cells()])
-        listed = restrict_to_dimension(named, self.countries.hinted, "country_name", listed_once=True)
-        return append_batches([listed, supply.cells()]).select("country_name", "year", "source", "indicator", "value")
+        listed = restrict_to_dimension(named, countries.hinted, "country_name", listed_once=True)
+        supplied = by_country_name(supply, countries).withColumn("source", F.lit(SUPPLY))
+        return append_batches([listed, supplied]).select("country_name", "year", "source", "indicator", "value")
 
-    def _supply_by_name(self) -> Panel:
-        supply, countries = run_together(self.tables.spark, self.supply_panel, lambda: self.countries)
-        return _by_country_name(supply, countries.frame)
+    def covered_facts(self) -> DataFrame:
+        """The `facts` of each country and year that all three sources cover."""
+        n_sources = F.size(F.collect_set("source").over(Window.partitionBy("country_name", "year")))
+        return self.facts().withColumn("n_sources", n_sources).where("n_sources = 3").drop("n_sources")
 
-    def _supply_patterns(self) -> list[str]:
-        return [re.escape(phrase) for phrase in self.scope.supply_phrases]
+    def _delivered(self, responses: DataFrame | None = None) -> DataFrame:
+        responses = self.tables.read("sdmx_data") if responses is None else responses
+        if self.scope.supply_dataset is not None:
+            responses = responses.where(sdmx.requested_dataset() == self.scope.supply_dataset)
+        return sdmx.sdmx_observations(responses)
 
+    def _searched(self, codes: DataFrame) -> DataFrame:
+        return search_any(codes, "description", [re.escape(phrase) for phrase in self.scope.supply_phrases])
 
-def clean_panel(survey: Panel, supply: Panel, countries: DataFrame, gdp: DataFrame, year: int) -> Panel:
-    """One year's cross-section: a row per country that has a value in each of the three sources.
+
+def covered_countries(survey: Panel, supply: Panel, countries: Lookup, year: int, only: Lookup | None = None) -> Panel:
+    """A row per country of the dimension that has a value in both panels in the year.
 
     Survey columns that no country of the dimension fills in that year are dropped. Supply columns all stay.
+    `only` lists the ``country_name``s to work out, without changing the columns.
     """
-    surveyed = _with_values(_in_year(survey, year)).frame
-    surveyed = pin(restrict_to_dimension(surveyed, countries, "country_name", listed_once=True))
-    pruned = survey.with_frame(drop_empty_columns(surveyed, among=list(survey.indicators)))
-    supplied = _by_country_name(_with_values(_in_year(supply, year)), countries)
-    return _side_by_side(pruned, supplied, filter_period(gdp, "year", year).drop("year"), ["country_name"])
+    listed = restrict_to_dimension(_in_year(survey, year), countries.hinted, "country_name", listed_once=True)
+    surveyed = survey.with_frame(listed).pinned().without_empty_indicators()
+    if only is not None:
+        surveyed = surveyed.with_frame(surveyed.frame.join(only.hinted, "country_name", "left_semi"))
+        countries = Lookup(countries.frame.join(only.hinted, "country_name", "left_semi"))
+    return surveyed.beside(supply.with_frame(by_country_name(_in_year(supply, year), countries)), ["country_name"])
 
 
-def _in_year(panel: Panel, year: int) -> Panel:
-    return panel.with_frame(filter_period(panel.frame, "year", year).drop("year"))
+def clean_panel(
+    survey: Panel, supply: Panel, countries: Lookup, gdp: DataFrame, year: int, only: Lookup | None = None
+) -> Panel:
+    """One year's cross-section: the `covered_countries` that also have a GDP, which is the last column."""
+    label = _label_panel(filter_period(gdp, "year", year).drop("year"))
+    return covered_countries(survey, supply, countries, year, only).beside(label, ["country_name"])
 
 
-def _with_values(panel: Panel) -> Panel:
-    """Without the rows whose cells are all empty."""
-    return panel.with_frame(drop_sparse_rows(panel.frame, 1, among=list(panel.indicators)))
+def by_country_name(rows: DataFrame, countries: Lookup) -> DataFrame:
+    """Replace ``area`` by each ``country_name`` that has it as its code. Any number of names may share a code."""
+    return countries.select(F.expr("iso2code AS area"), "country_name").join(rows, ["area"]).drop("area")
 
 
-def _by_country_name(supply: Panel, countries: DataFrame) -> Panel:
-    """The panel has few rows per code, but any number of names may share one, so the names are the skewed side."""
-    names = countries.selectExpr("iso2code AS area", "country_name")
-    return supply.with_frame(Lookup(supply.frame).join(names, ["area"]).drop("area"))
+def _in_year(panel: Panel, year: int) -> DataFrame:
+    return filter_period(panel.with_values().frame, "year", year).drop("year")
 
 
 def _label_panel(gdp: DataFrame) -> Panel:
-    known = filter_not_null(gdp, "gdp_per_capita").withColumnRenamed("gdp_per_capita", GDP)
-    return Panel(known, {GDP: GDP_PER_CAPITA})
-
-
-def _side_by_side(survey: Panel, supply: Panel, gdp: DataFrame, on: Sequence[str]) -> Panel:
-    label = _label_panel(gdp)
-    merged = merge_sources([survey.frame, supply.frame, label.frame], on)
-    return Panel(merged, {**survey.indicators, **supply.indicators, **label.indicators})
+    return Panel.from_columns(filter_not_null(gdp, "gdp_per_capita"), [GDP_PER_CAPITA])

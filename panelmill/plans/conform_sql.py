@@ -50,7 +50,7 @@ _DATASET_ID = node('$.Structure.KeyFamilies.KeyFamily."@id"') + " ->> '$' AS dat
 _HAS_PHRASE = " OR ".join(f"contains(lower(description), '{phrase.lower()}')" for phrase in SUPPLY_PHRASES)
 
 
-def source_steps(fetched_before: str = "infinity") -> str:
+def source_steps(fetched_before: str = "infinity", records: str = "wb_observations") -> str:
     """The steps from responses to ``cross_section``, over the figures fetched before a moment."""
     is_early = f"fetched_at < TIMESTAMPTZ '{fetched_before}'"
     return f"""
@@ -114,7 +114,7 @@ country_records AS (
 ), yearly_records AS (
     SELECT indicator_id, country.value AS country_name, TRY_CAST(obs_date AS INT) AS year, record_id, fetched_at,
         {finite("obs_value")} AS value
-    FROM wb_observations
+    FROM {records}
     WHERE indicator_id IS NOT NULL AND country.value IS NOT NULL AND {is_year("obs_date")} AND {is_early}
 ), current_cells AS (
     FROM yearly_records

@@ -8,7 +8,7 @@ from panelmill.operators.columns import flatten_struct, rename_columns
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.latest import latest_per_key
 from panelmill.operators.reshape import pivot_sum
-from panelmill.plans.conform import Sources
+from panelmill.plans.conform import Sources, by_country_name
 from panelmill.runtime.scratch import new_folder
 from panelmill.settings import SUPPLY, SURVEY, Scope
 from panelmill.sources import csv_exports, paged, sdmx
@@ -81,7 +81,8 @@ def csv_history_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cached CSV panels in the form of the fact table, which they extend to earlier years.
 
     A file's name starts with its source. Survey files name their countries and supply files give their codes.
-    Of a cell's fields the last counts: by file, then line, then column.
+    Of a cell's non-empty fields the last counts: by file, then line, then column. So a later ``n/a`` withdraws a
+    number, while an empty field says nothing.
     """
     sources = Sources(LandedTables(spark, input_dir))
     files = sources.tables.read("csv_exports")
@@ -93,9 +94,9 @@ def csv_history_facts(spark: SparkSession, input_dir: str) -> DataFrame:
             cells, [key, "year", "indicator"], csv_exports.FIELD_ORDER
         ).withColumn("source", F.lit(source))
 
-    countries = sources.countries.hinted
-    survey = joins.restrict_to_dimension(latest_cells(SURVEY, "country_name"), countries, "country_name")
-    supply = joins.translate_key(latest_cells(SUPPLY, "iso2code"), countries, "iso2code", "country_name")
+    countries = sources.countries
+    survey = joins.restrict_to_dimension(latest_cells(SURVEY, "country_name"), countries.hinted, "country_name")
+    supply = by_country_name(latest_cells(SUPPLY, "area"), countries)
     facts = filter_not_null(joins.append_batches([survey, supply]), "value")
     return facts.select("country_name", "year", "source", "indicator", "value")
 
@@ -120,6 +121,7 @@ def attach_geometry(spark: SparkSession, input_dir: str, year: int = Scope.year)
     countries = paged.wb_countries(sources.tables.read("wb_countries"))
     countries = countries.selectExpr("country_id AS iso_a3", "country_name", "income_group")
     described = joins.enrich(countries, sources.gdp(year), "country_name", ["gdp_per_capita"])
-    return joins.attach_geometry(sources.tables.read("country_shapes").drop("shape_name"), described, "iso_a3").select(
+    shapes = sources.tables.read("country_shapes").drop("shape_name")
+    return joins.attach_geometry(shapes, described, "iso_a3", shape_id="shape_id").select(
         "shape_id", "iso_a3", "continent", "geometry_wkb", "country_name", "income_group", "gdp_per_capita"
     )

@@ -24,7 +24,10 @@ SELECT area, code, {", ".join(f"sum(value) FILTER (year = {year}) AS y{year}" fo
 FROM annual WHERE area IS NOT NULL AND code IS NOT NULL AND year BETWEEN 2014 AND 2018
 GROUP BY area, code"""
 
-_CSV_FIELDS = r"""
+
+def csv_field_steps(comparison: str = "=") -> str:
+    """The steps to ``csv_fields``, for the lines whose number of fields compares so with the header's."""
+    return rf"""
 lines AS (
     SELECT file_id, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line
     FROM (SELECT file_id, regexp_split_to_array(body, '\r?\n') AS lines FROM csv_exports WHERE body <> '')
@@ -37,13 +40,14 @@ lines AS (
 ), accepted AS (
     SELECT file_id, line.line_no, line.fields, header.fields AS titles, 1 + (header.fields[1] = '')::INT AS entity_no
     FROM split AS line JOIN split AS header USING (file_id)
-    WHERE header.line_no = 1 AND len(line.fields) = len(header.fields)
+    WHERE header.line_no = 1 AND len(line.fields) {comparison} len(header.fields)
 ), csv_fields AS (
     SELECT *, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS field, unnest(titles) AS title
     FROM accepted
 )"""
 
-CSV_PANEL_SCAN = f"""WITH {_CSV_FIELDS}
+
+CSV_PANEL_SCAN = f"""WITH {csv_field_steps()}
 SELECT file_id, line_no, column_no, nullif(fields[entity_no], '') AS entity,
     CASE WHEN {is_year("fields[entity_no + 1]")} THEN fields[entity_no + 1]::INT END AS year,
     title AS indicator, {decimal("field")} AS value
@@ -61,7 +65,7 @@ CSV_HISTORY_FACTS = f"""{SOURCES}, last_fields AS (
 SELECT country_name, year, source, indicator, value
 FROM last_fields JOIN entities USING (source, entity) WHERE year IS NOT NULL AND value IS NOT NULL"""
 
-CSV_TYPE_INFERENCE = f"""WITH {_CSV_FIELDS}
+CSV_TYPE_INFERENCE = f"""WITH {csv_field_steps()}
 SELECT file_id, column_no, title AS column_name, count(filled) AS n_filled, count(*) - 1 - count(filled) AS n_empty,
     CASE
         WHEN count(filled) = 0 THEN 'empty'

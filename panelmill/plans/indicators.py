@@ -9,8 +9,8 @@ from panelmill.models.evaluation import regression_metrics
 from panelmill.operators.correlation import correlation, pairwise_correlations
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.lookup import Lookup
+from panelmill.operators.panel import CELLS
 from panelmill.operators.quantiles import MEDIAN, summarize
-from panelmill.operators.ranking import number_within_groups
 from panelmill.operators.sampling import sample_per_group
 from panelmill.operators.statistics import estimate_distinct, estimate_quantiles
 from panelmill.operators.themes import in_any_theme, top_indicator_per_theme
@@ -31,9 +31,8 @@ def _feed(spark: SparkSession, input_dir: str) -> DataFrame:
 def indicator_year_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact statistics of every indicator and year across countries, with each year's ranking by median."""
     summary = summarize(pin(current_values(_feed(spark, input_dir)).drop("country_name")), ["indicator_id", "year"])
-    order = [F.desc("median_value"), "indicator_id"]
-    ranked = number_within_groups(summary.drop("n_missing"), ["year"], order, "median_rank")
-    return ranked.withColumn("median_rank", F.expr("int(median_rank)"))
+    rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("median_value"), "indicator_id"))
+    return summary.drop("n_missing").withColumn("median_rank", rank)
 
 
 def carry_forward_metrics(spark: SparkSession, input_dir: str, year: int = Scope.year) -> DataFrame:
@@ -74,10 +73,10 @@ def indicator_gdp_screen(spark: SparkSession, input_dir: str) -> DataFrame:
 def indicator_correlations(spark: SparkSession, input_dir: str, year: int = Scope.year) -> DataFrame:
     """The correlation of every two survey indicators across countries, to find the redundant ones."""
     panel = Sources(LandedTables(spark, input_dir)).survey_panel(year)
-    columns = sorted(panel.indicators, key=lambda column: panel.indicators[column].name)
-    names = literal([panel.indicators[column].name for column in columns], "array<string>")
-    return pairwise_correlations(panel.frame, columns, MIN_PAIRS).select(
-        names[F.col("a")].alias("indicator_a"), names[F.col("b")].alias("indicator_b"), "n_pairs", "correlation"
+    names = literal([indicator.name for indicator in panel.indicators], "array<string>")
+    pair = names[F.col("a")], names[F.col("b")]
+    return pairwise_correlations(panel.frame, CELLS, MIN_PAIRS).select(
+        F.least(*pair).alias("indicator_a"), F.greatest(*pair).alias("indicator_b"), "n_pairs", "correlation"
     )
 
 

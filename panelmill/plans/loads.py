@@ -2,30 +2,39 @@
 
 import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.operators.joins import append_batches
+from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import Panel
 from panelmill.operators.ranking import key_batches, number_rows
-from panelmill.plans.conform import SOURCE_TABLES, Sources, clean_panel
-from panelmill.runtime.scratch import application_folder
+from panelmill.plans.conform import Sources, clean_panel
+from panelmill.runtime.scratch import application_folder, pin
 from panelmill.runtime.threads import run_together
 from panelmill.settings import Scope
-from panelmill.sources import paged
+from panelmill.sources import csv_exports, paged
 from panelmill.sources.tables import LandedTables
-from panelmill.storage.csv_files import csv_panel
-from panelmill.storage.tables import PanelFiles, StoredPanel
+from panelmill.storage.csv_files import csv_lines
+from panelmill.storage.tables import PanelFiles, StoredPanel, StoredTable
 
 # Each stage, and the parts of the scope that its content depends on.
-_SUPPLY_SCOPE = ("supply_years", "supply_phrases", "indicator_list", "area_list")
+_SUPPLY_SCOPE = ("supply_years", "supply_phrases", "indicator_list", "area_list", "supply_dataset")
 STAGES = {
     "survey": ("survey_name",),
     "supply": _SUPPLY_SCOPE,
     "clean": ("survey_name", *_SUPPLY_SCOPE, "year", "gdp_indicator_id"),
 }
+# The landed tables behind each stage.
+_SURVEY_INPUTS = ("wb_sources", "wb_indicators", "wb_observations")
+_SUPPLY_INPUTS = ("sdmx_codes", "sdmx_areas", "sdmx_data")
+STAGE_INPUTS = {
+    "survey": _SURVEY_INPUTS,
+    "supply": _SUPPLY_INPUTS,
+    "clean": (*_SURVEY_INPUTS, *_SUPPLY_INPUTS, "wb_countries"),
+}
 # What the two source panels call their entities.
 PANEL_ENTITIES = {"survey": "country_name", "supply": "area"}
 
@@ -35,44 +44,108 @@ REQUEST_BATCHES = 25
 class Loader:
     """Builds the three stored stages of a study, and picks up after a run that stopped.
 
-    A complete stage is reused without a look at its sources; `refresh_cross_section` brings in newer data.
+    In a given folder, a complete stage is reused without a look at its sources; `refresh_cross_section` brings in
+    newer data. Without one, the jobs of a Spark application share each stage while its own landed files stay the same.
 
     Attributes:
+        tables: The landed tables, as they stood when this loader first looked at each.
         stages: The stored panels by name.
-        bases: What each stage must have been built for to be reused.
         actions: What this loader did about each stage: ``built``, ``reused`` or, if unneeded, ``skipped``.
     """
 
     def __init__(self, tables: LandedTables, folder: str | None = None, scope: Scope = Scope()):
-        self.sources = Sources(tables, scope)
+        self.tables = tables.snapshot()
+        self.sources = Sources(self.tables, scope)
         self.folder = str(folder or _default_folder(tables))
-        self.bases = {name: {part: getattr(scope, part) for part in parts} for name, parts in STAGES.items()}
         self.stages = {name: StoredPanel(tables.spark, f"{self.folder}/stages/{name}") for name in STAGES}
         self.actions = dict.fromkeys(STAGES, "skipped")
+        self._follows_inputs = not folder
 
-    def survey_panel(self) -> Panel:
-        return self._stored("survey", self.sources.survey_panel).panel()
+    def survey_panel(self, years: Collection[int] | None = None) -> Panel:
+        return self._stored("survey").panel(years)
 
-    def supply_panel(self) -> Panel:
-        return self._stored("supply", lambda: self.sources.supply_panel(self.sources.scope.supply_years)).panel()
+    def supply_panel(self, years: Collection[int] | None = None) -> Panel:
+        return self._stored("supply").panel(years)
 
     def cross_section(self) -> Panel:
         return self.load().panel()
 
     def load(self) -> PanelFiles:
         """Make sure that the cross-section is stored. If it is, the other two stages aren't needed."""
-        return self._stored("clean", self._build_cross_section)
-
-    def find(self, name: str) -> PanelFiles | None:
-        """A stage's files, if it is completely stored for this scope."""
-        return self.stages[name].find(self.bases[name])
+        return self._stored("clean")
+
+    def find(self, name: str, even_outdated: bool = False) -> PanelFiles | None:
+        """A stage's files, if they are complete and were adopted or built for this scope.
+
+        A cross-section is outdated once a panel that it was made from has been replaced.
+        """
+        files = self.stages[name].find()
+        if files is None or files.origin["is_adopted"]:
+            return files
+        is_current = self._panel_versions(name).items() <= files.origin["panels"].items()
+        if self._follows_inputs:
+            is_current &= files.origin["inputs"] == self.tables.extent(*STAGE_INPUTS[name])
+        return files if files.origin["scope"] == self._scope_of(name) and (is_current or even_outdated) else None
+
+    def origin(self, name: str, is_adopted: bool = False) -> dict:
+        """What a stage that is written now notes about where it came from."""
+        return {
+            "is_adopted": is_adopted,
+            "scope": self._scope_of(name),
+            "panels": self._panel_versions(name),
+            "inputs": self.tables.extent(*STAGE_INPUTS[name]),
+        }
+
+    def build(self, name: str) -> PanelFiles:
+        """Build a stage anew, whatever is stored."""
+        builders = {
+            "survey": self.sources.survey_panel,
+            "supply": lambda: self.sources.supply_panel(self.sources.scope.supply_years),
+            "clean": self.build_cross_section,
+        }
+        files = self.stages[name].write(builders[name](), self.origin(name))
+        self.actions[name] = "built"
+        return files
 
-    def adopt(self, name: str, csv_path: str) -> None:
-        """Take wide CSV files made elsewhere as the ``survey`` or ``supply`` stage, in place of the landed figures."""
-        if self.find("clean"):
-            raise ValueError(f"{self.folder} already has a cross-section, which wouldn't use the adopted panel")
-        panel = csv_panel(self.sources.tables.spark, csv_path, PANEL_ENTITIES[name], source=name)
-        self.stages[name].write(panel, self.bases[name])
+    def build_cross_section(self, only: Lookup | None = None) -> Panel:
+        """`clean_panel` from the study year's files of the two panels, for all countries or some."""
+        year = self.sources.scope.year
+        survey, supply, countries = run_together(
+            self.tables.spark,
+            lambda: self.survey_panel([year]),
+            lambda: self.supply_panel([year]),
+            lambda: self.sources.countries,
+        )
+        return clean_panel(survey, supply, countries, self.sources.gdp(year), year, only)
+
+    def adopt(self, name: str, csv_path: str) -> PanelFiles:
+        """Take wide CSV files made elsewhere as a stage, in place of the figures that have landed so far."""
+        return self.adopt_lines(name, csv_lines(self.tables.spark, csv_path))
+
+    def adopt_lines(self, name: str, lines: DataFrame) -> PanelFiles:
+        """`adopt` the lines of CSV files, each by its own header. An adopted stage holds under any scope.
+
+        Unusable lines are listed in the table ``quarantine/<name>``, and short ones, which are kept, in
+        ``short_lines/<name>``.
+        """
+        if name != "clean" and self.find("clean"):
+            raise ValueError(f"{self.folder} already has a cross-section, which wasn't made from the adopted panel")
+        judged = pin(csv_exports.judge_lines(lines, needs_entity=name != "clean"))
+        if name == "clean":
+            panel = csv_exports.cross_section_of(judged, self.sources.scope.year)
+        else:
+            panel = csv_exports.panel_of(judged, PANEL_ENTITIES[name], F.lit(name))
+
+        def report(table: str, condition: str) -> None:
+            listed = judged.where(condition).selectExpr("file_id", "line_no", "nvl(reason, 'short') AS reason", "line")
+            StoredTable(self.tables.spark, f"{self.folder}/{table}/{name}").write(listed)
+
+        run_together(
+            self.tables.spark,
+            lambda: report("quarantine", "reason IS NOT NULL"),
+            lambda: report("short_lines", "reason IS NULL AND is_short"),
+        )
+        return self.stages[name].write(panel, self.origin(name, is_adopted=True))
 
     def report(self) -> DataFrame:
         """The ``action`` taken about each ``stage`` that is stored, and its number of non-empty cells."""
@@ -83,26 +156,22 @@ class Loader:
                 counts.append(files.panel().values().select(*described, F.count("*").alias("n_cells")))
         return append_batches(counts)
 
-    def _build_cross_section(self) -> Panel:
-        survey, supply, countries = run_together(
-            self.sources.tables.spark, self.survey_panel, self.supply_panel, lambda: self.sources.countries
-        )
-        year = self.sources.scope.year
-        return clean_panel(survey, supply, countries.hinted, self.sources.gdp(year), year)
-
-    def _stored(self, name: str, build: Callable[[], Panel]) -> PanelFiles:
+    def _stored(self, name: str) -> PanelFiles:
         files = self.find(name)
-        if files is None:
-            files = self.stages[name].write(build(), self.bases[name])
-            self.actions[name] = "built"
-        elif self.actions[name] == "skipped":
+        if files is not None and self.actions[name] == "skipped":
             self.actions[name] = "reused"
-        return files
+        return files or self.build(name)
+
+    def _scope_of(self, name: str) -> dict:
+        return json.loads(json.dumps({part: getattr(self.sources.scope, part) for part in STAGES[name]}))
+
+    def _panel_versions(self, name: str) -> dict:
+        stored = {panel: self.stages[panel].find() for panel in PANEL_ENTITIES if name == "clean"}
+        return {panel: files.folders for panel, files in stored.items() if files}
 
 
 def _default_folder(tables: LandedTables) -> str:
-    """Jobs of one Spark application share their stages for as long as the landed files stay the same."""
-    inputs = json.dumps([str(tables.folder), str(tables.cutoff), tables.signature(*SOURCE_TABLES)])
+    inputs = json.dumps([str(tables.folder), str(tables.cutoff)])
     return application_folder(tables.spark, f"study-{hashlib.sha256(inputs.encode()).hexdigest()[:24]}")
 
 

@@ -117,8 +117,9 @@ _STUDY = f"""{SOURCES}, trial_cells AS (
 )"""
 
 
-def _three_models(trials: str) -> str:
-    return f"""{_STUDY}, design AS (
+def three_models(trials: str, more_steps: str = "") -> str:
+    """The study's steps, then those that fit each model to the training rows of `trials` and predict all rows."""
+    return f"""{_STUDY}, {more_steps} design AS (
         SELECT struct_pack(model, held_out) AS fit, CASE WHEN model LIKE 'Stochastic%' THEN 0.0001 ELSE 0 END AS alpha,
             country_name AS row_key, is_train, log_gdp AS actual,
             CASE WHEN model LIKE 'Polynomial%' THEN {with_products("features")} ELSE features END AS terms
@@ -126,7 +127,7 @@ def _three_models(trials: str) -> str:
     ), {LEAST_SQUARES}"""
 
 
-_HOLDOUT = f"""{_three_models("SELECT *, 0 AS held_out, NOT is_test AS is_train FROM split")}, holdout_predictions AS (
+_HOLDOUT = f"""{three_models("SELECT *, 0 AS held_out, NOT is_test AS is_train FROM split")}, holdout_predictions AS (
     SELECT fit.model, row_key AS country_name, actual, prediction FROM predicted WHERE NOT is_train
 ), holdout_report AS (
     SELECT fit.model, n_rows AS n_test, round_even(mae, 2) AS mae, round_even(mse, 2) AS mse,
@@ -152,7 +153,7 @@ _HOLDOUT = f"""{_three_models("SELECT *, 0 AS held_out, NOT is_test AS is_train
 )"""
 
 _FOLD_TRIALS = "SELECT *, fold <> held_out AS is_train FROM (SELECT *, unnest(range(5))::INT AS held_out FROM split)"
-_FOLDS = f"""{_three_models(_FOLD_TRIALS)}, fold_scores AS (
+_FOLDS = f"""{three_models(_FOLD_TRIALS)}, fold_scores AS (
     SELECT fit.model, fit.held_out AS fold, n_rows AS n_test, -mse AS neg_mse, r2
     FROM scores WHERE NOT is_train AND (SELECT count(*) FROM split) >= 5
 )"""

@@ -3,6 +3,9 @@
 Both jobs treat years or folds as groups of one plan, so the number of passes doesn't grow with them.
 """
 
+import json
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,27 +14,26 @@ from panelmill.models.linear import Design, LeastSquares
 from panelmill.models.moments import moments_by
 from panelmill.operators.features import LABEL, feature_matrix_by_group
 from panelmill.operators.filters import filter_not_null
-from panelmill.operators.panel import Panel
+from panelmill.operators.joins import enrich
+from panelmill.operators.panel import CELLS, Indicator, Panel
+from panelmill.operators.quantiles import MEDIAN, summarize
 from panelmill.operators.sampling import kfold_assign
-from panelmill.operators.themes import indicator_statistics, require_members, themed, top_indicator_per_theme
+from panelmill.operators.themes import (
+    in_any_theme,
+    indicator_statistics,
+    require_members,
+    themed,
+    top_indicator_per_theme,
+)
 from panelmill.plans.conform import Sources
 from panelmill.plans.study import Study
 from panelmill.runtime.frames import local_frame
-from panelmill.runtime.scratch import pin
-from panelmill.settings import GDP_PER_CAPITA, Method
+from panelmill.runtime.scratch import pin, pin_and_measure
+from panelmill.settings import GDP, GDP_PER_CAPITA, SURVEY, Method
+from panelmill.sources.observations import first_mentions
 from panelmill.sources.tables import LandedTables
 
 
-def _candidates_and_label(panel: Panel, method: Method) -> Panel:
-    wanted = {GDP_PER_CAPITA, *themed(panel, method.themes).indicators.values()}
-    return panel.only(wanted.__contains__)
-
-
-def _winners(panel: Panel, method: Method, by: str) -> DataFrame:
-    statistics = indicator_statistics(themed(panel, method.themes, label=GDP_PER_CAPITA), [by])
-    return pin(top_indicator_per_theme(statistics, method.themes, [by]))
-
-
 def _modelled(panel: Panel, winners: DataFrame, method: Method, by: str) -> DataFrame:
     features = feature_matrix_by_group(panel, method.themes, winners, GDP_PER_CAPITA, [by])
     return filter_not_null(features, *method.features, LABEL)
@@ -43,8 +45,18 @@ def study_by_year(spark: SparkSession, input_dir: str, method: Method | None = N
     A year in which a theme has no member, or with no more countries than features, is left out.
     """
     method = method or Method()
-    panel = _candidates_and_label(Sources(LandedTables(spark, input_dir)).yearly_cross_sections(), method).pinned()
-    winners = _winners(panel, method, "year")
+    sources, is_label = Sources(LandedTables(spark, input_dir)), F.col("source") == GDP
+    cells = pin(sources.covered_facts().where(is_label | in_any_theme("indicator", method.themes)))
+    mentions = first_mentions(sources.indicator_names.frame).withColumn("source", F.lit(SURVEY))
+    statistics = summarize(cells.where(~is_label), ["year", "source", "indicator"], quantiles=MEDIAN)
+    ordered = enrich(statistics, mentions, ["source", "indicator"], ["first_seen"]).withColumn(
+        "column_order", F.struct(F.col("source") != SURVEY, "first_seen", "indicator")
+    )
+    winners, chosen = pin_and_measure(
+        top_indicator_per_theme(ordered, method.themes, ["year"], tie_break="column_order"),
+        indicators=F.to_json(F.collect_set(F.array("source", "indicator"))),
+    )
+    panel = Panel.from_cells(cells, [*starmap(Indicator, json.loads(chosen["indicators"])), GDP_PER_CAPITA])
     fits = regress_by_group(_modelled(panel, winners, method, "year"), method.features, LABEL, ["year"])
     return winners.join(fits.where(f"n_rows > {len(method.features)}"), "year").selectExpr(
         "year",
@@ -70,14 +82,15 @@ def leak_free_cross_validation(
 
 def leak_free_scores(countries: Panel, method: Method) -> DataFrame:
     """``fold``, ``n_train``, ``n_test`` and ``mse`` for a cross-section. ``mse`` is null if a side is empty."""
-    panel = _candidates_and_label(countries, method)
-    labelled = panel.frame.where(panel.value_of(GDP_PER_CAPITA) > 0).select("country_name", *panel.indicators)
+    panel = countries.only({GDP_PER_CAPITA, *themed(countries, method.themes).indicators}.__contains__)
+    labelled = panel.frame.where(panel.value_of(GDP_PER_CAPITA) > 0).select("country_name", CELLS)
     trials = kfold_assign(labelled, ["country_name"], method.n_folds).selectExpr(
         "*", f"explode(sequence(0, {method.n_folds - 1})) AS held_out"
     )
     trials = trials.withColumn("is_test", F.expr("fold = held_out"))
 
-    winners = _winners(panel.with_frame(trials.where("NOT is_test")), method, "held_out")
+    candidates = themed(panel.with_frame(trials.where("NOT is_test")), method.themes, label=GDP_PER_CAPITA)
+    winners = pin(top_indicator_per_theme(indicator_statistics(candidates, ["held_out"]), method.themes, ["held_out"]))
     filled = winners.groupBy("theme").count().where(f"count = {method.n_folds}")
     require_members(method.themes, {row.theme for row in filled.collect()})
 

@@ -1,8 +1,9 @@
 """The study: from the stored cross-section to features, chart tables and model reports."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from panelmill.charts.boxes import box_stats, strip_points
 from panelmill.charts.calibration import bootstrap_band, calibration_line
 from panelmill.charts.density import group_density
-from panelmill.charts.maps import choropleth_values
+from panelmill.charts.maps import choropleth_values, map_ranges
 from panelmill.charts.pairs import pair_points
 from panelmill.functions.expressions import literal, quoted
 from panelmill.models.evaluation import Model, cross_validate, cv_report, error_report, fit_predict, regression_metrics
@@ -19,7 +20,7 @@ from panelmill.models.pca import pca_project
 from panelmill.operators.correlation import correlation
 from panelmill.operators.features import LABEL, exploration_features, feature_matrix
 from panelmill.operators.filters import filter_not_equal, filter_not_null
-from panelmill.operators.joins import attach_geometry, enrich, merge_sources
+from panelmill.operators.joins import enrich, merge_sources, restrict_to_dimension
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import Panel, name_ordinals
 from panelmill.operators.quantiles import MEDIAN, QUARTILES, summarize
@@ -69,8 +70,8 @@ class Study:
         method: Method | None = None,
     ):
         self.spark = spark
-        self.tables = LandedTables(spark, input_dir)
-        self.loader = Loader(self.tables, output_dir, scope)
+        self.loader = Loader(LandedTables(spark, input_dir), output_dir, scope)
+        self.tables = self.loader.tables
         self.method = method or Method()
 
     def run(self) -> DataFrame:
@@ -91,45 +92,50 @@ class Study:
     def _cross_section(self) -> PanelFiles:
         return self.loader.load()
 
+    def _derived(self, name: str, build: Callable[[], DataFrame], by_themes: bool = True) -> DataFrame:
+        """A Parquet table kept beside the cross-section, and built again once that or the dimension has changed."""
+        themes = [asdict(theme) for theme in self.method.themes if by_themes]
+        basis = [self._cross_section.folders, self.tables.extent("wb_countries"), themes]
+        return materialize(self.spark, f"{self.loader.folder}/stages/{name}", build, basis)
+
     @computed_once
     def countries(self) -> Panel:
-        """The cross-section with each country's id and income group.
-
-        The analysis makes many passes over few columns, so it reads a Parquet copy kept beside the CSV files.
-        """
+        """The cross-section with each country's id and income group. The analysis never parses the CSV again."""
         stage = self._cross_section
 
         def with_attributes() -> DataFrame:
             dimension = self.loader.sources.countries.hinted
             return enrich(stage.panel().frame, dimension, "country_name", ["country_id", "income_group"])
 
-        basis = [stage.location, self.tables.signature("wb_countries")]
-        copy = materialize(self.spark, f"{self.loader.folder}/stages/clean_columnar", with_attributes, basis)
-        return Panel(copy, stage.indicators)
+        return Panel(self._derived("clean_columnar", with_attributes, by_themes=False), stage.indicators)
 
     @computed_once
     def _candidates(self) -> Panel:
         return themed(self.countries, self.method.themes, label=GDP_PER_CAPITA)
 
     @computed_once
-    def _ranked_members(self) -> Lookup:
-        statistics = indicator_statistics(self._candidates)
-        return Lookup(rank_by_median(statistics, self.method.themes), themes=F.collect_set("theme"))
+    def _members(self) -> DataFrame:
+        """Exact quartiles take several passes, so the ranked members are stored for all the tables that need them."""
+        return self._derived(
+            "members", lambda: rank_by_median(indicator_statistics(self._candidates), self.method.themes)
+        )
 
     @computed_once
-    def _winners(self) -> list[Row]:
-        """Exact medians take several passes, so the winners are stored with the cross-section they came from."""
-        basis = [self._cross_section.location, [asdict(theme) for theme in self.method.themes]]
-        return materialize(self.spark, f"{self.loader.folder}/stages/winners", self._pick_winners, basis).collect()
+    def _ranked_members(self) -> Lookup:
+        return Lookup(self._members)
 
-    def _pick_winners(self) -> DataFrame:
-        require_members(self.method.themes, self._ranked_members.measures["themes"])
-        return self._ranked_members.frame.where("median_rank = 1")
+    @computed_once
+    def winners(self) -> list[Row]:
+        """Each theme's member with the highest median, and its statistics. A theme without members is an error."""
+        winners = self._members.where("median_rank = 1").collect()
+        require_members(self.method.themes, {winner.theme for winner in winners})
+        return winners
 
     @computed_once
     def features(self) -> DataFrame:
-        """A row per country: its attributes, a feature per theme and the label."""
-        return feature_matrix(self.countries, self.method.themes, self._winners, GDP_PER_CAPITA)
+        """A row per country: its attributes, a feature per theme and the label. Models make many passes over it."""
+        themes = self.method.themes
+        return self._derived("features", lambda: feature_matrix(self.countries, themes, self.winners, GDP_PER_CAPITA))
 
     def clean_cross_section(self) -> DataFrame:
         """The non-empty cells of the cross-section."""
@@ -137,7 +143,9 @@ class Study:
 
     def theme_winners(self) -> DataFrame:
         """Each theme's member with the highest median. Ties go to the earlier column of the cross-section."""
-        return self._pick_winners().select("theme", "theme_no", "source", "indicator", "median_value", "n_values")
+        rows = map(itemgetter("theme", "theme_no", "source", "indicator", "median_value", "n_values"), self.winners)
+        schema = "theme string, theme_no int, source string, indicator string, median_value double, n_values bigint"
+        return local_frame(self.spark, rows, schema)
 
     def theme_feature_matrix(self) -> DataFrame:
         """The model input: `features` without the attributes."""
@@ -159,7 +167,7 @@ class Study:
         themes = self.method.themes
         undefined = ", ".join(f"count_if({quoted(theme.feature)} IS NULL)" for theme in themes)
         counts = self.features.selectExpr("count(*) AS n_countries", f"array({undefined}) AS undefined")
-        winners = [winner.asDict() for winner in self._winners]
+        winners = [winner.asDict() for winner in self.winners]
         listed = literal(
             winners, "array<struct<theme:string, theme_no:int, indicator:string, n_values:bigint, mean_value:double>>"
         )
@@ -180,7 +188,7 @@ class Study:
             lambda: summarize(filter_not_null(values, "income_group"), ["ordinal", "income_group"], quantiles=MEDIAN),
             lambda: group_median(values, ["ordinal"]).withColumnRenamed("median_value", "overall_median"),
         )
-        profile = name_ordinals(merge_sources([groups, overall], "ordinal"), self.countries.indicators.values())
+        profile = name_ordinals(merge_sources([groups, overall], "ordinal"), self.countries.indicators)
         return profile.withColumnRenamed("n_values", "n_countries").select(
             "source", "indicator", "income_group", "n_countries", "mean_value", "median_value", "overall_median"
         )
@@ -194,12 +202,17 @@ class Study:
         first_by_name = self.countries.frame.groupBy(F.expr("country_id AS iso_a3")).agg(
             F.min(F.struct("country_name", *values)).alias("country")
         )
-        shapes = filter_not_equal(self.tables.read("country_shapes"), "continent", self.method.hidden_continent)
-        geo = attach_geometry(shapes, first_by_name.select("iso_a3", "country.*"), "iso_a3")
+        shapes, mapped = self.tables.read("country_shapes"), Lookup(first_by_name.select("iso_a3", "country.*"))
+        shown = filter_not_equal(shapes, "continent", self.method.hidden_continent)
+        logarithmic, shared = [name for name in maps if not maps[name].is_share], self.method.shared_map_scale
+
+        def ranges_over(some: DataFrame) -> dict:
+            return map_ranges(restrict_to_dimension(mapped.hinted, some, "iso_a3"), list(maps), logarithmic)
+
+        ranges = ranges_over(shown) | ({shared: ranges_over(shapes).get(shared)} if shared else {})
+        geo = mapped.join(shown, ["iso_a3"], "left", row_key="shape_id")
         coloured = choropleth_values(
-            geo.select("shape_id", "country_name", "geometry_wkb", *maps),
-            list(maps),
-            logarithmic=[name for name, indicator in maps.items() if not indicator.is_share],
+            geo.select("shape_id", "country_name", "geometry_wkb", *maps), list(maps), logarithmic, shared, ranges
         )
         stored = self.output("maps").write(coloured, partition_by=["map_name"])
         return stored.select("shape_id", "map_name", "country_name", "value", "is_missing", "colour_position")
@@ -240,13 +253,13 @@ class Study:
     # Models
 
     @property
-    def _modelled(self) -> DataFrame:
+    def modelled(self) -> DataFrame:
         """The countries whose features and label are all defined."""
         return filter_not_null(self.features.drop("country_id"), *self.method.features, LABEL)
 
     @computed_once
     def _split(self) -> DataFrame:
-        return holdout_split(self._modelled, "country_name", self.method.test_size, self.method.seed)
+        return holdout_split(self.modelled, "country_name", self.method.test_size, self.method.seed)
 
     @property
     def _training(self) -> DataFrame:
@@ -254,7 +267,7 @@ class Study:
 
     @computed_once
     def _folds(self) -> DataFrame:
-        return kfold_assign(self._modelled, ["country_name"], self.method.n_folds)
+        return kfold_assign(self.modelled, ["country_name"], self.method.n_folds)
 
     @computed_once
     def _predictions(self) -> DataFrame:

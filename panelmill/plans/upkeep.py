@@ -5,12 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.operators.changes import apply_changes, changed_cells
 from panelmill.plans.conform import Sources
 from panelmill.plans.loads import Loader
-from panelmill.runtime.scratch import new_folder, pin_and_measure
-from panelmill.runtime.threads import run_together
-from panelmill.sources.observations import CELL, CELL_SCHEMA, current_cells, yearly_records
+from panelmill.plans.refresh import refresh_cross_section
+from panelmill.runtime.scratch import new_folder
+from panelmill.sources.observations import CELL_KEY, CELL_SCHEMA, current_cells, yearly_records
 from panelmill.sources.tables import LandedTables
 from panelmill.storage.keyed import KeyedTable
 from panelmill.storage.tables import StoredTable
@@ -28,7 +27,7 @@ def unified_fact_table(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def cell_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table of current cells. ``merge_action`` tells how each row last came to be."""
-    return KeyedTable(spark, f"{folder}/cells", f"{CELL_SCHEMA}, merge_action string", CELL)
+    return KeyedTable(spark, f"{folder}/cells", f"{CELL_SCHEMA}, merge_action string", CELL_KEY)
 
 
 def merge_observations(table: KeyedTable, observations: DataFrame) -> int:
@@ -37,7 +36,7 @@ def merge_observations(table: KeyedTable, observations: DataFrame) -> int:
     The rows of the first load are marked ``kept``; later ones ``inserted`` or ``updated``. A record never
     replaces a newer one, and a withdrawn cell keeps its row so that an older record can't bring it back.
     """
-    action = F.lit("kept") if table.current() is None else F.expr("if(is_new_key, 'inserted', 'updated')")
+    action = F.lit("kept") if table.current() is None else F.expr("if(replaced IS NULL, 'inserted', 'updated')")
     newer = table.newer_rows(current_cells(yearly_records(observations)), ["record_id"])
     return table.apply(newer.withColumn("merge_action", action))
 
@@ -54,21 +53,6 @@ def observation_upsert(
     return table.read()
 
 
-def refresh_cross_section(loader: Loader, tables: LandedTables) -> DataFrame:
-    """Bring the loader's stored cross-section up to date with `tables`, and return the cells that changed.
-
-    Responses land late and out of order, so the year is worked out again from all of them rather than from
-    those that look new. If nothing differs, nothing is written. The two source panels stay as they were.
-    """
-    old, new = run_together(
-        tables.spark, loader.cross_section, lambda: Sources(tables, loader.sources.scope).cross_section().pinned()
-    )
-    changes, measures = pin_and_measure(changed_cells(old, new), n_changes=F.count("*"))
-    if measures["n_changes"] or list(old.indicators.values()) != list(new.indicators.values()):
-        loader.stages["clean"].write(apply_changes(old, new, changes), loader.bases["clean"])
-    return changes
-
-
 def cross_section_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: datetime = FIRST_CROSS_SECTION_CUTOFF
 ) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Small tables on their way into and out of Spark, and inputs too compact to keep a cluster busy."""
+"""Small tables on their way into Spark, and inputs too compact to keep a cluster busy."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,14 +15,6 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a frame that describes a schema. More than `limit` is an error, never a shorter result."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"More than {limit:,} {what}")
-    return rows
-
-
 def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of the rows ahead of a step that does much work per row.
 

@@ -50,7 +50,10 @@ MODELS = {
 
 @dataclass(frozen=True)
 class Scope:
-    """Which data a study loads. A stored stage is reused only under the scope that it was built for."""
+    """Which data a study loads. A stored stage is reused only under the scope that it was built for.
+
+    `supply_dataset` keeps the SDMX responses whose request names that dataset. By default all count.
+    """
 
     year: int = 2017
     survey_name: str = "household finance survey"
@@ -59,6 +62,7 @@ class Scope:
     supply_phrases: tuple[str, ...] = SUPPLY_PHRASES
     indicator_list: str = "CL_INDICATOR_FAS"
     area_list: str = "CL_AREA_FAS"
+    supply_dataset: str | None = None
 
     def __post_init__(self):
         first, last = self.supply_years
@@ -68,7 +72,11 @@ class Scope:
 
 @dataclass(frozen=True)
 class Method:
-    """How a study analyses its cross-section."""
+    """How a study analyses its cross-section.
+
+    `shared_map_scale` names a logarithmic map whose range over all shapes, hidden ones included, colours every
+    logarithmic map. By default each map has its own range.
+    """
 
     themes: tuple[Theme, ...] = THEMES
     models: Mapping[str, object] = field(default_factory=MODELS.copy)
@@ -78,6 +86,7 @@ class Method:
     seed: int = 10
     n_folds: int = 5
     digits: int | None = 2
+    shared_map_scale: str | None = None
 
     @property
     def features(self) -> list[str]:

@@ -1,35 +1,47 @@
-"""CSV files kept as rows of a table, ``file_id`` and ``body``, each with a header of its own.
+"""Wide CSV files, each with a header of its own.
 
-A line is accepted if it isn't empty, closes its quotes and has as many fields as the header. Other lines
-are passed over. A file is taken apart in the task that reads it, so its header never has to be joined back.
+Files that are kept as rows of a table, ``file_id`` and ``body``, are taken apart in the task that reads them, so
+their headers never have to be joined back. `storage.csv_files.csv_lines` brings files in a folder into the same
+form as `file_lines`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import literal
 from panelmill.functions.numbers import INTEGER_PATTERN, parse_decimal, parse_year
 from panelmill.functions.text import csv_fields, csv_unquote
 from panelmill.operators.columns import with_costly_column
+from panelmill.operators.latest import latest_per_key
+from panelmill.operators.panel import Indicator, Panel
 from panelmill.runtime.frames import spread
+from panelmill.settings import GDP, GDP_PER_CAPITA, SUPPLY, SURVEY
 
 FIELD_ORDER = ("file_id", "line_no", "column_no")
 
 # From narrowest to widest. A column has the widest type of any of its fields.
 COLUMN_TYPES = ["empty", "integer", "double", "string"]
 
+# In a cross-section, the title of the column between those of the survey and those of the supply side.
+SUPPLY_YEAR_TITLE = "Year"
 
-def _lines(files: DataFrame) -> DataFrame:
-    """A row per header or accepted line: its ``line_no``, its still quoted ``fields`` and the file's ``titles``."""
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """A row per header or non-empty ``line``: its ``line_no``, still quoted ``fields`` and the file's ``titles``.
+
+    Fields and titles are null where a quote stays open.
+    """
     bodies = spread(files.select("file_id", "body").where("body != ''"), "file_id")
     split = with_costly_column(bodies, "lines", F.split("body", r"\r?\n"))
     titled = with_costly_column(split, "titles", F.transform(csv_fields(F.col("lines")[0]), csv_unquote))
     lines = titled.selectExpr("file_id", "titles", "posexplode(lines) AS (place, line)")
-    return (
-        with_costly_column(lines.where("place = 0 OR line != ''"), "fields", csv_fields("line"))
-        .where("array_size(fields) = array_size(titles)")
-        .selectExpr("file_id", "titles", "place + 1 AS line_no", "fields")
-    )
+    with_fields = with_costly_column(lines.where("place = 0 OR line != ''"), "fields", csv_fields("line"))
+    return with_fields.selectExpr("file_id", "titles", "place + 1 AS line_no", "line", "fields")
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """The `file_lines` that close their quotes and have as many fields as the header."""
+    return file_lines(files).where("array_size(fields) = array_size(titles)")
 
 
 def _fields(lines: DataFrame) -> DataFrame:
@@ -57,6 +69,65 @@ def panel_cells(files: DataFrame) -> DataFrame:
     )
 
 
+def judge_lines(lines: DataFrame, needs_entity: bool = True) -> DataFrame:
+    """Add the ``entity`` and ``year`` of each of `file_lines`, and the ``reason`` why it can't be used, if any.
+
+    A line that ``is_short`` of fields is usable, with the last ones empty. A year may end in ``.0``.
+    """
+    placed = lines.withColumn("entity_place", F.expr("int(get(titles, 0) = '')"))
+    year = F.regexp_replace(csv_unquote(F.expr("get(fields, entity_place + 1)")), r"\.0\z", "")
+    keyed = placed.withColumns({"entity": csv_unquote(F.expr("get(fields, entity_place)")), "year": parse_year(year)})
+    reason = f"""CASE
+        WHEN titles IS NULL THEN 'open quote in the header'
+        WHEN line_no = 1 THEN NULL
+        WHEN fields IS NULL THEN 'open quote'
+        WHEN array_size(fields) > array_size(titles) THEN 'too many fields'
+        WHEN entity IS NULL OR entity = '' AND {needs_entity} THEN 'no entity'
+        WHEN year IS NULL THEN 'no valid year'
+    END"""
+    return keyed.selectExpr("*", f"{reason} AS reason", "array_size(fields) < array_size(titles) AS is_short")
+
+
+def panel_of(judged: DataFrame, entity: str, source: Column) -> Panel:
+    """The usable lines of `judge_lines` as one panel, with indicators in the order of their first titles.
+
+    A cell holds its last number, by file, line and column; other fields erase nothing. `source` may depend on a
+    column's ``place`` among the ``titles``, and is null for a column that is no indicator.
+    """
+    usable = judged.where("reason IS NULL")
+
+    def indicator_fields(lines: DataFrame) -> DataFrame:
+        fields = _fields(lines).withColumns({"source": source, "indicator": F.col("title")})
+        return fields.where("place > entity_place + 1 AND source IS NOT NULL")
+
+    titles = indicator_fields(usable.where("line_no = 1")).groupBy("source", "indicator")
+    header = sorted(titles.agg(F.min(F.struct(*FIELD_ORDER))).collect(), key=lambda row: row[-1])
+    numbers = with_costly_column(indicator_fields(usable.where("line_no > 1")), "value", parse_decimal("text"))
+    cell = ["entity", "year", "source", "indicator"]
+    last = latest_per_key(numbers.where("value IS NOT NULL").select(*cell, "value", *FIELD_ORDER), cell, FIELD_ORDER)
+    cells = last.drop(*FIELD_ORDER).withColumnRenamed("entity", entity)
+    return Panel.from_cells(cells, [Indicator(row.source, row.indicator) for row in header])
+
+
+def cross_section_of(judged: DataFrame, year: int) -> Panel:
+    """One year's lines of a cross-section, whose columns get their sources by position.
+
+    They are an optional row index, the country, the year, the survey's indicators, ``Year``, the supply side's
+    indicators and ``GDP per Capita``.
+    """
+    for (titles,) in judged.where("line_no = 1").select("titles").distinct().collect():
+        if not titles or SUPPLY_YEAR_TITLE not in titles[2:] or titles[-1] != GDP_PER_CAPITA.name:
+            raise ValueError(
+                f"A cross-section needs the columns {SUPPLY_YEAR_TITLE!r} and, last, {GDP_PER_CAPITA.name!r}"
+            )
+    from_the_end = F.expr("array_size(titles) - place")
+    divider = F.array_position(F.reverse("titles"), SUPPLY_YEAR_TITLE)
+    source = F.when(from_the_end == 1, GDP).when(from_the_end < F.col("divider"), SUPPLY)
+    source = source.when(from_the_end > F.col("divider"), SURVEY)
+    panel = panel_of(judged.withColumn("divider", divider), "country_name", source)
+    return panel.with_frame(panel.frame.where(F.col("year") == year).drop("year"))
+
+
 def column_types(files: DataFrame) -> DataFrame:
     """The type of every column of every file, judged by all of its fields. Only an empty field is missing."""
     type_no = (

@@ -4,6 +4,8 @@ A cell is an indicator, a country name and a year. Its record with the highest `
 even if that record has no value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,21 +13,21 @@ from panelmill.functions.numbers import finite, is_year
 from panelmill.operators.filters import filter_not_null, filter_period
 from panelmill.operators.latest import latest_per_key
 from panelmill.operators.lookup import Lookup
-from panelmill.operators.panel import Panel, indicator_columns
-from panelmill.operators.reshape import MAX_COLUMNS, place_in, widen
-from panelmill.runtime.frames import collect_at_most
+from panelmill.operators.panel import Panel, indicators_of
+from panelmill.operators.reshape import place_in
 
 CELL = ("indicator_id", "country_name", "year")
 CELL_SCHEMA = "indicator_id string, country_name string, year int, record_id bigint, value double"
+# Records arrive country by country, so stored cells are kept together by country.
+CELL_KEY = ("country_name", "indicator_id", "year")
 
 
-def yearly_records(observations: DataFrame, year: int | None = None) -> DataFrame:
-    """The records that name a cell, of one year or all: the `CELL` columns, ``record_id`` and ``value``."""
+def yearly_records(observations: DataFrame, year: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The records that name a cell, of one year or all: the `CELL` columns, ``record_id``, ``value`` and `keep`."""
     named = observations.where("indicator_id IS NOT NULL AND country.value IS NOT NULL")
     yearly = named.where(is_year("obs_date")) if year is None else filter_period(named, "obs_date", year)
-    return yearly.withColumn("value", finite("obs_value")).selectExpr(
-        "indicator_id", "country.value AS country_name", "try_cast(obs_date AS int) AS year", "record_id", "value"
-    )
+    cell = ["indicator_id", "country.value AS country_name", "try_cast(obs_date AS int) AS year"]
+    return yearly.withColumn("value", finite("obs_value")).selectExpr(*cell, "record_id", "value", *keep)
 
 
 def current_cells(records: DataFrame, indicator: str = "indicator_id") -> DataFrame:
@@ -54,13 +56,28 @@ def wb_indicator_cells(observations: DataFrame, catalog: Lookup, year: int | Non
     return cells.select("country_name", "year", "indicator", "value")
 
 
+def first_mentions(catalog: DataFrame) -> DataFrame:
+    """Each distinct ``indicator`` name, and where the catalog has it ``first_seen``."""
+    return catalog.groupBy("indicator").agg(F.min("first_seen").alias("first_seen"))
+
+
 def wb_indicator_panel(observations: DataFrame, catalog: Lookup, source: str, year: int | None = None) -> Panel:
     """`wb_indicator_cells` with a row per country and year, and a column per name in catalog order."""
-    listed = collect_at_most(catalog.frame, MAX_COLUMNS, "indicators for one wide panel")
-    names = list(dict.fromkeys(row.indicator for row in sorted(listed, key=lambda row: row.first_seen)))
-    columns = indicator_columns(source, names)
-
-    places = catalog.select("indicator_id", place_in(names, "indicator").alias("place"))
-    records = places.join(yearly_records(observations, year), ["indicator_id"])
-    cells = current_cells(records, "place")
-    return Panel(widen(cells, ["country_name", "year"], "place", "value", dict(enumerate(columns))), columns)
+    names = [row.indicator for row in sorted(first_mentions(catalog.frame).collect(), key=lambda row: row.first_seen)]
+    ordinals = catalog.select("indicator_id", place_in(names, "indicator").alias("ordinal"))
+    cells = current_cells(ordinals.join(yearly_records(observations, year), ["indicator_id"]), "ordinal")
+    return Panel.from_values(cells.select("country_name", "year", "ordinal", "value"), indicators_of(source, names))
+
+
+def revised_cells(added: DataFrame, observations: DataFrame, catalog: Lookup) -> DataFrame:
+    """`wb_indicator_cells`, emptied ones included, for just the cells that some added observations name.
+
+    A late record may have been overtaken, but only by a higher one. So of all observations, those below the lowest
+    added ``record_id`` are left out in the scan.
+    """
+    cell = ["country_name", "year", "indicator"]
+    named = catalog.join(yearly_records(added), ["indicator_id"])
+    touched = Lookup(named.groupBy(*cell).agg(F.min("record_id").alias("lowest")), lowest=F.min("lowest"))
+    rivals = yearly_records(observations.where(F.col("record_id") >= F.lit(touched.measures["lowest"])))
+    concerned = touched.join(catalog.join(rivals, ["indicator_id"]), cell, "left_semi")
+    return current_cells(concerned, "indicator").select(*cell, "value")

@@ -12,7 +12,8 @@ from panelmill.functions.json_text import as_whole_number, node
 from panelmill.operators.columns import flatten_struct, project_columns, rename_columns, with_costly_column
 from panelmill.operators.filters import filter_non_empty, filter_not_null
 from panelmill.operators.latest import latest_per_key, version_sql
-from panelmill.operators.ranking import joined_in_order
+from panelmill.operators.lookup import Lookup
+from panelmill.operators.ranking import joined_in_order, number_rows
 from panelmill.runtime.scratch import pin
 from panelmill.sources.responses import RecordPath, count_records, decode_records
 
@@ -40,15 +41,18 @@ def _meta_number(name: str) -> Column:
     return as_whole_number(node("body", f"$[0].{name}"))
 
 
-def wb_records(responses: DataFrame, record_type: str) -> DataFrame:
-    """A row per record of every readable page: ``payload_id``, ``record_no``, ``page_no`` and its fields."""
-    records = decode_records(responses, PAGE_RECORDS, record_type, page_no=_meta_number("page"))
-    return records.select("payload_id", "record_no", "page_no", "record.*")
+def wb_records(responses: DataFrame, record_type: str, with_page: bool = True) -> DataFrame:
+    """A row per record of every readable page: ``payload_id``, ``record_no``, ``page_no`` and its fields.
+
+    Leaving ``page_no`` out spares each body a parse.
+    """
+    page = {"page_no": _meta_number("page")} if with_page else {}
+    return decode_records(responses, PAGE_RECORDS, record_type, **page).select(*RECORD_ORDER, *page, "record.*")
 
 
 def wb_source_lookup(responses: DataFrame, names: Sequence[str], missing: str | None = "") -> DataFrame:
     """The ``source_id`` for each ``name``: that of the last dataset whose lower-cased name equals it."""
-    sources = wb_records(responses, SOURCE_RECORD).withColumn("name", F.lower("name"))
+    sources = wb_records(responses, SOURCE_RECORD, with_page=False).withColumn("name", F.lower("name"))
     position = F.expr(version_sql(RECORD_ORDER))
     matches = [
         F.struct(
@@ -62,7 +66,7 @@ def wb_source_lookup(responses: DataFrame, names: Sequence[str], missing: str |
 
 def wb_indicator_catalog(responses: DataFrame, source_id: str | None) -> DataFrame:
     """A dataset's indicators: ``indicator_id``, ``source_id``, its latest name and where it was ``first_seen``."""
-    records = wb_records(responses, INDICATOR_RECORD).where(F.col("source.id") == F.lit(source_id))
+    records = wb_records(responses, INDICATOR_RECORD, with_page=False).where(F.col("source.id") == F.lit(source_id))
     position = version_sql(RECORD_ORDER)
     return (
         filter_not_null(records, "id", "name")
@@ -71,30 +75,50 @@ def wb_indicator_catalog(responses: DataFrame, source_id: str | None) -> DataFra
     )
 
 
-def wb_country_records(responses: DataFrame) -> DataFrame:
+def wb_country_records(responses: DataFrame, with_page: bool = True) -> DataFrame:
     """Every record of every country page as flat columns, with nothing filtered or merged."""
-    records = flatten_struct(wb_records(responses, COUNTRY_RECORD), "incomeLevel", prefix="income_")
+    records = flatten_struct(wb_records(responses, COUNTRY_RECORD, with_page), "incomeLevel", prefix="income_")
     return rename_columns(records, _COUNTRY_COLUMNS)
 
 
 def wb_countries(responses: DataFrame) -> DataFrame:
     """The latest record of each country name. Groupings of countries are told by their lack of a capital."""
-    records = filter_non_empty(filter_not_null(wb_country_records(responses), "country_name"), "capital")
-    latest = latest_per_key(records, ["country_name"], RECORD_ORDER)
+    records = filter_not_null(wb_country_records(responses, with_page=False), "country_name")
+    latest = latest_per_key(filter_non_empty(records, "capital"), ["country_name"], RECORD_ORDER)
     return project_columns(latest, ["country_name", "country_id", "iso2code", "capital", "income_group"])
 
 
-def missing_pages(responses: DataFrame) -> DataFrame:
-    """For each request, which of the pages that it announced have landed and which must be fetched again.
-
-    A response is good if it has records and whole numbers for ``page`` and ``pages``. Pages are checked in
-    blocks, so that no task holds all page numbers of a very long listing.
-    """
+def _page_numbers(responses: DataFrame) -> DataFrame:
+    """Each response's ``request``, and its ``page`` and ``pages`` if it has records and whole numbers for both."""
     numbered = count_records(responses, PAGE_RECORDS)
     for name in ("page", "pages"):
         numbered = with_costly_column(numbered, name, _meta_number(name))
     is_good = "n_records > 0 AND page IS NOT NULL AND pages IS NOT NULL"
-    good = numbered.selectExpr("request", f"if({is_good}, page, NULL) AS page", f"if({is_good}, pages, NULL) AS pages")
+    return numbered.selectExpr("request", f"if({is_good}, page, NULL) AS page", f"if({is_good}, pages, NULL) AS pages")
+
+
+def missing_page_ranges(responses: DataFrame) -> DataFrame:
+    """The announced pages that no good response has, as a row per ``request`` and run of pages.
+
+    The work depends on the pages that have landed, however many were announced.
+    """
+    landed = pin(_page_numbers(responses).dropna().groupBy("request", "page").agg(F.expr("max(pages) AS pages")))
+    listings = Lookup(landed.groupBy("request").agg(F.expr("max(pages) AS announced")).where("announced > 0"))
+    within = listings.join(landed, ["request"], row_key="page").where("page BETWEEN 1 AND announced")
+    ends = listings.frame.selectExpr("request", "explode(array(0L, announced + 1L)) AS page")
+    posts, _ = number_rows(ends.union(within.select("request", "page")), ["request", "page"])
+    following = posts.selectExpr("request", "row_no - 1 AS row_no", "page AS next_page")
+    gaps = posts.join(following, ["request", "row_no"]).where("next_page > page + 1")
+    return gaps.selectExpr("request", "int(page + 1) AS first_page", "int(next_page - 1) AS last_page")
+
+
+def missing_pages(responses: DataFrame) -> DataFrame:
+    """For each request, which of the pages that it announced have landed and which must be fetched again.
+
+    Pages are checked in blocks, but all missing numbers of a request end up in one text. For listings that may
+    lack millions of pages, use `missing_page_ranges`.
+    """
+    good = _page_numbers(responses)
     blocks = pin(
         good.groupBy("request", F.expr(f"(bigint(page) - 1) div {_PAGES_PER_BLOCK} AS block")).agg(
             F.expr("count(*) AS n_responses"),

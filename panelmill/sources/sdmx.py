@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from panelmill.functions.json_text import as_list, as_text, node
 from panelmill.functions.numbers import is_year, parse_decimal
 from panelmill.operators.columns import with_costly_column
-from panelmill.operators.filters import filter_not_null, search_any
+from panelmill.operators.filters import filter_not_null
 from panelmill.operators.joins import append_batches, restrict_to_dimension
 from panelmill.operators.latest import latest_per_key, version_sql
 from panelmill.operators.lookup import Lookup
-from panelmill.operators.panel import Panel, indicator_columns
+from panelmill.operators.panel import Panel, indicators_of
 from panelmill.operators.ranking import number_within_groups
-from panelmill.operators.reshape import MAX_COLUMNS, pivot_sum, place_in
-from panelmill.runtime.frames import collect_at_most, spread
+from panelmill.operators.reshape import place_in
+from panelmill.runtime.frames import spread
 from panelmill.sources.responses import RecordPath, decode_records
 
 DIMENSION_RECORDS = RecordPath("$.Structure.KeyFamilies.KeyFamily.Components.Dimension", lone_object=True)
@@ -33,6 +33,8 @@ ANNUAL = "A"
 OBSERVATION_KEY = ("area", "code", "time_period", "freq")
 DELIVERY_ORDER = ("payload_id", "series_no", "obs_no")
 
+_CODES_AS_FILTER = 200
+
 # A set of codes: a list, a condition, or a table with a column of the same name.
 CodeSet = Collection[str] | Column | DataFrame
 
@@ -77,13 +79,18 @@ def number_codes(codelist: DataFrame) -> DataFrame:
     return number_within_groups(codelist, ["list_id"], ["first_seen"], "ordinal").drop("first_seen")
 
 
-def sdmx_observations(responses: DataFrame, keep_singletons: bool = True) -> DataFrame:
+def requested_dataset() -> Column:
+    """The dataset that a data response was asked for: the second piece of a request like ``CompactData/FAS/...``."""
+    return F.get(F.split("request", "/"), 1)
+
+
+def sdmx_observations(responses: DataFrame, keep_singletons: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """A row per observation that carries a value, with its place in the response and in its series.
 
     ``value`` is null if the text isn't a plain decimal number. Repeats are kept. Without `keep_singletons`,
-    a series whose only observation comes as a lone object is skipped.
+    a series whose only observation comes as a lone object is skipped. `keep` names columns to carry along.
     """
-    bodies = spread(responses.select("payload_id", "body"), "payload_id")
+    bodies = spread(responses.select("payload_id", "body", *keep), "payload_id")
     series = decode_records(bodies, SERIES_RECORDS, SERIES_RECORD).selectExpr(
         "payload_id",
         "record_no AS series_no",
@@ -91,12 +98,13 @@ def sdmx_observations(responses: DataFrame, keep_singletons: bool = True) -> Dat
         "record.`@REF_AREA` AS area",
         "record.`@INDICATOR` AS code",
         "record.Obs AS listed",
+        *keep,
     )
     observations = series.select(
         "*", F.posexplode(as_list("listed", OBSERVATION_RECORD, keep_singletons)).alias("obs_no", "obs")
     )
     as_text = observations.selectExpr(
-        *DELIVERY_ORDER, "freq", "area", "code", "obs.`@TIME_PERIOD` AS time_period", "obs.`@OBS_VALUE` AS text"
+        *keep, *DELIVERY_ORDER, "freq", "area", "code", "obs.`@TIME_PERIOD` AS time_period", "obs.`@OBS_VALUE` AS text"
     )
     return with_costly_column(as_text.where("text IS NOT NULL"), "value", parse_decimal("text")).drop("text")
 
@@ -125,31 +133,39 @@ def sdmx_slice(
     return rows
 
 
+def sdmx_cells(
+    observations: DataFrame, codes: Lookup, areas: DataFrame, years: tuple[int, int] | None = None
+) -> DataFrame:
+    """The annual sums per listed ``area``, ``year`` and ``indicator``, which is the description of one of the `codes`.
+
+    `codes` and `areas` are rows of `sdmx_codelist`. Codes that share a description add up, and so do repeated
+    observations.
+    """
+    return _in_listed_areas(_sums(observations, codes, F.expr("description AS indicator"), years), areas)
+
+
 def sdmx_panel(
-    observations: DataFrame,
-    codelist: DataFrame,
-    areas: DataFrame,
-    patterns: Sequence[str],
-    source: str,
-    years: tuple[int, int] | None = None,
+    observations: DataFrame, codes: Lookup, areas: DataFrame, source: str, years: tuple[int, int] | None = None
 ) -> Panel:
-    """A row per listed area and year, and a column per description that a pattern finds, in sorted order.
+    """`sdmx_cells` with a row per area and year, and a column per description in sorted order."""
+    names = sorted(row.description for row in codes.frame.select("description").distinct().collect())
+    sums = _sums(observations, codes, place_in(names, "description").alias("ordinal"), years)
+    panel = Panel.from_values(sums, indicators_of(source, names))
+    return panel.with_frame(_in_listed_areas(panel.frame, areas))
 
-    `codelist` and `areas` are one list each of `sdmx_codelist`. Codes that share a description add up, and so
-    do repeated observations. Areas are checked only after summing, when an area has one row per year however
-    often it was delivered.
-    """
-    found = Lookup(search_any(codelist, "description", patterns).select("code", "description"))
-    listed = collect_at_most(found.frame, MAX_COLUMNS, "indicators for one wide panel")
-    names = sorted({row.description for row in listed})
-    columns = indicator_columns(source, names)
-
-    places = found.select("code", place_in(names, "description").alias("place"))
-    # As a filter, the codes rule out a series before its observations are decoded.
-    wanted = sdmx_slice(observations, codes=[row.code for row in listed], years=years)
-    rows = places.join(wanted.select("area", "year", "code", "value"), ["code"])
-    wide = pivot_sum(rows, ["area", "year"], "place", "value", dict(enumerate(columns)))
-    return Panel(restrict_to_dimension(wide, areas.selectExpr("code AS area"), "area", listed_once=True), columns)
+
+def _sums(observations: DataFrame, codes: Lookup, label: Column, years: tuple[int, int] | None) -> DataFrame:
+    # A few codes are also a filter, which rules out a series before its observations are decoded.
+    wanted = [row.code for row in codes.frame.collect()] if codes.measures["n_rows"] <= _CODES_AS_FILTER else None
+    rows = sdmx_slice(observations, codes=wanted, years=years).select("area", "year", "code", "value")
+    labels = codes.select("code", label)
+    cells = labels.join(rows, ["code"]).groupBy("area", "year", labels.frame.columns[1])
+    return cells.agg(F.expr("sum(value) AS value"))
+
+
+def _in_listed_areas(sums: DataFrame, areas: DataFrame) -> DataFrame:
+    """Areas are checked only after summing, when an area has few rows however often it was delivered."""
+    return restrict_to_dimension(sums, areas.selectExpr("code AS area"), "area", listed_once=True)
 
 
 def latest_observations(observations: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """The landed tables and their schemas."""
 
-from dataclasses import dataclass, replace
-from datetime import datetime
+import re
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +61,8 @@ class LandedTables:
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         return self._before_cutoff(name, reader.parquet(path))
 
-    def signature(self, *names: str) -> list:
-        """A value that changes when files are added to the named tables or replaced. No rows are read."""
-        return [Folder(self.spark, self._path(name)).signature() for name in names]
+    def snapshot(self) -> "Snapshot":
+        return Snapshot(self.spark, self.folder, self.cutoff)
 
     def _path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
@@ -70,3 +71,48 @@ class LandedTables:
         if self.cutoff is None or name not in FEEDS:
             return rows
         return rows.where(F.col("fetched_at") < F.lit(self.cutoff))
+
+
+@dataclass(frozen=True)
+class Snapshot(LandedTables):
+    """Landed tables whose files are listed once, so that a job reads exactly the files that it reports."""
+
+    _listings: dict[str, dict[str, str]] = field(default_factory=dict, compare=False)
+
+    def read(self, name: str) -> DataFrame:
+        return self._rows(name, list(self._files(name).values()) or [self._path(name)])
+
+    def extent(self, *names: str) -> dict:
+        """A JSON value that says which rows the named tables have. No rows are read."""
+        cutoff = self.cutoff and self.cutoff.timestamp()
+        return {"cutoff": cutoff, "files": {name: sorted(self._files(name)) for name in names}}
+
+    def only_adds_to(self, extent: dict, *names: str) -> bool:
+        """Whether the named feeds still have all rows of an earlier `extent`, and the other tables are unchanged."""
+        now = self.extent(*names)
+        reaches_as_far = now["cutoff"] is None or extent["cutoff"] is not None and extent["cutoff"] <= now["cutoff"]
+        return reaches_as_far and all(
+            set(extent["files"][name]) <= set(files) if name in FEEDS else extent["files"][name] == files
+            for name, files in now["files"].items()
+        )
+
+    def added_since(self, extent: dict, name: str) -> DataFrame | None:
+        """The rows of a feed that an earlier `extent` lacks, or None if no file can hold any."""
+        taken_in = set(extent["files"][name])
+        old = [path for mark, path in self._files(name).items() if mark in taken_in]
+        new = [path for mark, path in self._files(name).items() if mark not in taken_in]
+        parts = [self._rows(name, new)] if new else []
+        if old and extent["cutoff"] not in (None, self.extent()["cutoff"]):
+            parts.append(
+                self._rows(name, old).where(F.col("fetched_at") >= datetime.fromtimestamp(extent["cutoff"], UTC))
+            )
+        return reduce(DataFrame.union, parts) if parts else None
+
+    def _files(self, name: str) -> dict[str, str]:
+        if name not in self._listings:
+            self._listings.setdefault(name, Folder(self.spark, self._path(name)).data_files())
+        return self._listings[name]
+
+    def _rows(self, name: str, files: list[str]) -> DataFrame:
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files]
+        return self._before_cutoff(name, self.spark.read.schema(SCHEMAS[name]).parquet(*literal_paths))

@@ -1,13 +1,19 @@
 """Folders of CSV files with headers, written and read so that text and numbers come back exactly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from panelmill.functions.numbers import finite, parse_decimal, parse_year
-from panelmill.operators.columns import columns_of_type
-from panelmill.operators.filters import filter_not_null
-from panelmill.operators.panel import Panel, indicator_columns
+from panelmill.functions.expressions import column
+from panelmill.functions.numbers import finite
+from panelmill.functions.text import csv_fields, csv_quote, csv_records, csv_unquote
+from panelmill.operators.columns import columns_of_type, with_costly_column
+from panelmill.operators.lookup import Lookup
+from panelmill.operators.panel import CELLS, Indicator, Panel
+from panelmill.runtime.frames import shuffle_width
+from panelmill.runtime.scratch import pin_and_measure
 
 # RFC 4180 quoting. By default Spark would escape with backslashes, trim blanks and lose quoted NUL characters.
 _DIALECT = {
@@ -18,15 +24,20 @@ _DIALECT = {
 }
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 
-# A file whose fields may span lines is read by one task, so files are kept to roughly a hundred megabytes.
-_CELLS_PER_FILE = 10_000_000
+# A file whose fields may span lines is read by one task, so files are kept to some tens of megabytes.
+_CELLS_PER_FILE = 2_000_000
+# Spark's planning time grows faster than the number of columns. The lines of a wider panel are joined and split by
+# one expression instead, which gives the same files.
+_SEPARATE_COLUMNS = 200
+
 
+def csv_sink(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
+    """Write a new folder of CSV files, each with a header. Null is an empty field.
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header. Null is an empty field."""
-    rows_per_file = max(1, _CELLS_PER_FILE // len(df.columns))
-    writer = df.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.csv(str(path), header=True, lineSep="\n")
+    The columns `folder_per` are not written, but name a subfolder for each of their values.
+    """
+    writer = df.write.options(**_DIALECT, maxRecordsPerFile=max(1, _CELLS_PER_FILE // len(df.columns)))
+    writer.partitionBy(*folder_per).csv(str(path), header=True, lineSep="\n")
 
 
 def csv_scan(
@@ -42,27 +53,69 @@ def csv_scan(
     return rows.withColumns({name: finite(name) for name in columns_of_type(rows, DoubleType)})
 
 
-def csv_panel(spark: SparkSession, path: str, entity: str, source: str) -> Panel:
-    """Read a wide panel that another tool wrote, as files with one header and a row per entity and year.
+def panel_sink(panel: Panel, path: str) -> None:
+    """Write a panel under its indicators' own names, with a subfolder per ``year`` if it has that column."""
+    titles = [*panel.id_columns, *(indicator.name for indicator in panel.indicators)]
+    folder = "in_year"
+    while folder in map(str.lower, titles):
+        folder += "_"
+    folders = [folder] if "year" in panel.id_columns else []
+    rows = panel.frame.withColumns(dict.fromkeys(folders, F.col("year")))
+    if len(titles) <= _SEPARATE_COLUMNS:
+        csv_sink(panel.with_frame(rows).titled(), path, folders)
+        return
 
-    The columns are an optional row index with an empty title, the entity, the year and the indicators. Rows
-    without an entity or a four-digit year are left out, and cells that aren't numbers are empty.
-    """
-    text = spark.read.options(**_READ_OPTIONS).csv(str(path))
-    titles = text.first().asDict()
-    entity_column, year_column, *cells = text.columns if titles[text.columns[0]] else text.columns[1:]
-    indicators = indicator_columns(source, [titles[cell] or "" for cell in cells])
-    rows = text.select(
-        F.col(entity_column).alias(entity),
-        parse_year(year_column).alias("year"),
-        *[parse_decimal(cell).alias(name) for cell, name in zip(cells, indicators, strict=True)],
+    header = ",".join('"' + title.replace('"', '""') + '"' for title in titles) + "\n"
+    values = F.array_join(F.col(CELLS).cast("array<string>"), ",", "")
+    n_buckets, rows_per_file = shuffle_width(rows.sparkSession), max(1, _CELLS_PER_FILE // len(titles))
+    bucket = F.pmod(F.xxhash64(*map(column, panel.id_columns)), F.lit(n_buckets)).alias("bucket")
+    lines = rows.select(*folders, bucket, F.concat_ws(",", *map(csv_quote, panel.id_columns), values).alias("line"))
+    numbered = lines.withColumn(
+        "row_no", F.row_number().over(Window.partitionBy(*folders, "bucket").orderBy("line")) - 1
     )
-    return Panel(filter_not_null(rows, entity, "year"), indicators)
+    ordered = numbered.withColumn("part", F.expr(f"row_no div {rows_per_file} * {n_buckets} + bucket"))
+    titled = F.concat(F.when(F.col("row_no") % rows_per_file == 0, header).otherwise(""), "line")
+    files = ordered.sortWithinPartitions(*folders, "part", "row_no").select(*folders, "part", titled)
+    files.write.partitionBy(*folders, "part").text(str(path))
 
 
-def csv_scan_by_position(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `csv_sink` wrote under titles that Spark can't tell apart, naming the columns by `schema`.
+def panel_scan(spark: SparkSession, folders: list[str], ids: StructType, indicators: Sequence[Indicator]) -> Panel:
+    """Read what `panel_sink` wrote. Columns go by position, since Spark can't tell all titles apart.
 
     Spark logs a warning that the header differs from the schema, which is as intended here.
     """
-    return spark.read.options(**_READ_OPTIONS).csv(str(path), schema, header=True, lineSep="\n")
+    if len(ids) + len(indicators) <= _SEPARATE_COLUMNS:
+        schema = StructType([*ids, *(StructField(f"_{ordinal}", DoubleType()) for ordinal in range(len(indicators)))])
+        wide = spark.read.options(**_READ_OPTIONS).csv(folders, schema, header=True, lineSep="\n")
+        # CSV can't tell empty text from null, and ids are never null.
+        return Panel(Panel.from_columns(wide, indicators).frame.fillna(""), tuple(indicators))
+    files = spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
+    lines = files.select(F.posexplode(csv_records("value"))).where("pos > 0 AND col != ''")
+    own_ids = [csv_unquote(F.get("fields", at)).cast(field.dataType).alias(field.name) for at, field in enumerate(ids)]
+    cells = F.expr(f"transform(slice(fields, {len(ids) + 1}, {len(indicators)}), text -> double(nullif(text, '')))")
+    rows = with_costly_column(with_costly_column(lines, "fields", csv_fields("col")), CELLS, cells)
+    return Panel(rows.select(*own_ids, CELLS), tuple(indicators))
+
+
+def csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files that another tool wrote, in the form of `sources.csv_exports.file_lines`; ``file_id`` is the path.
+
+    Files are read in splits. Only one with a quote left open at a line's end has to be read whole, to see whether
+    the field goes on; it then counts as one line.
+    """
+    file_id = F.expr("_metadata.file_path AS file_id")
+    raw = spark.read.text(str(path), lineSep="\n").select(
+        file_id, F.expr("_metadata.file_block_start AS split"), F.monotonically_increasing_id().alias("place"), "value"
+    )
+    raw, found = pin_and_measure(raw, unclear=F.collect_set(F.when(csv_fields("value").isNull(), F.col("file_id"))))
+    splits = raw.where(~F.col("file_id").isin(found["unclear"])).groupBy("file_id", "split")
+    shift = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("split")) - F.max("place")
+    placed = Lookup(splits.agg(shift.alias("shift"))).join(raw, ["file_id", "split"], row_key="place")
+    whole = spark.read.text(str(path), wholetext=True).where(F.col("_metadata.file_path").isin(found["unclear"]))
+    records = whole.select(file_id, F.posexplode(csv_records("value"))).selectExpr("file_id", "pos + 1L", "col")
+
+    lines = placed.selectExpr("file_id", "place + shift AS line_no", "value").union(records)
+    lines = lines.select("file_id", "line_no", F.regexp_replace("value", r"\r\z", "").alias("line"))
+    lines = with_costly_column(lines.where("line_no = 1 OR line != ''"), "fields", csv_fields("line"))
+    headers = Lookup(lines.where("line_no = 1").select("file_id", F.transform("fields", csv_unquote).alias("titles")))
+    return headers.join(lines, ["file_id"], row_key="line_no")

@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach."""
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,11 +26,22 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
-    def signature(self) -> list[int]:
-        """The time of the last change, and the number and size of the files at any depth."""
-        content = self._system.getContentSummary(self._path)
-        changed_at = self._system.getFileStatus(self._path).getModificationTime()
-        return [changed_at, content.getFileCount(), content.getLength()]
+    def data_files(self) -> dict[str, str]:
+        """The paths of the files that Spark would read here, each under a mark of its name, size and date."""
+        found, pending = {}, [("", self._path)] if self._system.exists(self._path) else []
+        while pending:
+            prefix, folder = pending.pop()
+            for status in self._system.listStatus(folder):
+                path = status.getPath().toString()
+                name = path.rpartition("/")[2]
+                if name.startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    pending.append((f"{prefix}{name}/", status.getPath()))
+                else:
+                    described = f"{prefix}{name} {status.getLen()} {status.getModificationTime()}"
+                    found[hashlib.sha256(described.encode()).hexdigest()[:20]] = path
+        return found
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._make_path(self._path, name))

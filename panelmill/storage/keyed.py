@@ -1,10 +1,13 @@
 """Parquet tables with one row per key that take upserts."""
 
-from collections.abc import Sequence
+import heapq
+import json
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from panelmill.functions.expressions import column, quoted
 from panelmill.operators.columns import project_columns
@@ -15,22 +18,52 @@ from panelmill.runtime.frames import local_frame
 from panelmill.runtime.scratch import pin
 from panelmill.storage.versions import Versions
 
+_N_BUCKETS = 1 << 16
+_MAX_RANGES = 64
+_ROWS_PER_PAGE = 500
+_SIEVE_WORDS = 1 << 20
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(column(key)), F.lit(_N_BUCKETS)).cast("int")
+
+
+def _covering(buckets: list[int]) -> str:
+    """A condition of a few ranges that hold all these buckets and leave out the widest gaps between them."""
+    ordered = sorted(buckets)
+    cuts = sorted(heapq.nlargest(_MAX_RANGES - 1, range(1, len(ordered)), lambda at: ordered[at] - ordered[at - 1]))
+    ranges = [(ordered[start], ordered[stop - 1]) for start, stop in pairwise([0, *cuts, len(ordered)]) if stop]
+    if sum(high - low for low, high in ranges) > _N_BUCKETS * 0.8:
+        return "true"
+    return " OR ".join(f"_bucket >= {low} AND _bucket <= {high}" for low, high in ranges) or "false"
+
 
 class Touched:
-    """The keys, or groups of keys, that a batch concerns: the `on` columns of its rows, pinned."""
+    """The keys, or groups of keys, that a batch concerns: the `on` columns of its rows, pinned.
+
+    The first of them must be the first key of the table that they are looked up in.
+    """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         lows = {f"min_{name}": F.min(column(name)) for name in on}
         highs = {f"max_{name}": F.max(column(name)) for name in on}
         self.on = list(on)
-        self.rows = Lookup(rows, **lows, **highs)
+        self.rows = Lookup(rows, buckets=F.to_json(F.collect_set(_bucket(on[0]))), **lows, **highs)
 
     def within(self, stored: DataFrame) -> DataFrame:
-        """The stored rows concerned. The keys' ranges reach the scan, and a small batch shuffles nothing."""
-        bounds = self.rows.measures
+        """The stored rows concerned. The batch's buckets and ranges reach the scan, which skips other pages.
+
+        Keys too many to broadcast are hashed into a sieve of fixed size. Only the rows that pass it are shuffled.
+        """
+        bounds, near = self.rows.measures, stored.where(_covering(json.loads(self.rows.measures["buckets"])))
         for name in self.on:
-            stored = stored.where(column(name).between(bounds[f"min_{name}"], bounds[f"max_{name}"]))
-        return project_columns(stored.join(self.rows.hinted, self.on, "left_semi"), stored.columns)
+            near = near.where(column(name).between(bounds[f"min_{name}"], bounds[f"max_{name}"]))
+        if not self.rows.is_small:
+            hashed = f"xxhash64({', '.join(map(quoted, self.on))})"
+            word, bit = F.expr(f"pmod({hashed} >> 6, {_SIEVE_WORDS}) AS _word"), f"int({hashed} & 63)"
+            sieve = self.rows.frame.groupBy(word).agg(F.expr(f"bit_or(1L << {bit}) AS _mask"))
+            near = near.select("*", word).join(F.broadcast(sieve), "_word").where(f"bit_get(_mask, {bit}) = 1")
+        return project_columns(near.join(self.rows.hinted, self.on, "left_semi"), stored.columns)
 
 
 class KeyedTable(Versions):
@@ -39,21 +72,26 @@ class KeyedTable(Versions):
     A set is folded together with all later ones once they have grown as large as it is. Both the number of sets
     and the number of times that a row is rewritten stay logarithmic in the size of the table.
 
+    Rows lie in hash buckets of their first key, so a batch with few values of that key reads few stored rows.
     Keys are never null. Repeating an operation leaves the same rows.
     """
 
+    order: Sequence[str] = ("_set_no",)
+
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = list(keys)
         self._schema_text = schema
         self._schema = StructType.fromDDL(schema)
 
-    def read(self) -> DataFrame:
-        """The current rows, none if nothing was ever stored."""
+    def read(self, touched: Touched | None = None) -> DataFrame:
+        """The current rows, or just those that a batch concerns. None if nothing was ever stored."""
         data = list(self._sizes())
-        return self._rows_of(data) if data else local_frame(self.spark, [], self._schema_text)
+        if not data:
+            return local_frame(self.spark, [], self._schema_text)
+        return self._rows_of(data) if touched is None else self._live(self._folded(data, touched.within))
 
-    def apply(self, upserts: DataFrame, deletes: DataFrame | None = None) -> int:
+    def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, basis: object = None) -> int:
         """Store and delete rows, at most one per key, in one step. Returns their number; none change nothing."""
         changes = self._flagged(upserts, is_deleted=False)
         if deletes is not None:
@@ -62,28 +100,25 @@ class KeyedTable(Versions):
         stored = self._sizes()
         if n_changes or not stored:
             sizes = self._compacted({**stored, name: n_changes})
-            self.publish(list(sizes), n_rows=list(sizes.values()))
+            self.publish(list(sizes), basis, n_rows=list(sizes.values()))
         return n_changes
 
     def newer_rows(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Those of `rows`, one per key, that come later in `order` than the stored row, with ``is_new_key``."""
+        """Those of `rows`, one per key, that come later in `order` than the stored row, the struct ``replaced``."""
         if not self._sizes():
-            return rows.withColumn("is_new_key", F.lit(True))
+            return rows.withColumn("replaced", F.lit(None).cast(self._schema))
         batch = Touched(rows, self.keys)
-        stored = batch.within(self.read()).selectExpr(*map(quoted, self.keys), f"{version_sql(order)} AS _stored")
-        return (
-            batch.rows.frame.join(stored, self.keys, "left")
-            .where(f"_stored IS NULL OR _stored < {version_sql(order)}")
-            .withColumn("is_new_key", F.col("_stored").isNull())
-            .drop("_stored")
-        )
-
-    def replace_groups(self, groups: Touched, rows: DataFrame) -> int:
+        keys, version = map(quoted, self.keys), version_sql(order)
+        stored = self.read(batch).selectExpr(*keys, "struct(*) AS replaced", f"{version} AS _stored")
+        joined = batch.rows.frame.join(stored, self.keys, "left")
+        return joined.where(f"_stored IS NULL OR _stored < {version}").drop("_stored")
+
+    def replace_groups(self, groups: Touched, rows: DataFrame, basis: object = None) -> int:
         """Make `rows` the only rows of the groups."""
         if not self._sizes():
-            return self.apply(rows)
+            return self.apply(rows, basis=basis)
         rows = pin(rows)
-        return self.apply(rows, deletes=groups.within(self.read()).join(rows, self.keys, "left_anti"))
+        return self.apply(rows, self.read(groups).join(rows, self.keys, "left_anti"), basis)
 
     def _sizes(self) -> dict[str, int]:
         """The number of rows of the base and of each change set, oldest first."""
@@ -101,30 +136,35 @@ class KeyedTable(Versions):
 
     def _rows_of(self, data: list[str]) -> DataFrame:
         base, *change_sets = data
-        rows = self._changed(self._scan(base), change_sets) if change_sets else self._scan(base)
+        return self._live(self._changed(self._scan(base), change_sets) if change_sets else self._scan(base))
+
+    def _live(self, rows: DataFrame) -> DataFrame:
         return project_columns(rows.where("NOT _deleted"), self._schema.names)
 
     def _changed(self, base: DataFrame, change_sets: list[str]) -> DataFrame:
         return base.join(self._scan(*change_sets), self.keys, "left_anti").unionByName(self._folded(change_sets))
 
-    def _folded(self, change_sets: list[str]) -> DataFrame:
-        if len(change_sets) == 1:
-            return self._scan(change_sets[0])
-        numbered = [self._scan(name).withColumn("_set_no", F.lit(no)) for no, name in enumerate(change_sets)]
-        return latest_per_key(append_batches(numbered), self.keys, ["_set_no"]).drop("_set_no")
+    def _folded(self, data: list[str], narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The winning row of each key in some sets, deletions included."""
+        if len(data) == 1:
+            return narrowed(self._scan(data[0]))
+        numbered = [self._scan(name).withColumn("_set_no", F.lit(no)) for no, name in enumerate(data)]
+        return latest_per_key(narrowed(append_batches(numbered)), self.keys, self.order).drop("_set_no")
 
     def _scan(self, *names: str) -> DataFrame:
-        schema = StructType([*self._schema, StructField("_deleted", BooleanType())])
+        schema = f"{self._schema_text}, _deleted boolean, _bucket int"
         return self.spark.read.schema(schema).parquet(*map(self.data_path, names))
 
     def _flagged(self, rows: DataFrame, is_deleted: bool) -> DataFrame:
         return rows.to(self._schema).withColumn("_deleted", F.lit(is_deleted))
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
-        """Sorting by the first key lets Parquet's statistics skip what a later batch doesn't touch."""
+        """Sorted rows in small pages let Parquet's indexes skip what a later batch doesn't touch."""
         name, written = self.new_data_name(), Observation()
-        ordered = rows.sortWithinPartitions(column(self.keys[0]))
-        ordered.observe(written, F.count("*").alias("n_rows")).write.parquet(self.data_path(name))
+        bucketed = rows.withColumn("_bucket", _bucket(self.keys[0]))
+        ordered = bucketed.sortWithinPartitions("_bucket", *map(column, self.keys[:2]))
+        writer = ordered.observe(written, F.count("*").alias("n_rows")).write
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self.data_path(name))
         return name, written.get["n_rows"]
 
 
@@ -142,6 +182,3 @@ class NewestWinsTable(KeyedTable):
         changes = self._scan(*change_sets)
         contested = base.join(changes, self.keys, "left_semi").unionByName(changes)
         return base.join(changes, self.keys, "left_anti").unionByName(latest_per_key(contested, self.keys, self.order))
-
-    def _folded(self, change_sets: list[str]) -> DataFrame:
-        return latest_per_key(self._scan(*change_sets), self.keys, self.order)

@@ -1,14 +1,15 @@
 """Tables that are written whole: Parquet for results, header CSV for wide panels."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from panelmill.operators.columns import project_columns
 from panelmill.operators.panel import Indicator, Panel
-from panelmill.storage.csv_files import csv_scan_by_position, csv_sink
+from panelmill.storage.csv_files import panel_scan, panel_sink
+from panelmill.storage.folders import Folder
 from panelmill.storage.versions import Versions
 
 
@@ -42,41 +43,65 @@ class StoredTable(Versions):
 
 @dataclass(frozen=True)
 class PanelFiles:
-    """One version of a `StoredPanel`. Later writes don't affect it."""
+    """One version of a `StoredPanel`. Later writes don't affect it.
+
+    Attributes:
+        path: The stored panel's folder.
+        folders: Below it, the folder of each year's files, or one under ``all`` for a panel without years.
+        origin: What the writer noted about the panel's inputs.
+    """
 
     spark: SparkSession
-    location: str
-    schema: StructType
-    indicators: dict[str, Indicator]
+    path: str
+    folders: dict[str, str]
+    ids: StructType
+    indicators: tuple[Indicator, ...]
+    origin: dict | None
 
-    def panel(self) -> Panel:
-        rows = csv_scan_by_position(self.spark, self.location, self.schema)
-        # CSV can't tell empty text from null, and ids are never null.
-        text_ids = [field.name for field in self.schema if isinstance(field.dataType, StringType)]
-        return Panel(rows.fillna("", text_ids), self.indicators)
+    def panel(self, years: Collection[int] | None = None) -> Panel:
+        """All rows, or those of some years, whose files are then the only ones opened."""
+        wanted = [f"{self.path}/{name}" for year, name in self.folders.items() if years is None or int(year) in years]
+        return panel_scan(self.spark, wanted, self.ids, self.indicators)
 
 
 class StoredPanel(Versions):
-    """A wide panel as CSV files whose headers carry the indicators' own names."""
+    """A wide panel as CSV files whose headers carry the indicators' own names, with a folder per ``year``."""
 
-    def write(self, panel: Panel, basis: object = None) -> PanelFiles:
-        """Replace the whole panel."""
+    def write(self, panel: Panel, origin: dict | None = None, keep_other_years: bool = False) -> PanelFiles:
+        """Replace the whole panel, or just the years that this one has rows for."""
         name = self.new_data_name()
-        csv_sink(panel.titled(), self.data_path(name))
-        indicators = {column: asdict(indicator) for column, indicator in panel.indicators.items()}
-        return self._files(self.publish([name], basis, schema=panel.frame.schema.jsonValue(), indicators=indicators))
+        panel_sink(panel, self.data_path(name))
+        by_year = [entry for entry in Folder(self.spark, self.data_path(name)).names() if "=" in entry]
+        folders = {entry.partition("=")[2]: f"data/{name}/{entry}" for entry in by_year}
+        if "year" not in panel.id_columns:
+            folders = {"all": f"data/{name}"}
+        ids = StructType([panel.frame.schema[column] for column in panel.id_columns])
+        kept = self.files().folders if keep_other_years else {}
+        return self._publish(PanelFiles(self.spark, self.path, kept | folders, ids, panel.indicators, origin))
+
+    def confirm(self, origin: dict) -> PanelFiles:
+        """Note that the files as they are also reflect newer inputs."""
+        return self._publish(replace(self.files(), origin=origin))
 
     def files(self) -> PanelFiles:
         return self._files(self.required())
 
-    def find(self, basis: object = None) -> PanelFiles | None:
-        """The files, if they are complete and were made from this basis."""
-        note = self.current_for(basis)
+    def find(self) -> PanelFiles | None:
+        """The files, if a write has finished."""
+        note = self.current()
         return note and self._files(note)
 
+    def _publish(self, files: PanelFiles) -> PanelFiles:
+        data = sorted({folder.split("/")[1] for folder in files.folders.values()})
+        header = {"ids": files.ids.jsonValue(), "indicators": list(map(astuple, files.indicators))}
+        self.publish(data, files.origin, folders=files.folders, **header)
+        return files
+
     def _files(self, note: dict) -> PanelFiles:
-        indicators = {column: Indicator(**fields) for column, fields in note["indicators"].items()}
-        return PanelFiles(self.spark, self.data_path(note["data"][0]), StructType.fromJson(note["schema"]), indicators)
+        indicators = tuple(Indicator(*fields) for fields in note["indicators"])
+        return PanelFiles(
+            self.spark, self.path, note["folders"], StructType.fromJson(note["ids"]), indicators, note["basis"]
+        )
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], basis: object = None) -> DataFrame:

@@ -1,7 +1,14 @@
-"""Starting and finishing streaming queries."""
+"""Starting and finishing streaming queries, and counting each batch once."""
 
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelmill.runtime.scratch import pin_and_measure
+from panelmill.storage.keyed import KeyedTable, Touched
+
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query that keeps its progress in `folder`.
@@ -19,3 +26,23 @@ def finish(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def merge_and_summarize(
+    rows: DataFrame,
+    details: KeyedTable,
+    order: Sequence[str],
+    summary: KeyedTable,
+    revise: Callable[[DataFrame], tuple[Touched, DataFrame]],
+) -> None:
+    """Merge the newer of a batch's rows into `details`, and let `revise` turn them into new groups of `summary`.
+
+    The summary is written first, and notes the version of the details that it anticipates. A batch that is run
+    again after a stop between the two writes finds that note; after both writes it finds no newer rows.
+    """
+    changes, measures = pin_and_measure(details.newer_rows(rows, order), n_rows=F.count("*"))
+    if measures["n_rows"]:
+        version = details.latest_number() + 1
+        if not summary.current_for(version):
+            summary.replace_groups(*revise(changes), basis=version)
+        details.apply(changes)

@@ -9,10 +9,9 @@ from panelmill.operators.filters import filter_not_null
 from panelmill.runtime.scratch import new_folder
 from panelmill.sources.tables import LandedTables
 from panelmill.storage.keyed import KeyedTable, Touched
-from panelmill.streaming.control import finish, start
+from panelmill.streaming.control import finish, merge_and_summarize, start
 
 _GROUP = ["fetch_day", "indicator_id"]
-_RECORD_SCHEMA = "fetch_day date, indicator_id string, record_id bigint, value double"
 _SCHEMA = "fetch_day date, indicator_id string, n_records bigint, n_missing bigint, min_value double, max_value double"
 
 # Counted from the epoch, so that the session's time zone has no say.
@@ -24,25 +23,25 @@ def stats_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def update_stats(observations: DataFrame, folder: str) -> None:
-    """Upsert one batch's records by their ids, then work out again the days and indicators that it touched.
-
-    A resent record repeats its whole row, day included, so only the batch's own days are read back.
-    """
+    """Add a batch's unseen records to the statistics. A resent record repeats its whole row, day included."""
     spark = observations.sparkSession
-    seen = KeyedTable(spark, f"{folder}/records", _RECORD_SCHEMA, [*_GROUP, "record_id"])
+    seen = KeyedTable(spark, f"{folder}/records", "fetch_day date, record_id bigint", ["fetch_day", "record_id"])
+    stats = stats_table(spark, folder)
+
+    def revised_stats(unseen: DataFrame) -> tuple[Touched, DataFrame]:
+        touched = Touched(unseen.select(*_GROUP).distinct(), _GROUP)
+        single = unseen.selectExpr(*_GROUP, "1L", "bigint(value IS NULL)", "value", "value")
+        return touched, stats.read(touched).union(single).groupBy(*_GROUP).agg(
+            F.expr("sum(n_records) AS n_records"),
+            F.expr("sum(n_missing) AS n_missing"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
+        )
+
     records = filter_not_null(observations, "indicator_id").select(
         F.expr(f"{_UTC_DAY} AS fetch_day"), "indicator_id", "record_id", finite("obs_value").alias("value")
     )
-    seen.apply(records.distinct())
-
-    touched = Touched(records.select(*_GROUP).distinct(), _GROUP)
-    stats = touched.within(seen.read()).groupBy(*_GROUP).agg(
-        F.expr("count(*) AS n_records"),
-        F.expr("count_if(value IS NULL) AS n_missing"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
-    )
-    stats_table(spark, folder).replace_groups(touched, stats)
+    merge_and_summarize(records.distinct(), seen, ["record_id"], stats, revised_stats)
 
 
 def start_daily_indicator_stats(observations: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

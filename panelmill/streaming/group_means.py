@@ -1,4 +1,9 @@
-"""Each income group's mean of every indicator, under revisions and withdrawals."""
+"""Each income group's mean of every indicator, under revisions and withdrawals.
+
+A batch subtracts the values that it replaces and adds the new ones. In floating point that would let rounding
+errors, and so the order of arrival, into the result. Values are therefore summed as decimals, apart for each
+range of magnitudes, and a subtraction undoes an addition exactly.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,39 +12,53 @@ from pyspark.sql.streaming import StreamingQuery
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.lookup import Lookup
 from panelmill.runtime.scratch import new_folder
-from panelmill.sources.observations import CELL, CELL_SCHEMA, current_cells, yearly_records
+from panelmill.sources.observations import CELL_KEY, CELL_SCHEMA, current_cells, yearly_records
 from panelmill.sources.paged import wb_countries
 from panelmill.sources.tables import LandedTables
-from panelmill.storage.keyed import KeyedTable, NewestWinsTable, Touched
-from panelmill.streaming.control import finish, start
+from panelmill.storage.keyed import KeyedTable, Touched
+from panelmill.streaming.control import finish, merge_and_summarize, start
 
 _SERIES = ["indicator_id", "year"]
-_SCHEMA = "indicator_id string, year int, income_group string, n_countries bigint, mean_value double"
+_GROUP = [*_SERIES, "income_group"]
+_SCHEMA = """
+    indicator_id string, year int, income_group string, n_countries bigint, mean_value double,
+    sums array<struct<power: int, n: bigint, total: decimal(38, 17)>>"""
+
+# A value is its digits, from 1 to 10^8, times ten to this power.
+_POWER = "int(greatest(coalesce(floor(log10(abs(value)) / 8), 0), -38) * 8)"
+_UNIT = "double(concat('1e', {}))"
 
 
 def means_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/means", _SCHEMA, [*_SERIES, "income_group"])
+    return KeyedTable(spark, f"{folder}/means", _SCHEMA, _GROUP)
 
 
 def update_means(observations: DataFrame, income_groups: Lookup, folder: str) -> None:
-    """Merge one batch into the stored cells, then work out again the means of the series that it touched.
-
-    Subtracting revised values from running sums would let rounding errors, and so the order of arrival, into
-    the result. Cells are stored with their income group, so working a mean out again needs no join to the countries.
-    """
+    """Merge one batch into the stored cells and means. Of the stored cells, it reads those of its own countries."""
     spark = observations.sparkSession
-    cells = NewestWinsTable(spark, f"{folder}/cells", f"{CELL_SCHEMA}, income_group string", CELL, ["record_id"])
-    records = yearly_records(observations)
-    # Joining after the repeats have collapsed keeps a country with very many records out of the join.
-    cells.apply(current_cells(records).join(income_groups.hinted, "country_name"))
+    cells = KeyedTable(spark, f"{folder}/cells", f"{CELL_SCHEMA}, income_group string", CELL_KEY)
+    means = means_table(spark, folder)
+
+    def revised_means(changes: DataFrame) -> tuple[Touched, DataFrame]:
+        moves = changes.selectExpr(*_GROUP, "stack(2, 1L, value, -1L, replaced.value) AS (n, value)").dropna()
+        terms = moves.withColumn("power", F.expr(_POWER)).selectExpr(
+            *_GROUP, "power", "n", f"cast(n * value / {_UNIT.format('power')} AS decimal(38, 17)) AS total"
+        )
+        touched = Touched(changes.select(*_SERIES).distinct(), _SERIES)
+        sums = (
+            terms.union(means.read(touched).selectExpr(*_GROUP, "inline(sums)"))
+            .groupBy(*_GROUP, "power")
+            .agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
+            .where("n > 0")
+            .groupBy(*_GROUP)
+            .agg(F.expr("sum(n) AS n_countries"), F.expr("sort_array(collect_list(struct(power, n, total))) AS sums"))
+        )
+        share = f"double(part.total) / n_countries * {_UNIT.format('part.power')}"
+        return touched, sums.withColumn("mean_value", F.expr(f"aggregate(sums, 0D, (mean, part) -> mean + {share})"))
 
-    touched = Touched(records.select(*_SERIES).distinct(), _SERIES)
-    means = (
-        filter_not_null(touched.within(cells.read()), "value")
-        .groupBy(*_SERIES, "income_group")
-        .agg(F.expr("count(*) AS n_countries"), F.expr("avg(value) AS mean_value"))
-    )
-    means_table(spark, folder).replace_groups(touched, means)
+    # Joining after the repeats have collapsed keeps a country with very many records out of the join.
+    offered = current_cells(yearly_records(observations)).join(income_groups.hinted, "country_name")
+    merge_and_summarize(offered, cells, ["record_id"], means, revised_means)
 
 
 def start_income_group_means(
@@ -57,4 +76,4 @@ def stream_income_group_means(spark: SparkSession, input_dir: str, output_dir: s
     folder = f"{output_dir or new_folder(spark, 'stream')}/group_means"
     countries = wb_countries(tables.read("wb_countries"))
     finish(start_income_group_means(tables.stream("wb_observations"), countries, folder))
-    return means_table(spark, folder).read()
+    return means_table(spark, folder).read().drop("sums")
