@@ -27,7 +27,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    """The folder that holds the sample tables at each scale."""
+    """The folder that holds the sample tables at each scale. Tests that need it are skipped without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

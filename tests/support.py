@@ -1,6 +1,8 @@
 """Building small frames and comparing results."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -35,6 +37,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view over each landed table in the folder."""
     connection = duckdb.connect()
+    connection.sql("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
@@ -69,7 +72,23 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
         stated = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
         assert result.dtypes == list(zip(stated.columns, types, strict=True)), (result.dtypes, stated.columns, types)
-        assert_rows(result, stated.fetchall(), tolerance=1e-7)
+        in_utc = {name: result[name].cast("timestamp_ntz") for name, kind in result.dtypes if kind == "timestamp"}
+        assert_rows(result.withColumns(in_utc), stated.fetchall(), tolerance=1e-7)
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the ``rows_read`` from files and the ``rows_shuffled`` by the jobs that run in the block."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {no for job in jobs for no in job.stageIds}):
+        totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
 
 
 def executed_plan(df: DataFrame) -> str:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmill.operators import features
-from panelmill.operators.panel import Indicator, Panel, indicator_columns
+from panelmill.operators.panel import Indicator, Panel, indicators_of
 from panelmill.operators.themes import (
     EmptyThemeError,
     Theme,
@@ -26,7 +26,7 @@ GDP = Indicator("s", "GDP")
 def panel(frame) -> Panel:
     rows = [("a", 1, 10.0, 20.0, 1.0, math.e), ("b", 1, 20.0, 40.0, 100.0, 0.0), ("c", 1, None, None, None, 1.0)]
     table = frame(rows, "name string, year int, s_0 double, s_1 double, s_2 double, s_3 double")
-    return Panel(table, indicator_columns("s", ["Account, low (%)", "Account (%)", "Machines (all)", "GDP"]))
+    return Panel.from_columns(table, indicators_of("s", ["Account, low (%)", "Account (%)", "Machines (all)", "GDP"]))
 
 
 def test_ties_go_to_the_earlier_indicator_and_one_may_be_in_two_themes(frame):

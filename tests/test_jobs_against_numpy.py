@@ -16,8 +16,8 @@ from tests.support import assert_rows, direct_density, duck, ideal_band, setting
 
 
 @pytest.fixture(params=["awkward", "sample"])
-def folder(request, made_up_dir, data_dir) -> str:
-    return str(made_up_dir if request.param == "awkward" else data_dir / "sf0.01")
+def folder(request, made_up_dir) -> str:
+    return str(made_up_dir if request.param == "awkward" else request.getfixturevalue("data_dir") / "sf0.01")
 
 
 def stated(sql: str, folder: str) -> pd.DataFrame:

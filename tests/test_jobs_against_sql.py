@@ -1,10 +1,13 @@
 """Every job with an exact result gives what its SQL statement gives."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pytest
 
 from panelmill.plans import (
+    adoption,
+    adoption_sql,
     archive,
     archive_models,
     archive_models_sql,
@@ -13,10 +16,14 @@ from panelmill.plans import (
     audits_sql,
     decoding,
     decoding_sql,
+    history,
+    history_sql,
     indicators,
     indicators_sql,
     loads,
     loads_sql,
+    recovery,
+    recovery_sql,
     reports,
     reports_sql,
     robustness,
@@ -34,6 +41,9 @@ STATEMENTS = {
     reports: reports_sql,
     robustness: robustness_sql,
     upkeep: upkeep_sql,
+    adoption: adoption_sql,
+    recovery: recovery_sql,
+    history: history_sql,
     decoding: decoding_sql,
     audits: audits_sql,
     indicators: indicators_sql,
@@ -47,7 +57,7 @@ JOBS = {
     for name, job in vars(module).items()
     if getattr(job, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
 }
-NEED_THEME_WINNERS = {*vars(reports), "leak_free_cross_validation"} - {
+NEED_THEME_WINNERS = {*vars(reports), "leak_free_cross_validation", "missing_gdp_estimates"} - {
     "income_group_profile",
     "world_map_values",
     "theme_box_stats",
@@ -67,12 +77,15 @@ def check(spark, name, folder):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, made_up_dir, data_dir, tmp_path_factory) -> dict[tuple, Future]:
+def outcomes(request, spark, made_up_dir, tmp_path_factory) -> dict[tuple, Future]:
     """The selected cases, run side by side. On tables this small a job spends its time planning, on one core."""
-    folders = {"awkward": made_up_dir, "sample": data_dir / "sf0.001", "empty": tmp_path_factory.mktemp("empty")}
+    folders = {"awkward": made_up_dir, "empty": tmp_path_factory.mktemp("empty")}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = request.getfixturevalue("data_dir") / "sf0.001"
     for table in SCHEMAS:
         land(folders["empty"], table, [])
-    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = [case for case in cases if case["tables"] in folders]
     with ThreadPoolExecutor(6) as pool:
         wait(
             [
@@ -84,11 +97,15 @@ def outcomes(request, spark, made_up_dir, data_dir, tmp_path_factory) -> dict[tu
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
-def test_job(outcomes, tables, name):
+def test_job(request, outcomes, tables, name):
+    if tables == "sample":
+        request.getfixturevalue("data_dir")
     outcomes[tables, name].result()
 
 
-@pytest.mark.parametrize("name", ["sdmx_labelled_slice", "attach_geometry", "unified_fact_table", "theme_box_stats"])
+@pytest.mark.parametrize(
+    "name", ["sdmx_labelled_slice", "attach_geometry", "unified_fact_table", "theme_box_stats", "world_map_values"]
+)
 def test_without_broadcasts(spark, made_up_dir, name):
     with settings(spark, AS_IF_HUGE):
         check(spark, name, made_up_dir)

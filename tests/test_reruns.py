@@ -8,7 +8,7 @@ import pytest
 
 from panelmill import cli
 from panelmill.operators.themes import EmptyThemeError, Theme
-from panelmill.plans import archive, audits, loads_sql, reports, reports_sql, upkeep, upkeep_sql
+from panelmill.plans import archive, audits, loads, loads_sql, reports, reports_sql, upkeep, upkeep_sql
 from panelmill.plans.conform_sql import SOURCES
 from panelmill.plans.loads import Loader
 from panelmill.plans.study import OUTPUTS, Study
@@ -24,7 +24,7 @@ def files_under(folder) -> dict:
 
 
 def header_of(stage) -> list[str]:
-    with next(Path(stage.files().location).glob("*.csv")).open(newline="") as lines:
+    with next(Path(stage.path, *list(stage.files().folders.values())[:1]).glob("*.csv")).open(newline="") as lines:
         return next(csv.reader(lines))
 
 
@@ -79,12 +79,17 @@ def test_panels_from_elsewhere_take_the_place_of_the_landed_figures(spark, made_
         loader.adopt("survey", survey)
 
 
-def test_the_default_folder_changes_with_the_landed_files(spark, made_up_dir, tmp_path):
-    tables = LandedTables(spark, shutil.copytree(made_up_dir, tmp_path / "landed"))
-    before = Loader(tables).folder
-    assert Loader(tables).folder == before
-    land(tables.folder, "wb_observations", [])
-    assert Loader(tables).folder != before
+@pytest.mark.parametrize(("stage", "job"), [("survey", loads.survey_panel_load), ("supply", loads.supply_panel_load)])
+def test_a_shared_stage_needs_only_its_own_tables_and_follows_their_files(spark, made_up_dir, tmp_path, stage, job):
+    for table in loads.STAGE_INPUTS[stage]:
+        shutil.copytree(made_up_dir / f"{table}.parquet", tmp_path / f"{table}.parquet")
+    assert_matches_sql(job(spark, tmp_path), getattr(loads_sql, job.__name__.upper()), made_up_dir)
+    land(tmp_path, "wb_countries", [])
+    assert Loader(LandedTables(spark, tmp_path)).find(stage)
+
+    replaced = next((tmp_path / f"{loads.STAGE_INPUTS[stage][-1]}.parquet").iterdir())
+    replaced.write_bytes(replaced.read_bytes())
+    assert not Loader(LandedTables(spark, tmp_path)).find(stage)
 
 
 def test_a_second_full_run_stores_the_same_tables(spark, made_up_dir, tmp_path, capsys):

@@ -65,6 +65,16 @@ def test_missing_pages_are_found_across_blocks_and_repeats_make_up_for_none(resp
     )
 
 
+def test_missing_pages_as_ranges_cost_nothing_per_announced_page(responses):
+    huge = responses(*[page([{}], number, 2_000_000_000) for number in (-1, 3, 4, 4, 9)], request="huge")
+    whole = responses(page([{}], 1, 1), page([{}], 7, 1), "<html>", request="whole")
+    at_the_limit = responses(page([{}], 0, 2**31 - 1), request="limit")
+    assert_rows(
+        paged.missing_page_ranges(huge.union(whole).union(at_the_limit)),
+        [("huge", 1, 2), ("huge", 5, 8), ("huge", 10, 2_000_000_000), ("limit", 1, 2**31 - 1)],
+    )
+
+
 def test_codes_keep_their_first_place_and_take_their_last_description(responses):
     first = responses(code_list("L", {"B": "old", "NA": "kept"}), code_list("M", {"B": "other list"}))
     second = responses(code_list("L", {"A": "late", "B": None}))

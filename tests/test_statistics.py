@@ -135,5 +135,15 @@ def test_pairwise_correlations_use_each_pairs_own_rows(spark, frame):
 
     wide = frame(table.values.tolist(), ", ".join(f"`{name}` double" for name in table)).repartition(3)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_rows(pairwise_correlations(wide, wide.columns), expected)
+        for block in (256, 2):
+            assert_rows(pairwise_correlations(wide, F.array("*"), block=block), expected)
     assert expected[3][3] is None
+
+
+def test_correlations_of_many_columns_equal_those_of_pandas(frame):
+    rng = np.random.default_rng(4)
+    table = pd.DataFrame(rng.normal(size=(60, 800)) + rng.normal(size=(60, 1))).mask(rng.random((60, 800)) < 0.2)
+    rows = frame([(cells,) for cells in table.values.tolist()], "cells array<double>").repartition(2)
+    found = pairwise_correlations(rows, "cells").toArrow().to_pandas()
+    assert len(found) == 800 * 799 // 2
+    assert np.allclose(found.correlation, table.corr().values[found.a, found.b], rtol=0, atol=1e-10)

@@ -2,12 +2,12 @@
 
 import csv
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from panelmill.operators.panel import Panel, indicator_columns
+from panelmill.operators.panel import Panel, indicators_of
+from panelmill.storage import csv_files
 from panelmill.storage.csv_files import csv_scan, csv_sink
 from panelmill.storage.keyed import KeyedTable, NewestWinsTable, Touched
 from panelmill.storage.tables import StoredPanel, StoredTable, materialize
@@ -64,14 +64,19 @@ def test_a_csv_export_never_replaces_a_folder(spark, tmp_path):
         csv_sink(spark.range(1), tmp_path)
 
 
-def test_a_stored_panel_keeps_titles_that_spark_cannot_tell_apart(spark, frame, tmp_path):
+@pytest.mark.parametrize("separate_columns", [200, 2], ids=["narrow", "wide"])
+def test_a_stored_panel_keeps_titles_that_spark_cannot_tell_apart(
+    spark, frame, tmp_path, monkeypatch, separate_columns
+):
+    monkeypatch.setattr(csv_files, "_SEPARATE_COLUMNS", separate_columns)
+    monkeypatch.setattr(csv_files, "_CELLS_PER_FILE", 1500)
     titles = ["Club (%)", "club (%)", "name", "", ' a, "b"\nc ']
     rows = [(text, 1.0, None, 0.1 + 0.2, 4.0, None) for text in ["", "name", *awkward_texts()]]
     table = frame(rows, "name string, " + ", ".join(f"s_{n} double" for n in range(5)))
     stored = StoredPanel(spark, tmp_path)
-    stored.write(Panel(table.repartition(3), indicator_columns("s", titles)))
-    assert_rows(stored.files().panel().frame, rows, tolerance=0)
-    for file in Path(stored.files().location).glob("*.csv"):
+    stored.write(Panel.from_columns(table.repartition(3), indicators_of("s", titles)))
+    assert_rows(stored.files().panel().titled(), rows, tolerance=0)
+    for file in tmp_path.rglob("*.csv"):
         with file.open(newline="") as lines:
             assert next(csv.reader(lines)) == ["name", *titles]
 

@@ -9,9 +9,8 @@ from panelmill.operators import columns, filters, joins
 from panelmill.operators.changes import apply_changes, changed_cells
 from panelmill.operators.latest import latest_per_key
 from panelmill.operators.lookup import Lookup, broadcast_limit, salted_join
-from panelmill.operators.panel import Indicator, Panel, indicator_columns
+from panelmill.operators.panel import Indicator, Panel, indicators_of
 from panelmill.operators.reshape import pivot_sum, unpivot_values
-from panelmill.runtime.frames import collect_at_most
 from panelmill.runtime.scratch import pin
 from tests.support import AS_IF_HUGE, INF, NAN, assert_rows, executed_plan, settings
 
@@ -119,8 +118,21 @@ def test_a_salted_join_splits_even_identical_rows_of_a_hot_key(spark, hot_key):
     assert max(sizes) < 90_000 / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_splits_a_key_that_is_hot_in_the_dimension(spark, how):
+    names = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS code", "id AS name")
+    facts = spark.range(-2, 8).selectExpr("id div 2 AS code", "id AS fact")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, shuffled):
+        joined = salted_join(facts, names, ["code"], how, row_key="fact")
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert joined.exceptAll(facts.join(names, "code", how)).isEmpty()
+    assert sum(sizes) == facts.join(names, "code", how).count()
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark):
-    facts = spark.range(10)
+    facts = spark.range(5000).selectExpr("id % 2 AS id")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert broadcast_limit(spark) == 10240
         narrow, wide = Lookup(spark.range(10)), Lookup(spark.range(10).selectExpr("id", "repeat('x', 2000) AS note"))
@@ -155,22 +167,26 @@ def test_unpivot_undoes_pivot(frame, width):
     assert_rows(unpivot_values(wide, ["row"]), cells)
 
 
-def test_too_many_columns_are_an_error_and_not_a_shorter_result(spark):
-    assert len(collect_at_most(spark.range(3), 3, "columns")) == 3
-    with pytest.raises(ValueError, match="More than 2 columns"):
-        collect_at_most(spark.range(3), 2, "columns")
+def test_a_panel_is_packed_from_cells_and_rearranged(frame):
+    cells = [("x", "s", "c", 3.0), ("x", "s", "a", 1.0), ("y", "s", "b", None), ("z", "s", "other", 9.0)]
+    table = frame(cells, "name string, source string, indicator string, value double")
+    panel = Panel.from_cells(table, indicators_of("s", "abcd"))
+    assert_rows(panel.frame, [("x", [1.0, None, 3.0, None]), ("y", [None] * 4)])
+    assert_rows(panel.cells(), cells[:2])
+    assert_rows(panel.with_values().arranged(indicators_of("s", "cza")).frame, [("x", [3.0, None, 1.0])])
+    assert panel.without_empty_indicators().indicators == indicators_of("s", "ac")
 
 
 def test_changes_follow_indicators_across_different_column_layouts(frame):
     schema = "name string, s_0 double, s_1 double"
-    old = Panel(
+    old = Panel.from_columns(
         frame([("same", 1.0, None), ("gone", 2.0, None), ("edited", 3.0, 4.0)], schema),
-        indicator_columns("s", ["a", "b"]),
+        indicators_of("s", ["a", "b"]),
     )
-    new = Panel(
+    new = Panel.from_columns(
         frame(
             [("same", None, 1.0 + 1e-12), ("edited", 5.0, 3.5), ("new", None, 6.0)], schema
-        ), indicator_columns("s", ["c", "a"])
+        ), indicators_of("s", ["c", "a"])
     )
     changes = changed_cells(old, new)
     assert_rows(
@@ -184,5 +200,5 @@ def test_changes_follow_indicators_across_different_column_layouts(frame):
         ],
     )
     applied = apply_changes(old, new, changes)
-    assert list(applied.indicators.values()) == [Indicator("s", "c"), Indicator("s", "a")]
-    assert_rows(applied.frame, [("same", None, 1.0), ("edited", 5.0, 3.5), ("new", None, 6.0)], tolerance=0)
+    assert applied.indicators == (Indicator("s", "c"), Indicator("s", "a"))
+    assert_rows(applied.titled(), [("same", None, 1.0), ("edited", 5.0, 3.5), ("new", None, 6.0)], tolerance=0)
