@@ -244,19 +244,20 @@ def fit_sentences(sentences: Sentences, n_landmarks: int, cost: float) -> Toxici
     positives = {span: cost * math.log2(1 + witnesses[span]) for span in insults}
     for span in insults:
         positives |= {span[:at] + _INSERTION + span[at:]: _VARIANT_COST * positives[span] for at in range(1, len(span))}
-    # A string that resembles nothing is harmless, however few clean spans there are.
-    harmless = np.array([_INSERTION, *sorted(clean)], object)
+    harmless = np.array(sorted(clean), object)
 
     model = ToxicityModel(tuple(insults), (1.0,) * len(insults))
-    is_hard = harmless == _INSERTION
+    is_hard = np.zeros(len(harmless), bool)
     for _ in range(_MINING_PASSES):
         worst_first = np.argsort(-project(harmless, model.direction()), kind="stable")
         is_hard[worst_first[~is_hard[worst_first]][:_CLEAN_SPANS_PER_PASS]] = True
         negatives = harmless[worst_first[is_hard[worst_first]]].tolist()
         landmarks = Landmarks(list(dict.fromkeys(insults[: n_landmarks // 2] + negatives))[:n_landmarks])
         to_coordinates = landmarks.nystroem_map()
-        coordinates = landmarks.similarities([*positives, *negatives]) @ to_coordinates
-        costs = np.array([*positives.values(), *(cost * math.log2(1 + max(clean[span], 1)) for span in negatives)])
+        # The last example resembles no landmark, like most words of an unseen language, and must be harmless.
+        coordinates = landmarks.similarities([*positives, *negatives, _INSERTION]) @ to_coordinates
+        of_negatives = [cost * math.log2(1 + clean[span]) for span in negatives]
+        costs = np.array([*positives.values(), *of_negatives, sum(positives.values())])
         *weights, bias = fit_svm(coordinates, np.arange(len(costs)) < len(positives), costs).tolist()
         model = ToxicityModel(tuple(landmarks.strings), tuple((to_coordinates @ weights).tolist()), bias)
     return model
