@@ -70,7 +70,7 @@ def assign_shards(
             break
         state = _after_moves(state, _room(state, capacities))
 
-    shards = pin(_filled(nodes, pin(state.select("key", "weight", "shard")), capacities, keyed.n_rows))
+    shards = pin(_filled(nodes, pin(state.select("key", "weight", "shard", "hold")), capacities, keyed.n_rows))
     slots = with_offsets(shards, ["shard"], F.lit(1), keyed.n_rows, _SLOT_SEED)
     return keyed.attach(slots.withColumnRenamed("offset", "slot"))
 
@@ -82,7 +82,7 @@ def _graph(nodes: DataFrame, links: DataFrame, n_shards: int) -> tuple[DataFrame
     degrees = both_ways.groupBy("id").agg(F.ceil(F.count("*") / _LINKS_PER_COPY).alias("n_copies"))
     firsts = nodes.groupBy("id").agg(F.min("key").alias("key"), F.min_by("weight", "key").alias("weight"))
     start = F.pmod(F.xxhash64("key", F.lit(_START_SEED)), F.lit(n_shards)).cast("int")
-    state = pin(firsts.join(degrees, "id").withColumn("shard", start))
+    state = pin(firsts.join(degrees, "id").withColumns({"shard": start, "hold": F.lit(0)}))
     hubs = Lookup(state.where("n_copies > 1").selectExpr("id AS other", "n_copies"))
     edges = hubs.join(both_ways, ["other"], "left", row_key="id")
     return pin(edges.selectExpr("id", "other", "pmod(xxhash64(id), coalesce(n_copies, 1)) AS copy")), state
@@ -92,22 +92,27 @@ def _with_wishes(state: DataFrame, edges: DataFrame, pass_no: int) -> DataFrame:
     """The state with the ``target`` in which a node would have most neighbours, if that is more than it has.
 
     Two neighbours that both moved would only trade places. So a node ``asks`` in even passes if it follows a
-    smaller id, which gathers stars at once, and in odd passes by the toss of a coin.
+    smaller id, which gathers stars at once, and in odd passes by the toss of a coin. Its ``hold`` is higher the more
+    neighbours it has, and the fewer they have. Among equal gains it favours groups that can still be made whole.
     """
-    labels = state.selectExpr("id AS other", "explode(sequence(0L, n_copies - 1)) AS copy", "shard AS target")
+    labels = state.selectExpr(
+        "id AS other", "explode(sequence(0L, n_copies - 1)) AS copy", "shard AS target", "1 + 3 div n_copies AS pull"
+    )
     votes = edges.join(labels, ["other", "copy"]).groupBy("id", "target").agg(
-        F.count("*").alias("n_votes"), F.bool_or(F.col("other") < F.col("id")).alias("follows")
+        F.expr("count(*) AS n_votes"), F.expr("bool_or(other < id) AS follows"), F.expr("sum(pull) AS pull")
     )
     own = ["id", "key", "weight", "n_copies", "shard"]
     tallies = state.join(votes, "id", "left").groupBy(*own).agg(
         F.expr(f"max(struct(n_votes, xxhash64(target, {pass_no}), target, follows)) AS best"),
         F.expr("sum(if(target = shard, n_votes, 0)) AS at_home"),
+        F.expr("int(log2(greatest(sum(pull), 1))) AS hold"),
     )
     return tallies.selectExpr(
         *own,
+        "hold",
         "if(best.n_votes > at_home, best.target, null) AS target",
         f"pmod(xxhash64(key, 'coin', {pass_no}), 2) = 0 AS asks" if pass_no % 2 else "best.follows AS asks",
-        "int(log2(greatest(best.n_votes - at_home, 1))) AS merit",
+        "4 * int(log2(greatest(best.n_votes - at_home, 1))) + least(hold, 3) AS merit",
         f"pmod(xxhash64(key, 'lot', {pass_no}), {_LOTS}) AS lot",
     )
 
@@ -135,17 +140,19 @@ def _after_moves(state: DataFrame, room: list[int]) -> DataFrame:
     decided = swaps.withColumn("granted", F.col("is_swap") | has_room)
     grants = Lookup(decided.where("granted").select(*lot, "granted"))
     return grants.join(state, lot, "left", row_key="key").selectExpr(
-        "id", "key", "weight", "n_copies", "if(asks AND granted, target, shard) AS shard"
+        "id", "key", "weight", "n_copies", "hold", "if(asks AND granted, target, shard) AS shard"
     )
 
 
 def _filled(nodes: DataFrame, placed: DataFrame, capacities: list[int], n_rows: int) -> DataFrame:
-    """Every ``key`` with its ``shard``. Unlinked nodes, and what uneven swaps left over capacity, take up the room."""
+    """Every ``key`` with its ``shard``. Unlinked nodes, and the loosest ones of overfull shards, take up the room."""
     room = _room(placed, capacities)
     if min(room) < 0:
-        lined_up = with_offsets(placed, ["shard"], F.col("weight"), n_rows, _FILL_SEED)
-        fits = F.col("offset") + F.col("weight") <= literal(capacities, "array<bigint>")[F.col("shard")]
-        placed = pin(lined_up.where(fits).drop("offset"))
+        firmest_first, total = Window.partitionBy("shard").orderBy(F.desc("hold")), F.sum("weight")
+        firmer = placed.groupBy("shard", "hold").agg((F.sum(total).over(firmest_first) - total).alias("firmer"))
+        lined_up = with_offsets(placed, ["shard", "hold"], F.col("weight"), n_rows, _FILL_SEED)
+        fits = F.expr("firmer + offset + weight") <= literal(capacities, "array<bigint>")[F.col("shard")]
+        placed = pin(Lookup(firmer).join(lined_up, ["shard", "hold"], row_key="key").where(fits))
         room = _room(placed, capacities)
     free = pin(nodes.select("key", "weight").join(placed, "key", "left_anti"))
     fillers = with_offsets(free, [], F.col("weight"), n_rows, _FILL_SEED)
