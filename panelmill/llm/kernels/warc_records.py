@@ -12,6 +12,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_HEADER = re.compile(_VERSION_LINE.pattern + rb"(?:(?:[^\s:]++:|[ \t])[^\n]*+\n)*+\r\n")
 _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _FIRST_READ = 4096
@@ -104,9 +105,9 @@ class Split:
 
 def _record_length(head: bytes) -> int | None:
     """The length of the whole record that begins with these bytes, if they hold a complete header."""
-    end = head.find(_BLANK_LINE)
-    declared = _CONTENT_LENGTH.search(head, 0, end + 2) if end >= 0 and _VERSION_LINE.match(head) else None
-    return declared and end + int(declared[1]) + 2 * len(_BLANK_LINE)
+    header = _HEADER.match(head)
+    declared = header and _CONTENT_LENGTH.search(header[0])
+    return declared and header.end() + int(declared[1]) + len(_BLANK_LINE)
 
 
 def chain_exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ Weights = Mapping[str | None, float]
 def even_weights(
     docs: DataFrame, keep_share: float = 0.8, source_column: str = "source", resolution: int = 10_000
 ) -> dict[str | None, int]:
-    """Weights that fill `keep_share` of the corpus as evenly as the sources allow without repeating a document.
+    """Weights that fill about `keep_share` of the corpus as evenly as the sources allow without any repeats.
 
     Small sources are used whole and the large ones share the rest equally (Chung et al., 2023). The weights add
     up to at most `resolution`. A source with less than one in `resolution` rows is too small to get a weight,

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmill.functions.expressions import let
 from panelmill.llm.support.rows import whole_text
-from panelmill.llm.support.sql_arrays import let, running_sums
+from panelmill.llm.support.sql_arrays import running_sums
 from panelmill.operators.columns import with_costly_column
 
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20

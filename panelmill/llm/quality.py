@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.expressions import column
+from panelmill.functions.expressions import column, let
 from panelmill.llm.support.rows import Keyed, unused_name, whole_text, with_fields
-from panelmill.llm.support.sql_arrays import let
 from panelmill.operators.lookup import Lookup
 from panelmill.runtime.scratch import pin
 

@@ -46,8 +46,8 @@ class Keyed:
         if self._ids_are_keys:
             self._rows = rows.withColumn(self._key, self._id.cast("long"))
         else:
-            content = F.xxhash64(F.struct("*").cast("string"))
-            self._rows, _ = number_rows(rows, [self._id.asc_nulls_last(), content], self._key)
+            hashed = rows.withColumn(self._key, F.xxhash64(F.struct("*").cast("string")))
+            self._rows, _ = number_rows(hashed, [self._id.asc_nulls_last(), self._key], self._key)
 
     def select(self, **columns: Column) -> DataFrame:
         """``key`` and the given expressions over the table's columns."""

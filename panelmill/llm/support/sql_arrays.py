@@ -1,14 +1,9 @@
 """Array expressions that stay cheap on very long arrays."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+from panelmill.functions.expressions import let
 
 
 def running_sums(values: Column) -> Column:

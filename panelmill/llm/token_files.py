@@ -24,9 +24,9 @@ from panelmill.llm.kernels.encoding import Encoder
 from panelmill.llm.kernels.grammar import Grammar, compress
 from panelmill.llm.support.files import MANIFEST, RollingWriter, new_files_uri, open_file
 from panelmill.llm.support.rows import whole_text
-from panelmill.llm.support.workers import ship_package
 from panelmill.runtime.frames import deal_out
 from panelmill.runtime.scratch import pin
+from panelmill.runtime.workers import ship_package
 
 MAGIC = b"REPAIR01"
 SHARD_TOKENS = 1 << 19
@@ -91,7 +91,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             buffers = [None, pa.py_buffer(offsets * _ID_TYPE.itemsize), pa.py_buffer(grammar.tokens().astype(_ID_TYPE))]
             packed = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
             doc_ids = pa.concat_arrays([pa.array(ids), pa.nulls(len(lengths) - len(ids), pa.int64())])
-            yield pa.record_batch({"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": lengths, "ids": packed})
+            yield pa.record_batch(
+                {"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": lengths, "ids": packed}
+            )
 
     ship_package(spark)
     shards = deal_out(_manifest(spark, folder), "start")

@@ -22,10 +22,10 @@ from panelmill.functions.expressions import column
 from panelmill.llm.kernels.warc_records import Split, chain_exits, encode_record, split_message
 from panelmill.llm.support.files import FILE_BYTES, MANIFEST, RollingWriter, new_files_uri, open_file
 from panelmill.llm.support.rows import Keyed
-from panelmill.llm.support.workers import ship_package
 from panelmill.operators.lookup import Lookup
 from panelmill.runtime.frames import deal_out
 from panelmill.runtime.scratch import pin, pin_and_measure
+from panelmill.runtime.workers import ship_package
 from panelmill.storage.folders import Folder
 
 SPLIT_BYTES = 8 << 20
@@ -47,6 +47,7 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 
 
@@ -121,8 +122,7 @@ def _record_of(page: dict, archive: str, date: str) -> tuple[dict, bytes]:
             "WARC-Refers-To-Date": date,
             REFERS_TO_PAGE_ID: encoded(original["id"]),
         }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
-    return headers, http.encode() + (b"" if is_revisit else page["payload"])
+    return headers, _HTTP_HEADER % len(page["payload"]) + (b"" if is_revisit else page["payload"])
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
