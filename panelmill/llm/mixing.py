@@ -13,6 +13,7 @@ import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from types import EllipsisType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +26,19 @@ from panelmill.runtime.scratch import pin
 
 MAX_PERIOD = 100_000
 
-Weights = Mapping[str | None, float]
+# Among weights, the key for all sources that have none of their own, which are mixed as one.
+OTHERS = ...
+
+Weights = Mapping[str | EllipsisType | None, float]
 
 
 def even_weights(
     docs: DataFrame, keep_share: float = 0.8, source_column: str = "source", resolution: int = 10_000
-) -> dict[str | None, int]:
+) -> Weights:
     """Weights that fill about `keep_share` of the corpus as evenly as the sources allow without any repeats.
 
-    Small sources are used whole and the large ones share the rest equally (Chung et al., 2023). The weights add
-    up to at most `resolution`. A source with less than one in `resolution` rows is too small to get a weight,
+    Small sources are used whole and the large ones share the rest equally (Chung et al., 2023). The weights are
+    whole numbers that add up to at most `resolution`. Sources too small for a weight of 1 are pooled as `OTHERS`,
     which also bounds what is collected. Null is a source like any other.
     """
     if not 0 < keep_share <= 1:
@@ -42,10 +46,13 @@ def even_weights(
     n_rows = docs.count()
     n_periods = max(-(-n_rows // resolution), 1)
     counts = docs.groupBy(column(source_column).cast("string").alias("source")).count()
-    sizes = counts.where(F.col("count") >= n_periods).orderBy("count", "source").collect()
+    sizes = dict(counts.where(F.col("count") >= n_periods).orderBy("count", "source").collect())
+    if n_pooled := n_rows - sum(sizes.values()):
+        # A pool that is still too small takes in the smallest other source.
+        sizes[OTHERS] = n_pooled + (sizes.pop(next(iter(sizes))) if n_pooled < n_periods else 0)
     weights, budget = {}, math.ceil(keep_share * n_rows)
-    for number, (source, size) in enumerate(sizes):
-        quota = min(size, max(-(-budget // (len(sizes) - number)), n_periods))
+    for number, source in enumerate(sorted(sizes, key=sizes.get)):
+        quota = min(sizes[source], max(-(-budget // (len(sizes) - number)), n_periods))
         weights[source], budget = quota // n_periods, budget - quota
     return weights
 
@@ -90,9 +97,10 @@ def schedule_sources(
     whether they are ``selected``. The stream ends at the first slot whose source has run out. Selected rows have a
     gapless ``position`` in it, from 0; the surplus of the other sources has none.
 
-    Weights are relative, and the key None stands for a null source. Rows of a source without a positive weight are
-    not selected and have no schedule. Sources without rows are ignored, and the others' weights scaled up. Texts
-    are not looked at. Every row is scheduled on its own, also if its id is null or it repeats another row.
+    Weights are relative. The key None stands for a null source, and `OTHERS` for all unlisted ones. Rows without a
+    positive weight are not selected and have no schedule. Sources without rows are ignored, and the others' weights
+    scaled up. Equal deadlines go to the first source by name. Texts are not looked at. Every row is scheduled on its
+    own, also if its id is null or it repeats another row.
     """
     keyed = Keyed(docs, id_column)
     rows = keyed.attach(_schedule(keyed, weights, block_size, source_column, seed))
@@ -119,12 +127,15 @@ def _schedule(keyed: Keyed, weights: Weights, block_size: int, source_column: st
         raise ValueError("Blocks need at least one row, and weights must be finite and not negative")
     sources = keyed.select(name=column(source_column).cast("string"))
     spark = sources.sparkSession
-    names = sorted((name for name in weights if weights[name]), key=lambda name: (name is None, name))
+    names = sorted(weights.keys() - {OTHERS}, key=lambda name: (name is None, name))
+    by_number = [*(weights[name] for name in names), weights.get(OTHERS, 0)]
     listed = F.broadcast(local_frame(spark, enumerate(names), "source int, listed string"))
-    numbered = sources.join(listed, F.col("name").eqNullSafe(F.col("listed"))).select("key", "source")
-    sizes = dict(sorted(numbered.groupBy("source").count().collect()))
+    numbered = sources.join(listed, F.col("name").eqNullSafe(F.col("listed")), "left").selectExpr(
+        "key", f"coalesce(source, {len(names)}) AS source"
+    )
+    sizes = {source: size for source, size in sorted(numbered.groupBy("source").count().collect()) if by_number[source]}
 
-    shares = whole_shares([weights[names[source]] for source in sizes])
+    shares = whole_shares([by_number[source] for source in sizes])
     period, slots = sum(shares), {source: own for source, own in zip(sizes, period_slots(shares)) if own}
 
     def slot_of(source: int, block: int) -> int:

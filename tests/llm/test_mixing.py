@@ -8,7 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelmill.llm.mixing import MAX_PERIOD, even_weights, mix_sources, period_slots, schedule_sources, whole_shares
+from panelmill.llm.mixing import (
+    MAX_PERIOD,
+    OTHERS,
+    even_weights,
+    mix_sources,
+    period_slots,
+    schedule_sources,
+    whole_shares,
+)
 
 SOURCES = "doc_id bigint, source string"
 
@@ -63,7 +71,14 @@ def test_even_weights_trim_only_the_large_sources(frame):
     assert weights == {None: 1, "small": 11, "warm": 25, "hot": 25}
     # The stream goes on into a second period, until the small source is due again.
     assert Counter(row.source for row in mix_sources(docs, weights).collect()) == weights | {"warm": 27, "hot": 27}
-    assert even_weights(docs, keep_share=0.62, resolution=20) == {"small": 2, "warm": 5, "hot": 5}
+    assert even_weights(docs, keep_share=0.62, resolution=20) == {OTHERS: 2, "warm": 5, "hot": 5}
+
+
+def test_very_many_tiny_sources_are_mixed_as_one(frame):
+    docs = frame(corpus(hot=200, **{f"tiny{number}": 1 for number in range(100)}), SOURCES)
+    weights = even_weights(docs, keep_share=2 / 3, resolution=30)
+    assert weights == {OTHERS: 10, "hot": 10}
+    assert mix_sources(docs, weights).select("source").distinct().count() == 101
 
 
 def test_odd_rows(on_odd_rows):
