@@ -19,9 +19,10 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
     labels = labels.dropna()
     sizes = Lookup(labels.groupBy("label").agg(F.count("*").alias("n_labelled")))
     draws = sizes.join(labels, ["label"], row_key="id").selectExpr(
-        "id", "label", "double(xxhash64(id) >>> 11) * n_labelled AS draw"
+        "id", "label", f"(xxhash64(id) >>> 11) / {1 << 53} * n_labelled AS draw"
     )
-    drawn = F.broadcast(draws.orderBy("draw", "id", "label").limit(max_rows))
+    # A label's nth lowest draw is about n, so far higher ones need not travel to the task that picks the lowest.
+    drawn = F.broadcast(draws.where(f"draw < {2 * max_rows + 100}").orderBy("draw", "id", "label").limit(max_rows))
     distinct = texts.join(drawn, "id").groupBy("label", "text").agg(F.min("draw").alias("draw"))
     examples = pin(distinct.withColumn("example", F.xxhash64("label", "text")))
 
