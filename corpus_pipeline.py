@@ -43,10 +43,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with a ``shard`` and a ``slot``: even in bytes, and together if they share a long line."""
+    """The documents in order of ``shard`` and ``slot``: even in bytes, and together if they share a long line."""
     passages = F.filter(F.split("text", "\n"), lambda line: F.octet_length(line) >= PASSAGE_BYTES)
     links = links_by(docs, F.transform(passages, lambda line: F.xxhash64(line)))
-    return assign_shards(docs, links, N_SHARDS, weight=stored_size())
+    return assign_shards(docs, links, N_SHARDS, weight=stored_size()).orderBy("shard", "slot")
 
 
 STAGES = [
@@ -59,9 +59,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` table, storing each under its name, and return the last as read back."""
+    """Apply the stages to the ``documents`` table, storing each under its name, and return the last as read back.
+
+    That one has a folder per shard.
+    """
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = StoredTable(spark, f"{folder}/{name}").write(stage(spark, docs, sf_dir))
+        folders = ["shard"] if stage is shard else []
+        docs = StoredTable(spark, f"{folder}/{name}").write(stage(spark, docs, sf_dir), partition_by=folders)
     return docs
