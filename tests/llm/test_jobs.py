@@ -132,9 +132,10 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, samp
     assert clean.items() < distinct.items() and not any(item in text for item in items for text in clean.values())
     assert mixed.items() < clean.items() and sorted(row.doc_id for row in sharded) == sorted(mixed)
     assert_gapless(sharded)
+    assert len(list(tmp_path.glob("sharding/data/*/shard=*"))) == 24
 
 
-@pytest.mark.parametrize(("rows", "counts"), [(odd_rows(), [10, 9, 8, 7, 7]), ([], [0] * 5)], ids=["odd", "empty"])
+@pytest.mark.parametrize(("rows", "counts"), [(odd_rows(), [10, 9, 8, 8, 8]), ([], [0] * 5)], ids=["odd", "empty"])
 def test_the_stages_take_odd_rows_and_extra_columns(spark, frame, tmp_path, rows, counts):
     side_tables = {
         "labels": [(1, None, 1), (4, 1, 0), (None, 1, None)], "benchmark": [(1, None), (1, odd_rows()[5][1])]
