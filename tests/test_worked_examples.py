@@ -62,7 +62,8 @@ def landed(tmp_path_factory):
         "wb_observations",
         [(n, EARLY, i, {"id": c, "value": v}, *rest) for n, (i, c, v, *rest) in enumerate(cells)],
     )
-    catalog = [{"id": key, "name": name, "source": {"id": "2"}} for key, name in [("acc", "Account %"), ("old", "Account, old %")]]
+    names = {"acc": "Account %", "old": "Account, old %"}
+    catalog = [{"id": key, "name": name, "source": {"id": "2"}} for key, name in names.items()]
     machines = [series(name[0], "ATM", {"2017": row[2]}) for name, row in COUNTRIES.items()]
     land_responses(folder, "wb_countries", page(countries))
     land_responses(folder, "wb_sources", page([{"id": "2", "name": "Household Finance Survey"}]))
