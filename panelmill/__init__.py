@@ -1,3 +1,3 @@
 """Indicator panel analytics on Spark: from landed statistical responses to models and chart tables."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
