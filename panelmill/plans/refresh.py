@@ -63,6 +63,8 @@ def _refresh_panel(loader: Loader, name: str) -> list[DataFrame] | None:
     if not is_adopted and (stored is None or not tables.only_adds_to(stored.origin["inputs"], *STAGE_INPUTS[name])):
         loader.build(name)
         return None
+    if not tables.only_adds_to(stored.origin["inputs"], _FEEDS[name]):
+        raise ValueError(f"Files of {_FEEDS[name]} were changed after the {name} panel was adopted, so can't be merged")
     added = tables.added_since(stored.origin["inputs"], _FEEDS[name])
     if added is None:
         return []

@@ -107,3 +107,7 @@ def test_adopted_cells_survive_refreshes_and_other_scopes(landed, loader, refres
     assert_rows(
         cells.select("indicator", "value"), [("Club (%)", 1.5), ("Used the internet, hours", 9.0), ("Machines", 7.0)]
     )
+
+    next((landed / "sdmx_data.parquet").iterdir()).touch()
+    with pytest.raises(ValueError, match="changed after the supply panel was adopted"):
+        refresh()
