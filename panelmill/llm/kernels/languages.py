@@ -31,9 +31,10 @@ def gram_features(texts: Sequence[str], hash_bits: int) -> np.ndarray:
             hashes = (hashes + padded[lead - back : len(padded) - back]) * multiplier
             grams[back] = hashes >> (32 - hash_bits)
         for number, row in enumerate(features[run]):
-            own = grams[:, bounds[number] + lead * number : bounds[number + 1] + lead * number].ravel()
-            row[:] = np.bincount(own, minlength=len(row))
-            row /= max(len(own), 1)
+            own = grams[:, bounds[number] + lead * number : bounds[number + 1] + lead * number]
+            for first in range(0, own.shape[1], _ITEMS_AT_ONCE):
+                row += np.bincount(own[:, first : first + _ITEMS_AT_ONCE].ravel(), minlength=len(row))
+            row /= max(own.size, 1)
     return np.sqrt(features, out=features)
 
 
