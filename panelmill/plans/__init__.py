@@ -1,4 +1,4 @@
-"""Jobs over the landed tables. Each takes a session and the folder of those tables and returns a DataFrame.
+"""Jobs over the landed tables. Most take a session and the folder of those tables and return a DataFrame.
 
 A job that stores something takes an ``output_dir``; without one it works under ``spark.checkpoint.dir``.
 Beside each module, ``*_sql`` states the same results in DuckDB's SQL, as an independent check.

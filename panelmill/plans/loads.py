@@ -16,6 +16,7 @@ from panelmill.runtime.scratch import application_folder, pin
 from panelmill.runtime.threads import run_together
 from panelmill.settings import Scope
 from panelmill.sources import csv_exports, paged
+from panelmill.sources.observations import current_cells, yearly_records
 from panelmill.sources.tables import LandedTables
 from panelmill.storage.csv_files import csv_lines
 from panelmill.storage.tables import PanelFiles, StoredPanel, StoredTable
@@ -110,13 +111,31 @@ class Loader:
     def build_cross_section(self, only: Lookup | None = None) -> Panel:
         """`clean_panel` from the study year's files of the two panels, for all countries or some."""
         year = self.sources.scope.year
-        survey, supply, countries = run_together(
+        survey, supply, countries, gdp = run_together(
             self.tables.spark,
             lambda: self.survey_panel([year]),
             lambda: self.supply_panel([year]),
             lambda: self.sources.countries,
+            self.gdp,
         )
-        return clean_panel(survey, supply, countries, self.sources.gdp(year), year, only)
+        return clean_panel(survey, supply, countries, gdp, year, only)
+
+    def gdp(self) -> DataFrame:
+        """`Sources.gdp` for the study's year. Its deciding records are stored, so only new ones are ever merged in."""
+        scope, table = self.sources.scope, StoredTable(self.tables.spark, f"{self.folder}/stages/gdp")
+        basis = {"scope": [scope.gdp_indicator_id, scope.year], "inputs": self.tables.extent("wb_observations")}
+        earlier = (table.current() or {}).get("basis")
+
+        def deciding(observations: DataFrame, *stored: DataFrame) -> DataFrame:
+            records = yearly_records(observations.where(F.col("indicator_id") == scope.gdp_indicator_id), scope.year)
+            return current_cells(append_batches([records, *stored]))
+
+        if earlier and earlier["scope"] == basis["scope"] and self.tables.only_adds_to(earlier["inputs"]):
+            added = self.tables.added_since(earlier["inputs"], "wb_observations")
+            cells = table.read() if added is None else table.write(deciding(added, table.read()), basis)
+        else:
+            cells = table.write(deciding(self.sources.records()), basis)
+        return cells.selectExpr("country_name", "year", "value AS gdp_per_capita")
 
     def adopt(self, name: str, csv_path: str) -> PanelFiles:
         """Take wide CSV files made elsewhere as a stage, in place of the figures that have landed so far."""

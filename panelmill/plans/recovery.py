@@ -123,6 +123,6 @@ def missing_gdp_estimates(
     covered = covered_countries(
         loader.survey_panel([year]), loader.supply_panel([year]), loader.sources.countries, year
     )
-    reported = filter_not_null(loader.sources.gdp(year), "gdp_per_capita")
+    reported = filter_not_null(loader.gdp(), "gdp_per_capita")
     lacking = covered.with_frame(covered.frame.join(reported, "country_name", "left_anti"))
     return study.output("gdp_estimates").write(estimate_gdp(lacking, estimator, study.method))

@@ -13,7 +13,7 @@ from panelmill.operators.joins import append_batches
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import indicators_of
 from panelmill.plans.conform import by_country_name
-from panelmill.plans.loads import STAGE_INPUTS, Loader
+from panelmill.plans.loads import Loader
 from panelmill.runtime.scratch import pin_and_measure
 from panelmill.runtime.threads import run_together
 from panelmill.settings import SUPPLY, SURVEY
@@ -60,7 +60,7 @@ def _refresh_panel(loader: Loader, name: str) -> list[DataFrame] | None:
     """Refresh one panel. Returns tables of the countries concerned in the study's year, or None for all."""
     stage, stored, tables, sources = loader.stages[name], loader.find(name), loader.tables, loader.sources
     is_adopted = stored is not None and stored.origin["is_adopted"]
-    if not is_adopted and (stored is None or not tables.only_adds_to(stored.origin["inputs"], *STAGE_INPUTS[name])):
+    if not is_adopted and (stored is None or not tables.only_adds_to(stored.origin["inputs"])):
         loader.build(name)
         return None
     if not tables.only_adds_to(stored.origin["inputs"], _FEEDS[name]):

@@ -88,8 +88,11 @@ class Snapshot(LandedTables):
         return {"cutoff": cutoff, "files": {name: sorted(self._files(name)) for name in names}}
 
     def only_adds_to(self, extent: dict, *names: str) -> bool:
-        """Whether the named feeds still have all rows of an earlier `extent`, and the other tables are unchanged."""
-        now = self.extent(*names)
+        """Whether feeds still have all rows of an earlier `extent`, and its other tables are unchanged.
+
+        `names` may narrow the question to some of its tables.
+        """
+        now = self.extent(*(names or extent["files"]))
         reaches_as_far = now["cutoff"] is None or extent["cutoff"] is not None and extent["cutoff"] <= now["cutoff"]
         return reaches_as_far and all(
             set(extent["files"][name]) <= set(files) if name in FEEDS else extent["files"][name] == files
