@@ -134,11 +134,11 @@ def _after_moves(state: DataFrame, room: list[int]) -> DataFrame:
         return F.when(is_upward, up).otherwise(down)
 
     swaps = lots.withColumn("is_swap", flow(pair.orderBy(F.desc("merit"), "lot"), upward) <= flow(pair, ~upward))
-    queue = Window.partitionBy("target").orderBy(F.desc("merit"), "lot", "shard")
-    inflow = F.sum(F.when(~F.col("is_swap"), F.col("weight"))).over(queue)
-    has_room = inflow <= literal(room, "array<bigint>")[F.col("target")]
-    decided = swaps.withColumn("granted", F.col("is_swap") | has_room)
-    grants = Lookup(decided.where("granted").select(*lot, "granted"))
+    queued = F.sum(F.sum("weight")).over(Window.partitionBy("target").orderBy(F.desc("merit"), "lot"))
+    has_room = queued <= literal(room, "array<bigint>")[F.col("target")]
+    admissions = swaps.where("NOT is_swap").groupBy(*lot[1:]).agg(has_room.alias("has_room"))
+    decided = swaps.join(admissions, lot[1:], "left").where("is_swap OR has_room")
+    grants = Lookup(decided.selectExpr(*lot, "true AS granted"))
     return grants.join(state, lot, "left", row_key="key").selectExpr(
         "id", "key", "weight", "n_copies", "hold", "if(asks AND granted, target, shard) AS shard"
     )
