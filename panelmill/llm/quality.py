@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import column, let
-from panelmill.llm.support.rows import Keyed, unused_name, whole_text, with_fields
+from panelmill.llm.support.rows import Keyed, unused_name, whole_text
 from panelmill.operators.lookup import Lookup
 from panelmill.runtime.scratch import pin
 
@@ -75,8 +75,7 @@ def apply_quality_rules(
         "depleted": depleted,
         "clean_text": F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers)),
     }
-    packed = F.struct(*[value.alias(name) for name, value in results.items()])
-    return with_fields(rows, packed, list(results)).drop(signals, removed)
+    return rows.withColumns(results).drop(signals, removed)
 
 
 def text_signals(text: Column) -> Column:
