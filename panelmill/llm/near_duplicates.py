@@ -5,8 +5,8 @@
 3. Nodes are packed into *blocks* of bounded size, neighbours together. A task gets a *tile* of one or two blocks,
    tests its candidates, and reports which components merge. No pairs are ever shuffled.
 4. The first wave of tiles puts a node into about two, which connects even a huge group of copies in linear work.
-   The second takes the buckets that still hold several components, and tiles every pair of their blocks that
-   isn't known to be connected. So every candidate pair is tested or already connected, however large its bucket.
+   In the buckets that still hold several components, the second lets each node outside the largest one meet all
+   others. So every candidate pair is tested or already connected, however large its bucket.
 """
 
 from collections.abc import Iterator
@@ -84,15 +84,19 @@ def _components(keyed: Keyed, similarity: Similarity, text_column: str, block_no
     nodes = pin(worded.groupBy("fingerprint", "n_shingles", "signature").agg(F.min("key").alias("node")))
 
     buckets = nodes.select("node", "n_shingles", F.explode(_band_keys(similarity)).alias("bucket"))
-    members = pin(_in_buckets(buckets, F.count("*") > 1))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader")).where("size > 1")
+    members = pin(Lookup(shared).join(buckets, ["bucket"], row_key="node"))
     sets = pin(_sketched(filter_by_keys(texts, members.selectExpr("node AS key")), similarity, with_shingles=True))
     sets = sets.selectExpr("key AS node", "signature", "shingles")
 
-    blocks = _blocks(members.selectExpr("*", "node AS component", "bigint(null) AS camp"), block_nodes)
+    neighbours = members.groupBy("node", "n_shingles").agg(
+        F.expr("max(struct(size, bucket)).bucket AS group"), F.collect_set("leader").alias("leaders")
+    )
+    blocks = _blocks(neighbours, block_nodes)
     labels = pin(connected_components(_mergers(_tiles_within_groups(blocks), sets, similarity)))
-    unsettled, measures = pin_and_measure(_unsettled(members, blocks, labels, block_nodes), n_rows=F.count("*"))
+    unsettled, measures = pin_and_measure(_unsettled(members, blocks, labels), n_rows=F.count("*"))
     if measures["n_rows"]:
-        tiles = _tiles_across_blocks(unsettled, _blocks(unsettled, block_nodes))
+        tiles = _tiles_across_blocks(unsettled, block_nodes)
         labels = connected_components(labels.unionByName(_mergers(tiles, sets, similarity)))
 
     by_set = nodes.join(labels, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("first"))
@@ -122,22 +126,8 @@ def _band_keys(similarity: Similarity) -> Column:
     return F.expr(f"transform(sequence(0, {n_bands - 1}), number -> xxhash64(number, {band}))")
 
 
-def _in_buckets(members: DataFrame, condition: Column) -> DataFrame:
-    """The members of the buckets that meet an aggregate condition, with the bucket's ``size`` and ``leader``."""
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("node").alias("leader"), condition.alias("is_wanted")
-    )
-    return Lookup(buckets.where("is_wanted").drop("is_wanted")).join(members, ["bucket"], row_key="node")
-
-
-def _blocks(members: DataFrame, block_nodes: int) -> DataFrame:
-    """A row per node with its ``block``, a ``second_block`` drawn independently, and its buckets' ``leaders``.
-
-    Nodes with the same largest bucket and the same ``camp`` are a group, which is cut into as many blocks as it fills.
-    """
-    nodes = members.groupBy("node", "n_shingles", "component", "camp").agg(
-        F.xxhash64(F.max(F.struct("size", "bucket")), "camp").alias("group"), F.collect_set("leader").alias("leaders")
-    )
+def _blocks(nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """Cut each ``group`` into as many blocks as it fills, and draw a ``block`` and a ``second_block`` for each node."""
     room = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_NODE)
     large = nodes.groupBy("group").agg(F.ceil(room / block_nodes).alias("n_blocks")).where("n_blocks > 1")
     drawn = {
@@ -154,24 +144,37 @@ def _tiles_within_groups(blocks: DataFrame) -> DataFrame:
     return own.union(guests).distinct().selectExpr("tile", "node", "node AS component", "0 AS side")
 
 
-def _unsettled(members: DataFrame, blocks: DataFrame, labels: DataFrame, block_nodes: int) -> DataFrame:
+def _unsettled(members: DataFrame, blocks: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of buckets in which two nodes are unconnected and may not have met.
 
-    A component that fills much of a block is a ``camp``. It gets blocks of its own, which need not meet each other.
+    Each has its ``component``, and the ``host``: the component that has most of its bucket.
     """
-    camps = labels.groupBy("component").count().where(F.col("count") * 4 > block_nodes)
-    camped = Lookup(camps.selectExpr("component", "component AS camp")).join(labels, ["component"], "left", "node")
-    states = blocks.select("node", "block").join(camped, "node", "left")
-    placed = states.withColumn("component", F.coalesce("component", "node")).join(members, "node")
-    is_open = (F.min("component") < F.max("component")) & (F.min("block") < F.max("block"))
-    return _in_buckets(pin(placed.drop("size", "leader")), is_open).drop("block")
-
-
-def _tiles_across_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """A node goes to a tile for each block that it shares a bucket with, unless both are of one camp."""
-    placed = pin(members.select("bucket", "node").join(blocks.select("node", "component", "camp", "block"), "node"))
-    present = Lookup(placed.selectExpr("bucket", "block AS other_block", "camp AS other_camp").distinct())
-    meetings = present.join(placed, ["bucket"], row_key="node").where("(camp = other_camp) IS NOT TRUE")
+    states = blocks.join(labels, "node", "left").select("node", "block", F.expr("nvl(component, node) AS component"))
+    placed = pin(members.drop("leader").join(states, "node"))
+    parts = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("n_nodes"), F.min("block").alias("low"), F.max("block").alias("high")
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("max(struct(n_nodes, component)).component AS host"),
+        F.expr("count(*) > 1 AND min(low) < max(high) AS is_open"),
+    )
+    return Lookup(buckets.where("is_open").drop("is_open")).join(placed.drop("block"), ["bucket"], row_key="node")
+
+
+def _tiles_across_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
+    """An outsider goes to a tile with every block of its bucket, and a node of the host with the outsiders' blocks.
+
+    Outsiders are packed into blocks of their own, so a few of them cost even a huge host just one more tile per block.
+    """
+    members = members.withColumn("is_outsider", F.expr("component != host"))
+    nodes = members.groupBy("node", "n_shingles").agg(
+        F.expr("xxhash64(max(struct(size, host)).host, bool_or(is_outsider)) AS group")
+    )
+    blocks = _blocks(nodes, block_nodes).select("node", "block")
+    placed = pin(members.select("bucket", "node", "component", "is_outsider").join(blocks, "node"))
+    wanted_by = "explode(array(true, NOT is_outsider)) AS is_outsider"
+    partners = Lookup(placed.selectExpr("bucket", wanted_by, "block AS other_block").distinct())
+    meetings = partners.join(placed, ["bucket", "is_outsider"], row_key="node")
     return meetings.selectExpr(
         "xxhash64(least(block, other_block), greatest(block, other_block)) AS tile",
         "node",

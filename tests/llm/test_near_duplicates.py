@@ -67,8 +67,10 @@ def test_a_large_group_of_copies_takes_linear_work_in_bounded_tiles(frame, monke
     rng = random.Random(1)
     base = words(rng, 200)
     rows = [(number, " ".join(edited(rng, base, 1))) for number in range(2000)]
-    assert_rows(find_near_duplicates(frame(rows, TEXTS), block_nodes=50).groupBy("component_id").count(), [(0, 2000)])
-    assert sum(sizes) < 4 * len(rows) and max(sizes) < 300
+    outliers = [(number, " ".join(base[:150] + words(rng, 10))) for number in range(2000, 2010)]
+    found = find_near_duplicates(frame(rows + outliers, TEXTS), block_nodes=50)
+    assert_rows(found.groupBy("component_id").count(), [(0, 2000), (2000, 10)])
+    assert sum(sizes) < 5 * len(rows) and max(sizes) < 300
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 1.0])
