@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from panelmill.functions.expressions import column, literal
 from panelmill.llm.support.offsets import with_offsets
 from panelmill.llm.support.rows import Keyed
-from panelmill.operators.lookup import Lookup
+from panelmill.operators.lookup import Lookup, rows_per_task
 from panelmill.runtime.scratch import pin, pin_and_measure
 
 # A document's label is copied once for every so many neighbours, so that a hub's links spread over many tasks.
 _LINKS_PER_COPY = 64
 # Requests of equal merit between two shards are granted in this many lots.
 _LOTS = 64
+_LOT = ["shard", "target", "merit", "lot"]
 _START_SEED, _FILL_SEED, _SLOT_SEED = 101, 102, 103
 
 
@@ -64,13 +65,18 @@ def assign_shards(
     capacities = [even + (shard < spare) for shard in range(n_shards)]
 
     edges, state = _graph(nodes, links, n_shards)
+    room = _room(state, capacities)
     for number in range(max_passes):
         state, measures = pin_and_measure(_with_wishes(state, edges, number), n_wishes=F.count("target"))
         if not measures["n_wishes"]:
             break
-        state = _after_moves(state, _room(state, capacities))
+        grants = _grants(state, room, measures["n_wishes"])
+        room = _room(grants.frame.selectExpr("stack(2, shard, -moved, target, moved) AS (shard, weight)"), room)
+        state = grants.join(state, _LOT, "left", row_key="key").selectExpr(
+            "id", "key", "weight", "n_copies", "hold", "if(asks AND moved > 0, target, shard) AS shard"
+        )
 
-    shards = pin(_filled(nodes, pin(state.select("key", "weight", "shard", "hold")), capacities, keyed.n_rows))
+    shards = pin(_filled(nodes, pin(state.select("key", "weight", "shard", "hold")), capacities, room, keyed.n_rows))
     slots = with_offsets(shards, ["shard"], F.lit(1), keyed.n_rows, _SLOT_SEED)
     return keyed.attach(slots.withColumnRenamed("offset", "slot"))
 
@@ -122,10 +128,11 @@ def _room(state: DataFrame, capacities: list[int]) -> list[int]:
     return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
 
-def _after_moves(state: DataFrame, room: list[int]) -> DataFrame:
-    """Grant lots of requests: as swaps while the opposite demand covers them, then from the target's room."""
-    lot = ["shard", "target", "merit", "lot"]
-    lots = state.where("asks AND target IS NOT NULL").groupBy(*lot).agg(F.sum("weight").alias("weight"))
+def _grants(state: DataFrame, room: list[int], n_wishes: int) -> Lookup:
+    """The lots that go, and the weight ``moved``: as swaps while opposite demand covers them, then as far as room."""
+    asking = state.where("asks AND target IS NOT NULL").groupBy(*_LOT)
+    # There are no more lots than wishes. A task's worth of lots is decided without further shuffles.
+    lots = asking.agg(F.sum("weight").alias("weight")).coalesce(-(-n_wishes // rows_per_task(state.sparkSession)))
     pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
     upward = F.col("shard") < F.col("target")
 
@@ -136,17 +143,13 @@ def _after_moves(state: DataFrame, room: list[int]) -> DataFrame:
     swaps = lots.withColumn("is_swap", flow(pair.orderBy(F.desc("merit"), "lot"), upward) <= flow(pair, ~upward))
     queued = F.sum(F.sum("weight")).over(Window.partitionBy("target").orderBy(F.desc("merit"), "lot"))
     has_room = queued <= literal(room, "array<bigint>")[F.col("target")]
-    admissions = swaps.where("NOT is_swap").groupBy(*lot[1:]).agg(has_room.alias("has_room"))
-    decided = swaps.join(admissions, lot[1:], "left").where("is_swap OR has_room")
-    grants = Lookup(decided.selectExpr(*lot, "true AS granted"))
-    return grants.join(state, lot, "left", row_key="key").selectExpr(
-        "id", "key", "weight", "n_copies", "hold", "if(asks AND granted, target, shard) AS shard"
-    )
+    admissions = Lookup(swaps.where("NOT is_swap").groupBy(*_LOT[1:]).agg(has_room.alias("has_room")))
+    decided = swaps.join(admissions.hinted, _LOT[1:], "left").where("is_swap OR has_room")
+    return Lookup(decided.selectExpr(*_LOT, "weight AS moved"))
 
 
-def _filled(nodes: DataFrame, placed: DataFrame, capacities: list[int], n_rows: int) -> DataFrame:
+def _filled(nodes: DataFrame, placed: DataFrame, capacities: list[int], room: list[int], n_rows: int) -> DataFrame:
     """Every ``key`` with its ``shard``. Unlinked nodes, and the loosest ones of overfull shards, take up the room."""
-    room = _room(placed, capacities)
     if min(room) < 0:
         firmest_first, total = Window.partitionBy("shard").orderBy(F.desc("hold")), F.sum("weight")
         firmer = placed.groupBy("shard", "hold").agg((F.sum(total).over(firmest_first) - total).alias("firmer"))
