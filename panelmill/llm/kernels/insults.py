@@ -26,6 +26,7 @@ _INSERTION = "*"
 
 _MAX_SPAN = 24
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
+_PORTION_BITS = 3
 _MARKER_PURITY = 0.98
 _MAX_INSULTS = 1000
 _VARIANT_COST = 0.05
@@ -220,8 +221,9 @@ def _evidence(toxic: Counter, clean: Counter) -> dict[str, float]:
     best, hashes = n_toxic * if_toxic + n_clean * if_clean, np.zeros(len(codes) + 1, np.uint32)
     for length, multiplier in enumerate(odd_multipliers(max(_STEM_LENGTHS), np.uint32), 1):
         hashes = (hashes[:-1] + codes[length - 1 :]) * multiplier
-        if length in _STEM_LENGTHS:
-            places = np.flatnonzero(owners[: len(hashes)] == owners[length - 1 :])
+        within_span = owners[: len(hashes)] == owners[length - 1 :]
+        for portion in range(1 << _PORTION_BITS) if length in _STEM_LENGTHS else ():
+            places = np.flatnonzero(within_span & (hashes >> (32 - _PORTION_BITS) == portion))
             stems, of_span = np.unique(hashes[places], return_inverse=True)[1], owners[places]
             ratios = np.bincount(stems, n_toxic[of_span]) * if_toxic + np.bincount(stems, n_clean[of_span]) * if_clean
             np.maximum.at(best, of_span, ratios[stems])

@@ -1,5 +1,10 @@
 """Bounded, repeatable samples of labelled texts, on which the classifiers are fitted."""
 
+import ctypes
+import pickle
+from collections.abc import Callable
+from contextlib import suppress
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +39,16 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
             room -= n_bytes
     chosen = F.broadcast(local_frame(texts.sparkSession, taken, "example long"))
     return examples.join(chosen, "example", "left_semi").toArrow().sort_by("example").select(["text", "label"])
+
+
+def fitted[Model](fit: Callable[[], Model]) -> Model:
+    """The model that `fit` returns, with the memory of its sample handed back for the rest of the application.
+
+    The model is copied, since its scattered strings would each keep a whole arena in use.
+    """
+    packed = pickle.dumps(fit())
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has, and needs, this call.
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+    return pickle.loads(packed)

@@ -15,7 +15,7 @@ from panelmill.functions.expressions import column
 from panelmill.llm.kernels.arrays import text_runs
 from panelmill.llm.kernels.insults import Scorer, ToxicityModel, fit_texts
 from panelmill.llm.support.rows import whole_text
-from panelmill.llm.support.training import labelled_sample
+from panelmill.llm.support.training import fitted, labelled_sample
 from panelmill.runtime.workers import ship_package
 
 BOUNDARY = 0.5
@@ -40,8 +40,12 @@ def train_toxicity(
     """
     texts = docs.select(column(id_column).alias("id"), whole_text(text_column).alias("text"))
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("boolean").alias("label"))
-    sample = labelled_sample(texts, marks, max_examples, max_bytes)
-    return fit_texts(sample["text"].to_pylist(), sample["label"].to_pylist(), n_landmarks, cost)
+
+    def fit() -> ToxicityModel:
+        sample = labelled_sample(texts, marks, max_examples, max_bytes).to_pydict()
+        return fit_texts(sample["text"], sample["label"], n_landmarks, cost)
+
+    return fitted(fit)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
