@@ -60,7 +60,7 @@ class Similarity:
         the threshold t is P(Binomial(n + 1, t) ≤ m). A pair at t gets so few matches with at most 1 / (1 - t)
         times that probability, which gives each look its limit.
         """
-        looks, t = range(self.batch_size, self.n_hashes + 1, self.batch_size), self._exact_threshold
+        looks, t = range(self.batch_size, self.n_hashes + 1, self.batch_size), self.exact_threshold
         limit = self.miss_probability / 2 / len(looks) * (1 - t)
         least = []
         for n in looks:
@@ -69,7 +69,7 @@ class Similarity:
         return least
 
     @cached_property
-    def _exact_threshold(self) -> Fraction:
+    def exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     @cached_property
@@ -119,7 +119,7 @@ class Similarity:
         is_shared = shingles.take(np.searchsorted(shingles, values), mode="clip") == values
         shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
         union = len(shingles) + sizes - shared
-        return shared * self._exact_threshold.denominator >= union * self._exact_threshold.numerator
+        return shared * self.exact_threshold.denominator >= union * self.exact_threshold.numerator
 
     def merge_tile(
         self, sets: Sequence[np.ndarray], signatures: np.ndarray, components: np.ndarray, sides: np.ndarray

@@ -7,13 +7,16 @@
 4. The first wave of tiles puts a node into about two, which connects even a huge group of copies in linear work.
    In the buckets that still hold several components, the second lets each node outside the largest one meet all
    others. So every candidate pair is tested or already connected, however large its bucket.
+5. Pages made from one template crowd a bucket without being duplicates, and would all have to meet. A crowd is
+   therefore regrouped by its rarest shingles before the second wave, which parts no pair at the threshold.
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -30,6 +33,8 @@ BLOCK_NODES = 512
 
 # A node with so many shingles takes up the room of one more node in its block.
 _SHINGLES_PER_NODE = 2048
+# Once a bucket's outsiders fill more blocks than this, regrouping its nodes costs less than letting them meet.
+_CROWD_BLOCKS = 2
 _SKETCH = pa.schema(
     {
         "key": pa.int64(),
@@ -94,8 +99,14 @@ def _components(keyed: Keyed, similarity: Similarity, text_column: str, block_no
     )
     blocks = _blocks(neighbours, block_nodes)
     labels = pin(connected_components(_mergers(_tiles_within_groups(blocks), sets, similarity)))
-    unsettled, measures = pin_and_measure(_unsettled(members, blocks, labels), n_rows=F.count("*"))
-    if measures["n_rows"]:
+    unsettled, measures = pin_and_measure(
+        _unsettled(members.drop("leader"), blocks, labels), most_outsiders=F.zeroifnull(F.max("n_outsiders"))
+    )
+    if measures["most_outsiders"] > (crowded := _CROWD_BLOCKS * block_nodes):
+        crowd = pin(unsettled.where(F.col("n_outsiders") > crowded).select("node", "n_shingles").distinct())
+        regrouped = _unsettled(_by_rare_shingles(crowd.join(sets, "node"), similarity), blocks, labels)
+        unsettled = pin(_reaching_beyond(unsettled, crowd).unionByName(regrouped))
+    if measures["most_outsiders"]:
         tiles = _tiles_across_blocks(unsettled, block_nodes)
         labels = connected_components(labels.unionByName(_mergers(tiles, sets, similarity)))
 
@@ -147,20 +158,49 @@ def _tiles_within_groups(blocks: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, blocks: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of buckets in which two nodes are unconnected and may not have met.
 
-    Each has its ``component``, and the ``host``: the component that has most of its bucket.
+    Each has its ``component``, the ``host``, which is the component that has most of its bucket, and the
+    ``n_outsiders`` of that bucket.
     """
     states = blocks.join(labels, "node", "left").select("node", "block", F.expr("nvl(component, node) AS component"))
-    placed = pin(members.drop("leader").join(states, "node"))
+    placed = pin(members.join(states, "node"))
     parts = placed.groupBy("bucket", "component").agg(
         F.count("*").alias("n_nodes"), F.min("block").alias("low"), F.max("block").alias("high")
     )
     buckets = parts.groupBy("bucket").agg(
         F.expr("max(struct(n_nodes, component)).component AS host"),
+        F.expr("sum(n_nodes) - max(n_nodes) AS n_outsiders"),
         F.expr("count(*) > 1 AND min(low) < max(high) AS is_open"),
     )
     return Lookup(buckets.where("is_open").drop("is_open")).join(placed.drop("block"), ["bucket"], row_key="node")
 
 
+def _by_rare_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """New members for the nodes, with shingles as buckets, such that any two at the threshold t share a bucket.
+
+    Rank each set's shingles from the commonest. The rarest of the k shingles that two sets share has a rank of at
+    least k in both, and k is at least t of the larger set and 2t / (1 + t) of the smaller (Xiao et al., 2008). So
+    only ranks from t count, and only in buckets where one reaches 2t / (1 + t). A template's shingles rank too low.
+    """
+    width, t = SHINGLE_TYPE.itemsize, similarity.exact_threshold
+    keys = f"transform(sequence(0, int(n_shingles) - 1), at -> xxhash64(substr(shingles, at * {width} + 1, {width})))"
+    shingles = deal_out(nodes, "node").selectExpr("node", "n_shingles", f"explode({keys}) AS bucket")
+    shared = Lookup(shingles.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "bucket")).cast("long")
+
+    def reaches(share: Fraction) -> Column:
+        return F.col("rank") * share.denominator >= F.col("n_shingles") * share.numerator
+
+    rare = pin(shared.join(shingles, ["bucket"], row_key="node").withColumn("rank", rank).where(reaches(t)))
+    promising = Lookup(rare.where(reaches(2 * t / (1 + t))).select("bucket").distinct())
+    return promising.join(rare.drop("rank"), ["bucket"], row_key="node")
+
+
+def _reaching_beyond(members: DataFrame, crowd: DataFrame) -> DataFrame:
+    """All members of the buckets that have a node from outside the crowd."""
+    buckets = Lookup(members.join(crowd, "node", "left_anti").select("bucket").distinct())
+    return buckets.join(members, ["bucket"], row_key="node")
+
+
 def _tiles_across_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
     """An outsider goes to a tile with every block of its bucket, and a node of the host with the outsiders' blocks.
 

@@ -56,7 +56,9 @@ def test_groups_equal_those_from_all_pairs(frame, block_nodes):
     assert_rows(found.drop("text"), all_pairs_groups(rows, 85))
 
 
-def test_a_large_group_of_copies_takes_linear_work_in_bounded_tiles(frame, monkeypatch):
+@pytest.fixture
+def sizes(monkeypatch) -> list[int]:
+    """The number of nodes in every tile that the test runs."""
     sizes = []
 
     def counted(tiles, *others, mergers=near_duplicates._mergers):
@@ -64,6 +66,10 @@ def test_a_large_group_of_copies_takes_linear_work_in_bounded_tiles(frame, monke
         return mergers(tiles, *others)
 
     monkeypatch.setattr(near_duplicates, "_mergers", counted)
+    return sizes
+
+
+def test_a_large_group_of_copies_takes_linear_work_in_bounded_tiles(frame, sizes):
     rng = random.Random(1)
     base = words(rng, 200)
     rows = [(number, " ".join(edited(rng, base, 1))) for number in range(2000)]
@@ -73,6 +79,19 @@ def test_a_large_group_of_copies_takes_linear_work_in_bounded_tiles(frame, monke
     assert sum(sizes) < 5 * len(rows) and max(sizes) < 300
 
 
+def test_pages_from_one_template_take_linear_work_and_lose_no_link(frame, sizes):
+    rng = random.Random(3)
+    template = words(rng, 104)
+    pages = [template + [f"page{number}word{place}" for place in range(17)] for number in range(600)]
+    # With four more words in common, two pages share exactly 104 of 130 shingles. With three they just fall short.
+    pages += [page[: 107 + number % 2] + words(rng, 14 - number % 2) for number, page in enumerate(pages[:60])]
+    rows = [(number, " ".join(page)) for number, page in enumerate(pages)]
+    expected = all_pairs_groups(rows, 80)
+    assert sum(not kept for *_, kept in expected) == 30
+    assert_rows(find_near_duplicates(frame(rows, TEXTS), block_nodes=20).drop("text"), expected)
+    assert sum(sizes) < 4 * len(rows)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 1.0])
 def test_a_pair_at_the_threshold_is_missed_no_more_often_than_chosen(threshold):
     rule = Similarity(threshold, miss_probability=1e-3)
