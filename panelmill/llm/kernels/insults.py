@@ -2,7 +2,8 @@
 
 The machine gives every span of a text a margin, and a sentence is as toxic as its worst span. The longer a text,
 the more harmless look-alikes it holds, so its score weighs its highest margins against its length. That weighing
-is learned from texts which the machine hasn't seen.
+is learned from texts which the machine hasn't seen. Overlapping passages are weighed on their own as well, so that
+no amount of harmless text around it hides a toxic one.
 """
 
 import math
@@ -13,6 +14,7 @@ from dataclasses import dataclass, replace
 from itertools import batched, chain, islice
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from panelmill.llm.kernels.arrays import code_points, odd_multipliers
 from panelmill.llm.kernels.subsequences import Landmarks, project
@@ -35,12 +37,15 @@ _MINING_PASSES = 3
 _REMEMBERED_TOKENS = 600_000
 
 # A text's profile is the margins at these ranks and at these shares of its tokens, and the log of their number.
-_RANKS, _SHARES = np.array([0, 1, 2]), np.array([0.003, 0.008])
+_RANKS, _SHARES = (0, 1, 2), (0.003, 0.008)
 _BY_HIGHEST_MARGIN = (1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)
 _LEAST_TO_CALIBRATE = 8
 _SENTENCE_COST = 0.1
 _CASES_AT_ONCE = 200
 _SCORE_SLOPE = 3.0
+_PASSAGE_TOKENS = 300
+# A long text has many passages, so one decides alone only from the far side of the rule's margin.
+_PASSAGE_HANDICAP = 1.0
 
 
 @dataclass(frozen=True)
@@ -90,24 +95,28 @@ class Scorer:
         """From 0 to 1, with the boundary at 0.5. A text without a span has 0."""
         if self._direction is None:
             return np.zeros(len(texts))
-        profiles, has_span = self.profiles(texts)
-        *weights, constant = self._model.calibration
-        return sigmoid(_SCORE_SLOPE * ((profiles * weights).sum(axis=1) + constant)) * has_span
+        return sigmoid(_SCORE_SLOPE * np.fromiter(map(self._verdict, self.margins(texts)), np.float64, len(texts)))
 
-    def profiles(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's profile, and whether it has any span."""
-        tokens, margins = [tokens_of(text) for text in texts], self._margins
+    def margins(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """For each text, the margin of every token in order. That of a token without a span is minus infinity."""
+        tokens, margins = [tokens_of(text) or [""] for text in texts], self._margins
         unknown = list(set(chain.from_iterable(tokens)).difference(margins))
         margins.update(zip(unknown, self._token_margins(unknown).tolist()))
-        lengths = np.array([max(len(own), 1) for own in tokens], np.int64)[:, None]
-        ranks = np.hstack([np.minimum(_RANKS, lengths - 1), (_SHARES * lengths).astype(np.int64)])
-        highest = np.full(ranks.shape, -np.inf)
-        for row, own in enumerate(tokens):
-            if own:
-                highest[row] = np.sort(np.fromiter(map(margins.__getitem__, own), np.float32, len(own)))[~ranks[row]]
+        found = [np.fromiter(map(margins.__getitem__, own), np.float32, len(own)) for own in tokens]
         for token in list(islice(reversed(margins), max(len(margins) - _REMEMBERED_TOKENS, 0))):
             del margins[token]
-        return np.hstack([highest.clip(-1, 1), np.log10(lengths)]), np.isfinite(highest[:, 0])
+        return found
+
+    def _verdict(self, margins: np.ndarray) -> float:
+        """The calibrated rule's output for the whole text or for its worst passage, whichever is higher."""
+        if margins.max() == -np.inf:
+            return -np.inf
+        *weights, constant = self._model.calibration
+        output = _profile(margins) @ weights
+        if (last := len(margins) - _PASSAGE_TOKENS) > 0:
+            passages = sliding_window_view(margins, _PASSAGE_TOKENS)[[*range(0, last, _PASSAGE_TOKENS // 3), last]]
+            output = max(output, (_profile(passages) @ weights).max() - _PASSAGE_HANDICAP)
+        return output + constant
 
     def _token_margins(self, tokens: list[str]) -> np.ndarray:
         spans = [spans_of(token) for token in tokens]
@@ -117,6 +126,15 @@ class Scorer:
         return highest
 
 
+def _profile(margins: np.ndarray) -> np.ndarray:
+    """The profile of a text's margins, or of each row of margins."""
+    length = margins.shape[-1]
+    ranks = [*(min(rank, length - 1) for rank in _RANKS), *(int(share * length) for share in _SHARES)]
+    profile = np.full((*margins.shape[:-1], len(ranks) + 1), math.log10(length))
+    profile[..., :-1] = np.sort(margins)[..., ::-1][..., ranks].clip(-1, 1)
+    return profile
+
+
 def fit_texts(texts: Sequence[str], is_toxic: Sequence[bool], n_landmarks: int, cost: float) -> ToxicityModel:
     """Fit on labelled sentences or documents.
 
@@ -140,7 +158,8 @@ def fit_texts(texts: Sequence[str], is_toxic: Sequence[bool], n_landmarks: int,
             typical = (spans for spans in example.sentences if (spans in insulting) == example.is_toxic)
             cases += [(" ".join(spans), example.is_toxic) for spans in islice(typical, 1)]
         scorer = Scorer(half)
-        profiles += [scorer.profiles([text for text, _ in some])[0] for some in batched(cases, _CASES_AT_ONCE)]
+        for some in batched(cases, _CASES_AT_ONCE):
+            profiles += map(_profile, scorer.margins([text for text, _ in some]))
         labels += [label for _, label in cases]
         costs += [1.0] * len(unseen) + [_SENTENCE_COST] * (len(cases) - len(unseen))
     return replace(model, calibration=_calibration(np.vstack(profiles), np.array(labels), np.array(costs)))

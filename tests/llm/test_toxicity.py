@@ -82,6 +82,13 @@ def test_insults_at_the_very_end_of_a_long_text_count(frame, model):
     assert "Exchange" not in executed_plan(scored) and executed_plan(scored).count("toxicity(") == 1
 
 
+def test_harmless_text_around_a_toxic_passage_does_not_hide_it(frame, model):
+    long = prose(random.Random(3), 100_000).split()
+    rows = [(1, " ".join([*long[:at], *INSULTS, *long[at:]])) for at in (0, 298, 51_234, len(long))]
+    scored = score_toxicity(frame([*rows, (0, " ".join(long))], "toxic int, text string"), model)
+    assert_rows(scored.select("toxic", "predicted"), [(0, 0), *[(1, 1)] * 4])
+
+
 def test_odd_rows(on_odd_rows, model):
     rows = on_odd_rows(lambda docs: score_toxicity(docs, model), replaced="score")
     assert all(0 <= row.score < 0.5 and row.predicted == 0 for row in rows)
