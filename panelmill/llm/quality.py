@@ -51,11 +51,12 @@ def apply_quality_rules(
     ``n_removed_words`` count. A document that lost too much is ``depleted``. It is ``kept`` if neither holds.
 
     Null and empty texts have no words and fail. Blank lines are never removed. Rows with a null host share one
-    host. Each row is a document, also if its id is null or it repeats another row. A count that equals a limit
-    is within it. Texts are shuffled only if ``clean_text`` or the text itself is selected.
+    host. A host's rows with the very same text count as one document, whatever their ids, so being copied often
+    doesn't turn a text into boilerplate; each row still gets its result. A count that equals a limit is within it.
+    Texts are shuffled only if ``clean_text`` or the text itself is selected.
     """
     keyed, text = Keyed(docs, id_column), whole_text(text_column)
-    outlines = pin(keyed.select(host=F.xxhash64(column(host)), lines=_outline(text)))
+    outlines = pin(keyed.select(host=F.xxhash64(column(host)), content=F.xxhash64(text), lines=_outline(text)))
     signals, removed = unused_name(), unused_name()
     removals = _removals(outlines, limits).select("key", F.struct("numbers", "n_words").alias(removed))
     rows = keyed.attach(removals, **{signals: text_signals(text)})
@@ -144,8 +145,9 @@ def _outline(text: Column) -> Column:
 
 def _removals(outlines: DataFrame, limits: QualityLimits) -> DataFrame:
     """Per ``key`` that has frequent lines: their ascending ``numbers`` and their ``n_words``."""
-    hosts = outlines.groupBy("host").agg(F.count("*").alias("n_host_documents"))
-    distinct_lines = outlines.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+    documents = pin(outlines.select("host", "content", F.array_distinct("lines.line").alias("lines")).distinct())
+    hosts = documents.groupBy("host").agg(F.count("*").alias("n_host_documents"))
+    distinct_lines = documents.select("host", F.explode("lines").alias("line"))
     repeated = distinct_lines.groupBy("host", "line").count().where(F.col("count") > limits.max_line_documents)
     large_hosts = Lookup(hosts.where(F.col("n_host_documents") > limits.max_line_documents))
     frequent = large_hosts.join(pin(repeated), ["host"], row_key="line").where(

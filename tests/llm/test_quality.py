@@ -34,8 +34,9 @@ def test_signals_and_removals_equal_a_plain_count(frame):
     def normal(line: str) -> tuple:
         return tuple(words_in(re.sub("[0-9]+", "0", line.lower())))
 
-    sizes = Counter(host for _, _, host in rows)
-    counts = Counter((host, line) for _, text, host in rows for line in set(map(normal, text.split("\n"))) if line)
+    distinct = {(text, host) for _, text, host in rows}
+    sizes = Counter(host for _, host in distinct)
+    counts = Counter((host, line) for text, host in distinct for line in {*map(normal, text.split("\n"))} if line)
     expected = []
     for number, text, host in rows:
         kept = [line for line in text.split("\n") if counts[host, normal(line)] <= max(2, 0.02 * sizes[host])]
@@ -64,6 +65,15 @@ def test_a_line_is_frequent_per_host_and_depleted_documents_go(frame, any_scale)
     assert not re.search("Python|Arrow", executed_plan(judged))
 
 
+def test_copies_of_a_text_count_as_one_document(frame):
+    rng, footer = random.Random(2), "Follow us for more"
+    bodies = [prose(rng, 20) for _ in range(4)]
+    rows = [(number, f"{body}\n{footer}", "x") for number, body in enumerate(bodies)]
+    rows += [rows[0]] * 5 + [(number, *rows[1][1:]) for number in range(10, 30)]
+    judged = apply_quality_rules(frame(rows, TEXTS)).select("doc_id", "clean_text", "kept")
+    assert_rows(judged, [(number, text.split("\n")[0], True) for number, text, _ in rows])
+
+
 def test_odd_rows(on_odd_rows):
     for row in on_odd_rows(apply_quality_rules, replaced="n_words"):
         assert tuple(row[name] for name in SIGNALS) == plain_signals(row.text)
