@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelmill.llm.decontamination import drop_contaminated
 from panelmill.llm.jobs import N_SHARDS, stored_size, toxicity_model
-from panelmill.llm.mixing import even_weights, mix_sources
+from panelmill.llm.mixing import even_quotas, mix_sources
 from panelmill.llm.near_duplicates import drop_near_duplicates
 from panelmill.llm.sharding import assign_shards, links_by
 from panelmill.llm.tables import read_table
@@ -39,7 +39,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Four fifths of the documents, interleaved so that the sources are as even as their sizes allow."""
-    return mix_sources(docs, even_weights(docs))
+    return mix_sources(docs, even_quotas(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from panelmill.llm.decontamination import find_contamination
 from panelmill.llm.kernels.insults import ToxicityModel
 from panelmill.llm.kernels.minhash import Similarity
 from panelmill.llm.language import identify_language, train_language_model
-from panelmill.llm.mixing import even_weights, schedule_sources
+from panelmill.llm.mixing import even_quotas, schedule_sources
 from panelmill.llm.near_duplicates import find_near_duplicates
 from panelmill.llm.personal_data import find_personal_data
 from panelmill.llm.quality import SIGNALS, apply_quality_rules
@@ -111,7 +111,7 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def mixing_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's place in a stream of four fifths of the corpus in which the sources are as even as can be."""
     docs = read_table(spark, input_dir, "documents")
-    return schedule_sources(docs, even_weights(docs)).select(
+    return schedule_sources(docs, even_quotas(docs)).select(
         "doc_id", "source", "target_weight", "block", "release", "deadline", "slot", "selected", "position"
     )
 

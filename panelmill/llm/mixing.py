@@ -6,43 +6,75 @@ earliest deadline. All deadlines are then met, so after any t slots a source has
 than one.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. Only that one period is worked
-out, and each document finds its slot from its rank by arithmetic.
+out, a stretch per task, and each document finds its slot from its rank.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import batched, chain, pairwise
 from types import EllipsisType
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import column
+from panelmill.llm.kernels.deadlines import Period
 from panelmill.llm.support.offsets import with_offsets
 from panelmill.llm.support.rows import Keyed, unused_name
-from panelmill.runtime.frames import local_frame
+from panelmill.operators.lookup import Lookup, rows_per_task
+from panelmill.operators.ranking import number_rows
+from panelmill.runtime.frames import local_frame, shuffle_width
 from panelmill.runtime.scratch import pin
+from panelmill.runtime.workers import ship_package
 
 MAX_PERIOD = 100_000
 
+_RUNS_AT_ONCE = 10_000
+
 # Among weights, the key for all sources that have none of their own, which are mixed as one.
 OTHERS = ...
 
 Weights = Mapping[str | EllipsisType | None, float]
 
 
+def even_quotas(docs: DataFrame, keep_share: float = 0.8, source_column: str = "source") -> DataFrame:
+    """Each ``source`` with its ``quota`` of rows, which fill `keep_share` of the corpus evenly and without repeats.
+
+    Small sources are used whole and the large ones share the rest equally (Chung et al., 2023), the smallest of them
+    taking the remainder. Every source gets at least one row, and null is a source like any other. Only a histogram
+    of the sources' sizes is collected, so there may be any number of them.
+    """
+    _check_share(keep_share)
+    sizes = pin(docs.groupBy(column(source_column).cast("string").alias("source")).agg(F.count("*").alias("size")))
+    histogram = sorted(sizes.groupBy("size").count().collect())
+    budget, n_large = math.ceil(keep_share * sum(size * n for size, n in histogram)), sum(n for _, n in histogram)
+    budget = max(budget, n_large)
+    for size, n_sources in histogram:
+        if size * n_large > budget:
+            break
+        budget, n_large = budget - size * n_sources, n_large - n_sources
+    if not n_large:
+        return sizes.withColumnRenamed("size", "quota")
+    level, remainder = divmod(budget, n_large)
+    large = _numbered(sizes.where(F.col("size") > level), ["size", "source"], "rank")
+    trimmed = large.select("source", (level + (F.col("rank") < remainder).cast("long")).alias("quota"))
+    return trimmed.union(sizes.where(F.col("size") <= level))
+
+
 def even_weights(
-    docs: DataFrame, keep_share: float = 0.8, source_column: str = "source", resolution: int = 10_000
+    docs: DataFrame, keep_share: float = 0.8, source_column: str = "source", resolution: int | None = None
 ) -> Weights:
-    """Weights that fill about `keep_share` of the corpus as evenly as the sources allow without any repeats.
+    """The `even_quotas` as a mapping, to look at or adjust when the sources are few enough to collect.
 
-    Small sources are used whole and the large ones share the rest equally (Chung et al., 2023). The weights are
-    whole numbers that add up to at most `resolution`. Sources too small for a weight of 1 are pooled as `OTHERS`,
-    which also bounds what is collected. Null is a source like any other.
+    A `resolution` asks for a coarse summary instead: whole numbers that add up to at most that, with the sources too
+    small for a weight of 1 pooled as `OTHERS`. They are rounded down, so a stream by them may be much shorter.
     """
-    if not 0 < keep_share <= 1:
-        raise ValueError("The share to keep must lie in (0, 1]")
+    if resolution is None:
+        return dict(even_quotas(docs, keep_share, source_column).collect())
+    _check_share(keep_share)
     n_rows = docs.count()
     n_periods = max(-(-n_rows // resolution), 1)
     counts = docs.groupBy(column(source_column).cast("string").alias("source")).count()
@@ -59,23 +91,20 @@ def even_weights(
 
 def period_slots(shares: Sequence[int]) -> list[list[int]]:
     """For each source, the slots of its blocks in one period. Equal deadlines go to the earlier source."""
-    period, slots = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, source) for source, share in enumerate(shares) if share], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
+    sources, slots = [source for source, share in enumerate(shares) if share], [[] for _ in shares]
+    period = Period([(shares[source], 1) for source in sources])
+    for group, _, _, slot, _ in period.runs(0, period.length, [0] * len(sources)):
+        slots[sources[group]].append(slot)
     return slots
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the ratio of the weights, or the nearest that add up to `MAX_PERIOD`."""
-    exact = [Fraction(weight / max(weights)).limit_denominator(10 * MAX_PERIOD) for weight in weights]
-    parts = [weight / sum(exact) for weight in exact]
-    period = min(math.lcm(*[part.denominator for part in parts]), MAX_PERIOD)
+def whole_shares(weights: Sequence[float], max_period: int = MAX_PERIOD) -> list[int]:
+    """The smallest whole numbers in the ratio of the weights, or the nearest that add up to `max_period`."""
+    largest = Fraction(float(max(weights, default=1)))
+    exact = [(Fraction(float(weight)) / largest).limit_denominator(10 * max_period) for weight in weights]
+    total = sum(exact)
+    parts = [weight / total for weight in exact]
+    period = min(math.lcm(*[part.denominator for part in parts]), max_period)
     shares = [int(part * period) for part in parts]
     for source in sorted(range(len(parts)), key=lambda source: -(parts[source] * period % 1))[: period - sum(shares)]:
         shares[source] += 1
@@ -84,7 +113,7 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_size: int = 1,
     id_column: str = "doc_id",
     source_column: str = "source",
@@ -101,6 +130,10 @@ def schedule_sources(
     positive weight are not selected and have no schedule. Sources without rows are ignored, and the others' weights
     scaled up. Equal deadlines go to the first source by name. Texts are not looked at. Every row is scheduled on its
     own, also if its id is null or it repeats another row.
+
+    A frame like that of `even_quotas`, with one row per ``source`` and a whole ``quota``, gives weights that are
+    neither collected nor rounded. Equal deadlines then go to the smaller quota first. A mapping is rounded only if
+    its ratio needs a period longer than both the table and `MAX_PERIOD`, and then by less than a block per period.
     """
     keyed = Keyed(docs, id_column)
     rows = keyed.attach(_schedule(keyed, weights, block_size, source_column, seed))
@@ -109,7 +142,7 @@ def schedule_sources(
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_size: int = 1,
     id_column: str = "doc_id",
     source_column: str = "source",
@@ -122,48 +155,110 @@ def mix_sources(
     return keyed.attach(places).where(F.col(position).isNotNull()).orderBy(position).drop(position)
 
 
-def _schedule(keyed: Keyed, weights: Weights, block_size: int, source_column: str, seed: int) -> DataFrame:
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Blocks need at least one row, and weights must be finite and not negative")
-    sources = keyed.select(name=column(source_column).cast("string"))
-    spark = sources.sparkSession
-    names = sorted(weights.keys() - {OTHERS}, key=lambda name: (name is None, name))
-    by_number = [*(weights[name] for name in names), weights.get(OTHERS, 0)]
-    listed = F.broadcast(local_frame(spark, enumerate(names), "source int, listed string"))
-    numbered = sources.join(listed, F.col("name").eqNullSafe(F.col("listed")), "left").selectExpr(
-        "key", f"coalesce(source, {len(names)}) AS source"
-    )
-    sizes = {source: size for source, size in sorted(numbered.groupBy("source").count().collect()) if by_number[source]}
+def _check_share(keep_share: float) -> None:
+    if not 0 < keep_share <= 1:
+        raise ValueError("The share to keep must lie in (0, 1]")
 
-    shares = whole_shares([by_number[source] for source in sizes])
-    period, slots = sum(shares), {source: own for source, own in zip(sizes, period_slots(shares)) if own}
 
-    def slot_of(source: int, block: int) -> int:
-        n_periods, turn = divmod(block, len(slots[source]))
-        return n_periods * period + slots[source][turn]
+def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """The rows with their place in the order, from 0."""
+    return number_rows(rows, order, name)[0].withColumn(name, F.col(name) - 1)
+
+
+def _label(source: Column) -> Column:
+    """A source's name in a form that is never null, and sorts the null source last."""
+    return F.coalesce(F.concat(F.lit("+"), source.cast("string")), F.lit("-"))
 
-    n_blocks = {source: -(-sizes[source] // block_size) for source in slots}
-    end = min((slot_of(source, count) for source, count in n_blocks.items()), default=0)
-    gaps = [(slot_of(source, count - 1), count * block_size - sizes[source]) for source, count in n_blocks.items()]
-    short_blocks = F.lit([list(gap) for gap in gaps if gap[1]]).cast("array<array<bigint>>")
-    missing_before = F.aggregate(
-        short_blocks, F.lit(0).cast("long"), lambda total, gap: total + (gap[0] < F.col("slot")).cast("long") * gap[1]
-    )
 
-    turns = [(source, turn, slot) for source, own in slots.items() for turn, slot in enumerate(own)]
-    pattern = F.broadcast(local_frame(spark, turns, "source int, turn long, first_slot long"))
-    per_period = F.broadcast(local_frame(spark, zip(slots, map(len, slots.values())), "source int, share long"))
-    ranked = with_offsets(numbered, ["source"], F.lit(1), keyed.n_rows, seed).join(per_period, "source")
-    blocks = ranked.withColumn("block", F.expr(f"offset div {block_size}")).withColumn("turn", F.expr("block % share"))
-    slot = F.expr(f"block div share * {period} + first_slot")
-    timed = blocks.join(pattern, ["source", "turn"]).withColumn("slot", slot)
-    position = F.col("slot") * block_size - missing_before + F.col("offset") % block_size
-    return timed.select(
+def _schedule(keyed: Keyed, weights: Weights | DataFrame, block_size: int, source_column: str, seed: int) -> DataFrame:
+    if block_size < 1:
+        raise ValueError("Blocks need at least one row")
+    by_source = _by_quotas if isinstance(weights, DataFrame) else _by_weights
+    rows, sources, period = by_source(keyed, weights, source_column)
+    pattern = Lookup(_pattern(rows.sparkSession, period))
+
+    def with_slots(blocks: DataFrame, row_key: str) -> DataFrame:
+        turns = pattern.join(blocks.withColumn("turn", F.expr("block % share")), ["source", "turn"], row_key=row_key)
+        return turns.withColumn("slot", F.expr(f"block div share * {period.length} + first_slot"))
+
+    first_missing = sources.frame.withColumn("block", F.expr(f"(size + {block_size - 1}) div {block_size}"))
+    (end,) = with_slots(first_missing, "source").agg(F.zeroifnull(F.min("slot"))).first()
+
+    numbered = sources.join(rows, ["label"], row_key="key").select("key", "source", "share")
+    ranked = with_offsets(numbered, ["source"], F.lit(1), keyed.n_rows, seed)
+    timed = with_slots(ranked.withColumn("block", F.expr(f"offset div {block_size}")), "key")
+    in_stream = F.col("slot") < end
+    if block_size == 1:
+        placed = timed.withColumn("position", F.when(in_stream, F.col("slot")))
+    else:
+        # Any source's last block may be short, so the positions have to be counted.
+        timed = pin(timed)
+        stream = _numbered(timed.where(in_stream), ["slot", "offset"], "position")
+        placed = stream.unionByName(timed.where(~in_stream), allowMissingColumns=True)
+    # The period is a decimal here, because its product with a block can exceed 64 bits.
+    return placed.select(
         "key",
-        F.expr(f"try_divide(share, {period}) AS target_weight"),
+        F.expr(f"try_divide(share, {period.length}) AS target_weight"),
         "block",
-        F.expr(f"block * {period} div share AS release"),
-        F.expr(f"((block + 1) * {period} + share - 1) div share AS deadline"),
+        F.expr(f"block * {period.length}BD div share AS release"),
+        F.expr(f"((block + 1) * {period.length}BD + share - 1) div share AS deadline"),
         "slot",
-        F.when(F.col("slot") < end, position).alias("position"),
+        "position",
     )
+
+
+def _by_quotas(keyed: Keyed, quotas: DataFrame, source_column: str) -> tuple[DataFrame, Lookup, Period]:
+    """Each ``key`` with a ``label``, each label's ``source`` number, ``size`` and ``share``, and their period."""
+    rows = keyed.select(label=_label(column(source_column)))
+    is_valid = F.expr("quota >= 0 AND quota = floor(quota)")
+    share = F.when(is_valid, F.col("quota").cast("long")).otherwise(F.raise_error("Quotas must be whole, from 0 on"))
+    shares = quotas.select(_label(F.col("source")).alias("label"), share.alias("share")).where("share > 0")
+    sized = rows.groupBy("label").agg(F.count("*").alias("size")).join(shares, "label")
+    sources = Lookup(_numbered(sized, ["share", "label"], "source"))
+    return rows, sources, Period(sorted(sources.frame.groupBy("share").count().collect()))
+
+
+def _by_weights(keyed: Keyed, weights: Weights, source_column: str) -> tuple[DataFrame, Lookup, Period]:
+    """As `_by_quotas`, with one label for all unlisted sources."""
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("Weights must be finite and not negative")
+    named = keyed.select(name=column(source_column).cast("string"))
+    spark = named.sparkSession
+    names = sorted(weights.keys() - {OTHERS}, key=lambda name: (name is None, name))
+    by_label = [*(weights[name] for name in names), weights.get(OTHERS, 0)]
+    listed = F.broadcast(local_frame(spark, enumerate(names), "label int, listed string"))
+    rows = named.join(listed, F.col("name").eqNullSafe(F.col("listed")), "left").selectExpr(
+        "key", f"coalesce(label, {len(names)}) AS label"
+    )
+    sizes = {label: size for label, size in sorted(rows.groupBy("label").count().collect()) if by_label[label]}
+    shares = whole_shares([by_label[label] for label in sizes], max(MAX_PERIOD, keyed.n_rows))
+    used = [(label, sizes[label], share) for label, share in zip(sizes, shares) if share]
+    numbered = [(source, *own) for source, own in enumerate(used)]
+    sources = Lookup(local_frame(spark, numbered, "source long, label int, size long, share long"))
+    return rows, sources, Period([(share, 1) for *_, share in used])
+
+
+def _pattern(spark: SparkSession, period: Period) -> DataFrame:
+    """The ``first_slot`` of each ``turn`` that a ``source`` has in the period.
+
+    Tasks go through the slots. All that is collected is a count per group of sources and stretch.
+    """
+    ship_package(spark)
+    n_stretches = min(-(-period.length // rows_per_task(spark)), shuffle_width(spark))
+    bounds = [0, *(period.length * (number + 1) // n_stretches for number in range(n_stretches))]
+    context, states = spark.sparkContext, [period.trial(0, 0)]
+    if leading := list(pairwise(bounds[:-1])):
+        trials = context.parallelize(leading, len(leading)).map(lambda stretch: period.trial(*stretch)).collect()
+        for (_, stop), trial in zip(leading, trials):
+            states.append(period.state_at(stop, states[-1], trial))
+    starts, names = context.broadcast(states), ["group", "source", "turn", "slot", "length"]
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+            for some in batched(period.runs(bounds[number], bounds[number + 1], starts.value[number]), _RUNS_AT_ONCE):
+                yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*some)], names)
+
+    stretches = spark.range(n_stretches, numPartitions=max(n_stretches, 1))
+    found = stretches.mapInArrow(runs, ", ".join(f"{name} long" for name in names))
+    steps = found.withColumn("step", F.expr("explode(sequence(0L, length - 1))"))
+    return steps.selectExpr("source + step AS source", "turn", "slot + step AS first_slot")

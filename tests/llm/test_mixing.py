@@ -3,20 +3,24 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelmill.llm.kernels.deadlines import Period
 from panelmill.llm.mixing import (
     MAX_PERIOD,
     OTHERS,
+    even_quotas,
     even_weights,
     mix_sources,
     period_slots,
     schedule_sources,
     whole_shares,
 )
+from tests import support
 
 SOURCES = "doc_id bigint, source string"
 
@@ -81,6 +85,37 @@ def test_very_many_tiny_sources_are_mixed_as_one(frame):
     assert mix_sources(docs, weights).select("source").distinct().count() == 101
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 4)), min_size=1, max_size=6), st.integers(1, 50))
+def test_stretches_join_up_to_the_whole_period(groups, step):
+    period, shares = Period(groups), [share for share, size in groups for _ in range(size)]
+    order, served = [], period.trial(0, 0)
+    for start, stop in pairwise([*range(0, period.length, step), period.length]):
+        order += [first + n for _, first, _, _, length in period.runs(start, stop, served) for n in range(length)]
+        served = period.state_at(stop, served, period.trial(start, stop))
+    assert [[slot for slot, own in enumerate(order) if own == n] for n in range(len(shares))] == period_slots(shares)
+
+
+@pytest.mark.parametrize("weigh", [even_weights, even_quotas])
+def test_a_long_tail_of_small_sources_is_used_whole(frame, weigh):
+    tail = {f"small{number}": 1 + number % 40 for number in range(4400)}
+    docs = frame(corpus(hot=49_800, **tail), SOURCES)
+    kept = dict(mix_sources(docs, weigh(docs)).groupBy("source").count().collect())
+    assert 112_000 <= sum(kept.values()) <= 112_001
+    assert {source: kept.get(source) for source in tail} == tail
+
+
+def test_quotas_scheduled_by_many_tasks_give_earliest_deadline_first(spark, frame):
+    sizes = {"a": 1, "b": 1, "c": 7, "d": 7, "e": 30, "f": 200, "g": 154}
+    quotas = sizes | {"f": 136, "g": 137}
+    docs = frame(corpus(**sizes), SOURCES)
+    with support.settings(spark, {"spark.panelmill.rowsPerTask": "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = schedule_sources(docs, even_quotas(docs, keep_share=0.797)).where("selected").collect()
+    expected = slot_by_slot({source: Fraction(quota, 319) for source, quota in quotas.items()}, sizes)
+    assert sorted((row.position, row.source) for row in rows) == list(enumerate(expected))
+    assert all(row.release <= row.slot < row.deadline and row.target_weight == quotas[row.source] / 319 for row in rows)
+
+
 def test_odd_rows(on_odd_rows):
     rows = on_odd_rows(lambda docs: schedule_sources(docs, even_weights(docs, keep_share=1)), replaced="slot")
     assert sorted(row.position for row in rows) == list(range(len(rows)))
