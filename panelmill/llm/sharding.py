@@ -6,7 +6,7 @@ wants to come the other way or the shard has room (Ugander and Backstrom, 2013).
 every shard up to its even share.
 """
 
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def assign_shards(
     n_shards: int,
     weight: Column | str | None = None,
     id_column: str = "doc_id",
-    max_passes: int = 6,
+    max_passes: int | None = None,
 ) -> DataFrame:
     """Every row with its ``shard``, from 0, and its ``slot`` there, gapless from 0 in a repeatable random order.
 
@@ -53,6 +53,9 @@ def assign_shards(
     itself, to null or to an unknown id are ignored. Every row gets a slot of its own, also if its id is null or
     repeats; links to a repeated id concern its first row. A document whose best shards tie stays where it is, if
     that is one of them, and otherwise draws one.
+
+    Passes go on until no document wishes to move, or the moves that can still be granted join no more links.
+    `max_passes` ends them earlier, at the price of more links between shards.
     """
     if n_shards < 1:
         raise ValueError(f"Cannot make {n_shards} shards")
@@ -65,17 +68,7 @@ def assign_shards(
     capacities = [even + (shard < spare) for shard in range(n_shards)]
 
     edges, state = _graph(nodes, links, n_shards)
-    room = _room(state, capacities)
-    for number in range(max_passes):
-        state, measures = pin_and_measure(_with_wishes(state, edges, number), n_wishes=F.count("target"))
-        if not measures["n_wishes"]:
-            break
-        grants = _grants(state, room, measures["n_wishes"])
-        room = _room(grants.frame.selectExpr("stack(2, shard, -moved, target, moved) AS (shard, weight)"), room)
-        state = grants.join(state, _LOT, "left", row_key="key").selectExpr(
-            "id", "key", "weight", "n_copies", "hold", "if(asks AND moved > 0, target, shard) AS shard"
-        )
-
+    state, room = _settled(state, edges, _room(state, capacities), max_passes)
     shards = pin(_filled(nodes, pin(state.select("key", "weight", "shard", "hold")), capacities, room, keyed.n_rows))
     slots = with_offsets(shards, ["shard"], F.lit(1), keyed.n_rows, _SLOT_SEED)
     return keyed.attach(slots.withColumnRenamed("offset", "slot"))
@@ -94,6 +87,46 @@ def _graph(nodes: DataFrame, links: DataFrame, n_shards: int) -> tuple[DataFrame
     return pin(edges.selectExpr("id", "other", "pmod(xxhash64(id), coalesce(n_copies, 1)) AS copy")), state
 
 
+def _settled(
+    state: DataFrame, edges: DataFrame, room: list[int], max_passes: int | None
+) -> tuple[DataFrame, list[int]]:
+    """The state with most links inside shards that propagation reaches, and the room that it leaves.
+
+    Neighbours can trade places for ever, so progress is measured in links and not in moves. When an even and an odd
+    pass have joined none, every node with a wish asks at once. If that joins none either, the labels have settled.
+    """
+    best, most_inside, last_gain = (state, room), -1, 0
+    for number in count():
+        state, measures = pin_and_measure(
+            _with_wishes(state, edges, number),
+            n_wishes=F.count("target"),
+            n_asking=F.expr("count_if(asks AND target IS NOT NULL)"),
+            n_inside=F.zeroifnull(F.sum("at_home")),
+        )
+        state = _without_estimate(state)
+        if measures["n_inside"] > most_inside:
+            best, most_inside, last_gain = (state, room), measures["n_inside"], number
+        if not measures["n_wishes"] or number - last_gain > 2 or number == max_passes:
+            return best
+        if number - last_gain == 2 or not measures["n_asking"]:
+            state = state.withColumn("asks", F.lit(True))
+        grants = _grants(state, room, measures["n_wishes"])
+        room = _room(grants.frame.selectExpr("stack(2, shard, -moved, target, moved) AS (shard, weight)"), room)
+        state = grants.join(state, _LOT, "left", row_key="key").selectExpr(
+            "id", "key", "weight", "n_copies", "hold", "if(asks AND moved > 0, target, shard) AS shard"
+        )
+
+
+def _without_estimate(pinned: DataFrame) -> DataFrame:
+    """The same rows, with their size unknown to the planner.
+
+    A pinned frame inherits its plan's size estimate, and joins multiply estimates. Their digits would grow
+    exponentially with the passes, until planning takes longer than the work.
+    """
+    spark, rows = pinned.sparkSession, pinned._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def _with_wishes(state: DataFrame, edges: DataFrame, pass_no: int) -> DataFrame:
     """The state with the ``target`` in which a node would have most neighbours, if that is more than it has.
 
@@ -116,6 +149,7 @@ def _with_wishes(state: DataFrame, edges: DataFrame, pass_no: int) -> DataFrame:
     return tallies.selectExpr(
         *own,
         "hold",
+        "at_home",
         "if(best.n_votes > at_home, best.target, null) AS target",
         f"pmod(xxhash64(key, 'coin', {pass_no}), 2) = 0 AS asks" if pass_no % 2 else "best.follows AS asks",
         "4 * int(log2(greatest(best.n_votes - at_home, 1))) + least(hold, 3) AS merit",

@@ -54,6 +54,17 @@ def test_full_shards_trade_documents_to_cut_fewer_links(frame):
     assert sum(shard_of[a] != shard_of[b] for a, b in links) < 0.3 * len(links)
 
 
+def test_passes_go_on_until_no_document_would_gain_by_moving(frame):
+    rng, neighbours = random.Random(2), defaultdict(list)
+    links = rng.sample(list(combinations(range(300), 2)), 330)
+    docs = frame([(doc_id,) for doc_id in range(1000)], "doc_id bigint")
+    shard_of = {row.doc_id: row.shard for row in assign_shards(docs, frame(links, LINKS), 4).collect()}
+    for a, b in links:
+        neighbours[a].append(shard_of[b])
+        neighbours[b].append(shard_of[a])
+    assert all(near.count(shard_of[doc_id]) == max(Counter(near).values()) for doc_id, near in neighbours.items())
+
+
 def test_odd_rows_and_links(on_odd_rows, frame):
     links = frame([(1, 2), (2, 1), (3, 3), (None, 1), (4, 12345), (4, -7)], LINKS)
     rows = on_odd_rows(lambda docs: assign_shards(docs, links, 16, F.length("text"), max_passes=1), replaced="shard")
