@@ -10,8 +10,9 @@ from panelmill.llm.kernels.arrays import odd_multipliers
 # A rule is stored as two symbols and a length, so it has to replace more than three pairs to save room.
 MIN_OCCURRENCES = 4
 
-_MAX_PASSES = 64
-_LEAST_SHRINKAGE = 0.02
+# Pairs are counted by hash, which is faster, for so many passes or until one replaces less than this share.
+# Exact counts take over from there.
+_HASHED_PASSES, _HASHED_SHARE = 64, 0.02
 _TIE_BITS = 12
 
 
@@ -63,7 +64,7 @@ class Grammar:
 
 
 def compress(tokens: np.ndarray) -> Grammar:
-    """Replace frequent pairs by new symbols until a pass hardly shortens the sequence.
+    """Replace frequent pairs by new symbols until none occurs `MIN_OCCURRENCES` times without overlap.
 
     Classic Re-Pair replaces the one most frequent pair at a time. Here a pass replaces every occurrence that is
     more frequent than the two it overlaps, which are the ones that the classic order would reach first.
@@ -72,21 +73,60 @@ def compress(tokens: np.ndarray) -> Grammar:
     sequence = (np.cumsum(is_used) - 1).astype(np.uint32).take(tokens)
     alphabet = np.flatnonzero(is_used)
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(len(alphabet), np.int64)
-    for multipliers in odd_multipliers(2 * _MAX_PASSES, np.uint32).reshape(-1, 2):
-        if len(sequence) < 2 * MIN_OCCURRENCES:
-            break
-        places, numbers, pairs = _replacements(sequence, multipliers)
+
+    def substitute(places: np.ndarray, numbers: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Adds the rules and applies them. Returns which of the former places remain."""
+        nonlocal sequence, lengths
         sequence[places] = numbers + len(lengths)
         remains = np.ones(len(sequence), bool)
         remains[places + 1] = False
-        sequence = sequence.take(np.flatnonzero(remains))
+        sequence = sequence[remains]
         rules.append(pairs)
         lengths = np.append(lengths, lengths[pairs].sum(axis=1))
-        if len(places) < _LEAST_SHRINKAGE * len(sequence):
+        return remains
+
+    for multipliers in odd_multipliers(2 * _HASHED_PASSES, np.uint32).reshape(-1, 2):
+        if len(sequence) < 2 * MIN_OCCURRENCES:
             break
+        places, numbers, pairs = _replacements(sequence, multipliers)
+        substitute(places, numbers, pairs)
+        if len(places) < _HASHED_SHARE * len(sequence):
+            break
+
+    # A rare pair stays rare, so only the frequent ones and those with a new symbol are counted again.
+    is_open = np.ones(len(sequence), bool)
+    while len(candidates := np.flatnonzero(is_open[:-1])):
+        is_open[candidates], places, numbers, pairs = _exact_replacements(sequence, candidates)
+        is_open[np.maximum(places - 1, 0)] = True
+        is_open = is_open[substitute(places, numbers, pairs)]
     return Grammar(alphabet, np.concatenate(rules), lengths[len(alphabet) :], sequence)
 
 
+def _exact_replacements(sequence: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Whether the pair at each candidate place is frequent, and then what `_replacements` gives, by exact counts.
+
+    No two pairs rank alike, so the first of the frequent ones is replaced everywhere and the passes can't stall.
+    """
+    pairs = sequence[candidates].astype(np.uint64) << 32 | sequence[candidates + 1]
+    distinct, owners = np.unique(pairs, return_inverse=True)
+    # In a run of one symbol, every second pair counts.
+    in_run = np.append(False, (np.diff(candidates) == 1) & (pairs[1:] == pairs[:-1]))
+    steps = np.arange(len(pairs))
+    is_counted = (steps - np.maximum.accumulate(np.where(in_run, 0, steps))) & 1 == 0
+    counts = np.bincount(owners[is_counted], minlength=len(distinct))
+    is_frequent = (counts >= MIN_OCCURRENCES)[owners]
+
+    places, owners = candidates[is_frequent & is_counted], owners[is_frequent & is_counted]
+    priority = counts[owners] << 32 | owners.astype(np.uint32) * odd_multipliers(1, np.uint32)
+    is_apart, wins = np.diff(places) > 1, np.ones(len(places), bool)
+    wins[1:] &= is_apart | (priority[1:] > priority[:-1])
+    wins[:-1] &= is_apart | (priority[:-1] > priority[1:])
+    paying = np.flatnonzero(np.bincount(owners[wins]) >= MIN_OCCURRENCES)
+    chosen = wins & np.isin(owners, paying)
+    new_rules = np.stack([distinct[paying] >> 32, distinct[paying] & 0xFFFFFFFF], axis=1).astype(np.uint32)
+    return is_frequent, places[chosen], np.searchsorted(paying, owners[chosen]), new_rules
+
+
 def _replacements(sequence: np.ndarray, multipliers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of the pairs to replace, which don't overlap, the number of each one's new rule, and those rules.
 

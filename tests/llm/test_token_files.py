@@ -3,7 +3,7 @@
 import os
 import random
 from collections import Counter
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from panelmill.llm.kernels.encoding import Encoder
-from panelmill.llm.kernels.grammar import compress
+from panelmill.llm.kernels.grammar import MIN_OCCURRENCES, compress
 from panelmill.llm.token_files import read_token_files, read_token_range, tokenizer_path, write_token_files
 from tests import support
 from tests.llm.corpus import DOCUMENT, odd_rows, prose
@@ -45,6 +45,24 @@ def test_repeats_become_nested_rules_and_noise_none():
     assert len(compress(np.tile(noise, 20)).sequence) < 1000
 
 
+def test_a_repeated_passage_is_folded_however_small_its_share():
+    noise = np.random.default_rng(0).permutation(50_000).astype(np.uint32)
+    tokens = np.concatenate([np.append(part, noise[:200]) for part in np.split(noise[200:], 4)])
+    grammar = compress(tokens)
+    assert len(grammar.sequence) == 49_800 + 4 and grammar.tokens().tolist() == tokens.tolist()
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(1, 30), st.integers(1, 3000), st.integers(0, 1000))
+def test_no_frequent_pair_is_left(n_symbols, length, seed):
+    tokens = np.random.default_rng(seed).integers(n_symbols, size=length, dtype=np.uint32)
+    grammar, counts, last = compress(tokens), Counter(), {}
+    for place, pair in enumerate(pairwise(grammar.sequence.tolist())):
+        if last.get(pair) != place - 1:
+            counts[pair], last[pair] = counts[pair] + 1, place
+    assert max(counts.values(), default=0) < MIN_OCCURRENCES and grammar.tokens().tolist() == tokens.tolist()
+
+
 @needs_tokenizers
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(name):
