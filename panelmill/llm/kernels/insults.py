@@ -30,7 +30,6 @@ _MAX_SPAN = 24
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _PORTION_BITS = 3
 _MARKER_PURITY = 0.98
-_MAX_INSULTS = 1000
 _VARIANT_COST = 0.05
 _CLEAN_SPANS_PER_PASS = 1500
 _MINING_PASSES = 3
@@ -258,7 +257,7 @@ def fit_sentences(sentences: Sentences, n_landmarks: int, cost: float) -> Toxici
     are the insults and the worst of those clean spans.
     """
     witnesses = Counter(max(spans, key=lambda span: (sentences.evidence[span], span)) for spans in sentences.toxic)
-    insults = sorted(witnesses, key=lambda span: (-witnesses[span], span))[:_MAX_INSULTS]
+    insults = sorted(witnesses, key=lambda span: (-witnesses[span], span))
     if not insults:
         return ToxicityModel()
     clean = Counter(chain.from_iterable(sentences.clean))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from panelmill.llm.kernels import subsequences
+from panelmill.llm.kernels.insults import Scorer, Sentences, fit_sentences
 from panelmill.llm.kernels.svm import fit_svm
 from panelmill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from panelmill.runtime.frames import local_frame
@@ -33,6 +34,17 @@ def model(spark):
     return train_toxicity(local_frame(spark, docs, "doc_id bigint, text string"), local_frame(spark, labels, LABELS))
 
 
+def test_the_rarest_of_very_many_insults_is_learned():
+    # All of these words are made up for the test.
+    rng = random.Random(3)
+    common = sorted({"".join(rng.choices("abcdefgh", k=7)) for _ in range(1100)})
+    toxic = [(word,) for word in [*common, *common, "zyxwuv"]]
+    clean = [("".join(rng.choices("ijklmnop", k=7)),) for _ in range(300)]
+    model = fit_sentences(Sentences(clean, toxic, {word: 1.0 for (word,) in toxic}), n_landmarks=2400, cost=4.0)
+    rare, harmless = Scorer(model).margins(["zyxwuv", clean[0][0]])
+    assert rare[0] > 0 > harmless[0]
+
+
 def test_the_kernel_equals_a_sum_over_all_subsequences():
     def features(text: str) -> Counter:
         text, found = f" {text} ", Counter()
