@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelmill.functions.expressions import column
+from panelmill.functions.expressions import column, quoted
 from panelmill.operators.columns import project_columns
 from panelmill.operators.lookup import Lookup
 
@@ -18,12 +19,16 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _refuse_clashes(left: Sequence[str], right: Sequence[str], on: Sequence[str]) -> None:
+    clashes = sorted(set(left).intersection(right).difference(on))
+    if clashes:
+        raise ValueError(f"Both sides of the join have the columns {clashes}; rename them first")
+
+
 def _join(
     left: DataFrame, right: DataFrame, on: list[str], how: str, skewed: bool = False, row_key: str | None = None
 ) -> DataFrame:
-    clashes = sorted(set(left.columns).intersection(right.columns).difference(on))
-    if clashes:
-        raise ValueError(f"Both sides of the join have the columns {clashes}; rename them first")
+    _refuse_clashes(left.columns, right.columns, on)
     return Lookup(right).join(left, on, how, row_key) if skewed else left.join(right, on, how)
 
 
@@ -52,20 +57,42 @@ def restrict_to_dimension(
 
 
 def translate_key(
-    df: DataFrame,
-    dimension: DataFrame,
-    from_key: str,
-    to_key: str,
-    listed_as: str | None = None,
-    skewed: bool = False,
+    df: DataFrame, dimension: DataFrame | Lookup, from_key: str, to_key: str, listed_as: str | None = None
 ) -> DataFrame:
     """Replace one key by another, such as a code by a name.
 
     `listed_as` is the dimension's name for `from_key`, if it differs. Rows with an unlisted key go, and a
-    key with several translations gives a row for each.
+    key with several translations gives a row for each. The translations are measured unless they come as a `Lookup`,
+    and are broadcast only if they fit. A key may be hot on either side.
+    """
+    _refuse_clashes(df.columns, [to_key], on=[])
+    return _translations(dimension, from_key, to_key, listed_as).join(df, [from_key]).drop(from_key)
+
+
+def audit_translation(
+    df: DataFrame, dimension: DataFrame | Lookup, from_key: str, to_key: str, listed_as: str | None = None
+) -> DataFrame:
+    """What `translate_key` does to each key of `df`: its ``n_rows``, ``n_translations`` and ``n_translated_rows``.
+
+    The ``outcome`` is ``lost``, ``kept`` or ``multiplied``, and `to_key` is the first translation. Both sides are
+    counted before they meet, so the rows that a translation would multiply are never made.
     """
+    listed = _translations(dimension, from_key, to_key, listed_as).frame.groupBy(column(from_key))
+    offered = Lookup(listed.agg(F.count("*").alias("n_translations"), F.min(column(to_key)).alias(to_key)))
+    used = df.groupBy(column(from_key)).agg(F.count("*").alias("n_rows"))
+    return used.join(offered.hinted, [from_key], "left").fillna({"n_translations": 0}).selectExpr(
+        quoted(from_key),
+        quoted(to_key),
+        "CASE n_translations WHEN 0 THEN 'lost' WHEN 1 THEN 'kept' ELSE 'multiplied' END AS outcome",
+        "n_rows",
+        "n_translations",
+        "n_rows * n_translations AS n_translated_rows",
+    )
+
+
+def _translations(dimension: DataFrame | Lookup, from_key: str, to_key: str, listed_as: str | None) -> Lookup:
     pairs = dimension.select(column(listed_as or from_key).alias(from_key), column(to_key))
-    return _join(df, pairs, [from_key], "inner", skewed).drop(from_key)
+    return pairs if isinstance(pairs, Lookup) else Lookup(pairs)
 
 
 def merge_sources(frames: Sequence[DataFrame], on: str | Sequence[str]) -> DataFrame:

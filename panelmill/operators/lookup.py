@@ -1,16 +1,15 @@
 """Joining a large table to a smaller one whose size is unknown, when one key may hold much of either."""
 
 import copy
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from panelmill.functions.expressions import column, quoted
 from panelmill.runtime.frames import shuffle_width
 from panelmill.runtime.scratch import pin, pin_and_measure
+from panelmill.runtime.sizes import broadcast_limit
 
 ROWS_PER_TASK_SETTING = "spark.panelmill.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
@@ -31,26 +30,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes, negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
-def _size_in_bytes(df: DataFrame) -> Column:
-    sizes = [f"{_BYTES_PER_FIELD * len(df.columns)}L"]
-    for field in df.schema:
-        if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType):
-            sizes.append(f"coalesce(octet_length(string({quoted(field.name)})), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
-
-
 class Lookup:
     """The smaller side of a join, computed once and measured.
 
     Spark's own estimate says little about decoded JSON or aggregates, and by the time adaptive execution
-    knows better it has shuffled the large side. The measured size settles the question beforehand.
+    knows better it has shuffled the large side. The measured size settles the question beforehand, either way:
+    rows that fit the threshold are broadcast, and others never are, whatever Spark estimates.
 
     Attributes:
         frame: The pinned rows.
@@ -59,15 +44,13 @@ class Lookup:
     """
 
     def __init__(self, df: DataFrame, **aggregates: Column):
-        self.frame, self.measures = pin_and_measure(
-            df, n_rows=F.count("*"), n_bytes=_size_in_bytes(df), **aggregates
-        )
+        self.frame, self.measures = pin_and_measure(df, n_rows=F.count("*"), **aggregates)
         self.is_small = self.measures["n_bytes"] <= broadcast_limit(df.sparkSession)
 
     @property
     def hinted(self) -> DataFrame:
-        """The rows, marked for broadcast if they fit. For joins whose other side has no hot keys."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        """The rows, marked for broadcast if they fit and else for a shuffle. For joins without hot keys."""
+        return self.frame.hint("broadcast" if self.is_small else "merge")
 
     def select(self, *columns: Column | str) -> "Lookup":
         """The same rows with fewer or narrower columns, for which the measured size is still a bound."""
@@ -95,7 +78,7 @@ def salted_join(
     """An equi-join that deals the rows of each frequent key out over as many tasks as the key needs.
 
     A key that is frequent on one side is cut into pieces there, and its rows on the other side are copied to
-    each piece. Without frequent keys this is a plain join.
+    each piece. Without frequent keys this is a plain join. Neither side is ever broadcast.
 
     A retried task must deal its facts out exactly as the lost one did. `row_key` names a column that mostly
     differs between the facts of a key, and so can decide their pieces. Without one the facts are pinned.
@@ -107,7 +90,7 @@ def salted_join(
         dimension = dimension.select(*map(column, on)).distinct()
     frequent = _frequent_keys(facts, dimension, on)
     if frequent is None:
-        return facts.join(dimension, on, how)
+        return facts.join(dimension.hint("merge"), on, how)
 
     drawn = facts.withColumn("_draw", F.xxhash64(column(row_key) if row_key else F.monotonically_increasing_id()))
     # Null keys match nothing, so such rows may go anywhere.
@@ -125,7 +108,7 @@ def salted_join(
         f"if(_parts > 1, pmod(xxhash64(string(struct({', '.join(dimension_columns)}))), _parts), 0) AS _part",
         "true AS _is_match",
     )
-    joined = left.join(right, [*on, "_salt", "_part"], how)
+    joined = left.join(right.hint("merge"), [*on, "_salt", "_part"], how)
     if how == "left":
         # A copied fact has its matches in some part, though perhaps not in each.
         joined = joined.where("_is_match OR NOT _is_copy")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import literal
 from panelmill.operators.filters import filter_not_null
-from panelmill.operators.joins import align_columns, append_batches, enrich
+from panelmill.operators.joins import align_columns, append_batches, audit_translation, enrich
 from panelmill.operators.lookup import Lookup
 from panelmill.plans.conform import Sources
 from panelmill.runtime.scratch import new_folder, pin, pin_and_measure
@@ -103,6 +103,13 @@ def country_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     return variants.selectExpr("country_name AS spelling", "iso2code", "listed_name", "n_listed_names", "n_rows")
 
 
+def supply_translation_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per area code, whether translating it to a country name loses, keeps or multiplies its annual observations."""
+    sources = Sources(LandedTables(spark, input_dir))
+    annual = sdmx.sdmx_slice(sdmx.sdmx_observations(sources.tables.read("sdmx_data")))
+    return audit_translation(annual, sources.countries, "area", "country_name", listed_as="iso2code")
+
+
 def indicator_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many real countries, and what share of them, report each survey indicator in each wave."""
     sources = Sources(LandedTables(spark, input_dir))

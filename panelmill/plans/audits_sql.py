@@ -78,6 +78,13 @@ COUNTRY_NAME_VARIANTS = f"""{SOURCES}, spellings AS (
 SELECT spelling, iso2code, min(country_name) AS listed_name, count(*) AS n_listed_names, n_rows
 FROM spellings JOIN countries USING (iso2code) GROUP BY ALL"""
 
+SUPPLY_TRANSLATION_AUDIT = f"""{SOURCES}
+SELECT area, min(country_name) AS country_name,
+    CASE count(DISTINCT country_name) WHEN 0 THEN 'lost' WHEN 1 THEN 'kept' ELSE 'multiplied' END AS outcome,
+    count(DISTINCT (payload_id, series_no, obs_no)) AS n_rows, count(DISTINCT country_name) AS n_translations,
+    count(country_name) AS n_translated_rows
+FROM annual LEFT JOIN countries ON area = iso2code GROUP BY area"""
+
 INDICATOR_COVERAGE = f"""{SOURCES}, expected AS (
     SELECT DISTINCT indicator, unnest((SELECT list(DISTINCT year) FROM survey_cells)) AS year FROM survey_catalog
 )

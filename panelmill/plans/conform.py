@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.operators.filters import filter_not_null, filter_period, search_any
-from panelmill.operators.joins import append_batches, restrict_to_dimension
+from panelmill.operators.joins import append_batches, restrict_to_dimension, translate_key
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import Panel
 from panelmill.operators.ranking import number_rows
@@ -144,7 +144,7 @@ def clean_panel(
 
 def by_country_name(rows: DataFrame, countries: Lookup) -> DataFrame:
     """Replace ``area`` by each ``country_name`` that has it as its code. Any number of names may share a code."""
-    return countries.select(F.expr("iso2code AS area"), "country_name").join(rows, ["area"]).drop("area")
+    return translate_key(rows, countries, "area", "country_name", listed_as="iso2code")
 
 
 def _in_year(panel: Panel, year: int) -> DataFrame:

@@ -58,9 +58,7 @@ def sdmx_labelled_slice(
         F.col("income_group").isin(*income_groups)
     )
     rows = sdmx.sdmx_slice(sdmx_observations(spark, input_dir), codes=F.col("code").endswith(code_suffix), years=years)
-    named = joins.translate_key(
-        rows.drop("freq", "time_period"), countries, "area", "country_name", listed_as="iso2code", skewed=True
-    )
+    named = joins.translate_key(rows.drop("freq", "time_period"), countries, "area", "country_name", "iso2code")
     labelled = joins.label_codes(named, sources.supply_codes())
     return labelled.select(*sdmx.DELIVERY_ORDER, "country_name", "year", "code", "description", "value")
 

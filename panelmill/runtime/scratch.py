@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from panelmill.runtime.sizes import broadcast_limit, detached, size_in_bytes
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -43,12 +45,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def pin(df: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, for plans that read it several times."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return pin_and_measure(df)[0]
 
 
 def pin_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`pin`, and the values of some aggregates over all rows, taken in the same pass."""
-    observation = Observation()
-    pinned = pin(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return pinned, observation.get
+    """`pin`, and the size ``n_bytes`` and some aggregates of all rows, taken in the same pass.
+
+    A checkpoint inherits the size estimate of its source, which knows nothing of rows that were exploded, decoded
+    or made by tasks. Rows that turn out too large to broadcast therefore lose that estimate.
+    """
+    spark, asked, size = df.sparkSession, Observation(), Observation()
+    shared_folder(spark)
+    observed = df.observe(asked, *[value.alias(name) for name, value in aggregates.items()]) if aggregates else df
+    by_place = observed.toDF(*[f"_{place}" for place in range(len(df.columns))])
+    pinned = by_place.observe(size, size_in_bytes(by_place.schema).alias("n_bytes")).toDF(*df.columns).checkpoint()
+    n_bytes = size.get["n_bytes"]
+    measures = {"n_bytes": n_bytes} | (asked.get if aggregates else {})
+    return pinned if n_bytes <= broadcast_limit(spark) else detached(pinned), measures

@@ -8,10 +8,11 @@ from panelmill.functions.numbers import parse_decimal, parse_year
 from panelmill.operators import columns, filters, joins
 from panelmill.operators.changes import apply_changes, changed_cells
 from panelmill.operators.latest import latest_per_key
-from panelmill.operators.lookup import Lookup, broadcast_limit, salted_join
+from panelmill.operators.lookup import Lookup, salted_join
 from panelmill.operators.panel import Indicator, Panel, indicators_of
 from panelmill.operators.reshape import pivot_sum, unpivot_values
 from panelmill.runtime.scratch import pin
+from panelmill.runtime.sizes import broadcast_limit
 from tests.support import AS_IF_HUGE, INF, NAN, assert_rows, executed_plan, settings
 
 
@@ -80,7 +81,7 @@ def test_joins_never_match_null_keys(frame, any_scale):
     listed = frame([("NA", "One"), ("NA", "Two"), (None, "None"), ("YY", "Unused")], "code string, description string")
     both = [(n, name) for n in (1, 2) for name in ("One", "Two")]
     assert_rows(joins.restrict_to_dimension(facts, listed, "code", skewed=True), [("NA", 1), ("NA", 2)])
-    assert_rows(joins.translate_key(facts, listed, "code", "description", skewed=True), both)
+    assert_rows(joins.translate_key(facts, listed, "code", "description"), both)
     assert_rows(joins.label_codes(facts, listed).drop("code"), [*both, (3, None), (4, None)])
     assert_rows(joins.merge_sources([facts, listed], "code").drop("code"), both)
     unmatched = [(3, None), (4, None), (None, "None"), (None, "Unused")]
