@@ -1,12 +1,17 @@
 """Each corpus operator applied to a whole table with its production settings, and a compact row per input row."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmill.functions.expressions import literal
 from panelmill.llm.decontamination import find_contamination
+from panelmill.llm.divergence import audit_sources
 from panelmill.llm.kernels.insults import ToxicityModel
 from panelmill.llm.kernels.minhash import Similarity
 from panelmill.llm.language import identify_language, train_language_model
+from panelmill.llm.layouts import labelled_pages
+from panelmill.llm.main_text import extract_main_text, train_extractor
 from panelmill.llm.mixing import even_quotas, schedule_sources
 from panelmill.llm.near_duplicates import find_near_duplicates
 from panelmill.llm.personal_data import find_personal_data
@@ -16,11 +21,13 @@ from panelmill.llm.tables import read_table
 from panelmill.llm.token_files import read_token_files, tokenizer_path, write_token_files
 from panelmill.llm.toxicity import score_toxicity, train_toxicity
 from panelmill.llm.warc import PAGE_ID, REFERS_TO_PAGE_ID, read_warc, write_warc
-from panelmill.runtime.scratch import new_folder
+from panelmill.llm.whitening import covariance, fit_whitening, is_usable, whiten
+from panelmill.runtime.scratch import new_folder, pin
 
 N_SHARDS = 24
 RECORD_OVERHEAD = 8
 TOKENIZER, END_ID = "byte_bpe_50k.json", 2
+QUANTISATION_STEPS, N_COMPONENTS = 256, 4
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -138,3 +145,46 @@ def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, input_dir, "documents"), _fold(3) == 1
     predicted = identify_language(docs, train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every page's article, a line per block, without its menus, adverts, comments and other furniture."""
+    extracted = extract_main_text(read_table(spark, input_dir, "pages"), train_extractor(labelled_pages(spark)))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every usable embedding's ``whitened`` coordinate on each of the four leading components, as far as they exist.
+
+    Entries are first rounded down to 256ths, and each of the ``n`` distinct vectors is learned from once. ``deviation``
+    is n² times the squared distance from their mean, exact, or null beyond 64 bits. ``explained`` is the component's
+    share of the variance, and ``identity_error`` how far the covariance of the result is from the identity.
+    """
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * QUANTISATION_STEPS))
+    rows = read_table(spark, input_dir, "embeddings").where(is_usable("embedding")).select("vec_id", steps.alias("x"))
+    model = fit_whitening(pin(rows.select("x").distinct()), "x")
+
+    def add_square(total: Column, difference: Column) -> Column:
+        return F.try_add(total, F.try_multiply(difference, difference))
+
+    n, sums = F.lit(model.n_rows).cast("long"), literal(list(model.sums), "array<bigint>")
+    differences = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    described = rows.withColumn("deviation", F.aggregate(differences, F.lit(0).cast("long"), add_square))
+    projected = whiten(described, model, N_COMPONENTS, vector_column="x").where("whitened IS NOT NULL")
+    projected = pin(projected.withColumn("x", F.unhex(F.md5(F.col("x").cast("string")))))
+    achieved = covariance(pin(projected.groupBy("x").agg(F.min("whitened").alias("whitened"))), "whitened")
+    shares = literal((model.variances / model.total_variance)[:N_COMPONENTS].tolist(), "array<double>")
+    return projected.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, "pos").alias("explained"),
+        F.lit(float(abs(achieved - np.eye(len(achieved))).max(initial=0))).alias("identity_error"),
+    )
+
+
+def source_divergence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each source of each language: how far every other one is from it, and its fifty most telling words."""
+    return audit_sources(read_table(spark, input_dir, "documents"))
