@@ -267,6 +267,8 @@ def _furniture(elements: list[_Element], levels: list[int], prose: list[float])
     def is_furniture(element: _Element) -> bool:
         if element.role != _FURNITURE and (element.role != _HEADER or in_landmark[element.first]):
             return False
+        if element.name in _FURNITURE_TAGS and element.name != "form":
+            return True
         is_most = prose_before[element.end] - prose_before[element.first] > most
         return not (is_most and tops_before[element.end] > tops_before[element.first])
 
