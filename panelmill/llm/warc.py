@@ -155,15 +155,15 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES,
         for uri, start, split in _opened(batches, split_bytes):
             yield pa.RecordBatch.from_pylist([_row_of(uri, *found) for found in split.records(start)], _RECORDS)
 
-    # Spark would size the candidates like the short list of files that they stem from, and broadcast them.
-    candidates = pin(deal_out(splits, "file", "start").mapInArrow(scan, _CANDIDATES)).hint("merge")
+    candidates = pin(deal_out(splits, "file", "start").mapInArrow(scan, _CANDIDATES))
     reached = _reachable(files, candidates, n_splits=-(-(measures["longest"] or 0) // split_bytes))
     if strict:
         ends = reached.groupBy("file").agg(F.max("offset").alias("end"))
         if broken := ends.join(files, "file").where("end != n_bytes").first():
             raise ValueError(f"{broken['file']} has no intact record at byte {broken['end']:,}")
     entries = reached.join(candidates, ["file", "offset"], "left_semi").selectExpr("file", "offset AS start")
-    return deal_out(entries, "file", "start").mapInArrow(decode, from_arrow_schema(_RECORDS))
+    # Unpinned, they would count as dealt out by the join, whose few bytes are all merged into one task.
+    return deal_out(pin(entries), "file", "start").mapInArrow(decode, from_arrow_schema(_RECORDS))
 
 
 def _reachable(files: DataFrame, candidates: DataFrame, n_splits: int) -> DataFrame:
@@ -176,7 +176,7 @@ def _reachable(files: DataFrame, candidates: DataFrame, n_splits: int) -> DataFr
     landings = starts.union(candidates.select("file", "exit")).distinct()
     jumps, reached = candidates.join(landings, ["file", "offset"]).select("file", "offset", "exit"), starts
     for _ in range(n_splits.bit_length()):
-        jumps = pin(jumps).hint("merge")
+        jumps = pin(jumps)
         reached = pin(reached.union(reached.join(jumps, ["file", "offset"]).select("file", "exit")).distinct())
         onward = jumps.selectExpr("file", "offset AS exit", "exit AS beyond")
         jumps = jumps.join(onward, ["file", "exit"]).selectExpr("file", "offset", "beyond AS exit")

@@ -11,7 +11,7 @@ import pytest
 
 from panelmill.llm.kernels.warc_records import encode_record
 from panelmill.llm.warc import read_warc, write_warc
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 PAGE = "page_id bigint, url string, html string"
 
@@ -35,6 +35,14 @@ def test_archives_inside_payloads_are_not_taken_for_records(spark, frame, tmp_pa
     assert_rows(described(read_warc(spark, tmp_path, split_bytes=701)), expected)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcasts", "shuffles"])
+def test_splits_are_decoded_by_many_tasks(spark, tmp_path, threshold):
+    write_warc(spark.range(400).selectExpr("id AS page_id", "'u' AS url", "sha2(string(id), 512) AS html"), tmp_path)
+    with settings(spark, {"spark.sql.adaptive.enabled": "true", "spark.sql.autoBroadcastJoinThreshold": threshold}):
+        tasks = Counter(read_warc(spark, tmp_path, split_bytes=2000).selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 400 and len(tasks) >= 6 and max(tasks.values()) < 400 / 3
+
+
 def test_copies_revisit_the_first_page_unless_they_are_small(spark, frame, tmp_path):
     rows = [(9, "u9", "größer"), (2, "u2", "größer"), (5, "u5", "größer"), (1, "u1", "ab"), (3, "u3", "ab")]
     write_warc(frame(rows, PAGE), tmp_path, min_revisit_bytes=3)
