@@ -130,11 +130,14 @@ def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document's slot in 24 shards of nearly equal bytes, with equal texts together as far as they fit."""
+    """Every document's slot in 24 shards of nearly equal bytes, with equal texts together as far as they fit.
+
+    Null and empty texts are equal.
+    """
     content = F.coalesce("text", F.lit("")).cast("binary")
     docs = read_table(spark, input_dir, "documents")
     sized = docs.select("doc_id", stored_size().alias("size"), F.crc32(content).alias("text_crc32"))
-    links = links_by(docs, F.array(F.unhex(F.md5("text"))))
+    links = links_by(docs, F.array(F.unhex(F.md5(content))))
     return assign_shards(sized, links, N_SHARDS, weight="size").selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(null) AS grown_shard"
     )

@@ -16,6 +16,7 @@ from panelmill.llm.support.offsets import with_offsets
 from panelmill.llm.support.rows import Keyed
 from panelmill.operators.lookup import Lookup, rows_per_task
 from panelmill.runtime.scratch import pin, pin_and_measure
+from panelmill.runtime.sizes import detached
 
 # A document's label is copied once for every so many neighbours, so that a hub's links spread over many tasks.
 _LINKS_PER_COPY = 64
@@ -103,7 +104,8 @@ def _settled(
             n_asking=F.expr("count_if(asks AND target IS NOT NULL)"),
             n_inside=F.zeroifnull(F.sum("at_home")),
         )
-        state = _without_estimate(state)
+        # Joins multiply size estimates, whose digits would grow with the passes until planning outlasts the work.
+        state = detached(state)
         if measures["n_inside"] > most_inside:
             best, most_inside, last_gain = (state, room), measures["n_inside"], number
         if not measures["n_wishes"] or number - last_gain > 2 or number == max_passes:
@@ -117,16 +119,6 @@ def _settled(
         )
 
 
-def _without_estimate(pinned: DataFrame) -> DataFrame:
-    """The same rows, with their size unknown to the planner.
-
-    A pinned frame inherits its plan's size estimate, and joins multiply estimates. Their digits would grow
-    exponentially with the passes, until planning takes longer than the work.
-    """
-    spark, rows = pinned.sparkSession, pinned._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
-
-
 def _with_wishes(state: DataFrame, edges: DataFrame, pass_no: int) -> DataFrame:
     """The state with the ``target`` in which a node would have most neighbours, if that is more than it has.
 
