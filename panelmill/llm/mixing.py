@@ -6,7 +6,7 @@ earliest deadline. All deadlines are then met, so after any t slots a source has
 than one.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. Only that one period is worked
-out, a stretch per task, and each document finds its slot from its rank.
+out, or as much of it as the table could fill, a stretch per task. Each document then finds its slot from its rank.
 """
 
 import math
@@ -30,8 +30,8 @@ from panelmill.runtime.frames import local_frame, shuffle_width
 from panelmill.runtime.scratch import pin
 from panelmill.runtime.workers import ship_package
 
-MAX_PERIOD = 100_000
-
+# Slots are numbered in 64 bits.
+_LONGEST_PERIOD = 1 << 62
 _RUNS_AT_ONCE = 10_000
 
 # Among weights, the key for all sources that have none of their own, which are mixed as one.
@@ -44,14 +44,15 @@ def even_quotas(docs: DataFrame, keep_share: float = 0.8, source_column: str = "
     """Each ``source`` with its ``quota`` of rows, which fill `keep_share` of the corpus evenly and without repeats.
 
     Small sources are used whole and the large ones share the rest equally (Chung et al., 2023), the smallest of them
-    taking the remainder. Every source gets at least one row, and null is a source like any other. Only a histogram
-    of the sources' sizes is collected, so there may be any number of them.
+    taking the remainder. The quotas add up to exactly that share of the rows, rounded up. Null is a source like any
+    other. Only a histogram of the sources' sizes is collected, so there may be any number of them.
     """
-    _check_share(keep_share)
+    if not 0 < keep_share <= 1:
+        raise ValueError("The share to keep must lie in (0, 1]")
     sizes = pin(docs.groupBy(column(source_column).cast("string").alias("source")).agg(F.count("*").alias("size")))
     histogram = sorted(sizes.groupBy("size").count().collect())
-    budget, n_large = math.ceil(keep_share * sum(size * n for size, n in histogram)), sum(n for _, n in histogram)
-    budget = max(budget, n_large)
+    budget = math.ceil(_fraction(keep_share) * sum(size * n for size, n in histogram))
+    n_large = sum(n for _, n in histogram)
     for size, n_sources in histogram:
         if size * n_large > budget:
             break
@@ -64,31 +65,6 @@ def even_quotas(docs: DataFrame, keep_share: float = 0.8, source_column: str = "
     return trimmed.union(sizes.where(F.col("size") <= level))
 
 
-def even_weights(
-    docs: DataFrame, keep_share: float = 0.8, source_column: str = "source", resolution: int | None = None
-) -> Weights:
-    """The `even_quotas` as a mapping, to look at or adjust when the sources are few enough to collect.
-
-    A `resolution` asks for a coarse summary instead: whole numbers that add up to at most that, with the sources too
-    small for a weight of 1 pooled as `OTHERS`. They are rounded down, so a stream by them may be much shorter.
-    """
-    if resolution is None:
-        return dict(even_quotas(docs, keep_share, source_column).collect())
-    _check_share(keep_share)
-    n_rows = docs.count()
-    n_periods = max(-(-n_rows // resolution), 1)
-    counts = docs.groupBy(column(source_column).cast("string").alias("source")).count()
-    sizes = dict(counts.where(F.col("count") >= n_periods).orderBy("count", "source").collect())
-    if n_pooled := n_rows - sum(sizes.values()):
-        # A pool that is still too small takes in the smallest other source.
-        sizes[OTHERS] = n_pooled + (sizes.pop(next(iter(sizes))) if n_pooled < n_periods else 0)
-    weights, budget = {}, math.ceil(keep_share * n_rows)
-    for number, source in enumerate(sorted(sizes, key=sizes.get)):
-        quota = min(sizes[source], max(-(-budget // (len(sizes) - number)), n_periods))
-        weights[source], budget = quota // n_periods, budget - quota
-    return weights
-
-
 def period_slots(shares: Sequence[int]) -> list[list[int]]:
     """For each source, the slots of its blocks in one period. Equal deadlines go to the earlier source."""
     sources, slots = [source for source, share in enumerate(shares) if share], [[] for _ in shares]
@@ -98,17 +74,16 @@ def period_slots(shares: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def whole_shares(weights: Sequence[float], max_period: int = MAX_PERIOD) -> list[int]:
-    """The smallest whole numbers in the ratio of the weights, or the nearest that add up to `max_period`."""
-    largest = Fraction(float(max(weights, default=1)))
-    exact = [(Fraction(float(weight)) / largest).limit_denominator(10 * max_period) for weight in weights]
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """The smallest whole numbers in the ratio of some positive weights.
+
+    Should they not fit 64 bits, they are scaled down and rounded up, which changes no weight by 1e-18 of the total.
+    """
+    exact = list(map(_fraction, weights))
     total = sum(exact)
     parts = [weight / total for weight in exact]
-    period = min(math.lcm(*[part.denominator for part in parts]), max_period)
-    shares = [int(part * period) for part in parts]
-    for source in sorted(range(len(parts)), key=lambda source: -(parts[source] * period % 1))[: period - sum(shares)]:
-        shares[source] += 1
-    return shares
+    period = min(math.lcm(*[part.denominator for part in parts]), _LONGEST_PERIOD)
+    return [math.ceil(part * period) for part in parts]
 
 
 def schedule_sources(
@@ -131,9 +106,11 @@ def schedule_sources(
     scaled up. Equal deadlines go to the first source by name. Texts are not looked at. Every row is scheduled on its
     own, also if its id is null or it repeats another row.
 
-    A frame like that of `even_quotas`, with one row per ``source`` and a whole ``quota``, gives weights that are
-    neither collected nor rounded. Equal deadlines then go to the smaller quota first. A mapping is rounded only if
-    its ratio needs a period longer than both the table and `MAX_PERIOD`, and then by less than a block per period.
+    A frame like that of `even_quotas`, with one row per ``source`` and a whole ``quota`` of rows, gives weights that
+    are not collected, and also a budget: the stream ends once every source has had exactly its quota, unless one runs
+    out before. Equal deadlines then go to the smaller quota first.
+
+    The ``slot`` of a surplus block is null if it lies further into the period than the table has rows.
     """
     keyed = Keyed(docs, id_column)
     rows = keyed.attach(_schedule(keyed, weights, block_size, source_column, seed))
@@ -155,9 +132,11 @@ def mix_sources(
     return keyed.attach(places).where(F.col(position).isNotNull()).orderBy(position).drop(position)
 
 
-def _check_share(keep_share: float) -> None:
-    if not 0 < keep_share <= 1:
-        raise ValueError("The share to keep must lie in (0, 1]")
+def _fraction(number: float) -> Fraction:
+    """The fraction that a float stands for, such as 1/3 or 4/5."""
+    exact = Fraction(number)
+    candidates = (exact.limit_denominator(10**digits) for digits in range(18) if isinstance(number, float))
+    return next((simple for simple in candidates if float(simple) == number), exact)
 
 
 def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -173,21 +152,23 @@ def _label(source: Column) -> Column:
 def _schedule(keyed: Keyed, weights: Weights | DataFrame, block_size: int, source_column: str, seed: int) -> DataFrame:
     if block_size < 1:
         raise ValueError("Blocks need at least one row")
-    by_source = _by_quotas if isinstance(weights, DataFrame) else _by_weights
-    rows, sources, period = by_source(keyed, weights, source_column)
-    pattern = Lookup(_pattern(rows.sparkSession, period))
+    if isinstance(weights, DataFrame):
+        rows, sources, period = _by_quotas(keyed, weights, source_column, block_size)
+    else:
+        rows, sources, period = _by_weights(keyed, weights, source_column)
+    pattern = Lookup(_pattern(rows.sparkSession, period, min(period.length, keyed.n_rows)))
 
     def with_slots(blocks: DataFrame, row_key: str) -> DataFrame:
-        turns = pattern.join(blocks.withColumn("turn", F.expr("block % share")), ["source", "turn"], row_key=row_key)
-        return turns.withColumn("slot", F.expr(f"block div share * {period.length} + first_slot"))
+        turns = pattern.join(blocks.withColumn("turn", F.expr("block % share")), ["source", "turn"], "left", row_key)
+        return turns.withColumn("slot", F.expr(f"try_add(try_multiply(block div share, {period.length}), first_slot)"))
 
     first_missing = sources.frame.withColumn("block", F.expr(f"(size + {block_size - 1}) div {block_size}"))
-    (end,) = with_slots(first_missing, "source").agg(F.zeroifnull(F.min("slot"))).first()
+    (end,) = with_slots(first_missing.where("size < quota"), "source").agg(F.min("slot")).first()
 
-    numbered = sources.join(rows, ["label"], row_key="key").select("key", "source", "share")
+    numbered = sources.join(rows, ["label"], row_key="key").select("key", "source", "share", "quota")
     ranked = with_offsets(numbered, ["source"], F.lit(1), keyed.n_rows, seed)
     timed = with_slots(ranked.withColumn("block", F.expr(f"offset div {block_size}")), "key")
-    in_stream = F.col("slot") < end
+    in_stream = F.expr(f"(offset < quota AND slot < {keyed.n_rows if end is None else end}) IS TRUE")
     if block_size == 1:
         placed = timed.withColumn("position", F.when(in_stream, F.col("slot")))
     else:
@@ -195,31 +176,37 @@ def _schedule(keyed: Keyed, weights: Weights | DataFrame, block_size: int, sourc
         timed = pin(timed)
         stream = _numbered(timed.where(in_stream), ["slot", "offset"], "position")
         placed = stream.unionByName(timed.where(~in_stream), allowMissingColumns=True)
-    # The period is a decimal here, because its product with a block can exceed 64 bits.
+
+    def moment(blocks: str, rounding: str) -> Column:
+        """In decimals, since the product can exceed 64 bits. Null if the quotient does too."""
+        product = f"{blocks} * {period.length}BD + {rounding}"
+        return F.expr(f"if(double({product}) / share < {_LONGEST_PERIOD}, ({product}) div share, NULL)")
+
     return placed.select(
         "key",
         F.expr(f"try_divide(share, {period.length}) AS target_weight"),
         "block",
-        F.expr(f"block * {period.length}BD div share AS release"),
-        F.expr(f"((block + 1) * {period.length}BD + share - 1) div share AS deadline"),
+        moment("block", "0").alias("release"),
+        moment("(block + 1)", "share - 1").alias("deadline"),
         "slot",
         "position",
     )
 
 
-def _by_quotas(keyed: Keyed, quotas: DataFrame, source_column: str) -> tuple[DataFrame, Lookup, Period]:
-    """Each ``key`` with a ``label``, each label's ``source`` number, ``size`` and ``share``, and their period."""
+def _by_quotas(keyed: Keyed, quotas: DataFrame, source_column: str, block_size: int) -> tuple[DataFrame, Lookup, Period]:
+    """Each ``key`` with a ``label``; each label's ``source`` number, ``size``, ``quota`` and ``share``; the period."""
     rows = keyed.select(label=_label(column(source_column)))
     is_valid = F.expr("quota >= 0 AND quota = floor(quota)")
-    share = F.when(is_valid, F.col("quota").cast("long")).otherwise(F.raise_error("Quotas must be whole, from 0 on"))
-    shares = quotas.select(_label(F.col("source")).alias("label"), share.alias("share")).where("share > 0")
+    quota = F.when(is_valid, F.col("quota").cast("long")).otherwise(F.raise_error("Quotas must be whole, from 0 on"))
+    wanted = quotas.select(_label(F.col("source")).alias("label"), quota.alias("quota")).where("quota > 0")
+    shares = wanted.withColumn("share", F.expr(f"(quota + {block_size - 1}) div {block_size}"))
     sized = rows.groupBy("label").agg(F.count("*").alias("size")).join(shares, "label")
     sources = Lookup(_numbered(sized, ["share", "label"], "source"))
     return rows, sources, Period(sorted(sources.frame.groupBy("share").count().collect()))
 
 
 def _by_weights(keyed: Keyed, weights: Weights, source_column: str) -> tuple[DataFrame, Lookup, Period]:
-    """As `_by_quotas`, with one label for all unlisted sources."""
+    """As `_by_quotas`, with one label for all unlisted sources, and quotas that no source can fill."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     named = keyed.select(name=column(source_column).cast("string"))
@@ -231,21 +218,20 @@ def _by_weights(keyed: Keyed, weights: Weights, source_column: str) -> tuple[Dat
         "key", f"coalesce(label, {len(names)}) AS label"
     )
     sizes = {label: size for label, size in sorted(rows.groupBy("label").count().collect()) if by_label[label]}
-    shares = whole_shares([by_label[label] for label in sizes], max(MAX_PERIOD, keyed.n_rows))
-    used = [(label, sizes[label], share) for label, share in zip(sizes, shares) if share]
-    numbered = [(source, *own) for source, own in enumerate(used)]
-    sources = Lookup(local_frame(spark, numbered, "source long, label int, size long, share long"))
-    return rows, sources, Period([(share, 1) for *_, share in used])
+    shares = whole_shares([by_label[label] for label in sizes])
+    numbered = [(source, label, sizes[label], sizes[label] + 1, shares[source]) for source, label in enumerate(sizes)]
+    sources = Lookup(local_frame(spark, numbered, "source long, label int, size long, quota long, share long"))
+    return rows, sources, Period([(share, 1) for share in shares])
 
 
-def _pattern(spark: SparkSession, period: Period) -> DataFrame:
-    """The ``first_slot`` of each ``turn`` that a ``source`` has in the period.
+def _pattern(spark: SparkSession, period: Period, n_slots: int) -> DataFrame:
+    """The ``first_slot`` of each ``turn`` that a ``source`` has in the period's first slots.
 
     Tasks go through the slots. All that is collected is a count per group of sources and stretch.
     """
     ship_package(spark)
-    n_stretches = min(-(-period.length // rows_per_task(spark)), shuffle_width(spark))
-    bounds = [0, *(period.length * (number + 1) // n_stretches for number in range(n_stretches))]
+    n_stretches = min(-(-n_slots // rows_per_task(spark)), shuffle_width(spark))
+    bounds = [0, *(n_slots * (number + 1) // n_stretches for number in range(n_stretches))]
     context, states = spark.sparkContext, [period.trial(0, 0)]
     if leading := list(pairwise(bounds[:-1])):
         trials = context.parallelize(leading, len(leading)).map(lambda stretch: period.trial(*stretch)).collect()

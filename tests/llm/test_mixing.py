@@ -10,16 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelmill.llm.kernels.deadlines import Period
-from panelmill.llm.mixing import (
-    MAX_PERIOD,
-    OTHERS,
-    even_quotas,
-    even_weights,
-    mix_sources,
-    period_slots,
-    schedule_sources,
-    whole_shares,
-)
+from panelmill.llm.mixing import OTHERS, even_quotas, mix_sources, period_slots, schedule_sources, whole_shares
 from tests import support
 
 SOURCES = "doc_id bigint, source string"
@@ -51,7 +42,16 @@ def test_no_source_is_ever_a_whole_block_ahead_or_behind(shares):
 
 def test_weights_become_whole_shares():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2] and whole_shares([1 / 3, 1 / 6]) == [2, 1]
-    assert sum(whole_shares([math.pi, math.e, 1])) == MAX_PERIOD
+    assert whole_shares([1, 1e-7]) == [10**7, 1] and whole_shares([1, 1e-300])[1] == 1
+    pi, e, one = whole_shares([math.pi, math.e, 1])
+    assert (pi / one, e / one) == (math.pi, math.e)
+
+
+@pytest.mark.parametrize("weights", [{"a": math.pi, "b": math.e, "c": 1.0}, {"a": 1.0, "b": 1e-7, "c": 1e-300}])
+def test_weights_with_a_very_long_period_are_not_rounded(frame, weights):
+    sizes, total = {"a": 300, "b": 200, "c": 100}, sum(map(Fraction, weights.values()))
+    stream = mix_sources(frame(corpus(**sizes), SOURCES), weights).collect()
+    assert [row.source for row in stream] == slot_by_slot({s: Fraction(w) / total for s, w in weights.items()}, sizes)
 
 
 @pytest.mark.parametrize("block_size", [1, 4])
@@ -69,20 +69,33 @@ def test_the_stream_is_that_of_earliest_deadline_first(frame, block_size):
     assert mix_sources(docs.repartition(3), asked, block_size).collect() == [row[:2] for row in stream]
 
 
-def test_even_weights_trim_only_the_large_sources(frame):
+def test_even_quotas_trim_only_the_large_sources(frame):
     docs = frame([*corpus(hot=60, warm=28, small=11), (99, None)], SOURCES)
-    weights = even_weights(docs, keep_share=0.62)
-    assert weights == {None: 1, "small": 11, "warm": 25, "hot": 25}
-    # The stream goes on into a second period, until the small source is due again.
-    assert Counter(row.source for row in mix_sources(docs, weights).collect()) == weights | {"warm": 27, "hot": 27}
-    assert even_weights(docs, keep_share=0.62, resolution=20) == {OTHERS: 2, "warm": 5, "hot": 5}
+    quotas, wanted = even_quotas(docs, keep_share=0.62), {None: 1, "small": 11, "warm": 25, "hot": 25}
+    assert dict(quotas.collect()) == Counter(row.source for row in mix_sources(docs, quotas).collect()) == wanted
+    # As mere weights they set no budget: the stream goes on into a second period, until the small source is due again.
+    assert Counter(row.source for row in mix_sources(docs, wanted).collect()) == wanted | {"warm": 27, "hot": 27}
+
+
+@pytest.mark.parametrize(
+    ("sizes", "keep_share", "block_size", "budget"),
+    [([50] * 20, 0.8, 1, 800), ([1000, 1010, 1020, 1030], 0.5, 1, 2030), ([1] * 100, 0.07, 1, 7), ([90, 31, 9], 0.5, 4, 65)],
+    ids=["equal", "nearly_equal", "singletons", "in_blocks"],
+)
+def test_a_stream_by_quotas_has_exactly_its_budget(frame, sizes, keep_share, block_size, budget):
+    docs = frame(corpus(**{f"s{number}": size for number, size in enumerate(sizes)}), SOURCES)
+    rows = schedule_sources(docs, even_quotas(docs, keep_share), block_size).where("selected").collect()
+    assert sorted(row.position for row in rows) == list(range(budget))
+
+
+def test_a_quota_that_a_source_cannot_fill_ends_the_stream_early(frame):
+    quotas = frame([("a", 10), ("b", 10)], "source string, quota int")
+    assert [row.source for row in mix_sources(frame(corpus(a=20, b=3), SOURCES), quotas).collect()] == list("abababa")
 
 
 def test_very_many_tiny_sources_are_mixed_as_one(frame):
     docs = frame(corpus(hot=200, **{f"tiny{number}": 1 for number in range(100)}), SOURCES)
-    weights = even_weights(docs, keep_share=2 / 3, resolution=30)
-    assert weights == {OTHERS: 10, "hot": 10}
-    assert mix_sources(docs, weights).select("source").distinct().count() == 101
+    assert mix_sources(docs, {OTHERS: 10, "hot": 10}).select("source").distinct().count() == 101
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -96,12 +109,11 @@ def test_stretches_join_up_to_the_whole_period(groups, step):
     assert [[slot for slot, own in enumerate(order) if own == n] for n in range(len(shares))] == period_slots(shares)
 
 
-@pytest.mark.parametrize("weigh", [even_weights, even_quotas])
-def test_a_long_tail_of_small_sources_is_used_whole(frame, weigh):
+def test_a_long_tail_of_small_sources_is_used_whole(frame):
     tail = {f"small{number}": 1 + number % 40 for number in range(4400)}
     docs = frame(corpus(hot=49_800, **tail), SOURCES)
-    kept = dict(mix_sources(docs, weigh(docs)).groupBy("source").count().collect())
-    assert 112_000 <= sum(kept.values()) <= 112_001
+    kept = dict(mix_sources(docs, even_quotas(docs)).groupBy("source").count().collect())
+    assert sum(kept.values()) == 112_000
     assert {source: kept.get(source) for source in tail} == tail
 
 
@@ -112,10 +124,10 @@ def test_quotas_scheduled_by_many_tasks_give_earliest_deadline_first(spark, fram
     with support.settings(spark, {"spark.panelmill.rowsPerTask": "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rows = schedule_sources(docs, even_quotas(docs, keep_share=0.797)).where("selected").collect()
     expected = slot_by_slot({source: Fraction(quota, 319) for source, quota in quotas.items()}, sizes)
-    assert sorted((row.position, row.source) for row in rows) == list(enumerate(expected))
+    assert sorted((row.position, row.source) for row in rows) == list(enumerate(expected[:319]))
     assert all(row.release <= row.slot < row.deadline and row.target_weight == quotas[row.source] / 319 for row in rows)
 
 
 def test_odd_rows(on_odd_rows):
-    rows = on_odd_rows(lambda docs: schedule_sources(docs, even_weights(docs, keep_share=1)), replaced="slot")
+    rows = on_odd_rows(lambda docs: schedule_sources(docs, even_quotas(docs, keep_share=1)), replaced="slot")
     assert sorted(row.position for row in rows) == list(range(len(rows)))
