@@ -1,26 +1,32 @@
 """Finding documents that quote benchmark items, word for word or with small edits.
 
-The benchmark is cut into blocks of bounded size. Each block is broadcast, and one pass over the documents searches
-for its passages with a lossless q-gram filter and banded alignment. Texts are never shuffled for the search.
+The benchmark's text is broadcast, and one pass over the documents searches for its passages with a lossless q-gram
+filter and banded alignment. An index is some fifty times the size of its text, so a task holds that of only one
+*block* of the benchmark at a time, and runs all blocks past each stretch of documents that it has read and hashed.
+Texts are never shuffled for the search.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.llm.kernels.arrays import text_runs
-from panelmill.llm.kernels.qgrams import PassageIndex, Tolerance
+from panelmill.llm.kernels.qgrams import Corpus, PassageIndex, Tolerance
 from panelmill.llm.support.offsets import with_offsets
 from panelmill.llm.support.rows import Keyed, whole_text
 from panelmill.runtime.scratch import pin, pin_and_measure
 from panelmill.runtime.workers import ship_package
 
 BLOCK_CHARS = 500_000
+# A benchmark beyond this size is broadcast in parts, each for a pass of its own.
+BROADCAST_BYTES = 128 << 20
 
+_STRETCH_CHARS = 16 << 20
 _MATCHES = "key long, item long, n_passages long, edits long"
 
 
@@ -38,9 +44,9 @@ def find_contamination(
 
     ``closest_item`` is the id of the item with the most passages in the text, ``n_passages`` their number and
     ``edits`` the fewest edits in one of them. Ties go to fewer edits, then to the smaller id. All three are null
-    for clean rows, which include null and empty texts. Null items and items below the tolerance's least length
-    match nothing, so an empty benchmark leaves every row clean. Repeated items count separately, and repeated
-    rows get the same verdict. `block_chars` bounds a broadcast and doesn't affect the result.
+    for clean rows, which include null and empty texts. Null items and items without a letter or digit
+    match nothing, and an empty benchmark leaves every row clean. Repeated items count separately, and repeated
+    rows get the same verdict. `block_chars` bounds a task's memory and doesn't affect the result.
     """
     keyed, items = Keyed(docs, id_column), Keyed(benchmark, item_id_column)
     matches = _matches(keyed, text_column, items, item_text_column, tolerance, block_chars)
@@ -70,29 +76,52 @@ def drop_contaminated(
 def _matches(
     docs: Keyed, text_column: str, items: Keyed, item_text_column: str, tolerance: Tolerance, block_chars: int
 ) -> DataFrame:
-    """A row per document and item that it quotes. A block has `block_chars` characters and at most one item more."""
+    """A row per document and item that it quotes."""
     texts, item_texts = docs.select(text=whole_text(text_column)), items.select(text=whole_text(item_text_column))
     ship_package(texts.sparkSession)
-    lined_up = with_offsets(item_texts, [], F.length("text") + 1, items.n_rows, seed=0)
-    blocks, measures = pin_and_measure(
-        lined_up.withColumn("block", F.expr(f"offset div {block_chars}")), last=F.zeroifnull(F.max("block"))
+    lined_up = with_offsets(item_texts, [], F.octet_length("text") + 16, items.n_rows, seed=0)
+    parts, measures = pin_and_measure(
+        lined_up.withColumn("part", F.expr(f"offset div {BROADCAST_BYTES}")), last=F.zeroifnull(F.max("part"))
     )
     passes = []
     for number in range(measures["last"] + 1):
-        block = blocks.where(F.col("block") == number).select("key", "text").toArrow()
-        shared = texts.sparkSession.sparkContext.broadcast(block)
-        passes.append(pin(_search(texts, shared, tolerance)))
+        part = parts.where(F.col("part") == number).select("key", "text").toArrow()
+        shared = texts.sparkSession.sparkContext.broadcast(part)
+        passes.append(pin(_search(texts, shared, tolerance, block_chars)))
         shared.unpersist()
     return reduce(DataFrame.union, passes)
 
 
-def _search(texts: DataFrame, block: Broadcast, tolerance: Tolerance) -> DataFrame:
+def _search(texts: DataFrame, benchmark: Broadcast, tolerance: Tolerance, block_chars: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, item_keys = PassageIndex(block.value["text"].to_pylist(), tolerance), block.value["key"].to_numpy()
-        for batch in batches:
-            for run in text_runs(batch["text"], bytes_per_row=2 * tolerance.passage_length):
-                rows, items, n_passages, edits = index.search(batch["text"][run].to_pylist()).T
-                keys = batch["key"][run].to_numpy()[rows]
-                yield pa.record_batch({"key": keys, "item": item_keys[items], "n_passages": n_passages, "edits": edits})
+        blocks = [benchmark.value[run] for run in text_runs(benchmark.value["text"], block_chars)]
+
+        @lru_cache(maxsize=1)
+        def index_of(number: int) -> PassageIndex:
+            return PassageIndex(blocks[number]["text"].to_pylist(), tolerance)
+
+        # A single block's index is kept, so then there is no point in gathering documents.
+        for stretch in _stretches(batches, tolerance, _STRETCH_CHARS if len(blocks) > 1 else 0):
+            for number, block in enumerate(blocks):
+                for keys, corpus in stretch:
+                    rows, items, n_passages, edits = index_of(number).search(corpus).T
+                    found = [keys[rows], block["key"].to_numpy()[items], n_passages, edits]
+                    yield pa.record_batch(found, ["key", "item", "n_passages", "edits"])
 
     return texts.mapInArrow(search, _MATCHES)
+
+
+def _stretches(
+    batches: Iterator[pa.RecordBatch], tolerance: Tolerance, least_chars: int
+) -> Iterator[list[tuple[np.ndarray, Corpus]]]:
+    """A task's documents as runs of keys and texts, gathered until they have so many characters."""
+    stretch, n_chars = [], 0
+    for batch in batches:
+        for run in text_runs(batch["text"], bytes_per_row=tolerance.reach):
+            corpus = Corpus(batch["text"][run].to_pylist(), tolerance)
+            stretch.append((batch["key"][run].to_numpy(), corpus))
+            n_chars += len(corpus.codes)
+            if n_chars >= least_chars:
+                yield stretch
+                stretch, n_chars = [], 0
+    yield stretch

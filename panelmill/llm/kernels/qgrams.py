@@ -3,7 +3,7 @@
 By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
 m + 1 - q(k + 1) of its q-grams with that occurrence, and they lie on at most k + 1 adjacent diagonals. Bands
 overlap by k diagonals, so one of them holds all these hits and no occurrence is lost (Rasmussen, Stoye and
-Myers, 2006).
+Myers, 2006). An item too short for edits is a single q-gram, as long as itself.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,12 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from panelmill.llm.kernels.arrays import bounded_runs, folded, odd_multipliers, ranges
+from panelmill.llm.kernels.arrays import SPACE, bounded_runs, folded, odd_multipliers, ranges
 
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 13
 _SLOTS_PER_GRAM = 16
 _NO_CHARACTER = 0
+# Where the scripts that put no blanks between words begin and end: Thai to Myanmar, Khmer, and those of East Asia.
+_UNSPACED = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000])
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,8 @@ class Tolerance:
         stride: The distance between passages; a quotation of ``passage_length + stride - 1`` always holds one.
         edit_rate: The insertions, deletions and substitutions allowed per character of a passage.
         q: The length of a q-gram.
-        min_length: Shorter items would occur by chance, and are not searched for.
+        min_length: A shorter item would occur by chance if it could be edited, so it must stand as it is, as whole
+            words. Even an item of one letter is searched for; leave such items out of a benchmark if they mean nothing.
     """
 
     passage_length: int = 64
@@ -43,6 +46,11 @@ class Tolerance:
         if not 0 <= int(self.edit_rate * self.passage_length) < self.passage_length // self.q:
             raise ValueError("At this edit rate a passage need not keep any q-gram; choose a smaller q")
 
+    @property
+    def reach(self) -> int:
+        """More characters than any alignment spans."""
+        return self.passage_length + 6 * int(self.edit_budgets(np.array(self.passage_length))) + 8
+
     def edit_budgets(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these lengths, which always leave a q-gram intact."""
         return np.minimum((lengths * self.edit_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
@@ -56,6 +64,28 @@ def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+class Corpus:
+    """Some texts, folded and hashed once for any number of searches.
+
+    Padding longer than any alignment keeps it from touching two texts.
+    """
+
+    def __init__(self, texts: Sequence[str], tolerance: Tolerance):
+        codes, bounds = folded(list(texts), keep_digits=True)
+        self.codes = np.insert(codes, np.repeat(bounds, tolerance.reach), _NO_CHARACTER)
+        self.hashes = _gram_hashes(self.codes, tolerance.q)
+        self._limits = bounds[1:] + tolerance.reach * np.arange(1, len(bounds)) + tolerance.reach // 2
+
+    def numbers_at(self, places: np.ndarray) -> np.ndarray:
+        """The texts that some places lie in, or next to."""
+        return np.searchsorted(self._limits, places)
+
+    def word_breaks(self) -> np.ndarray:
+        """Whether a word may begin at each place, and so end just before it."""
+        is_open = (self.codes <= SPACE) | (np.searchsorted(_UNSPACED, self.codes, side="right") % 2 == 1)
+        return np.append(True, is_open[1:] | is_open[:-1])
+
+
 class PassageIndex:
     """The passages of some items, indexed by their q-grams. Equal hashes of unequal q-grams only add candidates."""
 
@@ -63,6 +93,7 @@ class PassageIndex:
         self._tolerance = tolerance
         self._codes, bounds = folded(list(items), keep_digits=True)
         item_lengths = np.diff(bounds) - 1
+        self._bounds, self._short = bounds, np.flatnonzero((item_lengths > 0) & (item_lengths < tolerance.min_length))
         spare = np.maximum(item_lengths - tolerance.passage_length, 0)
         counts = np.where(item_lengths >= tolerance.min_length, -(-spare // tolerance.stride) + 1, 0)
         self._items = np.repeat(np.arange(len(items)), counts)
@@ -87,19 +118,16 @@ class PassageIndex:
         self._may_be_known = np.zeros(1 << (32 - self._shift), bool)
         self._may_be_known[self._grams >> self._shift] = True
 
-    def search(self, texts: Sequence[str]) -> np.ndarray:
+    def search(self, corpus: Corpus) -> np.ndarray:
         """A row per text and item that it quotes: their numbers, the passages found, and the fewest edits in one."""
-        codes, bounds = folded(list(texts), keep_digits=True)
-        # Padding longer than any alignment keeps it from touching two texts.
-        gap = self._tolerance.passage_length + 2 * (self._band_step + self._overlap)
-        codes = np.insert(codes, np.repeat(bounds, gap), _NO_CHARACTER)
-        text_ends = bounds[1:] + gap * np.arange(1, len(bounds))
+        return np.unique(np.concatenate([self._edited(corpus), *self._verbatim(corpus)]), axis=0)
+
+    def _edited(self, corpus: Corpus) -> np.ndarray:
         found = [np.zeros((0, 3), np.int64)]
-        for passages, diagonals in self._candidates(codes, gap):
-            edits, ends = self._align(codes, passages, diagonals)
+        for passages, diagonals in self._candidates(corpus):
+            edits, ends = self._align(corpus.codes, passages, diagonals)
             is_match = edits <= self._budgets[passages]
-            numbers = np.searchsorted(text_ends + gap // 2, ends)
-            found.append(np.unique(np.stack([numbers, passages, edits], axis=1)[is_match], axis=0))
+            found.append(np.unique(np.stack([corpus.numbers_at(ends), passages, edits], axis=1)[is_match], axis=0))
         numbers, passages, edits = np.unique(np.concatenate(found), axis=0).T
         is_new_passage = (np.diff(numbers, prepend=-1) != 0) | (np.diff(passages, prepend=-1) != 0)
         items = self._items[passages]
@@ -107,10 +135,30 @@ class PassageIndex:
         n_passages = np.add.reduceat(is_new_passage, firsts, dtype=np.int64)
         return np.stack([numbers[firsts], items[firsts], n_passages, np.minimum.reduceat(edits, firsts)], axis=1)
 
-    def _candidates(self, codes: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _verbatim(self, corpus: Corpus) -> Iterator[np.ndarray]:
+        """The matches of the short items. The gram at each word's start grows by a character at a time."""
+        if not len(self._short):
+            return
+        codes, breaks = corpus.codes, corpus.word_breaks()
+        starts, origins = np.flatnonzero(breaks & (codes > SPACE)), self._bounds[self._short]
+        lengths = self._bounds[self._short + 1] - origins - 1
+        grams, wanted = np.zeros(len(starts), np.uint64), np.zeros(len(origins), np.uint64)
+        for length, multiplier in enumerate(odd_multipliers(lengths.max(), np.uint64), 1):
+            grams = (grams + codes[starts + length - 1]) * multiplier
+            wanted = (wanted + self._codes.take(origins + length - 1, mode="clip")) * multiplier
+            due = np.flatnonzero(lengths == length)
+            due, ends = due[np.argsort(wanted[due])], np.flatnonzero(breaks[starts + length])
+            firsts, lasts = (np.searchsorted(wanted[due], grams[ends], side) for side in ("left", "right"))
+            places, items = np.repeat(starts[ends], lasts - firsts), due[ranges(firsts, lasts - firsts)]
+            steps = np.arange(length)[:, None]
+            is_equal = (codes[places + steps] == self._codes[origins[items] + steps]).all(axis=0)
+            columns = corpus.numbers_at(places), self._short[items], np.ones_like(items), np.zeros_like(items)
+            yield np.stack(columns, axis=1)[is_equal]
+
+    def _candidates(self, corpus: Corpus) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Passages, each with the first diagonal of a band in which it has enough hits, a bounded number at a time."""
-        hashes = _gram_hashes(codes, self._tolerance.q)
-        is_text = codes[: len(hashes)] != _NO_CHARACTER
+        hashes, reach = corpus.hashes, self._tolerance.reach
+        is_text = corpus.codes[: len(hashes)] != _NO_CHARACTER
         places = np.flatnonzero(self._may_be_known.take(hashes >> self._shift) & is_text)
         grams = np.minimum(np.searchsorted(self._grams, hashes[places]), len(self._grams) - 1)
         is_known = self._grams[grams] == hashes[places]

@@ -1,15 +1,17 @@
 """Benchmark decontamination, compared with unfiltered alignment. The benchmark items are made up."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
+from panelmill.llm import decontamination
 from panelmill.llm.decontamination import drop_contaminated, find_contamination
 from panelmill.llm.kernels import qgrams
-from panelmill.llm.kernels.qgrams import PassageIndex, Tolerance
+from panelmill.llm.kernels.qgrams import Corpus, PassageIndex, Tolerance
 from tests.llm.corpus import odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, work_done
 
 ITEMS, TEXTS = "item_id bigint, text string", "doc_id bigint, text string"
 
@@ -24,6 +26,28 @@ def closest_distance(passage: str, text: str) -> int:
     return int(costs.min())
 
 
+def unfiltered_report(texts: list[tuple], items: list[tuple]) -> list[tuple]:
+    """What `find_contamination` finds at the default tolerance, from aligning every passage with every text."""
+
+    def fold(text: str | None) -> str:
+        return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
+
+    def edits_of_quoted_passages(item: str, text: str) -> list[int]:
+        if len(item) < 24:
+            return [0] if item and f" {item} " in f" {text} " else []
+        starts, length = {*range(0, len(item) - 64, 16), max(len(item) - 64, 0)}, len(item[:64])
+        distances = [closest_distance(item[start : start + 64], text) for start in starts]
+        return [distance for distance in distances if distance <= min(int(0.08 * length), length // 9 - 1)]
+
+    report = []
+    for doc_id, text in texts:
+        found = [(item_id, edits_of_quoted_passages(fold(item), fold(text))) for item_id, item in items]
+        quoted = sorted((-len(edits), min(edits), item_id) for item_id, edits in found if edits)
+        closest = (quoted[0][2], -quoted[0][0], quoted[0][1]) if quoted else (None,) * 3
+        report.append((doc_id, bool(quoted), len(quoted), *closest))
+    return report
+
+
 def mutated(rng: random.Random, text: str, n_edits: int, alphabet: str) -> str:
     for _ in range(n_edits):
         at = rng.randrange(len(text))
@@ -50,7 +74,7 @@ def test_the_filter_loses_no_match_and_the_band_gives_the_true_distance(monkeypa
             distances = [closest_distance(item[start : start + 30], text) for start in starts]
             if min(distances) <= budget:
                 expected.append([number, item_no, sum(distance <= budget for distance in distances), min(distances)])
-    assert len(expected) > 30 and PassageIndex(items, tolerance).search(texts).tolist() == expected
+    assert len(expected) > 30 and PassageIndex(items, tolerance).search(Corpus(texts, tolerance)).tolist() == expected
 
 
 @pytest.mark.parametrize("block_chars", [500_000, 500], ids=["one_block", "several_blocks"])
@@ -66,12 +90,43 @@ def test_quotations_are_found_in_any_dress_and_clean_texts_stay(frame, block_cha
     assert_rows(drop_contaminated(docs, benchmark, block_chars=block_chars), clean)
 
 
+def test_the_shortest_items_are_found_as_whole_words(frame):
+    question = "下列哪一项是中国古代四大发明之一请选出正确项"
+    benchmark = frame([(1, "Who wrote Moby Dick?"), (2, question), (3, "2+2=?")], ITEMS)
+    quoting = {"Who wrote Moby Dick?": 1, "Quiz: WHO wrote\n'Moby-Dick'!": 1, question: 2, f"考题{question}如下": 2, "2 + 2": 3}
+    clean = dict.fromkeys(["Who wrote Moby Dickens?", "Who wrote Moby Duck?", question[:-1], "12+2=?", "2+22"])
+    found = find_contamination(frame(enumerate(quoting | clean), TEXTS), benchmark)
+    assert dict(found.select("text", "closest_item").collect()) == quoting | clean
+
+
+@pytest.mark.parametrize(("block_chars", "broadcast_bytes"), [(500_000, 1 << 20), (100, 400)], ids=["whole", "in_parts"])
+def test_the_result_equals_unfiltered_alignment(frame, monkeypatch, block_chars, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+    rng = random.Random(2)
+    items = [prose(rng, n_words) for n_words in (1, 2, 3, 4, 6, 9, 14, 20, 20)]
+    quotes = [" ".join(mutated(rng, item, rng.randrange(3) ** 2, "xy ") for item in rng.sample(items[1:], 2)) for _ in range(60)]
+    texts = [(number, f"{prose(rng, 9)} {quote} {prose(rng, 5)}") for number, quote in enumerate(quotes)]
+    found = find_contamination(frame(texts, TEXTS), frame(enumerate(items), ITEMS), block_chars=block_chars)
+    assert_rows(found.drop("text"), unfiltered_report(texts, list(enumerate(items))))
+
+
+def test_a_benchmark_of_many_blocks_takes_no_more_scans_of_the_corpus(spark, frame, tmp_path):
+    rng, rows_read = random.Random(3), []
+    frame([(number, prose(rng, 3)) for number in range(5000)], TEXTS).write.parquet(str(tmp_path / "docs"))
+    docs, benchmark = spark.read.parquet(str(tmp_path / "docs")), frame([(n, prose(rng, 40)) for n in range(30)], ITEMS)
+    for block_chars in (500_000, 300):
+        with work_done(spark) as work:
+            drop_contaminated(docs, benchmark, block_chars=block_chars).count()
+        rows_read.append(work["rows_read"])
+    assert rows_read[0] == rows_read[1] >= 5000
+
+
 def test_odd_rows_and_items(on_odd_rows, frame):
     quoted, ending = odd_rows()[3][1], odd_rows()[8][1][-100:]
     benchmark = frame([(8, quoted), (8, quoted), (9, quoted), (None, ending), (1, None), (2, ""), (3, "x")], ITEMS)
     rows = on_odd_rows(lambda docs: find_contamination(docs, benchmark), replaced="edits")
     found = sorted((row.doc_id, row.n_items, row.closest_item, row.edits) for row in rows if row.contaminated)
-    assert found == [(-7, 1, None, 0), (4, 3, 8, 0), (4, 3, 8, 0)]
+    assert found == [(-7, 1, None, 0), (4, 3, 8, 0), (4, 3, 8, 0), (2**62, 1, 3, 0)]
 
 
 def test_an_empty_benchmark_leaves_everything(frame):
