@@ -1,4 +1,4 @@
-"""Finding personal data with SQL functions alone.
+"""Finding personal data and secrets with SQL functions alone.
 
 For each kind, a regular expression proposes spans, a validator such as a checksum confirms them, and words nearby
 raise or lower their score. The work is linear in the text: no pattern backtracks over a long run or recurses.
@@ -69,6 +69,34 @@ def is_issuable_ssn(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000$")
 
 
+def is_ipv6(match: Column) -> Column:
+    """Eight groups, or three to seven around one double colon. Shorter forms are mostly names in program code."""
+    groups = "(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,7})"
+    n_groups = F.regexp_count(match, F.lit("[0-9A-Fa-f]+"))
+    is_shortened = match.rlike(f"^{groups}?::{groups}?$") & n_groups.between(3, 7)
+    return is_shortened | match.rlike(f"^{groups}$") & (n_groups == 8)
+
+
+def looks_random(match: Column) -> Column:
+    """Generated keys mix letters with digits or both cases, and use many characters. Placeholders and words don't."""
+    is_mixed = match.rlike("[A-Za-z]") & match.rlike("[0-9]|[a-z][A-Z].*[a-z][A-Z].*[a-z][A-Z].*[a-z][A-Z]")
+    return is_mixed & is_varied(match)
+
+
+def is_varied(match: Column) -> Column:
+    return F.size(F.array_distinct(F.split(match, ""))) >= 8
+
+
+def has_token_header(match: Column) -> Column:
+    """The first part of a JSON web token is an object that names an algorithm, in base 64."""
+    header = F.try_to_binary(F.translate(F.substring_index(match, ".", 1), "-_", "+/"), F.lit("base64"))
+    return F.get_json_object(F.make_valid_utf8(header.cast("string")), "$.alg").isNotNull()
+
+
+def has_key_body(match: Column) -> Column:
+    return match.rlike("[A-Za-z0-9+/]{32}")
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -110,6 +138,20 @@ IBAN_LENGTHS = {
 }
 _KNOWN_IBANS = "|".join(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
 
+# The publicly documented forms of some services' keys: AWS, GitHub, GitLab, Slack, Stripe, Google and others.
+KEY_FORMATS = (
+    "(?:AKIA|ASIA)[A-Z0-9]{16}",
+    "gh[pousr]_[A-Za-z0-9]{36,}+",
+    "github_pat_[A-Za-z0-9_]{22,}+",
+    "glpat-[A-Za-z0-9_-]{20,}+",
+    "xox[abprs]-[A-Za-z0-9-]{10,}+",
+    "sk_(?:live|test)_[A-Za-z0-9]{16,}+",
+    "AIza[A-Za-z0-9_-]{35}",
+    "sk-[A-Za-z0-9_-]{20,}+",
+)
+_SECRET_WORDS = ("key", "apikey", "token", "secret", "password", "passwd", "credential", "credentials", "bearer", "auth")
+_SPECIMEN_WORDS = ("example", "sample", "dummy", "placeholder")
+
 KINDS = (
     # A look-behind starts these two only where a run of their first characters does, or where the last match ended.
     Kind(
@@ -156,7 +198,38 @@ KINDS = (
         0.55,
         hints=("ssn", "social security"),
     ),
-    # So many harmless numbers have the following forms that they count only next to a hint.
+    Kind(
+        "ipv6",
+        r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,8}+(?![\w:])",
+        is_ipv6,
+        0.8,
+        hints=("ip", "ipv6", "address", "host", "client", "server"),
+        decoys=("fingerprint", "mac"),
+    ),
+    Kind(
+        "api_key",
+        rf"(?<![A-Za-z0-9])(?=[Agsx])(?:{'|'.join(KEY_FORMATS)})(?![A-Za-z0-9])",
+        lambda match: is_varied(F.substr(match, F.lit(5))) & match.rlike("[0-9A-Z]"),
+        0.9,
+        hints=_SECRET_WORDS,
+        decoys=_SPECIMEN_WORDS,
+    ),
+    Kind(
+        "web_token",
+        r"eyJ(?<![\w-]eyJ)[\w-]++\.[\w-]++\.[\w-]*+",
+        has_token_header,
+        0.9,
+        hints=(*_SECRET_WORDS, "jwt"),
+        decoys=_SPECIMEN_WORDS,
+    ),
+    Kind(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|[\w\s+/=]*+)",
+        has_key_body,
+        0.95,
+        decoys=_SPECIMEN_WORDS,
+    ),
+    # So many harmless values have the following forms that they count only next to a hint.
     Kind(
         "social_insurance",
         r"(?<![0-9])(?<![0-9][ -])[0-9]{3}[ -]?[0-9]{3}[ -]?[0-9]{3}(?![ -]?[0-9])",
@@ -172,6 +245,14 @@ KINDS = (
         0.3,
         hints=("phone", "tel", "call", "mobile", "fax"),
     ),
+    Kind(
+        "secret",
+        r"(?<![\w+/-])[\w+/-]{20,}+={0,2}",
+        looks_random,
+        0.3,
+        hints=_SECRET_WORDS,
+        decoys=(*_SPECIMEN_WORDS, "commit", "checksum", "begin", "end"),
+    ),
 )
 
 

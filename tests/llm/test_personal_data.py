@@ -1,5 +1,6 @@
 """Personal data. All addresses and numbers are made up for the tests, or are well-known specimen numbers."""
 
+import base64
 import random
 import re
 
@@ -64,6 +65,28 @@ def test_checksums_confirm_the_further_kinds(frame):
     assert [[span[:3] for span in spans] for spans in spans_in(frame, *cases)] == list(cases.values())
 
 
+def test_secrets_and_ipv6_addresses(frame):
+    # These keys are made up for the test, and open nothing.
+    letters = "aB3dE5gH7jK9mN1pQ2sT4vW6yZ8cF0iL2oR4"
+    header, other = (base64.urlsafe_b64encode(text).decode().rstrip("=") for text in (b'{"alg":"none"}', b'{"a":1}'))
+    block = "-----BEGIN {0} KEY-----\n{1}\n-----END {0} KEY-----".format
+    found = {
+        ("at ", "2001:db8::8a2e:370:7334", "."): "ipv6",
+        ("[", "2001:0db8:0:0:0:ff00:42:8329", "]"): "ipv6",
+        ("id=", "AKIA" + letters[:16].upper(), ""): "api_key",
+        ("", f"ghp_{letters}", " x"): "api_key",
+        ("", f"{header}.e30.c2ln", ""): "web_token",
+        ("é ", block("RSA PRIVATE", letters * 2), " more"): "private_key",
+        ('API_TOKEN = "', "0123456789abcdef" * 2, '"'): "secret",
+    }
+    harmless = ["12:30:45", "std::bad", "1:2:3:4:5:6", "1::2::3", "AKIA" + "X" * 16, f"{other}.e30.c2ln", letters]
+    harmless += [block("PRIVATE", "..."), block("PUBLIC", letters * 2), "token = " + "x" * 30, f"example key {letters}"]
+    spans = spans_in(frame, *map("".join, found), *harmless)
+    expected = [[(kind, len(before), len(before + secret))] for (before, secret, _), kind in found.items()]
+    assert [[span[:3] for span in own] for own in spans] == expected + [[]] * len(harmless)
+    assert [own[0].score for own in spans_in(frame, f"ghp_{letters}", f"a sample: ghp_{letters}")] == [0.9, 0.6]
+
+
 def test_words_nearby_move_the_score(frame):
     texts = [CARD, f"VISA: {CARD}", f"{CARD} is the order", f"visa {'.' * 50} {CARD}", f"revisal {CARD}"]
     assert [spans[0].score for spans in spans_in(frame, *texts)] == [0.85, 1.0, 0.55, 0.85, 0.85]
