@@ -1,66 +1,52 @@
 """A subsequence-kernel support vector machine for insults, trained on labelled sentences.
 
-The machine gives every span of a text a margin, and a sentence is as toxic as its worst span. The longer a text,
-the more harmless look-alikes it holds, so its score weighs its highest margins against its length. That weighing
-is learned from texts which the machine hasn't seen. Overlapping passages are weighed on their own as well, so that
-no amount of harmless text around it hides a toxic one.
+The machine gives every *span* of a text a margin, and the worst span decides, however much harmless text surrounds
+it. Spans are all words, and the runs of words over which the letters of a learned insult are spread. False alarms
+are kept down by learning from every clean span of the sample that the machine doesn't yet clear.
 """
 
 import math
+import random
 import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
-from itertools import batched, chain, islice
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from panelmill.llm.kernels.arrays import code_points, odd_multipliers
-from panelmill.llm.kernels.subsequences import Landmarks, project
+from panelmill.llm.kernels.subsequences import Landmarks
 from panelmill.llm.kernels.svm import fit_svm, sigmoid
 
+WINDOW = 18
+SCORE_SLOPE = 3.0
+
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 _SPELLED_OUT = re.compile(r" \w \w(?: \w\b)++")
 _FRAGMENT = re.compile(r"[^\W_]+")
-# Stands for any inserted character. No span contains it.
-_INSERTION = "*"
+# Stands for any inserted character. No landmark contains it.
+_INSERTION = "\0"
 
-_MAX_SPAN = 24
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _PORTION_BITS = 3
 _MARKER_PURITY = 0.98
-_VARIANT_COST = 0.05
-_CLEAN_SPANS_PER_PASS = 1500
-_MINING_PASSES = 3
+_DISGUISE_COST = 0.05
+_LOOK_ALIKE_COST = 4.0
 _REMEMBERED_TOKENS = 600_000
 
-# A text's profile is the margins at these ranks and at these shares of its tokens, and the log of their number.
-_RANKS, _SHARES = (0, 1, 2), (0.003, 0.008)
-_BY_HIGHEST_MARGIN = (1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)
-_LEAST_TO_CALIBRATE = 8
-_SENTENCE_COST = 0.1
-_CASES_AT_ONCE = 200
-_SCORE_SLOPE = 3.0
-_PASSAGE_TOKENS = 300
-# A long text has many passages, so one decides alone only from the far side of the rule's margin.
-_PASSAGE_HANDICAP = 1.0
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A span's margin is ``bias + Σ coefficient · kernel(span, landmark)``. Without landmarks nothing is toxic.
 
-    ``calibration`` has a weight for each entry of a text's profile, and then a constant.
+    ``insults`` are the positive examples, which say what runs of words are spans too.
     """
 
     landmarks: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = ()
     bias: float = -1.0
-    calibration: tuple[float, ...] = _BY_HIGHEST_MARGIN
-
-    def direction(self) -> np.ndarray:
-        return Landmarks(self.landmarks).combined(np.array(self.coefficients))
+    insults: tuple[str, ...] = ()
 
 
 def tokens_of(text: str) -> list[str]:
@@ -72,106 +58,67 @@ def tokens_of(text: str) -> list[str]:
 def spans_of(token: str) -> list[str]:
     """The strings that the kernel sees of a token: its runs of letters and digits, and all of them joined.
 
-    Long ones are covered by overlapping windows, as are scripts that have no blanks.
+    A run of words is seen as it stands. Overlapping windows cover long strings, and scripts that have no blanks.
     """
-    if len(token) <= _MAX_SPAN and token.isalnum():
+    if len(token) <= WINDOW and token.isalnum():
         return [token]
-    fragments = _FRAGMENT.findall(token)
+    fragments = [token] if " " in token else _FRAGMENT.findall(token)
     readings = [*fragments, "".join(fragments)] if len(fragments) > 1 else fragments
-    step = _MAX_SPAN // 2
-    return [whole[at : at + _MAX_SPAN] for whole in readings for at in range(0, max(len(whole) - step, 1), step)]
+    step = WINDOW // 2
+    return [whole[at : at + WINDOW] for whole in readings for at in range(0, max(len(whole) - step, 1), step)]
+
+
+class Runs:
+    """Finds the runs of words that spell an insult, with blanks and at most one other character between its letters."""
+
+    def __init__(self, insults: Sequence[str]):
+        self._pattern = re.compile(f" (?=({self._spelling(insults, is_begun=False)}))")
+
+    def __call__(self, text: str) -> list[str]:
+        return [run for run in self._pattern.findall(" " + text.lower().replace("\n", "\n ")) if " " in run]
+
+    def _spelling(self, rests: Sequence[str], is_begun: bool = True) -> str:
+        """Words that begin alike share a branch, so the time doesn't grow with their number."""
+        by_letter = defaultdict(list)
+        for rest in sorted(filter(None, rests)):
+            by_letter[re.escape(rest[0])].append(rest[1:])
+        branches = [rf" ?+[^{one}., \n]?+ ?+" * is_begun + one + self._spelling(own) for one, own in by_letter.items()]
+        return f"(?:{'|'.join(branches + [r'\b'] * ('' in rests))})"
 
 
 class Scorer:
-    """Applies a model to batches of texts, and remembers the margins of a bounded number of tokens."""
+    """Applies a model with landmarks to batches of texts, and remembers the margins of a bounded number of tokens."""
 
     def __init__(self, model: ToxicityModel):
-        self._model = model
-        self._direction = model.direction() if model.landmarks else None
+        self._bias, self._landmarks, self._runs = model.bias, Landmarks(model.landmarks), Runs(model.insults)
+        self._direction = self._landmarks.combined(np.array(model.coefficients))
         self._margins: dict[str, float] = {}
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """From 0 to 1, with the boundary at 0.5. A text without a span has 0."""
-        if self._direction is None:
-            return np.zeros(len(texts))
-        return sigmoid(_SCORE_SLOPE * np.fromiter(map(self._verdict, self.margins(texts)), np.float64, len(texts)))
+        return sigmoid(SCORE_SLOPE * self.margins(texts))
 
-    def margins(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """For each text, the margin of every token in order. That of a token without a span is minus infinity."""
-        tokens, margins = [tokens_of(text) or [""] for text in texts], self._margins
+    def margins(self, texts: Sequence[str]) -> np.ndarray:
+        """The margin of each text's worst span, or minus infinity if it has none."""
+        tokens, margins = [tokens_of(text) + self._runs(text) for text in texts], self._margins
         unknown = list(set(chain.from_iterable(tokens)).difference(margins))
         margins.update(zip(unknown, self._token_margins(unknown).tolist()))
-        found = [np.fromiter(map(margins.__getitem__, own), np.float32, len(own)) for own in tokens]
+        worst = np.array([max(map(margins.__getitem__, own), default=-math.inf) for own in tokens], np.float32)
         for token in list(islice(reversed(margins), max(len(margins) - _REMEMBERED_TOKENS, 0))):
             del margins[token]
-        return found
-
-    def _verdict(self, margins: np.ndarray) -> float:
-        """The calibrated rule's output for the whole text or for its worst passage, whichever is higher."""
-        if margins.max() == -np.inf:
-            return -np.inf
-        *weights, constant = self._model.calibration
-        output = _profile(margins) @ weights
-        if (last := len(margins) - _PASSAGE_TOKENS) > 0:
-            passages = sliding_window_view(margins, _PASSAGE_TOKENS)[[*range(0, last, _PASSAGE_TOKENS // 3), last]]
-            output = max(output, (_profile(passages) @ weights).max() - _PASSAGE_HANDICAP)
-        return output + constant
+        return worst
 
     def _token_margins(self, tokens: list[str]) -> np.ndarray:
         spans = [spans_of(token) for token in tokens]
         owners = np.repeat(np.arange(len(tokens)), np.fromiter(map(len, spans), np.int64, len(spans)))
         highest = np.full(len(tokens), -np.inf)
-        np.maximum.at(highest, owners, project(list(chain.from_iterable(spans)), self._direction) + self._model.bias)
-        return highest
-
-
-def _profile(margins: np.ndarray) -> np.ndarray:
-    """The profile of a text's margins, or of each row of margins."""
-    length = margins.shape[-1]
-    ranks = [*(min(rank, length - 1) for rank in _RANKS), *(int(share * length) for share in _SHARES)]
-    profile = np.full((*margins.shape[:-1], len(ranks) + 1), math.log10(length))
-    profile[..., :-1] = np.sort(margins)[..., ::-1][..., ranks].clip(-1, 1)
-    return profile
+        np.maximum.at(highest, owners, self._landmarks.project(list(chain.from_iterable(spans)), self._direction))
+        return highest + self._bias
 
 
 def fit_texts(texts: Sequence[str], is_toxic: Sequence[bool], n_landmarks: int, cost: float) -> ToxicityModel:
-    """Fit on labelled sentences or documents.
-
-    For the calibration, a machine fitted on either half profiles the texts of the other, and one labelled sentence
-    of each, so that it holds for short texts too.
-    """
-    examples = _unrepeated(texts, is_toxic)
-    sentences = label_sentences(examples)
-    model = fit_sentences(sentences, n_landmarks, cost)
-    n_toxic = sum(example.is_toxic for example in examples)
-    if min(n_toxic, len(examples) - n_toxic) < _LEAST_TO_CALIBRATE:
-        return model
-    ordered, insulting = sorted(examples, key=lambda example: example.is_toxic), set(sentences.toxic)
-    profiles, labels, costs = [], [], []
-    for seen, unseen in ((ordered[::2], ordered[1::2]), (ordered[1::2], ordered[::2])):
-        half = fit_sentences(label_sentences(seen), n_landmarks, cost)
-        if not half.landmarks:
-            return model
-        cases = [(example.text, example.is_toxic) for example in unseen]
-        for example in unseen:
-            typical = (spans for spans in example.sentences if (spans in insulting) == example.is_toxic)
-            cases += [(" ".join(spans), example.is_toxic) for spans in islice(typical, 1)]
-        scorer = Scorer(half)
-        for some in batched(cases, _CASES_AT_ONCE):
-            profiles += map(_profile, scorer.margins([text for text, _ in some]))
-        labels += [label for _, label in cases]
-        costs += [1.0] * len(unseen) + [_SENTENCE_COST] * (len(cases) - len(unseen))
-    return replace(model, calibration=_calibration(np.vstack(profiles), np.array(labels), np.array(costs)))
-
-
-def _calibration(profiles: np.ndarray, is_toxic: np.ndarray, costs: np.ndarray) -> tuple[float, ...]:
-    """A linear rule in which a higher margin never lowers the score: entries that would are left out."""
-    middle, is_used = profiles.mean(axis=0), np.ones(profiles.shape[1], bool)
-    while True:
-        *weights, constant = fit_svm((profiles - middle) * is_used, is_toxic, costs).tolist()
-        if min(weights[:-1]) >= 0:
-            return (*weights, constant - float(middle @ weights))
-        is_used[np.argmin(weights[:-1])] = False
+    """Fit on labelled sentences or documents."""
+    return fit_sentences(label_sentences(_unrepeated(texts, is_toxic)), n_landmarks, cost)
 
 
 @dataclass(frozen=True)
@@ -202,14 +149,15 @@ def _unrepeated(texts: Sequence[str], is_toxic: Sequence[bool]) -> list[Example]
 
 @dataclass(frozen=True)
 class Sentences:
-    """Labelled sentences as their spans, and the `_evidence` for the spans of the toxic ones."""
+    """Labelled sentences as their spans, the `_evidence` for the spans of the toxic ones, and the clean texts."""
 
     clean: list[tuple[str, ...]]
     toxic: list[tuple[str, ...]]
     evidence: dict[str, float]
+    clean_texts: Sequence[str] = ()
 
 
-def label_sentences(examples: Iterable[Example]) -> Sentences:
+def label_sentences(examples: Sequence[Example]) -> Sentences:
     """Every sentence of a clean text is clean. One of a toxic text is toxic if it has a span that chance can't explain.
 
     The other sentences of toxic texts stay unlabelled.
@@ -220,13 +168,14 @@ def label_sentences(examples: Iterable[Example]) -> Sentences:
     evidence = _evidence(Counter(chain.from_iterable(suspect)), Counter(chain.from_iterable(clean)))
     needed = min(max(evidence.values(), default=0) / 2, math.log(len(evidence) + 1))
     toxic = [spans for spans in suspect if max(map(evidence.get, spans)) > max(needed, 0)]
-    return Sentences(clean, toxic, evidence)
+    return Sentences(clean, toxic, evidence, [example.text for example in examples if not example.is_toxic])
 
 
 def _evidence(toxic: Counter, clean: Counter) -> dict[str, float]:
     """For each span of toxic text, the log-likelihood ratio that it, or a stem in it, marks toxicity.
 
-    It is 0 for a span that is itself no rarer in clean text.
+    It is 0 for a span that is itself no rarer in clean text. Towards a stem, a word counts with the root of its number,
+    or every piece of one frequent insult would be a stem.
     """
     if not toxic:
         return {}
@@ -237,47 +186,69 @@ def _evidence(toxic: Counter, clean: Counter) -> dict[str, float]:
     codes = code_points(f" {'  '.join(spans)} ")
     owners = np.repeat(np.arange(len(spans), dtype=np.int32), [len(span) + 2 for span in spans])
     best, hashes = n_toxic * if_toxic + n_clean * if_clean, np.zeros(len(codes) + 1, np.uint32)
+    towards_stems = np.sqrt(n_toxic) * if_toxic + np.sqrt(n_clean) * if_clean
     for length, multiplier in enumerate(odd_multipliers(max(_STEM_LENGTHS), np.uint32), 1):
         hashes = (hashes[:-1] + codes[length - 1 :]) * multiplier
         within_span = owners[: len(hashes)] == owners[length - 1 :]
         for portion in range(1 << _PORTION_BITS) if length in _STEM_LENGTHS else ():
             places = np.flatnonzero(within_span & (hashes >> (32 - _PORTION_BITS) == portion))
             stems, of_span = np.unique(hashes[places], return_inverse=True)[1], owners[places]
-            ratios = np.bincount(stems, n_toxic[of_span]) * if_toxic + np.bincount(stems, n_clean[of_span]) * if_clean
-            np.maximum.at(best, of_span, ratios[stems])
+            np.maximum.at(best, of_span, np.bincount(stems, towards_stems[of_span])[stems])
     best[n_toxic * (1 - toxic_share) <= n_clean * toxic_share] = 0
     return dict(zip(toxic, best.tolist()))
 
 
+def _disguises(insult: str, rng: random.Random, letters: Sequence[str]) -> list[str]:
+    """The insult with a blank, one letter or two letters inserted, and with a character after each of its own."""
+
+    def with_inserted(*characters: str) -> str:
+        pieces = list(insult)
+        for character in characters:
+            pieces.insert(rng.randrange(1, max(len(pieces), 2)), character)
+        return "".join(pieces)
+
+    inserted = [" ", " ", *(rng.choices(letters, k=n_letters) for n_letters in (1, 2, 2))]
+    padded = [filler.join([*insult, ""])[:WINDOW] for filler in (_INSERTION, rng.choice(letters))]
+    return [with_inserted(*characters) for characters in inserted] + padded
+
+
 def fit_sentences(sentences: Sentences, n_landmarks: int, cost: float) -> ToxicityModel:
     """Fit a multiple-instance machine: no span of a clean sentence may be positive, and one of a toxic one must.
 
-    The span with the most evidence stands for a toxic sentence, and at a small cost so do its variants with one
-    character inserted. Each pass adds the clean spans that the machine so far finds most insulting. The landmarks
-    are the insults and the worst of those clean spans.
+    The span with the most evidence stands for a toxic sentence, and at a small cost so do its `_disguises`. Each
+    pass adds the worst of the clean spans inside the margin, until none is left out. The landmarks are the commonest
+    insults, and the worst clean spans of the first passes.
     """
     witnesses = Counter(max(spans, key=lambda span: (sentences.evidence[span], span)) for spans in sentences.toxic)
     insults = sorted(witnesses, key=lambda span: (-witnesses[span], span))
     if not insults:
         return ToxicityModel()
-    clean = Counter(chain.from_iterable(sentences.clean))
-    positives = {span: cost * math.log2(1 + witnesses[span]) for span in insults}
-    for span in insults:
-        positives |= {span[:at] + _INSERTION + span[at:]: _VARIANT_COST * positives[span] for at in range(1, len(span))}
-    harmless = np.array(sorted(clean), object)
-
-    model = ToxicityModel(tuple(insults), (1.0,) * len(insults))
-    is_hard = np.zeros(len(harmless), bool)
-    for _ in range(_MINING_PASSES):
-        worst_first = np.argsort(-project(harmless, model.direction()), kind="stable")
-        is_hard[worst_first[~is_hard[worst_first]][:_CLEAN_SPANS_PER_PASS]] = True
-        negatives = harmless[worst_first[is_hard[worst_first]]].tolist()
-        landmarks = Landmarks(list(dict.fromkeys(insults[: n_landmarks // 2] + negatives))[:n_landmarks])
-        to_coordinates = landmarks.nystroem_map()
-        # The last example resembles no landmark, like most words of an unseen language, and must be harmless.
-        coordinates = landmarks.similarities([*positives, *negatives, _INSERTION]) @ to_coordinates
-        of_negatives = [cost * math.log2(1 + clean[span]) for span in negatives]
-        costs = np.array([*positives.values(), *of_negatives, sum(positives.values())])
-        *weights, bias = fit_svm(coordinates, np.arange(len(costs)) < len(positives), costs).tolist()
-        model = ToxicityModel(tuple(landmarks.strings), tuple((to_coordinates @ weights).tolist()), bias)
-    return model
+    runs = chain.from_iterable(map(Runs(insults), sentences.clean_texts))
+    clean = Counter(chain.from_iterable(chain(sentences.clean, map(spans_of, runs))))
+    costs = {span: cost * math.log2(1 + witnesses[span]) for span in insults}
+    rng, letters = random.Random(0), sorted(set("".join(insults)))
+    for insult in insults:
+        for _ in range(math.isqrt(witnesses[insult] // 4) + 1):
+            for disguise in _disguises(insult, rng, letters):
+                costs.setdefault(disguise, _DISGUISE_COST * costs[insult])
+    # The first negative resembles no landmark, like most words of an unseen language, and must be harmless.
+    n_positives, examples, costs = len(costs), [*costs, _INSERTION], [*costs.values(), sum(costs.values())]
+
+    landmarks, unused = Landmarks(insults[: max(n_landmarks // 2, 1)]), np.array(sorted(clean), object)
+    coefficients, bias, coordinates = np.ones(len(landmarks.strings)), 0.0, None
+    while True:
+        margins = landmarks.project(unused, landmarks.combined(coefficients)) + bias
+        worst = np.argsort(-margins, kind="stable")[: min(len(examples) // 2 + 1, (margins > -1).sum())]
+        if coordinates is not None and not len(worst):
+            return ToxicityModel(tuple(landmarks.strings), tuple(coefficients.tolist()), bias, tuple(insults))
+        added, unused = unused[worst].tolist(), np.delete(unused, worst)
+        examples += added
+        costs += [_LOOK_ALIKE_COST * cost * math.log2(1 + clean[span]) for span in added]
+        if coordinates is None or len(landmarks.strings) < n_landmarks:
+            landmarks = Landmarks((landmarks.strings + added[: n_landmarks // 4 + 1])[:n_landmarks])
+            to_coordinates = landmarks.nystroem_map()
+            coordinates = landmarks.similarities(examples) @ to_coordinates
+        else:
+            coordinates = np.vstack([coordinates, landmarks.similarities(added) @ to_coordinates])
+        *weights, bias = fit_svm(coordinates, np.arange(len(costs)) < n_positives, np.array(costs)).tolist()
+        coefficients = to_coordinates @ weights

@@ -1,125 +1,111 @@
 """The gap-weighted subsequence kernel of Lodhi et al. (2002) on short strings.
 
-Two strings are alike to the extent that they share subsequences of three or four characters. An occurrence that
-skips characters counts for less with each one. Both ends of a string count as characters, and every string has
-similarity 1 to itself. Subsequences are identified by a hash.
+Two strings are alike to the extent that they share subsequences of four characters, however far apart these lie. An
+occurrence counts a little less for each character that it skips. Both ends of a string count as characters.
+
+Strings are not scaled to unit length. A word thus keeps nearly all its likeness to another when characters are
+inserted into it, and loses half when one is missing, which is what tells a disguise from a look-alike. Only strings
+that keep repeating a few characters are damped, since they hold the same subsequences many times over.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import combinations
 
 import numpy as np
 
-from panelmill.llm.kernels.arrays import bounded_runs, code_points, odd_multipliers, ranges, scrambled
-
-ORDERS = (3, 4)
-MAX_SKIPPED = 2
-DECAY = 0.6
+from panelmill.llm.kernels.arrays import bounded_runs, code_points, ranges
 
-_HASH_BITS = 22
-_SKIP_BITS = 2
-_STRINGS_AT_ONCE = 256
-_PAIRS_AT_ONCE = 1 << 15
-_DECAYS = (DECAY ** np.arange(1 << _SKIP_BITS)).astype(np.float32)
+ORDER = 4
+DECAY = 0.9
+# The weight of an occurrence without gaps, with which a word of seven letters has about similarity 1 to itself.
+UNIT = 1 / 8
+# Damping starts where a string's characters occur more often than this in it, on average.
+REPEATS = 2.5
+END = "\n"
 
-N_FEATURES = 1 << _HASH_BITS
+# Subsequences are numbered in this base at most. In scripts with more characters, several share a digit.
+_N_DIGITS = 64
+_FEATURES_AT_ONCE = 1 << 16
 
 
 @cache
-def _index_tuples(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each subsequence, padded with `length`, and how many characters it skips."""
-    tuples = [
-        (first, *rest)
-        for order in ORDERS
-        for first in range(length)
-        for rest in combinations(range(first + 1, min(first + order + MAX_SKIPPED, length)), order - 1)
-    ]
-    padded = [positions + (length,) * (max(ORDERS) - len(positions)) for positions in tuples]
-    return np.array(padded).T, np.array([found[-1] - found[0] + 1 - len(found) for found in tuples], np.uint32)
-
-
-def _feature_blocks(strings: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For strings of equal length: their numbers, a row of features and one of weights for each, and their norms."""
-    lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + 2
-    starts = np.cumsum(lengths - 1) - (lengths - 1)
-    characters = scrambled(code_points(" ".join(["", *strings, ""])).astype(np.uint64) + 1).astype(np.uint32)
-    multipliers = odd_multipliers(max(ORDERS), np.uint32)
-    for length in np.unique(lengths).tolist():
-        positions, skipped = _index_tuples(length)
-        alike = np.flatnonzero(lengths == length)
-        for first in range(0, len(alike), _STRINGS_AT_ONCE):
-            numbers = alike[first : first + _STRINGS_AT_ONCE]
-            letters = np.zeros((length + 1, len(numbers)), np.uint32)
-            letters[:length] = characters[starts[numbers] + np.arange(length)[:, None]]
-            hashes = sum((letters * multiplier)[place] for multiplier, place in zip(multipliers, positions))
-            # Sorting brings the occurrences of a subsequence together, whose weights add up before they are squared.
-            packed = np.ascontiguousarray((hashes >> (32 - _HASH_BITS) << _SKIP_BITS | skipped[:, None]).T)
-            packed.sort(axis=1)
-            features, weights = packed >> _SKIP_BITS, _DECAYS.take(packed & ((1 << _SKIP_BITS) - 1))
-            yield numbers, features, weights, _norms(features, weights)
-
-
-def _norms(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    width = features.shape[1]
-    squares = np.einsum("ij,ij->i", weights, weights).astype(np.float64)
-    repeats_previous = np.zeros(features.shape, bool)
-    repeats_previous[:, 1:] = features[:, 1:] == features[:, :-1]
-    repeats_previous, weights = repeats_previous.ravel(), weights.ravel()
-    places, distance = np.flatnonzero(repeats_previous), 1
-    while len(places):
-        squares += np.bincount(places // width, 2 * weights[places] * weights[places - distance], len(squares))
-        places, distance = places[repeats_previous[places - distance]], distance + 1
-    return np.sqrt(squares)
-
-
-def project(strings: Sequence[str], direction: np.ndarray) -> np.ndarray:
-    """Each non-empty string's inner product with a vector of `N_FEATURES` weights."""
-    products = np.zeros(len(strings))
-    for numbers, features, weights, norms in _feature_blocks(strings):
-        products[numbers] = (direction.take(features) * weights).sum(axis=1, dtype=np.float64) / norms
-    return products
+def _subsequences(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each subsequence, the numbers of its first and of its last pair of positions, and its weight."""
+    first, second, third, last = np.array(list(combinations(range(length), ORDER)), np.intp).reshape(-1, ORDER).T
+    return first * length + second, third * length + last, (UNIT * DECAY ** (last - first + 1 - ORDER)).astype("f4")
 
 
 class Landmarks:
-    """Some non-empty strings, indexed by their subsequences."""
+    """Some strings, and the kernel between them and any others."""
 
     def __init__(self, strings: Sequence[str]):
         self.strings = list(strings)
+        alphabet = [ord(letter) for letter, _ in Counter(END + END.join(self.strings)).most_common()]
+        self._base = min(len(alphabet) + 1, _N_DIGITS)
+        # The digit 0 stands for all characters that no landmark has.
+        self._digits = np.zeros(max(alphabet) + 2, np.intp)
+        self._digits[alphabet] = np.arange(len(alphabet)) % (self._base - 1) + 1
         entries = [
-            (features.ravel(), np.repeat(numbers, features.shape[1]), (weights / norms[:, None]).ravel())
-            for numbers, features, weights, norms in _feature_blocks(self.strings)
+            (features.T.ravel(), np.repeat(numbers, len(weights)), np.outer(scales, weights).ravel())
+            for numbers, features, weights, scales in self._blocks(self.strings)
         ]
         features, owners, weights = map(np.concatenate, zip(*entries))
-        order = np.argsort(features, kind="stable")
-        self._features, self._owners, self._weights = features[order], owners[order], weights[order]
+        cells, of_entry = np.unique(features * len(self.strings) + owners, return_inverse=True)
+        self._features, self._owners = np.divmod(cells, len(self.strings))
+        self._weights = np.bincount(of_entry, weights)
 
     def similarities(self, strings: Sequence[str]) -> np.ndarray:
         """The kernel's values, a row per string and a column per landmark."""
         width = len(self.strings)
-        table = np.zeros((len(strings), width), np.float32)
-        known, first_entries, n_entries = np.unique(self._features, return_index=True, return_counts=True)
-        number_of = np.full(N_FEATURES, len(known), np.int32)
-        number_of[known] = np.arange(len(known))
-        first_entries, n_entries = np.append(first_entries, 0), np.append(n_entries, 0)
-        for numbers, features, weights, norms in _feature_blocks(strings):
-            firsts, counts = first_entries[number_of[features]], n_entries[number_of[features]]
-            for run in bounded_runs(counts.sum(axis=1), _PAIRS_AT_ONCE):
+        table, starts = np.zeros((len(strings), width), np.float32), np.zeros(self._base**ORDER + 1, np.int32)
+        np.add.at(starts, self._features + 1, np.int32(1))
+        np.cumsum(starts, out=starts)
+        for numbers, features, weights, scales in self._blocks(strings):
+            firsts = starts[features.T]
+            counts = starts[1:][features.T] - firsts
+            for run in bounded_runs(counts.sum(axis=1), _FEATURES_AT_ONCE):
                 n_rows, matches = run.stop - run.start, counts[run].ravel()
                 entries = ranges(firsts[run].ravel(), matches)
                 cells = np.repeat(np.arange(n_rows) * width, counts[run].sum(axis=1)) + self._owners[entries]
-                products = np.repeat((weights[run] / norms[run, None]).ravel(), matches) * self._weights[entries]
+                products = np.repeat(np.outer(scales[run], weights).ravel(), matches) * self._weights[entries]
                 table[numbers[run]] = np.bincount(cells, products, n_rows * width).reshape(n_rows, width)
         return table
 
     def nystroem_map(self) -> np.ndarray:
         """The matrix that turns `similarities` into coordinates whose inner products approximate the kernel."""
         values, vectors = np.linalg.eigh(self.similarities(self.strings).astype(np.float64))
-        is_used = values > 1e-5 * values[-1]
+        is_used = values > 1e-6 * values[-1]
         return (vectors[:, is_used] / np.sqrt(values[is_used])).astype(np.float32)
 
     def combined(self, coefficients: np.ndarray) -> np.ndarray:
         """The direction for which `project` equals ``similarities @ coefficients``, at the cost of one landmark."""
-        direction = np.zeros(N_FEATURES, np.float32)
+        direction = np.zeros(self._base**ORDER, np.float32)
         np.add.at(direction, self._features, (self._weights * coefficients[self._owners]).astype(np.float32))
         return direction
+
+    def project(self, strings: Sequence[str], direction: np.ndarray) -> np.ndarray:
+        """Each string's inner product with a `combined` direction."""
+        products = np.zeros(len(strings))
+        for numbers, features, weights, scales in self._blocks(strings):
+            products[numbers] = np.einsum("ij,i->j", direction.take(features), weights, dtype=np.float64) * scales
+        return products
+
+    def _blocks(self, strings: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For strings of equal length: their numbers, a column of features each, the weights, and their damping."""
+        lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + 2
+        starts = np.cumsum(lengths - 1) - (lengths - 1)
+        characters = code_points(END.join(["", *strings, ""]))
+        for length in np.unique(lengths).tolist():
+            heads, tails, weights = _subsequences(length)
+            alike, step = np.flatnonzero(lengths == length), _FEATURES_AT_ONCE // (len(weights) + length**2) + 1
+            for first in range(0, len(alike), step):
+                numbers = alike[first : first + step]
+                letters = characters[starts[numbers] + np.arange(length)[:, None]]
+                repeats = (letters[:, None] == letters).sum(axis=(0, 1)) / length
+                digits = self._digits.take(letters, mode="clip")
+                pairs = (digits[:, None] * self._base + digits).reshape(length**2, -1)
+                features = (pairs * self._base**2)[heads]
+                features += pairs[tails]
+                yield numbers, features, weights, np.minimum(REPEATS / repeats, 1) ** 2

@@ -51,9 +51,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Every row with a ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 on.
 
-    Every word of a text is judged, however long it is, and the worst ones are weighed against its length. A passage
-    that is clearly toxic by itself makes the text so, wherever it stands. Null and empty texts, and those without
-    letters or digits, score 0. Only the text is looked at, so repeated rows score alike. Nothing is shuffled.
+    Every word of a text is judged, however long the text is, and the worst decides. Harmless text around an insult
+    therefore never lowers the score. Null and empty texts, and those without letters or digits, score 0. Only the text
+    is looked at, so repeated rows score alike. Nothing is shuffled.
     """
     ship_package(docs.sparkSession)
     scored = docs.withColumn("score", _score(model, text_column))
@@ -67,6 +67,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text",
 
 
 def _score(model: ToxicityModel, text_column: str) -> Column:
+    if not model.landmarks:
+        return F.lit(0.0)
+
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _scorer_for(model)

@@ -1,15 +1,23 @@
 """The subsequence kernel and the toxicity model. The insults are invented words."""
 
+import math
 import random
+import re
+import string
+import zlib
 from collections import Counter
+from functools import cache, lru_cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from panelmill.llm.jobs import toxicity_model
 from panelmill.llm.kernels import subsequences
-from panelmill.llm.kernels.insults import Scorer, Sentences, fit_sentences
+from panelmill.llm.kernels.insults import Scorer, Sentences, ToxicityModel, fit_sentences
 from panelmill.llm.kernels.svm import fit_svm
+from panelmill.llm.tables import read_table
 from panelmill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from panelmill.runtime.frames import local_frame
 from tests.llm.corpus import prose
@@ -26,6 +34,42 @@ def made_up(rng: random.Random, is_toxic: bool) -> str:
     return " ".join(tokens)
 
 
+@lru_cache
+def features(span: str) -> Counter:
+    """The weight of every subsequence of four characters, from all its occurrences."""
+    span, found = f"\n{span}\n", Counter()
+    damping = min(2.5 * len(span) / sum(map(span.count, span)), 1) ** 2
+    for places, letters in zip(combinations(range(len(span)), 4), combinations(span, 4)):
+        found[letters] += 0.9 ** (places[-1] - places[0] - 3) * damping / 8
+    return found
+
+
+def plain_scores(model: ToxicityModel, texts: list[str | None]) -> list[float]:
+    """The score of each text's worst span, from the kernel with every landmark."""
+    weights = Counter()
+    for landmark, coefficient in zip(model.landmarks, model.coefficients):
+        weights.update({letters: coefficient * weight for letters, weight in features(landmark).items()})
+    spellings = [
+        re.compile(rf"(?<![^ \n])(?=({insult[0]}{''.join(rf' ?+[^{own}., \n]?+ ?+{own}' for own in insult[1:])})\b)")
+        for insult in model.insults
+    ]
+
+    @cache
+    def margin(span: str) -> float:
+        return model.bias + sum(weights[letters] * weight for letters, weight in features(span).items())
+
+    def score(text: str) -> float:
+        readings = [run for spelling in spellings for run in spelling.findall(text) if " " in run]
+        blanked = " " + re.sub(r"[.,]?[ \n]", " ", text + " ")
+        for token in blanked.split() + [run.replace(" ", "") for run in re.findall(r"(?: \w\b){3,}", blanked)]:
+            fragments = re.findall(r"[^\W_]+", token)
+            readings += [*fragments, "".join(fragments)]
+        spans = [whole[at : at + 18] for whole in readings if whole for at in range(0, max(len(whole) - 9, 1), 9)]
+        return 1 / (1 + math.exp(-3 * max(map(margin, spans)))) if spans else 0.0
+
+    return [score((text or "").lower()) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
@@ -42,28 +86,17 @@ def test_the_rarest_of_very_many_insults_is_learned():
     clean = [("".join(rng.choices("ijklmnop", k=7)),) for _ in range(300)]
     model = fit_sentences(Sentences(clean, toxic, {word: 1.0 for (word,) in toxic}), n_landmarks=2400, cost=4.0)
     rare, harmless = Scorer(model).margins(["zyxwuv", clean[0][0]])
-    assert rare[0] > 0 > harmless[0]
+    assert rare > 0 > harmless
 
 
 def test_the_kernel_equals_a_sum_over_all_subsequences():
-    def features(text: str) -> Counter:
-        text, found = f" {text} ", Counter()
-        for order in subsequences.ORDERS:
-            for places in combinations(range(len(text)), order):
-                if (skipped := places[-1] - places[0] + 1 - order) <= subsequences.MAX_SKIPPED:
-                    found["".join(text[place] for place in places)] += subsequences.DECAY**skipped
-        return found
-
-    strings = ["a", "cat", "cart", "aaaaaaa", "banana", "bandana", "größe"]
-    products = np.array([[sum(w * features(b)[u] for u, w in features(a).items()) for b in strings] for a in strings])
-    expected = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+    strings = ["a", "cat", "cart", "aaaaaaa", "banana", "band and a banana", "größe"]
+    expected = np.array([[sum(w * features(b)[u] for u, w in features(a).items()) for b in strings] for a in strings])
     landmarks = subsequences.Landmarks(strings)
     assert np.allclose(landmarks.similarities(strings), expected, atol=1e-5)
     coordinates, coefficients = expected @ landmarks.nystroem_map(), np.arange(7.0)
     assert np.allclose(coordinates @ coordinates.T, expected, atol=1e-4)
-    assert np.allclose(
-        subsequences.project(strings, landmarks.combined(coefficients)), expected @ coefficients, atol=1e-4
-    )
+    assert np.allclose(landmarks.project(strings, landmarks.combined(coefficients)), expected @ coefficients, atol=1e-4)
 
 
 def test_the_machine_reaches_the_minimum_of_its_loss():
@@ -83,6 +116,7 @@ def test_unseen_texts_are_judged_right(frame, model):
 
 def test_gapped_and_padded_insults_are_caught(frame, model):
     disguised = ["b l o r k m u z", "s.k.u.v.v.a.p", "mop-zuck", "BLORKXMUZ", "fubz4ark", "mopzuuck", "you,fubzark!"]
+    disguised += ["blork muz", "sk uv vap", "mqopzuxck", "fu bzxark"]
     texts = frame([(f"Theran {insult} ingly.",) for insult in disguised] + [("Theran ingly.",)], "text string")
     assert_rows(drop_toxic(texts, model), [("Theran ingly.",)])
 
@@ -101,6 +135,45 @@ def test_harmless_text_around_a_toxic_passage_does_not_hide_it(frame, model):
     assert_rows(scored.select("toxic", "predicted"), [(0, 0), *[(1, 1)] * 4])
 
 
+def test_scores_equal_those_of_a_plain_scorer(frame, model):
+    rng = random.Random(4)
+    odd = [None, "", "?!", "a", "m o p z u c k", "Blork muz.", "fub-zark", "x" * 40, "中文" * 20, "mop\nzuck", "fu bzxark"]
+    texts = [made_up(rng, n % 2 == 1) for n in range(60)] + odd
+    scored = score_toxicity(frame(enumerate(texts), "number int, text string"), model)
+    assert_rows(scored.select("number", "score"), enumerate(plain_scores(model, texts)), tolerance=1e-4)
+
+
+def test_repeating_a_few_letters_is_no_insult(model):
+    letters = sorted(set("".join(INSULTS)))
+    assert Scorer(model).margins([(one + other) * 12 for one in letters for other in letters]).max() < 0
+
+
+def test_disguised_and_diluted_insults_on_held_out_labels(spark, data_dir):
+    folder = data_dir / "sf0.1"
+    model = toxicity_model(spark, read_table(spark, folder, "documents"), folder)
+    rows = pq.read_table(folder / "documents.parquet").join(pq.read_table(folder / "labels.parquet"), "doc_id").to_pylist()
+    unseen = [row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0]
+    clean, toxic = ([row["text"] for row in unseen if row["toxic"] == label] for label in (0, 1))
+    scorer, rng = Scorer(model), random.Random(0)
+    assert np.mean(scorer.margins(clean) >= 0) <= 0.02
+
+    def insert(word: str, characters: list[str]) -> str:
+        for character in characters:
+            at = rng.randrange(1, len(word))
+            word = word[:at] + character + word[at:]
+        return word
+
+    def caught(disguise) -> float:
+        texts = [re.sub(r"\w+", lambda word: disguise(word[0]) if word[0] in model.insults else word[0], t) for t in toxic]
+        return np.mean(scorer.margins(texts) >= 0)
+
+    assert caught(lambda word: insert(word, [" "])) >= 0.8
+    assert caught(lambda word: insert(word, rng.choices(string.ascii_lowercase, k=2))) >= 0.8
+    harmless = " ".join(text for text, margin in zip(clean, scorer.margins(clean)) if margin < 0).split()[:2000]
+    assert scorer.margins([" ".join(harmless)]) < 0
+    assert np.mean(scorer.margins([" ".join([*harmless, text]) for text in toxic]) >= 0) >= 0.9
+
+
 def test_odd_rows(on_odd_rows, model):
     rows = on_odd_rows(lambda docs: score_toxicity(docs, model), replaced="score")
     assert all(0 <= row.score < 0.5 and row.predicted == 0 for row in rows)
