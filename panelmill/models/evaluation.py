@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import column, literal, quoted
 from panelmill.models.linear import Design, LeastSquares, LinearModel, fit_together
-from panelmill.models.moments import moments_by
+from panelmill.models.tall_qr import regression_moments
 from panelmill.runtime.frames import local_frame
 from panelmill.runtime.threads import run_together
 
@@ -118,7 +118,8 @@ def fold_scores(
         raise ValueError("Cross-validation needs at least two folds")
     solvable = _least_squares(models)
     design = Design.around(folded, features, max((model.degree for model in solvable.values()), default=1))
-    moments = {fold: part for (fold,), part in moments_by(folded, [*design.terms(), quoted(label)], ["fold"]).items()}
+    by_fold = regression_moments(folded, [*design.terms(), quoted(label)], ["fold"])
+    moments = {fold: part for (fold,), part in by_fold.items()}
     if len(moments) < n_folds:
         return []
 

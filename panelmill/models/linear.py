@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import double_sql, quoted
-from panelmill.models.moments import Moments, moments_of
+from panelmill.models.moments import Moments
+from panelmill.models.tall_qr import regression_moments
 from panelmill.operators.features import column_means, monomials
 from panelmill.runtime.frames import local_frame
 
 # Directions in which the standardised terms vary by less than this share of the most count as collinear.
 COLLINEAR_TOLERANCE = 1e-13
+# The same for the root of the covariances, in standard deviations.
+ROOT_TOLERANCE = 1e-11
 
 INTERCEPT = "intercept"
 _STORED_MODEL = """
@@ -73,7 +76,8 @@ class LinearModel:
         error = np.zeros(len(moments.mean))
         error[: len(self.weights)], error[-1] = self.weights, -1
         bias = self.intercept + error @ moments.mean
-        mse = float(bias**2 + max(error @ moments.covariance @ error, 0))
+        spread = error @ moments.covariance @ error if moments.root is None else ((moments.root @ error) ** 2).sum()
+        mse = float(bias**2 + max(spread, 0))
         return mse, 1 - mse / float(moments.covariance[-1, -1]) if moments.varies[-1] else None
 
 
@@ -82,7 +86,8 @@ class LeastSquares:
     """Minimises the mean squared error plus `alpha` times the sum of the squared weights.
 
     The penalty applies to terms standardised by their mean and population standard deviation, and spares
-    the intercept. Among equally good fits, the one with the smallest standardised weights is chosen.
+    the intercept. Among equally good fits, the one with the smallest standardised weights is chosen. A design that is
+    nearly collinear is solved from its QR factor, which takes one more pass over the rows.
     """
 
     degree: int = 1
@@ -97,9 +102,14 @@ class LeastSquares:
         size = len(monomials(design.features, self.degree))
         used = np.flatnonzero(moments.varies[:size] & moments.varies[-1])
         scale = np.sqrt(np.diag(moments.covariance)[used])
-        system = moments.covariance[np.ix_(used, used)] / np.outer(scale, scale) + self.alpha * np.eye(len(used))
+        if moments.root is None:
+            system = moments.covariance[np.ix_(used, used)] / np.outer(scale, scale) + self.alpha * np.eye(len(used))
+            target, tolerance = moments.covariance[used, -1] / scale, COLLINEAR_TOLERANCE
+        else:
+            system = np.vstack([moments.root[:, used] / scale, np.sqrt(self.alpha) * np.eye(len(used))])
+            target, tolerance = np.append(moments.root[:, -1], np.zeros(len(used))), ROOT_TOLERANCE
         weights = np.zeros(size)
-        weights[used] = np.linalg.lstsq(system, moments.covariance[used, -1] / scale, COLLINEAR_TOLERANCE)[0] / scale
+        weights[used] = np.linalg.lstsq(system, target, tolerance)[0] / scale
         intercept = float(moments.mean[-1] - weights @ moments.mean[:size])
         own_design = Design(design.features, design.origin, self.degree)
         return LinearModel(own_design, tuple(weights.tolist()), intercept, moments.n)
@@ -112,7 +122,7 @@ def fit_together(
     if not models:
         return {}
     design = Design.around(df, features, max(model.degree for model in models.values()))
-    moments = moments_of(df, [*design.terms(), quoted(label)])
+    moments = regression_moments(df, [*design.terms(), quoted(label)]).get(())
     return {} if moments is None else {name: model.solve(design, moments) for name, model in models.items()}
 
 

@@ -13,16 +13,29 @@ from panelmill.functions.expressions import column, quoted
 # A term that varies by less than this share of its size varies only by rounding.
 CONSTANT_TOLERANCE = 1e-13
 
+NOT_FINITE = "Model inputs must be finite; drop or fill missing values first"
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """The count, means, ranges and population covariance matrix of some terms over some rows."""
+    """The count, means, ranges and population covariance matrix of some terms over some rows.
+
+    ``root``, if it was computed, is a triangular matrix whose square ``root.T @ root`` is the covariance matrix. It has
+    twice as many correct digits in the directions in which the terms hardly vary.
+    """
 
     n: int
     mean: np.ndarray
     low: np.ndarray
     high: np.ndarray
     covariance: np.ndarray
+    root: np.ndarray | None = None
+
+    @classmethod
+    def of_matrix(cls, rows: np.ndarray) -> "Moments":
+        mean = rows[0] + (rows - rows[0]).mean(axis=0)
+        root = np.linalg.qr(rows - mean, mode="r") / np.sqrt(len(rows))
+        return cls(len(rows), mean, rows.min(axis=0), rows.max(axis=0), root.T @ root, root)
 
     @classmethod
     def from_ring(cls, terms: Sequence[Row]) -> "Moments":
@@ -40,7 +53,21 @@ class Moments:
         within = (1 - share) * self.covariance + share * other.covariance
         between = share * (1 - share) * np.outer(step, step)
         low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
-        return Moments(n, self.mean + share * step, low, high, within + between)
+        root = None
+        if self.root is not None and other.root is not None:
+            weights = np.sqrt([1 - share, share, share * (1 - share)])
+            root = np.linalg.qr(np.vstack([w * part for w, part in zip(weights, (self.root, other.root, step))]), "r")
+        return Moments(n, self.mean + share * step, low, high, within + between, root)
+
+    def condition(self, n_terms: int) -> float:
+        """The condition number of the first terms, standardised. Without a `root`, anything beyond 1e7 is a guess."""
+        used = np.flatnonzero(self.varies[:n_terms])
+        if not len(used):
+            return 1.0
+        scale = np.sqrt(np.diag(self.covariance)[used])
+        if self.root is None:
+            return float(np.sqrt(np.linalg.cond(self.covariance[np.ix_(used, used)] / np.outer(scale, scale))))
+        return float(np.linalg.cond(self.root[:, used] / scale))
 
     @property
     def varies(self) -> np.ndarray:
@@ -61,7 +88,7 @@ def _ring(df: DataFrame, terms: Sequence[str], by: Sequence[str]) -> DataFrame:
         "*", "posexplode_outer(_values) AS (_place, _value)"
     )
     ahead = ", ".join(f"covar_pop(_value, get(_values, (_place + {step}) % {size}))" for step in range(size // 2 + 1))
-    error = "raise_error('Model inputs must be finite; drop or fill missing values first')"
+    error = f"raise_error('{NOT_FINITE}')"
     term = f"""struct(
         _place AS place, if(abs(avg(_value)) < double('inf'), count(*), {error}) AS n,
         avg(_value) AS mean, min(_value) AS low, max(_value) AS high, array({ahead}) AS ahead)"""

@@ -1,14 +1,19 @@
-"""Principal components of features that are centred but not scaled."""
+"""Principal components of a few features from their covariances, and of wide tables by subspace iteration."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.expressions import double_sql, quoted
-from panelmill.models.moments import moments_of
+from panelmill.functions.expressions import double_sql, literal, quoted
+from panelmill.functions.numbers import is_finite
+from panelmill.models.moments import NOT_FINITE, moments_of
+from panelmill.models.subspace import CentredRows, leading_eigenvectors
+
+# Up to this many features, the covariance matrix is no larger than the state of the iteration, and takes one pass.
+NARROW = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,30 +26,69 @@ class Components:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def signed(
+        cls, features: Sequence[str], mean: np.ndarray, vectors: np.ndarray, variances: np.ndarray, total: float
+    ) -> "Components":
+        """An eigenvector's sign is arbitrary, so its first entry of largest magnitude is made positive."""
+        loadings = vectors.T
+        leading = np.isclose(abs(loadings), abs(loadings).max(axis=1, keepdims=True), rtol=1e-12, atol=0).argmax(axis=1)
+        loadings = loadings * np.sign(loadings[np.arange(len(loadings)), leading])[:, None]
+        return cls(tuple(features), mean, loadings, np.maximum(variances, 0), total)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the scores ``pca1``, ``pca2`` and so on."""
-        centred = [f"({quoted(name)} - {double_sql(mean)})" for name, mean in zip(self.features, self.mean)]
-        scores = {
-            f"pca{number}": F.expr(" + ".join(f"{double_sql(w)} * {term}" for w, term in zip(loading, centred)))
-            for number, loading in enumerate(self.loadings, 1)
-        }
-        return df.withColumns(scores)
+        return df.withColumns({f"pca{number}": self._score(own) for number, own in enumerate(self.loadings, 1)})
 
+    def table(self) -> list[tuple]:
+        """Per component and feature: their number and name, the loading, the variance and its share of the total."""
+        return [
+            (number, name, loading, variance, variance / self.total_variance)
+            for number, (loadings, variance) in enumerate(zip(self.loadings, self.variances, strict=True), 1)
+            for name, loading in zip(self.features, loadings, strict=True)
+            if self.total_variance > 0
+        ]
 
-def fit_pca(df: DataFrame, features: Sequence[str], n_components: int = 2) -> Components | None:
-    """The leading components, None without rows.
+    def _score(self, loading: np.ndarray) -> Column:
+        """Spark can't plan a sum of many hundreds of terms, so that is a loop over an array."""
+        if len(self.features) <= NARROW:
+            centred = [f"({quoted(name)} - {double_sql(mean)})" for name, mean in zip(self.features, self.mean)]
+            return F.expr(" + ".join(f"{double_sql(w)} * {term}" for w, term in zip(loading, centred)))
+        terms = literal(np.column_stack([self.mean, loading]).tolist(), "array<array<double>>")
+        products = F.zip_with(_vector(self.features), terms, lambda value, term: (value - term[0]) * term[1])
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    An eigenvector's sign is arbitrary, so its first entry of largest magnitude is made positive.
-    """
+
+def _vector(features: Sequence[str]) -> Column:
+    return F.expr(f"cast(array({', '.join(map(quoted, features))}) AS array<double>)")
+
+
+def fit_pca(df: DataFrame, features: Sequence[str], n_components: int = 2) -> Components | None:
+    """The leading components of features that are centred but not scaled. None without rows; a gap is an error."""
+    if len(features) > NARROW:
+        checked = F.transform(_vector(features), lambda x: F.when(is_finite(x), x).otherwise(F.raise_error(NOT_FINITE)))
+        return fit_wide_pca(df, checked, features, n_components)
     moments = moments_of(df, list(map(quoted, features)))
     if moments is None:
         return None
     covariance = moments.covariance * np.outer(moments.varies, moments.varies) * moments.n / max(moments.n - 1, 1)
-    variances, vectors = np.linalg.eigh(covariance)
-    variances, loadings = variances[::-1][:n_components], vectors.T[::-1][:n_components]
-    leading = np.isclose(abs(loadings), abs(loadings).max(axis=1, keepdims=True), rtol=1e-12, atol=0).argmax(axis=1)
-    loadings = loadings * np.sign(loadings[np.arange(len(loadings)), leading])[:, None]
-    return Components(tuple(features), moments.mean, loadings, np.maximum(variances, 0), float(np.trace(covariance)))
+    variances, vectors = (part[..., ::-1][..., :n_components] for part in np.linalg.eigh(covariance))
+    return Components.signed(features, moments.mean, vectors, variances, float(np.trace(covariance)))
+
+
+def fit_wide_pca(
+    df: DataFrame, vector: Column, names: Sequence[str], n_components: int = 2, standardise: bool = False
+) -> Components | None:
+    """The leading components of an array with an entry per name, such as `Panel.dense`. None without rows or names.
+
+    Missing entries count as their mean. With `standardise`, the components are those of the entries divided by their
+    standard deviations, and apply to rows that were divided likewise. No matrix of width × width is built.
+    """
+    rows = CentredRows(df, vector, len(names), standardise)
+    if not rows.n_rows:
+        return None
+    variances, vectors = leading_eigenvectors(rows.covariance_times, len(names), n_components)
+    return Components.signed(names, rows.mean / rows.scale, vectors, variances, rows.total_variance)
 
 
 def pca_project(df: DataFrame, features: Sequence[str], n_components: int = 2) -> DataFrame:

@@ -1,6 +1,6 @@
 """Models of log GDP per capita over the whole archive. A row is usable if its features and label are finite."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from panelmill.models.linear import (
     with_prediction,
 )
 from panelmill.models.pca import fit_pca
-from panelmill.operators.features import LABEL
+from panelmill.operators.features import LABEL, monomials
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.sampling import kfold_assign
 from panelmill.plans.archive import FEATURES, is_training_row, read_archive, with_logs
@@ -26,6 +26,7 @@ from panelmill.settings import RIDGE_PENALTY
 from panelmill.storage.tables import StoredTable
 
 PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)
+DEGREES = (1, 2, 3, 4)
 
 
 def _usable_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -55,18 +56,33 @@ def polynomial_regression_scores(spark: SparkSession, input_dir: str, output_dir
     return scored.selectExpr("row_id", "is_train", f"{LABEL} AS actual", "prediction")
 
 
+def _validation_errors(
+    spark: SparkSession, input_dir: str, models: Mapping[float, LeastSquares], n_folds: int
+) -> dict[float, float]:
+    """Each model's mean squared error over consecutive folds. Empty if a fold is."""
+    folds = kfold_assign(_usable_rows(spark, input_dir).select("row_id", *FEATURES, LABEL), ["row_id"], n_folds)
+    scores = fold_scores(folds, {str(key): model for key, model in models.items()}, FEATURES, LABEL, n_folds)
+    return {key: fmean(-score.neg_mse for score in scores if score.model == str(key)) for key in models if scores}
+
+
+def polynomial_degree_search(
+    spark: SparkSession, input_dir: str, degrees: Sequence[int] = DEGREES, n_folds: int = 5
+) -> DataFrame:
+    """The cross-validated error of the polynomial regression for each degree. Of equals, the lower is best.
+
+    High powers are nearly collinear, so all degrees and folds are solved from one QR factor per fold.
+    """
+    errors = _validation_errors(spark, input_dir, {degree: LeastSquares(degree) for degree in degrees}, n_folds)
+    best = min(sorted(errors), key=errors.get, default=None)
+    rows = [(degree, len(monomials(FEATURES, degree)), error, degree == best) for degree, error in errors.items()]
+    return local_frame(spark, rows, "degree int, n_terms int, cv_mse double, is_best boolean")
+
+
 def ridge_penalty_search(
     spark: SparkSession, input_dir: str, penalties: Sequence[float] = PENALTIES, n_folds: int = 5
 ) -> DataFrame:
     """The cross-validated error of the ridge regression for each penalty. Of equals, the smaller is best."""
-    folds = kfold_assign(_usable_rows(spark, input_dir).select("row_id", *FEATURES, LABEL), ["row_id"], n_folds)
-    scores = fold_scores(
-        folds, {str(alpha): LeastSquares(alpha=alpha) for alpha in penalties}, FEATURES, LABEL, n_folds
-    )
-    errors = {
-        alpha: fmean(-score.neg_mse for score in scores if score.model == str(alpha))
-        for alpha in (penalties if scores else ())
-    }
+    errors = _validation_errors(spark, input_dir, {alpha: LeastSquares(alpha=alpha) for alpha in penalties}, n_folds)
     best = min(sorted(errors), key=errors.get, default=None)
     rows = [(number, alpha, error, alpha == best) for number, (alpha, error) in enumerate(errors.items(), 1)]
     return local_frame(spark, rows, "penalty_no int, alpha double, cv_mse double, is_best boolean")
@@ -83,10 +99,5 @@ def gradient_descent_regression(spark: SparkSession, input_dir: str, alpha: floa
 def pca_components(spark: SparkSession, input_dir: str, n_components: int = 2) -> DataFrame:
     """The loadings and explained variance of the features' leading principal components, if the features vary."""
     fitted = fit_pca(filter_not_null(with_logs(read_archive(spark, input_dir)), *FEATURES), FEATURES, n_components)
-    rows = []
-    if fitted and fitted.total_variance > 0:
-        for number, (loadings, variance) in enumerate(zip(fitted.loadings, fitted.variances, strict=True), 1):
-            share = variance / fitted.total_variance
-            rows += [(number, name, loading, variance, share) for name, loading in zip(FEATURES, loadings, strict=True)]
     schema = "component int, feature string, loading double, explained_variance double, explained_share double"
-    return local_frame(spark, rows, schema)
+    return local_frame(spark, fitted.table() if fitted else [], schema)
