@@ -14,13 +14,14 @@ from panelmill.operators.columns import project_columns
 from panelmill.operators.joins import append_batches
 from panelmill.operators.latest import latest_per_key, version_sql
 from panelmill.operators.lookup import Lookup
-from panelmill.runtime.frames import local_frame
+from panelmill.runtime.frames import local_frame, shuffle_width
 from panelmill.runtime.scratch import pin
 from panelmill.storage.versions import Versions
 
 _N_BUCKETS = 1 << 16
 _MAX_RANGES = 64
-_ROWS_PER_PAGE = 500
+_FOLDERS_PER_TASK, _MAX_FOLDERS = 4, 1024
+_ROWS_PER_PAGE = 2000
 _SIEVE_WORDS = 1 << 20
 
 
@@ -29,13 +30,24 @@ def _bucket(key: str) -> Column:
 
 
 def _covering(buckets: list[int]) -> str:
-    """A condition of a few ranges that hold all these buckets and leave out the widest gaps between them."""
+    """A condition on folders and rows: a few ranges that hold these buckets, without the widest gaps between them."""
     ordered = sorted(buckets)
     cuts = sorted(heapq.nlargest(_MAX_RANGES - 1, range(1, len(ordered)), lambda at: ordered[at] - ordered[at - 1]))
     ranges = [(ordered[start], ordered[stop - 1]) for start, stop in pairwise([0, *cuts, len(ordered)]) if stop]
     if sum(high - low for low, high in ranges) > _N_BUCKETS * 0.8:
         return "true"
-    return " OR ".join(f"_bucket >= {low} AND _bucket <= {high}" for low, high in ranges) or "false"
+    folders = " OR ".join(f"_high >= {low} AND _low <= {high}" for low, high in ranges) or "false"
+    rows = " OR ".join(f"_bucket >= {low} AND _bucket <= {high}" for low, high in ranges) or "false"
+    return f"({folders}) IS NOT FALSE AND ({rows})"
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str], passing: bool = True) -> DataFrame:
+    """The rows that may have one of the keys, or the others, told apart without a shuffle by a sieve of fixed size."""
+    hashed = f"xxhash64({', '.join(map(quoted, on))})"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {_SIEVE_WORDS}) AS _word"), f"int({hashed} & 63)"
+    sieve = keys.groupBy(word).agg(F.expr(f"bit_or(1L << {bit}) AS _mask"))
+    marked = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
+    return project_columns(marked.where(f"coalesce(bit_get(_mask, {bit}), 0) = {int(passing)}"), rows.columns)
 
 
 class Touched:
@@ -51,18 +63,15 @@ class Touched:
         self.rows = Lookup(rows, buckets=F.to_json(F.collect_set(_bucket(on[0]))), **lows, **highs)
 
     def within(self, stored: DataFrame) -> DataFrame:
-        """The stored rows concerned. The batch's buckets and ranges reach the scan, which skips other pages.
+        """The stored rows concerned. The scan opens only the folders of the batch's buckets, and skips other pages.
 
-        Keys too many to broadcast are hashed into a sieve of fixed size. Only the rows that pass it are shuffled.
+        If the keys are too many to broadcast, only the rows that pass their sieve are shuffled.
         """
         bounds, near = self.rows.measures, stored.where(_covering(json.loads(self.rows.measures["buckets"])))
         for name in self.on:
             near = near.where(column(name).between(bounds[f"min_{name}"], bounds[f"max_{name}"]))
         if not self.rows.is_small:
-            hashed = f"xxhash64({', '.join(map(quoted, self.on))})"
-            word, bit = F.expr(f"pmod({hashed} >> 6, {_SIEVE_WORDS}) AS _word"), f"int({hashed} & 63)"
-            sieve = self.rows.frame.groupBy(word).agg(F.expr(f"bit_or(1L << {bit}) AS _mask"))
-            near = near.select("*", word).join(F.broadcast(sieve), "_word").where(f"bit_get(_mask, {bit}) = 1")
+            near = _sifted(near, self.rows.frame, self.on)
         return project_columns(near.join(self.rows.hinted, self.on, "left_semi"), stored.columns)
 
 
@@ -72,7 +81,8 @@ class KeyedTable(Versions):
     A set is folded together with all later ones once they have grown as large as it is. Both the number of sets
     and the number of times that a row is rewritten stay logarithmic in the size of the table.
 
-    Rows lie in hash buckets of their first key, so a batch with few values of that key reads few stored rows.
+    Rows lie in hash buckets of their first key, with a folder per range of buckets. A batch with few values of that
+    key thus opens few files, and reads few rows of them.
     Keys are never null. Repeating an operation leaves the same rows.
     """
 
@@ -89,7 +99,9 @@ class KeyedTable(Versions):
         data = list(self._sizes())
         if not data:
             return local_frame(self.spark, [], self._schema_text)
-        return self._rows_of(data) if touched is None else self._live(self._folded(data, touched.within))
+        if touched is None:
+            return self._rows_of(data)
+        return self._live(self._folded(list(map(self._scan, data)), touched.within))
 
     def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, basis: object = None) -> int:
         """Store and delete rows, at most one per key, in one step. Returns their number; none change nothing."""
@@ -131,29 +143,33 @@ class KeyedTable(Versions):
         if outgrown is None:
             return sizes
         # Deletions have to be remembered until they reach the base.
-        rows = self._folded(data[outgrown:]) if outgrown else self._flagged(self._rows_of(data), is_deleted=False)
-        return dict([*list(sizes.items())[:outgrown], self._write(rows)])
+        rows = self._folded(list(map(self._scan, data[outgrown:])))
+        return dict([*list(sizes.items())[:outgrown], self._write(rows if outgrown else rows.where("NOT _deleted"))])
 
     def _rows_of(self, data: list[str]) -> DataFrame:
+        """The rows of the base that no change can concern go past the shuffle."""
         base, *change_sets = data
-        return self._live(self._changed(self._scan(base), change_sets) if change_sets else self._scan(base))
+        if not change_sets:
+            return self._live(self._scan(base))
+        changes = append_batches(list(map(self._scan, change_sets)))
+        sets = [_sifted(self._scan(base), changes, self.keys), *map(self._scan, change_sets)]
+        return self._live(_sifted(self._scan(base), changes, self.keys, passing=False).unionByName(self._folded(sets)))
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return project_columns(rows.where("NOT _deleted"), self._schema.names)
 
-    def _changed(self, base: DataFrame, change_sets: list[str]) -> DataFrame:
-        return base.join(self._scan(*change_sets), self.keys, "left_anti").unionByName(self._folded(change_sets))
-
-    def _folded(self, data: list[str], narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def _folded(
+        self, sets: list[DataFrame], narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The winning row of each key in some sets, deletions included."""
-        if len(data) == 1:
-            return narrowed(self._scan(data[0]))
-        numbered = [self._scan(name).withColumn("_set_no", F.lit(no)) for no, name in enumerate(data)]
+        if len(sets) == 1:
+            return narrowed(sets[0])
+        numbered = [rows.withColumn("_set_no", F.lit(no)) for no, rows in enumerate(sets)]
         return latest_per_key(narrowed(append_batches(numbered)), self.keys, self.order).drop("_set_no")
 
-    def _scan(self, *names: str) -> DataFrame:
-        schema = f"{self._schema_text}, _deleted boolean, _bucket int"
-        return self.spark.read.schema(schema).parquet(*map(self.data_path, names))
+    def _scan(self, name: str) -> DataFrame:
+        schema = f"{self._schema_text}, _deleted boolean, _bucket int, _low int, _high int"
+        return self.spark.read.schema(schema).parquet(self.data_path(name))
 
     def _flagged(self, rows: DataFrame, is_deleted: bool) -> DataFrame:
         return rows.to(self._schema).withColumn("_deleted", F.lit(is_deleted))
@@ -161,9 +177,12 @@ class KeyedTable(Versions):
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         """Sorted rows in small pages let Parquet's indexes skip what a later batch doesn't touch."""
         name, written = self.new_data_name(), Observation()
-        bucketed = rows.withColumn("_bucket", _bucket(self.keys[0]))
-        ordered = bucketed.sortWithinPartitions("_bucket", *map(column, self.keys[:2]))
-        writer = ordered.observe(written, F.count("*").alias("n_rows")).write
+        span = -(-_N_BUCKETS // min(_FOLDERS_PER_TASK * shuffle_width(self.spark), _MAX_FOLDERS))
+        low = F.expr(f"_bucket - _bucket % {span}")
+        placed = rows.withColumn("_bucket", _bucket(self.keys[0])).withColumns({"_low": low, "_high": low + span - 1})
+        order = ["_low", "_high", "_bucket", *map(column, self.keys[:2])]
+        ordered = placed.hint("rebalance", "_low").sortWithinPartitions(*order)
+        writer = ordered.observe(written, F.count("*").alias("n_rows")).write.partitionBy("_low", "_high")
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self.data_path(name))
         return name, written.get["n_rows"]
 
@@ -177,8 +196,3 @@ class NewestWinsTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]):
         super().__init__(spark, path, schema, keys)
         self.order = list(order)
-
-    def _changed(self, base: DataFrame, change_sets: list[str]) -> DataFrame:
-        changes = self._scan(*change_sets)
-        contested = base.join(changes, self.keys, "left_semi").unionByName(changes)
-        return base.join(changes, self.keys, "left_anti").unionByName(latest_per_key(contested, self.keys, self.order))

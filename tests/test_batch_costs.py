@@ -1,5 +1,6 @@
 """A batch costs what it touches, not what the table holds."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from panelmill.operators.lookup import Lookup
@@ -37,6 +38,25 @@ def test_an_upsert_of_few_countries(spark, records, tmp_path, any_scale):
     assert 0 < work["rows_read"] < N_STORED / 10 and work["rows_shuffled"] < N_STORED / 100
 
 
+def test_an_upsert_opens_only_the_files_of_its_own_buckets(spark, records, tmp_path):
+    table, batch = cell_table(spark, tmp_path), records(N_STORED, 6, 2)
+    merge_observations(table, records(0, 2000, 1))
+    names, files = {row.value for row in batch.select("country.value").collect()}, list(tmp_path.rglob("*.parquet"))
+    others = [file for file in files if names.isdisjoint(pq.ParquetFile(file).read()["country_name"].to_pylist())]
+    for file in others:
+        file.write_text("spoiled on purpose")
+    assert len(others) > 0.8 * len(files) and merge_observations(table, batch) == 6 * N_INDICATORS
+
+
+def test_a_full_read_shuffles_only_the_rows_that_changed(spark, records, tmp_path, any_scale):
+    table = cell_table(spark, tmp_path)
+    merge_observations(table, records(0, 2000, 1))
+    merge_observations(table, records(N_STORED, 6, 2))
+    with work_done(spark) as work:
+        assert_rows(table.read().groupBy("value").count(), [(1.0, 1994 * N_INDICATORS), (2.0, 6 * N_INDICATORS)])
+    assert work["rows_shuffled"] < 2000 * N_INDICATORS / 50
+
+
 def test_a_batch_of_the_running_means(spark, records, tmp_path):
     groups = Lookup(spark.range(N_COUNTRIES).selectExpr("md5(string(id)) AS country_name", "'all' AS income_group"))
     update_means(records(0, N_COUNTRIES, 1), groups, tmp_path)
