@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.plans.adoption import cached_panel_adoption
 from panelmill.plans.audits import response_validation
+from panelmill.plans.conformed import yearly_cross_sections
 from panelmill.plans.datasets import load_datasets
 from panelmill.plans.history import observation_history
 from panelmill.plans.loads import Loader
@@ -28,6 +29,7 @@ TABLES = {
     "reconciled": reconciled_cross_section,
     "estimates": missing_gdp_estimates,
     "history": observation_history,
+    "conformed": yearly_cross_sections,
 }
 STREAMS = {
     "sdmx": stream_sdmx_ingest,
@@ -44,7 +46,13 @@ def _show(title: str, table: DataFrame) -> None:
 
 def _scope(options: argparse.Namespace) -> Scope:
     years = (options.year, options.year + 1)
-    return Scope(options.year, options.survey_name, supply_years=years, supply_dataset=options.supply_dataset)
+    return Scope(
+        options.year,
+        options.survey_name,
+        supply_years=years,
+        supply_dataset=options.supply_dataset,
+        keep_singletons=not options.drop_singletons,
+    )
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -71,6 +79,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show("stages", loader.report())
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the study's cross-section as CSV files from which another study can start."""
+    Study(spark, options.input_dir, options.output_dir, _scope(options)).export_clean_csv(options.csv_dir)
+    print(f"exported to {options.csv_dir}")
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the stored cross-section up to date with what has landed since."""
     tables = LandedTables(spark, options.input_dir)
@@ -98,7 +112,7 @@ def _datasets(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store one further table: the adopted caches, the reconciled countries, GDP estimates or the history."""
+    """Store one further table: adopted caches, reconciled countries, GDP estimates, history or conformed panels."""
     table = TABLES[options.job](spark, options.input_dir, options.output_dir)
     print(f"{table.count():,} rows stored")
 
@@ -113,15 +127,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelmill", description="Indicator panel analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for run in (_study, _load, _refresh, _facts, _validate, _datasets, _store, _stream):
+    for run in (_study, _load, _export, _refresh, _facts, _validate, _datasets, _store, _stream):
         commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         commands[run].add_argument("input_dir", help="the folder of the landed tables")
         commands[run].add_argument("output_dir", help="the folder for stored tables")
         commands[run].set_defaults(run=run)
-    for run in (_study, _load, _refresh):
+    for run in (_study, _load, _export, _refresh):
         commands[run].add_argument("--year", type=int, default=Scope.year, help="the year of the cross-section")
         commands[run].add_argument("--survey-name", type=str.lower, default=Scope.survey_name, help="the dataset")
         commands[run].add_argument("--supply-dataset", help="the SDMX dataset to use, if several have landed")
+        commands[run].add_argument("--drop-singletons", action="store_true", help="skip series of one lone observation")
+    commands[_export].add_argument("csv_dir", help="a new folder for the CSV files")
     commands[_load].add_argument("--survey-csv", help="an existing wide panel by country name, to use as it is")
     commands[_load].add_argument("--supply-csv", help="an existing wide panel by area code, to use as it is")
     commands[_study].add_argument("--test-size", type=float, default=Method.test_size, help="the held-out share")

@@ -22,6 +22,11 @@ def double_sql(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
+def string_sql(text: str) -> str:
+    """SQL for a string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def literal(value: list | dict, data_type: str) -> Column:
     """A nested constant of the given type, sent to Spark in one piece and folded at planning time."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

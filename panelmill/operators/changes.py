@@ -1,11 +1,11 @@
-"""Comparing two editions of a panel, and carrying differences over."""
+"""Comparing two editions or two years of a panel, and carrying differences over."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.functions.expressions import double_sql, quoted
+from panelmill.functions.expressions import column, double_sql, literal, quoted
 from panelmill.operators.columns import project_columns
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import CELLS, Indicator, Panel, name_ordinals
@@ -21,10 +21,11 @@ def changed_cells(old: Panel, new: Panel, tolerance: float = 1e-9) -> DataFrame:
     indicators = list(dict.fromkeys(old.indicators + new.indicators))
     before = old.arranged(indicators).frame.withColumnRenamed(CELLS, "_old")
     after = new.arranged(indicators).frame.withColumnRenamed(CELLS, "_new")
-    rows = before.join(after, new.id_columns, "full").where("NOT (_old <=> _new)")
-    cells = rows.selectExpr("*", f"explode(sequence(0, {len(indicators) - 1})) AS ordinal").selectExpr(
-        *map(quoted, new.id_columns), "ordinal", "get(_old, ordinal) AS old_value", "get(_new, ordinal) AS new_value"
-    )
+    rows = before.join(after, new.id_columns, "full").where("NOT (map_entries(_old) <=> map_entries(_new))")
+    sides = ", ".join(f"coalesce({side}, cast(map() AS map<int, double>))" for side in ("_old", "_new"))
+    paired = f"map_zip_with({sides}, (ordinal, old_value, new_value) -> struct(old_value, new_value))"
+    ids = list(map(quoted, new.id_columns))
+    cells = rows.selectExpr(*ids, f"explode({paired}) AS (ordinal, _pair)").selectExpr(*ids, "ordinal", "_pair.*")
     change_type = f"""CASE
         WHEN old_value IS NULL AND new_value IS NOT NULL THEN 'inserted'
         WHEN old_value IS NOT NULL AND new_value IS NULL THEN 'deleted'
@@ -36,6 +37,25 @@ def changed_cells(old: Panel, new: Panel, tolerance: float = 1e-9) -> DataFrame:
     return project_columns(named, [*new.id_columns, "source", "indicator", "change_type", "old_value", "new_value"])
 
 
+def changes_over_time(panel: Panel) -> DataFrame:
+    """Each cell of a panel with years against the latest earlier one of its entity and ``ordinal``, however long ago.
+
+    The ``change`` from ``from_year`` to ``to_year`` is a difference for shares, and a difference of logs for levels.
+    A pair of levels of which one isn't positive gives no row. An entity has at most a row per year, which bounds a
+    window, and a panel that is already partitioned by entity is not shuffled.
+    """
+    series = [*(column(name) for name in panel.id_columns if name != "year"), "ordinal"]
+    is_share = F.get(literal([indicator.is_share for indicator in panel.indicators], "array<boolean>"), "ordinal")
+    scaled = panel.values().withColumn("value", F.when(is_share, F.col("value")).otherwise(F.log("value")))
+    history = Window.partitionBy(*series).orderBy("year")
+    return scaled.select(
+        *series,
+        F.lag("year").over(history).alias("from_year"),
+        F.col("year").alias("to_year"),
+        (F.col("value") - F.lag("value").over(history)).alias("change"),
+    ).where("change IS NOT NULL")
+
+
 def apply_changes(old: Panel, new: Panel, changes: DataFrame) -> Panel:
     """`old` with the rows that `changed_cells` names inserted, updated or deleted, in the columns of `new`.
 

@@ -34,9 +34,9 @@ class Indicator:
 class Panel:
     """Rows of entities, or of entities and periods, with a value for each of some indicators.
 
-    The values of a row are one array, `CELLS`, so plans are as small for ten thousand indicators as for ten, and
-    names that Spark couldn't tell apart as columns stay apart. An indicator's place in the array and in
-    `indicators`, from 0, is its ``ordinal``.
+    An indicator's place in `indicators`, from 0, is its ``ordinal``. The values of a row are one map from ordinals,
+    `CELLS`, that lists only the filled cells. So plans are as small for ten thousand indicators as for ten, names that
+    Spark couldn't tell apart as columns stay apart, and empty cells cost nothing in shuffles and stored tables.
     """
 
     frame: DataFrame
@@ -47,25 +47,23 @@ class Panel:
         """From a table whose last columns hold the indicators, as doubles."""
         names = list(map(quoted, wide.columns))
         ids, values = names[: len(names) - len(indicators)], names[len(names) - len(indicators) :]
-        packed = f"explode(array(cast(array({', '.join(values)}) AS array<double>))) AS {CELLS}"
-        return cls(wide.selectExpr(*ids, packed), tuple(indicators))
+        packed = wide.selectExpr(*ids, f"cast(array({', '.join(values)}) AS array<double>) AS {CELLS}")
+        return cls.from_arrays(packed, indicators)
+
+    @classmethod
+    def from_arrays(cls, rows: DataFrame, indicators: Sequence[Indicator]) -> "Panel":
+        """From a table whose column `CELLS` is like `dense`."""
+        entries = F.arrays_zip(literal(list(range(len(indicators))), "array<int>").alias("ordinal"), CELLS)
+        filled = F.map_from_entries(F.filter(entries, lambda entry: entry[CELLS].isNotNull()))
+        return cls(with_costly_column(rows, CELLS, filled), tuple(indicators))
 
     @classmethod
     def from_values(cls, values: DataFrame, indicators: Sequence[Indicator]) -> "Panel":
         """The reverse of `values`. A row has at most one value per ordinal, so no group outgrows the row."""
         ids = [name for name in values.columns if name not in ("ordinal", "value")]
-        listed = values.groupBy(*map(column, ids)).agg(F.expr("collect_list(struct(ordinal, value)) AS _listed"))
-        end = F.expr(f"named_struct('ordinal', {len(indicators)}, 'value', double(NULL))")
-
-        def with_gaps(cells: Column) -> Column:
-            def padded(cell: Column, at: Column) -> Column:
-                gap = cell["ordinal"] - F.coalesce(F.get(cells, at - 1)["ordinal"] + 1, F.lit(0))
-                return F.array_append(F.array_repeat(F.expr("double(NULL)"), gap), cell["value"])
-
-            return F.slice(F.flatten(F.transform(cells, padded)), 1, len(indicators))
-
-        dense = let(F.sort_array(F.array_append("_listed", end)), with_gaps)
-        return cls(with_costly_column(listed, CELLS, dense).drop("_listed"), tuple(indicators))
+        entries = "collect_list(if(value IS NULL, NULL, struct(ordinal, value)))"
+        rows = values.groupBy(*map(column, ids)).agg(F.expr(f"map_from_entries(sort_array({entries})) AS {CELLS}"))
+        return cls(rows, tuple(indicators))
 
     @classmethod
     def from_cells(cls, cells: DataFrame, indicators: Sequence[Indicator]) -> "Panel":
@@ -89,7 +87,7 @@ class Panel:
 
     def with_values(self) -> "Panel":
         """Without the rows whose cells are all empty."""
-        return self.with_frame(self.frame.where(F.array_max(CELLS).isNotNull()))
+        return self.with_frame(self.frame.where(F.size(CELLS) > 0))
 
     def without_empty_indicators(self) -> "Panel":
         """Without the indicators that no row has a value for. This takes a pass over the rows."""
@@ -109,24 +107,36 @@ class Panel:
     def beside(self, other: "Panel", on: Sequence[str]) -> "Panel":
         """The rows whose key both panels have, with this one's indicators and then the other's."""
         merged = merge_sources([self.frame, other.frame.withColumnRenamed(CELLS, "_more")], on)
-        return Panel(
-            merged.withColumn(CELLS, F.concat(CELLS, "_more")).drop("_more"), self.indicators + other.indicators
-        )
+        cells = F.map_concat(CELLS, F.transform_keys("_more", lambda ordinal, _: ordinal + len(self.indicators)))
+        return Panel(merged.withColumn(CELLS, cells).drop("_more"), self.indicators + other.indicators)
 
     def value_of(self, wanted: Indicator) -> Column:
         """An indicator's values, or nulls if the panel lacks it."""
-        return F.get(CELLS, self.indicators.index(wanted)) if wanted in self.indicators else F.expr("double(NULL)")
+        return F.col(CELLS)[self.indicators.index(wanted)] if wanted in self.indicators else F.expr("double(NULL)")
+
+    def dense(self) -> Column:
+        """An array with a value or null for every indicator, for steps that run in the task that has the row."""
+        end = F.expr(f"named_struct('key', {len(self.indicators)}, 'value', double(NULL))")
+
+        def with_gaps(cells: Column) -> Column:
+            def padded(cell: Column, at: Column) -> Column:
+                gap = cell["key"] - F.coalesce(F.get(cells, at - 1)["key"] + 1, F.lit(0))
+                return F.array_append(F.array_repeat(F.expr("double(NULL)"), gap), cell["value"])
+
+            return F.slice(F.flatten(F.transform(cells, padded)), 1, len(self.indicators))
+
+        return let(F.sort_array(F.array_append(F.map_entries(CELLS), end)), with_gaps)
 
     def titled(self) -> DataFrame:
         """A column per indicator, under its own name, for export."""
-        values = ", ".join(f"get({CELLS}, {ordinal})" for ordinal in range(len(self.indicators)))
+        values = ", ".join(f"{CELLS}[{ordinal}]" for ordinal in range(len(self.indicators)))
         wide = self.frame.selectExpr(*map(quoted, self.id_columns), f"struct({values}) AS {CELLS}")
         titles = [*self.id_columns, *(indicator.name for indicator in self.indicators)]
         return wide.selectExpr(*map(quoted, self.id_columns), f"{CELLS}.*").toDF(*titles)
 
     def values(self) -> DataFrame:
         """A row per non-empty cell: the id columns, ``ordinal`` and ``value``."""
-        stacked = self.frame.selectExpr(*map(quoted, self.id_columns), f"posexplode_outer({CELLS}) AS (ordinal, value)")
+        stacked = self.frame.selectExpr(*map(quoted, self.id_columns), f"explode_outer({CELLS}) AS (ordinal, value)")
         return stacked.where("value IS NOT NULL")
 
     def cells(self) -> DataFrame:
@@ -135,9 +145,13 @@ class Panel:
         return project_columns(named, [*self.id_columns, "source", "indicator", "value"])
 
     def _picked(self, ordinals: list[int | None], indicators: Sequence[Indicator]) -> "Panel":
-        if ordinals == list(range(len(self.indicators))):
-            return self
-        cells = let(F.col(CELLS), lambda old: F.transform(literal(ordinals, "array<int>"), lambda at: F.get(old, at)))
+        places = {old: new for new, old in enumerate(ordinals)}
+        moves = [places.get(old) for old in range(len(self.indicators))]
+        if moves == list(range(len(moves))):
+            return Panel(self.frame, tuple(indicators))
+        new = literal(moves, "array<int>")
+        kept = F.map_filter(CELLS, lambda old, _: F.get(new, old).isNotNull())
+        cells = F.transform_keys(kept, lambda old, _: F.get(new, old))
         return Panel(self.frame.withColumn(CELLS, cells), tuple(indicators))
 
 

@@ -34,6 +34,11 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "row_n
     return ordered.withColumn(name, place), sum(sizes.values())
 
 
+def place_in_partition() -> Column:
+    """Each row's place among those of its task, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def number_within_groups(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "row_no"
 ) -> DataFrame:

@@ -9,8 +9,9 @@ from panelmill.plans.study import Study
 from panelmill.runtime.scratch import new_folder
 from panelmill.runtime.threads import run_together
 from panelmill.settings import SUPPLY, SURVEY, Method
-from panelmill.sources.csv_exports import file_lines
+from panelmill.sources.csv_exports import cross_section_fields, file_lines
 from panelmill.sources.tables import LandedTables
+from panelmill.storage.csv_files import csv_lines
 
 
 def cached_panel_adoption(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,3 +44,18 @@ def study_from_csv(
     study.loader.adopt("clean", csv_path)
     study.run()
     return study
+
+
+def clean_csv_handover(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand a study's cross-section to a second study as CSV, let that one pass it on, and return what arrives.
+
+    The folder gets ``first_export``, the ``second_study``, which has no landed table to look at, and its
+    ``second_export``. The result has a row per country and column of the latter from the third on, with its number,
+    its title and the value, which is null for an empty field.
+    """
+    folder = output_dir or new_folder(spark, "handover")
+    Study(spark, input_dir, output_dir).export_clean_csv(f"{folder}/first_export")
+    second = Study(spark, input_dir=f"{folder}/second_study", output_dir=f"{folder}/second_study")
+    second.loader.adopt("clean", f"{folder}/first_export")
+    second.export_clean_csv(f"{folder}/second_export")
+    return cross_section_fields(csv_lines(spark, f"{folder}/second_export"))

@@ -1,14 +1,13 @@
 """The study's sources, decoded and brought onto common keys. Nothing here is stored."""
 
-import re
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.operators.filters import filter_not_null, filter_period, search_any
+from panelmill.operators.filters import filter_not_null, filter_period
 from panelmill.operators.joins import append_batches, restrict_to_dimension, translate_key
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import Panel
+from panelmill.operators.phrases import search_phrases
 from panelmill.operators.ranking import number_rows
 from panelmill.runtime.threads import computed_once, run_together
 from panelmill.settings import GDP_PER_CAPITA, SUPPLY, SURVEY, Scope
@@ -84,6 +83,15 @@ class Sources:
         """The same cells with a row per area and year."""
         return sdmx.sdmx_panel(self._delivered(), self.found_codes, self.supply_areas(), SUPPLY, years)
 
+    def conformed_panel(self, source: str) -> Panel:
+        """A row per country of the dimension and ``year`` in which the source has a value for it."""
+        if source == SUPPLY:
+            supply = self.supply_panel()
+            return supply.with_frame(by_country_name(supply.pinned().frame, self.countries))
+        panel = self.survey_panel().with_values() if source == SURVEY else _label_panel(self.gdp())
+        listed = restrict_to_dimension(panel.frame, self.countries.hinted, "country_name", listed_once=True)
+        return panel.with_frame(listed)
+
     def cross_section(self) -> Panel:
         """`clean_panel` for the scope's year, straight from the landed tables."""
         year = self.scope.year
@@ -114,10 +122,10 @@ class Sources:
         responses = self.tables.read("sdmx_data") if responses is None else responses
         if self.scope.supply_dataset is not None:
             responses = responses.where(sdmx.requested_dataset() == self.scope.supply_dataset)
-        return sdmx.sdmx_observations(responses)
+        return sdmx.sdmx_observations(responses, self.scope.keep_singletons)
 
     def _searched(self, codes: DataFrame) -> DataFrame:
-        return search_any(codes, "description", [re.escape(phrase) for phrase in self.scope.supply_phrases])
+        return search_phrases(codes, "description", self.scope.supply_phrases)
 
 
 def covered_countries(survey: Panel, supply: Panel, countries: Lookup, year: int, only: Lookup | None = None) -> Panel:

@@ -50,7 +50,7 @@ _DATASET_ID = node('$.Structure.KeyFamilies.KeyFamily."@id"') + " ->> '$' AS dat
 _HAS_PHRASE = " OR ".join(f"contains(lower(description), '{phrase.lower()}')" for phrase in SUPPLY_PHRASES)
 
 
-def source_steps(fetched_before: str = "infinity", records: str = "wb_observations") -> str:
+def source_steps(fetched_before: str = "infinity", records: str = "wb_observations", singletons: bool = True) -> str:
     """The steps from responses to ``cross_section``, over the figures fetched before a moment."""
     is_early = f"fetched_at < TIMESTAMPTZ '{fetched_before}'"
     return f"""
@@ -103,7 +103,8 @@ country_records AS (
         SELECT payload_id, record_no, record, generate_subscripts(listed, 1)::INT - 1 AS obs_no, unnest(listed) AS obs
         FROM (
             SELECT *, {as_list("(record -> 'Obs')")} AS listed
-            FROM {_records(f"sdmx_data WHERE {is_early}", SERIES_RECORDS)}))
+            FROM {_records(f"sdmx_data WHERE {is_early}", SERIES_RECORDS)}
+            WHERE {singletons} OR json_type(record -> 'Obs') = 'ARRAY'))
     WHERE (obs ->> '@OBS_VALUE') IS NOT NULL
 ), annual AS (
     SELECT *, TRY_CAST(time_period AS INT) AS year

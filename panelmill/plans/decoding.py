@@ -7,8 +7,11 @@ from panelmill.operators import joins
 from panelmill.operators.columns import flatten_struct, rename_columns
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.latest import latest_per_key
+from panelmill.operators.phrases import count_phrases
 from panelmill.operators.reshape import pivot_sum
 from panelmill.plans.conform import Sources, by_country_name
+from panelmill.plans.slices import DecodedObservations
+from panelmill.runtime.frames import spread
 from panelmill.runtime.scratch import new_folder
 from panelmill.settings import SUPPLY, SURVEY, Scope
 from panelmill.sources import csv_exports, paged, sdmx
@@ -51,13 +54,17 @@ def sdmx_labelled_slice(
     income_groups: tuple[str, ...] = SLICE_INCOME_GROUPS,
     code_suffix: str = SLICE_CODE_SUFFIX,
     years: tuple[int, int] = SLICE_YEARS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The annual observations of some income groups, codes and years, with country names and descriptions."""
+    """The annual observations of some income groups, codes and years, with country names and descriptions.
+
+    They come from the folder's `DecodedObservations`, so only the first slice parses the responses.
+    """
     sources = Sources(LandedTables(spark, input_dir))
     countries = paged.wb_countries(sources.tables.read("wb_countries")).where(
         F.col("income_group").isin(*income_groups)
     )
-    rows = sdmx.sdmx_slice(sdmx_observations(spark, input_dir), codes=F.col("code").endswith(code_suffix), years=years)
+    rows = DecodedObservations(sources.tables, output_dir).slice(codes=F.col("code").endswith(code_suffix), years=years)
     named = joins.translate_key(rows.drop("freq", "time_period"), countries, "area", "country_name", "iso2code")
     labelled = joins.label_codes(named, sources.supply_codes())
     return labelled.select(*sdmx.DELIVERY_ORDER, "country_name", "year", "code", "description", "value")
@@ -113,6 +120,28 @@ def csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None =
     return rename_columns(csv_scan(spark, folder, titled.schema, line_end="\n"), {EXPORT_VALUE_TITLE: "obs_value"})
 
 
+def csv_bundle_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bundle the many small cached files into few CSV files, a record each, and return their cells as read back.
+
+    Each body is one quoted field with line breaks and quotes of its own, and the bundle is still read in splits.
+    """
+    folder, files = output_dir or new_folder(spark, "bundle"), LandedTables(spark, input_dir).read("csv_exports")
+    csv_sink(files, folder)
+    return csv_exports.panel_cells(csv_scan(spark, folder, files.schema, line_end="\n"))
+
+
+def csv_indicator_mentions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which cached files mention which indicators of the two catalogs, in any case, and how often.
+
+    These are the files to look at again when an indicator is revised. Damaged files count too, since none is parsed.
+    """
+    sources = Sources(LandedTables(spark, input_dir))
+    names = sources.catalog().select("indicator").union(sources.supply_codes().select("description"))
+    phrases = [row.indicator for row in names.dropna().distinct().collect()]
+    files = spread(sources.tables.read("csv_exports"), "file_id")
+    return count_phrases(files, "body", phrases).selectExpr("file_id", "phrase AS indicator", "n_occurrences")
+
+
 def attach_geometry(spark: SparkSession, input_dir: str, year: int = Scope.year) -> DataFrame:
     """Every map shape with its geometry and, where known, its country's name, income group and GDP."""
     sources = Sources(LandedTables(spark, input_dir))

@@ -84,3 +84,11 @@ FROM wb_observations"""
 ATTACH_GEOMETRY = f"""{SOURCES}
 SELECT shape_id, iso_a3, continent, geometry_wkb, country_name, income_group, gdp_per_capita
 FROM country_shapes LEFT JOIN countries ON iso_a3 = country_id LEFT JOIN gdp_snapshot USING (country_name)"""
+
+CSV_BUNDLE_ROUND_TRIP = CSV_PANEL_SCAN
+
+CSV_INDICATOR_MENTIONS = f"""{SOURCES}, names AS (
+    SELECT indicator FROM survey_catalog UNION SELECT description FROM supply_codes
+)
+SELECT file_id, indicator, len(string_split(lower(body), lower(indicator))) - 1 AS n_occurrences
+FROM csv_exports JOIN names ON indicator <> '' AND contains(lower(body), lower(indicator))"""

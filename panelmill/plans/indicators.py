@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from panelmill.charts.density import ROUGH_TERMS, group_density
 from panelmill.functions.expressions import literal
 from panelmill.models.evaluation import regression_metrics
+from panelmill.models.pca import fit_wide_pca
 from panelmill.operators.correlation import correlation, pairwise_correlations
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.lookup import Lookup
-from panelmill.operators.panel import CELLS
 from panelmill.operators.quantiles import MEDIAN, summarize
 from panelmill.operators.sampling import sample_per_group
 from panelmill.operators.statistics import estimate_distinct, estimate_quantiles
 from panelmill.operators.themes import in_any_theme, top_indicator_per_theme
 from panelmill.plans.conform import Sources
+from panelmill.runtime.frames import local_frame
 from panelmill.runtime.scratch import pin
 from panelmill.settings import SURVEY_THEMES, Scope
 from panelmill.sources.observations import current_values, wb_indicator_cells
@@ -75,11 +76,25 @@ def indicator_correlations(spark: SparkSession, input_dir: str, year: int = Scop
     panel = Sources(LandedTables(spark, input_dir)).survey_panel(year)
     names = literal([indicator.name for indicator in panel.indicators], "array<string>")
     pair = names[F.col("a")], names[F.col("b")]
-    return pairwise_correlations(panel.frame, CELLS, MIN_PAIRS).select(
+    return pairwise_correlations(panel.frame, panel.dense(), MIN_PAIRS).select(
         F.least(*pair).alias("indicator_a"), F.greatest(*pair).alias("indicator_b"), "n_pairs", "correlation"
     )
 
 
+def indicator_components(
+    spark: SparkSession, input_dir: str, year: int = Scope.year, n_components: int = 2
+) -> DataFrame:
+    """Every survey indicator's loading on the leading components of the whole catalog: an index made from all of them.
+
+    Gaps count as the indicator's mean, and indicators are standardised, since shares and levels differ in scale.
+    """
+    panel = Sources(LandedTables(spark, input_dir)).survey_panel(year).with_values().pinned()
+    names = [indicator.name for indicator in panel.indicators]
+    fitted = fit_wide_pca(panel.frame, panel.dense(), names, n_components, standardise=True)
+    schema = "component int, indicator string, loading double, explained_variance double, explained_share double"
+    return local_frame(spark, fitted.table() if fitted else [], schema)
+
+
 def strip_points_sample(
     spark: SparkSession, input_dir: str, year: int = Scope.year, size: int = SAMPLE_SIZE
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from panelmill.storage.csv_files import csv_lines
 from panelmill.storage.tables import PanelFiles, StoredPanel, StoredTable
 
 # Each stage, and the parts of the scope that its content depends on.
-_SUPPLY_SCOPE = ("supply_years", "supply_phrases", "indicator_list", "area_list", "supply_dataset")
+_SUPPLY_SCOPE = ("supply_years", "supply_phrases", "indicator_list", "area_list", "supply_dataset", "keep_singletons")
 STAGES = {
     "survey": ("survey_name",),
     "supply": _SUPPLY_SCOPE,
@@ -50,6 +50,8 @@ class Loader:
 
     Attributes:
         tables: The landed tables, as they stood when this loader first looked at each.
+        own_folder: Where everything that depends on the supply side goes. A scope without singletons has a subfolder,
+            so both handlings can stand side by side and share the survey and the GDP.
         stages: The stored panels by name.
         actions: What this loader did about each stage: ``built``, ``reused`` or, if unneeded, ``skipped``.
     """
@@ -57,8 +59,10 @@ class Loader:
     def __init__(self, tables: LandedTables, folder: str | None = None, scope: Scope = Scope()):
         self.tables = tables.snapshot()
         self.sources = Sources(self.tables, scope)
-        self.folder = str(folder or _default_folder(tables))
-        self.stages = {name: StoredPanel(tables.spark, f"{self.folder}/stages/{name}") for name in STAGES}
+        self.folder = str(folder or default_folder(tables))
+        self.own_folder = self.folder if scope.keep_singletons else f"{self.folder}/without_singletons"
+        homes = dict.fromkeys(STAGES, self.own_folder) | {"survey": self.folder}
+        self.stages = {name: StoredPanel(tables.spark, f"{home}/stages/{name}") for name, home in homes.items()}
         self.actions = dict.fromkeys(STAGES, "skipped")
         self._follows_inputs = not folder
 
@@ -189,7 +193,8 @@ class Loader:
         return {panel: files.folders for panel, files in stored.items() if files}
 
 
-def _default_folder(tables: LandedTables) -> str:
+def default_folder(tables: LandedTables) -> str:
+    """Where the jobs of a Spark application keep what they derive from these tables, unless they are told otherwise."""
     inputs = json.dumps([str(tables.folder), str(tables.cutoff)])
     return application_folder(tables.spark, f"study-{hashlib.sha256(inputs.encode()).hexdigest()[:24]}")
 

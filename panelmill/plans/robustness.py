@@ -1,9 +1,10 @@
-"""Does the study's finding hold up? It is repeated for other years, and validated without leakage.
+"""Does the study's finding hold up? It is repeated for other years, without lone observations, and without leakage.
 
-Both jobs treat years or folds as groups of one plan, so the number of passes doesn't grow with them.
+Years and folds are groups of one plan, so the number of passes doesn't grow with them.
 """
 
 import json
+from functools import partial
 from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from panelmill.models.grouped import regress_by_group
 from panelmill.models.linear import Design, LeastSquares
-from panelmill.models.moments import moments_by
+from panelmill.models.tall_qr import regression_moments
 from panelmill.operators.features import LABEL, feature_matrix_by_group
 from panelmill.operators.filters import filter_not_null
-from panelmill.operators.joins import enrich
+from panelmill.operators.joins import append_batches, enrich
 from panelmill.operators.panel import CELLS, Indicator, Panel
 from panelmill.operators.quantiles import MEDIAN, summarize
 from panelmill.operators.sampling import kfold_assign
@@ -29,7 +30,8 @@ from panelmill.plans.conform import Sources
 from panelmill.plans.study import Study
 from panelmill.runtime.frames import local_frame
 from panelmill.runtime.scratch import pin, pin_and_measure
-from panelmill.settings import GDP, GDP_PER_CAPITA, SURVEY, Method
+from panelmill.runtime.threads import run_together
+from panelmill.settings import GDP, GDP_PER_CAPITA, SUPPLY, SURVEY, Method, Scope
 from panelmill.sources.observations import first_mentions
 from panelmill.sources.tables import LandedTables
 
@@ -69,6 +71,28 @@ def study_by_year(spark: SparkSession, input_dir: str, method: Method | None = N
     )
 
 
+def lone_observation_impact(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method | None = None
+) -> DataFrame:
+    """The study with SDMX series of one lone observation ``kept`` and ``dropped``, a row per ``handling`` and theme.
+
+    Each row has that run's winner, its coefficient on the training countries, and the numbers of countries and
+    supply-side cells in its cross-section. Both runs stay stored, and share the survey panel and the GDP.
+    """
+    kept, dropped = (Study(spark, input_dir, output_dir, Scope(keep_singletons=keep), method) for keep in (True, False))
+    run_together(spark, kept.loader.load, dropped.loader.supply_panel)
+
+    def findings(handling: str, study: Study) -> DataFrame:
+        supplied = study.countries.only(lambda indicator: indicator.source == SUPPLY).frame
+        n_countries, n_supply_cells = supplied.agg(F.count("*"), F.zeroifnull(F.sum(F.size(CELLS)))).first()
+        winners, fit = study.theme_winners().drop("theme_no"), study.holdout_coefficients()
+        return enrich(winners, fit.withColumnRenamed("variable", "theme"), "theme", ["coefficient"]).selectExpr(
+            f"'{handling}' AS handling", "*", f"{n_countries}L AS n_countries", f"{n_supply_cells}L AS n_supply_cells"
+        )
+
+    return append_batches(run_together(spark, partial(findings, "kept", kept), partial(findings, "dropped", dropped)))
+
+
 def leak_free_cross_validation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method | None = None
 ) -> DataFrame:
@@ -96,7 +120,7 @@ def leak_free_scores(countries: Panel, method: Method) -> DataFrame:
 
     rows = _modelled(panel.with_frame(trials), winners, method, "held_out")
     design = Design.around(rows, method.features, degree=1)
-    moments = moments_by(rows, [*design.terms(), LABEL], ["held_out", "is_test"])
+    moments = regression_moments(rows, [*design.terms(), LABEL], ["held_out", "is_test"])
     scores = []
     for fold in range(method.n_folds):
         train, test = moments.get((fold, False)), moments.get((fold, True))

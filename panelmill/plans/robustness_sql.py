@@ -1,7 +1,7 @@
 """What the jobs of `robustness` return, in DuckDB's SQL."""
 
 from panelmill.models.linear_sql import LEAST_SQUARES
-from panelmill.plans.conform_sql import SOURCES
+from panelmill.plans.conform_sql import SOURCES, source_steps
 from panelmill.plans.reports_sql import FEATURE_STEPS
 
 _FIT_PER_TRIAL = f"""{FEATURE_STEPS}, design AS (
@@ -17,6 +17,22 @@ SELECT trial AS year, theme, indicator, median_value, weight AS coefficient, int
 FROM weights JOIN intercepts USING (fit) JOIN winners ON fit = trial AND i = theme_no
 WHERE n_rows >= 7"""
 
+LONE_OBSERVATION_IMPACT = f"""{SOURCES}, trial_cells AS MATERIALIZED (
+    SELECT 'kept' AS trial, *, true AS is_learned FROM cross_section
+    UNION ALL (WITH {source_steps(singletons=False)} SELECT 'dropped', *, true FROM cross_section)
+), {FEATURE_STEPS}, design AS (
+    SELECT trial AS fit, 0 AS alpha, country_name AS row_key, features AS terms, log_gdp AS actual,
+        row_number() OVER (PARTITION BY trial ORDER BY md5('10:' || country_name), country_name)
+            > (count(*) OVER (PARTITION BY trial) + 4) // 5 AS is_train
+    FROM modelled
+), {LEAST_SQUARES}, sizes AS (
+    SELECT trial, count(DISTINCT country_name) AS n_countries, count(*) FILTER (source = 'supply') AS n_supply_cells
+    FROM trial_cells GROUP BY trial
+)
+SELECT trial AS handling, theme, source, indicator, median_value, n_values, weight AS coefficient, n_countries,
+    n_supply_cells
+FROM winners JOIN sizes USING (trial) LEFT JOIN weights ON fit = trial AND i = theme_no"""
+
 LEAK_FREE_CROSS_VALIDATION = f"""{SOURCES}, trials AS (
     SELECT country_name, ntile(5) OVER (ORDER BY country_name) - 1 AS fold, unnest(range(5))::INT AS trial
     FROM cross_section WHERE source = 'gdp' AND value > 0

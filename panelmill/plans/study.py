@@ -32,6 +32,7 @@ from panelmill.plans.loads import Loader
 from panelmill.runtime.frames import local_frame
 from panelmill.runtime.threads import computed_once, run_together
 from panelmill.settings import GDP_PER_CAPITA, Method, Scope
+from panelmill.sources.csv_exports import export_cross_section
 from panelmill.sources.tables import LandedTables
 from panelmill.storage.tables import PanelFiles, StoredTable, materialize
 
@@ -81,7 +82,7 @@ class Study:
 
     def output(self, name: str) -> StoredTable:
         """One of the stored `OUTPUTS`, or ``maps``: the map values with their geometry, a folder per map."""
-        return StoredTable(self.spark, f"{self.loader.folder}/outputs/{name}")
+        return StoredTable(self.spark, f"{self.loader.own_folder}/outputs/{name}")
 
     def _store(self, name: str) -> int:
         return self.output(name).write(getattr(self, name)()).count()
@@ -96,7 +97,7 @@ class Study:
         """A Parquet table kept beside the cross-section, and built again once that or the dimension has changed."""
         themes = [asdict(theme) for theme in self.method.themes if by_themes]
         basis = [self._cross_section.folders, self.tables.extent("wb_countries"), themes]
-        return materialize(self.spark, f"{self.loader.folder}/stages/{name}", build, basis)
+        return materialize(self.spark, f"{self.loader.own_folder}/stages/{name}", build, basis)
 
     @computed_once
     def countries(self) -> Panel:
@@ -141,6 +142,10 @@ class Study:
         """The non-empty cells of the cross-section."""
         return self.countries.cells().select("country_name", "source", "indicator", "value")
 
+    def export_clean_csv(self, csv_path: str) -> None:
+        """Write the cross-section as a new folder of CSV files, from which another study can start."""
+        export_cross_section(self._cross_section.panel(), self.loader.sources.scope.year, csv_path)
+
     def theme_winners(self) -> DataFrame:
         """Each theme's member with the highest median. Ties go to the earlier column of the cross-section."""
         rows = map(itemgetter("theme", "theme_no", "source", "indicator", "median_value", "n_values"), self.winners)

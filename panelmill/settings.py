@@ -52,7 +52,8 @@ MODELS = {
 class Scope:
     """Which data a study loads. A stored stage is reused only under the scope that it was built for.
 
-    `supply_dataset` keeps the SDMX responses whose request names that dataset. By default all count.
+    `supply_dataset` keeps the SDMX responses whose request names that dataset. By default all count. Without
+    `keep_singletons`, an SDMX series whose only observation comes as a lone object and not as a list doesn't count.
     """
 
     year: int = 2017
@@ -63,6 +64,7 @@ class Scope:
     indicator_list: str = "CL_INDICATOR_FAS"
     area_list: str = "CL_AREA_FAS"
     supply_dataset: str | None = None
+    keep_singletons: bool = True
 
     def __post_init__(self):
         first, last = self.supply_years

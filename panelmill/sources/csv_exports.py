@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import literal
 from panelmill.functions.numbers import INTEGER_PATTERN, parse_decimal, parse_year
-from panelmill.functions.text import csv_fields, csv_unquote
+from panelmill.functions.text import csv_fields, csv_quote, csv_unquote
 from panelmill.operators.columns import with_costly_column
 from panelmill.operators.latest import latest_per_key
 from panelmill.operators.panel import Indicator, Panel
+from panelmill.operators.ranking import number_rows
 from panelmill.runtime.frames import spread
 from panelmill.settings import GDP, GDP_PER_CAPITA, SUPPLY, SURVEY
+from panelmill.storage.csv_files import lines_sink
 
 FIELD_ORDER = ("file_id", "line_no", "column_no")
 
@@ -128,6 +130,34 @@ def cross_section_of(judged: DataFrame, year: int) -> Panel:
     return panel.with_frame(panel.frame.where(F.col("year") == year).drop("year"))
 
 
+def export_cross_section(panel: Panel, year: int, path: str) -> None:
+    """Write a cross-section as a new folder of files that `cross_section_of` reads, in the order of the names.
+
+    The row index counts from 0. Empty columns stay, text is exact, and numbers keep every digit.
+    """
+    of = {source: [item for item in panel.indicators if item.source == source] for source in (SURVEY, SUPPLY)}
+    ordered = panel.arranged([*of[SURVEY], *of[SUPPLY], GDP_PER_CAPITA])
+    names, n_surveyed = [indicator.name for indicator in ordered.indicators], len(of[SURVEY])
+    titles = ["", "country_name", "date", *names[:n_surveyed], SUPPLY_YEAR_TITLE, *names[n_surveyed:]]
+    numbered, _ = number_rows(ordered.frame, ["country_name"])
+    rows, when = with_costly_column(numbered, "texts", ordered.dense().cast("array<string>")), F.lit(f"{year:04d}")
+    fields = F.concat(
+        F.array((F.col("row_no") - 1).cast("string"), csv_quote("country_name"), when),
+        F.slice("texts", 1, n_surveyed),
+        F.array(when),
+        F.slice("texts", n_surveyed + 1, len(names)),
+    )
+    lines_sink(rows, F.array_join(fields, ",", ""), titles, path)
+
+
+def cross_section_fields(lines: DataFrame) -> DataFrame:
+    """The lines of an exported cross-section as a row per ``country_name`` and later column, empty fields included."""
+    named = lines.where("line_no > 1").withColumn("country_name", csv_unquote(F.get("fields", 1)))
+    return _fields(named).where("column_no > 2").select(
+        "country_name", "column_no", F.col("title").alias("column_name"), parse_decimal("text").alias("value")
+    )
+
+
 def column_types(files: DataFrame) -> DataFrame:
     """The type of every column of every file, judged by all of its fields. Only an empty field is missing."""
     type_no = (

@@ -1,19 +1,21 @@
 """Folders of CSV files with headers, written and read so that text and numbers come back exactly."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from panelmill.functions.expressions import column
-from panelmill.functions.numbers import finite
+from panelmill.functions.expressions import column, literal, quoted
+from panelmill.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, finite
 from panelmill.functions.text import csv_fields, csv_quote, csv_records, csv_unquote
-from panelmill.operators.columns import columns_of_type, with_costly_column
+from panelmill.operators.columns import with_costly_column
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import CELLS, Indicator, Panel
-from panelmill.runtime.frames import shuffle_width
-from panelmill.runtime.scratch import pin_and_measure
+from panelmill.operators.ranking import place_in_partition
+from panelmill.runtime.frames import local_frame, shuffle_width
+from panelmill.storage.csv_records import read_records
 
 # RFC 4180 quoting. By default Spark would escape with backslashes, trim blanks and lose quoted NUL characters.
 _DIALECT = {
@@ -24,12 +26,17 @@ _DIALECT = {
 }
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 
-# A file whose fields may span lines is read by one task, so files are kept to some tens of megabytes.
+# A stored panel's file is read by one task, which saves the search for record starts, so it is kept to some tens of
+# megabytes.
 _CELLS_PER_FILE = 2_000_000
 # Spark's planning time grows faster than the number of columns. The lines of a wider panel are joined and split by
 # one expression instead, which gives the same files.
 _SEPARATE_COLUMNS = 200
 
+# The types that a column may be inferred to have. Among numbers the widest wins, and any other mixture is text.
+_NUMBER_TYPES = ("int", "bigint", "double")
+_NOT_A_NUMBER = r"\A(?i:[+-]?(?:nan|inf|infinity))\z"
+
 
 def csv_sink(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files, each with a header. Null is an empty field.
@@ -43,14 +50,84 @@ def csv_sink(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str | None = None
 ) -> DataFrame:
-    """Read CSV files with headers. Empty fields and non-finite numbers are null; the code ``NA`` is text.
+    """Read CSV files with headers, each in as many tasks as it has splits, whatever line breaks its fields hold.
 
-    With a schema, every file's header is checked against it. Without one, types are inferred from all rows
-    in an extra pass. Line ends are detected per file unless `line_end` gives them; `csv_sink` writes ``\\n``.
+    Empty fields and non-finite numbers are null, the code ``NA`` is text, and blank lines are skipped. Every file's
+    header is checked against the schema. Without one, the first file gives the titles, and the types int, bigint,
+    double, boolean and string are inferred from all rows in a further pass. An open quote, a wrong number of fields or
+    a field that isn't of its type is an error that names the file and record. See `read_records` for `line_end`.
+    """
+    records = read_records(spark, path, line_end).where("record != ''")
+    unquoted = F.transform(csv_fields("record"), csv_unquote)
+    texts = F.when(F.col("record").contains('"'), unquoted).otherwise(F.split("record", ","))
+    records = with_costly_column(records, "texts", texts).drop("record")
+    if schema is None:
+        titles, schema = _inferred(records)
+    else:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        titles = schema.names
+
+    def error(problem: str) -> Column:
+        return F.raise_error(F.format_string("Record %d of %s %s", "record_no", "file._path", F.lit(problem)))
+
+    def typed(place: int, field: StructField) -> Column:
+        value = text = F.nullif(F.get("texts", place), F.lit(""))
+        if not isinstance(field.dataType, StringType):
+            problem = f"has no {field.dataType.simpleString()} under {field.name!r}"
+            value = F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), error(problem)))
+        return (finite(value) if isinstance(field.dataType, DoubleType) else value).alias(field.name)
+
+    is_header = F.col("record_no") == 1
+    is_data = (
+        F.when(F.col("texts").isNull(), error("leaves a quote open"))
+        .when(is_header & (F.col("texts") != literal(titles, "array<string>")), error(f"is not the header {titles}"))
+        .when(F.array_size("texts") != len(titles), error(f"does not have {len(titles)} fields"))
+        .otherwise(~is_header)
+    )
+    folders = [F.col("file")[name].alias(name) for name in records.schema["file"].dataType.names[1:]]
+    return records.where(is_data).select(*[typed(place, field) for place, field in enumerate(schema)], *folders)
+
+
+def _inferred(records: DataFrame) -> tuple[list[str], StructType]:
+    """The titles of the first file, and a schema. An empty or repeated title has its column's place added."""
+    text = F.col("col")
+    kind = (
+        F.when((F.col("record_no") == 1) | (text == ""), None)
+        .when(text.rlike(INTEGER_PATTERN) & text.try_cast("int").isNotNull(), "int")
+        .when(text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull(), "bigint")
+        .when(text.rlike(f"{DECIMAL_PATTERN}|{_NOT_A_NUMBER}"), "double")
+        .when(F.lower(text).isin("true", "false"), "boolean")
+        .otherwise("string")
+    )
+    fields = records.select("file._path", "record_no", F.posexplode("texts"))
+    header = F.when(F.col("record_no") == 1, F.struct("_path", "col")).alias("header")
+    columns = fields.select("pos", header, kind.alias("kind")).distinct().groupBy("pos")
+    found = sorted(columns.agg(F.min("header")["col"].alias("title"), F.collect_set("kind")).dropna().collect())
+    n_alike, definitions = Counter(row.title.lower() for row in found), []
+    for place, title, kinds in found:
+        name = title if title and n_alike[title.lower()] == 1 else f"{title or '_c'}{place}"
+        if kinds and set(kinds) <= set(_NUMBER_TYPES):
+            kinds = [max(kinds, key=_NUMBER_TYPES.index)]
+        definitions.append(f"{quoted(name)} {kinds[0] if len(kinds) == 1 else 'string'}")
+    return [row.title for row in found], StructType.fromDDL(", ".join(definitions)) if found else StructType()
+
+
+def lines_sink(rows: DataFrame, line: Column, titles: Sequence[str], path: str) -> None:
+    """Write ready-made lines as a new folder of CSV files under any titles, even empty or repeated ones.
+
+    The rows keep their order and are not shuffled. Without rows, there is one file with just the header.
     """
-    reader = spark.read.options(**_READ_OPTIONS, header=True, enforceSchema=False)
-    rows = reader.csv(str(path), schema, inferSchema=schema is None, lineSep=line_end)
-    return rows.withColumns({name: finite(name) for name in columns_of_type(rows, DoubleType)})
+    header, rows_per_file = _header(titles), max(1, _CELLS_PER_FILE // len(titles))
+    lines = rows.select(line.alias("line"), place_in_partition().alias("place")).select(
+        F.concat(F.when(F.col("place") % rows_per_file == 0, f"{header}\n").otherwise(""), "line")
+    )
+    if rows.isEmpty():
+        lines = local_frame(rows.sparkSession, [(header,)], "line string")
+    lines.write.option("maxRecordsPerFile", rows_per_file).text(str(path))
+
+
+def _header(titles: Sequence[str]) -> str:
+    return ",".join(title and '"' + title.replace('"', '""') + '"' for title in titles)
 
 
 def panel_sink(panel: Panel, path: str) -> None:
@@ -65,8 +142,8 @@ def panel_sink(panel: Panel, path: str) -> None:
         csv_sink(panel.with_frame(rows).titled(), path, folders)
         return
 
-    header = ",".join('"' + title.replace('"', '""') + '"' for title in titles) + "\n"
-    values = F.array_join(F.col(CELLS).cast("array<string>"), ",", "")
+    header = f"{_header(titles)}\n"
+    values = F.array_join(panel.dense().cast("array<string>"), ",", "")
     n_buckets, rows_per_file = shuffle_width(rows.sparkSession), max(1, _CELLS_PER_FILE // len(titles))
     bucket = F.pmod(F.xxhash64(*map(column, panel.id_columns)), F.lit(n_buckets)).alias("bucket")
     lines = rows.select(*folders, bucket, F.concat_ws(",", *map(csv_quote, panel.id_columns), values).alias("line"))
@@ -94,28 +171,15 @@ def panel_scan(spark: SparkSession, folders: list[str], ids: StructType, indicat
     own_ids = [csv_unquote(F.get("fields", at)).cast(field.dataType).alias(field.name) for at, field in enumerate(ids)]
     cells = F.expr(f"transform(slice(fields, {len(ids) + 1}, {len(indicators)}), text -> double(nullif(text, '')))")
     rows = with_costly_column(with_costly_column(lines, "fields", csv_fields("col")), CELLS, cells)
-    return Panel(rows.select(*own_ids, CELLS), tuple(indicators))
+    return Panel.from_arrays(rows.select(*own_ids, CELLS), indicators)
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """CSV files that another tool wrote, in the form of `sources.csv_exports.file_lines`; ``file_id`` is the path.
 
-    Files are read in splits. Only one with a quote left open at a line's end has to be read whole, to see whether
-    the field goes on; it then counts as one line.
+    Files are read in splits, and a record counts as one line however many line breaks its fields hold.
     """
-    file_id = F.expr("_metadata.file_path AS file_id")
-    raw = spark.read.text(str(path), lineSep="\n").select(
-        file_id, F.expr("_metadata.file_block_start AS split"), F.monotonically_increasing_id().alias("place"), "value"
-    )
-    raw, found = pin_and_measure(raw, unclear=F.collect_set(F.when(csv_fields("value").isNull(), F.col("file_id"))))
-    splits = raw.where(~F.col("file_id").isin(found["unclear"])).groupBy("file_id", "split")
-    shift = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("split")) - F.max("place")
-    placed = Lookup(splits.agg(shift.alias("shift"))).join(raw, ["file_id", "split"], row_key="place")
-    whole = spark.read.text(str(path), wholetext=True).where(F.col("_metadata.file_path").isin(found["unclear"]))
-    records = whole.select(file_id, F.posexplode(csv_records("value"))).selectExpr("file_id", "pos + 1L", "col")
-
-    lines = placed.selectExpr("file_id", "place + shift AS line_no", "value").union(records)
-    lines = lines.select("file_id", "line_no", F.regexp_replace("value", r"\r\z", "").alias("line"))
+    lines = read_records(spark, path).selectExpr("file._path AS file_id", "record_no AS line_no", "record AS line")
     lines = with_costly_column(lines.where("line_no = 1 OR line != ''"), "fields", csv_fields("line"))
     headers = Lookup(lines.where("line_no = 1").select("file_id", F.transform("fields", csv_unquote).alias("titles")))
     return headers.join(lines, ["file_id"], row_key="line_no")

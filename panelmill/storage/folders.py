@@ -14,6 +14,10 @@ class Folder:
         self._path = self._make_path(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 

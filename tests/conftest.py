@@ -14,12 +14,13 @@ JVM_OPTIONS = "-Dfile.encoding=US-ASCII -XX:+UseParallelGC -Xms2g -XX:+ExitOnOut
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session("panelmill-tests", settings)

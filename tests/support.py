@@ -78,7 +78,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Counts the ``rows_read`` from files and the ``rows_shuffled`` by the jobs that run in the block."""
+    """Counts the ``rows_read`` from files, ``rows_shuffled`` and ``bytes_shuffled`` by the jobs in the block."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -89,6 +89,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
     for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {no for job in jobs for no in job.stageIds}):
         totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+        totals.update(bytes_shuffled=stage.shuffleWriteBytes())
 
 
 def executed_plan(df: DataFrame) -> str:

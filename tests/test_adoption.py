@@ -1,14 +1,17 @@
 """Starting from CSV files made elsewhere. The files are made up, and their damaged lines damaged on purpose."""
 
+import csv
 import math
 
 import pytest
 
-from panelmill.plans.adoption import cached_panel_adoption, study_from_csv
+from panelmill import cli
+from panelmill.plans.adoption import cached_panel_adoption, clean_csv_handover, study_from_csv
 from panelmill.plans.loads import Loader
-from panelmill.plans.study import OUTPUTS
+from panelmill.plans.study import OUTPUTS, Study
 from panelmill.settings import MAPS, Method
 from panelmill.sources.tables import LandedTables
+from panelmill.storage import csv_files
 from panelmill.storage.csv_files import csv_lines
 from panelmill.storage.tables import StoredTable
 from tests.made_up import EARLY, land, page
@@ -83,6 +86,32 @@ def test_a_study_runs_from_a_clean_file_alone_with_one_scale_for_its_maps(spark,
     assert (tmp_path / "clean.csv").read_text() == content
 
 
+def exported(folder) -> tuple[list[str], list[list[str]]]:
+    """The header that all files of an export share, and their lines in the order of the index."""
+    headers, lines = set(), []
+    for file in folder.glob("part-*"):
+        with file.open(newline="", encoding="utf-8") as content:
+            if records := list(csv.reader(content, strict=True)):
+                headers.add(tuple(records[0]))
+                lines += records[1:]
+    (header,) = headers
+    return list(header), sorted(lines, key=lambda line: int(line[0]))
+
+
+def test_an_export_starts_a_second_study_that_passes_it_on_unchanged(spark, made_up_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_CELLS_PER_FILE", 500)
+    clean_csv_handover(spark, made_up_dir, tmp_path)
+    header, lines = exported(tmp_path / "first_export")
+    assert header[:3] == ["", "country_name", "date"] and header.count("GDP per Capita") == 2
+    assert [line[0] for line in lines] == [str(number) for number in range(len(lines))]
+    assert len(list((tmp_path / "first_export").glob("part-*"))) > 1
+    cli.main(["export", str(made_up_dir), str(tmp_path), str(tmp_path / "by_command")])
+    assert exported(tmp_path / "second_export") == exported(tmp_path / "by_command") == (header, lines)
+    first, second = (Study(spark, made_up_dir, folder) for folder in (tmp_path, tmp_path / "second_study"))
+    assert_rows(second.theme_feature_matrix(), first.theme_feature_matrix().collect())
+    assert second.loader.actions == {"survey": "skipped", "supply": "skipped", "clean": "reused"}
+
+
 def test_a_file_that_is_no_cross_section_is_refused(spark, tmp_path):
     (tmp_path / "other.csv").write_text("country,date,Account\nA,2017,1\n")
     with pytest.raises(ValueError, match="GDP per Capita"):

@@ -1,6 +1,7 @@
 """Jobs whose results SQL cannot state, against brute force within their stated error."""
 
 import math
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -53,6 +54,36 @@ def test_pca_by_income_group(spark, folder):
     assert_rows(reports.pca_by_income_group(spark, folder), expected)
 
 
+def test_indicator_components(spark, folder):
+    cells = stated(f"FROM ({loads_sql.SURVEY_PANEL_LOAD}) WHERE year = 2017", folder)
+    names = stated(loads_sql.SURVEY_CATALOG_LOAD, folder).sort_values("ordinal").indicator.unique()
+    wide = cells.pivot(index="country_name", columns="indicator", values="value").reindex(columns=names)
+    centred = (wide - wide.mean()).fillna(0)
+    loadings, variances = leading_components((centred / centred.std()).fillna(0).to_numpy())
+    expected = [
+        (n + 1, name, loadings[n, place], variances[n], variances[n] / variances.sum())
+        for n in range(2)
+        for place, name in enumerate(names)
+    ]
+    assert_rows(indicators.indicator_components(spark, folder), expected, tolerance=1e-7)
+
+
+def test_polynomial_degree_search(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    rows = archive_features(folder).set_index(stated("SELECT row_id FROM panel_archive", folder).row_id)
+    rows = rows.dropna().sort_index().to_numpy()
+    x, y, errors = (rows[:, :-1] - rows[:, :-1].mean(axis=0)) / rows[:, :-1].std(axis=0), rows[:, -1], {}
+    for degree in archive_models.DEGREES:
+        terms = [term for power in range(degree + 1) for term in combinations_with_replacement(range(6), power)]
+        design, misses = np.column_stack([x[:, term].prod(axis=1) for term in terms]), []
+        for fold in np.array_split(np.arange(len(y)), 5):
+            weights = np.linalg.lstsq(np.delete(design, fold, axis=0), np.delete(y, fold))[0]
+            misses.append(np.mean((design[fold] @ weights - y[fold]) ** 2))
+        errors[degree, len(terms) - 1] = np.mean(misses)
+    expected = [(*model, error, error == min(errors.values())) for model, error in errors.items()]
+    assert_rows(archive_models.polynomial_degree_search(spark, folder), expected, tolerance=1e-7)
+
+
 def test_pca_components(spark, folder):
     loadings, variances = leading_components(archive_features(folder)[list(FEATURES)].dropna().to_numpy())
     expected = [

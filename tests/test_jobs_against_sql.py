@@ -14,6 +14,8 @@ from panelmill.plans import (
     archive_sql,
     audits,
     audits_sql,
+    conformed,
+    conformed_sql,
     decoding,
     decoding_sql,
     history,
@@ -28,6 +30,8 @@ from panelmill.plans import (
     reports_sql,
     robustness,
     robustness_sql,
+    slices,
+    slices_sql,
     upkeep,
     upkeep_sql,
 )
@@ -41,6 +45,8 @@ STATEMENTS = {
     reports: reports_sql,
     robustness: robustness_sql,
     upkeep: upkeep_sql,
+    conformed: conformed_sql,
+    slices: slices_sql,
     adoption: adoption_sql,
     recovery: recovery_sql,
     history: history_sql,
@@ -57,7 +63,8 @@ JOBS = {
     for name, job in vars(module).items()
     if getattr(job, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
 }
-NEED_THEME_WINNERS = {*vars(reports), "leak_free_cross_validation", "missing_gdp_estimates"} - {
+NEED_THEME_WINNERS = {*vars(reports), "leak_free_cross_validation", "missing_gdp_estimates", "lone_observation_impact"}
+NEED_THEME_WINNERS -= {
     "income_group_profile",
     "world_map_values",
     "theme_box_stats",
@@ -104,7 +111,11 @@ def test_job(request, outcomes, tables, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["sdmx_labelled_slice", "attach_geometry", "unified_fact_table", "theme_box_stats", "world_map_values"]
+    "name",
+    [
+        *("sdmx_labelled_slice", "attach_geometry", "unified_fact_table", "theme_box_stats", "world_map_values"),
+        *("indicator_change_report", "clean_csv_handover"),
+    ],
 )
 def test_without_broadcasts(spark, made_up_dir, name):
     with settings(spark, AS_IF_HUGE):

@@ -172,9 +172,10 @@ def test_a_panel_is_packed_from_cells_and_rearranged(frame):
     cells = [("x", "s", "c", 3.0), ("x", "s", "a", 1.0), ("y", "s", "b", None), ("z", "s", "other", 9.0)]
     table = frame(cells, "name string, source string, indicator string, value double")
     panel = Panel.from_cells(table, indicators_of("s", "abcd"))
-    assert_rows(panel.frame, [("x", [1.0, None, 3.0, None]), ("y", [None] * 4)])
+    assert_rows(panel.frame, [("x", {0: 1.0, 2: 3.0}), ("y", {})])
+    assert_rows(panel.frame.select("name", panel.dense()), [("x", [1.0, None, 3.0, None]), ("y", [None] * 4)])
     assert_rows(panel.cells(), cells[:2])
-    assert_rows(panel.with_values().arranged(indicators_of("s", "cza")).frame, [("x", [3.0, None, 1.0])])
+    assert_rows(panel.with_values().arranged(indicators_of("s", "cza")).titled(), [("x", 3.0, None, 1.0)])
     assert panel.without_empty_indicators().indicators == indicators_of("s", "ac")
 
 
