@@ -77,11 +77,12 @@ def audit_sources(
     `block_groups` bounds a task's memory and doesn't affect the result.
     """
     names = {"lang": lang_column, "source": source_column, "text": text_column}
-    counts = pin(_term_counts(docs.select(*[whole_text(given).alias(name) for name, given in names.items()])))
-    totals = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_in_lang"), F.sum("n_docs").alias("n_docs"))
-    vocabulary = Lookup(totals.where(f"term IS NOT NULL AND n_docs >= {smoothing.min_documents}").drop("n_docs"))
-    kept = pin(vocabulary.join(counts.drop("n_docs"), ["lang", "term"], row_key="source"))
-    groups = Lookup(_groups(counts, kept, vocabulary.frame, smoothing, block_groups))
+    docs = docs.select(*[whole_text(given).alias(name) for name, given in names.items()])
+    # However common a term is, it has only a row per source by now.
+    of_term = Window.partitionBy("term", "lang")
+    totals = {"n_in_lang": F.sum("n").over(of_term), "n_docs": F.sum("n_docs").over(of_term)}
+    kept = pin(_term_counts(docs).withColumns(totals).where(F.col("n_docs") >= smoothing.min_documents).drop("n_docs"))
+    groups = Lookup(_groups(docs, kept, smoothing, block_groups))
     postings = groups.join(kept, _GROUP, row_key="term").withColumn("p", smoothing.share("n", "group_total"))
 
     excess = F.col("p") - smoothing.share("n_in_lang", "lang_total")
@@ -91,22 +92,20 @@ def audit_sources(
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
-    """Per group and ``term``, its ``n`` occurrences in ``n_docs`` documents. Texts without terms give a null one."""
+    """Per group and ``term``, its ``n`` occurrences in ``n_docs`` documents."""
     found = F.regexp_extract_all(F.translate("text", CAPITALS, CAPITALS.lower()), F.lit(TERM_PATTERN), 0)
     listed = with_costly_column(docs, "terms", found).selectExpr(
         *_GROUP, "size(terms) AS length", "concat(terms, array_distinct(terms)) AS terms"
     )
     terms = listed.selectExpr(*_GROUP, "length", "posexplode_outer(terms) AS (place, term)")
-    return terms.groupBy(*_GROUP, "term").agg(
+    return terms.where("term IS NOT NULL").groupBy(*_GROUP, "term").agg(
         F.expr("count_if(place < length) AS n"), F.expr("count_if(place >= length) AS n_docs")
     )
 
 
-def _groups(
-    counts: DataFrame, kept: DataFrame, vocabulary: DataFrame, smoothing: Smoothing, block_groups: int
-) -> DataFrame:
+def _groups(docs: DataFrame, kept: DataFrame, smoothing: Smoothing, block_groups: int) -> DataFrame:
     """Each group's ``number`` within its language, total and ``baseline``, and the sizes of that language."""
-    occurring = counts.selectExpr(*_GROUP, "0L AS n").distinct().union(kept.select(*_GROUP, "n"))
+    occurring = docs.selectExpr(*_GROUP, "0L AS n").distinct().union(kept.select(*_GROUP, "n"))
     sized = occurring.groupBy(*_GROUP).agg(F.sum("n").alias("group_total"), F.count("*").alias("n_postings"))
     numbered = number_within_groups(sized, ["lang"], [F.xxhash64("source"), "source"], "number")
     n_blocks = f"ceil(count(*) / {block_groups})"
@@ -114,9 +113,9 @@ def _groups(
     languages = numbered.groupBy("lang").agg(
         F.expr("sum(group_total) AS lang_total"),
         F.expr(f"{n_blocks} AS n_blocks"),
-        F.expr(f"ceil(({postings_per_block}) / {rows_per_task(counts.sparkSession)}) AS n_slices"),
+        F.expr(f"ceil(({postings_per_block}) / {rows_per_task(docs.sparkSession)}) AS n_slices"),
     )
-    described = languages.join(vocabulary.groupBy("lang").agg(F.count("*").alias("n_terms")), "lang", "left")
+    described = languages.join(kept.groupBy("lang").agg(F.count_distinct("term").alias("n_terms")), "lang", "left")
     groups = Lookup(described.fillna({"n_terms": 0})).join(numbered, ["lang"], row_key="source")
     return groups.withColumns({"number": F.col("number") - 1, "baseline": smoothing.share("0", "group_total")})
 
@@ -126,6 +125,7 @@ def _distances(postings: DataFrame, groups: Lookup, block_groups: int) -> DataFr
 
     A posting goes to its term's slice, and a group's baseline to every slice, as a posting without a term.
     """
+    ship_package(postings.sparkSession)
     shared = ["lang", "number", "n_blocks", "n_terms"]
     entries = postings.selectExpr(*shared, "pmod(xxhash64(term), n_slices) AS slice", "term", "p").union(
         groups.frame.selectExpr(*shared, "explode(sequence(0L, n_slices - 1))", "string(NULL)", "baseline")
