@@ -9,18 +9,19 @@ are staggered over several *lanes* of columns, which gives each product about as
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import IntegralType, StructType
 
 from panelmill.functions.expressions import column
 from panelmill.functions.numbers import is_finite
@@ -36,7 +37,7 @@ BLOCK_ROWS = 4096
 # A direction with less than this share of the greatest variance varies only by rounding.
 _FLAT = 1e-11
 _VALUES_PER_TASK = 1 << 22
-_BLOCKS = pa.schema({"first": pa.int64(), "keys": pa.binary(), "values": pa.binary()})
+_DENSE = 1
 
 
 @dataclass(frozen=True, eq=False)
@@ -145,53 +146,68 @@ class _RowBlocks:
                 for part in (batch.slice(start, block_rows) for start in range(0, len(batch), block_rows)):
                     keys = part["key"].to_numpy()
                     centred = part["vector"].flatten().to_numpy().reshape(len(part), -1) - whole - rest
-                    yield pa.record_batch([keys[:1], [keys.tobytes()], [centred.tobytes()]], _BLOCKS)
+                    yield pa.record_batch({"first": keys[:1], "keys": [keys], "matrix": _as_block(centred)})
 
         usable = rows.where(is_usable("vector") & (F.array_size("vector") == self._width))
-        packed = pin(usable.mapInArrow(pack, "first long, keys binary, values binary"))
+        packed = pin(usable.mapInArrow(pack, _with_matrix("first long, keys array<long>")))
         numbered, self._n_blocks = number_rows(packed, ["first"])
         n_tasks = _n_tasks(self._spark, self._n_blocks, block_rows, self._width)
         self._n_lanes = math.isqrt(n_tasks - 1) + 1
-        self._blocks = numbered.selectExpr("int(row_no - 1) AS block", "keys", "values").repartition(n_tasks, "block")
+        self._blocks = numbered.selectExpr("row_no - 1 AS block", "keys", "matrix").repartition(n_tasks, "block")
+
+    def partial_scatters(self) -> DataFrame:
+        """The transpose times the matrix. Each pair of lanes yields the ``values`` of the scatter of its own blocks."""
+        return _blocks_of(self._staggered("block").transpose().multiply(self._staggered(f"block div {self._n_lanes}")))
 
     def scatter(self) -> np.ndarray:
-        """The transpose times the matrix. Each pair of lanes yields the scatter of its own blocks, and these add up."""
-        n_lanes = self._n_lanes
-        left, right = self._matrix(lambda block: block % n_lanes), self._matrix(lambda block: block // n_lanes % n_lanes)
-        return left.transpose().multiply(right).blocks.values().map(lambda part: part.toArray()).treeReduce(np.add)
+        entries = self.partial_scatters().select(F.posexplode("values")).groupBy("pos").agg(F.sum("col").alias("sum"))
+        return entries.toArrow().sort_by("pos")["sum"].to_numpy().reshape(self._width, self._width)
 
     def times(self, matrix: np.ndarray) -> DataFrame:
         """``key`` and ``whitened``, the rows of the product with a small matrix. Each lane has a copy of it."""
-        n_lanes, (width, n_columns) = self._n_lanes, matrix.shape
-        copies = [((lane, lane), DenseMatrix(width, n_columns, matrix.ravel("F"))) for lane in range(n_lanes)]
-        diagonal = self._spark.sparkContext.parallelize(copies, n_lanes)
-        right = BlockMatrix(diagonal, width, n_columns, n_lanes * width, n_lanes * n_columns)
-        parts: RDD = self._spark.sparkContext.emptyRDD()
-        if self._n_blocks:
-            product = self._matrix(lambda block: block % n_lanes).multiply(right)
-            parts = product.blocks.map(lambda part: (part[0][0], part[1].toArray().tobytes()))
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for keys, values in zip(batch["keys"], batch["product"]):
-                    keys, values = np.frombuffer(keys.as_py(), np.int64), np.frombuffer(values.as_py())
-                    offsets = np.arange(0, len(values) + 1, n_columns, dtype=np.int32)
-                    yield pa.record_batch({"key": keys, "whitened": pa.ListArray.from_arrays(offsets, values)})
+        if not self._n_blocks:
+            return self._blocks.selectExpr("block AS key", "array(0D) AS whitened")
+        n_lanes, n_columns = self._n_lanes, matrix.shape[1]
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lanes in batches:
+                yield from (pa.record_batch({"lane": [lane], "matrix": _as_block(matrix)}) for lane in lanes["id"])
+
+        copies = self._spark.range(n_lanes, numPartitions=n_lanes).mapInArrow(copy, _with_matrix("lane long"))
+        diagonal = _block_matrix(copies.withColumn("block", F.col("lane")), matrix.shape, (n_lanes, n_lanes))
+        product = _blocks_of(self._staggered("block").multiply(diagonal))
+        row = f"transform(sequence(0, {n_columns - 1}), j -> values[j * size(keys) + i])"
+        with_keys = product.join(self._blocks.drop("matrix").hint("merge"), "block")
+        return pin(with_keys.selectExpr(f"inline(transform(keys, (key, i) -> struct(key, {row} AS whitened)))"))
+
+    def _staggered(self, lane: str) -> BlockMatrix:
+        """A short block stands for one whose last rows are zero."""
+        placed = self._blocks.withColumn("lane", F.expr(f"{lane} % {self._n_lanes}"))
+        return _block_matrix(placed, (self._block_rows, self._width), (self._n_blocks, self._n_lanes))
 
-        products = self._spark.createDataFrame(parts, "block int, product binary")
-        with_keys = products.join(self._blocks.drop("values").hint("merge"), "block")
-        return pin(with_keys.mapInArrow(unpack, "key long, whitened array<double>"))
 
-    def _matrix(self, lane_of: Callable[[int], int]) -> BlockMatrix:
-        """A short block stands for one whose last rows are zero."""
-        width = self._width
+# Blocks enter and leave MLlib as frames. Its Python wrappers would box every entry on the way through an RDD.
+
+
+def _with_matrix(other_columns: str) -> StructType:
+    return StructType.fromDDL(other_columns).add("matrix", MatrixUDT())
+
+
+def _as_block(rows: np.ndarray) -> pa.Array:
+    fields = {"type": _DENSE, "numRows": len(rows), "numCols": rows.shape[1], "isTransposed": True}
+    return pa.array([fields | {"values": rows.ravel()}], to_arrow_type(MatrixUDT()))
+
+
+def _block_matrix(blocks: DataFrame, block_shape: tuple[int, int], grid: tuple[int, int]) -> BlockMatrix:
+    placed = blocks.select(F.struct("block", "lane"), "matrix")
+    shape = block_shape[0] * grid[0], block_shape[1] * grid[1]
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", placed, *block_shape, *shape), *block_shape)
 
-        def placed(block: int, packed: bytes) -> tuple[tuple[int, int], DenseMatrix]:
-            values = np.frombuffer(packed)
-            return (block, lane_of(block)), DenseMatrix(len(values) // width, width, values, isTransposed=True)
 
-        blocks = self._blocks.select("block", "values").rdd.map(lambda row: placed(*row))
-        return BlockMatrix(blocks, self._block_rows, width, self._n_blocks * self._block_rows, self._n_lanes * width)
+def _blocks_of(product: BlockMatrix) -> DataFrame:
+    """Each ``block`` of rows, with its ``values`` column by column."""
+    blocks = callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model).toDF("place", "matrix")
+    return blocks.select(F.expr("bigint(place._1) AS block"), F.unwrap_udt("matrix")["values"].alias("values"))
 
 
 def _n_tasks(spark: SparkSession, n_blocks: int, block_rows: int, width: int) -> int:

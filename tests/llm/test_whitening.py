@@ -55,8 +55,7 @@ def test_the_products_are_spread_over_many_tasks(spark, frame):
     rows = frame(enumerate(correlated(640, 3).tolist()), "key bigint, vector array<double>")
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         blocks = _RowBlocks(rows, 1, (0.0,) * 3, block_rows=10)
-    left, right = blocks._matrix(lambda block: block % 4), blocks._matrix(lambda block: block // 4 % 4)
-    assert blocks._n_lanes == 4 and left.transpose().multiply(right).blocks.glom().map(len).collect() == [1] * 16
+    assert_rows(blocks.partial_scatters().select(F.spark_partition_id()), [(task,) for task in range(16)])
 
 
 def test_odd_rows(frame, any_scale):
