@@ -19,8 +19,7 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_paragraph",
-    "heading_level",
+    "tag_rank",
     "container_words",
     "furniture_density",
     "in_article",
@@ -39,6 +38,8 @@ _BLOCKS = _TEXT_BLOCKS.union(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = "script style title textarea noscript template iframe noembed noframes".split()
 _NO_TEXT = frozenset("svg select datalist button object video audio canvas".split())
+# How surely a tag holds an article's own words. All others have rank 0.
+_TAG_RANKS = dict.fromkeys(_HEADINGS, 1) | {"p": 2, "h1": 3}
 # The open elements that a start tag ends. Every block also ends a paragraph.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 
@@ -104,7 +105,9 @@ def _role(name: str, attributes: str) -> str | None:
         return _HIDDEN
     if name in _FURNITURE_TAGS:
         return _FURNITURE
-    named = _role_by_names(" ".join(values.get(key, "") for key in ("role", "id", "class"))) if values else None
+    # A heading's id is made from its text, and says nothing about its part on the page.
+    keys = ("role", "class") if name in _HEADINGS else ("role", "class", "id")
+    named = _role_by_names(" ".join(values.get(key, "") for key in keys)) if values else None
     return named or next((role for role in (name, values.get("role")) if role in (_ARTICLE, _MAIN, _HEADER)), None)
 
 
@@ -199,9 +202,9 @@ def text_blocks(html: str) -> tuple[list[str], list[tuple]]:
     a new block. Scripts, styles, controls and hidden elements give no text.
 
     A block's *container* is the nearest box around it that holds others too, and ``container_words`` counts the
-    unlinked words of all blocks with the same one. ``furniture_density`` is the block's share inside elements that call
-    themselves menus, adverts, comments and the like. The features after it are 1 or -1, or 0 on a page without that
-    landmark. The article is the headline's container, unless the markup names it; then it counts double.
+    words in it that neither links nor the markup rule out. ``furniture_density`` is the block's share inside elements
+    that call themselves menus, adverts, comments and the like. The features after it are 1 or -1, or 0 on a page
+    without that landmark. The article is the headline's container, unless the markup names it; then it counts double.
     """
     page = _Cutter(html)
     blocks, elements = page.blocks, [element for element in page.elements if element.first < element.end]
@@ -214,27 +217,33 @@ def text_blocks(html: str) -> tuple[list[str], list[tuple]]:
     own = [element for element in elements if not furniture[element.first] or not furniture[element.end - 1]]
     articles = [element for element in own if _ARTICLE in (element.role, element.name)]
     in_article, in_main = _inside(articles, len(blocks)), _inside((e for e in own if e.role == _MAIN), len(blocks))
+    containers, amounts = _containers(blocks, elements), Counter()
+
+    def lead(at: int) -> float:
+        return sum(prose[at + 1 : min(at + 4, containers[at].end)])
 
     def claim(at: int) -> tuple:
-        return -in_article[at], -in_main[at], links[at] > 0.5, levels[at]
+        return -in_article[at], -in_main[at], levels[at], -lead(at)
 
-    headline = min((at for at, level in enumerate(levels) if level and not furniture[at]), key=claim, default=None)
+    # A site's name is a heading too, but is a link or has no text after it.
+    headings = [at for at, level in enumerate(levels) if level in (1, 2) and not furniture[at]]
+    headings = [at for at in headings if levels[at] == 1 and links[at] < 1 or lead(at) >= _LEAD_WORDS]
+    headline = min(headings, key=claim, default=None)
     if headline is not None and levels[headline] == 1:
         in_article = _inside((element for element in articles if element.first <= headline < element.end), len(blocks))
-    containers, amounts = _containers(blocks, elements), Counter()
-    for container, amount in zip(containers, prose):
+    unmarked = [0 if marked or sign < 0 else n for n, marked, sign in zip(prose, furniture, _signs(in_article))]
+    for container, amount in zip(containers, unmarked):
         amounts[container] += amount
-    column = _text_column(containers, [0 if marked else n for n, marked in zip(prose, furniture)], headline)
+    in_column = in_article if any(in_article) else _text_column(containers, unmarked, headline)
     headed = [] if headline is None or containers[headline].end == len(blocks) else [containers[headline]]
     by_layout = _signs(_inside(headed, len(blocks)))
     columns = (
         *(words, links, [0, *words], [0, *links], [*words[1:], 0], [*links[1:], 0]),
-        [block.element.name == "p" for block in blocks],
-        levels,
+        [_TAG_RANKS.get(block.element.name, 0) for block in blocks],
         [amounts[container] for container in containers],
         [marked or block.furniture_density for block, marked in zip(blocks, furniture)],
         [2 * marked or inferred for marked, inferred in zip(_signs(in_article), by_layout)],
-        *map(_signs, (in_main, [at in column for at in range(len(blocks))])),
+        *map(_signs, (in_main, in_column)),
         [0 if headline is None else 1 if at >= headline else -1 for at in range(len(blocks))],
     )
     return [block.text for block in blocks], list(zip(*columns))
@@ -282,7 +291,7 @@ def _containers(blocks: list[_Block], elements: list[_Element]) -> list[_Element
     return [block.element.container for block in blocks]
 
 
-def _text_column(containers: list[_Element], prose: list[float], headline: int | None) -> range:
+def _text_column(containers: list[_Element], prose: list[float], headline: int | None) -> list[bool]:
     """The blocks from the first to the last in the container of the running text: the headline's, or the fullest."""
     amounts = Counter()
     for at, container in enumerate(containers):
@@ -291,4 +300,4 @@ def _text_column(containers: list[_Element], prose: list[float], headline: int |
     if headline is not None and amounts[containers[headline]] >= min(_LEAD_WORDS, amounts[chosen] / 4):
         chosen = containers[headline]
     members = [at for at, container in enumerate(containers) if container is chosen and (prose[at] or at == headline)]
-    return range(members[0], members[-1] + 1) if members else range(0)
+    return [bool(members) and members[0] <= at <= members[-1] for at in range(len(containers))]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.runtime.frames import local_frame
 
-N_PAGES = 400
+N_PAGES = 500
 
 
 class _Page:
@@ -48,8 +48,8 @@ class _Page:
         longest = self._random.choice([6, 30, 200, 200])
         pieces = [self._kept(tag, least_words, longest + least_words)]
         for _ in range(self._random.randint(least_words > 1, self._random.choice([1, 7, 7]))):
-            if self._random.random() < 0.3:
-                pieces.append(self._random.choice([self._list, self._table, self._subheading, self._intrusion])())
+            pieces.append(self._some(self._random.choice([self._list, self._table, self._subheading]), chance=0.2))
+            pieces.append(self._some(self._intrusion, chance=0.3))
             pieces.append(self._kept(tag, least_words, self._random.choice([4, longest, longest]) + least_words))
         return "".join(pieces)
 
@@ -64,12 +64,14 @@ class _Page:
 
     def _intrusion(self) -> str:
         unmarked = [self._link_list, lambda: f"<div>{self._link(2, 10)}</div>"]
-        marked = [self._advert, self._notice] * self._has_names + [self._sidebar] * self._has_tags
+        named = [self._advert, self._notice, lambda: f"<p><span class='ad'>{self._words(2, 30)}</span></p>"]
+        marked = named * self._has_names + [self._sidebar] * self._has_tags
         return self._random.choice([*unmarked, *marked, self._form])()
 
     def _header(self) -> str:
         name = self._random.choice([f"<h1>{self._link(1, 3)}</h1>", f"<div>{self._words(1, 3)}</div>"])
-        return self._part("header", "site-header", name + self._some(lambda: f"<p>{self._words(3, 12)}</p>", self._menu))
+        below = self._some(lambda: f"<p>{self._words(3, 12)}</p>", self._menu)
+        return self._part("header", "site-header", name + below)
 
     def _menu(self) -> str:
         links = [self._link(1, 2) for _ in range(self._random.randint(2, 6))]
@@ -118,10 +120,12 @@ class _Page:
         return usual if self._random.random() < 0.85 else 400
 
     def _kept(self, tag: str, least: int, most: int) -> str:
-        """A block of the main text, of which up to two thirds may be a link."""
+        """A block of the main text. Up to two thirds may be a link, and all of a headline or a very short paragraph."""
         self.lines.append(self._words(least, most))
         words = self.lines[-1].split()
         n_linked = self._random.choice([0, 0, 0, self._random.randint(0, min(2 * len(words) // 3, 8))])
+        if (tag == "h1" or tag == "p" and len(words) < 5) and self._random.random() < 0.25:
+            n_linked = len(words)
         return f"<{tag}><a href='/'>{' '.join(words[:n_linked])}</a> {' '.join(words[n_linked:])}</{tag}>"
 
     def _part(self, tag: str, name: str, content: str) -> str:

@@ -13,26 +13,30 @@ from panelmill.llm.main_text import BlockTree, extract_main_text, train_extracto
 from tests.support import assert_rows, executed_plan
 
 LABELLED = "html string, main_text string"
-FIRST = "The harbour reopened on Monday after three weeks of repairs to the outer wall, which the storm had breached " * 2
-SECOND = "Fishing crews said that they had lost most of the season, and asked the council to waive this year's fees " * 2
+FIRST = "The harbour reopened on Monday after three weeks of repairs to the outer wall, which a storm breached " * 2
+SECOND = "Fishing crews said they had lost most of the season, and asked the council to waive this year's fees " * 2
 STORY = f"<h1>Harbour reopens</h1><p>{FIRST}</p><p>It was cold.</p><p>{SECOND}</p>"
 LINES = ["Harbour reopens", FIRST.strip(), "It was cold.", SECOND.strip()]
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>All the news</a><li><a href=/sport>Sport</a></ul>"
 REMARK = "I have lived here for forty years and have never once seen the council finish anything on time"
 LEGAL = "Copyright of the publisher. All rights are reserved."
+MARKUP = "< > / = \" ' <!-- & a x <p> <a> </a> <h1> <nav> </nav> <li> <article> <br> </p>".split()
 
 PAGES = {
     "semantic": f"""<header><h1>The Gazette</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>
         <aside><h2>About us</h2><p>{REMARK}</p></aside></main><footer><p>{LEGAL}</p></footer>""",
     "named": f"""<body class="has-sidebar"><div id=topMenu>{LINKS}</div><div class="cookie_bar">{REMARK}</div>
         <div class=story>{STORY}</div><div id=comments><p>{REMARK * 9}</p><p>{REMARK}</p></div>""",
-    "unmarked": f"""<div>{LINKS}</div><div><div>{STORY}</div><div><h3>Replies</h3><div><div>Kim</div><p>{REMARK}</p></div>
-        </div></div><div>{LINKS}<p>{LEGAL}</p></div>""",
+    "unmarked": f"""<div>{LINKS}</div><div><div>{STORY}</div><div><h3>Replies</h3>
+        <div><div>Kim</div><p>{REMARK}</p></div></div></div><div>{LINKS}<p>{LEGAL}</p></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}</tr><tr><td colspan=2>{LEGAL} <a href=/>Terms</a></tr></table>",
-    "wrapped_in_a_form": f"<form><nav>{LINKS}</nav><div class='with-sidebar'>{STORY}</div><footer>{LEGAL}</footer></form>",
+    "in_a_form": f"<form><nav>{LINKS}</nav><div class='with-sidebar'>{STORY}</div><footer>{LEGAL}</footer></form>",
     "furniture_in_the_article": f"""<article><header><h1>Harbour reopens</h1></header><p>{FIRST}</p>
         <div class="ad-slot">{REMARK}</div><p>It was cold.<aside>{REMARK}</aside><p><span class=promo>{LEGAL}</span>
         <p>{SECOND}</p>{LINKS}<section class=comments><article><p>{REMARK * 9}</p></article></section></article>""",
+    "linked_and_in_sections": f"""<div><p>{REMARK * 20}</p><p>{REMARK * 20}</p></div><article>
+        <h1 id=social-news><a href=/>Harbour reopens</a></h1><p>{FIRST}</p>
+        <section><p><a href=/>It was cold.</a></p><p>{SECOND}</p></section></article>""",
     "teasers": f"<article>{STORY}</article><article><h2>Next story</h2><p>{REMARK}</p></article>",
 }
 
@@ -66,7 +70,7 @@ def test_a_block_knows_the_words_and_links_of_its_neighbours():
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("< > / = \" ' <!-- & a x <p> <a> </a> <h1> <nav> </nav> <li> <article> <br> </p>".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     texts, features = text_blocks("".join(pieces))
     assert all(text and text == " ".join(text.split()) for text in texts)
