@@ -27,7 +27,7 @@ def closest_distance(passage: str, text: str) -> int:
 
 
 def unfiltered_report(texts: list[tuple], items: list[tuple]) -> list[tuple]:
-    """What `find_contamination` finds at the default tolerance, from aligning every passage with every text."""
+    """What `find_contamination` finds at the default tolerance, from aligning whole passages with whole texts."""
 
     def fold(text: str | None) -> str:
         return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
@@ -35,13 +35,15 @@ def unfiltered_report(texts: list[tuple], items: list[tuple]) -> list[tuple]:
     def edits_of_quoted_passages(item: str, text: str) -> list[int]:
         if len(item) < 24:
             return [0] if item and f" {item} " in f" {text} " else []
-        starts, length = {*range(0, len(item) - 64, 16), max(len(item) - 64, 0)}, len(item[:64])
-        distances = [closest_distance(item[start : start + 64], text) for start in starts]
-        return [distance for distance in distances if distance <= min(int(0.08 * length), length // 9 - 1)]
-
-    report = []
-    for doc_id, text in texts:
-        found = [(item_id, edits_of_quoted_passages(fold(item), fold(text))) for item_id, item in items]
+        passages = [item[start : start + 64] for start in {*range(0, len(item) - 64, 16), max(len(item) - 64, 0)}]
+        budget = min(int(0.08 * len(item[:64])), len(item[:64]) // 9 - 1)
+        # To save time: an edit spoils at most one of a passage's disjoint pieces.
+        possible = [own for own in passages if sum(piece not in text for piece in re.findall(".{8}", own)) <= budget]
+        return [distance for own in possible if (distance := closest_distance(own, text)) <= budget]
+
+    report, items = [], [(item_id, fold(item)) for item_id, item in items]
+    for doc_id, text in ((doc_id, fold(text)) for doc_id, text in texts):
+        found = [(item_id, edits_of_quoted_passages(item, text)) for item_id, item in items]
         quoted = sorted((-len(edits), min(edits), item_id) for item_id, edits in found if edits)
         closest = (quoted[0][2], -quoted[0][0], quoted[0][1]) if quoted else (None,) * 3
         report.append((doc_id, bool(quoted), len(quoted), *closest))
@@ -93,18 +95,20 @@ def test_quotations_are_found_in_any_dress_and_clean_texts_stay(frame, block_cha
 def test_the_shortest_items_are_found_as_whole_words(frame):
     question = "下列哪一项是中国古代四大发明之一请选出正确项"
     benchmark = frame([(1, "Who wrote Moby Dick?"), (2, question), (3, "2+2=?")], ITEMS)
-    quoting = {"Who wrote Moby Dick?": 1, "Quiz: WHO wrote\n'Moby-Dick'!": 1, question: 2, f"考题{question}如下": 2, "2 + 2": 3}
+    quoting = {"Who wrote Moby Dick?": 1, "Quiz: WHO wrote\n'Moby-Dick'!": 1, "2 + 2": 3}
+    quoting |= {question: 2, f"考题{question}如下": 2}
     clean = dict.fromkeys(["Who wrote Moby Dickens?", "Who wrote Moby Duck?", question[:-1], "12+2=?", "2+22"])
     found = find_contamination(frame(enumerate(quoting | clean), TEXTS), benchmark)
     assert dict(found.select("text", "closest_item").collect()) == quoting | clean
 
 
-@pytest.mark.parametrize(("block_chars", "broadcast_bytes"), [(500_000, 1 << 20), (100, 400)], ids=["whole", "in_parts"])
+@pytest.mark.parametrize(("block_chars", "broadcast_bytes"), [(500_000, 1 << 20), (100, 400)], ids=["whole", "parts"])
 def test_the_result_equals_unfiltered_alignment(frame, monkeypatch, block_chars, broadcast_bytes):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(2)
     items = [prose(rng, n_words) for n_words in (1, 2, 3, 4, 6, 9, 14, 20, 20)]
-    quotes = [" ".join(mutated(rng, item, rng.randrange(3) ** 2, "xy ") for item in rng.sample(items[1:], 2)) for _ in range(60)]
+    pairs = [rng.sample(items[1:], 2) for _ in range(60)]
+    quotes = [" ".join(mutated(rng, item, rng.randrange(3) ** 2, "xy ") for item in pair) for pair in pairs]
     texts = [(number, f"{prose(rng, 9)} {quote} {prose(rng, 5)}") for number, quote in enumerate(quotes)]
     found = find_contamination(frame(texts, TEXTS), frame(enumerate(items), ITEMS), block_chars=block_chars)
     assert_rows(found.drop("text"), unfiltered_report(texts, list(enumerate(items))))

@@ -47,7 +47,10 @@ def sparse(excess: np.ndarray, baselines: np.ndarray) -> SparseRows:
 
 
 @settings(deadline=None, database=None)
-@given(arrays(np.int64, (7, 9), elements=st.sampled_from([0, 0, 0, 1, 4, 30])), arrays(np.int64, 7, elements=st.integers(1, 40)))
+@given(
+    arrays(np.int64, (7, 9), elements=st.sampled_from([0, 0, 0, 1, 4, 30])),
+    arrays(np.int64, 7, elements=st.integers(1, 40)),
+)
 def test_corrected_baselines_give_the_dense_distance(excess, baselines):
     dense = excess + baselines[:, None]
     found = corrections(sparse(excess[:3], baselines[:3]), sparse(excess[3:], baselines[3:]))

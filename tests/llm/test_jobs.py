@@ -1,33 +1,48 @@
-"""The jobs and the pipeline on the sample tables, compared with plain Python."""
+"""The jobs and the pipeline on the sample tables, on odd ones and on empty ones, compared with plain Python."""
 
 import base64
 import hashlib
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from html import unescape
 from itertools import accumulate
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from panelmill.llm import jobs
-from panelmill.llm.tables import SCHEMAS
+from panelmill.llm import jobs, jobs_sql
+from panelmill.llm.tables import SCHEMAS, read_table
+from panelmill.runtime.frames import local_frame
 from panelmill.storage.tables import StoredTable
 from tests.llm.conftest import EXTRA_COLUMNS
 from tests.llm.corpus import DOCUMENT, odd_rows
+from tests.llm.test_decontamination import unfiltered_report
 from tests.llm.test_near_duplicates import all_pairs_groups
 from tests.llm.test_personal_data import base_spans
 from tests.llm.test_quality import plain_signals
 from tests.llm.test_sharding import assert_gapless
 from tests.llm.test_token_files import needs_tokenizers, plain_ids
+from tests.llm.test_toxicity import plain_scores
+from tests.llm.test_whitening import plain_whitened
 from tests.support import assert_rows
 
 
-@pytest.fixture(scope="module")
-def sample(data_dir):
-    return data_dir / "sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "empty"])
+def sample(request, spark, tmp_path_factory):
+    if request.param == "empty":
+        folder = tmp_path_factory.mktemp("empty")
+        for name, schema in SCHEMAS.items():
+            local_frame(spark, [], schema).write.parquet(str(folder / f"{name}.parquet"))
+        return folder
+    folder = request.getfixturevalue("data_dir") / request.param
+    if not folder.exists():
+        pytest.skip(f"{folder} is missing")
+    return folder
 
 
 def rows_of(folder, table: str, *columns: str) -> list[tuple]:
@@ -49,11 +64,15 @@ def test_warc_round_trip(spark, sample):
     assert_rows(jobs.warc_round_trip(spark, sample), expected)
 
 
-def test_toxicity_scores(spark, sample):
+def test_toxicity_scores(spark, sample, texts):
     labels, rows = dict(rows_of(sample, "labels", "doc_id", "toxic")), jobs.toxicity_scores(spark, sample).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
-    assert np.mean([row.predicted == labels[row.doc_id] for row in unseen]) > 0.95
+    unseen = Counter((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
+    assert unseen[0, 1] + unseen[1, 0] <= 0.05 * unseen.total() and unseen[1, 1] >= 4 * unseen[1, 0]
+    model, some = jobs.toxicity_model(spark, read_table(spark, sample, "documents"), sample), dict(texts[::25])
+    scores = [(row.doc_id, row.score) for row in rows if row.doc_id in some]
+    assert_rows(scores, zip(some, plain_scores(model, list(some.values()))), tolerance=1e-4)
+    assert len(rows) == len(texts)
 
 
 def test_near_duplicate_groups(spark, sample, texts):
@@ -63,7 +82,7 @@ def test_near_duplicate_groups(spark, sample, texts):
 def test_personal_data_report(spark, sample, texts):
     expected = []
     for doc_id, text in texts:
-        spans = base_spans(text)
+        spans = base_spans(text or "")
         listed, counts = ",".join(":".join(map(str, span)) for span in spans), Counter(span[0] for span in spans)
         expected.append(
             (doc_id, *map(counts.__getitem__, jobs.BASE_KINDS), hashlib.sha256(listed.encode()).hexdigest())
@@ -73,7 +92,8 @@ def test_personal_data_report(spark, sample, texts):
 
 @needs_tokenizers
 def test_token_round_trip(spark, sample, texts):
-    encoded = [np.array([*ids, 2], "<u4") for ids in plain_ids("byte_bpe_50k.json", [text for _, text in texts])]
+    all_ids = plain_ids("byte_bpe_50k.json", [text or "" for _, text in texts])
+    encoded = [np.array([*ids, 2], "<u4") for ids in all_ids]
     described = zip(texts, accumulate(map(len, encoded), initial=0), encoded)
     expected = [(doc_id, start, len(ids), zlib.crc32(ids)) for (doc_id, _), start, ids in described]
     assert_rows(jobs.token_round_trip(spark, sample), expected)
@@ -81,7 +101,7 @@ def test_token_round_trip(spark, sample, texts):
 
 def test_quality_report(spark, sample, texts):
     rows = sorted(jobs.quality_report(spark, sample).collect())
-    assert [row[:6] for row in rows] == [(doc_id, *plain_signals(text)) for doc_id, text in texts]
+    assert [row[:6] for row in rows] == [(doc_id, *plain_signals(text or "")) for doc_id, text in texts]
     assert all(row.base_failed == (row.n_words < 10 or 5 * row.n_repeat_words > row.n_words) for row in rows)
     assert all(row.kept == (not row.base_failed and not row.depleted) for row in rows)
 
@@ -92,34 +112,58 @@ def test_mixing_schedule(spark, sample, texts):
     for now, row in enumerate(sorted((row for row in rows if row.selected), key=lambda row: row.position), 1):
         served[row.source] += 1
         assert all(abs(served[source] - weight * now) < 1 for source, weight in weights.items())
-    assert len(rows) == len(texts) and served.total() >= 0.8 * len(texts)
+    assert len(rows) == len(texts) and 5 * served.total() == 4 * len(texts)
 
 
 def test_contamination_report(spark, sample, texts):
-    items = [text for (text,) in rows_of(sample, "benchmark", "text")]
-    verbatim = {doc_id for doc_id, text in texts if any(item in text for item in items)}
-    found = {row.doc_id for row in jobs.contamination_report(spark, sample).collect() if row.contaminated}
-    assert verbatim and verbatim <= found and len(found - verbatim) <= 0.01 * len(texts)
+    items = rows_of(sample, "benchmark", "item_id", "text")
+    assert_rows(jobs.contamination_report(spark, sample), unfiltered_report(texts, items))
 
 
 def test_shard_assignment(spark, sample, texts):
-    rows, loads = sorted(jobs.shard_assignment(spark, sample).collect()), Counter()
-    assert [row[:3] for row in rows] == [(n, len(text.encode()) + 8, zlib.crc32(text.encode())) for n, text in texts]
+    rows, loads, homes = sorted(jobs.shard_assignment(spark, sample).collect()), Counter(), defaultdict(set)
+    contents = {doc_id: (text or "").encode() for doc_id, text in texts}
+    assert [row[:3] for row in rows] == [(n, len(content) + 8, zlib.crc32(content)) for n, content in contents.items()]
     for row in rows:
         loads[row.shard] += row.size
-    assert all(abs(loads[shard] - loads.total() / 24) <= max(row.size for row in rows) for shard in range(24))
+        homes[contents[row.doc_id]].add(row.shard)
+    assert all(abs(loads[shard] - loads.total() / 24) <= max([0, *(row.size for row in rows)]) for shard in range(24))
+    assert all(len(shards) == 1 for shards in homes.values())
     assert_gapless(rows)
 
 
 def test_language_predictions(spark, sample):
-    truth, rows = dict(
-        rows_of(sample, "documents", "doc_id", "lang")
-    ), jobs.language_predictions(spark, sample).collect()
+    truth = dict(rows_of(sample, "documents", "doc_id", "lang"))
+    rows = jobs.language_predictions(spark, sample).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
-    assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.95
+    lettered = {n for n, text in rows_of(sample, "documents", "doc_id", "text") if any(map(str.isalpha, text or ""))}
+    assert len(rows) == len(truth) and {row.doc_id for row in rows if row.lang_pred != "und"} == lettered
+    unseen = [row for row in rows if row.held_out and truth[row.doc_id] and row.doc_id in lettered]
+    assert sum(row.lang_pred == truth[row.doc_id] for row in unseen) >= 0.95 * len(unseen)
+
+
+def test_page_main_texts(spark, sample):
+    def article(html: str) -> str:
+        blocks = re.split("</?(?:p|h1)>", html.partition("<article>")[2].partition("</article>")[0])
+        return "\n".join(filter(None, (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+
+    pages = [(*ids, article(html or "")) for *ids, html in rows_of(sample, "pages", "page_id", "url", "html")]
+    assert_rows(jobs.page_main_texts(spark, sample), [(*page, len(page[-1])) for page in pages])
+
 
+def test_whitened_embeddings(spark, sample):
+    expected = plain_whitened(rows_of(sample, "embeddings", "vec_id", "embedding"))
+    assert_rows(jobs.whitened_embeddings(spark, sample), [(*row, 0.0) for row in expected])
 
-def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, sample, tmp_path):
+
+def test_source_divergence(spark, sample):
+    with duckdb.connect() as connection:
+        connection.register("documents", pq.read_table(sample / "documents.parquet"))
+        assert_rows(jobs.source_divergence(spark, sample), connection.sql(jobs_sql.SOURCE_DIVERGENCE).fetchall())
+
+
+def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
+    sample = data_dir / "sf0.01"
     sharded = corpus_pipeline.run(spark, sample, tmp_path).collect()
     tables = [StoredTable(spark, tmp_path / name).read() for name, _ in corpus_pipeline.STAGES[:4]]
     assert all(table.columns == ["doc_id", "text", "lang", "source", "n_chars"] for table in tables)
@@ -131,20 +175,30 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, samp
     items = [text for (text,) in rows_of(sample, "benchmark", "text")]
     assert clean.items() < distinct.items() and not any(item in text for item in items for text in clean.values())
     assert mixed.items() < clean.items() and sorted(row.doc_id for row in sharded) == sorted(mixed)
+    assert len(mixed) == -(-4 * len(clean) // 5)
     assert_gapless(sharded)
     assert len(list(tmp_path.glob("sharding/data/*/shard=*"))) == 24
 
 
-@pytest.mark.parametrize(("rows", "counts"), [(odd_rows(), [10, 9, 8, 8, 8]), ([], [0] * 5)], ids=["odd", "empty"])
+# The insult is made up. One text teaches it, and the other has it at the end of a very long text.
+INSULTING = [(50, "Theran blorkmuz.", "en", "a"), (None, f"{odd_rows()[8][1]} Blork muz", None, None)]
+
+
+@pytest.mark.parametrize(
+    ("rows", "counts"), [(odd_rows() + INSULTING, [10, 9, 8, 7, 7]), ([], [0] * 5)], ids=["odd", "empty"]
+)
 def test_the_stages_take_odd_rows_and_extra_columns(spark, frame, tmp_path, rows, counts):
     side_tables = {
-        "labels": [(1, None, 1), (4, 1, 0), (None, 1, None)], "benchmark": [(1, None), (1, odd_rows()[5][1])]
+        "labels": [(1, None, 1), (4, 1, 0), (None, 1, None), (50, 0, 1)],
+        "benchmark": [(1, None), (1, odd_rows()[5][1])],
     }
     for name, content in side_tables.items():
         frame(content, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
-    docs = frame(rows, DOCUMENT).withColumns({name: F.lit("extra") for name in (*EXTRA_COLUMNS, "score", "position")})
+    clashing = (*EXTRA_COLUMNS, "score", "position", "shard", "slot")
+    docs = frame(rows, DOCUMENT).withColumns({name: F.lit("extra") for name in clashing})
     columns = docs.columns
     for (name, stage), count in zip(corpus_pipeline.STAGES, counts, strict=True):
         docs = StoredTable(spark, tmp_path / name).write(stage(spark, docs, str(tmp_path)))
-        assert docs.columns == columns + ["shard", "slot"] * (name == "sharding")
+        assert docs.columns == columns and (dict(docs.dtypes)["shard"] == "int") == (name == "sharding")
         assert docs.where("score = 'extra' AND position = 'extra' AND key = 'extra'").count() == count
+    assert_gapless(docs.collect())

@@ -1,10 +1,16 @@
 """Hierarchical language identification on made-up languages."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
 
-from panelmill.llm.kernels.languages import fit_languages
+from panelmill.llm.kernels.arrays import odd_multipliers
+from panelmill.llm.kernels.languages import LanguageModel, fit_languages
 from panelmill.llm.language import identify_language, train_language_model
 from panelmill.runtime.frames import local_frame
 from tests.llm.corpus import DOCUMENT, SYLLABLES, odd_rows, prose
@@ -18,6 +24,42 @@ def model(spark):
     return train_language_model(local_frame(spark, rows + odd_rows(), DOCUMENT))
 
 
+def plain_prediction(model: LanguageModel, text: str) -> tuple[str, float]:
+    """From counting a text's n-grams one by one, and holding every duel of its family."""
+    letters, counts = "   " + "".join(word + " " for word in re.findall(r"[^\W\d_]+", text.lower())), Counter()
+    for end in range(3, len(letters)):
+        hashed = 0
+        for back, multiplier in enumerate(odd_multipliers(4, np.uint32).tolist()):
+            hashed = (hashed + ord(letters[end - back])) * multiplier % 2**32
+            counts[hashed >> (32 - model.hash_bits)] += 1
+
+    def margin(weights: np.ndarray) -> float:
+        return float(weights[-1] + sum(weights[gram] * math.sqrt(n / counts.total()) for gram, n in counts.items()))
+
+    family_margin, family = max((margin(weights), number) for number, weights in enumerate(model.family_weights.T))
+    duels = defaultdict(list)
+    for (one, other), weights in zip(combinations(model.families[family], 2), model.pair_weights[family].T):
+        duels[one].append(margin(weights))
+        duels[other].append(-margin(weights))
+    winner = max(sorted(duels), key=lambda language: (sum(won > 0 for won in duels[language]), min(duels[language])))
+    return winner, 1 / (1 + math.exp(-3 * family_margin)) / (1 + math.exp(-3 * min(duels[winner])))
+
+
+def test_predictions_equal_those_from_plain_counts_and_duels(frame, model):
+    rng = random.Random(4)
+    texts = [" ".join(prose(rng, 2, language) for language in rng.choices(list(SYLLABLES), k=3)) for _ in range(80)]
+    predicted = identify_language(frame(zip(texts), "text string"), model)
+    assert_rows(predicted, [(text, *plain_prediction(model, text)) for text in texts], tolerance=1e-4)
+
+
+@pytest.mark.parametrize(
+    ("ab_ac_bc", "winner"), [([0, 0, 0], "a"), ([1, -1, 1], "a"), ([0.5, -1, 1], "b"), ([1, -0.1, -0.1], "c")]
+)
+def test_ties_go_to_the_best_closest_duel_and_then_to_the_first_name(ab_ac_bc, winner):
+    model = LanguageModel(1, [["a", "b", "c"]], np.zeros((3, 1)), [np.array([[0.0] * 3, [0.0] * 3, ab_ac_bc])])
+    assert model.predict(["word"])[0][0] == plain_prediction(model, "word")[0] == winner
+
+
 def test_languages_meet_only_their_own_family(model):
     assert model.families == [["de", "en"], ["es", "fr"]]
     assert [weights.shape[1] for weights in (model.family_weights, *model.pair_weights)] == [2, 1, 1]

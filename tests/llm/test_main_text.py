@@ -114,7 +114,7 @@ def test_the_tree_uses_the_neighbours_and_equals_a_walk_from_its_root(tree):
 
 def test_the_labels_decide_what_is_kept(frame):
     labelled = frame([(PAGES["semantic"], "Home\nAll  the news\nSport")] * 3 + [(None, "x"), ("", None)], LABELLED)
-    extracted = extract_main_text(frame([(PAGES["named"],)], "html string"), train_extractor(labelled))
+    extracted = extract_main_text(frame([(PAGES["named"],)], "html string"), train_extractor(labelled, min_leaf=1))
     assert_rows(extracted.select("text", "n_chars"), [("Home\nAll the news\nSport", 23)])
     assert "Exchange" not in executed_plan(extracted) and executed_plan(extracted).count("main_text(") == 1
 

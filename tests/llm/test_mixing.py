@@ -79,7 +79,12 @@ def test_even_quotas_trim_only_the_large_sources(frame):
 
 @pytest.mark.parametrize(
     ("sizes", "keep_share", "block_size", "budget"),
-    [([50] * 20, 0.8, 1, 800), ([1000, 1010, 1020, 1030], 0.5, 1, 2030), ([1] * 100, 0.07, 1, 7), ([90, 31, 9], 0.5, 4, 65)],
+    [
+        ([50] * 20, 0.8, 1, 800),
+        ([1000, 1010, 1020, 1030], 0.5, 1, 2030),
+        ([1] * 100, 0.07, 1, 7),
+        ([90, 31, 9], 0.5, 4, 65),
+    ],
     ids=["equal", "nearly_equal", "singletons", "in_blocks"],
 )
 def test_a_stream_by_quotas_has_exactly_its_budget(frame, sizes, keep_share, block_size, budget):

@@ -65,6 +65,28 @@ def test_passes_go_on_until_no_document_would_gain_by_moving(frame):
     assert all(near.count(shard_of[doc_id]) == max(Counter(near).values()) for doc_id, near in neighbours.items())
 
 
+def halved(frame, links: list[tuple]) -> tuple[frozenset, dict[frozenset, int]]:
+    """One of two shards of fourteen documents, and the links that each possible such shard would cut."""
+    rows = assign_shards(frame(zip(range(14)), "doc_id bigint"), frame(links, LINKS), 2).collect()
+    cuts = {frozenset(half): sum((a in half) != (b in half) for a, b in links) for half in combinations(range(14), 7)}
+    return frozenset(row.doc_id for row in rows if row.shard == 0), cuts
+
+
+def test_small_stars_get_the_best_of_all_even_cuts(frame):
+    shard, cuts = halved(frame, [(1, 0), (2, 0), (4, 3), (5, 3), (7, 6), (9, 8)])
+    assert cuts[shard] == min(cuts.values())
+
+
+def test_cliques_that_crowd_one_shard_end_where_a_plain_pass_could_grant_no_move(frame):
+    links = [*combinations(range(4), 2), *combinations(range(4, 8), 2), (3, 4), (0, 8), (7, 9)]
+    shard, _ = halved(frame, links)
+    if_moved = {(a, b): 1 if (a in shard) != (b in shard) else -1 for a, b in links}
+    gains = {doc: sum(gain for link, gain in if_moved.items() if doc in link) for doc in range(10)}
+    wished_for = {doc not in shard for doc, gain in gains.items() if gain > 0}
+    # Wishes are left only one way, towards a shard that linked documents fill.
+    assert len(wished_for) <= 1 and all(sum((doc in shard) == side for doc in gains) == 7 for side in wished_for)
+
+
 def test_odd_rows_and_links(on_odd_rows, frame):
     links = frame([(1, 2), (2, 1), (3, 3), (None, 1), (4, 12345), (4, -7)], LINKS)
     rows = on_odd_rows(lambda docs: assign_shards(docs, links, 16, F.length("text"), max_passes=1), replaced="shard")

@@ -137,8 +137,8 @@ def test_harmless_text_around_a_toxic_passage_does_not_hide_it(frame, model):
 
 def test_scores_equal_those_of_a_plain_scorer(frame, model):
     rng = random.Random(4)
-    odd = [None, "", "?!", "a", "m o p z u c k", "Blork muz.", "fub-zark", "x" * 40, "中文" * 20, "mop\nzuck", "fu bzxark"]
-    texts = [made_up(rng, n % 2 == 1) for n in range(60)] + odd
+    odd = [None, "", "?!", "a", "m o p z u c k", "Blork muz.", "fub-zark", "x" * 40, "中文" * 20]
+    texts = [made_up(rng, n % 2 == 1) for n in range(60)] + [*odd, "mop\nzuck", "fu bzxark"]
     scored = score_toxicity(frame(enumerate(texts), "number int, text string"), model)
     assert_rows(scored.select("number", "score"), enumerate(plain_scores(model, texts)), tolerance=1e-4)
 
@@ -151,8 +151,8 @@ def test_repeating_a_few_letters_is_no_insult(model):
 def test_disguised_and_diluted_insults_on_held_out_labels(spark, data_dir):
     folder = data_dir / "sf0.1"
     model = toxicity_model(spark, read_table(spark, folder, "documents"), folder)
-    rows = pq.read_table(folder / "documents.parquet").join(pq.read_table(folder / "labels.parquet"), "doc_id").to_pylist()
-    unseen = [row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0]
+    rows = pq.read_table(folder / "documents.parquet").join(pq.read_table(folder / "labels.parquet"), "doc_id")
+    unseen = [row for row in rows.sort_by("doc_id").to_pylist() if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0]
     clean, toxic = ([row["text"] for row in unseen if row["toxic"] == label] for label in (0, 1))
     scorer, rng = Scorer(model), random.Random(0)
     assert np.mean(scorer.margins(clean) >= 0) <= 0.02
@@ -164,7 +164,7 @@ def test_disguised_and_diluted_insults_on_held_out_labels(spark, data_dir):
         return word
 
     def caught(disguise) -> float:
-        texts = [re.sub(r"\w+", lambda word: disguise(word[0]) if word[0] in model.insults else word[0], t) for t in toxic]
+        texts = [re.sub(rf"\b({'|'.join(model.insults)})\b", lambda word: disguise(word[0]), text) for text in toxic]
         return np.mean(scorer.margins(texts) >= 0)
 
     assert caught(lambda word: insert(word, [" "])) >= 0.8
