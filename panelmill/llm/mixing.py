@@ -15,7 +15,6 @@ from fractions import Fraction
 from itertools import batched, chain, pairwise
 from types import EllipsisType
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,7 +192,9 @@ def _schedule(keyed: Keyed, weights: Weights | DataFrame, block_size: int, sourc
     )
 
 
-def _by_quotas(keyed: Keyed, quotas: DataFrame, source_column: str, block_size: int) -> tuple[DataFrame, Lookup, Period]:
+def _by_quotas(
+    keyed: Keyed, quotas: DataFrame, source_column: str, block_size: int
+) -> tuple[DataFrame, Lookup, Period]:
     """Each ``key`` with a ``label``; each label's ``source`` number, ``size``, ``quota`` and ``share``; the period."""
     rows = keyed.select(label=_label(column(source_column)))
     is_valid = F.expr("quota >= 0 AND quota = floor(quota)")

@@ -149,7 +149,7 @@ KEY_FORMATS = (
     "AIza[A-Za-z0-9_-]{35}",
     "sk-[A-Za-z0-9_-]{20,}+",
 )
-_SECRET_WORDS = ("key", "apikey", "token", "secret", "password", "passwd", "credential", "credentials", "bearer", "auth")
+_SECRET_WORDS = tuple("key apikey token secret password passwd credential credentials bearer auth".split())
 _SPECIMEN_WORDS = ("example", "sample", "dummy", "placeholder")
 
 KINDS = (
@@ -224,7 +224,8 @@ KINDS = (
     ),
     Kind(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|[\w\s+/=]*+)",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|[\w\s+/=]*+)",
         has_key_body,
         0.95,
         decoys=_SPECIMEN_WORDS,
