@@ -1,8 +1,12 @@
 """From raw documents to training shards: detoxify, deduplicate, decontaminate, mix and shard.
 
 Each stage takes what the one before has kept, and is stored as Parquet before the next begins. The first four return
-rows unchanged, whatever columns they have. Null and empty texts pass the three filters, a null source is mixed as a
-source of its own, repeated rows with words leave the second stage as one, and an empty table stays empty.
+rows unchanged, whatever columns they have; the last replaces any that are named ``shard`` or ``slot``.
+
+Null and empty texts pass the three filters, and very long ones are judged whole. A null source is mixed as a source of
+its own. Of near duplicates the smallest id stays, null ids counting as largest, so repeated rows with words leave the
+second stage as one. Sources of equal size share out an odd remainder by name, and rows that tie for a place in the
+stream or in a shard are ordered by a fixed hash. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
