@@ -13,14 +13,14 @@ from panelmill.charts.calibration import bootstrap_band, calibration_line
 from panelmill.charts.density import group_density
 from panelmill.charts.maps import choropleth_values, map_ranges
 from panelmill.charts.pairs import pair_points
-from panelmill.functions.expressions import literal, quoted
+from panelmill.functions.expressions import column, literal, quoted
 from panelmill.models.evaluation import Model, cross_validate, cv_report, error_report, fit_predict, regression_metrics
 from panelmill.models.linear import linear_regression
 from panelmill.models.pca import pca_project
 from panelmill.operators.correlation import correlation
 from panelmill.operators.features import LABEL, exploration_features, feature_matrix
 from panelmill.operators.filters import filter_not_equal, filter_not_null
-from panelmill.operators.joins import enrich, merge_sources, restrict_to_dimension
+from panelmill.operators.joins import enrich, merge_sources
 from panelmill.operators.lookup import Lookup
 from panelmill.operators.panel import Panel, name_ordinals
 from panelmill.operators.quantiles import MEDIAN, QUARTILES, summarize
@@ -210,11 +210,10 @@ class Study:
         shapes, mapped = self.tables.read("country_shapes"), Lookup(first_by_name.select("iso_a3", "country.*"))
         shown = filter_not_equal(shapes, "continent", self.method.hidden_continent)
         logarithmic, shared = [name for name in maps if not maps[name].is_share], self.method.shared_map_scale
-
-        def ranges_over(some: DataFrame) -> dict:
-            return map_ranges(restrict_to_dimension(mapped.hinted, some, "iso_a3"), list(maps), logarithmic)
-
-        ranges = ranges_over(shown) | ({shared: ranges_over(shapes).get(shared)} if shared else {})
+        is_shown = F.bool_or(~F.col("continent").eqNullSafe(self.method.hidden_continent)).alias("_is_shown")
+        on_shapes = shapes.groupBy("iso_a3").agg(is_shown).join(mapped.hinted, "iso_a3")
+        ranged = {name: F.when(F.col("_is_shown"), column(name)) for name in maps if name != shared}
+        ranges = map_ranges(on_shapes.withColumns(ranged), list(maps), logarithmic)
         geo = mapped.join(shown, ["iso_a3"], "left", row_key="shape_id")
         coloured = choropleth_values(
             geo.select("shape_id", "country_name", "geometry_wkb", *maps), list(maps), logarithmic, shared, ranges
