@@ -1,7 +1,7 @@
 """Shingle sets, MinHash signatures, and the sequential Bayesian test of Satuluri and Parthasarathy (2012)."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -113,37 +113,49 @@ class Similarity:
             candidates, matches = candidates[matches >= least], matches[matches >= least]
         return candidates
 
-    def confirmed(self, shingles: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
-        """Whether each of the other non-empty sets reaches the threshold with this one, in whole numbers."""
-        sizes, values = np.fromiter(map(len, others), np.int64, len(others)), np.concatenate(others)
-        is_shared = shingles.take(np.searchsorted(shingles, values), mode="clip") == values
-        shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
-        union = len(shingles) + sizes - shared
-        return shared * self.exact_threshold.denominator >= union * self.exact_threshold.numerator
+    def screen_tile(self, signatures: np.ndarray, components: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        """Which sets `merge_tile` would have to look at: those with a candidate that survives the pruning."""
+        partners, is_needed = self._partners(signatures, sides), np.zeros(len(signatures), bool)
+        for one in range(len(signatures) - 1):
+            if len(found := partners(one, (components != components[one]) & ~(is_needed & is_needed[one]))):
+                is_needed[one] = is_needed[found] = True
+        return is_needed
 
     def merge_tile(
         self, sets: Sequence[np.ndarray], signatures: np.ndarray, components: np.ndarray, sides: np.ndarray
     ) -> np.ndarray:
         """Each set's component after linking the near duplicates of a tile; a merger keeps the smallest number.
 
-        A pair is a candidate if it shares a band. Sets that are already connected aren't compared, nor are two
-        with the same non-zero side.
+        Survivors are confirmed on their full sets, in whole numbers. Sets that are already connected aren't compared.
         """
-        n_bands, width = self.bands
-        banded = signatures[:, : n_bands * width].reshape(len(sets), n_bands, width)
-        band_keys = (banded * odd_multipliers(width, np.uint32)).sum(axis=2, dtype=np.uint32)
+        partners, t = self._partners(signatures, sides), self.exact_threshold
         components, sizes = components.copy(), np.fromiter(map(len, sets), np.int64, len(sets))
+        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        numbered, is_own = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
         for one in range(len(sets) - 1):
-            later = slice(one + 1, None)
-            others = one + 1 + np.flatnonzero((components[later] != components[one]) & (sides[later] * sides[one] <= 0))
-            others = others[(band_keys[others] == band_keys[one]).any(axis=1)]
-            others = self.survivors(signatures[one], signatures, others)
+            others = partners(one, components != components[one])
+            is_own[numbered[one]] = True
             while len(others):
-                run = next(bounded_runs(sizes[others], _COMPARED_AT_ONCE))
-                linked = others[run][self.confirmed(sets[one], [sets[other] for other in others[run].tolist()])]
-                if len(linked):
+                run = others[next(bounded_runs(sizes[others], _COMPARED_AT_ONCE))]
+                is_shared = is_own.take(np.concatenate([numbered[other] for other in run.tolist()]))
+                shared = np.add.reduceat(is_shared, np.cumsum(sizes[run]) - sizes[run], dtype=np.int64)
+                if len(linked := run[shared * t.denominator >= (sizes[one] + sizes[run] - shared) * t.numerator]):
                     merged = components[np.append(linked, one)]
                     components[np.isin(components, merged)] = merged.min()
-                others = others[run.stop :]
+                others = others[len(run) :]
                 others = others[components[others] != components[one]]
+            is_own[numbered[one]] = False
         return components
+
+    def _partners(self, signatures: np.ndarray, sides: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+        """Finds a set's `survivors` among some later ones that share a band with it, and not a non-zero side."""
+        n_bands, width = self.bands
+        banded = signatures[:, : n_bands * width].reshape(len(signatures), n_bands, width)
+        band_keys = (banded * odd_multipliers(width, np.uint32)).sum(axis=2, dtype=np.uint32)
+
+        def partners(one: int, among: np.ndarray) -> np.ndarray:
+            others = one + 1 + np.flatnonzero(among[one + 1 :] & (sides[one + 1 :] * sides[one] <= 0))
+            candidates = others[(band_keys[others] == band_keys[one]).any(axis=1)]
+            return self.survivors(signatures[one], signatures, candidates)
+
+        return partners

@@ -6,7 +6,8 @@
    tests its candidates, and reports which components merge. No pairs are ever shuffled.
 4. The first wave of tiles puts a node into about two, which connects even a huge group of copies in linear work.
    In the buckets that still hold several components, the second lets each node outside the largest one meet all
-   others. So every candidate pair is tested or already connected, however large its bucket.
+   others. So every candidate pair is tested or already connected, however large its bucket. Its tiles get signatures
+   first, and full sets only for the nodes that have a candidate left after the pruning.
 5. Pages made from one template crowd a bucket without being duplicates, and would all have to meet. A crowd is
    therefore regrouped by its rarest shingles before the second wave, which parts no pair at the threshold.
 """
@@ -23,6 +24,7 @@ from xxhash import xxh3_128_digest
 from panelmill.llm.kernels.arrays import text_runs
 from panelmill.llm.kernels.minhash import SHINGLE_TYPE, SIGNATURE_TYPE, Similarity
 from panelmill.llm.support.components import STARS, connected_components
+from panelmill.llm.support.offsets import with_offsets
 from panelmill.llm.support.rows import Keyed, filter_by_keys, whole_text
 from panelmill.operators.lookup import Lookup
 from panelmill.runtime.frames import deal_out
@@ -33,8 +35,8 @@ BLOCK_NODES = 512
 
 # A node with so many shingles takes up the room of one more node in its block.
 _SHINGLES_PER_NODE = 2048
-# Once a bucket's outsiders fill more blocks than this, regrouping its nodes costs less than letting them meet.
-_CROWD_BLOCKS = 2
+# A bundle holds the shingles of this many full blocks, and its nodes weigh so many shingles each besides their own.
+_BUNDLE_BLOCKS, _NODE_SHINGLES = 2, 128
 _SKETCH = pa.schema(
     {
         "key": pa.int64(),
@@ -100,14 +102,15 @@ def _components(keyed: Keyed, similarity: Similarity, text_column: str, block_no
     blocks = _blocks(neighbours, block_nodes)
     labels = pin(connected_components(_mergers(_tiles_within_groups(blocks), sets, similarity)))
     unsettled, measures = pin_and_measure(
-        _unsettled(members.drop("leader"), blocks, labels), most_outsiders=F.zeroifnull(F.max("n_outsiders"))
+        _unsettled(members.drop("leader"), blocks, labels), most_outside=F.zeroifnull(F.max("weight_outside"))
     )
-    if measures["most_outsiders"] > (crowded := _CROWD_BLOCKS * block_nodes):
-        crowd = pin(unsettled.where(F.col("n_outsiders") > crowded).select("node", "n_shingles").distinct())
+    # Once a bucket's outsiders overflow a bundle, regrouping its nodes costs less than letting them meet.
+    if measures["most_outside"] > (crowded := _bundle_weight(block_nodes)):
+        crowd = pin(unsettled.where(F.col("weight_outside") > crowded).select("node", "n_shingles").distinct())
         regrouped = _unsettled(_by_rare_shingles(crowd.join(sets, "node"), similarity), blocks, labels)
         unsettled = pin(_reaching_beyond(unsettled, crowd).unionByName(regrouped))
-    if measures["most_outsiders"]:
-        tiles = _tiles_across_blocks(unsettled, block_nodes)
+    if measures["most_outside"]:
+        tiles = _screened(_tiles_across_blocks(unsettled, block_nodes), nodes.select("node", "signature"), similarity)
         labels = connected_components(labels.unionByName(_mergers(tiles, sets, similarity)))
 
     by_set = nodes.join(labels, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("first"))
@@ -159,16 +162,16 @@ def _unsettled(members: DataFrame, blocks: DataFrame, labels: DataFrame) -> Data
     """The members of buckets in which two nodes are unconnected and may not have met.
 
     Each has its ``component``, the ``host``, which is the component that has most of its bucket, and the
-    ``n_outsiders`` of that bucket.
+    ``weight_outside`` of that bucket's other nodes.
     """
     states = blocks.join(labels, "node", "left").select("node", "block", F.expr("nvl(component, node) AS component"))
     placed = pin(members.join(states, "node"))
     parts = placed.groupBy("bucket", "component").agg(
-        F.count("*").alias("n_nodes"), F.min("block").alias("low"), F.max("block").alias("high")
+        F.count("*").alias("n_nodes"), _weight(), F.min("block").alias("low"), F.max("block").alias("high")
     )
     buckets = parts.groupBy("bucket").agg(
         F.expr("max(struct(n_nodes, component)).component AS host"),
-        F.expr("sum(n_nodes) - max(n_nodes) AS n_outsiders"),
+        F.expr("sum(weight) - max(struct(n_nodes, component, weight)).weight AS weight_outside"),
         F.expr("count(*) > 1 AND min(low) < max(high) AS is_open"),
     )
     return Lookup(buckets.where("is_open").drop("is_open")).join(placed.drop("block"), ["bucket"], row_key="node")
@@ -208,9 +211,11 @@ def _tiles_across_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
     """
     members = members.withColumn("is_outsider", F.expr("component != host"))
     nodes = members.groupBy("node", "n_shingles").agg(
-        F.expr("xxhash64(max(struct(size, host)).host, bool_or(is_outsider)) AS group")
+        F.expr("xxhash64(max(struct(size, host)).host, bool_or(is_outsider)) AS group"),
+        F.expr("bool_or(is_outsider) AS is_outsider"),
     )
-    blocks = _blocks(nodes, block_nodes).select("node", "block")
+    blocks = _blocks(nodes, block_nodes)
+    blocks = _bundled(blocks.where("is_outsider"), block_nodes).union(blocks.where("NOT is_outsider")["node", "block"])
     placed = pin(members.select("bucket", "node", "component", "is_outsider").join(blocks, "node"))
     wanted_by = "explode(array(true, NOT is_outsider)) AS is_outsider"
     partners = Lookup(placed.selectExpr("bucket", wanted_by, "block AS other_block").distinct())
@@ -223,14 +228,44 @@ def _tiles_across_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
     ).distinct()
 
 
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + _NODE_SHINGLES).alias("weight")
+
+
+def _bundle_weight(block_nodes: int) -> int:
+    return _BUNDLE_BLOCKS * block_nodes * _SHINGLES_PER_NODE
+
+
+def _bundled(blocks: DataFrame, block_nodes: int) -> DataFrame:
+    """Each ``node`` with a larger ``block``, made of whole ones. The fewer the blocks, the fewer tiles a node is in."""
+    weights, measures = pin_and_measure(blocks.groupBy(F.expr("block AS key")).agg(_weight()), n_rows=F.count("*"))
+    lined_up = with_offsets(weights, [], F.col("weight"), measures["n_rows"], seed=0)
+    bundles = lined_up.selectExpr("key AS block", f"offset div {_bundle_weight(block_nodes)} AS bundle")
+    return blocks.join(bundles, "block").selectExpr("node", "bundle AS block")
+
+
+def _signatures(tile: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(tile["signature"].to_pylist()), SIGNATURE_TYPE).reshape(len(tile), -1)
+
+
+def _screened(tiles: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
+    """The tiles without the nodes whose signatures alone rule out all their candidates there."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        is_needed = similarity.screen_tile(_signatures(tile), tile["component"].to_numpy(), tile["side"].to_numpy())
+        return tile.drop_columns("signature").filter(is_needed)
+
+    signed = tiles.join(signatures, "node")
+    return pin(deal_out(signed, "tile").groupBy("tile").applyInArrow(screen, signed.drop("signature").schema))
+
+
 def _mergers(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that each tile finds to be connected, as stars."""
 
     def merge(tile: pa.Table) -> pa.Table:
         shingles = [np.frombuffer(packed, SHINGLE_TYPE) for packed in tile["shingles"].to_pylist()]
-        signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), SIGNATURE_TYPE).reshape(len(tile), -1)
         before = tile["component"].to_numpy()
-        after = similarity.merge_tile(shingles, signatures, before, tile["side"].to_numpy())
+        after = similarity.merge_tile(shingles, _signatures(tile), before, tile["side"].to_numpy())
         has_merged = np.isin(after, after[after != before])
         return pa.table(list(np.unique([before[has_merged], after[has_merged]], axis=1)), ["node", "component"])
 

@@ -12,7 +12,7 @@ from panelmill.llm import near_duplicates
 from panelmill.llm.kernels.minhash import Similarity
 from panelmill.llm.near_duplicates import find_near_duplicates
 from tests.llm.corpus import words
-from tests.support import assert_rows
+from tests.support import assert_rows, work_done
 
 TEXTS = "doc_id bigint, text string"
 
@@ -92,6 +92,38 @@ def test_pages_from_one_template_take_linear_work_and_lose_no_link(frame, sizes)
     assert sum(sizes) < 4 * len(rows)
 
 
+def form_pages(n_pages: int, words_per_field: int) -> list[tuple]:
+    """Pages of one form with sixteen fields of six values each, so that even their rarest shingles are common."""
+    rng = random.Random(4)
+    labels = [" ".join(words(rng, words_per_field)) for _ in range(16)]
+    return [(number, " ".join(f"{label} value{rng.randrange(6)}" for label in labels)) for number in range(n_pages)]
+
+
+def test_form_pages_lose_no_link(frame):
+    rows = form_pages(500, words_per_field=20)
+    expected = all_pairs_groups(rows, 80)
+    assert 10 < sum(not kept for *_, kept in expected) < 490
+    assert_rows(find_near_duplicates(frame(rows, TEXTS), block_nodes=12).drop("text"), expected)
+
+
+def test_twice_the_form_pages_shuffle_about_twice_the_bytes(spark, frame):
+    shuffled = []
+    for n_pages in (2000, 4000):
+        with work_done(spark) as work:
+            find_near_duplicates(frame(form_pages(n_pages, words_per_field=12), TEXTS)).where("kept").count()
+        shuffled.append(work["bytes_shuffled"])
+    assert shuffled[1] <= 2.5 * shuffled[0]
+
+
+def test_only_sets_with_a_surviving_candidate_are_needed():
+    rng, rule = random.Random(5), Similarity()
+    base = words(rng, 400)
+    texts = [edited(rng, base, n_edits) for n_edits in (0, 2, 40, 40)]
+    signatures = np.array([rule.signature(rule.shingles(" ".join(text).encode())) for text in texts])
+    assert rule.screen_tile(signatures, np.arange(4), np.zeros(4)).tolist() == [True, True, False, False]
+    assert not rule.screen_tile(signatures, np.array([0, 0, 2, 3]), np.zeros(4)).any()
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 1.0])
 def test_a_pair_at_the_threshold_is_missed_no_more_often_than_chosen(threshold):
     rule = Similarity(threshold, miss_probability=1e-3)
