@@ -17,7 +17,7 @@ CLEAN_CSV_HANDOVER = f"""{SOURCES}, titles AS (
     UNION ALL SELECT 2, min(ordinal), 'survey', indicator
     FROM survey_catalog SEMI JOIN (FROM facts WHERE source = 'survey' AND year = 2017) USING (indicator) GROUP BY ALL
     UNION ALL SELECT 3, 0, 'year', 'Year'
-    UNION ALL SELECT DISTINCT 4, 0, 'supply', description FROM found_codes
+    UNION ALL SELECT DISTINCT 4, 0, 'supply', indicator FROM supply_cells WHERE year IN (2017, 2018)
     UNION ALL SELECT 5, 0, 'gdp', 'GDP per Capita'
 ), header AS (
     SELECT source, indicator, (2 + row_number() OVER (ORDER BY section, place, indicator))::INT AS column_no FROM titles

@@ -31,7 +31,7 @@ from panelmill.operators.themes import indicator_statistics, rank_by_median, req
 from panelmill.plans.loads import Loader
 from panelmill.runtime.frames import local_frame
 from panelmill.runtime.threads import computed_once, run_together
-from panelmill.settings import GDP_PER_CAPITA, Method, Scope
+from panelmill.settings import GDP_PER_CAPITA, SUPPLY, Method, Scope
 from panelmill.sources.csv_exports import export_cross_section
 from panelmill.sources.tables import LandedTables
 from panelmill.storage.tables import PanelFiles, StoredTable, materialize
@@ -143,8 +143,15 @@ class Study:
         return self.countries.cells().select("country_name", "source", "indicator", "value")
 
     def export_clean_csv(self, csv_path: str) -> None:
-        """Write the cross-section as a new folder of CSV files, from which another study can start."""
-        export_cross_section(self._cross_section.panel(), self.loader.sources.scope.year, csv_path)
+        """Write the cross-section as a new folder of CSV files, from which another study can start.
+
+        Empty columns stay, except those of supply-side indicators that were searched for but never delivered.
+        """
+        panel = self._cross_section.panel()
+        if not self._cross_section.origin["is_adopted"]:
+            delivered = set(self.loader.supply_panel().without_empty_indicators().indicators)
+            panel = panel.only(lambda indicator: indicator.source != SUPPLY or indicator in delivered)
+        export_cross_section(panel, self.loader.sources.scope.year, csv_path)
 
     def theme_winners(self) -> DataFrame:
         """Each theme's member with the highest median. Ties go to the earlier column of the cross-section."""

@@ -82,8 +82,8 @@ class KeyedTable(Versions):
     and the number of times that a row is rewritten stay logarithmic in the size of the table.
 
     Rows lie in hash buckets of their first key, with a folder per range of buckets. A batch with few values of that
-    key thus opens few files, and reads few rows of them.
-    Keys are never null. Repeating an operation leaves the same rows.
+    key thus opens few files, and reads few rows of them. Keys are never null. Repeating an operation leaves the same
+    rows.
     """
 
     order: Sequence[str] = ("_set_no",)
