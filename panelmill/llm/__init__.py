@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: archives, filters, deduplication, mixing and shards.
+"""Preparing text corpora for language-model training: extraction, filters, deduplication, mixing, shards and audits.
 
 The operators take any table of documents and are told which columns to use. They have these rules in common:
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegralType, StructType
 from panelmill.functions.expressions import column
 from panelmill.functions.numbers import is_finite
 from panelmill.llm.support.rows import Keyed
-from panelmill.operators.lookup import rows_per_task
+from panelmill.operators.lookup import Lookup, rows_per_task
 from panelmill.operators.ranking import number_rows
 from panelmill.runtime.frames import shuffle_width
 from panelmill.runtime.scratch import pin
@@ -123,7 +123,7 @@ def _moments(vectors: DataFrame, vector_column: str, block_rows: int) -> tuple[i
     if commonest is None:
         return 0, (), np.zeros((0, 0))
     n_rows, sums = commonest[0], tuple(int(own) if isinstance(own, Decimal) else own for own in commonest[2])
-    blocks = _RowBlocks(rows.withColumn("key", F.xxhash64("vector")), n_rows, sums, block_rows)
+    blocks = _RowBlocks(rows.withColumn("key", F.lit(0).cast("long")), n_rows, sums, block_rows)
     return n_rows, sums, blocks.scatter() / n_rows
 
 
@@ -144,16 +144,19 @@ class _RowBlocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in (batch.slice(start, block_rows) for start in range(0, len(batch), block_rows)):
-                    keys = part["key"].to_numpy()
                     centred = part["vector"].flatten().to_numpy().reshape(len(part), -1) - whole - rest
-                    yield pa.record_batch({"first": keys[:1], "keys": [keys], "matrix": _as_block(centred)})
+                    yield pa.record_batch({"keys": [part["key"].to_numpy()], "matrix": _as_block(centred)})
 
         usable = rows.where(is_usable("vector") & (F.array_size("vector") == self._width))
-        packed = pin(usable.mapInArrow(pack, _with_matrix("first long, keys array<long>")))
-        numbered, self._n_blocks = number_rows(packed, ["first"])
+        packed = usable.mapInArrow(pack, _with_matrix("keys array<long>"))
+        packed = pin(packed.withColumn("place", F.monotonically_increasing_id()))
+        numbers, self._n_blocks = number_rows(packed.select("place"), ["place"])
         n_tasks = _n_tasks(self._spark, self._n_blocks, block_rows, self._width)
         self._n_lanes = math.isqrt(n_tasks - 1) + 1
-        self._blocks = numbered.selectExpr("row_no - 1 AS block", "keys", "matrix").repartition(n_tasks, "block")
+        self._blocks = packed.join(Lookup(numbers.selectExpr("place", "row_no - 1 AS block")).hinted, "place")
+        # A product is divided among as many tasks as its factors are.
+        if packed.rdd.getNumPartitions() < n_tasks / 2:
+            self._blocks = self._blocks.repartition(n_tasks, "block")
 
     def partial_scatters(self) -> DataFrame:
         """The transpose times the matrix. Each pair of lanes yields the ``values`` of the scatter of its own blocks."""
