@@ -23,6 +23,8 @@ _MAX_RANGES = 64
 _FOLDERS_PER_TASK, _MAX_FOLDERS = 4, 1024
 _ROWS_PER_PAGE = 2000
 _SIEVE_WORDS = 1 << 20
+# Picking out the stored rows that some others concern pays only if those are at most this share of the table.
+_FEW = 0.25
 
 
 def _bucket(key: str) -> Column:
@@ -96,12 +98,12 @@ class KeyedTable(Versions):
 
     def read(self, touched: Touched | None = None) -> DataFrame:
         """The current rows, or just those that a batch concerns. None if nothing was ever stored."""
-        data = list(self._sizes())
-        if not data:
+        sizes = self._sizes()
+        if not sizes:
             return local_frame(self.spark, [], self._schema_text)
         if touched is None:
-            return self._rows_of(data)
-        return self._live(self._folded(list(map(self._scan, data)), touched.within))
+            return self._live(self._all_rows(sizes))
+        return self._live(self._folded(list(map(self._scan, sizes)), touched.within))
 
     def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, basis: object = None) -> int:
         """Store and delete rows, at most one per key, in one step. Returns their number; none change nothing."""
@@ -121,8 +123,10 @@ class KeyedTable(Versions):
             return rows.withColumn("replaced", F.lit(None).cast(self._schema))
         batch = Touched(rows, self.keys)
         keys, version = map(quoted, self.keys), version_sql(order)
-        stored = self.read(batch).selectExpr(*keys, "struct(*) AS replaced", f"{version} AS _stored")
-        joined = batch.rows.frame.join(stored, self.keys, "left")
+        is_few = batch.rows.measures["n_rows"] <= _FEW * sum(self._sizes().values())
+        near = self.read(batch if is_few else None)
+        stored = near.selectExpr(*keys, "struct(*) AS replaced", f"{version} AS _stored")
+        joined = batch.rows.frame.join(stored if is_few else stored.hint("merge"), self.keys, "left")
         return joined.where(f"_stored IS NULL OR _stored < {version}").drop("_stored")
 
     def replace_groups(self, groups: Touched, rows: DataFrame, basis: object = None) -> int:
@@ -146,14 +150,18 @@ class KeyedTable(Versions):
         rows = self._folded(list(map(self._scan, data[outgrown:])))
         return dict([*list(sizes.items())[:outgrown], self._write(rows if outgrown else rows.where("NOT _deleted"))])
 
-    def _rows_of(self, data: list[str]) -> DataFrame:
-        """The rows of the base that no change can concern go past the shuffle."""
-        base, *change_sets = data
+    def _all_rows(self, sizes: dict[str, int]) -> DataFrame:
+        """While the changes are few, the rows of the base that none can concern go past the shuffle."""
+        (base, *change_sets), (n_base, *n_changes) = map(self._scan, sizes), sizes.values()
         if not change_sets:
-            return self._live(self._scan(base))
-        changes = append_batches(list(map(self._scan, change_sets)))
-        sets = [_sifted(self._scan(base), changes, self.keys), *map(self._scan, change_sets)]
-        return self._live(_sifted(self._scan(base), changes, self.keys, passing=False).unionByName(self._folded(sets)))
+            return base
+        if sum(n_changes) > _FEW * n_base:
+            return self._overlaid(base, change_sets)
+        near, far = (_sifted(base, append_batches(change_sets), self.keys, passing) for passing in (True, False))
+        return far.unionByName(self._folded([near, *change_sets]))
+
+    def _overlaid(self, base: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
+        return base.join(append_batches(change_sets), self.keys, "left_anti").unionByName(self._folded(change_sets))
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return project_columns(rows.where("NOT _deleted"), self._schema.names)
@@ -196,3 +204,6 @@ class NewestWinsTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]):
         super().__init__(spark, path, schema, keys)
         self.order = list(order)
+
+    def _overlaid(self, base: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
+        return self._folded([base, *change_sets])
