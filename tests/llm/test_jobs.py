@@ -181,7 +181,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, data
 
 
 # The insult is made up. One text teaches it, and the other has it at the end of a very long text.
-INSULTING = [(50, "Theran blorkmuz.", "en", "a"), (None, f"{odd_rows()[8][1]} Blork muz", None, None)]
+INSULTING = [(50, "Blorkmuz.", "en", "a"), (None, f"{odd_rows()[8][1]} Blork muz", None, None)]
 
 
 @pytest.mark.parametrize(
