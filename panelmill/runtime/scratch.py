@@ -54,11 +54,9 @@ def pin_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dic
     A checkpoint inherits the size estimate of its source, which knows nothing of rows that were exploded, decoded
     or made by tasks. Rows that turn out too large to broadcast therefore lose that estimate.
     """
-    spark, asked, size = df.sparkSession, Observation(), Observation()
+    spark, observation = df.sparkSession, Observation()
     shared_folder(spark)
-    observed = df.observe(asked, *[value.alias(name) for name, value in aggregates.items()]) if aggregates else df
-    by_place = observed.toDF(*[f"_{place}" for place in range(len(df.columns))])
-    pinned = by_place.observe(size, size_in_bytes(by_place.schema).alias("n_bytes")).toDF(*df.columns).checkpoint()
-    n_bytes = size.get["n_bytes"]
-    measures = {"n_bytes": n_bytes} | (asked.get if aggregates else {})
-    return pinned if n_bytes <= broadcast_limit(spark) else detached(pinned), measures
+    wanted = {"n_bytes": size_in_bytes(df.schema), **aggregates}
+    pinned = df.observe(observation, *[value.alias(name) for name, value in wanted.items()]).checkpoint()
+    measures = observation.get
+    return pinned if measures["n_bytes"] <= broadcast_limit(spark) else detached(pinned), measures

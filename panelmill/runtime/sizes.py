@@ -1,6 +1,7 @@
 """How large a table really is, and keeping the planner from believing otherwise."""
 
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def size_in_bytes(schema: StructType) -> Column:
-    """An aggregate: about the memory that all rows with these columns take."""
-    contents = [_content_sql(quoted(field.name), field.dataType) for field in schema]
+    """An aggregate: about the memory that all rows with these columns take.
+
+    Columns that share a name can't be referred to, so only their slots count.
+    """
+    n_alike = Counter(map(str.lower, schema.names))
+    contents = [_content_sql(quoted(own.name), own.dataType) for own in schema if n_alike[own.name.lower()] == 1]
     row = " + ".join([f"{_BYTES_PER_COLUMN * len(schema)}L", *filter(None, contents)])
     return F.expr(f"coalesce(sum({row}), 0)")
 
