@@ -1,6 +1,7 @@
 """Text search and the fields of CSV lines."""
 
 from collections.abc import Sequence
+from string import ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,18 @@ _FIELD_PATTERN = r'\G("(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),'
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)\r?|[^,\n]*+)'
 _RECORD_PATTERN = rf"\G({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\n|\z)"
 _QUOTED_PATTERN = r'\A"((?:[^"]++|"")*+)"'
+# All characters whose lower case is another character within ASCII.
+_CAPITALS = ascii_uppercase + "\N{KELVIN SIGN}"
+
+
+def lowers_to(text: Column | str, *wanted: str) -> Column:
+    """Whether the text in lower case is one of the wanted ones.
+
+    The first ``lower`` in a JVM spends seconds on Unicode's case tables, which ASCII words don't need.
+    """
+    if all(map(str.isascii, wanted)):
+        return F.translate(column(text), _CAPITALS, _CAPITALS.lower()).isin(*wanted)
+    return F.lower(column(text)).isin(*wanted)
 
 
 def matches_any(text: Column | str, patterns: Sequence[str]) -> Column:

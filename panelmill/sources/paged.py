@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.json_text import as_whole_number, node
+from panelmill.functions.text import lowers_to
 from panelmill.operators.columns import flatten_struct, project_columns, rename_columns, with_costly_column
 from panelmill.operators.filters import filter_non_empty, filter_not_null
 from panelmill.operators.latest import latest_per_key, version_sql
@@ -52,12 +53,12 @@ def wb_records(responses: DataFrame, record_type: str, with_page: bool = True) -
 
 def wb_source_lookup(responses: DataFrame, names: Sequence[str], missing: str | None = "") -> DataFrame:
     """The ``source_id`` for each ``name``: that of the last dataset whose lower-cased name equals it."""
-    sources = wb_records(responses, SOURCE_RECORD, with_page=False).withColumn("name", F.lower("name"))
+    sources = wb_records(responses, SOURCE_RECORD, with_page=False)
     position = F.expr(version_sql(RECORD_ORDER))
     matches = [
         F.struct(
             F.lit(name).alias("name"),
-            F.coalesce(F.max_by("id", F.when(F.col("name") == name, position)), F.lit(missing)).alias("source_id"),
+            F.coalesce(F.max_by("id", F.when(lowers_to("name", name), position)), F.lit(missing)).alias("source_id"),
         )
         for name in names
     ]

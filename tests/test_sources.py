@@ -50,6 +50,13 @@ def test_the_last_dataset_of_a_name_wins_and_only_the_catalog_is_lowered(respons
     assert_rows(paged.wb_source_lookup(listed, ["survey", "Survey"]), [("survey", "2"), ("Survey", "")])
 
 
+def test_dataset_names_are_lowered_by_the_rules_of_unicode(responses):
+    names = ["BAN\N{KELVIN SIGN}", "ENQUÊTE", "İD", "ſet", None]
+    listed = responses(page([{"id": str(number), "name": name} for number, name in enumerate(names)]))
+    found = {"bank": "0", "enquête": "1", "İD".lower(): "2", "id": "", "set": ""}
+    assert_rows(paged.wb_source_lookup(listed, list(found)), found.items())
+
+
 def test_missing_pages_are_found_across_blocks_and_repeats_make_up_for_none(responses):
     landed = [number for number in range(1, 9001) if number not in (2, 4096, 4097, 9000)]
     long = responses(*[page([{}], number, 9000) for number in [*landed, 1, 0, 9500]], request="long")
