@@ -10,13 +10,16 @@ from panelmill.functions.expressions import column, let, literal, quoted
 from panelmill.operators.columns import project_columns, with_costly_column
 from panelmill.operators.joins import merge_sources
 from panelmill.runtime.frames import local_frame
-from panelmill.runtime.scratch import pin
+from panelmill.runtime.scratch import pin, pin_and_measure
 
 # An indicator whose name holds this sign is a share. All others are levels, which are read on a log scale.
 SHARE_SIGN = "%"
 
 CELLS = "cells"
 
+# Every 64 indicators cost a look at each cell, so beyond this many a second pass finds the filled ones for less.
+_OBSERVED_WIDTH = 256
+
 
 @dataclass(frozen=True)
 class Indicator:
@@ -94,6 +97,20 @@ class Panel:
         filled = sorted(row.ordinal for row in self.values().select("ordinal").distinct().collect())
         return self._picked(filled, [self.indicators[ordinal] for ordinal in filled])
 
+    def pinned_without_empty_indicators(self) -> "Panel":
+        """`pinned` and `without_empty_indicators`, in one pass unless the panel is very wide."""
+        ordinals = range(len(self.indicators))
+        if len(ordinals) > _OBSERVED_WIDTH:
+            return self.pinned().without_empty_indicators()
+
+        def mask(word: int) -> Column:
+            marked = f"if(ordinal div 64 = {word}, bits | shiftleft(1L, ordinal % 64), bits)"
+            return F.expr(f"coalesce(bit_or(aggregate(map_keys({CELLS}), 0L, (bits, ordinal) -> {marked})), 0L)")
+
+        frame, seen = pin_and_measure(self.frame, **{f"word{at // 64}": mask(at // 64) for at in ordinals[::64]})
+        filled = [ordinal for ordinal in ordinals if seen[f"word{ordinal // 64}"] >> ordinal % 64 & 1]
+        return self.with_frame(frame)._picked(filled, [self.indicators[ordinal] for ordinal in filled])
+
     def only(self, is_wanted: Callable[[Indicator], bool]) -> "Panel":
         """The same rows with fewer indicators."""
         wanted = [ordinal for ordinal, indicator in enumerate(self.indicators) if is_wanted(indicator)]

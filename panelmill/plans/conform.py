@@ -135,7 +135,7 @@ def covered_countries(survey: Panel, supply: Panel, countries: Lookup, year: int
     `only` lists the ``country_name``s to work out, without changing the columns.
     """
     listed = restrict_to_dimension(_in_year(survey, year), countries.hinted, "country_name", listed_once=True)
-    surveyed = survey.with_frame(listed).pinned().without_empty_indicators()
+    surveyed = survey.with_frame(listed).pinned_without_empty_indicators()
     if only is not None:
         surveyed = surveyed.with_frame(surveyed.frame.join(only.hinted, "country_name", "left_semi"))
         countries = Lookup(countries.frame.join(only.hinted, "country_name", "left_semi"))
