@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.expressions import column, double_sql, literal, quoted
-from panelmill.models.linear import INTERCEPT
-from panelmill.models.moments import CONSTANT_TOLERANCE, moment_table
+from panelmill.models.linear import INTERCEPT, ROOT_TOLERANCE
+from panelmill.models.moments import CONSTANT_TOLERANCE, Moments, moment_table
+from panelmill.models.tall_qr import CONDITION_LIMIT, solve_groups
+from panelmill.operators.lookup import Lookup
+from panelmill.runtime.scratch import pin_and_measure
 
 # A feature adds nothing once the earlier ones explain all but this share of its variance.
 _REDUNDANT_TOLERANCE = 1e-11
+_FIT = "n_rows bigint, intercept double, weights array<double>, mse double, r2 double"
 
 
 def _varies(place: int | str) -> str:
@@ -22,19 +27,56 @@ def regress_by_group(df: DataFrame, features: Sequence[str], label: str, by: Seq
     """Least squares per group: `by`, ``n_rows``, ``intercept``, an array of ``weights``, ``mse`` and ``r2``.
 
     A group's rows are reduced to their covariance matrix before they are shuffled, and each matrix is solved
-    where it ends up, by Gauss-Jordan elimination. That leaves the weights in the label's column and the
-    residual variance in its corner. A constant or redundant feature gets the weight zero.
+    where it ends up. Groups that prove too nearly collinear for that, and only those, are solved again from their
+    QR factors, in a second pass. A feature that is constant, or that the earlier ones determine, gets the weight zero.
+    """
+    fits, found = pin_and_measure(_from_covariances(df, features, label, by), n_shaky=F.count_if("_is_shaky"))
+    sound = fits.where("NOT _is_shaky").drop("_is_shaky")
+    if not found["n_shaky"]:
+        return sound
+    # Structs are equal even where both hold nulls.
+    key = F.struct(F.lit(0).alias("_any"), *map(column, by)).alias("key")
+    shaky = Lookup(fits.where("_is_shaky").select(key, F.monotonically_increasing_id().alias("group")))
+    values = F.array(*[column(name).cast("double") for name in (*features, label)]).alias("values")
+    refitted = solve_groups(shaky.join(df.select(key, values), ["key"], row_key="values"), _from_factor, _FIT)
+    named = refitted.join(shaky.hinted, "group")
+    return sound.union(named.select(*[F.col("key")[name] for name in by], *sound.columns[len(by) :]))
+
+
+def _from_factor(moments: Moments) -> tuple:
+    """A row of `_FIT`. Features are taken in order, each if more than rounding sets it apart from those before."""
+    root, used = moments.root, []
+    scale, size = np.linalg.norm(root, axis=0), np.maximum(abs(moments.low), abs(moments.high))
+    for place in np.flatnonzero(moments.varies[:-1]):
+        unexplained = abs(np.linalg.qr(root[:, [*used, place]], "r")[-1, -1])
+        if unexplained > max(ROOT_TOLERANCE * scale[place], CONSTANT_TOLERANCE * size[place]):
+            used.append(place)
+    weights = np.zeros(len(scale) - 1)
+    weights[used] = np.linalg.lstsq(root[:, used] / scale[used], root[:, -1])[0] / scale[used]
+    mse = float(((root[:, :-1] @ weights - root[:, -1]) ** 2).sum())
+    r2 = 1 - mse / float(scale[-1] ** 2) if moments.varies[-1] else None
+    return moments.n, float(moments.mean[-1] - weights @ moments.mean[:-1]), weights.tolist(), mse, r2
+
+
+def _from_covariances(df: DataFrame, features: Sequence[str], label: str, by: Sequence[str]) -> DataFrame:
+    """The fits by Gauss-Jordan elimination, and whether each ``_is_shaky``: it has rows enough, but a tiny pivot.
+
+    The elimination leaves the weights in the label's column, the residual variance in its corner, and the pivots
+    on the diagonal.
     """
     last = len(features)
     moments = moment_table(df, list(map(quoted, [*features, label])), by)
     is_useful = f"{_varies('k')} AND matrix[k][k] > {double_sql(_REDUNDANT_TOLERANCE)} * covariance[k][k]"
     eliminated = f"""aggregate(sequence(0, {last - 1}), covariance, (matrix, k) ->
         transform(matrix, (line, i) -> transform(line, (entry, j) -> CASE
+            WHEN i = j AND j <= k THEN entry
             WHEN NOT ({is_useful}) THEN if(i = k, 0D, entry)
             WHEN i = k THEN entry / matrix[k][k]
             ELSE entry - line[k] * matrix[k][j] / matrix[k][k]
         END)))"""
-    solved = moments.withColumn("solution", F.expr(f"transform({eliminated}, line -> line[{last}])"))
+    reduced = moments.withColumn("reduced", F.expr(eliminated))
+    solved = reduced.withColumn("solution", F.expr(f"transform(reduced, line -> line[{last}])"))
+    is_tiny = f"{_varies('k')} AND reduced[k][k] * {double_sql(CONDITION_LIMIT**2)} < covariance[k][k]"
     explained = " + ".join(f"solution[{place}] * mean[{place}]" for place in range(last))
     mse = f"greatest(solution[{last}], 0D)"
     return solved.selectExpr(
@@ -44,6 +86,7 @@ def regress_by_group(df: DataFrame, features: Sequence[str], label: str, by: Seq
         f"slice(solution, 1, {last}) AS weights",
         f"{mse} AS mse",
         f"if({_varies(last)}, 1 - {mse} / covariance[{last}][{last}], NULL) AS r2",
+        f"n > {last} AND exists(sequence(0, {last - 1}), k -> {is_tiny}) AS _is_shaky",
     )
 
 

@@ -6,13 +6,15 @@ reduced again in a tree (Demmel, Grigori, Hoemmen and Langou, 2012). Only factor
 """
 
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelmill.functions.expressions import quoted
 from panelmill.models.moments import NOT_FINITE, Moments, moments_by
@@ -25,7 +27,9 @@ CONDITION_LIMIT = 1e4
 # With more terms than this, a matrix routine in each task beats an aggregate per pair of terms.
 _MANY_TERMS = 64
 _MOST_REDUCERS = 64
+_TASKS_PER_BRANCH = 64
 _PART = "task int, moments binary"
+_GROUP_PART = "group bigint, branch bigint, moments binary"
 
 
 def regression_moments(df: DataFrame, terms: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, Moments]:
@@ -62,6 +66,37 @@ def factored_moments(df: DataFrame, terms: Sequence[str], by: Sequence[str] = ()
     return _merged(of_parts(branches.toArrow().sort_by("task").to_batches()))[1]
 
 
+def solve_groups(rows: DataFrame, solve: Callable[[Moments], tuple], schema: str) -> DataFrame:
+    """Per ``group`` number, the columns `schema` that `solve` makes of the factored moments of its finite ``values``.
+
+    There may be any number of groups, of any size. Each has its own tree of factors, and nothing is collected.
+    """
+    ship_package(rows.sparkSession)
+    fields = StructType.fromDDL(f"group bigint, {schema}")
+    columns = to_arrow_schema(fields)
+
+    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            matrix = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+            numbered = pa.table(batch.drop_columns("values")).append_column("row", [np.arange(len(batch))])
+            groups = numbered.group_by(["group", "branch"], use_threads=False).aggregate([("row", "list")])
+            factors = [pickle.dumps(Moments.of_matrix(matrix[own])) for own in groups["row_list"].to_numpy()]
+            yield from groups.select(["group", "branch"]).append_column("moments", [factors]).to_batches()
+
+    def total(parts: pa.Table) -> Moments:
+        return reduce(add, map(pickle.loads, sorted(parts["moments"].to_pylist())))
+
+    def branch(parts: pa.Table) -> pa.Table:
+        return parts.select(["group", "branch"]).slice(0, 1).append_column("moments", [[pickle.dumps(total(parts))]])
+
+    def trunk(parts: pa.Table) -> pa.Table:
+        return pa.table([[value] for value in (parts["group"][0].as_py(), *solve(total(parts)))], schema=columns)
+
+    placed = rows.selectExpr("`group`", f"spark_partition_id() div {_TASKS_PER_BRANCH} AS branch", "`values`")
+    branches = placed.mapInArrow(leaves, _GROUP_PART).groupBy("group", "branch").applyInArrow(branch, _GROUP_PART)
+    return branches.groupBy("group").applyInArrow(trunk, fields)
+
+
 def _merged(parts: Iterable[tuple[int, dict]]) -> tuple[int, dict[tuple, Moments]]:
     task, totals = 0, {}
     for task, part in parts:
