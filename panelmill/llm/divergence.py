@@ -6,6 +6,7 @@ and a slice of the vocabulary, small enough for one task. A tile returns one den
 group, so neither pairs of postings nor the zero cells are ever made.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,20 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmill.llm.kernels.arrays import text_runs
 from panelmill.llm.kernels.gustavson import SparseRows, corrections
+from panelmill.llm.kernels.terms import count_terms
 from panelmill.llm.support.rows import whole_text
-from panelmill.operators.columns import with_costly_column
 from panelmill.operators.lookup import Lookup, rows_per_task
 from panelmill.operators.ranking import number_within_groups
 from panelmill.runtime.frames import deal_out
 from panelmill.runtime.scratch import pin
 from panelmill.runtime.workers import ship_package
 
-# Runs of ASCII letters and of any characters beyond ASCII.
-TERM_PATTERN = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLOCK_GROUPS = 1024
 
+_COUNTED_BYTES = 4 << 20
 _GROUP = ["lang", "source"]
 _TILE = ["lang", "block", "peer_block", "slice"]
 
@@ -92,15 +92,21 @@ def audit_sources(
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
-    """Per group and ``term``, its ``n`` occurrences in ``n_docs`` documents."""
-    found = F.regexp_extract_all(F.translate("text", CAPITALS, CAPITALS.lower()), F.lit(TERM_PATTERN), 0)
-    listed = with_costly_column(docs, "terms", found).selectExpr(
-        *_GROUP, "size(terms) AS length", "concat(terms, array_distinct(terms)) AS terms"
-    )
-    terms = listed.selectExpr(*_GROUP, "length", "posexplode_outer(terms) AS (place, term)")
-    return terms.where("term IS NOT NULL").groupBy(*_GROUP, "term").agg(
-        F.expr("count_if(place < length) AS n"), F.expr("count_if(place >= length) AS n_docs")
-    )
+    """Per group and ``term``, its ``n`` occurrences in ``n_docs`` documents. No row is made per occurrence."""
+    ship_package(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in text_runs(batch["text"], _COUNTED_BYTES):
+                part, first_rows = pa.table(batch[run]), {}
+                names = zip(*(part[name].cast(pa.binary()).to_pylist() for name in _GROUP))
+                groups = np.array([first_rows.setdefault(name, row) for row, name in enumerate(names)])
+                counts = count_terms(batch["text"][run], groups)
+                named = part.select(_GROUP).take(counts["group"]).columns + counts.columns[1:]
+                yield from pa.table(named, _GROUP + counts.column_names[1:]).to_batches()
+
+    partial = docs.mapInArrow(count, "lang string, source string, term string, n long, n_docs long")
+    return partial.groupBy(*_GROUP, "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def _groups(docs: DataFrame, kept: DataFrame, smoothing: Smoothing, block_groups: int) -> DataFrame:

@@ -1,11 +1,13 @@
 """What the corpus jobs return, in DuckDB's SQL, as far as SQL can state it."""
 
-from panelmill.llm.divergence import CAPITALS, TERM_PATTERN
+from string import ascii_lowercase, ascii_uppercase
+
+from panelmill.llm.kernels.terms import TERM_PATTERN
 
 SOURCE_DIVERGENCE = f"""
 WITH docs AS (
     SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
-        translate(coalesce(text, ''), '{CAPITALS}', '{CAPITALS.lower()}') AS text
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
     FROM documents
 ), occurrences AS MATERIALIZED (
     SELECT doc, lang, source, unnest(regexp_extract_all(text, '{TERM_PATTERN}')) AS term FROM docs

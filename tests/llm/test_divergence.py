@@ -5,14 +5,16 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from panelmill.llm.divergence import TERM_PATTERN, Smoothing, audit_sources
+from panelmill.llm.divergence import Smoothing, audit_sources
 from panelmill.llm.kernels.gustavson import SparseRows, corrections
+from panelmill.llm.kernels.terms import TERM_PATTERN, count_terms
 from tests import support
 from tests.llm.conftest import EXTRA_COLUMNS
 from tests.llm.corpus import DOCUMENT, odd_rows, words
@@ -57,6 +59,18 @@ def test_corrected_baselines_give_the_dense_distance(excess, baselines):
     assert (found + 9 * abs(baselines[:3, None] - baselines[3:]) == abs(dense[:3, None] - dense[3:]).sum(axis=2)).all()
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(0, 2), st.text("aAzZ@[`{ 1\0\n\x7f\x85\xa0Éİ\u2003\U0001d538") | st.text())))
+def test_counting_bytes_finds_the_terms_of_the_pattern(rows):
+    occurrences, n_docs = Counter(), Counter()
+    for group, text in rows:
+        cells = [(group, term) for term in re.findall(TERM_PATTERN, text.encode().lower().decode())]
+        occurrences.update(cells)
+        n_docs.update(set(cells))
+    found = count_terms(pa.array([row[1] for row in rows], pa.string()), np.array([row[0] for row in rows], np.int64))
+    assert_rows(zip(*found.to_pydict().values()), [(*cell, n, n_docs[cell]) for cell, n in occurrences.items()])
+
+
 @pytest.mark.parametrize(
     ("block_groups", "limits"),
     [(1024, {}), (3, {"spark.panelmill.rowsPerTask": "40", "spark.sql.autoBroadcastJoinThreshold": "-1"})],
