@@ -69,6 +69,13 @@ def test_odd_rows(frame, any_scale):
     assert_rows(result.select("vec_id", "whitened"), expected)
 
 
+@pytest.mark.parametrize(("kind", "large"), [("bigint", 2**63 - 1), ("tinyint", 127)])
+def test_sums_of_whole_numbers_are_exact_beyond_their_type(frame, kind, large):
+    vectors = [[large - step, step - large] for step in range(5)] * 9 + [[1, None], [1], None]
+    model = fit_whitening(frame([(own,) for own in vectors], f"embedding array<{kind}>").coalesce(2))
+    assert model.sums == (45 * (large - 2), 45 * (2 - large)) and np.allclose(model.variances, [4])
+
+
 def test_a_model_applies_to_tables_without_usable_rows(frame):
     model = fit_whitening(frame([(1, [1.0]), (2, [2.0])], VECTORS))
     assert whiten(frame([], VECTORS), model).collect() == []
