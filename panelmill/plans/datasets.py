@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from panelmill.operators.filters import filter_not_null
 from panelmill.operators.latest import latest_per_key
-from panelmill.operators.lookup import Lookup
+from panelmill.operators.lookup import Lookup, sifted
+from panelmill.operators.partitions import KeyCensus
 from panelmill.runtime.scratch import pin
 from panelmill.runtime.threads import run_together
 from panelmill.sources import sdmx
@@ -15,6 +16,8 @@ from panelmill.storage.tables import StoredTable
 # The concepts whose code lists are checked, and the column that each governs.
 CHECKED_CONCEPTS = {"FREQ": "freq", "REF_AREA": "area", "INDICATOR": "code"}
 
+_CELL = ("dataset_id", "freq", "area", "code", "time_period")
+
 
 def load_datasets(responses: DataFrame, tables: LandedTables, folder: str) -> DataFrame:
     """Store the sums of the valid observations as ``cells``, a folder per dataset, and return them as read back.
@@ -26,9 +29,10 @@ def load_datasets(responses: DataFrame, tables: LandedTables, folder: str) -> Da
     delivered = sdmx.sdmx_observations(responses, keep=["request"]).withColumn("dataset_id", sdmx.requested_dataset())
     dimensions = sdmx.sdmx_dimensions(tables.read("sdmx_structure"))
     codes = sdmx.sdmx_codelist(tables.read("sdmx_codes"), tables.read("sdmx_areas"))
-    checked = with_reasons(pin(filter_not_null(delivered, *sdmx.OBSERVATION_KEY, "value")), dimensions, codes)
-    cells = checked.where("reason IS NULL").groupBy("dataset_id", "freq", "area", "code", "time_period")
-    sums = cells.agg(F.count("*").alias("n_observations"), F.sum("value").alias("value"))
+    observations = pin(filter_not_null(delivered, *sdmx.OBSERVATION_KEY, "value"))
+    checked = with_reasons(observations, dimensions, codes)
+    valid = checked.where("reason IS NULL").selectExpr(*_CELL, "1L AS n_observations", "value")
+    sums = KeyCensus(observations, ["dataset_id", "area", "code"]).gather(valid, _summed)
     run_together(
         spark,
         lambda: StoredTable(spark, f"{folder}/cells").write(sums, partition_by=["dataset_id"]),
@@ -37,6 +41,10 @@ def load_datasets(responses: DataFrame, tables: LandedTables, folder: str) -> Da
     return read_datasets(spark, folder)
 
 
+def _summed(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*_CELL).agg(F.expr("sum(n_observations) AS n_observations"), F.expr("sum(value) AS value"))
+
+
 def read_datasets(spark: SparkSession, folder: str, dataset_id: str | None = None) -> DataFrame:
     """The stored cells of all datasets, or only the files of one."""
     cells = StoredTable(spark, f"{folder}/cells").read()
@@ -65,8 +73,30 @@ def with_reasons(observations: DataFrame, dimensions: DataFrame, codes: DataFram
     rows = demands.select("dataset_id", "concepts").join(observations, ["dataset_id"], "left", row_key="payload_id")
     reason = F.when(F.col("concepts").isNull(), "unknown dataset")
     for concept, name in CHECKED_CONCEPTS.items():
-        listed = allowed.where(F.col("concept") == concept)
-        marks = listed.select("dataset_id", F.col("code").alias(name), F.lit(True).alias(f"has_{name}"))
-        rows = marks.join(rows, ["dataset_id", name], "left", row_key="payload_id")
-        reason = reason.when(F.array_contains("concepts", concept) & F.col(f"has_{name}").isNull(), f"unlisted {name}")
+        listed = allowed.where(F.col("concept") == concept).select("dataset_id", F.col("code").alias(name))
+        rows = _with_membership(rows, concept, listed if listed.is_small else Lookup(listed.frame))
+        reason = reason.when(F.array_contains("concepts", concept) & ~F.col(f"has_{name}"), f"unlisted {name}")
     return rows.select(*observations.columns, reason.alias("reason"))
+
+
+def _with_membership(rows: DataFrame, concept: str, listed: Lookup) -> DataFrame:
+    """Add ``has_<column>``: whether a row whose dataset has the concept holds one of its `listed` codes.
+
+    A list too long to broadcast is compared with the distinct codes in use. Only rows that may hold one of the
+    codes that it lacks are ever shuffled.
+    """
+    name = CHECKED_CONCEPTS[concept]
+    on, mark, flag = ["dataset_id", name], F.lit(True).alias("_mark"), f"has_{name}"
+    if listed.is_small:
+        marked = listed.select(*on, mark).join(rows, on, "left")
+        return marked.withColumn(flag, F.col("_mark").isNotNull()).drop("_mark")
+    in_use = rows.where(F.array_contains("concepts", concept)).select(*on).distinct()
+    # An anti join would be moved ahead of the aggregation, and shuffle every row.
+    compared = in_use.join(listed.select(*on, mark).hinted, on, "left")
+    unlisted = Lookup(compared.where("_mark IS NULL").select(*on, mark))
+    if unlisted.is_small:
+        marked = unlisted.join(rows, on, "left")
+    else:
+        suspects, clear = (sifted(rows, unlisted.frame, on, passing) for passing in (True, False))
+        marked = unlisted.join(suspects, on, "left", row_key="payload_id").unionByName(clear, allowMissingColumns=True)
+    return marked.withColumn(flag, F.col("_mark").isNull() & F.col(name).isNotNull()).drop("_mark")

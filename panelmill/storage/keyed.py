@@ -13,7 +13,7 @@ from panelmill.functions.expressions import column, quoted
 from panelmill.operators.columns import project_columns
 from panelmill.operators.joins import append_batches
 from panelmill.operators.latest import latest_per_key, version_sql
-from panelmill.operators.lookup import Lookup
+from panelmill.operators.lookup import Lookup, sifted
 from panelmill.runtime.frames import local_frame, shuffle_width
 from panelmill.runtime.scratch import pin
 from panelmill.storage.versions import Versions
@@ -22,7 +22,6 @@ _N_BUCKETS = 1 << 16
 _MAX_RANGES = 64
 _FOLDERS_PER_TASK, _MAX_FOLDERS = 4, 1024
 _ROWS_PER_PAGE = 2000
-_SIEVE_WORDS = 1 << 20
 # Picking out the stored rows that some others concern pays only if those are at most this share of the table.
 _FEW = 0.25
 
@@ -43,15 +42,6 @@ def _covering(buckets: list[int]) -> str:
     return f"({folders}) IS NOT FALSE AND ({rows})"
 
 
-def _sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str], passing: bool = True) -> DataFrame:
-    """The rows that may have one of the keys, or the others, told apart without a shuffle by a sieve of fixed size."""
-    hashed = f"xxhash64({', '.join(map(quoted, on))})"
-    word, bit = F.expr(f"pmod({hashed} >> 6, {_SIEVE_WORDS}) AS _word"), f"int({hashed} & 63)"
-    sieve = keys.groupBy(word).agg(F.expr(f"bit_or(1L << {bit}) AS _mask"))
-    marked = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
-    return project_columns(marked.where(f"coalesce(bit_get(_mask, {bit}), 0) = {int(passing)}"), rows.columns)
-
-
 class Touched:
     """The keys, or groups of keys, that a batch concerns: the `on` columns of its rows, pinned.
 
@@ -73,7 +63,7 @@ class Touched:
         for name in self.on:
             near = near.where(column(name).between(bounds[f"min_{name}"], bounds[f"max_{name}"]))
         if not self.rows.is_small:
-            near = _sifted(near, self.rows.frame, self.on)
+            near = sifted(near, self.rows.frame, self.on)
         return project_columns(near.join(self.rows.hinted, self.on, "left_semi"), stored.columns)
 
 
@@ -157,7 +147,7 @@ class KeyedTable(Versions):
             return base
         if sum(n_changes) > _FEW * n_base:
             return self._overlaid(base, change_sets)
-        near, far = (_sifted(base, append_batches(change_sets), self.keys, passing) for passing in (True, False))
+        near, far = (sifted(base, append_batches(change_sets), self.keys, passing) for passing in (True, False))
         return far.unionByName(self._folded([near, *change_sets]))
 
     def _overlaid(self, base: DataFrame, change_sets: list[DataFrame]) -> DataFrame:

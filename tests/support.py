@@ -78,7 +78,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Counts the ``rows_read`` from files, ``rows_shuffled`` and ``bytes_shuffled`` by the jobs in the block."""
+    """Counts the ``rows_read`` from files, ``rows_shuffled`` and ``bytes_shuffled`` by the jobs in the block.
+
+    ``rows_per_task`` is the most shuffled rows that the average task of any stage took in.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -86,10 +89,17 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {no for job in jobs for no in job.stageIds}):
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    planned = {no for job in jobs for no in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages at once. They did no work, and every stage that did must still be known.
+    stages = [store.lastStageAttempt(no) for no in planned if tracker.getStageInfo(no)]
+    n_completed = sum(stage.status().toString() == "COMPLETE" for stage in stages)
+    assert n_completed >= sum(store.job(job).numCompletedStages() for job in jobs)
+    for stage in stages:
         totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
         totals.update(bytes_shuffled=stage.shuffleWriteBytes())
+        totals["rows_per_task"] = max(totals["rows_per_task"], stage.shuffleReadRecords() / max(stage.numTasks(), 1))
 
 
 def executed_plan(df: DataFrame) -> str:
