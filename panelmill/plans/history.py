@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmill.operators.latest import latest_per_key
-from panelmill.operators.lookup import Lookup, rows_per_task
+from panelmill.operators.lookup import Lookup
+from panelmill.operators.partitions import KeyCensus, partitioned
 from panelmill.runtime.scratch import new_folder, pin
-from panelmill.sources.observations import CELL, yearly_records
+from panelmill.sources.observations import CELL, CELL_KEY, yearly_records
 from panelmill.sources.tables import LandedTables
 from panelmill.storage.tables import StoredTable
 
@@ -22,16 +23,24 @@ def cell_versions(observations: DataFrame) -> DataFrame:
     take is cut into spans of a minute, which pass on their highest record and their number of versions.
     """
     records = yearly_records(observations, keep=["fetched_at"])
+    census = KeyCensus(records, CELL)
+    versions = _quiet_versions(partitioned(records.where(~census.is_hot), CELL, census.n_rows))
+    return versions.unionByName(_busy_versions(records.where(census.is_hot))) if census.hot_keys else versions
+
+
+def _quiet_versions(records: DataFrame) -> DataFrame:
+    """One sort serves both windows. Of an instant's records the highest comes first, so the others open nothing."""
+    in_time = Window.partitionBy(*CELL_KEY).orderBy("fetched_at", F.desc("record_id"))
+    before = F.max(F.struct("record_id", "value")).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return _as_versions(_openers(records, before), F.row_number().over(in_time), F.lead("fetched_at").over(in_time))
+
+
+def _busy_versions(records: DataFrame) -> DataFrame:
     arrivals = pin(latest_per_key(records, [*CELL, "fetched_at"], ["record_id"]))
-    sizes = arrivals.groupBy(*CELL).count()
-    busy = Lookup(sizes.where(F.col("count") > rows_per_task(observations.sparkSession)))
-    spans = busy.join(arrivals, CELL, "left", row_key="record_id").withColumn(
-        "span", F.expr("if(count IS NULL, NULL, unix_seconds(fetched_at) div 60)")
-    )
+    spans = arrivals.withColumn("span", F.expr("unix_seconds(fetched_at) div 60"))
 
     def with_carry(rows: DataFrame, totals: list, carry: list) -> DataFrame:
-        of_busy_cells = rows.where("span IS NOT NULL") if busy.measures["n_rows"] else rows.limit(0)
-        carried = Lookup(of_busy_cells.groupBy(*_SPAN).agg(*totals).select(*_SPAN, *carry))
+        carried = Lookup(rows.groupBy(*_SPAN).agg(*totals).select(*_SPAN, *carry))
         return rows.join(carried.hinted, _SPAN, "left")
 
     within_span = Window.partitionBy(*_SPAN).orderBy("fetched_at")
@@ -39,19 +48,28 @@ def cell_versions(observations: DataFrame) -> DataFrame:
     record, earlier_spans = F.struct("record_id", "value"), across_spans.rowsBetween(Window.unboundedPreceding, -1)
     rows = with_carry(spans, [F.max(record).alias("top")], [F.max("top").over(earlier_spans).alias("carried")])
     before = F.greatest("carried", F.max(record).over(within_span.rowsBetween(Window.unboundedPreceding, -1)))
-    openers = rows.withColumn("before", before).where(
-        "before IS NULL OR record_id > before.record_id AND NOT value <=> before.value"
-    )
     linked = with_carry(
-        openers,
+        _openers(rows, before),
         [F.count("*").alias("n_versions"), F.min("fetched_at").alias("first")],
         [F.sum("n_versions").over(earlier_spans).alias("n_before"), F.lead("first").over(across_spans).alias("next")],
     )
-    return linked.select(
+    version_no = F.row_number().over(within_span) + F.zeroifnull("n_before")
+    return _as_versions(linked, version_no, F.coalesce(F.lead("fetched_at").over(within_span), "next"))
+
+
+def _openers(records: DataFrame, before: Column) -> DataFrame:
+    """The records that change their cell's value, given the highest record `before` each."""
+    return records.withColumn("before", before).where(
+        "before IS NULL OR record_id > before.record_id AND NOT value <=> before.value"
+    )
+
+
+def _as_versions(openers: DataFrame, version_no: Column, valid_to: Column) -> DataFrame:
+    return openers.select(
         *CELL,
-        (F.row_number().over(within_span) + F.zeroifnull("n_before")).cast("int").alias("version_no"),
+        version_no.cast("int").alias("version_no"),
         F.col("fetched_at").alias("valid_from"),
-        F.coalesce(F.lead("fetched_at").over(within_span), "next").alias("valid_to"),
+        valid_to.alias("valid_to"),
         "value",
         "record_id",
     )
