@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from panelmill.functions.expressions import column, double_sql, literal, quoted
 from panelmill.operators.columns import project_columns
 from panelmill.operators.lookup import Lookup
-from panelmill.operators.panel import CELLS, Indicator, Panel, name_ordinals
+from panelmill.operators.panel import CELLS, Indicator, Panel, name_ordinals, number_indicators
+from panelmill.operators.partitions import KeyCensus
 
 
 def changed_cells(old: Panel, new: Panel, tolerance: float = 1e-9) -> DataFrame:
@@ -72,12 +73,24 @@ def merge_cells(panel: Panel, cells: DataFrame, indicators: Sequence[Indicator],
 
     With `add`, a value adds to the one that is there. Otherwise it replaces it, and null empties the cell.
     """
-    ids = panel.id_columns
-    touched = Lookup(project_columns(cells, ids).distinct()).hinted
-    earlier = panel.with_frame(panel.frame.join(touched, ids, "left_semi")).cells()
-    both = earlier.withColumn("is_new", F.lit(False)).unionByName(cells.withColumn("is_new", F.lit(True)))
-    value = F.sum("value") if add else F.max_by("value", "is_new")
-    merged = Panel.from_cells(
-        both.groupBy(*map(quoted, ids), "source", "indicator").agg(value.alias("value")), indicators
+    ids, values = panel.id_columns, number_indicators(cells, indicators)
+    value = (F.sum("value") if add else F.last("value")).alias("value")
+    per_cell = KeyCensus(cells, ids).gather(
+        project_columns(values, [*ids, "ordinal", "value"]),
+        lambda rows: rows.groupBy(*map(column, ids), "ordinal").agg(value),
     )
-    return merged.with_frame(panel.arranged(indicators).frame.join(touched, ids, "left_anti").unionByName(merged.frame))
+    entries = F.expr("map_from_entries(collect_list(struct(ordinal, value))) AS _new")
+    updates, stored = Lookup(per_cell.groupBy(*map(column, ids)).agg(entries)), panel.arranged(indicators)
+
+    sides = ", ".join(f"coalesce({side}, cast(map() AS map<int, double>))" for side in (CELLS, "_new"))
+    rule = "coalesce(old + new, old, new)" if add else "if(map_contains_key(_new, ordinal), new, old)"
+    filled = f"map_filter(map_zip_with({sides}, (ordinal, old, new) -> {rule}), (ordinal, cell) -> cell IS NOT NULL)"
+    merged = F.expr(f"if(_new IS NULL, {CELLS}, map_from_entries(sort_array(map_entries({filled}))))")
+
+    def updated(rows: DataFrame) -> DataFrame:
+        return rows.join(updates.frame, ids, "full").withColumn(CELLS, merged).drop("_new")
+
+    if not updates.is_small:
+        return stored.with_frame(updated(stored.frame))
+    others, touched = (stored.frame.join(updates.select(*ids).hinted, ids, how) for how in ("left_anti", "left_semi"))
+    return stored.with_frame(others.unionByName(updated(touched)))
