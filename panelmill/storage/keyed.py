@@ -14,6 +14,7 @@ from panelmill.operators.columns import project_columns
 from panelmill.operators.joins import append_batches
 from panelmill.operators.latest import latest_per_key, version_sql
 from panelmill.operators.lookup import Lookup, sifted
+from panelmill.operators.partitions import partitioned, width_for
 from panelmill.runtime.frames import local_frame, shuffle_width
 from panelmill.runtime.scratch import pin
 from panelmill.storage.versions import Versions
@@ -95,12 +96,15 @@ class KeyedTable(Versions):
             return self._live(self._all_rows(sizes))
         return self._live(self._folded(list(map(self._scan, sizes)), touched.within))
 
-    def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, basis: object = None) -> int:
-        """Store and delete rows, at most one per key, in one step. Returns their number; none change nothing."""
+    def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, basis: object = None, n_rows: int = 0) -> int:
+        """Store and delete rows, at most one per key, in one step. Returns their number; none change nothing.
+
+        `n_rows` may say about how many they are, so that a large batch is sorted in as many tasks as it needs.
+        """
         changes = self._flagged(upserts, is_deleted=False)
         if deletes is not None:
             changes = changes.unionByName(self._flagged(deletes, is_deleted=True))
-        name, n_changes = self._write(changes)
+        name, n_changes = self._write(changes, n_rows)
         stored = self._sizes()
         if n_changes or not stored:
             sizes = self._compacted({**stored, name: n_changes})
@@ -136,9 +140,11 @@ class KeyedTable(Versions):
         outgrown = next((no for no in range(len(data) - 1) if sum(counts[no + 1 :]) >= counts[no]), None)
         if outgrown is None:
             return sizes
+        n_rows = sum(counts[outgrown:])
         # Deletions have to be remembered until they reach the base.
-        rows = self._folded(list(map(self._scan, data[outgrown:])))
-        return dict([*list(sizes.items())[:outgrown], self._write(rows if outgrown else rows.where("NOT _deleted"))])
+        rows = self._folded(list(map(self._scan, data[outgrown:])), n_rows=n_rows)
+        written = self._write(rows if outgrown else rows.where("NOT _deleted"), n_rows)
+        return dict([*list(sizes.items())[:outgrown], written])
 
     def _all_rows(self, sizes: dict[str, int]) -> DataFrame:
         """While the changes are few, the rows of the base that none can concern go past the shuffle."""
@@ -157,13 +163,14 @@ class KeyedTable(Versions):
         return project_columns(rows.where("NOT _deleted"), self._schema.names)
 
     def _folded(
-        self, sets: list[DataFrame], narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, sets: list[DataFrame], narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows, n_rows: int = 0
     ) -> DataFrame:
-        """The winning row of each key in some sets, deletions included."""
+        """The winning row of each key in some sets, deletions included. `n_rows` sizes the shuffle."""
         if len(sets) == 1:
             return narrowed(sets[0])
         numbered = [rows.withColumn("_set_no", F.lit(no)) for no, rows in enumerate(sets)]
-        return latest_per_key(narrowed(append_batches(numbered)), self.keys, self.order).drop("_set_no")
+        rivals = partitioned(narrowed(append_batches(numbered)), self.keys, n_rows)
+        return latest_per_key(rivals, self.keys, self.order).drop("_set_no")
 
     def _scan(self, name: str) -> DataFrame:
         schema = f"{self._schema_text}, _deleted boolean, _bucket int, _low int, _high int"
@@ -172,14 +179,16 @@ class KeyedTable(Versions):
     def _flagged(self, rows: DataFrame, is_deleted: bool) -> DataFrame:
         return rows.to(self._schema).withColumn("_deleted", F.lit(is_deleted))
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, rows: DataFrame, n_rows: int) -> tuple[str, int]:
         """Sorted rows in small pages let Parquet's indexes skip what a later batch doesn't touch."""
         name, written = self.new_data_name(), Observation()
         span = -(-_N_BUCKETS // min(_FOLDERS_PER_TASK * shuffle_width(self.spark), _MAX_FOLDERS))
         low = F.expr(f"_bucket - _bucket % {span}")
         placed = rows.withColumn("_bucket", _bucket(self.keys[0])).withColumns({"_low": low, "_high": low + span - 1})
         order = ["_low", "_high", "_bucket", *map(column, self.keys[:2])]
-        ordered = placed.hint("rebalance", "_low").sortWithinPartitions(*order)
+        width = width_for(self.spark, n_rows)
+        dealt = placed.repartitionByRange(width, *order[2:]) if width else placed.hint("rebalance", "_low")
+        ordered = dealt.sortWithinPartitions(*order)
         writer = ordered.observe(written, F.count("*").alias("n_rows")).write.partitionBy("_low", "_high")
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self.data_path(name))
         return name, written.get["n_rows"]

@@ -45,4 +45,4 @@ def merge_and_summarize(
         version = details.latest_number() + 1
         if not summary.current_for(version):
             summary.replace_groups(*revise(changes), basis=version)
-        details.apply(changes)
+        details.apply(changes, n_rows=measures["n_rows"])

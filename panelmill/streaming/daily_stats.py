@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.functions.numbers import finite
 from panelmill.operators.filters import filter_not_null
+from panelmill.operators.partitions import KeyCensus
 from panelmill.runtime.scratch import new_folder
 from panelmill.sources.tables import LandedTables
 from panelmill.storage.keyed import KeyedTable, Touched
@@ -41,7 +42,8 @@ def update_stats(observations: DataFrame, folder: str) -> None:
     records = filter_not_null(observations, "indicator_id").select(
         F.expr(f"{_UTC_DAY} AS fetch_day"), "indicator_id", "record_id", finite("obs_value").alias("value")
     )
-    merge_and_summarize(records.distinct(), seen, ["record_id"], stats, revised_stats)
+    once_each = KeyCensus(records, ["record_id"]).gather(records, lambda rows: rows.distinct())
+    merge_and_summarize(once_each, seen, ["record_id"], stats, revised_stats)
 
 
 def start_daily_indicator_stats(observations: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
