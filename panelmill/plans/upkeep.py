@@ -38,7 +38,7 @@ def merge_observations(table: KeyedTable, observations: DataFrame) -> int:
     """
     action = F.lit("kept") if table.current() is None else F.expr("if(replaced IS NULL, 'inserted', 'updated')")
     newer = table.newer_rows(current_cells(yearly_records(observations)), ["record_id"])
-    return table.apply(newer.withColumn("merge_action", action))
+    return table.apply(newer.withColumn("merge_action", action), n_rows=observations.count())
 
 
 def observation_upsert(

@@ -117,10 +117,13 @@ class KeyedTable(Versions):
             return rows.withColumn("replaced", F.lit(None).cast(self._schema))
         batch = Touched(rows, self.keys)
         keys, version = map(quoted, self.keys), version_sql(order)
-        is_few = batch.rows.measures["n_rows"] <= _FEW * sum(self._sizes().values())
+        n_offered, n_stored = batch.rows.measures["n_rows"], sum(self._sizes().values())
+        is_few = n_offered <= _FEW * n_stored
         near = self.read(batch if is_few else None)
         stored = near.selectExpr(*keys, "struct(*) AS replaced", f"{version} AS _stored")
-        joined = batch.rows.frame.join(stored if is_few else stored.hint("merge"), self.keys, "left")
+        n_rows = n_offered + (n_offered if is_few else n_stored)
+        offered, stored = (partitioned(side, self.keys, n_rows) for side in (batch.rows.frame, stored))
+        joined = offered.join(stored if is_few else stored.hint("merge"), self.keys, "left")
         return joined.where(f"_stored IS NULL OR _stored < {version}").drop("_stored")
 
     def replace_groups(self, groups: Touched, rows: DataFrame, basis: object = None) -> int:
@@ -152,12 +155,13 @@ class KeyedTable(Versions):
         if not change_sets:
             return base
         if sum(n_changes) > _FEW * n_base:
-            return self._overlaid(base, change_sets)
+            return self._overlaid(base, change_sets, sum(sizes.values()))
         near, far = (sifted(base, append_batches(change_sets), self.keys, passing) for passing in (True, False))
-        return far.unionByName(self._folded([near, *change_sets]))
+        return far.unionByName(self._folded([near, *change_sets], n_rows=2 * sum(n_changes)))
 
-    def _overlaid(self, base: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
-        return base.join(append_batches(change_sets), self.keys, "left_anti").unionByName(self._folded(change_sets))
+    def _overlaid(self, base: DataFrame, change_sets: list[DataFrame], n_rows: int) -> DataFrame:
+        base, changed = (partitioned(side, self.keys, n_rows) for side in (base, append_batches(change_sets)))
+        return base.join(changed, self.keys, "left_anti").unionByName(self._folded(change_sets, n_rows=n_rows))
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return project_columns(rows.where("NOT _deleted"), self._schema.names)
@@ -204,5 +208,5 @@ class NewestWinsTable(KeyedTable):
         super().__init__(spark, path, schema, keys)
         self.order = list(order)
 
-    def _overlaid(self, base: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
-        return self._folded([base, *change_sets])
+    def _overlaid(self, base: DataFrame, change_sets: list[DataFrame], n_rows: int) -> DataFrame:
+        return self._folded([base, *change_sets], n_rows=n_rows)
