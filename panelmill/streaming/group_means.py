@@ -56,8 +56,9 @@ def update_means(observations: DataFrame, income_groups: Lookup, folder: str) ->
         share = f"double(part.total) / n_countries * {_UNIT.format('part.power')}"
         return touched, sums.withColumn("mean_value", F.expr(f"aggregate(sums, 0D, (mean, part) -> mean + {share})"))
 
+    together = [] if income_groups.is_small else ["country_name"]
     # Joining after the repeats have collapsed keeps a country with very many records out of the join.
-    offered = current_cells(yearly_records(observations)).join(income_groups.hinted, "country_name")
+    offered = current_cells(yearly_records(observations), together=together).join(income_groups.hinted, "country_name")
     merge_and_summarize(offered, cells, ["record_id"], means, revised_means)
 
 
