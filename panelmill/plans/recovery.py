@@ -62,7 +62,7 @@ def reconciled_cross_section(spark: SparkSession, input_dir: str, output_dir: st
 
     def store_cross_section() -> Panel:
         mended = Sources(loader.tables, sources.scope, respelled(sources.records(), replaced))
-        survey, supply = mended.survey_panel(year), loader.supply_panel([year])
+        survey, supply = mended.survey_panel(year).pinned(), loader.supply_panel([year])
         panel = clean_panel(survey, supply, sources.countries, mended.gdp(year), year)
         return StoredPanel(spark, f"{folder}/cross_section").write(panel).panel()
 
